@@ -1,0 +1,35 @@
+"""Finding the library's entry points by name."""
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import resources
+
+from pyspark.sql import DataFrame
+
+from realmscope import plans, streaming
+
+EntryPoint = Callable[..., DataFrame]
+
+
+def entry_points() -> dict[str, EntryPoint]:
+    """Every public function of ``(spark, data_dir)`` in the plans and the streaming jobs."""
+    found = {}
+    for package in (plans, streaming):
+        for listed in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            module = importlib.import_module(listed.name)
+            for name, function in inspect.getmembers(module, inspect.isfunction):
+                leading = list(inspect.signature(function).parameters)[:2]
+                if function.__module__ == listed.name and leading == ["spark", "data_dir"]:
+                    found[name] = function
+    return found
+
+
+def sql_for(entry_point: EntryPoint) -> str | None:
+    """The DuckDB statement of an entry point's result, if one lies beside its code."""
+    package = entry_point.__module__.rpartition(".")[0]
+    statement = resources.files(package) / f"{entry_point.__name__}.sql"
+    return statement.read_text(encoding="utf-8") if statement.is_file() else None

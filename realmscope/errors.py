@@ -1,0 +1,13 @@
+"""Exceptions that jobs raise instead of producing a wrong result."""
+
+
+class InputError(ValueError):
+    """An input table breaks a rule that the job depends on, such as a unique key."""
+
+
+class SchemaError(InputError):
+    """An input table lacks a declared column or stores it under another type."""
+
+
+class VerificationError(RuntimeError):
+    """What a job stored does not match what it set out to store."""

@@ -1,0 +1,34 @@
+"""Cipher generations of Kerberos encryption types."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import ColumnOrName, any_of, column, first_fit
+
+# Generations from weakest to strongest, with the ways their encryption type names begin.
+GENERATIONS = {
+    "DES": ("des-",),
+    "3DES": ("des3",),
+    "RC4": ("rc4", "arcfour"),
+    "AES": ("aes",),
+}
+OBSOLETE_GENERATIONS = ("DES", "3DES", "RC4")
+
+
+def cipher_strength(enctype: ColumnOrName) -> Column:
+    """The position of the cipher's generation from 1 (weakest); null if it is not known."""
+    name = F.lower(enctype)
+    return first_fit(
+        (any_of(name.startswith(start) for start in starts), strength)
+        for strength, starts in enumerate(GENERATIONS.values(), start=1)
+    )
+
+
+def generation_name(strength: ColumnOrName, otherwise: str | None = None) -> Column:
+    """The generation that a :func:`cipher_strength` stands for."""
+    return first_fit(
+        ((column(strength) == rank, name) for rank, name in enumerate(GENERATIONS, start=1)),
+        otherwise,
+    )

@@ -1,0 +1,65 @@
+"""Small conveniences for building column expressions."""
+
+from __future__ import annotations
+
+import operator
+from collections.abc import Iterable, Mapping
+from functools import reduce
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+ColumnOrName = Column | str
+
+
+def column(value: ColumnOrName) -> Column:
+    """The column itself, or the column of that name."""
+    return F.col(value) if isinstance(value, str) else value
+
+
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """Each expression aliased by its key, ready for ``select`` or ``agg``."""
+    return [expression.alias(name) for name, expression in columns.items()]
+
+
+def holds(condition: ColumnOrName) -> Column:
+    """True only where the condition is known to be true; never null."""
+    return F.coalesce(condition, F.lit(False))
+
+
+def all_of(conditions: Iterable[Column]) -> Column:
+    """The conjunction of the conditions; true if there are none."""
+    return reduce(operator.and_, conditions, F.lit(True))
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The disjunction of the conditions; false if there are none."""
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
+def present(*columns: ColumnOrName) -> Column:
+    """True where none of the columns is null."""
+    return all_of(column(name).isNotNull() for name in columns)
+
+
+def or_zero(value: ColumnOrName) -> Column:
+    """The value, with null read as zero."""
+    return F.coalesce(value, F.lit(0))
+
+
+def first_fit(cases: Iterable[tuple[Column, object]], otherwise: object = None) -> Column:
+    """The value of the first ``(condition, value)`` pair whose condition is true."""
+    chain = None
+    for condition, value in cases:
+        chain = F.when(condition, value) if chain is None else chain.when(condition, value)
+    return F.lit(otherwise) if chain is None else chain.otherwise(otherwise)
+
+
+def first_failed(checks: Mapping[str, Column], otherwise: str = "pass") -> Column:
+    """The name of the first check that is false or unknown."""
+    return first_fit(((~holds(check), name) for name, check in checks.items()), otherwise)
+
+
+def names_where(conditions: Mapping[str, Column]) -> Column:
+    """An array of the names whose condition is true, in the mapping's order."""
+    return F.array_compact(F.array(*(F.when(test, name) for name, test in conditions.items())))

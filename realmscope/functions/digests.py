@@ -1,0 +1,28 @@
+"""Hashes of rows and long texts."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import ColumnOrName, column
+
+
+def text_digest(text: ColumnOrName) -> Column:
+    """The 32-byte SHA-256 of a text, to group by in place of the text itself."""
+    return F.unhex(F.sha2(text, 256))
+
+
+def canonical_text(*fields: ColumnOrName) -> Column:
+    """An unambiguous text of a row that any other system can reproduce.
+
+    Each field is written as its length in UTF-8 bytes, a colon and its value; null is ``-``.
+    """
+    values = [column(field).cast("string") for field in fields]
+    written = [F.concat(F.octet_length(v).cast("string"), F.lit(":"), v) for v in values]
+    return F.concat(*(F.coalesce(field, F.lit("-")) for field in written))
+
+
+def md5_number(text: ColumnOrName, digits: int) -> Column:
+    """The first hexadecimal ``digits`` (at most 15) of the text's MD5, as a number."""
+    return F.conv(F.substring(F.md5(text), 1, digits), 16, 10).cast("long")

@@ -1,0 +1,41 @@
+"""The standing rules for a Kerberos client host, as conditions on inventory and scan columns."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import holds, present
+from realmscope.functions.names import clean_hostname
+from realmscope.functions.protocol import CLOCK_TOLERANCE
+
+# File modes under which only the owner can read a keytab.
+PRIVATE_MODES = ("400", "0400")
+# Java 8 updates below this one need policy files before they can use strong ciphers.
+FIRST_UNRESTRICTED_JAVA8_UPDATE = 152
+
+
+def mode_is_private() -> Column:
+    """Whether ``file_mode`` keeps other users out; null if the mode is unknown."""
+    return F.col("file_mode").isin(*PRIVATE_MODES)
+
+
+def clock_in_range(tolerance: timedelta = CLOCK_TOLERANCE) -> Column:
+    """Whether the measured clock offset is one that a KDC accepts; null if never measured."""
+    limit_ms = tolerance // timedelta(milliseconds=1)
+    return F.col("clock_offset_ms").between(-limit_ms, limit_ms)
+
+
+def has_full_name() -> Column:
+    """Whether the host has a qualified name that resolves forwards and back to itself."""
+    name = clean_hostname("hostname")
+    return present("ip") & name.contains(".") & (name == clean_hostname("reverse_name"))
+
+
+def has_strong_ciphers() -> Column:
+    """Whether the host's Java runtime can use AES-256."""
+    update = F.regexp_extract("java_version", r"\A1\.8\.0_([0-9]+)", 1).try_cast("double")
+    restricted = holds(update < FIRST_UNRESTRICTED_JAVA8_UPDATE)
+    return present("java_version") & (~restricted | F.col("jce_policy"))

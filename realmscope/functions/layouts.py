@@ -1,0 +1,85 @@
+"""The line layouts of collected logs, and typed fields read from them."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import ColumnOrName, column, first_fit
+from realmscope.functions.times import MINUTE
+
+PROBLEM_LEVELS = ("WARN", "ERROR", "FATAL")
+ERROR_LEVELS = ("ERROR", "FATAL")
+
+_MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
+
+
+@dataclass(frozen=True)
+class Layout:
+    """A pattern that a whole line must match, with a name for each of its groups."""
+
+    pattern: str
+    fields: tuple[str, ...] = ()
+
+    @property
+    def _whole_line(self) -> str:
+        return rf"(?s)\A(?:{self.pattern})\z"
+
+    def matches(self, text: ColumnOrName = "line_text") -> Column:
+        """Whether the line is in this layout."""
+        return column(text).rlike(self._whole_line)
+
+    def field(self, name: str, text: ColumnOrName = "line_text") -> Column:
+        """A field of a line already known to be in this layout."""
+        return F.regexp_extract(text, self._whole_line, self.fields.index(name) + 1)
+
+    def field_or_null(self, name: str, text: ColumnOrName = "line_text") -> Column:
+        """A field of any line: null outside the layout, empty if the field itself is empty."""
+        return F.when(self.matches(text), self.field(name, text))
+
+
+SERVICE = Layout(
+    r"(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3}) ([A-Z]+) \[([^\]]*)\] (\S+): (.*)",
+    ("time", "level", "thread", "logger", "message"),
+)
+KDC = Layout(
+    r"(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)Z kdc\[\d+\]: (AS_REQ|TGS_REQ) (\d+\.\d+\.\d+\.\d+)"
+    r" (\S+) (\S+) for (\S+)",
+    ("time", "request", "client_ip", "outcome", "client", "service"),
+)
+WEB = Layout(
+    r"(\d+\.\d+\.\d+\.\d+) - (\S+) \[(\d\d/[A-Z][a-z]{2}/\d{4}:\d\d:\d\d:\d\d [+-]\d{4})\]"
+    r' "[A-Z]+ (\S+) [^"]*" (\d{3}) \S+',
+    ("client_ip", "user", "time", "page", "status"),
+)
+FRAME = Layout(r"\tat .*")
+EXCEPTION = Layout(r"(?:Caused by: )?([\w.$]+(?:Exception|Error))(?:: .*)?", ("class",))
+
+
+def iso_time(text: ColumnOrName) -> Column:
+    """The time field of a service or KDC line; null if the calendar has no such moment."""
+    parsed = F.replace(column(text), F.lit(","), F.lit(".")).try_cast("timestamp_ntz")
+    return F.when(~column(text).startswith("0000"), parsed)
+
+
+def web_time(text: ColumnOrName) -> Column:
+    """A time like ``01/Mar/2026:15:29:07 +0800`` in UTC; null if there is no such moment."""
+
+    def part(start: int, length: int) -> Column:
+        return F.substring(text, start, length)
+
+    month = first_fit(
+        (part(4, 3) == name, f"-{number:02d}-") for number, name in enumerate(_MONTHS, start=1)
+    )
+    local = iso_time(F.concat(part(8, 4), month, part(1, 2), F.lit(" "), part(13, 8)))
+    hours, minutes = part(23, 2).try_cast("int"), part(25, 2).try_cast("int")
+    sign = F.when(part(22, 1) == "-", -1).otherwise(1)
+    offset = F.when((hours < 24) & (minutes < 60), sign * (hours * 60 + minutes))
+    return local - F.lit(MINUTE) * offset
+
+
+def mentioned_code(message: ColumnOrName) -> Column:
+    """The first error code that a log message mentions, or null."""
+    return F.regexp_substr(column(message), F.lit("KRB-[0-9]+"))

@@ -1,0 +1,39 @@
+"""Markdown links and the library paths they point to."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import ColumnOrName, column
+
+_LINK = r"\[[^\]]*+\]\(([^)\s]*+)\)"
+
+
+def link_targets(markdown: ColumnOrName) -> Column:
+    """The target of every ``[text](target)`` link, repeats included."""
+    return F.regexp_extract_all(markdown, F.lit(_LINK), 1)
+
+
+def is_external(target: ColumnOrName) -> Column:
+    """Whether the target is a URL rather than a path in the library."""
+    return column(target).contains("://")
+
+
+def _descend(folders: Column, segment: Column) -> Column:
+    parent = F.when(F.size(folders) > 0, F.slice(folders, 1, F.size(folders) - 1))
+    return (
+        F.when(segment.isin("", "."), folders)
+        .when(segment == "..", parent)
+        .otherwise(F.array_append(folders, segment))
+    )
+
+
+def resolve_link(source_path: ColumnOrName, target: ColumnOrName) -> Column:
+    """The path that a link in ``source_path`` leads to; null if it climbs above the root."""
+    path = F.substring_index(target, "#", 1)
+    file_name = F.substring_index(source_path, "/", -1)
+    folder = F.left(column(source_path), F.length(source_path) - F.length(file_name))
+    from_root = F.when(path.startswith("/"), path).otherwise(F.concat(folder, path))
+    segments = F.aggregate(F.split(from_root, "/"), F.array().cast("array<string>"), _descend)
+    return F.when(path == "", column(source_path)).otherwise(F.array_join(segments, "/"))

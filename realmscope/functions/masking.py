@@ -1,0 +1,35 @@
+"""Finding and masking credentials and mail addresses in text."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import ColumnOrName
+
+_SECRET = r"(?i)(password|secret|token) *[=:] *[!-~]+"
+# An address is only tried where a word or the previous match begins or ends, and nothing is
+# given back once consumed. That keeps the scan linear on very long lines.
+_EMAIL = r"(?:(?<![A-Za-z0-9._-])|\G)[A-Za-z0-9._-]++@[a-z0-9-]++(?:\.[a-z0-9-]++)++"
+
+
+def _without_secrets(text: ColumnOrName) -> Column:
+    return F.regexp_replace(text, _SECRET, "[SECRET]")
+
+
+def masked(text: ColumnOrName) -> Column:
+    """The text with credentials replaced by ``[SECRET]`` and then addresses by ``[EMAIL]``.
+
+    Principals stay readable, because their realms are written in upper case.
+    """
+    return F.regexp_replace(_without_secrets(text), _EMAIL, "[EMAIL]")
+
+
+def secret_count(text: ColumnOrName) -> Column:
+    """How many credentials :func:`masked` replaces."""
+    return F.regexp_count(text, F.lit(_SECRET)).cast("long")
+
+
+def email_count(text: ColumnOrName) -> Column:
+    """How many addresses :func:`masked` replaces; those inside a credential do not count."""
+    return F.regexp_count(_without_secrets(text), F.lit(_EMAIL)).cast("long")

@@ -1,0 +1,58 @@
+"""The parts of principal names and the canonical form of host names."""
+
+from __future__ import annotations
+
+import string
+from typing import NamedTuple
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import ColumnOrName, column
+
+_SERVICE_NAME = r"\A([^/@]+)/([^/@]+)@([^@]+)\z"
+_TRUST_NAME = r"\Akrbtgt/([^@]+)@([^@]+)\z"
+
+
+class ServiceName(NamedTuple):
+    """The parts of ``role/host@realm``; all null for a name of another shape."""
+
+    role: Column
+    host: Column
+    realm: Column
+
+
+class Trust(NamedTuple):
+    """The realms of ``krbtgt/to_realm@from_realm``; both null for a name of another shape."""
+
+    from_realm: Column
+    to_realm: Column
+
+
+def _part(name: ColumnOrName, pattern: str, group: int) -> Column:
+    return F.nullif(F.regexp_extract(name, pattern, group), F.lit(""))
+
+
+def realm_of(name: ColumnOrName) -> Column:
+    """The text after the last ``@``; null if there is no ``@``."""
+    return F.when(column(name).contains("@"), F.substring_index(name, "@", -1))
+
+
+def service_name(name: ColumnOrName) -> ServiceName:
+    """Split a service principal into role, host and realm."""
+    return ServiceName(*(_part(name, _SERVICE_NAME, group) for group in (1, 2, 3)))
+
+
+def trust(name: ColumnOrName) -> Trust:
+    """Read a cross-realm principal: ``krbtgt/B@A`` lets clients of realm A reach realm B."""
+    return Trust(from_realm=_part(name, _TRUST_NAME, 2), to_realm=_part(name, _TRUST_NAME, 1))
+
+
+def clean_hostname(name: ColumnOrName) -> Column:
+    """A host name without padding, upper case or the final dot of the DNS root."""
+    return F.regexp_replace(F.lower(F.trim(name)), r"\.\z", "")
+
+
+def ascii_lower(text: ColumnOrName) -> Column:
+    """Lower-case A to Z and leave every other character as it is."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

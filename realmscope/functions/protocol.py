@@ -1,0 +1,69 @@
+"""The vocabulary of the authentication trail, as conditions on its columns."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The six messages of a full authentication, in protocol order (RFC 4120):
+# login, service ticket, access.
+STEPS = ("AS_REQ", "AS_REP", "TGS_REQ", "TGS_REP", "AP_REQ", "AP_REP")
+EXCHANGES = ("AS", "TGS", "AP")
+REQUESTS = ("AS_REQ", "TGS_REQ", "AP_REQ")
+REPLIES = ("AS_REP", "TGS_REP", "AP_REP")
+KDC_REQUESTS = ("AS_REQ", "TGS_REQ")
+KDC_REPLIES = ("AS_REP", "TGS_REP")
+
+PRIMARY_KDC = "kdc01"
+STANDBY_KDC = "kdc02"
+
+CLOCK_TOLERANCE = timedelta(minutes=5)
+REPLY_TIMEOUT = timedelta(seconds=30)
+RENEWABLE_LIFETIME = timedelta(days=7)
+
+
+def of_type(*types: str) -> Column:
+    """Messages of any of the given types."""
+    return F.col("msg_type").isin(*types)
+
+
+def is_request() -> Column:
+    """Requests of any exchange."""
+    return of_type(*REQUESTS)
+
+
+def is_reply() -> Column:
+    """Replies of any exchange, granted or refused."""
+    return of_type(*REPLIES)
+
+
+def is_failure() -> Column:
+    """Messages that carry an error code."""
+    return F.col("error_code").isNotNull()
+
+
+def is_login() -> Column:
+    """Granted login replies."""
+    return of_type("AS_REP") & ~is_failure()
+
+
+def is_usable_ticket() -> Column:
+    """Granted logins whose ticket had not already run out when it was issued."""
+    return is_login() & (F.col("ticket.expires_at") > F.col("ts"))
+
+
+def exchange() -> Column:
+    """What a request and its reply have in common: AS, TGS or AP."""
+    return F.substring_index("msg_type", "_", 1)
+
+
+def clean_code() -> Column:
+    """The error code as the dictionary spells it: unpadded and upper-case."""
+    return F.upper(F.trim("error_code"))
+
+
+def clock_in_step(tolerance: timedelta = CLOCK_TOLERANCE) -> Column:
+    """Whether the client's clock agrees with the server's; null without a client time."""
+    return F.abs(F.col("client_ts") - F.col("ts")) <= F.lit(tolerance)

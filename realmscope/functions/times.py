@@ -1,0 +1,80 @@
+"""Arithmetic on zone-less UTC timestamps that does not depend on the session's time zone."""
+
+from __future__ import annotations
+
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import ColumnOrName, column
+
+EPOCH = datetime(1970, 1, 1)
+TICK = timedelta(microseconds=1)
+SECOND = timedelta(seconds=1)
+MINUTE = timedelta(minutes=1)
+HOUR = timedelta(hours=1)
+DAY = timedelta(days=1)
+
+
+def micros(duration: timedelta) -> int:
+    """The length of a duration in microseconds."""
+    return duration // TICK
+
+
+def moment(value: datetime) -> Column:
+    """A ``timestamp_ntz`` literal; a value with a zone is converted to UTC first."""
+    in_utc = value.replace(tzinfo=None) - (value.utcoffset() or timedelta())
+    return F.lit(in_utc.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The exact number of microseconds from ``start`` to ``end``."""
+    seconds = (column(end) - column(start)).cast("decimal(18,6)")
+    return (seconds * micros(SECOND)).cast("long")
+
+
+def elapsed(start: ColumnOrName, end: ColumnOrName, unit: timedelta = SECOND) -> Column:
+    """The time from ``start`` to ``end`` in the given unit, fractions kept."""
+    return micros_between(start, end) / micros(unit)
+
+
+def whole_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The time from ``start`` to ``end`` in seconds, fractions cut off."""
+    return (column(end) - column(start)).cast("long")
+
+
+def epoch_micros(ts: ColumnOrName) -> Column:
+    """Microseconds since 1970-01-01."""
+    return micros_between(moment(EPOCH), ts)
+
+
+def floor_div(value: ColumnOrName, divisor: int) -> Column:
+    """Integer division that goes down for negative values too."""
+    value = column(value)
+    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
+
+
+def slot_of(ts: ColumnOrName, width: timedelta) -> Column:
+    """The number of the clock-aligned slot that holds ``ts``; neighbours differ by one."""
+    return floor_div(epoch_micros(ts), micros(width))
+
+
+def slot_start(slot: ColumnOrName, width: timedelta) -> Column:
+    """The first instant of a slot numbered by :func:`slot_of`."""
+    return moment(EPOCH) + F.lit(width) * column(slot)
+
+
+def to_instant(ts: ColumnOrName) -> Column:
+    """A zone-less UTC time as the zoned type that watermarks require."""
+    return F.timestamp_micros(epoch_micros(ts))
+
+
+def from_instant(instant: ColumnOrName) -> Column:
+    """The inverse of :func:`to_instant`."""
+    return slot_start(F.unix_micros(instant), TICK)
+
+
+def day_of(ts: ColumnOrName) -> Column:
+    """The calendar date of a zone-less time."""
+    return column(ts).cast("date")

@@ -1,0 +1,86 @@
+"""As-of joins: each row meets the nearest event of its key before or after it."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import present
+from realmscope.operators.ordered import (
+    SLICE_WIDTH,
+    Latest,
+    Ordering,
+    running,
+    time_slice,
+    timeline,
+)
+
+_AT = "_at"
+_MATCH = "_match"
+
+
+def asof_join(
+    rows: DataFrame,
+    events: DataFrame,
+    on: Sequence[str],
+    time: str,
+    event_time: str,
+    tie: str | None = None,
+    forward: bool = False,
+    within: timedelta | None = None,
+    slice_width: timedelta = SLICE_WIDTH,
+) -> DataFrame:
+    """Give each row the columns of the last event at or before its ``time``.
+
+    With ``forward`` it is the first event at or after it. Events of equal time are ordered by
+    their ``tie`` column, and ``within`` limits the distance, that end included. Every row is
+    kept, with nulls where nothing matches; null keys match nothing. Apart from ``on``, the two
+    inputs must not share column names.
+
+    Both inputs are merged into one sorted history, so the cost is that of a sort and not of the
+    pairs that a range join would compare.
+    """
+    payload = [name for name in events.columns if name not in on]
+    merged = (
+        events.filter(present(*on, event_time))
+        .select(
+            *on,
+            F.col(event_time).alias(_AT),
+            F.lit(forward).alias("_side"),
+            F.col(tie or event_time).alias("_tie"),
+            F.struct(*payload).alias(_MATCH),
+        )
+        .unionByName(
+            rows.withColumns({_AT: F.col(time), "_side": F.lit(not forward)}),
+            allowMissingColumns=True,
+        )
+    )
+    ordering = timeline(on, _AT, "_side", "_tie", width=slice_width, descending=forward)
+    if within is None:
+        matched = running(merged, ordering, **{_MATCH: Latest(_MATCH)})
+    else:
+        matched = _nearest_within(merged, ordering, event_time, within, max(slice_width, within))
+    return matched.filter(F.col("_side") != forward).select(*rows.columns, f"{_MATCH}.*")
+
+
+def _nearest_within(
+    merged: DataFrame, ordering: Ordering, event_time: str, within: timedelta, width: timedelta
+) -> DataFrame:
+    """The bounded case, in one shuffle: an event near a slice's edge joins the neighbour too."""
+    reach = F.col(_AT) + F.lit(-within if ordering.descending else within)
+    own, far = time_slice(_AT, width), time_slice(reach, width)
+    slices = F.when(present(_MATCH) & (far != own), F.array(own, far)).otherwise(F.array(own))
+    so_far = (
+        Window.partitionBy(*ordering.keys, "_slice")
+        .orderBy(*ordering.directed(*ordering.order))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    close_enough = F.abs(F.col(_MATCH)[event_time] - F.col(_AT)) <= F.lit(within)
+    return (
+        merged.withColumn("_slice", F.explode(slices))
+        .withColumn(_MATCH, F.last(_MATCH, ignorenulls=True).over(so_far))
+        .withColumn(_MATCH, F.when(close_enough, F.col(_MATCH)))
+    )

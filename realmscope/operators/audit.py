@@ -1,0 +1,79 @@
+"""Declared data quality rules, each reported with counts and an example."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import or_zero, present
+from realmscope.operators.joins import attach
+
+
+@dataclass(frozen=True)
+class Unique:
+    """No other row has this row's value of ``column``."""
+
+    column: str
+
+    def judge(self, values: DataFrame) -> DataFrame:
+        """Add ``passed`` to the column's distinct values, which come with their ``rows``."""
+        return values.withColumn("passed", F.col("rows") == 1)
+
+
+@dataclass(frozen=True)
+class FoundIn:
+    """This row's value of ``column`` occurs in the same column of ``parent``."""
+
+    column: str
+    parent: DataFrame
+
+    def judge(self, values: DataFrame) -> DataFrame:
+        """Add ``passed`` to the column's distinct values."""
+        known = self.parent.select(self.column, F.lit(True).alias("passed")).distinct()
+        return values.join(known, self.column, "left").fillna({"passed": False})
+
+
+Rule = Column | Unique | FoundIn
+
+
+def _outcome(rule: str, passed: Column, weight: Column, example: Column) -> Column:
+    return F.struct(
+        F.lit(rule).alias("rule"),
+        or_zero(F.sum(F.when(passed.isNotNull(), weight))).alias("checked"),
+        or_zero(F.sum(F.when(~passed, weight))).alias("failed"),
+        F.min(F.when(~passed, example)).alias("example"),
+    )
+
+
+def audit(rows: DataFrame, rules: Mapping[str, Rule], example: str) -> DataFrame:
+    """One row per rule: how many rows it ``checked``, how many ``failed``, and an ``example``.
+
+    A rule given as a column is a condition on a row, and skips the rows where it is null. All
+    such rules share one scan. :class:`Unique` and :class:`FoundIn` skip null values, and judge
+    each distinct value once however often it occurs.
+    """
+    reports, by_row = [], []
+    for name, rule in rules.items():
+        if isinstance(rule, Column):
+            by_row.append(_outcome(name, rule, F.lit(1), F.col(example)))
+            continue
+        values = (
+            rows.filter(present(rule.column))
+            .groupBy(rule.column)
+            .agg(F.count("*").alias("rows"), F.min(example).alias("example"))
+        )
+        outcome = _outcome(name, F.col("passed"), F.col("rows"), F.col("example"))
+        reports.append(rule.judge(values).agg(F.array(outcome).alias("outcomes")))
+    if by_row:
+        reports.append(rows.agg(F.array(*by_row).alias("outcomes")))
+    return reduce(DataFrame.unionByName, reports).select(F.inline("outcomes"))
+
+
+def with_ambiguity(rows: DataFrame, key: str, value: str, flag: str) -> DataFrame:
+    """Add ``flag``: whether the row's ``key`` occurs with several distinct non-null ``value``."""
+    ambiguous = rows.groupBy(key).agg((F.min(value) != F.max(value)).alias(flag)).filter(flag)
+    return attach(rows, ambiguous, key).fillna({flag: False})

@@ -1,0 +1,79 @@
+"""Following chains in which every name points to at most one other."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import holds, or_zero
+from realmscope.operators.joins import attach
+from realmscope.sources.sinks import materialize, materialize_measuring
+
+
+def _positions(walks: DataFrame) -> DataFrame:
+    return walks.filter(~F.col("ended")).select("at").distinct()
+
+
+def _walk(pointers: DataFrame) -> tuple[DataFrame, int]:
+    """Walk from every name, doubling the distance per pass, until each walk ends or circles.
+
+    Gives the walks and how many of them circle. A circling walk stands ``at`` a name of its ring,
+    and for the names of a ring ``lowest`` is the least of them.
+    """
+    walks = pointers.select(
+        "name",
+        F.col("next").alias("at"),
+        F.lit(1).cast("long").alias("hops"),
+        F.col("next").alias("lowest"),
+        F.lit(False).alias("ended"),
+    )
+    rest = F.col("rest")
+    ended = rest.isNull() | rest["ended"]
+    changed = (ended != F.col("ended")) | (~ended & holds(rest["lowest"] < F.col("lowest")))
+    while True:
+        onward = walks.select(F.col("name").alias("at"), F.struct(*walks.columns).alias("rest"))
+        doubled = attach(walks, onward, "at").select(
+            "name",
+            F.coalesce(rest["at"], "at").alias("at"),
+            (F.col("hops") + or_zero(rest["hops"])).alias("hops"),
+            F.least("lowest", rest["lowest"]).alias("lowest"),
+            ended.alias("ended"),
+            changed.alias("changed"),
+        )
+        before = walks
+        walks, found = materialize_measuring(
+            doubled, going=F.count_if(~F.col("ended")), changed=F.count_if("changed")
+        )
+        # While some walk is still on its way into a ring, each pass leaves fewer names occupied.
+        if not found["going"] or (
+            not found["changed"] and _positions(walks).count() == _positions(before).count()
+        ):
+            return walks, found["going"]
+
+
+def follow_chains(pointers: DataFrame) -> DataFrame:
+    """For each ``name`` with a ``next``: the ``last`` name of its chain and the ``hops`` to it.
+
+    A chain stops at a name without a pointer, or just before it would visit a name again, in
+    which case it is ``looped``. Chains of any length take a logarithmic number of passes.
+    """
+    walks, circling = _walk(pointers)
+    straight = walks.filter("ended").select(
+        "name", F.col("at").alias("last"), "hops", F.lit(False).alias("looped")
+    )
+    if not circling:
+        return straight
+
+    looping = walks.filter(~F.col("ended")).select("name", "lowest").join(pointers, "name")
+    rings = materialize(looping.join(_positions(walks).toDF("name"), "name", "left_semi"))
+    approaches, _ = _walk(looping.join(rings.select("name"), "name", "left_anti"))
+    entries = approaches.select("name", "at", "hops").union(rings.select("name", "name", F.lit(0)))
+    # Whoever enters a ring stops at the name that points back to the entry.
+    stops = attach(rings, rings.groupBy("lowest").count(), "lowest").select(
+        F.col("next").alias("at"), F.col("name").alias("last"), (F.col("count") - 1).alias("lap")
+    )
+    return straight.union(
+        attach(entries, stops, "at").select(
+            "name", "last", F.col("hops") + F.col("lap"), F.lit(True)
+        )
+    )

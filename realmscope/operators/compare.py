@@ -1,0 +1,92 @@
+"""Comparing two copies of a table: by key, as multisets, or by checksums of buckets."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from realmscope.errors import InputError
+from realmscope.functions.columns import ColumnOrName, first_fit, names_where, or_zero
+from realmscope.functions.digests import canonical_text, md5_number
+
+_FINGERPRINT_MODULUS = 2**61
+
+
+def require_unique(rows: DataFrame, key: Sequence[str], what: str) -> None:
+    """Raise :class:`InputError`, naming an example, if two rows share a key."""
+    repeated = rows.groupBy(*key).count().filter(F.col("count") > 1).select(*key).first()
+    if repeated is not None:
+        raise InputError(f"{what} holds {repeated.asDict()} more than once")
+
+
+def keyed_diff(source: DataFrame, copy: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Line up two tables that are unique in a non-null ``key``; null values equal each other.
+
+    The result has both rows as structs ``source`` and ``copy``, the names of the
+    ``changed_columns``, and a ``status``: missing (from the copy), extra, changed or equal.
+    """
+    values = [name for name in source.columns if name not in key]
+    ours, theirs = F.col("source"), F.col("copy")
+    paired = source.select(*key, F.struct(*values).alias("source")).join(
+        copy.select(*key, F.struct(*values).alias("copy")), list(key), "full"
+    )
+    status = first_fit(
+        [(theirs.isNull(), "missing"), (ours.isNull(), "extra"), (ours != theirs, "changed")],
+        "equal",
+    )
+    changed = names_where({name: ~ours[name].eqNullSafe(theirs[name]) for name in values})
+    return paired.withColumns(
+        {"status": status, "changed_columns": F.when(status == "changed", changed)}
+    )
+
+
+def multiset_diff(rows: DataFrame, columns: Sequence[str], is_after: Column) -> DataFrame:
+    """Compare two states without a key: the values that occur a different number of times."""
+    before, after = F.col("copies_before"), F.col("copies_after")
+    return (
+        rows.groupBy(*columns)
+        .agg(
+            F.count_if(~is_after).alias("copies_before"), F.count_if(is_after).alias("copies_after")
+        )
+        .filter(before != after)
+        .withColumn(
+            "drift", first_fit([(before == 0, "added"), (after == 0, "removed")], "recounted")
+        )
+    )
+
+
+def fingerprint(
+    rows: DataFrame, by: Sequence[ColumnOrName], fields: Sequence[ColumnOrName]
+) -> DataFrame:
+    """Per group, the ``row_count`` and a ``fingerprint`` that ignores the order of rows.
+
+    It is the sum, modulo 2**61, of the first 32 bits of the MD5 of each row's canonical text, so
+    any SQL engine can compute it for its own copy.
+    """
+    row_hash = md5_number(canonical_text(*fields), digits=8).cast("decimal(18,0)")
+    return rows.groupBy(*by).agg(
+        F.count("*").alias("row_count"),
+        (F.sum(row_hash) % _FINGERPRINT_MODULUS).cast("long").alias("fingerprint"),
+    )
+
+
+def bucket_diff(rows: DataFrame, bucket: Column, text: Column, is_copy: Column) -> DataFrame:
+    """The buckets in which source and copy differ, with each side's row count and digest.
+
+    ``text`` must spell out a row unambiguously. A digest sums two 60-bit parts of the rows'
+    SHA-256, so only one partial sum per bucket and task is shuffled.
+    """
+    parts = [F.conv(F.substring("_hash", at, 15), 16, 10).cast("decimal(20,0)") for at in (1, 16)]
+    sides = []
+    for side, chosen in (("source", ~F.col("_copy")), ("copy", F.col("_copy"))):
+        sums = [or_zero(F.sum(F.when(chosen, part))) for part in parts]
+        sides.append(F.count_if(chosen).alias(f"{side}_rows"))
+        sides.append(F.md5(F.concat_ws(":", F.count_if(chosen), *sums)).alias(f"{side}_digest"))
+    hashed = rows.select(
+        bucket.alias("bucket"), F.sha2(text, 256).alias("_hash"), is_copy.alias("_copy")
+    )
+    return (
+        hashed.groupBy("bucket").agg(*sides).filter(F.col("source_digest") != F.col("copy_digest"))
+    )

@@ -1,0 +1,42 @@
+"""Connected components of an undirected graph."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from realmscope.operators.joins import attach
+from realmscope.sources.sinks import materialize, materialize_measuring
+
+
+def _proper_edges(edges: DataFrame) -> tuple[DataFrame, int]:
+    ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
+    proper = edges.filter(F.col("src") != F.col("dst")).select(*ends).distinct()
+    stored, found = materialize_measuring(proper, edges=F.count("*"))
+    return stored, found["edges"]
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Every ``node`` with an edge to another one, and a ``component`` that is one of its peers.
+
+    Each pass merges every node into the member of its neighbourhood that comes first in a fresh
+    random order (randomised contraction; Bögeholz, Brand and Todor, 2020). That removes a fixed
+    share of the nodes whatever the graph's shape, so even a long chain takes few passes.
+    """
+    edges, remaining = _proper_edges(edges)
+    merges = []
+    while remaining:
+        end = F.explode(F.array("src", "dst"))
+        neighbours = edges.withColumn("node", end).withColumn("peer", end)
+        first = F.min_by("peer", F.xxhash64(F.lit(len(merges)), "peer"))
+        merge = materialize(neighbours.groupBy("node").agg(first.alias("component")))
+        merges.append(merge)
+        moved = attach(attach(edges, merge.toDF("src", "a"), "src"), merge.toDF("dst", "b"), "dst")
+        edges, remaining = _proper_edges(moved.select("a", "b").toDF("src", "dst"))
+
+    labels = merges.pop() if merges else edges.toDF("node", "component")
+    for merge in reversed(merges):
+        labels = attach(merge, labels.toDF("component", "final"), "component").select(
+            "node", F.coalesce("final", "component").alias("component")
+        )
+    return labels

@@ -1,0 +1,202 @@
+"""Window calculations along a key's history that never bring the whole history to one task.
+
+A plain window sorts all rows of a key in a single task, which stalls a job once one principal or
+one log file holds a large share of the table. Here a history is cut into slices along its order.
+Rows are only ever sorted within a slice; across slices, a key is represented by one or two
+summary rows per slice.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import ColumnOrName, column
+from realmscope.functions.times import EPOCH, HOUR, moment, whole_seconds
+
+SLICE_WIDTH = HOUR
+
+_SLICE = "_slice"
+_IS_ROW = "_is_row"
+_PIECE = "_piece"
+
+
+@dataclass(frozen=True)
+class Ordering:
+    """How rows form histories: by ``keys``, sorted by ``order`` and cut by ``slice_by``.
+
+    ``slice_by`` must never decrease as the ``order`` columns increase.
+    """
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    slice_by: Column
+    descending: bool = False
+
+    def directed(self, *names: str) -> list[Column]:
+        """Sort orders for the columns, in this ordering's direction."""
+        return [F.desc_nulls_first(name) if self.descending else F.asc(name) for name in names]
+
+    def endmost(self, value: Column, last: bool) -> Column:
+        """The aggregate that picks a group's first or last non-null value."""
+        pick = F.max_by if last != self.descending else F.min_by
+        return pick(value, F.when(value.isNotNull(), F.struct(*self.order)))
+
+
+def time_slice(time: ColumnOrName, width: timedelta = SLICE_WIDTH) -> Column:
+    """A number that grows by one for every ``width`` of time."""
+    return F.floor(whole_seconds(moment(EPOCH), time) / width.total_seconds())
+
+
+def timeline(
+    keys: Sequence[str],
+    time: str,
+    *ties: str,
+    width: timedelta = SLICE_WIDTH,
+    descending: bool = False,
+) -> Ordering:
+    """Histories in order of ``time`` and then ``ties``, cut into slices of ``width``."""
+    return Ordering(keys, [time, *ties], time_slice(time, width), descending)
+
+
+def _up_to(window: WindowSpec, offset: int) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, offset)
+
+
+class Fold:
+    """A value accumulated along a history, up to each row or strictly ``before`` it."""
+
+    def __init__(self, value: ColumnOrName, before: bool = False):
+        self.value, self.before = column(value), before
+
+    def accumulate(self, value: Column) -> Column:
+        """The window aggregate; it must give the same result over partial results."""
+        raise NotImplementedError
+
+    def of_slice(self, value: Column, ordering: Ordering) -> Column:
+        """The aggregate that stands for a whole slice."""
+        return self.accumulate(value)
+
+    def carried(self, summary: Column, slices: WindowSpec) -> Column:
+        """What a slice needs to know from the other slices of its history."""
+        return self.accumulate(summary).over(_up_to(slices, -1))
+
+    def of_row(self, value: Column, rows: WindowSpec) -> Column:
+        """The result for a row of a slice whose first row holds the carried value."""
+        return self.accumulate(value).over(_up_to(rows, -1 if self.before else 0))
+
+
+class Total(Fold):
+    """The running sum; null until there is a value."""
+
+    def accumulate(self, value: Column) -> Column:
+        return F.sum(value)
+
+
+class Greatest(Fold):
+    """The running maximum."""
+
+    def accumulate(self, value: Column) -> Column:
+        return F.max(value)
+
+
+class Latest(Fold):
+    """The most recent non-null value; with ``before=True`` this is ``lag``."""
+
+    def accumulate(self, value: Column) -> Column:
+        return F.last(value, ignorenulls=True)
+
+    def of_slice(self, value: Column, ordering: Ordering) -> Column:
+        return ordering.endmost(value, last=True)
+
+
+class Following(Fold):
+    """The value of the next row, like ``lead``, for values that are never null."""
+
+    def of_slice(self, value: Column, ordering: Ordering) -> Column:
+        return ordering.endmost(value, last=False)
+
+    def carried(self, summary: Column, slices: WindowSpec) -> Column:
+        return F.lead(summary).over(slices)
+
+    def of_row(self, value: Column, rows: WindowSpec) -> Column:
+        return F.coalesce(F.lead(value).over(rows), F.first(value).over(_up_to(rows, 0)))
+
+
+def _fold_slices(sliced: DataFrame, ordering: Ordering, folds: Mapping[str, Fold]) -> DataFrame:
+    group = [*ordering.keys, _SLICE]
+    across = Window.partitionBy(*ordering.keys).orderBy(*ordering.directed(_SLICE))
+    inside = Window.partitionBy(*group).orderBy(_IS_ROW, *ordering.directed(*ordering.order))
+
+    rows = sliced.withColumns({name: fold.value for name, fold in folds.items()})
+    summaries = rows.groupBy(*group).agg(
+        *(fold.of_slice(F.col(name), ordering).alias(name) for name, fold in folds.items())
+    )
+    carries = summaries.select(
+        *group,
+        F.lit(False).alias(_IS_ROW),
+        *(fold.carried(F.col(name), across).alias(name) for name, fold in folds.items()),
+    )
+    return (
+        rows.withColumn(_IS_ROW, F.lit(True))
+        .unionByName(carries, allowMissingColumns=True)
+        .withColumns({name: fold.of_row(F.col(name), inside) for name, fold in folds.items()})
+        .filter(_IS_ROW)
+        .drop(_IS_ROW)
+    )
+
+
+def running(rows: DataFrame, ordering: Ordering, **folds: Fold) -> DataFrame:
+    """Add a column for each fold, as a window over the whole history would.
+
+    Slices are summarised with map-side aggregation, the summaries are folded per key, and every
+    slice then starts from one extra row that holds what came before it.
+    """
+    return _fold_slices(rows.withColumn(_SLICE, ordering.slice_by), ordering, folds).drop(_SLICE)
+
+
+Measure = tuple[Callable[[ColumnOrName], Column], ColumnOrName]
+
+
+def segments(
+    rows: DataFrame,
+    ordering: Ordering,
+    opens: Column,
+    measures: Mapping[str, Measure],
+    given: Mapping[str, Fold] | None = None,
+) -> DataFrame:
+    """Cut each history at the rows where ``opens`` holds, and aggregate every segment.
+
+    A measure is ``(F.sum | F.min | F.max, value)``. ``opens`` may refer to the running values in
+    ``given``. Rows ahead of the first opening row form a segment as well.
+
+    Segments are first aggregated within their slice. Only the first and the last piece of a slice
+    can belong with a neighbour, so only those meet the rest of their key.
+    """
+    keys = list(ordering.keys)
+    sliced = rows.withColumn(_SLICE, ordering.slice_by)
+    if given:
+        sliced = _fold_slices(sliced, ordering, given)
+
+    in_slice = Window.partitionBy(*keys, _SLICE)
+    in_order = _up_to(in_slice.orderBy(*ordering.directed(*ordering.order)), 0)
+    pieces = (
+        sliced.withColumn(_PIECE, F.count_if(opens).over(in_order))
+        .groupBy(*keys, _SLICE, _PIECE)
+        .agg(*(combine(value).alias(name) for name, (combine, value) in measures.items()))
+    )
+
+    piece = F.col(_PIECE)
+    complete = (piece > 0) & (piece < F.max(piece).over(in_slice))
+    in_lane = Window.partitionBy(*keys, "_lane").orderBy(*ordering.directed(_SLICE), _PIECE)
+    return (
+        pieces.withColumn("_lane", F.when(complete, F.col(_SLICE)))
+        .withColumn("_segment", F.count_if(piece > 0).over(_up_to(in_lane, 0)))
+        .groupBy(*keys, "_lane", "_segment")
+        .agg(*(combine(name).alias(name) for name, (combine, _) in measures.items()))
+        .drop("_lane", "_segment")
+    )

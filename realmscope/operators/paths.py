@@ -1,0 +1,217 @@
+"""Shortest paths, cycles and reach in directed graphs of ``src``, ``dst`` and ``cost``.
+
+Every search runs until nothing improves, so no length limit cuts an answer short. Each pass is
+stored in the shared scratch folder, and a lost executor costs one pass at most.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from itertools import repeat
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from realmscope.operators.joins import attach
+from realmscope.sources.sinks import materialize, materialize_measuring
+
+HUB_DEGREE = 64
+
+_RANK_BITS = 40
+
+
+def _ever_longer_steps(edges: DataFrame) -> Iterator[DataFrame]:
+    """Yield the edges, and then again with shortcuts over 2, 4, 8 ... nodes that have one way out.
+
+    With these a chain of n such nodes takes about log n passes instead of n.
+    """
+    yield edges
+    exits = edges.groupBy("src").agg(
+        F.count("*").alias("exits"), *(F.first(c).alias(c) for c in ("dst", "cost", "toll"))
+    )
+    jumps, length, worth_doubling = exits.filter(F.col("exits") == 1).drop("exits"), 1, True
+    while worth_doubling:
+        onward = jumps.toDF("dst", "far", "far_cost", "far_toll")
+        doubled = attach(jumps, onward, "dst", "inner").select(
+            "src",
+            F.col("far").alias("dst"),
+            (F.col("cost") + F.col("far_cost")).alias("cost"),
+            F.greatest("toll", "far_toll").alias("toll"),
+        )
+        jumps, found = materialize_measuring(doubled, jumps=F.count("*"))
+        edges, length = edges.union(jumps), length * 2
+        # A chain of twice this length would by itself have left more than ``length`` jumps.
+        worth_doubling = found["jumps"] > length
+        yield edges
+    yield from repeat(edges)
+
+
+def search(starts: DataFrame, edges: DataFrame, max_cost: int | None = None) -> DataFrame:
+    """The least ``cost`` at which each search reaches each ``node``.
+
+    ``starts`` holds a ``node``, the ``cost`` so far, and any columns that tell searches apart.
+    Two optional columns have a meaning: ``via`` is handed along each path, and the lowest one
+    among the cheapest paths is kept; ``ceiling`` bars the edges with a greater ``toll``.
+    ``edges`` is read in every pass, so it should be a stored table.
+    """
+    carried = [name for name in ("cost", "via") if name in starts.columns]
+    identity = [name for name in starts.columns if name not in carried]
+    toll = F.col("toll") if "toll" in edges.columns else F.lit(0)
+    edges = edges.select("src", "dst", F.col("cost").cast("long"), toll.alias("toll"))
+    allowed = F.col("toll") <= (F.col("ceiling") if "ceiling" in identity else F.lit(0))
+    if max_cost is not None:
+        allowed &= F.col("cost") + F.col("step") <= max_cost
+    edges_per_pass = _ever_longer_steps(edges) if max_cost is None else repeat(edges)
+
+    known = frontier = starts
+    while True:
+        steps = next(edges_per_pass).toDF("node", "next", "step", "toll")
+        advanced = (
+            attach(frontier, steps, "node", "inner")
+            .filter(allowed)
+            .withColumns({"node": F.col("next"), "cost": F.col("cost") + F.col("step")})
+        )
+        best = (
+            known.select(*starts.columns, F.lit(False).alias("improved"))
+            .union(advanced.select(*starts.columns, F.lit(True)))
+            .groupBy(*identity)
+            .agg(F.min(F.struct(*carried, "improved")).alias("best"))
+            .select(*identity, "best.*")
+        )
+        known, found = materialize_measuring(best, improved=F.count_if("improved"))
+        if not found["improved"]:
+            return known.drop("improved")
+        frontier = known.filter("improved")
+
+
+def _degrees(edges: DataFrame) -> DataFrame:
+    return edges.select(F.explode(F.array("src", "dst")).alias("node")).groupBy("node").count()
+
+
+def _pivot_distances(edges: DataFrame) -> DataFrame:
+    """The cost from (``outward``) or to each ``pivot`` for nodes it reaches past lower ranks.
+
+    Nodes are ranked by degree, then at random. Every path has a highest node, so every distance
+    is the sum of two of these costs. As no search passes a node busier than its own pivot, a hub
+    with n neighbours costs n rows where a full closure would cost n squared.
+    """
+    node = F.col("node")
+    rank = F.shiftleft(F.floor(F.log2("count")), _RANK_BITS) + F.pmod(
+        F.xxhash64(node), F.lit(2**_RANK_BITS)
+    )
+    ranks = _degrees(edges).select(node, rank)
+    ranked = attach(edges, ranks.toDF("src", "src_rank"), "src")
+    ranked = attach(ranked, ranks.toDF("dst", "dst_rank"), "dst")
+
+    def directed(outward: bool, near: str, far: str) -> Column:
+        side = F.lit(outward).alias("outward")
+        return F.struct(
+            F.struct(side, F.col(near).alias("name")).alias("src"),
+            F.struct(side, F.col(far).alias("name")).alias("dst"),
+            "cost",
+            F.col(f"{near}_rank").alias("ceiling"),
+            F.col(f"{far}_rank").alias("toll"),
+        )
+
+    both_ways = F.array(directed(True, "src", "dst"), directed(False, "dst", "src"))
+    steps = materialize(ranked.select(F.inline(both_ways)))
+    starts = steps.filter(F.col("toll") <= F.col("ceiling")).select(
+        F.col("src.name").alias("pivot"), "ceiling", F.col("dst").alias("node"), "cost"
+    )
+    return search(starts, steps).select(
+        "pivot", F.col("ceiling").alias("rank"), "node.outward", node["name"].alias("node"), "cost"
+    )
+
+
+def distances(pairs: DataFrame, edges: DataFrame) -> DataFrame:
+    """The least ``cost`` for those pairs of different ``src`` and ``dst`` that a path joins."""
+    ends = pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    at_home = ends.select(
+        "node",
+        F.col("node").alias("pivot"),
+        F.explode(F.lit([True, False])).alias("outward"),
+        F.lit(0).alias("cost"),
+    )
+    legs = _pivot_distances(edges).drop("rank").unionByName(at_home)
+    up = legs.filter(~F.col("outward")).select(F.col("node").alias("src"), "pivot", "cost")
+    down = legs.filter("outward").select(
+        F.col("node").alias("dst"), "pivot", F.col("cost").alias("rest")
+    )
+    return (
+        attach(attach(pairs, up, "src", "inner"), down, ["dst", "pivot"], "inner")
+        .groupBy("src", "dst")
+        .agg(F.min(F.col("cost") + F.col("rest")).alias("cost"))
+    )
+
+
+def cycles(edges: DataFrame) -> DataFrame:
+    """Every ``node`` on a cycle, with the ``cost`` of its cheapest one.
+
+    Nodes that can reach each other share a ``component``, which is one of those nodes.
+    """
+    out, back = (F.min(F.when(F.col("outward") == side, F.col("cost"))) for side in (True, False))
+    tour = F.when(F.col("node") == F.col("pivot"), out).otherwise(out + back)
+    return (
+        _pivot_distances(edges)
+        .groupBy("node", "pivot", "rank")
+        .agg(tour.alias("cost"))
+        .filter(F.col("cost").isNotNull())
+        .groupBy("node")
+        .agg(
+            F.min("cost").alias("cost"),
+            F.max(F.struct("rank", "pivot"))["pivot"].alias("component"),
+        )
+    )
+
+
+def reach_profile(
+    sources: DataFrame,
+    edges: DataFrame,
+    counted: Column,
+    max_cost: int | None = None,
+    hub_degree: int = HUB_DEGREE,
+) -> DataFrame:
+    """For each ``source`` and least ``cost``, how many ``nodes`` it reaches at that cost.
+
+    Only nodes for which ``counted`` holds are counted; a source reaches itself at cost 0.
+
+    Many sources in front of one hub would each list everything behind it. Their searches stop at
+    hubs instead. Sources that stop at the same hubs share one search from there, and correct its
+    counts for the few nodes that they reach sooner by themselves.
+    """
+    hubs, found = materialize_measuring(
+        _degrees(edges).filter(F.col("count") > hub_degree).select("node"), hubs=F.count("*")
+    )
+    starts = sources.select("source", F.col("source").alias("node"), F.lit(0).alias("cost"))
+    if found["hubs"]:
+        up_to_hubs = materialize(attach(edges, hubs.toDF("src"), "src", "left_anti"))
+        own = search(starts, up_to_hubs, max_cost)
+        gates = attach(own, hubs, "node", "left_semi")
+        tallies = _tallies_past_hubs(own.filter(counted), gates, edges, counted, max_cost)
+    else:
+        tallies = search(starts, edges, max_cost).filter(counted).withColumn("nodes", F.lit(1))
+    totals = tallies.groupBy("source", "cost").agg(F.sum("nodes").alias("nodes"))
+    return totals.filter(F.col("nodes") > 0)
+
+
+def _tallies_past_hubs(
+    own: DataFrame, gates: DataFrame, edges: DataFrame, counted: Column, max_cost: int | None
+) -> DataFrame:
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(salt), "node", "cost")) for salt in (1, 2)))
+    parties = materialize(gates.groupBy("source").agg(digest.alias("party")))
+    starts = attach(gates, parties, "source").select("party", "node", "cost").distinct()
+    shared = search(starts, edges, max_cost).filter(counted)
+
+    per_party = shared.groupBy("party", "cost").agg(F.count("*").alias("nodes"))
+    inherited = attach(parties, per_party, "party", "inner").drop("party")
+    compared = attach(
+        attach(own, parties, "source"),
+        shared.withColumnRenamed("cost", "shared_cost"),
+        ["party", "node"],
+    )
+    moves = F.array(
+        F.struct(F.least("cost", "shared_cost").alias("cost"), F.lit(1).alias("nodes")),
+        F.struct(F.col("shared_cost").alias("cost"), F.lit(-1).alias("nodes")),
+    )
+    corrections = compared.select("source", F.inline(moves)).filter(F.col("cost").isNotNull())
+    return inherited.unionByName(corrections)

@@ -1,0 +1,66 @@
+"""Rankings of counted items."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from realmscope.operators.ordered import Ordering, Total, running
+
+
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str
+) -> DataFrame:
+    """The first ``k`` rows of each group, numbered from 1 in the column ``rank``.
+
+    Spark applies the limit before the shuffle too, so the size of a group does not matter.
+    """
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(rank, position).filter(F.col(rank) <= k)
+
+
+def rank_by_count(counts: DataFrame, count: str, ties: Sequence[str]) -> DataFrame:
+    """Add each row's ``position`` from the most frequent down, and the ``running_count``.
+
+    Only rows of equal count are sorted together. N events give fewer than sqrt(2N) distinct
+    counts, which is all that the step across counts has to order.
+    """
+    ordering = Ordering([], ties, -F.col(count))
+    return running(counts, ordering, position=Total(F.lit(1)), running_count=Total(count))
+
+
+def pareto(counts: DataFrame, key: str, count: str, vital_percent: int = 80) -> DataFrame:
+    """Rank items and flag as ``vital`` those it takes to reach ``vital_percent`` of the total."""
+    through, total = F.col("running_count"), F.col("_total")
+    return (
+        rank_by_count(counts, count, [key])
+        .withColumn("_total", counts.agg(F.sum(count)).scalar())
+        .select(
+            *counts.columns,
+            "position",
+            (F.col(count) / total).alias("share"),
+            (through / total).alias("running_share"),
+            ((through - F.col(count)) * 100 < total * vital_percent).alias("vital"),
+        )
+    )
+
+
+def area_under_roc(rows: DataFrame, score: str, label: str) -> DataFrame:
+    """One row with the ``positives``, the ``negatives`` and the exact ``auc`` of a 0 to 1 score.
+
+    That is the share of positive-negative pairs in which the positive scores higher, ties
+    counting half. Rows with a null label are ignored.
+    """
+    levels = rows.groupBy(score).agg(
+        F.count_if(label).alias("positives"), F.count_if(~F.col(label)).alias("negatives")
+    )
+    ordering = Ordering([], [score], F.floor(F.col(score) * 10_000))
+    beaten = F.col("_negatives_up_to") - F.col("negatives") / 2
+    pairs = F.sum("positives").cast("double") * F.sum("negatives")
+    return running(levels, ordering, _negatives_up_to=Total("negatives")).agg(
+        F.sum("positives").alias("positives"),
+        F.sum("negatives").alias("negatives"),
+        F.try_divide(F.sum(F.col("positives") * beaten), pairs).alias("auc"),
+    )

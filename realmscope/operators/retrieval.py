@@ -1,0 +1,53 @@
+"""Ranking documents for queries by the cosine of TF-IDF vectors."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from realmscope.functions.text import tokens
+from realmscope.operators.joins import attach
+from realmscope.operators.ranking import top_per_group
+from realmscope.sources.sinks import materialize, materialize_measuring
+
+
+def _weights(tokenised: DataFrame, owner: str, rarity: DataFrame) -> DataFrame:
+    counts = _term_counts(tokenised, owner)
+    return attach(counts, rarity, "token", "inner").select(
+        owner, "token", (F.col("count") * F.col("idf")).alias("weight")
+    )
+
+
+def _term_counts(tokenised: DataFrame, owner: str) -> DataFrame:
+    terms = tokenised.select(owner, F.explode("tokens").alias("token"))
+    return terms.groupBy(owner, "token").count()
+
+
+def best_matches(documents: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """For each distinct ``query`` text, the ``k`` documents (``id``, ``text``) that fit best.
+
+    A token weighs its count times ln((N + 1) / (df + 1)) + 1. Scores that agree to six decimals
+    are ordered by ``id``. Only documents that share a token with a query are ever scored.
+    """
+    corpus, found = materialize_measuring(
+        documents.select("id", tokens("text").alias("tokens")),
+        documents=F.count_if(F.size("tokens") > 0),
+    )
+    idf = F.log((found["documents"] + 1) / (F.count("*") + 1)) + 1
+    vocabulary = corpus.select(F.explode(F.array_distinct("tokens")).alias("token"))
+    rarity = materialize(vocabulary.groupBy("token").agg(idf.alias("idf")))
+
+    def unit_vectors(tokenised: DataFrame, owner: str) -> DataFrame:
+        # The window holds the distinct tokens of one text, which were one row to begin with.
+        length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy(owner)))
+        return _weights(tokenised, owner, rarity).select(
+            owner, "token", (F.col("weight") / length).alias(f"{owner}_weight")
+        )
+
+    asked = queries.select("query").distinct().withColumn("tokens", tokens("query"))
+    scores = (
+        attach(unit_vectors(corpus, "id"), unit_vectors(asked, "query"), "token", "inner")
+        .groupBy("query", "id")
+        .agg(F.sum(F.col("id_weight") * F.col("query_weight")).alias("score"))
+    )
+    return top_per_group(scores, ["query"], [F.round("score", 6).desc(), "id"], k, "position")

@@ -1,0 +1,129 @@
+"""Rule tables turned into column expressions.
+
+Rules are written by hand and number in the hundreds at most. Reading them once and inlining them
+lets Spark compile every pattern a single time and classify rows without any join or shuffle.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import functions as F
+
+from realmscope.errors import InputError
+from realmscope.functions.columns import ColumnOrName, all_of, column, first_fit, or_zero
+
+MAX_RULES = 5_000
+
+
+def _collect_rules(rules: DataFrame) -> list[Row]:
+    rows = rules.limit(MAX_RULES + 1).collect()
+    if len(rows) > MAX_RULES:
+        raise InputError(f"a rule table may hold at most {MAX_RULES} rules")
+    return rows
+
+
+def _all_compile(spark: SparkSession, patterns: Sequence[str]) -> bool:
+    try:
+        spark.range(1).select(F.array(*(F.lit("").rlike(p) for p in patterns))).first()
+    except PySparkException as error:
+        if error.getCondition() != "INVALID_PARAMETER_VALUE.PATTERN":
+            raise
+        return False
+    return True
+
+
+class PatternRules:
+    """Regex rules in order of precedence: lowest ``priority``, then lowest ``rule_id``.
+
+    Raises :class:`InputError` for an invalid regex. A rule without a regex matches nothing.
+    """
+
+    def __init__(self, rules: DataFrame):
+        ordered = sorted(_collect_rules(rules), key=lambda rule: (rule.priority, rule.rule_id))
+        self.table = rules
+        self._active = [rule for rule in ordered if rule.regex is not None]
+        spark = rules.sparkSession
+        if not _all_compile(spark, [rule.regex for rule in self._active]):
+            broken = [r.rule_id for r in self._active if not _all_compile(spark, [r.regex])]
+            raise InputError(f"invalid regex in rules {broken}")
+
+    def matches(self, text: ColumnOrName) -> Column:
+        """The ids of all rules found in the text, the winner first."""
+        text = column(text)
+        found = [F.when(text.rlike(rule.regex), rule.rule_id) for rule in self._active]
+        return F.array_compact(F.array(*found).cast("array<bigint>"))
+
+    def first_match(self, text: ColumnOrName, field: str, otherwise: object = None) -> Column:
+        """A field of the winning rule; later rules are not even tried."""
+        text = column(text)
+        return first_fit(((text.rlike(r.regex), r[field]) for r in self._active), otherwise)
+
+
+def coverage(matched: DataFrame, rules: PatternRules) -> DataFrame:
+    """Per rule, the rows it ``matched``, was the ``sole`` match of, and ``won``.
+
+    ``matched`` holds :meth:`PatternRules.matches` in the column ``matches``. Rows without any
+    match are counted under a null ``rule_id``.
+    """
+    rows, no_rule = F.col("count"), F.lit(None).cast("long").alias("rule_id")
+    hits = (
+        matched.groupBy("matches")
+        .count()
+        .select("*", F.posexplode_outer("matches").alias("place", "rule_id"))
+    )
+    every_rule = rules.table.select("rule_id").union(matched.sparkSession.range(1).select(no_rule))
+    return (
+        hits.unionByName(every_rule, allowMissingColumns=True)
+        .groupBy("rule_id")
+        .agg(
+            or_zero(F.sum(rows)).alias("matched"),
+            or_zero(F.sum(F.when(F.size("matches") <= 1, rows))).alias("sole"),
+            or_zero(F.sum(F.when(or_zero("place") == 0, rows))).alias("won"),
+        )
+    )
+
+
+def overlaps(matched: DataFrame) -> DataFrame:
+    """For rules that match common rows: the ``shared`` rows and their Jaccard ``overlap``.
+
+    Rows are first counted by their combination of matches, so pairs are formed per combination
+    and not per row, and there are never more than the square of the number of rules.
+    """
+    shared = (
+        matched.groupBy("matches")
+        .count()
+        .withColumn("rule_a", F.explode_outer("matches"))
+        .withColumn("rule_b", F.explode_outer("matches"))
+        .filter(F.col("rule_a") <= F.col("rule_b"))
+        .groupBy("rule_a", "rule_b")
+        .agg(F.sum("count").alias("shared"))
+    )
+    # A rule shares most rows with itself, so the maximum is its own number of matches.
+    of_a, of_b = (F.max("shared").over(Window.partitionBy(rule)) for rule in ("rule_a", "rule_b"))
+    return shared.withColumn("overlap", F.col("shared") / (of_a + of_b - F.col("shared"))).filter(
+        F.col("rule_a") < F.col("rule_b")
+    )
+
+
+def route(rows: DataFrame, rules: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Give each row the columns and ``specificity`` of its best rule, or nulls if none fits.
+
+    A rule fits when each of its ``on`` values is null (any) or equal to the row's. The rule with
+    most values wins, then the lowest ``priority``, then the lowest ``rule_id``.
+    """
+
+    def stated(rule: Row) -> list[str]:
+        return [name for name in on if rule[name] is not None]
+
+    ordered = sorted(_collect_rules(rules), key=lambda r: (-len(stated(r)), r.priority, r.rule_id))
+    best = first_fit(
+        (all_of(F.col(name) == rule[name] for name in stated(rule)), rule.rule_id)
+        for rule in ordered
+    )
+    specificity = sum(F.col(name).isNotNull().cast("int") for name in on)
+    outcomes = rules.withColumn("specificity", specificity).drop(*on)
+    routed = rows.withColumn("rule_id", best.cast("long"))
+    return routed.join(F.broadcast(outcomes), "rule_id", "left")

@@ -1,0 +1,63 @@
+"""Scorecards and trend lines."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import first_fit, holds, or_zero, present
+from realmscope.functions.times import elapsed
+
+
+def weighted_score(weights: Mapping[str, float]) -> Column:
+    """100 times the weighted mean of indicator columns from 0 to 1; null ones carry no weight."""
+    earned = sum(or_zero(F.col(name) * weight) for name, weight in weights.items())
+    possible = sum(F.when(present(name), weight).otherwise(0) for name, weight in weights.items())
+    return 100 * F.try_divide(earned, possible)
+
+
+def grade(score: Column, floors: Mapping[str, float]) -> Column:
+    """The first grade whose floor the score reaches, ignoring floating-point dust."""
+    return first_fit((F.round(score, 6) >= floor, name) for name, floor in floors.items())
+
+
+def score_matrix(
+    rows: DataFrame, entity: str, dimension: str, names: Sequence[str], score: str, target: float
+) -> DataFrame:
+    """Each entity's mean score per named dimension, the ``dimensions_met`` and the summed ``gap``.
+
+    A dimension without scores is not met and adds the whole target to the gap.
+    """
+    means = rows.groupBy(entity).agg(
+        *(F.avg(F.when(F.col(dimension) == name, F.col(score))).alias(name) for name in names)
+    )
+    return means.withColumns(
+        {
+            "dimensions_met": sum(holds(F.col(name) >= target).cast("int") for name in names),
+            "gap": sum(F.greatest(F.lit(0.0), target - or_zero(name)) for name in names),
+        }
+    )
+
+
+def linear_trend(
+    points: DataFrame, keys: Sequence[str], time: str, value: str, origin: Column, per: timedelta
+) -> DataFrame:
+    """Per key, the number of ``points``, the least-squares ``slope`` and its ``r2``.
+
+    Time is counted from ``origin``, which should lie near the data to keep full precision. Fewer
+    than three points give no trend; constant values give slope 0 and no ``r2``.
+    """
+    enough, constant = F.count("*") >= 3, F.min(value) == F.max(value)
+    slope = F.when(constant, 0.0).otherwise(F.regr_slope(value, "_x"))
+    return (
+        points.withColumn("_x", elapsed(origin, time, per))
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("points"),
+            F.when(enough, slope).alias("slope"),
+            F.when(enough & ~constant, F.regr_r2(value, "_x")).alias("r2"),
+        )
+    )

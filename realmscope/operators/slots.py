@@ -1,0 +1,54 @@
+"""Runs and gaps in series that were already reduced to one row per key and time slot.
+
+After that reduction the calendar bounds a key's rows (96 a day for quarter hours), however many
+raw rows it had, so ordinary windows are safe here.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import named
+from realmscope.functions.times import slot_start
+
+
+def consecutive_runs(
+    slots: DataFrame, keys: Sequence[str], width: timedelta, min_slots: int, **measures: Column
+) -> DataFrame:
+    """Every maximal run of adjacent ``slot`` numbers that is at least ``min_slots`` long."""
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy("slot"))
+    return (
+        slots.withColumn("_run", F.col("slot") - position)
+        .groupBy(*keys, "_run")
+        .agg(
+            slot_start(F.min("slot"), width).alias("started_at"),
+            slot_start(F.max("slot") + 1, width).alias("ended_at"),
+            F.count("*").alias("slots"),
+            *named(measures),
+        )
+        .filter(F.col("slots") >= min_slots)
+        .drop("_run")
+    )
+
+
+def missing_runs(
+    slots: DataFrame, keys: Sequence[str], width: timedelta, last: Column
+) -> DataFrame:
+    """Every maximal run of slots that a key lacks, from its first slot through slot ``last``."""
+    resumes = F.lead("slot").over(Window.partitionBy(*keys).orderBy("slot"))
+    first, end = F.col("slot") + 1, F.coalesce("_resumes", last + 1)
+    return (
+        slots.withColumn("_resumes", resumes)
+        .filter(end > first)
+        .select(
+            *keys,
+            slot_start(first, width).alias("gap_start"),
+            slot_start(end, width).alias("gap_end"),
+            (end - first).alias("slots"),
+            F.col("_resumes").isNull().alias("ongoing"),
+        )
+    )

@@ -1,0 +1,215 @@
+"""Operators on time spans, held in columns ``start`` and ``end``.
+
+Unless said otherwise a span includes its start and excludes its end. Questions about overlap are
+answered by sweeping once over the span edges of a key, so they never pair spans up to find out.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import ColumnOrName, column, holds, named, or_zero, present
+from realmscope.functions.times import TICK, epoch_micros, floor_div, micros_between
+from realmscope.operators.joins import spread
+from realmscope.operators.ordered import Fold, Greatest, Total, running, segments, timeline
+from realmscope.sources.sinks import materialize
+
+_AT = "_at"
+_SIGN = "_sign"
+_EXACT = "decimal(38,0)"
+
+# Where an event sorts among the window edges of its instant, which have the signs -1 and 1.
+_AHEAD, _BETWEEN, _BEHIND = -2, 0, 2
+
+
+def _edges(spans: DataFrame) -> DataFrame:
+    """Two rows per span, signed so that summing a running value gives its growth over the span."""
+    start = F.struct(F.col("start").alias(_AT), F.lit(-1).alias(_SIGN))
+    end = F.struct(F.col("end").alias(_AT), F.lit(1).alias(_SIGN))
+    return spans.select("*", F.inline(F.array(start, end)))
+
+
+def _with_edges(
+    windows: DataFrame, events: DataFrame, on: Sequence[str], place: Column | int, **folds: Fold
+) -> DataFrame:
+    """Events and window edges as one history per key, with running values."""
+    history = events.filter(present(*on, _AT)).withColumn(_SIGN, F.lit(place))
+    merged = _edges(windows).unionByName(history, allowMissingColumns=True)
+    return running(merged, timeline(on, _AT, _SIGN), **folds)
+
+
+def _is_edge() -> Column:
+    return F.abs(_SIGN) == 1
+
+
+def merge_spans(spans: DataFrame, keys: Sequence[str], touching: bool = False) -> DataFrame:
+    """Merge a key's overlapping (or also ``touching``) spans, counting them in ``merged``."""
+    start, reach = F.col("start"), F.col("_reach")
+    return segments(
+        spans.filter(start < F.col("end")),
+        timeline(keys, "start", "end"),
+        given={"_reach": Greatest("end", before=True)},
+        opens=~holds(start <= reach if touching else start < reach),
+        measures={"start": (F.min, "start"), "end": (F.max, "end"), "merged": (F.sum, F.lit(1))},
+    )
+
+
+def concurrency(
+    rows: DataFrame, keys: Sequence[str], spans: Mapping[str, tuple[ColumnOrName, ColumnOrName]]
+) -> DataFrame:
+    """How many spans of each kind are open from every instant ``at`` where that changes.
+
+    ``spans`` maps a name to start and end expressions. The result has that name for the number
+    open and ``<name>_opened`` for the number beginning at the instant.
+    """
+    kinds = [
+        F.struct(F.lit(name).alias("kind"), column(start).alias("start"), column(end).alias("end"))
+        for name, (start, end) in spans.items()
+    ]
+    proper = rows.select(*keys, F.inline(F.array(*kinds))).filter(F.col("start") < F.col("end"))
+    changes = {}
+    for name in spans:
+        of_kind = F.col("kind") == name
+        changes[name] = F.sum(F.when(of_kind, -F.col(_SIGN)).otherwise(0))
+        changes[f"{name}_opened"] = F.count_if(of_kind & (F.col(_SIGN) < 0))
+    instants = _edges(proper).groupBy(*keys, F.col(_AT).alias("at")).agg(*named(changes))
+    return running(instants, timeline(keys, "at"), **{name: Total(name) for name in spans})
+
+
+def totals_within(
+    windows: DataFrame, events: DataFrame, on: Sequence[str], time: str, **amounts: Column
+) -> DataFrame:
+    """Add to each window the sums of ``amounts`` over its key's events, both ends included.
+
+    A sum is the difference of two running totals, so overlapping windows cost nothing extra.
+    The rows of ``windows`` must be distinct.
+    """
+    instants = events.groupBy(*on, F.col(time).alias(_AT)).agg(
+        *(F.sum(amount.cast("long")).alias(name) for name, amount in amounts.items())
+    )
+    return (
+        _with_edges(windows, instants, on, _BETWEEN, **{name: Total(name) for name in amounts})
+        .filter(_is_edge())
+        .groupBy(*windows.columns)
+        .agg(*(F.sum(F.col(_SIGN) * or_zero(name)).alias(name) for name in amounts))
+    )
+
+
+def uncovered_time(windows: DataFrame, cover: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Add ``uncovered_us`` and ``first_uncovered_at`` (null if none) to each distinct window."""
+    spans = merge_spans(cover, on, touching=True).select(
+        *on,
+        F.col("start").alias(_AT),
+        micros_between("start", "end").alias("_length"),
+        F.col("end").alias("_reach"),
+    )
+    probes = _with_edges(
+        windows, spans, on, _AHEAD, _length=Total("_length"), _reach=Greatest("_reach")
+    ).filter(_is_edge())
+    free_from = F.greatest(_AT, "_reach")
+    covered_so_far = or_zero("_length") - micros_between(_AT, free_from)
+    measured = probes.groupBy(*windows.columns).agg(
+        F.sum(F.col(_SIGN) * covered_so_far).alias("_covered"),
+        F.min(F.when(free_from < F.col("end"), free_from)).alias("first_uncovered_at"),
+    )
+    uncovered = micros_between("start", "end") - F.col("_covered")
+    return measured.withColumn("uncovered_us", uncovered).drop("_covered")
+
+
+def overlap_totals(windows: DataFrame, spans: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Add the number of ``overlaps`` with ``spans`` and their summed length ``overlap_us``.
+
+    Up to an instant t the spans have run for t * (started - ended) - sum(starts) + sum(ends)
+    microseconds, which takes nothing but running totals. No span or window may be empty, and the
+    rows of ``windows`` must be distinct.
+    """
+    sign = F.col(_SIGN)
+    instants = (
+        _edges(spans.select(*on, "start", "end"))
+        .groupBy(*on, _AT, _SIGN)
+        .agg(
+            F.count_if(sign < 0).alias("_started"),
+            F.count_if(sign > 0).alias("_ended"),
+            F.sum((sign * epoch_micros(_AT)).cast(_EXACT)).alias("_offset"),
+        )
+    )
+    outside_if_touching = F.when(sign > 0, _AHEAD).otherwise(_BEHIND)
+    totals = {name: Total(name) for name in ("_started", "_ended", "_offset")}
+    started, ended = or_zero("_started"), or_zero("_ended")
+    time_run = epoch_micros(_AT).cast(_EXACT) * (started - ended) + or_zero("_offset")
+    return (
+        _with_edges(windows, instants, on, outside_if_touching, **totals)
+        .filter(_is_edge())
+        .groupBy(*windows.columns)
+        .agg(
+            F.sum(F.when(sign > 0, started).otherwise(-ended)).alias("overlaps"),
+            F.sum(sign * time_run).alias("overlap_us"),
+        )
+    )
+
+
+def join_points(
+    windows: DataFrame, points: DataFrame, on: Sequence[str], time: str, tile_rows: int = 64
+) -> DataFrame:
+    """Join each distinct window to the points of its key inside it, both ends included.
+
+    Points are numbered in time order, which turns a window into a range of numbers and the range
+    join into an equi-join on tiles of that range. The work follows the size of the output,
+    however long the windows or dense the points. Apart from ``on``, the two inputs must not
+    share column names.
+    """
+    is_point = ~_is_edge()
+    events = points.withColumn(_AT, F.col(time))
+    numbered = materialize(
+        _with_edges(windows, events, on, _BETWEEN, _number=Total(is_point.cast("long")))
+    )
+
+    number, first, last = F.col("_number"), F.col("_first"), F.col("_last")
+    tiles = F.sequence(floor_div(first, tile_rows), floor_div(last, tile_rows))
+    ranges = (
+        numbered.filter(~is_point)
+        .groupBy(*windows.columns)
+        .agg(
+            F.min(F.when(F.col(_SIGN) < 0, number + 1)).alias("_first"),
+            F.min(F.when(F.col(_SIGN) > 0, number)).alias("_last"),
+        )
+        .filter(first <= last)
+        .withColumn("_tile", F.explode(tiles))
+    )
+    tiled = numbered.filter(is_point).select(
+        *points.columns, number, floor_div(number, tile_rows).alias("_tile")
+    )
+    return (
+        spread(ranges, *on, "_tile")
+        .join(tiled, [*on, "_tile"])
+        .filter(number.between(first, last))
+        .drop("_tile", "_number", "_first", "_last")
+    )
+
+
+def overlapping_pairs(left: DataFrame, right: DataFrame, on: Sequence[str], id: str) -> DataFrame:
+    """The ``left`` and ``right`` ids of every two non-empty spans of a key that overlap.
+
+    Two spans overlap exactly when one of them starts inside the other.
+    """
+    sides = left.withColumn("_left", F.lit(True)).unionByName(
+        right.withColumn("_left", F.lit(False))
+    )
+    is_left, tick = F.col("_left"), F.lit(TICK)
+    windows = sides.select(
+        *on,
+        is_left,
+        F.col(id).alias("_outer"),
+        F.when(is_left, F.col("start")).otherwise(F.col("start") + tick).alias("start"),
+        (F.col("end") - tick).alias("end"),
+    )
+    starts = sides.select(
+        *on, (~is_left).alias("_left"), F.col(id).alias("_inner"), F.col("start").alias("_start")
+    )
+    return join_points(windows, starts, [*on, "_left"], "_start").select(
+        F.when(is_left, F.col("_outer")).otherwise(F.col("_inner")).alias("left"),
+        F.when(is_left, F.col("_inner")).otherwise(F.col("_outer")).alias("right"),
+    )

@@ -1,0 +1,68 @@
+"""Discovering the fixed wording behind log messages."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import ColumnOrName
+from realmscope.operators.joins import attach
+from realmscope.sources.sinks import materialize
+
+WILDCARD = "<*>"
+
+# A word with a digit, a slash or an at sign is a number, id, host, path or principal. In
+# ``name=value`` the name is wording and the value is not, whatever it looks like.
+_ASSIGNED_VALUE = r"(?<!\S)([A-Za-z_][A-Za-z_.-]*+=)\S++"
+_VALUE_WORD = r"(?<!\S)[^\s0-9/@]*+[0-9/@]\S*+"
+
+
+def shape_of(message: ColumnOrName) -> Column:
+    """The message with white space evened out and the evident values replaced by wildcards."""
+    spaced = F.trim(F.regexp_replace(message, r"\s+", " "))
+    assigned = F.regexp_replace(spaced, _ASSIGNED_VALUE, f"$1{WILDCARD}")
+    return F.regexp_replace(assigned, _VALUE_WORD, WILDCARD)
+
+
+def template_regex(template: ColumnOrName) -> Column:
+    """A regex, free of lookaround, that finds the messages of a template."""
+    escaped = F.regexp_replace(template, r"[\\.^$|?*+()\[\]{}]", r"\\$0")
+    open_values = F.replace(escaped, F.lit(r"<\*>"), F.lit(r"\S+"))
+    return F.replace(open_values, F.lit(" "), F.lit(r"\s+"))
+
+
+def mine_templates(messages: DataFrame, rarity: int = 3) -> DataFrame:
+    """Map each distinct ``shape`` among the messages to its ``template``.
+
+    Some values look like ordinary words, such as user and pool names. They give themselves away
+    by frequency: among messages of equal length, the fixed words of a template occur at their
+    position about equally often, while each value is much rarer. A word becomes a wildcard if it
+    is at least ``rarity`` times rarer than the median word of its message. This takes two
+    aggregations and compares no message with any other.
+    """
+    shapes = materialize(messages.groupBy("shape").agg(F.count("*").alias("messages")))
+    split = F.split("shape", " ")
+    shape_id = F.array(*(F.xxhash64(F.lit(salt), "shape") for salt in (1, 2))).alias("shape_id")
+    words = shapes.select(
+        shape_id, "messages", F.size(split).alias("length"), F.posexplode(split).alias("at", "word")
+    )
+    place = ["length", "at", "word"]
+    support = words.groupBy(*place).agg(F.sum("messages").alias("support"))
+
+    is_wording = F.col("word") != WILDCARD
+    described = (
+        attach(words, support, place)
+        .groupBy("shape_id")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("at", "word", "support"))).alias("words"),
+            F.median(F.when(is_wording, F.col("support"))).alias("usual"),
+        )
+    )
+    generalised = F.transform(
+        "words",
+        lambda w: F.when(w["support"] * rarity <= F.col("usual"), WILDCARD).otherwise(w["word"]),
+    )
+    return described.select(
+        F.array_join("words.word", " ").alias("shape"),
+        F.array_join(generalised, " ").alias("template"),
+    )

@@ -1,0 +1,90 @@
+"""Letting one event through per key and quiet period."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import present
+from realmscope.functions.times import TICK
+from realmscope.operators.asof import asof_join
+from realmscope.operators.joins import split_crowded
+from realmscope.operators.paths import search
+from realmscope.operators.spans import totals_within
+from realmscope.sources.sinks import materialize
+
+MAX_GROUP_ROWS = 20_000
+
+
+def throttle(
+    events: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    id: str,
+    quiet: timedelta,
+    max_group_rows: int = MAX_GROUP_ROWS,
+) -> DataFrame:
+    """The events that get through, each with the number that it ``suppressed``.
+
+    In order of ``time`` and a unique ``id``, an event gets through if it is its key's first or
+    comes at least ``quiet`` after the last one that did. Each decision depends on the one before,
+    so keys measured to be small are folded in one go, and larger ones are solved as a path.
+    """
+    ordinary, crowded = split_crowded(events.select(*keys, time, id), keys, max_group_rows)
+    passed = _by_folding(ordinary, keys, time, id, quiet)
+    if crowded is None:
+        return passed
+    return passed.unionByName(_by_following(materialize(crowded), keys, time, id, quiet))
+
+
+def _by_folding(
+    events: DataFrame, keys: Sequence[str], time: str, id: str, quiet: timedelta
+) -> DataFrame:
+    history, size = F.col("_history"), F.size("_history")
+
+    def admit(chosen: Column, index: Column) -> Column:
+        due = history[F.element_at(chosen, -1)][time] + F.lit(quiet)
+        return F.when(history[index][time] >= due, F.array_append(chosen, index)).otherwise(chosen)
+
+    chosen = F.aggregate(F.sequence(F.lit(0), size - 1), F.array(F.lit(0)), admit)
+    passed = F.transform(
+        "_chosen",
+        lambda index, n: history[index].withField(
+            "suppressed", (F.coalesce(F.get("_chosen", n + 1), size) - index - 1).cast("long")
+        ),
+    )
+    return (
+        events.groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct(time, id))).alias("_history"))
+        .withColumn("_chosen", chosen)
+        .select(*keys, F.inline(passed))
+    )
+
+
+def _by_following(
+    events: DataFrame, keys: Sequence[str], time: str, id: str, quiet: timedelta
+) -> DataFrame:
+    """Point each event at the first one after its quiet period, and follow that from the start."""
+    successors = asof_join(
+        events.withColumn("_due", F.col(time) + F.lit(quiet)),
+        events.select(*keys, F.col(time).alias("_next_at"), F.col(id).alias("dst")),
+        keys,
+        time="_due",
+        event_time="_next_at",
+        tie="dst",
+        forward=True,
+        slice_width=quiet / 10,
+    )
+    edges = successors.filter(present("dst")).select(
+        F.col(id).alias("src"), "dst", F.lit(1).alias("cost")
+    )
+    firsts = events.groupBy(*keys).agg(F.min_by(id, F.struct(time, id)).alias("node"))
+    reached = search(firsts.select("node", F.lit(0).alias("cost")), materialize(edges))
+    periods = events.join(reached.select(F.col("node").alias(id)), id, "left_semi").withColumns(
+        {"start": F.col(time), "end": F.col(time) + F.lit(quiet - TICK)}
+    )
+    counted = totals_within(periods, events, keys, time, events=F.lit(1))
+    return counted.select(*keys, time, id, (F.col("events") - 1).alias("suppressed"))

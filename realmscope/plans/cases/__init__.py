@@ -1,0 +1 @@
+"""The case library: duplicates, search, links and classes."""

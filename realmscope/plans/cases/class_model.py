@@ -1,0 +1,107 @@
+"""Suggesting a problem class for a case from its text."""
+
+from __future__ import annotations
+
+import logging
+from datetime import datetime
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import present
+from realmscope.functions.text import tokens
+from realmscope.functions.times import moment
+from realmscope.plans.defaults import CASE_TRAINING_CUTOFF
+from realmscope.plans.views import current_cases
+from realmscope.sources.folders import output_folder
+from realmscope.sources.sinks import materialize_measuring, publish
+from realmscope.sources.tables import read_table
+
+log = logging.getLogger(__name__)
+
+# Bounds the model, which every executor holds, whatever the size of the library.
+VOCABULARY_SIZE = 1 << 16
+
+
+def train_class_model(examples: DataFrame) -> PipelineModel:
+    """Fit naive Bayes on rows of ``words`` and ``given_class``.
+
+    It trains in a single aggregation and is little disturbed by a share of wrong labels.
+    """
+    stages = [
+        StringIndexer(inputCol="given_class", outputCol="label", stringOrderType="alphabetAsc"),
+        CountVectorizer(
+            inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True
+        ),
+        NaiveBayes(),
+    ]
+    return Pipeline(stages=stages).fit(examples)
+
+
+def predict_classes(model: PipelineModel, cases: DataFrame) -> DataFrame:
+    """Add ``predicted_class`` and ``confidence`` to rows of ``words``; no label is looked at."""
+    indexer, *predictors = model.stages
+    for stage in predictors:
+        cases = stage.transform(cases)
+    return cases.withColumns(
+        {
+            "predicted_class": F.lit(list(indexer.labels))[F.col("prediction").cast("int")],
+            "confidence": F.array_max(vector_to_array(F.col("probability"))),
+        }
+    )
+
+
+def suggest_classes(
+    revisions: DataFrame, out_dir: str, cutoff: datetime = CASE_TRAINING_CUTOFF
+) -> DataFrame:
+    """Learn from the cases labelled before ``cutoff`` and suggest a class for all others.
+
+    Writes ``model``, the ``suggestions`` of the saved model, and their ``accuracy`` on the later
+    cases that do have a label. With nothing to learn from, suggestions are null.
+    """
+    # Every case gets the empty word, so that even blank cases leave a vocabulary.
+    words = F.array_union(F.coalesce(tokens("body"), F.array()), F.lit([""]))
+    is_example = present("problem_class") & (F.col("changed_at") < moment(cutoff))
+    cases, found = materialize_measuring(
+        current_cases(revisions, "problem_class", "changed_at", "body").select(
+            "case_path",
+            F.col("problem_class").alias("given_class"),
+            words.alias("words"),
+            is_example.alias("is_example"),
+        ),
+        examples=F.count_if("is_example"),
+    )
+
+    others = cases.filter(~F.col("is_example"))
+    if found["examples"]:
+        model_dir = f"{out_dir}/model"
+        train_class_model(cases.filter("is_example")).write().overwrite().save(model_dir)
+        others = predict_classes(PipelineModel.load(model_dir), others)
+    else:
+        unknown = F.lit(None)
+        others = others.withColumns(
+            {"predicted_class": unknown.cast("string"), "confidence": unknown.cast("double")}
+        )
+    suggestions = others.select("case_path", "given_class", "predicted_class", "confidence")
+    suggestions = publish(suggestions, out_dir, "suggestions")
+
+    right = (F.col("given_class") == F.col("predicted_class")).cast("int")
+    accuracy = suggestions.agg(F.count(right).alias("held_out"), F.avg(right).alias("accuracy"))
+    accuracy = publish(accuracy, out_dir, "accuracy")
+    log.info("trained on %d cases; on later ones: %s", found["examples"], accuracy.first().asDict())
+    return suggestions
+
+
+def case_class_model(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cutoff: datetime = CASE_TRAINING_CUTOFF,
+) -> DataFrame:
+    """Learn the problem classes from labelled cases, and suggest one for new and unlabelled."""
+    revisions = read_table(spark, data_dir, "case_revisions")
+    return suggest_classes(revisions, output_folder(spark, out_dir, "case_class_model"), cutoff)

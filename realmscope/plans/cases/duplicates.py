@@ -1,0 +1,53 @@
+"""Cases that were filed more than once."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from realmscope.functions.digests import text_digest
+from realmscope.functions.text import shingles, squeezed, tokens
+from realmscope.operators.joins import attach
+from realmscope.operators.similarity import similar_pairs
+from realmscope.plans.views import current_cases
+from realmscope.sources.sinks import materialize
+from realmscope.sources.tables import read_table
+
+
+def group_copies(revisions: DataFrame) -> DataFrame:
+    """The current cases whose text equals another's but for case and spacing."""
+    cases = materialize(
+        current_cases(revisions, "revision_id", "body").select(
+            "case_path", "revision_id", text_digest(squeezed("body")).alias("text")
+        )
+    ).filter(F.col("text") != text_digest(F.lit("")))
+    groups = (
+        cases.groupBy("text")
+        .agg(F.min_by("case_path", "revision_id").alias("keep_path"), F.count("*").alias("copies"))
+        .filter(F.col("copies") > 1)
+    )
+    is_kept = (F.col("case_path") == F.col("keep_path")).alias("is_kept")
+    copies = attach(cases, groups, "text", "inner")
+    return copies.select("case_path", "keep_path", "copies", is_kept)
+
+
+def case_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find cases filed more than once with the same text, and choose the one to keep."""
+    return group_copies(read_table(spark, data_dir, "case_revisions"))
+
+
+def pair_edited_copies(
+    revisions: DataFrame, min_jaccard: float = 0.7, shingle_size: int = 5
+) -> DataFrame:
+    """All pairs of current cases that share at least ``min_jaccard`` of their word sequences."""
+    sets = (
+        current_cases(revisions, "body")
+        .withColumn("tokens", tokens("body"))
+        .select(F.col("case_path").alias("id"), shingles("tokens", shingle_size).alias("items"))
+    )
+    return similar_pairs(sets, min_jaccard).toDF("path_a", "path_b", "jaccard")
+
+
+def case_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find pairs of cases that are lightly edited copies of each other."""
+    return pair_edited_copies(read_table(spark, data_dir, "case_revisions"))

@@ -1,0 +1,94 @@
+"""Finding one's way in the case library, and seeing where it has holes."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import present
+from realmscope.functions.links import is_external, link_targets, resolve_link
+from realmscope.operators.joins import attach
+from realmscope.operators.retrieval import best_matches
+from realmscope.operators.scoring import score_matrix
+from realmscope.plans.views import current_cases
+from realmscope.sources.sinks import materialize
+from realmscope.sources.tables import read_table, read_tables
+
+DOC_KINDS = ("incident", "runbook", "manual", "source_note", "drill")
+TARGET_SCORE = 3
+
+
+def find_cases_for_causes(revisions: DataFrame, dictionary: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` current cases whose words best fit each cause of the dictionary."""
+    cases = current_cases(revisions, "body").toDF("id", "text")
+    matches = best_matches(cases, dictionary.select(F.col("cause").alias("query")), k)
+    return matches.select(
+        F.col("query").alias("cause"), "position", F.col("id").alias("case_path"), "score"
+    )
+
+
+def case_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each root cause in the dictionary its five most relevant cases."""
+    tables = read_tables(spark, data_dir, "case_revisions", "error_dictionary")
+    return find_cases_for_causes(*tables)
+
+
+def audit_links(revisions: DataFrame) -> DataFrame:
+    """Per current case: its links, the external and dangling ones, and the cases linking to it."""
+    internal = F.filter("targets", lambda target: ~is_external(target))
+    cases = materialize(
+        current_cases(revisions, F.coalesce(link_targets("body"), F.array()).alias("targets"))
+        .withColumn("links", F.size("targets"))
+        .withColumn("paths", F.transform(internal, lambda t: resolve_link("case_path", t)))
+        .drop("targets")
+    )
+    pointers = cases.select("case_path", F.explode("paths").alias("target"))
+    live = attach(
+        pointers.groupBy("case_path", "target").count(),
+        cases.select(F.col("case_path").alias("target")),
+        "target",
+        "left_semi",
+    )
+    from_another = (F.col("case_path") != F.col("target")).cast("int")
+    both_ends = F.array(
+        F.struct("case_path", F.col("count").alias("resolved"), F.lit(0).alias("incoming")),
+        F.struct(
+            F.col("target").alias("case_path"),
+            F.lit(0).alias("resolved"),
+            from_another.alias("incoming"),
+        ),
+    )
+    tallies = (
+        live.select(F.inline(both_ends))
+        .groupBy("case_path")
+        .agg(F.sum("resolved").alias("resolved"), F.sum("incoming").alias("linked_from"))
+    )
+    return (
+        cases.join(tallies, "case_path", "left")
+        .fillna(0, ["resolved", "linked_from"])
+        .select(
+            "case_path",
+            F.col("links").cast("long"),
+            (F.col("links") - F.size("paths")).cast("long").alias("external_links"),
+            (F.size("paths") - F.col("resolved")).alias("dangling_links"),
+            "linked_from",
+        )
+    )
+
+
+def case_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolve the links between cases, and count the dangling and the incoming ones."""
+    return audit_links(read_table(spark, data_dir, "case_revisions"))
+
+
+def score_documentation(revisions: DataFrame, target: float = TARGET_SCORE) -> DataFrame:
+    """Per component, the mean review score of each kind of document and the gap to ``target``."""
+    cases = current_cases(revisions, "component", "doc_kind", "review_score")
+    documented = cases.filter(present("component"))
+    matrix = score_matrix(documented, "component", "doc_kind", DOC_KINDS, "review_score", target)
+    return matrix.withColumn("expert", F.col("dimensions_met") == len(DOC_KINDS))
+
+
+def capability_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every component on five kinds of documentation."""
+    return score_documentation(read_table(spark, data_dir, "case_revisions"))

@@ -1,0 +1,17 @@
+"""Dates that reports fall back on when the caller names none. All are UTC."""
+
+from datetime import datetime
+
+# When the snapshots were taken: open runs and locks are measured up to this moment.
+REPORT_TIME = datetime(2026, 3, 22)
+
+# The last KDC backup.
+BACKUP_TIME = datetime(2026, 3, 15)
+
+# The failover drill, and the same hours of the day before.
+DRILL_START, DRILL_END = datetime(2026, 3, 11, 8), datetime(2026, 3, 11, 16)
+BASELINE_START, BASELINE_END = datetime(2026, 3, 10, 8), datetime(2026, 3, 10, 16)
+
+# Models learn from what came before these moments and are judged on the rest.
+CASE_TRAINING_CUTOFF = datetime(2026, 3, 8)
+RUN_TRAINING_CUTOFF = datetime(2026, 3, 15)

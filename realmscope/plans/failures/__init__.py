@@ -1,0 +1 @@
+"""Why authentications fail: error codes, causes and triage."""

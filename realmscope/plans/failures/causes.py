@@ -1,0 +1,109 @@
+"""Counting and ranking authentication failures by what the error dictionary says of them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import present
+from realmscope.operators.ranking import pareto, rank_by_count, top_per_group
+from realmscope.plans.views import UNKNOWN, distinct_failures, with_dictionary
+from realmscope.sources.tables import read_tables
+
+_INPUTS = ("auth_messages", "error_dictionary")
+
+
+def describe_codes(messages: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """One row per code seen; the dictionary is joined after counting, to a row per code."""
+    seen = (
+        distinct_failures(messages, "principal", "ts")
+        .groupBy("code")
+        .agg(
+            F.count("*").alias("failures"),
+            F.count_distinct("principal").alias("principals"),
+            F.min("ts").alias("first_seen"),
+            F.max("ts").alias("last_seen"),
+        )
+    )
+    entry = ["subtree", "cause", "fix"]
+    return with_dictionary(seen, dictionary, *entry).select(
+        *seen.columns, present("subtree").alias("known"), *entry
+    )
+
+
+def error_code_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every error code in the trail with its reach, cause and fix, flagging unknown ones."""
+    return describe_codes(*read_tables(spark, data_dir, *_INPUTS))
+
+
+def roll_up_causes(messages: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """One row per node of the tree subtree > cause > code, with the total at depth 0."""
+    levels = ["subtree", "cause", "code"]
+    # A rollup repeats its input for every level, so it is given counts instead of failures.
+    counts = (
+        distinct_failures(messages, "principal", "host_id")
+        .groupBy("code", "principal", "host_id")
+        .count()
+    )
+    return (
+        with_dictionary(counts, dictionary, "subtree", "cause")
+        .fillna(UNKNOWN, ["subtree", "cause"])
+        .rollup(*levels)
+        .agg(
+            (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
+            F.sum("count").alias("failures"),
+            F.count_distinct("principal").alias("principals"),
+            F.count_distinct("host_id").alias("hosts"),
+        )
+        .select("depth", *levels, "failures", "principals", "hosts")
+    )
+
+
+def cause_tree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count failures, principals and hosts at every level of the root-cause tree."""
+    return roll_up_causes(*read_tables(spark, data_dir, *_INPUTS))
+
+
+def rank_problems(
+    messages: DataFrame, dictionary: DataFrame, overall: int = 50, per_subtree: int = 5
+) -> DataFrame:
+    """The leading problems overall and in each subtree; a problem is a code at a server."""
+    problems = (
+        distinct_failures(messages, "server", "host_id")
+        .groupBy("server", "code")
+        .agg(F.count("*").alias("failures"), F.count_distinct("host_id").alias("hosts"))
+    )
+    ranked = rank_by_count(problems, "failures", ties=["server", "code"])
+    filed = with_dictionary(ranked, dictionary, "subtree").fillna({"subtree": UNKNOWN})
+    leaders = top_per_group(filed, ["subtree"], ["position"], max(overall, per_subtree), "rank")
+    return leaders.filter((F.col("position") <= overall) | (F.col("rank") <= per_subtree)).select(
+        "server",
+        "code",
+        "subtree",
+        "failures",
+        "hosts",
+        F.col("position").alias("overall_rank"),
+        F.col("rank").cast("long").alias("subtree_rank"),
+    )
+
+
+def top_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the fifty most frequent problems, and the five most frequent of each subtree."""
+    return rank_problems(*read_tables(spark, data_dir, *_INPUTS))
+
+
+def rank_causes(messages: DataFrame, dictionary: DataFrame, vital_percent: int = 80) -> DataFrame:
+    """Every cause by frequency, flagged ``vital`` until ``vital_percent`` of failures are met."""
+    per_code = distinct_failures(messages).groupBy("code").count()
+    per_cause = (
+        with_dictionary(per_code, dictionary, "cause")
+        .fillna({"cause": UNKNOWN})
+        .groupBy("cause")
+        .agg(F.sum("count").alias("failures"))
+    )
+    return pareto(per_cause, "cause", "failures", vital_percent)
+
+
+def cause_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the few causes behind four fifths of all authentication failures."""
+    return rank_causes(*read_tables(spark, data_dir, *_INPUTS))

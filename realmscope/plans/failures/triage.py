@@ -1,0 +1,83 @@
+"""Taking each failure to a diagnosis: by its symptoms, or by how far its attempt got."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import first_fit, holds, named
+from realmscope.functions.names import realm_of
+from realmscope.functions.protocol import EXCHANGES, is_failure, of_type
+from realmscope.operators.rules import route
+from realmscope.plans.views import distinct_failures
+from realmscope.sources.folders import output_folder
+from realmscope.sources.sinks import publish
+from realmscope.sources.tables import read_table, read_tables
+
+SYMPTOMS = ("server", "msg_type", "error_code")
+
+
+def route_failures(messages: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each failure with its symptoms and the most specific matrix rule that fits them."""
+    failures = distinct_failures(messages, "server", "msg_type")
+    matrix = rules.filter(F.col("rule_kind") == "matrix").drop("rule_kind", "regex")
+    routed = route(failures.withColumnRenamed("code", "error_code"), matrix, SYMPTOMS)
+    return routed.select(
+        "message_id", *SYMPTOMS, "rule_id", "specificity", "problem_class", "root_cause", "remedy"
+    )
+
+
+def root_cause_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Route every failure from its symptoms to a root cause and a remedy.
+
+    Writes ``routed`` and, for whoever keeps the matrix, ``unmatched_symptoms``.
+    """
+    out_dir = output_folder(spark, out_dir, "root_cause_matrix")
+    tables = read_tables(spark, data_dir, "auth_messages", "triage_rules")
+    routed = publish(route_failures(*tables), out_dir, "routed")
+    gaps = (
+        routed.filter(F.col("rule_id").isNull())
+        .groupBy(*SYMPTOMS)
+        .agg(F.count("*").alias("failures"), F.min("message_id").alias("example_message_id"))
+    )
+    publish(gaps, out_dir, "unmatched_symptoms")
+    return routed.drop("server", "msg_type")
+
+
+def triage_flows(messages: DataFrame) -> DataFrame:
+    """Each attempt's verdict: the level at which an operator should start looking.
+
+    An exchange is broken if it was tried and never granted. The levels are named for the probes
+    that test them: ``kinit`` the login, ``kvno`` the service ticket, then ``access``, and
+    ``cross_realm`` when client and service lie in different realms.
+    """
+    facts = {"cross_realm": holds(F.bool_or(realm_of("principal") != realm_of("service")))}
+    for name in EXCHANGES:
+        request, reply = of_type(f"{name}_REQ"), of_type(f"{name}_REP")
+        facts[f"{name}_broken"] = F.bool_or(request | reply) & ~F.bool_or(reply & ~is_failure())
+        facts[f"{name}_code"] = F.max_by("error_code", F.when(reply, F.struct("ts", "message_id")))
+    flows = messages.filter(F.col("flow_id").isNotNull()).groupBy("flow_id").agg(*named(facts))
+
+    login, ticket, access = (F.col(f"{name}_broken") for name in EXCHANGES)
+    verdict = first_fit(
+        [
+            (login, "kinit"),
+            (F.col("cross_realm") & (ticket | access), "cross_realm"),
+            (ticket, "kvno"),
+            (access, "access"),
+        ],
+        "pass",
+    )
+    code = first_fit((F.col(f"{name}_broken"), F.col(f"{name}_code")) for name in EXCHANGES)
+    return flows.select("flow_id", "cross_realm", *named({"verdict": verdict, "error_code": code}))
+
+
+def four_level_triage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Walk every authentication attempt down the decision tree.
+
+    Writes ``attempts``, and ``failed_attempts`` split by verdict.
+    """
+    out_dir = output_folder(spark, out_dir, "four_level_triage")
+    flows = publish(triage_flows(read_table(spark, data_dir, "auth_messages")), out_dir, "attempts")
+    publish(flows.filter(F.col("verdict") != "pass"), out_dir, "failed_attempts", ["verdict"])
+    return flows

@@ -1,0 +1 @@
+"""Hosts and the keytabs deployed on them."""

@@ -1,0 +1,88 @@
+"""How far a leaked keytab reaches. Whoever can read one can log in as its principal."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import present
+from realmscope.functions.hosts import mode_is_private
+from realmscope.functions.protocol import is_login
+from realmscope.operators.components import connected_components
+from realmscope.operators.joins import attach
+from realmscope.plans.views import distinct_messages, latest_scans
+from realmscope.sources.sinks import materialize
+from realmscope.sources.tables import read_table, read_tables
+
+
+def trace_exposed_keys(scans: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per exposed principal, its logins since then and those from hosts that never had the key."""
+    exposed = (
+        scans.filter(present("principal") & ~mode_is_private())
+        .groupBy("principal")
+        .agg(
+            F.min("scanned_at").alias("exposed_since"),
+            F.count_distinct("host_id").alias("exposed_hosts"),
+        )
+    )
+    client = ["principal", "host_id"]
+    since = attach(messages.filter(is_login()), exposed, "principal", "inner").filter(
+        F.col("ts") >= F.col("exposed_since")
+    )
+    per_host = (
+        distinct_messages(since, *client, "ts")
+        .groupBy(*client)
+        .agg(F.count("*").alias("logins"), F.min("ts").alias("first_at"))
+    )
+    holders = scans.select(*client, F.lit(True).alias("holds_key")).distinct()
+    foreign = present("host_id") & ~present("holds_key")
+    logins = (
+        per_host.join(holders, client, "left")
+        .groupBy("principal")
+        .agg(
+            F.sum("logins").alias("logins"),
+            F.sum(F.when(foreign, F.col("logins"))).alias("foreign_logins"),
+            F.count_if(foreign).alias("foreign_hosts"),
+            F.min(F.when(foreign, F.col("first_at"))).alias("first_foreign_at"),
+        )
+    )
+    counts = ["logins", "foreign_logins", "foreign_hosts"]
+    return exposed.join(logins, "principal", "left").fillna(0, counts)
+
+
+def exposed_keytab_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For keytabs that lay open, find later logins from hosts that never held them."""
+    return trace_exposed_keys(*read_tables(spark, data_dir, "keytab_scans", "auth_messages"))
+
+
+def group_sharing_hosts(scans: DataFrame) -> DataFrame:
+    """Each host's group: all hosts linked to it, at any distance, by holding the same principal.
+
+    A principal's holders are each tied to the lowest of them and not to one another, so a key
+    that lies on n hosts adds n links.
+    """
+    held = materialize(
+        latest_scans(scans).filter(present("principal")).select("host_id", "principal").distinct()
+    )
+    anchors = held.groupBy("principal").agg(F.min("host_id").alias("anchor"))
+    links = materialize(attach(held, anchors, "principal").groupBy("host_id", "anchor").count())
+    components = connected_components(links.select("host_id", "anchor").toDF("src", "dst"))
+
+    anchored = F.when(F.col("host_id") == F.col("anchor"), F.col("count")).otherwise(0)
+    hosts = materialize(
+        links.groupBy("host_id")
+        .agg(F.sum(anchored).alias("principals"))
+        .join(components.toDF("host_id", "component"), "host_id", "left")
+        .withColumn("component", F.coalesce("component", "host_id"))
+    )
+    groups = hosts.groupBy("component").agg(
+        F.min("host_id").alias("group_id"),
+        F.count("*").alias("group_hosts"),
+        F.sum("principals").alias("group_principals"),
+    )
+    return attach(hosts, groups, "component").drop("component", "principals")
+
+
+def keytab_sharing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the hosts that shared keytabs tie together."""
+    return group_sharing_hosts(read_table(spark, data_dir, "keytab_scans"))

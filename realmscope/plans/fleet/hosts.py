@@ -1,0 +1,125 @@
+"""Checking the host inventory against the standing rules."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import first_failed, holds, names_where, present
+from realmscope.functions.hosts import (
+    clock_in_range,
+    has_full_name,
+    has_strong_ciphers,
+    mode_is_private,
+)
+from realmscope.functions.names import clean_hostname
+from realmscope.operators.audit import FoundIn, Unique, audit, with_ambiguity
+from realmscope.operators.joins import attach
+from realmscope.plans.views import kdc_versions, latest_scans
+from realmscope.sources.folders import output_folder
+from realmscope.sources.sinks import publish
+from realmscope.sources.tables import conform, read_table, read_tables
+
+# In the order an operator would try them: a wrong clock explains most odd errors.
+CHECKS = ("clock", "fqdn", "rdns", "mode", "kvno", "jce")
+
+_QUALIFIED_NAME = r"\A[a-z0-9-]++(?:\.[a-z0-9-]++)++\z"
+
+
+def diagnose_hosts(hosts: DataFrame, scans: DataFrame, dump: DataFrame) -> DataFrame:
+    """Each host's checks and the first that fails; what cannot be shown to hold has failed."""
+    keys = (
+        attach(latest_scans(scans), kdc_versions(dump), "principal")
+        .groupBy("host_id", "principal")
+        .agg(
+            F.bool_and(holds(mode_is_private())).alias("private"),
+            F.bool_or(holds(F.col("kvno") == F.col("kdc_kvno"))).alias("current"),
+        )
+    )
+    keytabs = keys.groupBy("host_id").agg(
+        F.bool_and("private").alias("private"), F.bool_and("current").alias("current")
+    )
+    conditions = {
+        "clock": clock_in_range(),
+        "fqdn": has_full_name(),
+        "rdns": ~F.col("rdns"),
+        "mode": F.col("private"),
+        "kvno": F.col("current"),
+        "jce": has_strong_ciphers(),
+    }
+    return hosts.join(keytabs, "host_id", "left").select(
+        "host_id",
+        *(holds(conditions[check]).alias(f"{check}_ok") for check in CHECKS),
+        first_failed({check: conditions[check] for check in CHECKS}).alias("first_failed"),
+    )
+
+
+def publish_diagnosis(
+    hosts: DataFrame, scans: DataFrame, dump: DataFrame, report_dir: str
+) -> DataFrame:
+    """Check the inputs' schemas, then write ``hosts`` and ``failing_hosts_per_check``."""
+    diagnosis = diagnose_hosts(
+        conform(hosts, "host_facts"),
+        conform(scans, "keytab_scans"),
+        conform(dump, "principal_dump"),
+    )
+    report = publish(diagnosis, report_dir, "hosts")
+    failing = report.agg(*(F.count_if(~F.col(f"{check}_ok")).alias(check) for check in CHECKS))
+    per_check = failing.unpivot([], list(CHECKS), "check", "failing_hosts")
+    publish(per_check, report_dir, "failing_hosts_per_check")
+    return report
+
+
+def host_diagnosis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Check every host's clock, name, lookups, keytab mode, key versions and cipher policy."""
+    tables = read_tables(spark, data_dir, "host_facts", "keytab_scans", "principal_dump")
+    return publish_diagnosis(*tables, output_folder(spark, out_dir, "host_diagnosis"))
+
+
+def audit_inventory(hosts: DataFrame, scans: DataFrame) -> DataFrame:
+    """One row per data quality rule; values are judged exactly as they are stored."""
+    host_rules = {
+        "hostname_present": present("hostname"),
+        "hostname_format": F.col("hostname").rlike(_QUALIFIED_NAME),
+        "ip_unique": Unique("ip"),
+        "clock_in_range": clock_in_range(),
+        "rdns_off": ~F.col("rdns"),
+    }
+    scan_rules = {
+        "principal_present": present("principal"),
+        "mode_allowed": mode_is_private(),
+        "host_known": FoundIn("host_id", hosts),
+    }
+    report = audit(hosts, host_rules, "host_id").union(audit(scans, scan_rules, "host_id"))
+    return report.withColumnRenamed("example", "example_host_id")
+
+
+def inventory_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the data quality rules over the host inventory and the keytab scans."""
+    return audit_inventory(*read_tables(spark, data_dir, "host_facts", "keytab_scans"))
+
+
+def check_dns(hosts: DataFrame) -> DataFrame:
+    """One row per host and fault; service names are built from lookups, so each one matters."""
+    names = ("hostname", "reverse_name")
+    cleaned = hosts.select(
+        "host_id", "ip", *(F.nullif(clean_hostname(name), F.lit("")).alias(name) for name in names)
+    )
+    flagged = with_ambiguity(cleaned, "hostname", "ip", "name_many_ips")
+    flagged = with_ambiguity(flagged, "ip", "hostname", "ip_many_names")
+    findings = names_where(
+        {
+            "no_name": ~present("hostname"),
+            "no_forward": present("hostname") & ~present("ip"),
+            "no_reverse": present("ip") & ~present("reverse_name"),
+            "reverse_differs": F.col("hostname") != F.col("reverse_name"),
+            "name_many_ips": F.col("name_many_ips"),
+            "ip_many_names": F.col("ip_many_names"),
+        }
+    )
+    return flagged.select("host_id", F.explode(findings).alias("finding"), "hostname", "ip")
+
+
+def dns_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that host names and addresses map one to one, forwards and in reverse."""
+    return check_dns(read_table(spark, data_dir, "host_facts"))

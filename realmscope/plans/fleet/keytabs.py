@@ -1,0 +1,145 @@
+"""Inspecting deployed keytabs and bringing their key versions in line with the KDC."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import any_of, first_fit, holds, named, present
+from realmscope.functions.hosts import mode_is_private
+from realmscope.functions.names import clean_hostname, service_name
+from realmscope.operators.joins import attach
+from realmscope.plans.views import kdc_versions, latest_scans
+from realmscope.sources.folders import output_folder
+from realmscope.sources.sinks import publish
+from realmscope.sources.tables import read_tables
+from realmscope.sources.versioned import KeyedTable
+
+_KEY_ENTRY = ["host_id", "file_path", "principal"]
+_INVENTORY_SCHEMA = "host_id bigint, file_path string, principal string, kvno int"
+
+
+def inspect_keytabs(scans: DataFrame, dump: DataFrame, hosts: DataFrame) -> DataFrame:
+    """One row per keytab file with its faults. Old keys beside the current one are no fault."""
+    entries = attach(latest_scans(scans).distinct(), kdc_versions(dump), "principal")
+    keys = entries.groupBy(*_KEY_ENTRY, "kdc_kvno").agg(
+        F.count("principal").alias("entries"),
+        F.bool_and(holds(mode_is_private())).alias("private"),
+        F.bool_and(present("principal", "kvno")).alias("readable"),
+        F.bool_or(holds(F.col("kvno") == F.col("kdc_kvno"))).alias("current"),
+    )
+    names = hosts.select("host_id", clean_hostname("hostname").alias("name"))
+    faults = {
+        "loose_mode": ~F.col("private"),
+        "unreadable": ~F.col("readable"),
+        "unknown_principal": present("principal") & ~present("kdc_kvno"),
+        "foreign_host": holds(F.lower(service_name("principal").host) != F.col("name")),
+        "wrong_kvno": present("kdc_kvno") & ~F.col("current"),
+    }
+    return (
+        attach(keys, names, "host_id")
+        .groupBy("host_id", "file_path")
+        .agg(
+            F.sum("entries").alias("entries"),
+            *(F.bool_or(fault).alias(name) for name, fault in faults.items()),
+        )
+        .withColumn("healthy", ~any_of(F.col(name) for name in faults))
+    )
+
+
+def keytab_patrol(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Inspect every keytab file for loose modes, unreadable or foreign entries and old keys.
+
+    Writes ``patrol`` and, with only the unhealthy files, ``findings``; a rerun replaces both.
+    """
+    out_dir = output_folder(spark, out_dir, "keytab_patrol")
+    tables = read_tables(spark, data_dir, "keytab_scans", "principal_dump", "host_facts")
+    report = publish(inspect_keytabs(*tables), out_dir, "patrol")
+    publish(report.filter(~F.col("healthy")), out_dir, "findings")
+    return report
+
+
+def compare_versions(scans: DataFrame, dump: DataFrame) -> DataFrame:
+    """Per principal, how the newest key on each host stands to the KDC's."""
+    versions = kdc_versions(dump)
+    deployed = (
+        latest_scans(scans)
+        .filter(present("principal", "kvno"))
+        .groupBy("principal", "host_id")
+        .agg(F.max("kvno").alias("kvno"))
+        .groupBy("principal", "kvno")
+        .count()
+    )
+    kvno, kdc_kvno = F.col("kvno"), F.col("kdc_kvno")
+    hosts = {"hosts": present(kvno), "hosts_stale": kvno < kdc_kvno, "hosts_ahead": kvno > kdc_kvno}
+    counts = {name: F.sum(F.when(it, F.col("count")).otherwise(0)) for name, it in hosts.items()}
+    stale, ahead = F.col("hosts_stale") > 0, F.col("hosts_ahead") > 0
+    status = first_fit(
+        [
+            (kdc_kvno.isNull(), "orphan"),
+            (F.col("hosts") == 0, "missing"),
+            (stale & ahead, "mixed"),
+            (stale, "stale"),
+            (ahead, "ahead"),
+        ],
+        "match",
+    )
+    return (
+        deployed.join(versions, "principal", "full")
+        .groupBy("principal", "kdc_kvno")
+        .agg(*named(counts))
+        .withColumn("status", status)
+    )
+
+
+def kvno_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per principal how many hosts match, trail or lead the KDC's key version."""
+    return compare_versions(*read_tables(spark, data_dir, "keytab_scans", "principal_dump"))
+
+
+def deployment_inventory(spark: SparkSession, out_dir: str) -> KeyedTable:
+    """The table of which version of each key lies in which file."""
+    return KeyedTable(spark, f"{out_dir}/inventory", _INVENTORY_SCHEMA, _KEY_ENTRY)
+
+
+def plan_repair(inventory: DataFrame, dump: DataFrame) -> DataFrame:
+    """What to do with each deployed key.
+
+    A key newer than the KDC's points to a restored or lagging database. Shipping over it could
+    destroy the only good copy, so it is left for review.
+    """
+    kvno, kdc_kvno = F.col("kvno"), F.col("kdc_kvno")
+    action = first_fit(
+        [(kdc_kvno.isNull(), "remove"), (kvno == kdc_kvno, "keep"), (kvno > kdc_kvno, "review")],
+        "ship",
+    )
+    return attach(inventory, kdc_versions(dump), "principal").select(
+        *_KEY_ENTRY, kvno.alias("old_kvno"), action.alias("action"), kdc_kvno
+    )
+
+
+def apply_repair(inventory: KeyedTable, plan: DataFrame) -> None:
+    """Merge a plan into the inventory. It sets absolute versions, so it can be applied again."""
+    changes = plan.filter(F.col("action").isin("ship", "remove")).withColumns(
+        {"kvno": F.col("kdc_kvno"), "gone": F.col("action") == "remove"}
+    )
+    inventory.merge(inventory.last_batch() + 1, changes, delete_where="gone")
+
+
+def kvno_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Plan the repair of keytabs whose version differs from the KDC's, and book it.
+
+    Stores the ``inventory`` as last scanned, writes ``repair_plan``, and merges the one into the
+    other. The KDC's versions are never changed.
+    """
+    out_dir = output_folder(spark, out_dir, "kvno_repair")
+    scans, dump = read_tables(spark, data_dir, "keytab_scans", "principal_dump")
+    scanned = latest_scans(scans).filter(present("principal")).groupBy(*_KEY_ENTRY)
+
+    inventory = deployment_inventory(spark, out_dir)
+    inventory.replace(inventory.last_batch() + 1, scanned.agg(F.max("kvno").alias("kvno")))
+    plan = publish(plan_repair(inventory.read(), dump), out_dir, "repair_plan")
+    apply_repair(inventory, plan)
+
+    merged = inventory.read().withColumnRenamed("kvno", "new_kvno")
+    return plan.drop("kdc_kvno").join(merged, _KEY_ENTRY, "left")

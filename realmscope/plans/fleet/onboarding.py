@@ -1,0 +1,74 @@
+"""Getting hosts the principals and keytabs that their roles need."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import first_fit, present
+from realmscope.functions.names import clean_hostname
+from realmscope.operators.joins import attach
+from realmscope.plans.views import kdc_entries, latest_scans
+from realmscope.sources.folders import output_folder
+from realmscope.sources.sinks import publish
+from realmscope.sources.tables import read_tables
+
+
+def plan_onboarding(hosts: DataFrame, dump: DataFrame, scans: DataFrame) -> DataFrame:
+    """The next ``action`` for each host and role, and what a blocked host is ``blocked_by``."""
+    name = clean_hostname("hostname")
+    obstacle = first_fit(
+        [
+            (name.isNull(), "no_hostname"),
+            (~name.contains("."), "short_hostname"),
+            (F.col("realm").isNull(), "no_realm"),
+        ]
+    )
+    principal = F.concat("service_role", F.lit("/"), name, F.lit("@"), "realm")
+    needed = (
+        hosts.withColumn("service_role", F.explode(F.array_distinct("service_roles")))
+        .filter(present("service_role"))
+        .select(
+            "host_id",
+            "service_role",
+            F.when(obstacle.isNull(), principal).alias("principal"),
+            obstacle.alias("blocked_by"),
+        )
+    )
+    key = ["host_id", "principal", "kvno"]
+    entries = kdc_entries(dump).select("principal", "kvno", "disabled")
+    deployed = latest_scans(scans).select(*key, F.lit(True).alias("deployed")).distinct()
+    action = first_fit(
+        [
+            (present("blocked_by"), "blocked"),
+            (~present("kvno"), "create"),
+            (F.col("disabled"), "enable"),
+            (~present("deployed"), "distribute"),
+        ],
+        "ready",
+    )
+    return attach(attach(needed, entries, "principal"), deployed, key).select(
+        "host_id", "service_role", "principal", action.alias("action"), "blocked_by"
+    )
+
+
+def node_onboarding(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Work out which service principals to create and which keytabs to distribute.
+
+    Writes ``plan``, ``principals_to_create``, ``distribution_list`` and ``blocked_hosts``.
+    """
+    out_dir = output_folder(spark, out_dir, "node_onboarding")
+    tables = read_tables(spark, data_dir, "host_facts", "principal_dump", "keytab_scans")
+    plan = publish(plan_onboarding(*tables), out_dir, "plan")
+
+    def having(*actions: str) -> DataFrame:
+        return plan.filter(F.col("action").isin(*actions))
+
+    shipments = having("create", "distribute").select(
+        "host_id", "service_role", "principal", (F.col("action") == "create").alias("is_new")
+    )
+    blocked = having("blocked").select("host_id", F.col("blocked_by").alias("reason"))
+    publish(having("create").select("principal").distinct(), out_dir, "principals_to_create")
+    publish(shipments.sortWithinPartitions("host_id"), out_dir, "distribution_list")
+    publish(blocked.distinct(), out_dir, "blocked_hosts")
+    return plan.drop("blocked_by")

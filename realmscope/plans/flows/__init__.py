@@ -1,0 +1 @@
+"""Authentication attempts as sequences of requests and replies."""

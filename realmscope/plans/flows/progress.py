@@ -1,0 +1,38 @@
+"""How far authentication attempts get through the six protocol messages."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import present
+from realmscope.functions.protocol import STEPS, is_failure
+from realmscope.functions.times import day_of
+from realmscope.operators.sequences import funnel, step_times
+from realmscope.sources.tables import read_table
+
+STEP_COLUMNS = {f"{step.lower()}_at": step for step in STEPS}
+
+
+def trace_flows(messages: DataFrame) -> DataFrame:
+    """Per flow, the time of each step reached in order; refusals do not count as steps."""
+    step = F.when(~is_failure(), F.col("msg_type"))
+    events = messages.filter(present("flow_id")).select("flow_id", "ts", step.alias("step"))
+    return step_times(events, "flow_id", "ts", "step", STEP_COLUMNS)
+
+
+def flow_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace how far each authentication attempt got, and when."""
+    return trace_flows(read_table(spark, data_dir, "auth_messages"))
+
+
+def count_survivors(messages: DataFrame) -> DataFrame:
+    """Per day of the login request and step, the flows that reached it."""
+    started = trace_flows(messages).filter(present("as_req_at"))
+    steps = funnel(started.withColumn("day", day_of("as_req_at")), ["day"], STEPS)
+    return steps.withColumnsRenamed({"name": "msg_type", "reached": "flows"})
+
+
+def flow_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per day how many attempts survive each protocol step."""
+    return count_survivors(read_table(spark, data_dir, "auth_messages"))

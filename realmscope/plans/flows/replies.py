@@ -1,0 +1,119 @@
+"""Requests, the replies they got and how long those took."""
+
+from __future__ import annotations
+
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import first_fit, holds, present
+from realmscope.functions.protocol import REPLY_TIMEOUT, exchange, is_failure, is_reply, is_request
+from realmscope.functions.times import MINUTE, micros_between, moment, whole_seconds
+from realmscope.operators.asof import asof_join
+from realmscope.operators.joins import attach
+from realmscope.operators.quantiles import exact_quantiles
+from realmscope.plans.defaults import REPORT_TIME
+from realmscope.plans.views import distinct_messages
+from realmscope.sources.tables import read_table
+
+
+def _with_first_reply(messages: DataFrame, timeout: timedelta) -> DataFrame:
+    """Every request with the first reply that its server sent in its flow, and ``latency_us``."""
+    conversation = ["flow_id", "server", "exchange"]
+    trail = messages.withColumn("exchange", exchange())
+    requests = distinct_messages(trail.filter(is_request()), *conversation, "msg_type", "ts")
+    replies = trail.filter(is_reply()).select(
+        *conversation,
+        F.col("message_id").alias("reply_id"),
+        F.col("ts").alias("replied_at"),
+        is_failure().alias("refused"),
+    )
+    return asof_join(
+        requests,
+        replies.distinct(),
+        conversation,
+        time="ts",
+        event_time="replied_at",
+        tie="reply_id",
+        forward=True,
+        within=timeout,
+    ).withColumn("latency_us", micros_between("ts", "replied_at"))
+
+
+def pair_requests(messages: DataFrame, timeout: timedelta = REPLY_TIMEOUT) -> DataFrame:
+    """Each request with its reply and outcome, and whether the client asked again later."""
+    repeated = (
+        messages.filter(is_request())
+        .groupBy("flow_id", "msg_type")
+        .agg(F.min("ts").alias("first_asked_at"), F.max("ts").alias("last_asked_at"))
+        .filter(F.col("first_asked_at") < F.col("last_asked_at"))
+    )
+    outcome = first_fit(
+        [(F.col("reply_id").isNull(), "unanswered"), (F.col("refused"), "refused")], "granted"
+    )
+    return attach(_with_first_reply(messages, timeout), repeated, ["flow_id", "msg_type"]).select(
+        F.col("message_id").alias("request_id"),
+        "reply_id",
+        "latency_us",
+        outcome.alias("outcome"),
+        holds(F.col("ts") < F.col("last_asked_at")).alias("retried"),
+    )
+
+
+def request_reply_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair every request with its first reply and latency, keeping the unanswered ones."""
+    return pair_requests(read_table(spark, data_dir, "auth_messages"))
+
+
+def profile_latency(messages: DataFrame, timeout: timedelta = REPLY_TIMEOUT) -> DataFrame:
+    """Exact latency quantiles in milliseconds per server and type of request."""
+    return exact_quantiles(
+        _with_first_reply(messages, timeout).withColumn("ms", F.col("latency_us") / 1000),
+        ["server", "msg_type"],
+        "ms",
+        levels={"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99},
+        also={"requests": F.count("*"), "answered": F.count("ms"), "max_ms": F.max("ms")},
+        sized_by=messages.filter(is_request()),
+    ).select("server", "msg_type", "requests", "answered", "p50_ms", "p95_ms", "p99_ms", "max_ms")
+
+
+def latency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give exact reply latency quantiles per server and kind of request."""
+    return profile_latency(read_table(spark, data_dir, "auth_messages"))
+
+
+def find_stuck_requests(
+    messages: DataFrame, as_of: datetime = REPORT_TIME, patience: timedelta = MINUTE
+) -> DataFrame:
+    """The exchanges that at ``as_of`` had gone without a reply for longer than ``patience``."""
+    ts, key = F.col("ts"), ["flow_id", "exchange"]
+    trail = messages.filter(present("flow_id") & (ts <= moment(as_of)))
+    trail = trail.withColumn("exchange", exchange())
+    # Few exchanges end on a request, and only their requests are looked at one by one.
+    unanswered = (
+        trail.groupBy(*key)
+        .agg(
+            F.max(F.when(is_request(), ts)).alias("last_request_at"),
+            F.max(F.when(is_reply(), ts)).alias("last_reply_at"),
+        )
+        .filter(~holds(F.col("last_request_at") <= F.col("last_reply_at")))
+    )
+    requests = attach(trail.filter(is_request()), unanswered, key, "inner")
+    still_open = requests.filter(~holds(ts <= F.col("last_reply_at")))
+    return (
+        distinct_messages(still_open, "flow_id", "msg_type", "ts", "server")
+        .groupBy("flow_id", "msg_type")
+        .agg(
+            F.min(ts).alias("waiting_since"),
+            whole_seconds(F.min(ts), moment(as_of)).alias("waited_seconds"),
+            F.count("*").alias("open_requests"),
+            F.max_by("server", F.struct("ts", "message_id")).alias("last_server"),
+        )
+        .filter(F.col("waiting_since") < moment(as_of - patience))
+    )
+
+
+def stuck_requests(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
+    """List the exchanges that were still waiting for a reply at a chosen moment."""
+    return find_stuck_requests(read_table(spark, data_dir, "auth_messages"), as_of)

@@ -1,0 +1 @@
+"""Who is who: service names, proxy chains and trust between realms."""

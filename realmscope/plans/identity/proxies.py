@@ -1,0 +1,67 @@
+"""On whose behalf runs act, and which tenant pays for them."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import holds, or_zero, present
+from realmscope.operators.chains import follow_chains
+from realmscope.operators.joins import attach
+from realmscope.plans.views import kdc_entries
+from realmscope.sources.tables import read_tables
+
+UNASSIGNED = "unassigned"
+
+
+def _acting_user() -> Column:
+    return F.coalesce("proxy_user", "principal")
+
+
+def resolve_identities(runs: DataFrame, dump: DataFrame) -> DataFrame:
+    """Each run with the end of its user's proxy chain; chains are followed per name, not run."""
+    proxies = kdc_entries(dump).filter(present("proxy_for")).select("principal", "proxy_for")
+    chains = follow_chains(proxies.toDF("name", "next"))
+    return attach(runs.select("run_id", _acting_user().alias("name")), chains, "name").select(
+        "run_id",
+        F.col("name").alias("start_identity"),
+        F.coalesce("last", "name").alias("effective_identity"),
+        or_zero("hops").cast("int").alias("hops"),
+        holds("looped").alias("looped"),
+    )
+
+
+def effective_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow proxy chains to the identity under which each run really acts."""
+    return resolve_identities(*read_tables(spark, data_dir, "job_runs", "principal_dump"))
+
+
+def charge_tenants(runs: DataFrame, dump: DataFrame) -> DataFrame:
+    """Usage per tenant and engine. A proxied run is charged to the user, not to the gateway."""
+    per_user = runs.groupBy(_acting_user().alias("principal"), "engine").agg(
+        F.count("*").alias("runs"),
+        F.count("proxy_user").alias("proxied_runs"),
+        F.sum("cpu_ms").alias("cpu_ms"),
+        F.sum("input_bytes").alias("input_bytes"),
+    )
+    usage = (
+        attach(per_user, kdc_entries(dump).select("principal", "tenant"), "principal")
+        .fillna({"tenant": UNASSIGNED})
+        .groupBy("tenant", "engine")
+        .agg(
+            F.sum("runs").alias("runs"),
+            F.sum("proxied_runs").alias("proxied_runs"),
+            F.count("principal").alias("users"),
+            or_zero(F.sum("cpu_ms")).alias("cpu_ms"),
+            or_zero(F.sum("input_bytes")).alias("input_bytes"),
+        )
+    )
+    engines = runs.groupBy("engine").agg(F.sum("cpu_ms").alias("engine_cpu_ms"))
+    return attach(usage, engines, "engine").select(
+        *usage.columns, F.try_divide("cpu_ms", "engine_cpu_ms").alias("cpu_share")
+    )
+
+
+def tenant_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charge runs to tenants, with each tenant's share of every engine."""
+    return charge_tenants(*read_tables(spark, data_dir, "job_runs", "principal_dump"))

@@ -1,0 +1,64 @@
+"""Requests for service names that the KDC does not know."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import present
+from realmscope.functions.names import ascii_lower, service_name
+from realmscope.functions.protocol import of_type
+from realmscope.operators.joins import attach
+from realmscope.plans.views import distinct_messages, kdc_entries
+from realmscope.sources.tables import read_tables
+
+# The usual ways to get a service name wrong, in the order they are tried.
+MISTAKES = ("wrong_case", "short_name", "wrong_realm")
+
+
+def _spellings(name: str, shorten_host: bool) -> Column:
+    """For each mistake, what is left of a service name when that mistake is disregarded."""
+    role, host, realm = service_name(name)
+    asked_host = F.substring_index(host, ".", 1) if shorten_host else host
+    spellings = F.array(
+        ascii_lower(name),
+        F.concat(role, F.lit("/"), asked_host, F.lit("@"), realm),
+        F.concat(role, F.lit("/"), host),
+    )
+    return F.when(present(role), spellings)
+
+
+def diagnose_unknown_services(messages: DataFrame, dump: DataFrame) -> DataFrame:
+    """Each unknown service with the likely mistake and the name that was meant.
+
+    Both sides are reduced to a key per mistake, so look-alikes are found by one equi-join.
+    """
+    known = kdc_entries(dump).select(F.col("principal").alias("service"))
+    requests = messages.filter(of_type("TGS_REQ") & present("service"))
+    unknown = (
+        distinct_messages(attach(requests, known, "service", "left_anti"), "service", "host_id")
+        .groupBy("service")
+        .agg(F.count("*").alias("requests"), F.count_distinct("host_id").alias("hosts"))
+    )
+    key = ["mistake", "spelling"]
+    meant = (
+        known.select("service", F.posexplode(_spellings("service", shorten_host=True)).alias(*key))
+        .groupBy(*key)
+        .agg(F.min("service").alias("suggestion"))
+    )
+    tried = unknown.select(
+        "*", F.posexplode_outer(_spellings("service", shorten_host=False)).alias(*key)
+    )
+    best = F.min(F.when(present("suggestion"), F.struct("mistake", "suggestion")))
+    reason = F.coalesce(F.get(F.lit(list(MISTAKES)), best["mistake"]), F.lit("not_registered"))
+    return (
+        attach(tried, meant, key)
+        .groupBy(*unknown.columns)
+        .agg(reason.alias("reason"), best["suggestion"].alias("suggestion"))
+    )
+
+
+def unknown_service_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain requests for services that the KDC lacks, and suggest the name that was meant."""
+    tables = read_tables(spark, data_dir, "auth_messages", "principal_dump")
+    return diagnose_unknown_services(*tables)

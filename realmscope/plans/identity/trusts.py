@@ -1,0 +1,102 @@
+"""Routes between realms, and the traffic that finds none."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import first_fit, present
+from realmscope.functions.names import realm_of, trust
+from realmscope.functions.protocol import is_failure, of_type
+from realmscope.operators.paths import distances, search
+from realmscope.plans.views import distinct_messages, kdc_entries
+from realmscope.sources.folders import output_folder
+from realmscope.sources.sinks import materialize, publish
+from realmscope.sources.tables import read_table, read_tables
+
+
+def _trust_edges(dump: DataFrame) -> DataFrame:
+    granted = trust("principal")
+    return materialize(
+        kdc_entries(dump)
+        .filter(F.col("principal").startswith("krbtgt/") & ~F.col("disabled"))
+        .select(granted.from_realm.alias("src"), granted.to_realm.alias("dst"))
+        .filter(F.col("src") != F.col("dst"))
+        .withColumn("cost", F.lit(1))
+    )
+
+
+def find_trust_routes(dump: DataFrame) -> DataFrame:
+    """Every pair of realms joined by one-way trusts; a realm reaches itself only by a cycle."""
+    edges = _trust_edges(dump)
+    starts = edges.select(
+        F.col("src").alias("from_realm"),
+        F.col("dst").alias("node"),
+        F.col("dst").alias("via"),
+        "cost",
+    )
+    return search(starts, edges).select(
+        "from_realm",
+        F.col("node").alias("to_realm"),
+        F.col("cost").cast("int").alias("hops"),
+        F.col("via").alias("next_realm"),
+    )
+
+
+def trust_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List which realms can reach which, with the shortest route's length and first step."""
+    return find_trust_routes(read_table(spark, data_dir, "principal_dump"))
+
+
+def diagnose_realm_pairs(messages: DataFrame, dump: DataFrame) -> DataFrame:
+    """The service tickets between each two realms, set against the trusts between them.
+
+    Routes are worked out only for pairs that have traffic, in both directions.
+    """
+    replies = distinct_messages(
+        messages.filter(of_type("TGS_REP")),
+        realm_of("principal").alias("src"),
+        realm_of("service").alias("dst"),
+        is_failure().alias("failed"),
+    )
+    traffic = materialize(
+        replies.filter(F.col("src") != F.col("dst"))
+        .groupBy("src", "dst")
+        .agg(F.count("*").alias("replies"), F.count_if("failed").alias("failures"))
+    )
+    pair = ["src", "dst"]
+    routes = distances(traffic.select(pair).union(traffic.select("dst", "src")), _trust_edges(dump))
+    diagnosis = first_fit(
+        [
+            (F.col("cost") == 1, "direct"),
+            (present("cost"), "transitive"),
+            (present("cost_back"), "wrong_direction"),
+        ],
+        "no_trust",
+    )
+    routes = materialize(routes)
+    return (
+        traffic.join(routes, pair, "left")
+        .join(routes.toDF("dst", "src", "cost_back"), pair, "left")
+        .select(
+            F.col("src").alias("client_realm"),
+            F.col("dst").alias("service_realm"),
+            "replies",
+            "failures",
+            F.col("cost").cast("int").alias("hops"),
+            diagnosis.alias("diagnosis"),
+        )
+    )
+
+
+def cross_realm_diagnosis(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Explain cross-realm failures by the trust routes that exist or are missing.
+
+    Writes ``missing_routes``: the realm pairs that have traffic and no route.
+    """
+    out_dir = output_folder(spark, out_dir, "cross_realm_diagnosis")
+    pairs = diagnose_realm_pairs(*read_tables(spark, data_dir, "auth_messages", "principal_dump"))
+    publish(pairs.filter(F.col("hops").isNull()), out_dir, "missing_routes")
+    return pairs

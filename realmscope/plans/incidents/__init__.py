@@ -1,0 +1 @@
+"""Incidents put together from every source."""

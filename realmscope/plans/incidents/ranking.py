@@ -1,0 +1,146 @@
+"""Finding incidents in the hourly signals and ranking their likely causes.
+
+Every platform fails a little all the time. An incident is a stretch in which a service does much
+worse than it usually does, and a cause ranks by how far it exceeds its own usual rate, so the
+everyday background never comes first just for being common.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import holds, or_zero, present
+from realmscope.functions.protocol import PRIMARY_KDC, STANDBY_KDC
+from realmscope.functions.times import slot_start
+from realmscope.operators.joins import attach
+from realmscope.operators.ranking import top_per_group
+from realmscope.plans.incidents.signals import SLOT, hourly_signals
+from realmscope.sources.sinks import materialize
+from realmscope.sources.tables import read_tables
+
+MIN_RATE_RATIO = 2.5
+MAX_QUIET_SLOTS = 1
+MIN_SEVERITY = 10
+
+_SERIES = ["component", "source"]
+
+
+def _service() -> Column:
+    """The two KDCs count as one service, since the trouble of one lands on the other."""
+    component = F.col("component")
+    return F.when(component.isin(PRIMARY_KDC, STANDBY_KDC), "kdc").otherwise(component)
+
+
+def _surprise(observed: Column, expected: Column) -> Column:
+    """The Poisson log-likelihood ratio of an excess; zero when there is none."""
+    ratio = observed * F.log(F.try_divide(observed, expected)) - (observed - expected)
+    return F.when(observed > expected, ratio).otherwise(0.0)
+
+
+def _cells(signals: DataFrame) -> DataFrame:
+    """Per series and slot: all observations, the bad ones, and the series' totals of both."""
+    series = Window.partitionBy(*_SERIES)
+    return materialize(
+        signals.groupBy(*_SERIES, "slot")
+        .agg(
+            F.sum("observed").alias("exposure"),
+            or_zero(F.sum(F.when(present("cause"), F.col("observed")))).alias("bad"),
+        )
+        .withColumns(
+            {
+                "service": _service(),
+                "weight": F.col("exposure") / F.sum("exposure").over(series),
+                "all_bad": F.sum("bad").over(series),
+            }
+        )
+    )
+
+
+def _incident_cells(cells: DataFrame) -> DataFrame:
+    """The cells that lie in a stretch of bad slots, with its ``first`` and ``last`` slot."""
+    bad, slot = F.col("bad"), F.col("slot")
+    raised = cells.filter((bad > 0) & (bad >= MIN_RATE_RATIO * F.col("weight") * F.col("all_bad")))
+    in_order = Window.partitionBy("service").orderBy("slot")
+    opens = ~holds(slot - F.lag(slot).over(in_order) <= MAX_QUIET_SLOTS + 1)
+    stretches = (
+        raised.select("service", "slot")
+        .distinct()
+        .withColumn("opens", opens)
+        .withColumn("stretch", F.count_if("opens").over(in_order))
+        .groupBy("service", "stretch")
+        .agg(F.min(slot).alias("first"), F.max(slot).alias("last"))
+        .select("service", "first", "last", F.explode(F.sequence("first", "last")).alias("slot"))
+    )
+    return materialize(cells.join(stretches, ["service", "slot"]))
+
+
+def rank_incident_causes(
+    signals: DataFrame, min_severity: float = MIN_SEVERITY, top: int = 5
+) -> DataFrame:
+    """The ``top`` causes of each incident, with their evidence and their ``share`` of it.
+
+    ``severity`` is the log-likelihood ratio of the incident as a whole against usual rates.
+    """
+    incident = ["service", "first", "last"]
+    cells = _incident_cells(_cells(signals))
+    series = (
+        cells.groupBy(*incident, *_SERIES)
+        .agg(
+            F.sum("weight").alias("weight"),
+            _surprise(F.sum("bad"), F.sum("weight") * F.first("all_bad")).alias("surprise"),
+        )
+        .withColumn("severity", F.sum("surprise").over(Window.partitionBy(*incident)))
+        .filter(F.col("severity") >= min_severity)
+    )
+
+    troubles = signals.filter(present("cause"))
+    usual = troubles.groupBy(*_SERIES, "cause").agg(F.sum("observed").alias("ever"))
+    during = (
+        troubles.join(cells.select(*incident, *_SERIES, "slot"), [*_SERIES, "slot"])
+        .groupBy(*incident, *_SERIES, "cause")
+        .agg(
+            F.sum("observed").alias("events"),
+            F.min("slot").alias("onset"),
+            F.min("fix").alias("fix"),
+        )
+    )
+    expected = F.col("weight") * F.col("ever")
+    causes = (
+        attach(during.join(series, [*incident, *_SERIES]), usual, [*_SERIES, "cause"])
+        .filter(F.col("events") > expected)
+        .groupBy(*incident, "component", "cause")
+        .agg(
+            F.first("severity").alias("severity"),
+            F.concat_ws(",", F.sort_array(F.collect_set("source"))).alias("sources"),
+            F.sum("events").alias("events"),
+            F.sum(expected).alias("expected_events"),
+            F.sum(_surprise(F.col("events"), expected)).alias("score"),
+            F.min("onset").alias("onset"),
+            F.min("fix").alias("fix"),
+        )
+        .withColumn("share", F.try_divide("score", F.sum("score").over(Window.partitionBy(incident))))
+    )
+    order = [F.round("score", 6).desc(), "onset", "component", "cause"]
+    started_at = slot_start("first", SLOT)
+    return top_per_group(causes, incident, order, top, "rank").select(
+        F.concat_ws(" ", "service", started_at).alias("incident_id"),
+        "service",
+        started_at.alias("started_at"),
+        slot_start(F.col("last") + 1, SLOT).alias("ended_at"),
+        "severity",
+        "rank",
+        "cause",
+        "component",
+        "sources",
+        "events",
+        "expected_events",
+        "share",
+        "fix",
+    )
+
+
+def incident_cause_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group refusals, outages, key changes and log errors into incidents, and rank their causes."""
+    inputs = ("auth_messages", "raw_logs", "metric_samples", "kadmin_log", "error_dictionary")
+    return rank_incident_causes(hourly_signals(*read_tables(spark, data_dir, *inputs)))

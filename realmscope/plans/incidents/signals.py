@@ -1,0 +1,145 @@
+"""Four kinds of evidence reduced to one shape: hourly counts of observations by cause."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import first_fit, present
+from realmscope.functions.layouts import ERROR_LEVELS, SERVICE, iso_time, mentioned_code
+from realmscope.functions.protocol import clean_code, is_failure, is_reply, is_request
+from realmscope.functions.times import DAY, HOUR, slot_of
+from realmscope.operators.asof import asof_join
+from realmscope.plans.metrics.memory import OUT_OF_MEMORY
+from realmscope.plans.metrics.readings import PROCESS, is_probe
+from realmscope.plans.views import (
+    CHANGE_PASSWORD,
+    CREATE,
+    DELETE,
+    EXPORT,
+    distinct_lines,
+    distinct_messages,
+    key_changes,
+    with_dictionary,
+)
+from realmscope.sources.sinks import materialize
+
+SLOT = HOUR
+
+_CHANGE_CAUSES = {
+    CHANGE_PASSWORD: "password changed shortly before",
+    EXPORT: "keytab exported again shortly before",
+    DELETE: "principal deleted shortly before",
+}
+
+
+def _tally(
+    rows: DataFrame,
+    source: str,
+    code: Column | None = None,
+    symptom: Column | None = None,
+    weight: Column | int = 1,
+) -> DataFrame:
+    return rows.groupBy(
+        "component",
+        "slot",
+        F.lit(source).alias("source"),
+        F.lit(code).cast("string").alias("code"),
+        F.lit(symptom).cast("string").alias("symptom"),
+    ).agg(F.sum(F.lit(weight)).alias("observed"))
+
+
+def _slot() -> Column:
+    return slot_of("ts", SLOT).alias("slot")
+
+
+def _refusals_after_changes(messages: DataFrame, admin_log: DataFrame, within: timedelta):
+    """Each refusal that came ``within`` a change to the key of its client or its service."""
+    refusals = distinct_messages(
+        messages.filter(is_reply() & is_failure()), "server", "ts", "principal", "service"
+    ).withColumn("principal", F.explode(F.array_distinct(F.array("principal", "service"))))
+    changes = key_changes(admin_log).filter(F.col("command") != CREATE)
+    changes = changes.withColumnRenamed("ts", "changed_at")
+    return (
+        asof_join(refusals, changes, ["principal"], "ts", "changed_at", tie="change_id")
+        .filter(F.col("ts") - F.col("changed_at") <= F.lit(within))
+        .groupBy("message_id", F.col("server").alias("component"), _slot())
+        .agg(F.max_by("command", F.struct("changed_at", "change_id")).alias("command"))
+    )
+
+
+def _trail_signals(messages: DataFrame, admin_log: DataFrame) -> list[DataFrame]:
+    traffic = distinct_messages(
+        messages.filter(is_request() | is_reply()),
+        F.col("server").alias("component"),
+        _slot(),
+        is_reply().alias("is_reply"),
+        clean_code().alias("error"),
+    )
+    traffic = materialize(traffic.groupBy("component", "slot", "is_reply", "error").count())
+    count, replies = F.col("count"), traffic.filter("is_reply")
+    refused = F.when(present("error"), "unknown error code")
+
+    balance = traffic.groupBy("component", "slot").agg(
+        F.sum(F.when(F.col("is_reply"), 0).otherwise(count)).alias("asked"),
+        F.sum(F.when(F.col("is_reply"), count).otherwise(0)).alias("replied"),
+    )
+    answered = F.least("asked", "replied")
+    silent = F.lit("server not answering")
+
+    after_change = _refusals_after_changes(messages, admin_log, within=DAY)
+    change = first_fit((F.col("command") == name, text) for name, text in _CHANGE_CAUSES.items())
+    blamed = materialize(_tally(after_change, "key_changes", symptom=change))
+    return [
+        _tally(replies, "refusals", F.col("error"), refused, count),
+        _tally(balance, "silence", weight=answered),
+        _tally(balance, "silence", symptom=silent, weight=F.col("asked") - answered),
+        blamed,
+        _tally(replies, "key_changes", weight=count),
+        _tally(blamed, "key_changes", weight=-F.col("observed")),
+    ]
+
+
+def _log_signals(logs: DataFrame) -> DataFrame:
+    message, is_error = SERVICE.field("message"), SERVICE.field("level").isin(*ERROR_LEVELS)
+    symptom = F.when(message.contains(OUT_OF_MEMORY), "out of memory").otherwise("other log errors")
+    lines = distinct_lines(
+        logs.filter(SERVICE.matches()),
+        "component",
+        iso_time(SERVICE.field("time")).alias("ts"),
+        F.when(is_error, mentioned_code(message)).alias("error"),
+        F.when(is_error, symptom).alias("kind"),
+    )
+    return _tally(lines.withColumn("slot", _slot()), "logs", F.col("error"), F.col("kind"))
+
+
+def _probe_signals(samples: DataFrame) -> DataFrame:
+    probes = (
+        samples.filter(is_probe(0, 1))
+        .groupBy(*PROCESS, "ts")
+        .agg(F.bool_or(is_probe(0)).alias("down"))
+        .withColumn("slot", _slot())
+    )
+    return _tally(probes, "probes", symptom=F.when(F.col("down"), "process down"))
+
+
+def hourly_signals(
+    messages: DataFrame,
+    logs: DataFrame,
+    samples: DataFrame,
+    admin_log: DataFrame,
+    dictionary: DataFrame,
+) -> DataFrame:
+    """Per ``component``, ``slot``, ``source`` and ``cause``, the number ``observed``.
+
+    A null cause stands for observations that were fine, so that every source yields a rate.
+    """
+    tallies = [*_trail_signals(messages, admin_log), _log_signals(logs), _probe_signals(samples)]
+    explained = with_dictionary(reduce(DataFrame.union, tallies), dictionary, "cause", "fix")
+    signals = explained.groupBy(
+        "component", "slot", "source", F.coalesce("cause", "symptom").alias("cause")
+    ).agg(F.sum("observed").alias("observed"), F.min("fix").alias("fix"))
+    return materialize(signals).filter(present("slot") & (F.col("observed") > 0))

@@ -1,0 +1 @@
+"""Key versions, and what changing them does to logins."""

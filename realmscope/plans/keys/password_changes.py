@@ -1,0 +1,114 @@
+"""What a password change does to the hosts that still log in with the old key."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import holds, named, or_zero, present
+from realmscope.functions.protocol import is_failure, of_type
+from realmscope.functions.times import DAY, TICK
+from realmscope.operators.joins import attach
+from realmscope.operators.ordered import Following, Total, running, timeline
+from realmscope.operators.spans import join_points
+from realmscope.plans.views import CHANGE_PASSWORD, distinct_messages, key_changes
+from realmscope.sources.folders import output_folder
+from realmscope.sources.sinks import materialize, publish
+from realmscope.sources.tables import read_tables
+
+_COUNTS = ("failures_before", "failures_after", "hosts_hit", "hosts_recovered")
+
+
+class PasswordChanges:
+    """Password changes set against the refused logins within ``horizon`` of them.
+
+    Changes are never paired with failures, for a busy principal has many of both. Instead each
+    failure marks the range of change times for which it counts, and one sweep adds those up.
+    """
+
+    def __init__(self, admin_log: DataFrame, messages: DataFrame, horizon: timedelta = DAY):
+        self._horizon = F.lit(horizon)
+        self._changes = materialize(
+            key_changes(admin_log)
+            .filter(F.col("command") == CHANGE_PASSWORD)
+            .select("change_id", "principal", F.col("ts").alias("changed_at"))
+        )
+        client = ["principal", "host_id"]
+        replies = messages.filter(of_type("AS_REP") & present("principal"))
+        failures = running(
+            distinct_messages(replies.filter(is_failure()), *client, "ts"),
+            timeline(client, "ts", "message_id"),
+            next_failure_at=Following("ts"),
+        )
+        last_logins = (
+            replies.filter(~is_failure()).groupBy(*client).agg(F.max("ts").alias("last_login_at"))
+        )
+        # A host is counted through its last failure in the horizon. A failure is that last one
+        # for the changes whose horizon takes it in and ends before the host's next failure.
+        self._failures = materialize(
+            attach(failures, last_logins, client).select(
+                *client,
+                "ts",
+                (F.col("ts") - self._horizon).alias("counts_after"),
+                F.least("ts", F.col("next_failure_at") - self._horizon).alias("is_last_until"),
+                holds(F.col("last_login_at") > F.col("ts")).alias("recovered"),
+            )
+        )
+
+    def fallout(self) -> DataFrame:
+        """Per change: failures before and after it, the hosts hit and those that recovered."""
+
+        def step(at: Column, **amounts: Column | int) -> Column:
+            changes = {name: F.lit(amounts.get(name, 0)) for name in _COUNTS}
+            return F.struct(at.alias("changed_at"), *named(changes))
+
+        hit, recovered = present("host_id").cast("int"), F.col("recovered").cast("int")
+        steps = F.array(
+            step(F.col("counts_after"), failures_after=1, hosts_hit=hit, hosts_recovered=recovered),
+            step(F.col("is_last_until"), hosts_hit=-hit, hosts_recovered=-recovered),
+            step(F.col("ts"), failures_after=-1, failures_before=1),
+            step(F.col("ts") + self._horizon, failures_before=-1),
+        )
+        # The ranges exclude their start and include their end, so a change sorts before a step.
+        history = self._changes.withColumn("is_step", F.lit(False)).unionByName(
+            self._failures.select("principal", F.lit(True).alias("is_step"), F.inline(steps)),
+            allowMissingColumns=True,
+        )
+        in_order = timeline(["principal"], "changed_at", "is_step")
+        return (
+            running(history, in_order, **{name: Total(name) for name in _COUNTS})
+            .filter(~F.col("is_step"))
+            .select(*self._changes.columns, *(or_zero(name).alias(name) for name in _COUNTS))
+        )
+
+    def unrecovered_hosts(self) -> DataFrame:
+        """Per change, the hit hosts that have not logged in since, and their last failure."""
+        stuck = self._failures.filter(
+            present("host_id")
+            & ~F.col("recovered")
+            & (F.col("counts_after") < F.col("is_last_until"))
+        ).select(
+            "principal",
+            "host_id",
+            F.col("ts").alias("last_failure_at"),
+            (F.col("counts_after") + F.lit(TICK)).alias("start"),
+            F.col("is_last_until").alias("end"),
+        )
+        return join_points(stuck, self._changes, ["principal"], "changed_at").select(
+            *self._changes.columns, "host_id", "last_failure_at"
+        )
+
+
+def password_change_fallout(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Show how many logins failed after each password change, and how many hosts recovered.
+
+    Writes ``unrecovered_hosts``: those that still need a new keytab, per change.
+    """
+    out_dir = output_folder(spark, out_dir, "password_change_fallout")
+    changes = PasswordChanges(*read_tables(spark, data_dir, "kadmin_log", "auth_messages"))
+    publish(changes.unrecovered_hosts(), out_dir, "unrecovered_hosts")
+    return changes.fallout()

@@ -1,0 +1,122 @@
+"""The history of key versions, rebuilt from the administration log."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import first_fit, holds, or_zero, present
+from realmscope.functions.protocol import of_type
+from realmscope.functions.times import moment
+from realmscope.operators.asof import asof_join
+from realmscope.operators.joins import attach
+from realmscope.operators.ordered import Following, Greatest, Total, running, timeline
+from realmscope.plans.defaults import BACKUP_TIME
+from realmscope.plans.views import CREATE, DELETE, distinct_messages, key_changes, latest_scans
+from realmscope.sources.sinks import materialize
+from realmscope.sources.tables import read_table, read_tables
+
+
+def number_versions(admin_log: DataFrame) -> DataFrame:
+    """Every key change with its ``position`` in the principal's log, ``kvno`` and ``valid_to``.
+
+    The version is the distance from the creation that the change follows. It is null after a
+    deletion, and when the creation is not in the log.
+    """
+    in_order = timeline(["principal"], "ts", "change_id")
+    numbered = running(
+        key_changes(admin_log), in_order, position=Total(F.lit(1)), valid_to=Following("ts")
+    )
+    position, command = F.col("position"), F.col("command")
+    marked = running(
+        materialize(numbered),
+        in_order,
+        created=Greatest(F.when(command == CREATE, position)),
+        deleted=Greatest(F.when(command == DELETE, position)),
+    )
+    kvno = F.when(F.col("created") > or_zero("deleted"), position - F.col("created") + 1)
+    return marked.withColumn("kvno", kvno.cast("int")).drop("created", "deleted")
+
+
+def build_version_history(admin_log: DataFrame) -> DataFrame:
+    """One row per key version, valid until the principal's next change."""
+    return (
+        number_versions(admin_log)
+        .filter(F.col("command") != DELETE)
+        .withColumnRenamed("ts", "valid_from")
+        .select("change_id", "principal", "command", "kvno", "valid_from", "valid_to")
+    )
+
+
+def key_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the administration log into key versions with their validity ranges."""
+    return build_version_history(read_table(spark, data_dir, "kadmin_log"))
+
+
+def find_stale_logins(messages: DataFrame, admin_log: DataFrame) -> DataFrame:
+    """The login requests made with a replaced key, and the change that replaced it."""
+    history = materialize(number_versions(admin_log).drop("change_id", "valid_to"))
+    requests = distinct_messages(
+        messages.filter(of_type("AS_REQ") & present("principal") & (F.col("kvno") >= 1)),
+        "principal",
+        F.col("ts").alias("asked_at"),
+        F.col("kvno").alias("used_kvno"),
+    )
+    versions_behind = F.col("kvno") - F.col("used_kvno")
+    stale = (
+        asof_join(requests, history.drop("command"), ["principal"], "asked_at", "ts", "position")
+        .filter(versions_behind > 0)
+        .select(
+            "message_id",
+            "principal",
+            "used_kvno",
+            F.col("kvno").alias("current_kvno"),
+            (F.col("position") - versions_behind + 1).alias("position"),
+        )
+    )
+    return attach(stale, history, ["principal", "position"], "inner").select(
+        "message_id",
+        "principal",
+        "used_kvno",
+        "current_kvno",
+        F.col("ts").alias("replaced_at"),
+        F.col("command").alias("replaced_by"),
+    )
+
+
+def stale_key_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find login requests made with a key version that had already been replaced."""
+    return find_stale_logins(*read_tables(spark, data_dir, "auth_messages", "kadmin_log"))
+
+
+def assess_restore(
+    admin_log: DataFrame, scans: DataFrame, backup_at: datetime = BACKUP_TIME
+) -> DataFrame:
+    """Per principal changed since the backup: what a restore does to it and who holds its key."""
+    lost, order = F.col("ts") > moment(backup_at), F.struct("ts", "change_id")
+    alive = F.col("command") != DELETE
+    changed = (
+        key_changes(admin_log)
+        .groupBy("principal")
+        .agg(
+            F.count_if(lost).alias("lost_changes"),
+            holds(F.max_by(alive, F.when(~lost, order))).alias("in_backup"),
+            F.max_by(alive, order).alias("exists_now"),
+        )
+        .filter(F.col("lost_changes") > 0)
+    )
+    holders = latest_scans(scans).groupBy("principal").agg(F.count_distinct("host_id").alias("n"))
+    then, now = F.col("in_backup"), F.col("exists_now")
+    effect = first_fit([(then & now, "key_rolled_back"), (now, "lost"), (then, "revived")], "none")
+    return changed.join(holders, "principal", "left").select(
+        "principal", "lost_changes", effect.alias("effect"), or_zero("n").alias("hosts")
+    )
+
+
+def kdc_restore_impact(
+    spark: SparkSession, data_dir: str, backup_at: datetime = BACKUP_TIME
+) -> DataFrame:
+    """Show what restoring the KDC from a backup would undo, and how many hosts it would hit."""
+    return assess_restore(*read_tables(spark, data_dir, "kadmin_log", "keytab_scans"), backup_at)

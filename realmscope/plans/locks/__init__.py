@@ -1,0 +1 @@
+"""Table locks: contention, blame and deadlocks."""

@@ -1,0 +1,145 @@
+"""Lock contention over time: its peaks, and who caused the waiting."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import holds
+from realmscope.functions.times import SECOND, micros, moment
+from realmscope.operators.joins import attach
+from realmscope.operators.spans import concurrency, merge_spans, overlap_totals, overlapping_pairs
+from realmscope.plans.defaults import REPORT_TIME
+from realmscope.plans.locks.queues import QUEUE, in_queues
+from realmscope.sources.sinks import materialize
+from realmscope.sources.tables import read_table, read_tables
+
+
+def _phases(as_of: datetime) -> dict[str, tuple[Column, Column]]:
+    end = F.coalesce("released_at", moment(as_of))
+    return {
+        "present": (F.col("requested_at"), end),
+        "waiting": (F.col("requested_at"), F.least("acquired_at", end)),
+        "holding": (F.col("acquired_at"), end),
+    }
+
+
+def find_peaks(locks: DataFrame, as_of: datetime = REPORT_TIME) -> DataFrame:
+    """Per resource, the most requests present and the most waiting at any one instant."""
+    phases = _phases(as_of)
+    levels = concurrency(locks, ["resource"], {n: phases[n] for n in ("present", "waiting")})
+    return levels.groupBy("resource").agg(
+        F.sum("present_opened").alias("requests"),
+        F.max("present").alias("peak_present"),
+        F.min_by("at", F.struct(-F.col("present"), "at")).alias("peak_at"),
+        F.max("waiting").alias("peak_waiting"),
+    )
+
+
+def lock_peak_contention(
+    spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME
+) -> DataFrame:
+    """Find each resource's peak number of simultaneous lock requests and of waiters."""
+    return find_peaks(read_table(spark, data_dir, "lock_requests"), as_of)
+
+
+def _contended_spans(locks: DataFrame, as_of: datetime) -> DataFrame:
+    """The waits and holds of every queue in which both occur, within the time when both do."""
+    phases = [
+        F.struct(F.lit(name == "holding").alias("holding"), start.alias("start"), end.alias("end"))
+        for name, (start, end) in _phases(as_of).items()
+        if name != "present"
+    ]
+    start, end, holding = F.col("start"), F.col("end"), F.col("holding")
+    spans = in_queues(locks.select("*", F.inline(F.array(*phases))).filter(start < end), holding)
+    opposite = spans.groupBy(*QUEUE, (~holding).alias("holding")).agg(
+        F.min(start).alias("opposed_from"), F.max(end).alias("opposed_until")
+    )
+    return materialize(
+        attach(spans, opposite, [*QUEUE, "holding"], "inner")
+        .filter((start < F.col("opposed_until")) & (end > F.col("opposed_from")))
+        .select("lock_id", "run_id", *QUEUE, holding, start, end)
+    )
+
+
+def _time_blocked(spans: DataFrame) -> DataFrame:
+    """Per holder, the waiting during its holds: all of it, less its own."""
+    scoped = spans.withColumn("own", F.explode(F.lit([False, True]))).withColumn(
+        "owner", F.when(F.col("own"), F.col("run_id")).otherwise(0)
+    )
+    totals = overlap_totals(
+        scoped.filter("holding"), scoped.filter(~F.col("holding")), [*QUEUE, "own", "owner"]
+    )
+    return (
+        totals.groupBy("run_id", "resource")
+        .agg(F.sum(F.when(F.col("own"), -1).otherwise(1) * F.col("overlap_us")).alias("blocked_us"))
+        .filter(F.col("blocked_us") > 0)
+        .groupBy("run_id")
+        .agg(
+            F.count("*").alias("resources"),
+            (F.sum("blocked_us").cast("double") / micros(SECOND)).alias("blocked_seconds"),
+        )
+    )
+
+
+def _runs_blocked(spans: DataFrame) -> DataFrame:
+    """Per holder, the number of distinct other runs that waited during its holds.
+
+    On a hot resource nearly every holder blocks nearly every waiter, and listing those pairs is
+    out of the question. So a run's busiest hold only counts the runs that wait once in its queue.
+    Its other waiters are listed, and count if the busiest hold did not count them already.
+    """
+    side = [*QUEUE, "run_id", "holding"]
+    merged = materialize(merge_spans(spans, side, touching=True).drop("merged"))
+    held = merged.filter("holding")
+    waited = merged.filter(~F.col("holding"))
+    waited = attach(waited, waited.groupBy(side).agg((F.count("*") == 1).alias("once")), side)
+
+    hold = F.struct("overlaps", *QUEUE, "start", "end")
+    busiest = materialize(
+        overlap_totals(held, waited.filter("once"), QUEUE)
+        .groupBy("run_id")
+        .agg(F.max(hold).alias("hold"))
+        .select("run_id", "hold.*")
+    )
+    other_holds = held.join(busiest, ["run_id", *QUEUE, "start"], "left_anti")
+    listing = held.withColumn("once", F.lit(False)).unionByName(
+        other_holds.withColumn("once", F.lit(True))
+    )
+    # Each holder is listed with itself, so that it is counted exactly once and can be taken off.
+    listed = (
+        overlapping_pairs(listing, waited, [*QUEUE, "once"], "run_id")
+        .union(busiest.select("run_id", "run_id"))
+        .toDF("run_id", "waiter")
+        .distinct()
+    )
+    only_waits = waited.filter("once").select(
+        *QUEUE, F.col("run_id").alias("waiter"), F.struct("start", "end").alias("wait")
+    )
+    counted = holds((F.col("wait.start") < F.col("end")) & (F.col("start") < F.col("wait.end")))
+    return (
+        attach(attach(listed, busiest, "run_id"), only_waits, [*QUEUE, "waiter"])
+        .groupBy("run_id")
+        .agg((F.max("overlaps") + F.count_if(~counted) - 1).alias("blocked_runs"))
+    )
+
+
+def blame_holders(locks: DataFrame, runs: DataFrame, as_of: datetime = REPORT_TIME) -> DataFrame:
+    """Per run that blocked others: how many, on how many resources and for how long in all.
+
+    Simultaneous holders are each charged in full, since each alone would have caused the wait.
+    """
+    spans = _contended_spans(locks, as_of)
+    return (
+        _time_blocked(spans)
+        .join(_runs_blocked(spans), "run_id")
+        .join(runs, "run_id", "left")
+        .select("run_id", "engine", "principal", "blocked_runs", "resources", "blocked_seconds")
+    )
+
+
+def lock_wait_blame(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
+    """Attribute the time spent waiting for locks to the runs that held them."""
+    return blame_holders(*read_tables(spark, data_dir, "lock_requests", "job_runs"), as_of)

@@ -1,0 +1,23 @@
+"""Which lock requests stand in each other's way."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+QUEUE = ("resource", "held_exclusively")
+
+
+def in_queues(locks: DataFrame, holding: Column) -> DataFrame:
+    """Put locks in the queues in which every waiter conflicts with every holder.
+
+    A resource has two. Behind its exclusive holders stand all waiters; behind its shared holders
+    only those that want it exclusively. Adds ``holding`` and ``held_exclusively``.
+    """
+    exclusive = F.col("lock_mode") == "EXCLUSIVE"
+    queues = (
+        F.when(F.col("holding"), F.array(exclusive))
+        .when(exclusive, F.lit([True, False]))
+        .otherwise(F.lit([True]))
+    )
+    return locks.withColumn("holding", holding).withColumn("held_exclusively", F.explode(queues))

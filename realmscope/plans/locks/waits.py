@@ -1,0 +1,126 @@
+"""Who waits for whom among the locks that are still open."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import holds, or_zero, present
+from realmscope.operators.joins import attach
+from realmscope.operators.paths import HUB_DEGREE, cycles, reach_profile
+from realmscope.operators.ranking import top_per_group
+from realmscope.plans.locks.queues import QUEUE, in_queues
+from realmscope.sources.sinks import materialize
+from realmscope.sources.tables import read_table
+
+NARROW_QUEUE = 4
+
+
+def _run_of(node: str) -> Column:
+    """The run that a node stands for; null for a queue, whose name is never a number."""
+    return F.col(node).try_cast("long")
+
+
+class WaitGraph:
+    """The wait-for graph of the open locks, of a size linear in their number.
+
+    Linking every waiter of a queue to every holder would be quadratic. That is done only where
+    one side has at most ``narrow`` runs. A wider queue becomes a node itself: a waiter reaches it
+    at the cost of one wait, and it reaches its holders at no cost.
+    """
+
+    def __init__(self, locks: DataFrame, narrow: int = NARROW_QUEUE, hub_degree: int = HUB_DEGREE):
+        self._hub_degree = hub_degree
+        open_locks = locks.filter(F.col("released_at").isNull())
+        self._members = materialize(
+            in_queues(open_locks, holding=present("acquired_at"))
+            .groupBy(F.concat_ws(":", *QUEUE).alias("queue"), "run_id")
+            .agg(F.bool_or("holding").alias("holds"), F.bool_or(~F.col("holding")).alias("waits"))
+        )
+        self.edges = materialize(self._link(narrow))
+
+    def _link(self, narrow: int) -> DataFrame:
+        run, queue = F.col("run_id").cast("string"), F.col("queue")
+        # Through a queue node, a run that holds and waits would seem to wait for itself. One such
+        # run per queue is linked directly; any others are truly in a deadlock with that one.
+        queues = self._members.groupBy("queue").agg(
+            (F.least(F.count_if("holds"), F.count_if("waits")) > narrow).alias("wide"),
+            F.min(F.when(F.col("holds") & F.col("waits"), F.col("run_id"))).alias("upgrader"),
+        )
+        members = attach(self._members, queues, "queue")
+        via_node = F.col("wide") & ~holds(F.col("run_id") == F.col("upgrader"))
+        waiters, holders = members.filter("waits"), members.filter("holds")
+        direct = attach(
+            waiters.filter(~via_node).select(queue, run.alias("src")),
+            self._members.filter("holds").select(queue, run.alias("dst")),
+            "queue",
+            "inner",
+        )
+        return (
+            direct.filter(F.col("src") != F.col("dst"))
+            .select("src", "dst", F.lit(1).alias("cost"))
+            .distinct()
+            .union(waiters.filter(via_node).select(run, queue, F.lit(1)))
+            .union(holders.filter("wide").select(queue, run, F.lit(0)))
+        )
+
+    def lowest_blockers(self) -> DataFrame:
+        """For each waiting ``run_id``, the lowest other run that it waits for."""
+        holders = self._members.filter("holds").select("queue", F.col("run_id").alias("holder"))
+        lowest_two = top_per_group(holders, ["queue"], ["holder"], 2, "place")
+        return (
+            attach(self._members.filter("waits"), lowest_two, "queue", "inner")
+            .filter(F.col("holder") != F.col("run_id"))
+            .groupBy("run_id")
+            .agg(F.min("holder").alias("blocker_run_id"))
+        )
+
+    def roots(self) -> DataFrame:
+        """Each ``run_id`` that others wait for and that waits for none."""
+        awaited = self.edges.select(_run_of("dst").alias("run_id")).filter(present("run_id"))
+        waiting = self.edges.select(_run_of("src").alias("run_id"))
+        return awaited.distinct().join(waiting.distinct(), "run_id", "left_anti")
+
+    def waiters_behind(self, runs: DataFrame, max_waits: int | None = None) -> DataFrame:
+        """For those of ``runs`` with waiters: how many wait directly, in all, and how far back."""
+        profile = reach_profile(
+            runs.select(F.col("run_id").cast("string").alias("source")),
+            self.edges.toDF("dst", "src", "cost"),
+            counted=present(_run_of("node")),
+            max_cost=max_waits,
+            hub_degree=self._hub_degree,
+        )
+        waits, waiters = F.col("cost"), F.col("nodes")
+        return (
+            profile.filter(waits > 0)
+            .groupBy(_run_of("source").alias("run_id"))
+            .agg(
+                or_zero(F.sum(F.when(waits == 1, waiters))).alias("direct_waiters"),
+                F.sum(waiters).alias("all_waiters"),
+                F.max(waits).cast("int").alias("depth"),
+            )
+        )
+
+    def deadlocks(self) -> DataFrame:
+        """Each run that waits for itself through others, with the deadlock that it is part of."""
+        caught = materialize(
+            cycles(self.edges).withColumn("run_id", _run_of("node")).filter(present("run_id"))
+        )
+        groups = caught.groupBy("component").agg(
+            F.min("run_id").alias("deadlock_id"), F.count("*").alias("deadlock_size")
+        )
+        length = F.greatest("cost", F.lit(2)).cast("int")
+        return attach(caught, groups, "component").select(
+            "run_id", length.alias("cycle_length"), "deadlock_id", "deadlock_size"
+        )
+
+
+def deadlock_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the runs caught in deadlocks and group those that block one another."""
+    return WaitGraph(read_table(spark, data_dir, "lock_requests")).deadlocks()
+
+
+def lock_root_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the runs at the head of lock queues, and how many others are stuck behind each."""
+    graph = WaitGraph(read_table(spark, data_dir, "lock_requests"))
+    return graph.waiters_behind(graph.roots())

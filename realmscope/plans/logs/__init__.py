@@ -1,0 +1 @@
+"""Collected log files: loading, classifying, and reports on single layouts."""

@@ -1,0 +1,85 @@
+"""Reports on the access logs of the KDC and of web consoles."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import or_zero, present
+from realmscope.functions.layouts import KDC, WEB, iso_time, web_time
+from realmscope.functions.times import day_of
+from realmscope.operators.asof import asof_join
+from realmscope.plans.views import distinct_lines
+from realmscope.sources.sinks import materialize
+from realmscope.sources.tables import read_table
+
+NEGOTIATION_TIME = timedelta(seconds=10)
+
+
+def summarise_kdc_log(logs: DataFrame) -> DataFrame:
+    """Per day and client address: requests, logins, refusals, clients and the usual refusal."""
+    lines = distinct_lines(
+        logs.filter(KDC.matches()),
+        *(KDC.field(name).alias(name) for name in KDC.fields if name != "service"),
+    )
+    dated = lines.withColumn("day", day_of(iso_time("time"))).filter(present("day"))
+    address = ["day", "client_ip"]
+    # One pass counts by client and by outcome; in each row the other of the two is null.
+    counts = dated.groupingSets(
+        [[*address, "client"], [*address, "outcome"]], *address, "client", "outcome"
+    ).agg(F.count("*").alias("lines"), F.count_if(F.col("request") == "AS_REQ").alias("logins"))
+
+    lines_counted, refusal = F.col("lines"), F.col("outcome") != "ISSUE"
+    return counts.groupBy(*address).agg(
+        F.sum(F.when(present("outcome"), lines_counted)).alias("requests"),
+        F.sum(F.when(present("outcome"), F.col("logins"))).alias("logins"),
+        or_zero(F.sum(F.when(refusal, lines_counted))).alias("refused"),
+        F.count("client").alias("clients"),
+        F.min(F.when(refusal, F.struct(-lines_counted, "outcome")))["outcome"].alias("top_refusal"),
+    )
+
+
+def kdc_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise the KDC's text log per day and client address."""
+    return summarise_kdc_log(read_table(spark, data_dir, "raw_logs"))
+
+
+def find_unresolved_challenges(logs: DataFrame, within: timedelta = NEGOTIATION_TIME) -> DataFrame:
+    """Per console host and client, the 401 answers and those that no success followed.
+
+    SPNEGO always begins with a 401, so one is only a fault when the same client does not get the
+    same page ``within`` moments afterwards.
+    """
+    fields = (WEB.field(name).alias(name) for name in ("client_ip", "page", "time", "status"))
+    status = F.col("status").try_cast("int")
+    page = ["host_id", "client_ip", "page"]
+    seconds = materialize(
+        distinct_lines(logs.filter(WEB.matches()), "host_id", *fields)
+        .groupBy(*page, web_time("time").alias("at"))
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if(status == 401).alias("challenges"),
+            F.bool_or(status < 400).alias("served"),
+        )
+    ).filter(present("at"))
+    served = seconds.filter("served").select(*page, F.col("at").alias("served_at"))
+
+    stuck = (F.col("challenges") > 0) & F.col("served_at").isNull()
+    return (
+        asof_join(seconds, served, page, "at", "served_at", forward=True, within=within)
+        .groupBy("host_id", "client_ip")
+        .agg(
+            F.sum("requests").alias("requests"),
+            F.sum("challenges").alias("challenges"),
+            or_zero(F.sum(F.when(stuck, F.col("challenges")))).alias("unresolved"),
+            F.max(F.when(stuck, F.col("at"))).alias("last_unresolved_at"),
+        )
+        .filter(F.col("challenges") > 0)
+    )
+
+
+def web_401_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell normal browser negotiation from clients that are stuck on status 401."""
+    return find_unresolved_challenges(read_table(spark, data_dir, "raw_logs"))

@@ -1,0 +1,149 @@
+"""Sorting warning and error lines into problem classes, and looking after the rules that do it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import present
+from realmscope.functions.layouts import PROBLEM_LEVELS, SERVICE, mentioned_code
+from realmscope.functions.masking import masked
+from realmscope.operators.joins import attach
+from realmscope.operators.rules import PatternRules, coverage, overlaps
+from realmscope.operators.templates import mine_templates, shape_of, template_regex
+from realmscope.plans.views import distinct_lines, service_lines, with_dictionary
+from realmscope.sources.folders import output_folder
+from realmscope.sources.sinks import materialize, publish
+from realmscope.sources.tables import read_tables
+
+UNCLASSIFIED = "unclassified"
+
+
+def pattern_rules(rules: DataFrame) -> PatternRules:
+    """The log patterns of the rule table, checked and in order of precedence."""
+    patterns = rules.filter(F.col("rule_kind") == "pattern")
+    return PatternRules(patterns.select("rule_id", "priority", "problem_class", "regex"))
+
+
+def problem_lines(logs: DataFrame, *columns: str) -> DataFrame:
+    """The warning and error lines, once each, with their ``message``."""
+    message = SERVICE.field("message").alias("message")
+    return distinct_lines(service_lines(logs, PROBLEM_LEVELS), *columns, message)
+
+
+def _classes(patterns: PatternRules, rule: str, problem_class: str) -> DataFrame:
+    return F.broadcast(patterns.table.select("rule_id", "problem_class").toDF(rule, problem_class))
+
+
+def classify_lines(logs: DataFrame, rules: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Each problem line with its winning rule and the dictionary's word on its error code."""
+    patterns = pattern_rules(rules)
+    matched = (
+        problem_lines(logs)
+        .withColumn("matches", patterns.matches("message"))
+        .withColumns({"rule_id": F.get("matches", 0), "code": mentioned_code("message")})
+        .join(_classes(patterns, "rule_id", "problem_class"), "rule_id", "left")
+    )
+    return with_dictionary(matched, dictionary, "cause", "fix").select(
+        "line_id",
+        "rule_id",
+        F.coalesce("problem_class", F.lit(UNCLASSIFIED)).alias("problem_class"),
+        F.size("matches").cast("long").alias("rules_matched"),
+        F.col("code").alias("error_code"),
+        present("cause").alias("code_known"),
+        "cause",
+        "fix",
+        "message",
+    )
+
+
+def publish_classified(
+    logs: DataFrame, rules: DataFrame, dictionary: DataFrame, out_dir: str
+) -> DataFrame:
+    """Write ``classified`` by problem class, and the lines that no rule claims to ``review``."""
+    lines = classify_lines(logs, rules, dictionary)
+    to_review = F.col("rule_id").isNull()
+    lines = lines.withColumn("message", F.when(to_review, masked("message")))
+    stored = publish(lines, out_dir, "classified", split_by=["problem_class"])
+    publish(stored.filter(to_review).select("line_id", "error_code", "message"), out_dir, "review")
+    # A folder name cannot tell an empty class from a missing one, and none is missing.
+    return stored.fillna({"problem_class": ""}).drop("message")
+
+
+def error_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Classify warning and error lines by ordered patterns and attach each code's cause and fix."""
+    tables = read_tables(spark, data_dir, "raw_logs", "triage_rules", "error_dictionary")
+    return publish_classified(*tables, output_folder(spark, out_dir, "error_classifier"))
+
+
+def _matches(logs: DataFrame, patterns: PatternRules) -> DataFrame:
+    return problem_lines(logs).select(patterns.matches("message").alias("matches"))
+
+
+def measure_rule_coverage(logs: DataFrame, rules: DataFrame) -> DataFrame:
+    """A rule that matched nothing is dead; one that matched but never won is shadowed."""
+    patterns = pattern_rules(rules)
+    return coverage(_matches(logs, patterns), patterns)
+
+
+def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the lines each rule matches, matches alone and wins, and those that none matches."""
+    return measure_rule_coverage(*read_tables(spark, data_dir, "raw_logs", "triage_rules"))
+
+
+def find_rule_overlaps(logs: DataFrame, rules: DataFrame) -> DataFrame:
+    """Where overlapping rules differ in class, only their priority decides a line's class."""
+    patterns = pattern_rules(rules)
+    return (
+        overlaps(_matches(logs, patterns))
+        .join(_classes(patterns, "rule_a", "class_a"), "rule_a")
+        .join(_classes(patterns, "rule_b", "class_b"), "rule_b")
+        .select(
+            "rule_a",
+            "rule_b",
+            F.col("shared").alias("shared_lines"),
+            "overlap",
+            (F.col("class_a") == F.col("class_b")).alias("same_class"),
+        )
+    )
+
+
+def rule_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the pairs of rules that claim the same lines, and whether they agree on the class."""
+    return find_rule_overlaps(*read_tables(spark, data_dir, "raw_logs", "triage_rules"))
+
+
+def propose_rules(logs: DataFrame, rules: DataFrame) -> DataFrame:
+    """One row per template of the unclassified lines, with its reach and a regex to adopt.
+
+    Every such line counts for exactly one template. Secrets are masked before anything else, so
+    that neither templates nor examples show them.
+    """
+    unclaimed = problem_lines(logs, "host_id", "component", "received_at").withColumn(
+        "rule_id", pattern_rules(rules).first_match("message", "rule_id")
+    )
+    lines = materialize(
+        unclaimed.filter(F.col("rule_id").isNull())
+        .drop("rule_id")
+        .withColumn("message", masked("message"))
+        .withColumn("shape", shape_of(F.regexp_replace("message", r"\[(SECRET|EMAIL)\]", "@")))
+    )
+    return (
+        attach(lines, mine_templates(lines), "shape")
+        .groupBy("template")
+        .agg(
+            F.count("*").alias("lines"),
+            F.count_distinct("host_id").alias("hosts"),
+            F.count_distinct("component").alias("components"),
+            F.min("received_at").alias("first_received_at"),
+            F.max("received_at").alias("last_received_at"),
+            F.min("line_id").alias("example_line_id"),
+            F.min_by("message", "line_id").alias("example"),
+        )
+        .withColumn("suggested_regex", template_regex("template"))
+    )
+
+
+def log_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the message templates that no rule matches yet, as candidates for new rules."""
+    return propose_rules(*read_tables(spark, data_dir, "raw_logs", "triage_rules"))

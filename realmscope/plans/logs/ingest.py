@@ -1,0 +1,100 @@
+"""Loading collected log lines into a typed, dated table."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import first_fit, holds, named, present
+from realmscope.functions.layouts import EXCEPTION, FRAME, KDC, SERVICE, WEB, iso_time, web_time
+from realmscope.functions.times import day_of
+from realmscope.sources.folders import output_folder
+from realmscope.sources.sinks import append_unseen, materialize
+from realmscope.sources.tables import read_files
+
+LAYOUTS = {"service": SERVICE, "kdc": KDC, "web": WEB}
+
+_ORIGIN = ("line_id", "host_id", "component", "file_path", "line_no", "received_at")
+_FIELDS = ("layout", "logged_at", "level", "message", "client_ip", "principal", "outcome")
+
+
+def _by_layout(**values: Column) -> Column:
+    return first_fit((F.col("layout") == name, value) for name, value in values.items())
+
+
+def parse_lines(logs: DataFrame) -> DataFrame:
+    """Add each line's ``status`` and, if it is ``parsed``, its layout and typed fields.
+
+    A line parses when it is in a known layout and its time exists. Any other line is ``blank``,
+    the ``continuation`` of a stack trace, or ``quarantined``.
+    """
+    layout = first_fit((known.matches(), name) for name, known in LAYOUTS.items())
+    time_text = _by_layout(**{name: known.field("time") for name, known in LAYOUTS.items()})
+    logged_at = F.when(F.col("layout") == "web", web_time("_time")).otherwise(iso_time("_time"))
+    status = first_fit(
+        [
+            (present("logged_at"), "parsed"),
+            (~holds(F.col("line_text").rlike(r"[^ \t]")), "blank"),
+            (FRAME.matches() | EXCEPTION.matches(), "continuation"),
+        ],
+        "quarantined",
+    )
+    fields = {
+        "status": status,
+        "level": _by_layout(service=SERVICE.field("level")),
+        "message": _by_layout(service=SERVICE.field("message")),
+        "client_ip": _by_layout(kdc=KDC.field("client_ip"), web=WEB.field("client_ip")),
+        "principal": _by_layout(
+            kdc=KDC.field("client"), web=F.nullif(WEB.field("user"), F.lit("-"))
+        ),
+        "outcome": _by_layout(kdc=KDC.field("outcome"), web=WEB.field("status")),
+    }
+    return (
+        logs.withColumn("layout", layout)
+        .withColumn("_time", time_text)
+        .withColumn("logged_at", logged_at)
+        .withColumn("layout", F.when(present("logged_at"), F.col("layout")))
+        .select("*", *named(fields))
+        .drop("_time")
+    )
+
+
+def ingest_logs(
+    spark: SparkSession, in_dir: str, out_dir: str, file_format: str = "parquet"
+) -> DataFrame:
+    """Load the log files in ``in_dir`` and return every line that ``out_dir`` then holds.
+
+    Writes ``parsed`` by day and component, and by day of arrival ``quarantine`` and ``unparsed``
+    (blank and continuation lines), both with the text. Lines already stored are skipped, so files
+    can be loaded again or in overlapping sets.
+    """
+    logs = read_files(spark, in_dir, "raw_logs", file_format).distinct()
+    status = F.col("status")
+    lines = materialize(
+        parse_lines(logs).withColumns(
+            {
+                "day": day_of(F.coalesce("logged_at", "received_at")),
+                "line_text": F.when(status != "parsed", F.col("line_text")),
+            }
+        )
+    )
+
+    def store(name: str, chosen: Column, columns: tuple[str, ...], *split_by: str) -> DataFrame:
+        rows = lines.filter(chosen).select(*_ORIGIN, "day", "status", *columns)
+        return append_unseen(rows, out_dir, name, "line_id", "day", split_by)
+
+    tables = [
+        store("parsed", status == "parsed", _FIELDS, "component"),
+        store("quarantine", status == "quarantined", ("line_text",)),
+        store("unparsed", status.isin("blank", "continuation"), ("line_text",)),
+    ]
+    stored = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+    return stored.select("line_id", "status", *_FIELDS)
+
+
+def log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse collected log lines into a dated table, quarantining what cannot be read."""
+    out_dir = output_folder(spark, out_dir, "log_ingest")
+    return ingest_logs(spark, f"{data_dir}/raw_logs.parquet", out_dir)

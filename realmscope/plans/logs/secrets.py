@@ -1,0 +1,36 @@
+"""Keeping credentials and mail addresses out of logs that get passed around."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from realmscope.functions.masking import email_count, masked, secret_count
+from realmscope.sources.folders import output_folder
+from realmscope.sources.sinks import publish
+from realmscope.sources.tables import read_table
+
+
+def mask_lines(logs: DataFrame) -> DataFrame:
+    """Every line once, with ``masked_text`` in place of its text and counts of what was masked."""
+    # Nearly all lines come out unchanged, and those need not be searched again to be counted.
+    changed = F.col("masked_text") != F.col("line_text")
+    return (
+        logs.distinct()
+        .withColumn("masked_text", masked("line_text"))
+        .withColumn("secrets", F.when(changed, secret_count("line_text")).otherwise(0))
+        .withColumn("emails", F.when(changed, email_count("line_text")).otherwise(0))
+        .drop("line_text")
+    )
+
+
+def log_secret_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """List the lines that leak credentials or mail addresses, without showing either.
+
+    Writes ``masked_logs``, a copy of all lines that is safe to attach to a case.
+    """
+    out_dir = output_folder(spark, out_dir, "log_secret_scan")
+    copy = publish(mask_lines(read_table(spark, data_dir, "raw_logs")), out_dir, "masked_logs")
+    return copy.filter((F.col("secrets") > 0) | (F.col("emails") > 0)).select(
+        "line_id", "host_id", "file_path", "secrets", "emails", "masked_text"
+    )

@@ -1,0 +1,59 @@
+"""Putting multi-line log records together again."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import holds, present
+from realmscope.functions.layouts import EXCEPTION, FRAME, SERVICE
+from realmscope.operators.ordered import Ordering, segments
+from realmscope.plans.views import distinct_lines
+from realmscope.sources.tables import read_table
+
+SLICE_LINES = 100_000
+
+
+def assemble_stack_traces(logs: DataFrame, slice_lines: int = SLICE_LINES) -> DataFrame:
+    """One row per log record that has a stack trace, with its outermost and innermost exception.
+
+    A record runs from a service line up to the next one in the same file. Lines are reduced to
+    what kind they are before the shuffle, and a long file is worked on in slices.
+    """
+    lines = distinct_lines(
+        logs,
+        "host_id",
+        "file_path",
+        "line_no",
+        SERVICE.field_or_null("level").alias("level"),
+        holds(FRAME.matches()).alias("is_frame"),
+        EXCEPTION.field_or_null("class").alias("exception"),
+    )
+    in_file = Ordering(
+        ["host_id", "file_path"], ["line_no", "line_id"], F.floor(F.col("line_no") / slice_lines)
+    )
+    thrown = F.when(present("exception"), F.struct("line_no", "line_id", "exception"))
+    records = segments(
+        lines,
+        in_file,
+        opens=present("level"),
+        measures={
+            "opener": (F.min, F.when(present("level"), F.struct("line_id", "level"))),
+            "line_count": (F.sum, F.lit(1)),
+            "frames": (F.sum, F.col("is_frame").cast("int")),
+            "top": (F.min, thrown),
+            "root": (F.max, thrown),
+        },
+    )
+    return records.filter(present("opener") & ((F.col("frames") > 0) | present("top"))).select(
+        "opener.*",
+        "line_count",
+        "frames",
+        F.col("top.exception").alias("top_exception"),
+        F.col("root.exception").alias("root_exception"),
+    )
+
+
+def stack_trace_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the root exception of every stack trace in the logs."""
+    return assemble_stack_traces(read_table(spark, data_dir, "raw_logs"))

@@ -1,0 +1 @@
+"""Monitored processes: availability, threads and memory."""

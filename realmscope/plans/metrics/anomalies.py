@@ -1,0 +1,56 @@
+"""Readings over a fixed limit, or far from a process's own usual level."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from realmscope.functions.times import slot_of
+from realmscope.operators.quantiles import with_median_and_mad
+from realmscope.operators.slots import consecutive_runs
+from realmscope.plans.metrics.readings import PROCESS, SCRAPE_INTERVAL, is_finite, is_metric
+from realmscope.sources.tables import read_table
+
+
+def find_breaches(
+    samples: DataFrame, metric: str = "threads", limit: float = 500, min_slots: int = 3
+) -> DataFrame:
+    """The runs of at least ``min_slots`` adjacent scrape slots with a reading over the limit."""
+    # Readings within the limit can neither breach nor be a peak, so they are not even shuffled.
+    breaching = (
+        samples.filter(is_metric(metric) & (F.col("reading") > limit))
+        .groupBy(*PROCESS, slot_of("ts", SCRAPE_INTERVAL).alias("slot"))
+        .agg(F.max("reading").alias("peak"))
+    )
+    return consecutive_runs(breaching, PROCESS, SCRAPE_INTERVAL, min_slots, peak=F.max("peak"))
+
+
+def thread_breach_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find processes whose thread count stayed over the limit for three readings or more."""
+    return find_breaches(read_table(spark, data_dir, "metric_samples"))
+
+
+def find_outliers(samples: DataFrame, max_mads: float = 6, min_readings: int = 12) -> DataFrame:
+    """The readings more than ``max_mads`` median absolute deviations from their series' median.
+
+    Unlike a mean and a standard deviation, these two are not moved by the outliers themselves.
+    """
+    series = [*PROCESS, "metric"]
+    usable = samples.filter((F.col("metric") != "up") & is_finite())
+    readings = usable.groupBy(*series, "ts").agg(F.max("reading").alias("reading"))
+    distance, mad = F.col("reading") - F.col("median"), F.col("mad")
+    return (
+        with_median_and_mad(readings, series, "reading", sized_by=usable)
+        .filter((F.col("size") >= min_readings) & (mad > 0) & (F.abs(distance) > max_mads * mad))
+        .select(
+            *readings.columns,
+            F.col("median").alias("series_median"),
+            mad.alias("series_mad"),
+            (distance / mad).alias("deviation"),
+        )
+    )
+
+
+def metric_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag readings that lie far from their own process's usual level."""
+    return find_outliers(read_table(spark, data_dir, "metric_samples"))

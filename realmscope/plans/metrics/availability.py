@@ -1,0 +1,62 @@
+"""When processes were down or silent."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from realmscope.functions.times import elapsed, slot_of
+from realmscope.operators.joins import attach
+from realmscope.operators.ordered import segments, timeline
+from realmscope.operators.slots import missing_runs
+from realmscope.plans.metrics.readings import PROCESS, SCRAPE_INTERVAL, is_probe
+from realmscope.sources.sinks import materialize
+from realmscope.sources.tables import read_table
+
+
+def find_scrape_gaps(samples: DataFrame, interval: timedelta = SCRAPE_INTERVAL) -> DataFrame:
+    """The runs of slots without any row, from a process's first row to the table's last.
+
+    Gaps are read off between the slots that have rows, so a long silence costs nothing extra.
+    """
+    last_slot = samples.agg(slot_of(F.max("ts"), interval)).scalar()
+    slots = samples.select(*PROCESS, slot_of("ts", interval).alias("slot")).distinct()
+    return missing_runs(slots, PROCESS, interval, last_slot)
+
+
+def scrape_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stretches in which a monitored process sent no data at all."""
+    return find_scrape_gaps(read_table(spark, data_dir, "metric_samples"))
+
+
+def find_outages(samples: DataFrame) -> DataFrame:
+    """Each run of failed probes with its recovery, and its component's mean time to recover."""
+    down = F.col("down")
+    probes = (
+        samples.filter(is_probe(0, 1))
+        .groupBy(*PROCESS, "ts")
+        .agg(F.bool_or(is_probe(0)).alias("down"))
+    )
+    # Read backwards in time, a good probe is followed by the failed ones that it put an end to.
+    stretches = segments(
+        probes,
+        timeline(PROCESS, "ts", descending=True),
+        opens=~down,
+        measures={
+            "started_at": (F.min, "ts"),
+            "down_probes": (F.sum, down.cast("int")),
+            "recovered_at": (F.max, F.when(~down, F.col("ts"))),
+        },
+    )
+    outages = materialize(stretches.filter(F.col("down_probes") > 0)).withColumn(
+        "duration_s", elapsed("started_at", "recovered_at")
+    )
+    recovery = outages.groupBy("component").agg(F.avg("duration_s").alias("component_mttr_s"))
+    return attach(outages, recovery, "component").select(*outages.columns, "component_mttr_s")
+
+
+def service_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each process's outages, and each component's mean time to recover."""
+    return find_outages(read_table(spark, data_dir, "metric_samples"))

@@ -1,0 +1,96 @@
+"""Memory trouble in Java processes: slow leaks, and what happens when the heap runs out."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import first_fit, holds, present
+from realmscope.functions.layouts import SERVICE, iso_time
+from realmscope.functions.times import HOUR, TICK
+from realmscope.operators.joins import attach
+from realmscope.operators.scoring import linear_trend
+from realmscope.operators.spans import totals_within
+from realmscope.plans.metrics.readings import PROCESS, is_metric, is_probe
+from realmscope.plans.views import distinct_lines
+from realmscope.sources.sinks import materialize
+from realmscope.sources.tables import read_table, read_tables
+
+OUT_OF_MEMORY = "OutOfMemoryError"
+
+
+def fit_offheap_trend(samples: DataFrame, min_slope: float = 5, min_r2: float = 0.8) -> DataFrame:
+    """Per process, the growth of resident memory minus heap; a leak is both steep and steady."""
+    resident, heap = (F.max(F.when(is_metric(m), F.col("reading"))) for m in ("rss_mb", "heap_mb"))
+    points = (
+        samples.filter(is_metric("rss_mb", "heap_mb"))
+        .groupBy(*PROCESS, "ts")
+        .agg((resident - heap).alias("off_heap"))
+        .filter(present("off_heap"))
+    )
+    origin = samples.agg(F.max("ts")).scalar()
+    return (
+        linear_trend(points, PROCESS, "ts", "off_heap", origin, per=HOUR)
+        .withColumn("leaking", holds((F.col("slope") > min_slope) & (F.col("r2") > min_r2)))
+        .withColumnRenamed("slope", "slope_mb_per_hour")
+    )
+
+
+def offheap_leak_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag processes whose memory outside the heap grows steadily."""
+    return fit_offheap_trend(read_table(spark, data_dir, "metric_samples"))
+
+
+def judge_memory_errors(
+    logs: DataFrame, samples: DataFrame, watch_for: timedelta = timedelta(minutes=30)
+) -> DataFrame:
+    """What became of a process in the time after each out-of-memory error that it logged.
+
+    ``hung`` is the dangerous verdict: the port is dead but the process still holds memory, so
+    nothing restarts it.
+    """
+    mentions = logs.filter(F.col("line_text").contains(OUT_OF_MEMORY))
+    errors = materialize(
+        distinct_lines(
+            mentions.filter(SERVICE.field("message").contains(OUT_OF_MEMORY)),
+            *PROCESS,
+            iso_time(SERVICE.field("time")).alias("logged_at"),
+        )
+    ).filter(present("logged_at"))
+    watched = attach(
+        samples.filter(is_metric("up", "rss_mb")),
+        errors.select(*PROCESS).distinct(),
+        PROCESS,
+        "left_semi",
+    )
+    scrapes = watched.groupBy(*PROCESS, "ts").agg(
+        F.bool_or(is_probe(0)).alias("down"),
+        F.bool_or(is_probe(1)).alias("up"),
+        F.bool_or(is_metric("rss_mb")).alias("resident"),
+    )
+    logged_at = F.col("logged_at")
+    counted = totals_within(
+        errors.withColumns({"start": logged_at + F.lit(TICK), "end": logged_at + F.lit(watch_for)}),
+        scrapes,
+        PROCESS,
+        "ts",
+        down_probes=F.col("down"),
+        alive_probes=F.col("down") & F.col("resident"),
+        up_probes=F.col("up"),
+    )
+    verdict = first_fit(
+        [
+            (F.col("alive_probes") > 0, "hung"),
+            (F.col("down_probes") > 0, "exited"),
+            (F.col("up_probes") > 0, "survived"),
+        ],
+        "unobserved",
+    )
+    return counted.select(*errors.columns, "down_probes", "alive_probes", verdict.alias("verdict"))
+
+
+def oom_hang_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell whether a process that ran out of memory survived, exited or hung."""
+    return judge_memory_errors(*read_tables(spark, data_dir, "raw_logs", "metric_samples"))

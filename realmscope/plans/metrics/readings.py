@@ -1,0 +1,26 @@
+"""What all reports on monitored processes agree on."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+PROCESS = ("host_id", "component")
+SCRAPE_INTERVAL = timedelta(minutes=15)
+
+
+def is_finite() -> Column:
+    """Readings that are not null, NaN or infinite; Spark sorts NaN above infinity."""
+    return F.abs("reading") < float("inf")
+
+
+def is_metric(*names: str) -> Column:
+    """Finite readings of the named metrics."""
+    return F.col("metric").isin(*names) & is_finite()
+
+
+def is_probe(*answers: int) -> Column:
+    """Probes of the process's port that gave one of the answers: 1 is up and 0 is down."""
+    return (F.col("metric") == "up") & F.col("reading").isin(*map(float, answers))

@@ -1,0 +1 @@
+"""Comparing copies: the two KDC databases, and the trail across systems."""

@@ -1,0 +1,92 @@
+"""Finding where copies disagree."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from realmscope.functions.protocol import PRIMARY_KDC, STANDBY_KDC
+from realmscope.functions.times import day_of, epoch_micros
+from realmscope.operators.compare import bucket_diff, fingerprint, keyed_diff, multiset_diff
+from realmscope.operators.joins import attach
+from realmscope.operators.ranking import top_per_group
+from realmscope.plans.views import kdc_entries
+from realmscope.sources.tables import read_table
+
+
+def diff_databases(dump: DataFrame) -> DataFrame:
+    """The principals that the standby lacks, has extra or holds differently.
+
+    Cipher lists are compared as sets, because their order changes nothing for a client.
+    """
+    as_sets = dump.withColumn("enctypes", F.sort_array(F.array_distinct("enctypes")))
+    return (
+        keyed_diff(kdc_entries(as_sets), kdc_entries(as_sets, STANDBY_KDC), ["principal"])
+        .filter(F.col("status") != "equal")
+        .select(
+            "principal",
+            "status",
+            F.array_join("changed_columns", ",").alias("changed_columns"),
+            (F.col("source.kvno") - F.col("copy.kvno")).alias("kvno_lag"),
+        )
+    )
+
+
+def replica_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the principals on which primary and standby disagree, naming the columns."""
+    return diff_databases(read_table(spark, data_dir, "principal_dump"))
+
+
+def diff_buckets(dump: DataFrame, hex_digits: int = 3) -> DataFrame:
+    """The buckets, out of 16 ** ``hex_digits``, whose digests differ between the two KDCs."""
+    fields = [name for name in dump.columns if name not in ("kdc", "modified_at")]
+    buckets = bucket_diff(
+        dump.filter(F.col("kdc").isin(PRIMARY_KDC, STANDBY_KDC)),
+        bucket=F.substring(F.md5("principal"), 1, hex_digits),
+        text=F.to_json(F.struct(*fields, epoch_micros("modified_at").alias("modified_at"))),
+        is_copy=F.col("kdc") == STANDBY_KDC,
+    )
+    return buckets.select(
+        "bucket",
+        F.col("source_rows").alias("primary_rows"),
+        F.col("copy_rows").alias("standby_rows"),
+        F.col("source_digest").alias("primary_digest"),
+        F.col("copy_digest").alias("standby_digest"),
+    )
+
+
+def replica_bucket_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Narrow a comparison of the two KDC databases to the buckets that differ."""
+    return diff_buckets(read_table(spark, data_dir, "principal_dump"))
+
+
+def fingerprint_trail(messages: DataFrame) -> DataFrame:
+    """Row count and checksum per day and server; a doubled row changes both."""
+    fields = ["flow_id", "msg_type", "principal", "service", "host_id", "error_code"]
+    by = [day_of("ts").alias("day"), "server"]
+    return fingerprint(messages, by, ["message_id", epoch_micros("ts"), *fields])
+
+
+def auth_trail_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute order-independent checksums of the trail, to compare it across systems."""
+    return fingerprint_trail(read_table(spark, data_dir, "auth_messages"))
+
+
+def diff_last_scans(scans: DataFrame) -> DataFrame:
+    """The keytab entries whose number changed between each host's last two scans."""
+    times = scans.select("host_id", "scanned_at").distinct()
+    last_two = (
+        top_per_group(times, ["host_id"], [F.desc("scanned_at")], 2, "age")
+        .groupBy("host_id")
+        .agg(F.min("scanned_at").alias("before"), F.max("scanned_at").alias("after"))
+        .filter(F.col("before") < F.col("after"))
+    )
+    scanned = F.col("scanned_at")
+    compared = attach(scans, last_two, "host_id", "inner").filter(scanned >= F.col("before"))
+    entry = ["host_id", "file_path", "file_mode", "principal", "kvno", "enctype"]
+    return multiset_diff(compared, entry, is_after=scanned == F.col("after"))
+
+
+def keytab_scan_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what appeared in and vanished from each host's keytabs since the scan before."""
+    return diff_last_scans(read_table(spark, data_dir, "keytab_scans"))

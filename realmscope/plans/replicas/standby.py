@@ -1,0 +1,67 @@
+"""Keeping the standby KDC's copy of the principal database in line with the primary."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from realmscope.errors import VerificationError
+from realmscope.functions.columns import first_fit
+from realmscope.functions.protocol import PRIMARY_KDC, STANDBY_KDC
+from realmscope.operators.compare import keyed_diff, require_unique
+from realmscope.plans.views import kdc_entries
+from realmscope.sources.folders import output_folder
+from realmscope.sources.sinks import materialize, publish
+from realmscope.sources.tables import read_table
+from realmscope.sources.versioned import KeyedTable
+
+_ACTIONS = {"missing": "insert", "extra": "delete", "changed": "update", "equal": "unchanged"}
+
+
+def verify_copy(primary: DataFrame, standby: DataFrame) -> None:
+    """Raise :class:`VerificationError` unless the two hold the same entries."""
+    differing = keyed_diff(primary, standby, ["principal"]).filter(F.col("status") != "equal")
+    count, example = differing.agg(F.count("*"), F.min("principal")).first()
+    if count:
+        raise VerificationError(f"the standby differs in {count} principals, such as {example}")
+
+
+def synchronise(dump: DataFrame, out_dir: str) -> DataFrame:
+    """Merge the dump's primary entries into the table ``standby`` and report every principal.
+
+    The first run fills the table from the dump's standby entries. Only differences are written,
+    as one batch that becomes visible as a whole, and each run's are kept under
+    ``applied_changes``. The primary always wins.
+    """
+    both = dump.filter(F.col("kdc").isin(PRIMARY_KDC, STANDBY_KDC))
+    require_unique(both, ["kdc", "principal"], "the principal dump")
+    primary = kdc_entries(dump)
+    standby = KeyedTable(dump.sparkSession, f"{out_dir}/standby", primary.schema, ["principal"])
+    if standby.last_batch() < 0:
+        standby.replace(0, kdc_entries(dump, STANDBY_KDC))
+    run = standby.last_batch() + 1
+
+    action = first_fit((F.col("status") == status, name) for status, name in _ACTIONS.items())
+    outcome = materialize(
+        keyed_diff(primary, standby.read(), ["principal"]).select(
+            "principal", action.alias("action"), F.col("copy.kvno").alias("kvno_before"), "source.*"
+        )
+    )
+    changes = outcome.filter(F.col("action") != "unchanged")
+    changes = publish(changes, out_dir, f"applied_changes/run={run}")
+    standby.merge(run, changes.withColumn("gone", F.col("action") == "delete"), delete_where="gone")
+    verify_copy(primary, standby.read())
+
+    return outcome.select(
+        "principal",
+        "action",
+        "kvno_before",
+        F.col("kvno").alias("kvno_after"),
+        F.col("modified_at").alias("modified_after"),
+    )
+
+
+def standby_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the standby's copy in line with the primary, and verify the outcome."""
+    dump = read_table(spark, data_dir, "principal_dump")
+    return synchronise(dump, output_folder(spark, out_dir, "standby_sync"))

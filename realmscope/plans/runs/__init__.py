@@ -1,0 +1 @@
+"""Queries and applications: their usage, expiry and failures."""

@@ -1,0 +1,96 @@
+"""Long runs that outlast the login they were started with."""
+
+from __future__ import annotations
+
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import first_fit, holds
+from realmscope.functions.protocol import RENEWABLE_LIFETIME, is_login
+from realmscope.functions.times import DAY, HOUR, moment
+from realmscope.operators.asof import asof_join
+from realmscope.operators.joins import attach
+from realmscope.operators.spans import uncovered_time
+from realmscope.plans.defaults import REPORT_TIME
+from realmscope.plans.tickets.validity import ticket_lifetimes
+from realmscope.sources.folders import output_folder
+from realmscope.sources.sinks import publish
+from realmscope.sources.tables import read_tables
+
+
+def _lasting(runs: DataFrame, longer_than: timedelta, as_of: datetime) -> DataFrame:
+    timed = runs.withColumn("end", F.coalesce("finished_at", moment(as_of)))
+    return timed.filter(F.col("end") - F.col("submitted_at") > F.lit(longer_than))
+
+
+def find_deadlines(
+    runs: DataFrame,
+    messages: DataFrame,
+    as_of: datetime = REPORT_TIME,
+    longer_than: timedelta = DAY,
+    lifetime: timedelta = RENEWABLE_LIFETIME,
+) -> DataFrame:
+    """Each long run without a keytab, with the login that it lives on and when that ends.
+
+    Such a run copies the ticket cache when it starts, so later logins do not help it.
+    """
+    client = ["principal", "host_id"]
+    exposed = _lasting(runs.filter(~holds("has_keytab")), longer_than, as_of).select(
+        "run_id", *client, "submitted_at", "finished_at", "end"
+    )
+    logins = attach(
+        messages.filter(is_login()).select(*client, F.col("ts").alias("login_at")),
+        exposed.select(client).distinct(),
+        client,
+        "left_semi",
+    )
+    deadline = F.coalesce("login_at", "submitted_at") + F.lit(lifetime)
+    status = first_fit(
+        [(F.col("end") >= deadline, "outlived"), (F.col("finished_at").isNull(), "at_risk")],
+        "finished_in_time",
+    )
+    return asof_join(exposed, logins.distinct(), client, "submitted_at", "login_at").select(
+        "run_id", "principal", "login_at", deadline.alias("deadline"), status.alias("status")
+    )
+
+
+def long_job_expiry(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = REPORT_TIME
+) -> DataFrame:
+    """List long jobs started without a keytab, and when their seven-day login runs out.
+
+    Writes ``deadlines`` and, with the runs that are still going, ``warnings``.
+    """
+    out_dir = output_folder(spark, out_dir, "long_job_expiry")
+    tables = read_tables(spark, data_dir, "job_runs", "auth_messages")
+    deadlines = publish(find_deadlines(*tables, as_of), out_dir, "deadlines")
+    unfinished = tables[0].filter(F.col("finished_at").isNull())
+    publish(deadlines.join(unfinished, "run_id", "left_semi"), out_dir, "warnings")
+    return deadlines
+
+
+def find_uncovered_runs(
+    runs: DataFrame,
+    messages: DataFrame,
+    as_of: datetime = REPORT_TIME,
+    longer_than: timedelta = 6 * HOUR,
+) -> DataFrame:
+    """The long runs during which their principal at some time held no ticket on any host."""
+    long_runs = _lasting(runs, longer_than, as_of).select(
+        "run_id", "principal", F.col("submitted_at").alias("start"), "end"
+    )
+    theirs = attach(messages, long_runs.select("principal").distinct(), "principal", "left_semi")
+    return (
+        uncovered_time(long_runs, ticket_lifetimes(theirs), ["principal"])
+        .filter(F.col("uncovered_us") > 0)
+        .select("run_id", "principal", "first_uncovered_at", "uncovered_us")
+    )
+
+
+def jobs_outside_ticket_cover(
+    spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME
+) -> DataFrame:
+    """Find long runs that spent time without any valid login ticket."""
+    return find_uncovered_runs(*read_tables(spark, data_dir, "job_runs", "auth_messages"), as_of)

@@ -1,0 +1,101 @@
+"""Predicting at submission whether a run will fail."""
+
+from __future__ import annotations
+
+import logging
+from datetime import datetime
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import first_fit, named, or_zero, present
+from realmscope.functions.hosts import clock_in_range, has_full_name, has_strong_ciphers
+from realmscope.functions.times import moment
+from realmscope.operators.joins import attach
+from realmscope.operators.ranking import area_under_roc
+from realmscope.plans.defaults import RUN_TRAINING_CUTOFF
+from realmscope.sources.folders import output_folder
+from realmscope.sources.sinks import materialize_measuring, publish
+from realmscope.sources.tables import read_tables
+
+log = logging.getLogger(__name__)
+
+_FEATURE_SLOTS = 1024
+
+
+def _features() -> dict[str, Column]:
+    """What is known when a run is submitted. Unknown values are categories of their own."""
+    categories = {
+        "on_engine": F.col("engine"),
+        "with_keytab": F.col("has_keytab"),
+        "proxied": present("proxy_user"),
+        "is_statement": present("sql_text"),
+        "size_known": present("input_bytes"),
+        "clock_ok": clock_in_range(),
+        "name_ok": has_full_name(),
+        "ciphers_ok": has_strong_ciphers(),
+        "java_known": present("java_version"),
+        "uses_rdns": F.col("rdns"),
+    }
+    return {
+        **{name: F.coalesce(it.cast("string"), F.lit("?")) for name, it in categories.items()},
+        "log_input_gb": or_zero(F.log10(F.col("input_bytes") / 1e9)),
+    }
+
+
+def train_failure_model(examples: DataFrame) -> PipelineModel:
+    """Fit a logistic regression on rows that hold the features and ``failed``."""
+    two_classes = {"ml_attr": {"type": "binary"}}
+    labelled = examples.select("*", F.col("failed").cast("double").alias("label", metadata=two_classes))
+    stages = [
+        FeatureHasher(numFeatures=_FEATURE_SLOTS, inputCols=list(_features()), outputCol="features"),
+        LogisticRegression(family="binomial", regParam=0.01, maxIter=30, tol=1e-4),
+    ]
+    return Pipeline(stages=stages).fit(labelled)
+
+
+def score_runs(
+    runs: DataFrame, hosts: DataFrame, out_dir: str, cutoff: datetime = RUN_TRAINING_CUTOFF
+) -> DataFrame:
+    """Learn from the runs that ended before ``cutoff`` and score those submitted since.
+
+    Writes ``model``, ``failure_risks`` scored with the saved model, and ``quality``. With nothing
+    to learn from there is no model, and every risk is one half.
+    """
+    state, is_new = F.col("run_state"), F.col("submitted_at") >= moment(cutoff)
+    failed = first_fit([(state == "FAILED", True), (state == "SUCCEEDED", False)])
+    is_example = ~is_new & (F.col("finished_at") < moment(cutoff)) & failed.isNotNull()
+    described, found = materialize_measuring(
+        attach(runs.filter(is_new | is_example), hosts, "host_id").select(
+            "run_id", *named({"failed": failed, "is_new": is_new} | _features())
+        ),
+        examples=F.count_if(~F.col("is_new")),
+    )
+
+    scored, risk = described.filter("is_new"), F.lit(0.5)
+    if found["examples"]:
+        model_dir = f"{out_dir}/model"
+        train_failure_model(described.filter(~F.col("is_new"))).write().overwrite().save(model_dir)
+        scored = PipelineModel.load(model_dir).transform(scored)
+        risk = vector_to_array(F.col("probability"))[1]
+    risks = scored.select("run_id", "failed", risk.alias("failure_risk"))
+    risks = publish(risks, out_dir, "failure_risks")
+
+    quality = publish(area_under_roc(risks, "failure_risk", "failed"), out_dir, "quality")
+    log.info("trained on %d runs; on later ones: %s", found["examples"], quality.first().asDict())
+    return risks
+
+
+def job_failure_model(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cutoff: datetime = RUN_TRAINING_CUTOFF,
+) -> DataFrame:
+    """Learn from past runs which new submissions are likely to fail."""
+    tables = read_tables(spark, data_dir, "job_runs", "host_facts")
+    return score_runs(*tables, output_folder(spark, out_dir, "job_failure_model"), cutoff)

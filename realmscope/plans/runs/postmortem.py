@@ -1,0 +1,139 @@
+"""Evidence on runs that failed or do not finish."""
+
+from __future__ import annotations
+
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import first_fit, holds, or_zero, present
+from realmscope.functions.layouts import ERROR_LEVELS, SERVICE, iso_time
+from realmscope.functions.protocol import RENEWABLE_LIFETIME, is_failure, is_reply
+from realmscope.functions.times import HOUR, moment, whole_seconds
+from realmscope.operators.asof import asof_join
+from realmscope.operators.joins import attach
+from realmscope.operators.spans import totals_within
+from realmscope.plans.defaults import REPORT_TIME
+from realmscope.plans.locks.waits import WaitGraph
+from realmscope.plans.views import (
+    CREATE,
+    distinct_lines,
+    distinct_messages,
+    key_changes,
+    service_lines,
+)
+from realmscope.sources.folders import output_folder
+from realmscope.sources.sinks import publish
+from realmscope.sources.tables import read_tables
+
+
+def gather_evidence(
+    runs: DataFrame,
+    logs: DataFrame,
+    messages: DataFrame,
+    admin_log: DataFrame,
+    locks: DataFrame,
+    lead_time: timedelta = HOUR,
+) -> DataFrame:
+    """Per failed run, what went wrong around it from ``lead_time`` before its start to its end."""
+    failed = runs.filter(
+        (F.col("run_state") == "FAILED") & (F.col("finished_at") >= F.col("submitted_at"))
+    ).withColumns({"start": F.col("submitted_at") - F.lit(lead_time), "end": F.col("finished_at")})
+    by_host = failed.select("run_id", "host_id", "start", "end")
+    by_principal = failed.select("run_id", "principal", "start", "end")
+
+    errors = distinct_lines(
+        service_lines(logs, ERROR_LEVELS), "host_id", iso_time(SERVICE.field("time")).alias("ts")
+    )
+    on_host = totals_within(by_host, errors, ["host_id"], "ts", error_lines=F.lit(1))
+
+    refusals = distinct_messages(messages.filter(is_failure()), "principal", "ts", "error_code")
+    changes = key_changes(admin_log).filter(F.col("command") != CREATE)
+    of_principal = totals_within(
+        by_principal,
+        refusals.unionByName(changes, allowMissingColumns=True),
+        ["principal"],
+        "ts",
+        auth_failures=present("message_id"),
+        key_changes=present("change_id"),
+    )
+    first_refusals = asof_join(
+        by_principal, refusals, ["principal"], "start", "ts", tie="message_id", forward=True
+    ).filter(F.col("ts") <= F.col("end"))
+
+    waits = locks.filter(~holds(F.col("acquired_at") <= F.col("requested_at")))
+    return (
+        on_host.join(of_principal, "run_id")
+        .join(first_refusals, "run_id", "left")
+        .join(waits.groupBy("run_id").count(), "run_id", "left")
+        .select(
+            "run_id",
+            "error_lines",
+            "auth_failures",
+            F.col("error_code").alias("first_error_code"),
+            "key_changes",
+            or_zero("count").alias("lock_waits"),
+        )
+    )
+
+
+def failed_run_postmortem(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gather host errors, refusals, key changes and lock waits for every failed run."""
+    inputs = ("job_runs", "raw_logs", "auth_messages", "kadmin_log", "lock_requests")
+    return gather_evidence(*read_tables(spark, data_dir, *inputs))
+
+
+def explain_hung_runs(
+    runs: DataFrame,
+    locks: DataFrame,
+    messages: DataFrame,
+    as_of: datetime = REPORT_TIME,
+    age_limit: timedelta = HOUR,
+) -> DataFrame:
+    """The unfinished runs older than ``age_limit``, why they hang, and whom they hold up."""
+    submitted, client = F.col("submitted_at"), ["principal", "host_id"]
+    hung = runs.filter(F.col("finished_at").isNull() & (submitted < moment(as_of - age_limit)))
+    last_answers = (
+        attach(messages.filter(is_reply()), hung.select(client).distinct(), client, "left_semi")
+        .groupBy(*client)
+        .agg(F.max_by(is_failure(), F.struct("ts", "message_id")).alias("refused"))
+    )
+    graph = WaitGraph(locks)
+    lapsed = (submitted <= moment(as_of - RENEWABLE_LIFETIME)) & ~holds("has_keytab")
+    reason = first_fit(
+        [
+            (present("blocker_run_id"), "lock_wait"),
+            (lapsed, "login_lapsed"),
+            (F.col("refused"), "auth_refused"),
+        ],
+        "unexplained",
+    )
+    return (
+        attach(hung, last_answers, client)
+        .join(graph.lowest_blockers(), "run_id", "left")
+        .join(graph.waiters_behind(hung, max_waits=1), "run_id", "left")
+        .select(
+            "run_id",
+            whole_seconds(submitted, moment(as_of)).alias("age_seconds"),
+            reason.alias("reason"),
+            "blocker_run_id",
+            or_zero("direct_waiters").alias("runs_blocked"),
+        )
+    )
+
+
+def hung_query_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: datetime = REPORT_TIME,
+    age_limit: timedelta = HOUR,
+) -> DataFrame:
+    """List the runs that have gone on for too long, with the likely reason.
+
+    Writes ``hung_runs`` split by reason.
+    """
+    tables = read_tables(spark, data_dir, "job_runs", "lock_requests", "auth_messages")
+    out_dir = output_folder(spark, out_dir, "hung_query_report")
+    return publish(explain_hung_runs(*tables, as_of, age_limit), out_dir, "hung_runs", ["reason"])

@@ -1,0 +1,90 @@
+"""Comparing runs of the same statement. Statements can be long, so they travel as digests."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import present
+from realmscope.functions.digests import text_digest
+from realmscope.functions.times import elapsed
+from realmscope.operators.joins import attach
+from realmscope.sources.sinks import materialize
+from realmscope.sources.tables import read_table, read_tables
+
+FALLBACK_NOTICE = "map join fell back to common join tag="
+
+
+def _succeeded_statements(runs: DataFrame) -> DataFrame:
+    succeeded = runs.filter((F.col("run_state") == "SUCCEEDED") & present("sql_text"))
+    return succeeded.withColumn("statement", text_digest("sql_text"))
+
+
+def measure_fallback_cost(logs: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per engine and statement that ever fell back, its mean duration with and without."""
+    tails = F.regexp_extract_all("line_text", F.lit(f"(?s){FALLBACK_NOTICE}(?=(.*))"), 1)
+    notices = (
+        logs.filter(F.col("line_text").contains(FALLBACK_NOTICE))
+        .select(F.explode(tails).alias("run_tag"), F.lit(True).alias("fell_back"))
+        .distinct()
+    )
+    timed = _succeeded_statements(runs).filter(F.col("finished_at") > F.col("submitted_at"))
+    fell_back, seconds = present("fell_back"), elapsed("submitted_at", "finished_at")
+    return (
+        attach(timed, notices, "run_tag")
+        .groupBy("engine", "statement")
+        .agg(
+            F.min("run_id").alias("first_run_id"),
+            F.count_if(fell_back).alias("fallback_runs"),
+            F.count_if(~fell_back).alias("normal_runs"),
+            F.avg(F.when(fell_back, seconds)).alias("fallback_mean_s"),
+            F.avg(F.when(~fell_back, seconds)).alias("normal_mean_s"),
+        )
+        .filter(F.col("fallback_runs") > 0)
+        .select(
+            "first_run_id",
+            "engine",
+            "fallback_runs",
+            "normal_runs",
+            "fallback_mean_s",
+            "normal_mean_s",
+            (F.col("fallback_mean_s") / F.col("normal_mean_s")).alias("slowdown"),
+        )
+    )
+
+
+def mapjoin_fallback_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much slower a statement runs when its map join falls back to a common join."""
+    return measure_fallback_cost(*read_tables(spark, data_dir, "raw_logs", "job_runs"))
+
+
+def find_deviant_results(runs: DataFrame) -> DataFrame:
+    """The runs whose row count is not the usual one for their statement and data version."""
+    group, order = ["statement", "input_snapshot"], ["submitted_at", "run_id"]
+    results = materialize(
+        _succeeded_statements(runs)
+        .filter(present("input_snapshot", "result_rows"))
+        .select(*group, *order, "engine", "result_rows")
+    )
+    votes = results.groupBy(*group, "result_rows").agg(
+        F.count("*").alias("runs"), F.min(F.struct(*order)).alias("earliest")
+    )
+    disputed = (
+        votes.groupBy(*group)
+        .agg(
+            F.min_by("result_rows", F.struct(-F.col("runs"), "earliest")).alias("usual_rows"),
+            F.sum("runs").alias("group_runs"),
+            F.max("runs").alias("agreeing_runs"),
+        )
+        .filter(F.col("agreeing_runs") < F.col("group_runs"))
+    )
+    return (
+        attach(results, disputed, group, "inner")
+        .filter(F.col("result_rows") != F.col("usual_rows"))
+        .select("run_id", "engine", "input_snapshot", "result_rows", *disputed.columns[2:])
+    )
+
+
+def unstable_query_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find runs whose result size disagrees with other runs of the same statement and data."""
+    return find_deviant_results(read_table(spark, data_dir, "job_runs"))

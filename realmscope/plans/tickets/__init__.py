@@ -1,0 +1 @@
+"""Login tickets: their lifetimes, flags and ciphers."""

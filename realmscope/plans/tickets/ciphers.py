@@ -1,0 +1,66 @@
+"""Who still depends on old ciphers, and who falls back to them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from realmscope.functions.ciphers import OBSOLETE_GENERATIONS, cipher_strength, generation_name
+from realmscope.functions.columns import present
+from realmscope.functions.names import realm_of
+from realmscope.functions.protocol import is_login
+from realmscope.operators.ordered import Latest, running, timeline
+from realmscope.plans.views import distinct_messages, kdc_entries
+from realmscope.sources.tables import read_table
+
+
+def count_generations(dump: DataFrame) -> DataFrame:
+    """Per realm and generation, the enabled principals that have it and that have no better."""
+    strengths = F.array_distinct(F.array_compact(F.transform("enctypes", cipher_strength)))
+    return (
+        kdc_entries(dump)
+        .filter(~F.col("disabled"))
+        .select(realm_of("principal").alias("realm"), strengths.alias("strengths"))
+        .withColumn("strength", F.explode_outer("strengths"))
+        .groupBy("realm", generation_name("strength", "NONE").alias("generation"))
+        .agg(
+            F.count("*").alias("principals"),
+            F.count_if(F.equal_null("strength", F.array_max("strengths"))).alias("strongest_for"),
+        )
+        .withColumn("obsolete", F.col("generation").isin(*OBSOLETE_GENERATIONS))
+    )
+
+
+def cipher_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each realm's principals by cipher generation."""
+    return count_generations(read_table(spark, data_dir, "principal_dump"))
+
+
+def find_downgrades(messages: DataFrame) -> DataFrame:
+    """The logins whose cipher generation is weaker than at the principal's login before."""
+    logins = distinct_messages(
+        messages.filter(is_login() & present("principal")),
+        "principal",
+        "host_id",
+        "ts",
+        cipher_strength("enctype").alias("strength"),
+    ).filter(present("strength"))
+    previous = Latest(F.struct("message_id", "strength"), before=True)
+    return (
+        running(logins, timeline(["principal"], "ts", "message_id"), previous=previous)
+        .filter(F.col("strength") < F.col("previous.strength"))
+        .select(
+            "message_id",
+            "principal",
+            "host_id",
+            "ts",
+            F.col("previous.message_id").alias("previous_id"),
+            generation_name("previous.strength").alias("from_generation"),
+            generation_name("strength").alias("to_generation"),
+        )
+    )
+
+
+def cipher_downgrades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detect logins at which a principal fell back to a weaker cipher generation."""
+    return find_downgrades(read_table(spark, data_dir, "auth_messages"))

@@ -1,0 +1,58 @@
+"""Delegation tokens, which let a job's tasks reach services without asking the KDC."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import present
+from realmscope.functions.layouts import SERVICE, Layout, iso_time
+from realmscope.functions.protocol import RENEWABLE_LIFETIME
+from realmscope.operators.joins import attach
+from realmscope.plans.views import distinct_lines
+from realmscope.sources.sinks import materialize
+from realmscope.sources.tables import read_table
+
+TOKEN_EVENT = Layout(
+    r"delegation id=(\S+) action=(issue|renew|use|cancel) owner=(\S+)",
+    ("token_id", "action", "owner"),
+)
+
+
+def _token_events(logs: DataFrame) -> DataFrame:
+    mentions = logs.filter(F.col("line_text").contains("delegation id="))
+    lines = mentions.withColumn("message", SERVICE.field("message"))
+    events = distinct_lines(
+        lines.filter(TOKEN_EVENT.matches("message")),
+        iso_time(SERVICE.field("time")).alias("at"),
+        *(TOKEN_EVENT.field(name, "message").alias(name) for name in TOKEN_EVENT.fields),
+    )
+    return materialize(events).filter(present("at"))
+
+
+def build_token_ledger(logs: DataFrame, lifetime: timedelta = RENEWABLE_LIFETIME) -> DataFrame:
+    """One row per token. It ends when cancelled or ``lifetime`` after issue, renewed or not."""
+    events, at, action = _token_events(logs), F.col("at"), F.col("action")
+    issued, cancelled = (F.min(F.when(action == kind, at)) for kind in ("issue", "cancel"))
+    ledger = events.groupBy("token_id").agg(
+        F.min_by("owner", F.struct("at", "line_id")).alias("owner"),
+        issued.alias("issued_at"),
+        cancelled.alias("cancelled_at"),
+        F.least(cancelled, issued + F.lit(lifetime)).alias("ends_at"),
+        F.count_if(action == "renew").alias("renewals"),
+        F.count_if(action == "use").alias("uses"),
+    )
+    too_late = (
+        attach(events.filter(action == "use"), ledger.select("token_id", "ends_at"), "token_id")
+        .filter(at >= F.col("ends_at"))
+        .groupBy("token_id")
+        .agg(F.count("*").alias("uses_after_end"))
+    )
+    return ledger.join(too_late, "token_id", "left").fillna({"uses_after_end": 0})
+
+
+def delegation_token_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild each delegation token's life from the logs and count uses after its end."""
+    return build_token_ledger(read_table(spark, data_dir, "raw_logs"))

@@ -1,0 +1,94 @@
+"""When principals held a valid login ticket, and what those tickets allowed."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import first_fit, present
+from realmscope.functions.names import realm_of
+from realmscope.functions.protocol import is_login, is_usable_ticket, of_type
+from realmscope.functions.times import HOUR, elapsed, micros_between
+from realmscope.operators.asof import asof_join
+from realmscope.operators.spans import merge_spans
+from realmscope.plans.views import distinct_messages
+from realmscope.sources.tables import read_table
+
+# Forwardable, renewable, initial, pre-authenticated.
+TICKET_FLAGS = "FRIA"
+
+
+def ticket_lifetimes(messages: DataFrame) -> DataFrame:
+    """Each login ticket once, with its ``principal`` and the ``start`` and ``end`` of its life."""
+    return distinct_messages(
+        messages.filter(is_usable_ticket() & present("principal")),
+        "principal",
+        F.col("ts").alias("start"),
+        F.col("ticket.expires_at").alias("end"),
+    )
+
+
+def check_tickets_at_use(messages: DataFrame) -> DataFrame:
+    """Each service ticket request with the newest login of its principal on its host.
+
+    A new login replaces the ticket cache, so an older ticket that lasts longer is no help.
+    """
+    client = ["principal", "host_id"]
+    uses = distinct_messages(messages.filter(of_type("TGS_REQ")), *client, "ts")
+    grants = messages.filter(is_login() & present("ticket.expires_at")).select(
+        *client,
+        F.col("message_id").alias("grant_id"),
+        F.col("ts").alias("granted_at"),
+        "ticket.expires_at",
+    )
+    status = first_fit(
+        [(F.col("grant_id").isNull(), "never"), (F.col("ts") < F.col("expires_at"), "valid")],
+        "expired",
+    )
+    return asof_join(uses, grants.distinct(), client, "ts", "granted_at", tie="grant_id").select(
+        "message_id",
+        "grant_id",
+        "expires_at",
+        micros_between("granted_at", "ts").alias("age_us"),
+        status.alias("status"),
+    )
+
+
+def ticket_validity_at_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decide for every service ticket request whether the login behind it was still valid."""
+    return check_tickets_at_use(read_table(spark, data_dir, "auth_messages"))
+
+
+def merge_ticket_cover(messages: DataFrame) -> DataFrame:
+    """Per principal, the stretches covered by overlapping tickets from any host."""
+    return merge_spans(ticket_lifetimes(messages), ["principal"]).withColumnsRenamed(
+        {"start": "span_start", "end": "span_end", "merged": "tickets"}
+    )
+
+
+def ticket_cover_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each principal's overlapping login tickets into continuous spans."""
+    return merge_ticket_cover(read_table(spark, data_dir, "auth_messages"))
+
+
+def profile_tickets(messages: DataFrame) -> DataFrame:
+    """Per realm and combination of flags, the number of tickets and how long they last."""
+    flags = [F.when(F.array_contains("ticket.flags", flag), flag) for flag in TICKET_FLAGS]
+    tickets = distinct_messages(
+        messages.filter(is_usable_ticket()),
+        realm_of("principal").alias("realm"),
+        F.concat_ws("", *flags).alias("flags"),
+        elapsed("ts", "ticket.expires_at", HOUR).alias("life"),
+        elapsed("ts", "ticket.renew_till", HOUR).alias("renewable_life"),
+    )
+    return tickets.groupBy("realm", "flags").agg(
+        F.count("*").alias("tickets"),
+        F.avg("life").alias("mean_life_hours"),
+        F.max("life").alias("max_life_hours"),
+        F.max("renewable_life").alias("max_renew_hours"),
+    )
+
+
+def ticket_flag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile issued login tickets by realm and flags."""
+    return profile_tickets(read_table(spark, data_dir, "auth_messages"))

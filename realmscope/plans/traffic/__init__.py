@@ -1,0 +1 @@
+"""The health of authentication traffic over time: rates, clocks, outages and drills."""

@@ -1,0 +1,95 @@
+"""Client clocks, the first thing to check when authentication fails oddly."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import first_fit, present
+from realmscope.functions.protocol import CLOCK_TOLERANCE, clock_in_step
+from realmscope.functions.times import day_of, elapsed, micros_between
+from realmscope.operators.joins import attach
+from realmscope.operators.quantiles import exact_quantiles
+from realmscope.plans.views import UNKNOWN, distinct_failures, distinct_messages, with_dictionary
+from realmscope.sources.tables import read_table, read_tables
+
+MOSTLY_PERCENT = 80
+
+
+def measure_host_clocks(messages: DataFrame, tolerance: timedelta = CLOCK_TOLERANCE) -> DataFrame:
+    """Per host, its offsets from the servers; the median decides, so a stray sample cannot."""
+    limit, offset, median = tolerance.total_seconds(), F.col("offset"), F.col("median_offset_s")
+    timed = messages.filter(present("host_id", "client_ts"))
+    hosts = exact_quantiles(
+        distinct_messages(timed, "host_id", elapsed("ts", "client_ts").alias("offset")),
+        ["host_id"],
+        "offset",
+        levels={"median_offset_s": 0.5},
+        also={
+            "samples": F.count("*"),
+            "ahead": F.count_if(offset > limit),
+            "behind": F.count_if(offset < -limit),
+            "max_abs_offset_s": F.max(F.abs(offset)),
+        },
+        sized_by=timed,
+    )
+    status = first_fit([(median > limit, "ahead"), (median < -limit, "behind")], "ok")
+    return hosts.select(
+        "host_id", "samples", "ahead", "behind", median, "max_abs_offset_s", status.alias("status")
+    )
+
+
+def clock_skew_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure each host's clock against the servers' and flag those past the limit."""
+    return measure_host_clocks(read_table(spark, data_dir, "auth_messages"))
+
+
+def attribute_to_clocks(messages: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Per subtree, the failures whose flow shows a client clock outside the tolerance."""
+    clocks = (
+        messages.filter(present("flow_id", "client_ts"))
+        .groupBy("flow_id")
+        .agg(F.bool_or(~clock_in_step()).alias("is_skewed"))
+    )
+    failures = attach(distinct_failures(messages, "flow_id"), clocks, "flow_id")
+    measured, skewed = F.count("is_skewed"), F.count_if("is_skewed")
+    return (
+        with_dictionary(failures, dictionary, "subtree")
+        .fillna({"subtree": UNKNOWN})
+        .groupBy("subtree")
+        .agg(
+            F.count("*").alias("failures"),
+            measured.alias("measured"),
+            skewed.alias("skewed"),
+            F.try_divide(skewed, measured).alias("skewed_share"),
+            ((measured > 0) & (skewed * 100 >= measured * MOSTLY_PERCENT)).alias("mostly_clock"),
+        )
+    )
+
+
+def clock_share_of_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test the saying that most odd errors come down to the clock."""
+    return attribute_to_clocks(*read_tables(spark, data_dir, "auth_messages", "error_dictionary"))
+
+
+def estimate_clock_error(messages: DataFrame, rank_error: float = 0.0005) -> DataFrame:
+    """Per server and day, quantiles of the absolute clock error from a mergeable summary."""
+    levels = {"p50_us": 0.5, "p90_us": 0.9, "p99_us": 0.99}
+    estimates = F.percentile_approx("error", list(levels.values()), int(1 / rank_error))
+    return (
+        messages.filter(present("client_ts"))
+        .withColumn("error", F.abs(micros_between("ts", "client_ts")))
+        .groupBy("server", day_of("ts").alias("day"))
+        .agg(
+            F.count("*").alias("samples"),
+            *(estimates[i].alias(name) for i, name in enumerate(levels)),
+            F.max("error").alias("max_us"),
+        )
+    )
+
+
+def clock_offset_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate daily quantiles of client clock error, to see drift before it reaches the limit."""
+    return estimate_clock_error(read_table(spark, data_dir, "auth_messages"))

@@ -1,0 +1,41 @@
+"""Joining the trail to other tables without surprises."""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+
+from realmscope.functions.columns import present
+from realmscope.operators.joins import MAX_BROADCAST_ROWS, GuardedJoin, guarded_join, join_profile
+from realmscope.plans.views import kdc_entries
+from realmscope.sources.tables import read_tables
+
+log = logging.getLogger(__name__)
+
+
+def join_skew_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the size and skew of joining the trail to the keytab scans by principal."""
+    return join_profile(*read_tables(spark, data_dir, "auth_messages", "keytab_scans"), "principal")
+
+
+def enrich_trail(
+    messages: DataFrame, dump: DataFrame, max_rows: int = MAX_BROADCAST_ROWS
+) -> GuardedJoin:
+    """Every trail row with its principal's KDC entry, and whether the entries were broadcast."""
+    entries = kdc_entries(dump).select("principal", "tenant", "disabled")
+    joined = guarded_join(messages, entries, "principal", max_rows=max_rows)
+    registered = present("disabled").alias("registered")
+    rows = joined.rows.select("message_id", "principal", registered, "tenant", "disabled")
+    return GuardedJoin(rows, joined.broadcast)
+
+
+def guarded_lookup_join(
+    spark: SparkSession, data_dir: str, max_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Enrich the trail from the principal database, broadcasting it only while it is small."""
+    tables = read_tables(spark, data_dir, "auth_messages", "principal_dump")
+    rows, broadcast = enrich_trail(*tables, max_rows)
+    treatment = "small and broadcast" if broadcast else "large and shuffled"
+    log.info("principal lookup treated as %s (limit %d rows)", treatment, max_rows)
+    return rows

@@ -1,0 +1,152 @@
+"""Failure rates, the daily scorecard and the comparison of a drill with a normal day."""
+
+from __future__ import annotations
+
+from datetime import date, datetime, time, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import named, or_zero, present
+from realmscope.functions.names import realm_of
+from realmscope.functions.protocol import clock_in_step, is_failure, is_reply, is_request
+from realmscope.functions.times import DAY, day_of, moment, slot_of, slot_start
+from realmscope.operators.scoring import grade, weighted_score
+from realmscope.plans.defaults import BASELINE_END, BASELINE_START, DRILL_END, DRILL_START
+from realmscope.plans.views import distinct_messages
+from realmscope.sources.folders import output_folder
+from realmscope.sources.sinks import publish, publish_partitions
+from realmscope.sources.tables import read_table
+
+INDICATOR_WEIGHTS = {"success_rate": 50, "clock_rate": 30, "aes_rate": 20}
+GRADE_FLOORS = {"A": 90, "B": 75, "C": 60, "D": 0}
+
+Period = tuple[datetime, datetime]
+
+
+def _during(period: Period) -> Column:
+    start, end = period
+    return (F.col("ts") >= moment(start)) & (F.col("ts") < moment(end))
+
+
+def slide_failure_rates(
+    messages: DataFrame, step: timedelta = timedelta(minutes=15), steps_per_window: int = 4
+) -> DataFrame:
+    """Replies and failures per server in windows that start at every ``step``.
+
+    Replies are counted per step first, so it is the counts that are repeated for each window.
+    """
+    replies = distinct_messages(
+        messages.filter(is_reply()),
+        "server",
+        slot_of("ts", step).alias("slot"),
+        is_failure().alias("failed"),
+        F.when(is_failure(), F.col("principal")).alias("failing"),
+    )
+    counts = replies.groupBy("server", "slot", "failing").agg(
+        F.count("*").alias("replies"), F.count_if("failed").alias("failures")
+    )
+    first_slots = F.sequence(F.col("slot") - (steps_per_window - 1), "slot")
+    return (
+        counts.withColumn("first_slot", F.explode(first_slots))
+        .groupBy("server", slot_start("first_slot", step).alias("window_start"))
+        .agg(
+            F.sum("replies").alias("replies"),
+            F.sum("failures").alias("failures"),
+            (F.sum("failures") / F.sum("replies")).alias("failure_rate"),
+            F.count_distinct("failing").alias("failing_principals"),
+        )
+    )
+
+
+def failure_rate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track each server's failure rate in one-hour windows that slide by a quarter."""
+    return slide_failure_rates(read_table(spark, data_dir, "auth_messages"))
+
+
+def score_realms(messages: DataFrame) -> DataFrame:
+    """Per realm and day: the shares of granted replies, right clocks and AES, and their score."""
+    observations = {
+        "success_rate": F.when(is_reply(), ~is_failure()),
+        "clock_rate": clock_in_step(),
+        "aes_rate": F.lower("enctype").startswith("aes"),
+    }
+    observed = distinct_messages(
+        messages.withColumn("realm", realm_of("principal")).filter(present("realm")),
+        "realm",
+        day_of("ts").alias("day"),
+        *named(observations),
+    )
+    return (
+        observed.groupBy("realm", "day")
+        .agg(*(F.avg(F.col(name).cast("int")).alias(name) for name in observations))
+        .withColumn("score", weighted_score(INDICATOR_WEIGHTS))
+        .withColumn("grade", grade(F.col("score"), GRADE_FLOORS))
+    )
+
+
+def health_scorecard(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, day: date | None = None
+) -> DataFrame:
+    """Publish a daily authentication health score and grade for every realm.
+
+    Writes ``scorecard`` split by day. Given a ``day``, only that day is read and replaced.
+    """
+    out_dir = output_folder(spark, out_dir, "health_scorecard")
+    messages = read_table(spark, data_dir, "auth_messages")
+    if day is not None:
+        midnight = datetime.combine(day, time())
+        messages = messages.filter(_during((midnight, midnight + DAY)))
+    return publish_partitions(score_realms(messages), out_dir, "scorecard", ["day"])
+
+
+def compare_periods(messages: DataFrame, baseline: Period, drill: Period) -> DataFrame:
+    """Four measures of each server's traffic in both periods, and the change between them."""
+    periods = {"baseline": _during(baseline), "drill": _during(drill)}
+    counted = {
+        "requests": is_request(),
+        "replies": is_reply(),
+        "failures": is_reply() & is_failure(),
+        "principals_served": is_reply() & ~is_failure() & present("principal"),
+    }
+    observed = distinct_messages(
+        messages.filter(periods["baseline"] | periods["drill"]),
+        "server",
+        "principal",
+        *named(periods | counted),
+    )
+    per_principal = observed.groupBy("server", "principal").agg(
+        *(F.count_if(F.col(p) & F.col(m)).alias(f"{p}_{m}") for p in periods for m in counted)
+    )
+
+    def total(period: str, measure: str) -> Column:
+        amount = F.col(f"{period}_{measure}")
+        once = measure == "principals_served"
+        return (F.count_if(amount > 0) if once else or_zero(F.sum(amount))).alias(period)
+
+    rows = [F.struct(F.lit(m).alias("measure"), *(total(p, m) for p in periods)) for m in counted]
+    return (
+        per_principal.groupBy("server")
+        .agg(F.array(*rows).alias("rows"))
+        .select("server", F.inline("rows"))
+        .withColumn("difference", F.col("drill") - F.col("baseline"))
+        .withColumn("relative_change", F.try_divide("difference", "baseline"))
+    )
+
+
+def drill_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    baseline_start: datetime = BASELINE_START,
+    baseline_end: datetime = BASELINE_END,
+    drill_start: datetime = DRILL_START,
+    drill_end: datetime = DRILL_END,
+) -> DataFrame:
+    """Compare each server's traffic during a failover drill with a normal period.
+
+    Writes ``drill_report``.
+    """
+    messages = read_table(spark, data_dir, "auth_messages")
+    report = compare_periods(messages, (baseline_start, baseline_end), (drill_start, drill_end))
+    return publish(report, output_folder(spark, out_dir, "drill_report"), "drill_report")

@@ -1,0 +1,119 @@
+"""The periods in which a KDC was asked and gave no answer at all."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import holds, present
+from realmscope.functions.protocol import (
+    KDC_REPLIES,
+    KDC_REQUESTS,
+    PRIMARY_KDC,
+    STANDBY_KDC,
+    of_type,
+)
+from realmscope.functions.times import slot_of
+from realmscope.operators.joins import attach
+from realmscope.plans.views import distinct_messages
+from realmscope.sources.folders import output_folder
+from realmscope.sources.sinks import materialize, publish
+from realmscope.sources.tables import read_table
+
+MIN_SILENCE = timedelta(minutes=5)
+MIN_REQUESTS = 5
+
+
+def _in_scopes(messages: DataFrame, types: tuple[str, ...], width: timedelta) -> DataFrame:
+    at_kdcs = messages.filter(F.col("server").isin(PRIMARY_KDC, STANDBY_KDC) & of_type(*types))
+    return at_kdcs.withColumn("slot", slot_of("ts", width)).withColumn(
+        "scope", F.explode(F.array("server", F.lit("both")))
+    )
+
+
+def requests_in_silence(messages: DataFrame, min_silence: timedelta = MIN_SILENCE) -> DataFrame:
+    """The requests that fell between two replies more than ``min_silence`` apart, per ``scope``.
+
+    There are only three scopes, so the trail cannot be sorted by them. But so long a silence
+    crosses the edge of a slot of that width, which makes each slot's first and last reply all
+    that is needed to find it. Each request gets the ``recovered_at`` of its silence.
+    """
+    ts, reply_time = F.col("ts"), F.when(of_type(*KDC_REPLIES), F.col("ts"))
+    slots = (
+        _in_scopes(messages, KDC_REQUESTS + KDC_REPLIES, min_silence)
+        .groupBy("scope", "slot")
+        .agg(F.min(reply_time).alias("first_reply"), F.max(reply_time).alias("last_reply"))
+    )
+    others = Window.partitionBy("scope").rowsBetween(Window.unboundedPreceding, -1)
+    slots = slots.withColumns(
+        {
+            "reply_before": F.max("last_reply").over(others.orderBy("slot")),
+            "reply_after": F.min("first_reply").over(others.orderBy(F.desc("slot"))),
+        }
+    )
+    # A slot begins in one gap between replies and, if it has a reply, ends in another.
+    gaps = F.array_distinct(
+        F.array(
+            F.struct(
+                F.col("reply_before").alias("last_heard_at"),
+                F.coalesce("first_reply", "reply_after").alias("recovered_at"),
+            ),
+            F.struct(
+                F.coalesce("last_reply", "reply_before").alias("last_heard_at"),
+                F.col("reply_after").alias("recovered_at"),
+            ),
+        )
+    )
+    heard, recovered = F.col("last_heard_at"), F.col("recovered_at")
+    silences = slots.select("scope", "slot", F.inline(gaps)).filter(
+        ~holds(recovered - heard <= F.lit(min_silence))
+    )
+
+    requests = _in_scopes(messages, KDC_REQUESTS, min_silence)
+    inside = attach(requests, materialize(silences), ["scope", "slot"], "inner").filter(
+        ~holds(ts <= heard) & ~holds(ts > recovered)
+    )
+    return distinct_messages(inside, "scope", "recovered_at", "ts", "principal", "host_id")
+
+
+def summarise_outages(
+    requests: DataFrame, min_silence: timedelta = MIN_SILENCE, min_requests: int = MIN_REQUESTS
+) -> DataFrame:
+    """The silences in which clients kept asking; the others were merely quiet hours."""
+    return (
+        requests.groupBy("scope", "recovered_at")
+        .agg(
+            F.min("ts").alias("started_at"),
+            (F.max("ts") - F.min("ts")).alias("asked_for"),
+            F.count("*").alias("requests"),
+            F.count_distinct("principal").alias("principals"),
+            F.count_distinct("host_id").alias("hosts"),
+        )
+        .filter((F.col("requests") >= min_requests) & (F.col("asked_for") > F.lit(min_silence)))
+        .select("scope", "started_at", "recovered_at", "requests", "principals", "hosts")
+    )
+
+
+def kdc_outage_impact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Report when one KDC or both gave no answer, and who was hit.
+
+    Writes ``outages`` and ``affected_principals``.
+    """
+    out_dir = output_folder(spark, out_dir, "kdc_outage_impact")
+    requests = materialize(requests_in_silence(read_table(spark, data_dir, "auth_messages")))
+    outages = publish(summarise_outages(requests), out_dir, "outages")
+
+    # Inside a struct, the null of an outage that has not ended matches itself.
+    silence = F.struct("scope", "recovered_at").alias("silence")
+    asked = requests.filter(present("principal")).groupBy(silence, "principal")
+    affected = attach(
+        asked.agg(F.count("*").alias("requests")),
+        outages.select(silence, "scope", "started_at"),
+        "silence",
+        "inner",
+    )
+    columns = ["scope", "started_at", "principal", "requests"]
+    publish(affected.select(*columns), out_dir, "affected_principals")
+    return outages

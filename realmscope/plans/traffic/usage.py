@@ -1,0 +1,86 @@
+"""Who uses the servers, estimated from sketches whose size does not grow with the traffic."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import present
+from realmscope.functions.protocol import KDC_REQUESTS, is_failure, is_reply, of_type
+from realmscope.functions.times import day_of
+from realmscope.sources.folders import output_folder
+from realmscope.sources.sinks import publish_partitions
+from realmscope.sources.tables import read_table
+
+# 2**14 registers give a standard error of about 0.8 percent.
+SKETCH_BITS = 14
+# Tasks' sketches are merged in this many groups first, so no task has to merge them all.
+MERGE_GROUPS = 256
+
+
+def sketch_daily_principals(messages: DataFrame) -> DataFrame:
+    """Per server and day, a HyperLogLog ``sketch`` of the principals that it served."""
+    # The sketch skips empty strings, so it is given the names' hashes.
+    sketch = F.hll_sketch_agg(F.xxhash64("principal"), SKETCH_BITS)
+    served = messages.filter(is_reply() & ~is_failure() & present("principal"))
+    return served.groupBy("server", day_of("ts").alias("day")).agg(sketch.alias("sketch"))
+
+
+def estimate_active(sketches: DataFrame, days: int = 7) -> DataFrame:
+    """Distinct principals on each day and over the trailing ``days``, from the sketches alone."""
+    own_day = F.when(F.col("age") == 0, F.hll_sketch_estimate("sketch"))
+    return (
+        sketches.withColumn("age", F.explode(F.lit(list(range(days)))))
+        .groupBy("server", F.date_add("day", "age").alias("day"))
+        .agg(
+            F.max(own_day).alias("principals_day"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("principals_period"),
+        )
+        .filter(present("principals_day"))
+    )
+
+
+def active_principals_approx(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Estimate the distinct principals each server served per day and per trailing week.
+
+    Writes ``daily_sketches``, from which any period can be answered after the trail is gone.
+    """
+    out_dir = output_folder(spark, out_dir, "active_principals_approx")
+    sketches = sketch_daily_principals(read_table(spark, data_dir, "auth_messages"))
+    stored = publish_partitions(sketches, out_dir, "daily_sketches", ["day"])
+    return estimate_active(stored).withColumnRenamed("principals_period", "principals_week")
+
+
+def find_heavy_requesters(messages: DataFrame, min_share: float = 0.002) -> DataFrame:
+    """The principals with at least ``min_share`` of the KDC requests, in one pass.
+
+    A frequent-items sketch replaces a shuffle of all principals. It is sized so that its error
+    stays under a quarter of ``min_share``: nobody above that share is missed, and nobody below
+    half of it is reported.
+    """
+    tracked = F.lit(int(14 / min_share))
+    partial = (
+        messages.filter(of_type(*KDC_REQUESTS) & present("principal"))
+        .groupBy(F.spark_partition_id() % MERGE_GROUPS)
+        .agg(
+            F.call_function("approx_top_k_accumulate", F.col("principal"), tracked).alias("sketch"),
+            F.count("*").alias("requests"),
+        )
+    )
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    return (
+        partial.groupBy(F.lit("all").alias("scope"))
+        .agg(
+            F.call_function("approx_top_k_estimate", merged, tracked).alias("leaders"),
+            F.sum("requests").alias("total_requests"),
+        )
+        .select(F.inline("leaders").alias("principal", "requests"), "total_requests")
+        .filter(F.col("requests") >= F.col("total_requests") * min_share * 0.75)
+    )
+
+
+def heavy_requesters_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the principals that flood the KDCs with requests, with estimated counts."""
+    return find_heavy_requesters(read_table(spark, data_dir, "auth_messages"))

@@ -1,0 +1,85 @@
+"""Cleaned views of the input tables that several reports start from.
+
+Collectors deliver some rows twice. The views drop those copies after filtering and narrowing, so
+that only the rows and columns a report needs are shuffled.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import ColumnOrName
+from realmscope.functions.layouts import SERVICE
+from realmscope.functions.protocol import PRIMARY_KDC, clean_code, is_failure
+from realmscope.operators.compare import require_unique
+from realmscope.operators.joins import attach, guarded_join
+
+# Administration commands that touch a key: the first makes version 1, the next two add 1.
+CREATE, EXPORT, CHANGE_PASSWORD, DELETE = "addprinc", "ktadd", "cpw", "delprinc"
+KEY_COMMANDS = (CREATE, EXPORT, CHANGE_PASSWORD, DELETE)
+
+UNKNOWN = "unknown"
+
+
+def distinct_messages(messages: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """``message_id`` and the given columns, once per message."""
+    return messages.select("message_id", *columns).distinct()
+
+
+def distinct_lines(logs: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """``line_id`` and the given columns, once per line."""
+    return logs.select("line_id", *columns).distinct()
+
+
+def distinct_failures(messages: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """The messages with an error, once each, with their cleaned ``code``."""
+    return distinct_messages(messages.filter(is_failure()), clean_code().alias("code"), *columns)
+
+
+def service_lines(logs: DataFrame, levels: tuple[str, ...]) -> DataFrame:
+    """The lines in the service layout that have one of the levels, copies included."""
+    return logs.filter(SERVICE.field("level").isin(*levels))
+
+
+def with_dictionary(rows: DataFrame, dictionary: DataFrame, *columns: str) -> DataFrame:
+    """Add dictionary columns by ``code``, null for codes that it lacks.
+
+    A dictionary with a repeated code is refused, since it would multiply the rows.
+    """
+    require_unique(dictionary, ["code"], "the error dictionary")
+    return guarded_join(rows, dictionary.select("code", *columns), "code").rows
+
+
+def kdc_entries(dump: DataFrame, kdc: str = PRIMARY_KDC) -> DataFrame:
+    """One KDC's database: one row per principal."""
+    return dump.filter(F.col("kdc") == kdc).drop("kdc")
+
+
+def kdc_versions(dump: DataFrame) -> DataFrame:
+    """Each ``principal`` of the primary KDC with its current ``kdc_kvno``."""
+    return kdc_entries(dump).select("principal", F.col("kvno").alias("kdc_kvno"))
+
+
+def latest_scans(scans: DataFrame) -> DataFrame:
+    """The rows of each host's most recent keytab scan."""
+    latest = scans.groupBy("host_id").agg(F.max("scanned_at").alias("scanned_at"))
+    return attach(scans, latest, ["host_id", "scanned_at"], "left_semi")
+
+
+def key_changes(admin_log: DataFrame) -> DataFrame:
+    """The commands that really created, changed or deleted a key, once each."""
+    effective = admin_log.filter(F.col("succeeded") & F.col("command").isin(*KEY_COMMANDS))
+    return effective.select("change_id", "principal", "ts", "command").distinct()
+
+
+def current_cases(revisions: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """``case_path`` and the given columns of each case's last revision, unless it is deleted."""
+    newest = F.max_by(F.struct("deleted", *columns), F.struct("changed_at", "revision_id"))
+    return (
+        revisions.groupBy("case_path")
+        .agg(newest.alias("newest"))
+        .select("case_path", "newest.*")
+        .filter(~F.col("deleted"))
+        .drop("deleted")
+    )

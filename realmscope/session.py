@@ -1,0 +1,59 @@
+"""Spark session settings that suit the jobs of this library."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+CLUSTER_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording a call site for every column makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+LOCAL_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "8g",
+}
+
+
+def build_session(
+    app_name: str = "realmscope",
+    local_cores: int | None = None,
+    settings: Mapping[str, str] | None = None,
+) -> SparkSession:
+    """Start a session on the submitting cluster or, given ``local_cores``, on this machine."""
+    chosen = dict(CLUSTER_SETTINGS)
+    if local_cores is not None:
+        chosen |= LOCAL_SETTINGS
+        chosen["spark.master"] = f"local[{local_cores}]"
+        chosen["spark.sql.shuffle.partitions"] = str(local_cores)
+    chosen |= settings or {}
+    return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks of the session run on this machine."""
+    return spark.conf.get("spark.master", "").startswith("local")
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the length of a ``with`` block, then put the old ones back."""
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

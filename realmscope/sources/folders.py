@@ -1,0 +1,80 @@
+"""Folders on whatever file system the cluster shares: HDFS, an object store or a mount."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import SparkSession
+
+from realmscope.session import is_local
+
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def children(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder; none if the folder does not exist yet."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root
+    if not is_local(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="realmscope-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new folder under ``spark.checkpoint.dir``.
+
+    It lasts until the application ends, or the :func:`scratch_scope` that it was made in.
+    """
+    path = f"{_shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    made = _made_in_scope.get()
+    if made is None:
+        file_system.deleteOnExit(location)
+    else:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that the ``with`` block makes, for jobs that never end."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for path in made:
+            file_system, location = _locate(spark, path)
+            file_system.delete(location, True)
+
+
+def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
+    """Where a job writes: the caller's folder or, for a trial run without one, a scratch folder."""
+    return str(out_dir).rstrip("/") if out_dir else scratch_folder(spark, job)

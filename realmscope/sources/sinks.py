@@ -1,0 +1,80 @@
+"""Writing results so that a job can be run again without harm."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from realmscope.functions.columns import named
+from realmscope.sources.folders import exists, scratch_folder
+
+
+def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The rows stored at ``path``, in the schema's column order; none if nothing is there yet."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    paths = [path] if exists(spark, path) else []
+    return spark.read.schema(schema).parquet(*paths).select(*schema.names)
+
+
+def _writer(rows: DataFrame, split_by: Sequence[str]):
+    # Rebalancing gives small partitions one file each and spreads a large one over many tasks.
+    spread = rows.hint("rebalance", *split_by) if split_by else rows
+    return spread.write.partitionBy(*split_by)
+
+
+def publish(rows: DataFrame, out_dir: str, name: str, split_by: Sequence[str] = ()) -> DataFrame:
+    """Store ``rows`` as the table ``name``, in place of an earlier run's, and read it back."""
+    path = f"{out_dir}/{name}"
+    _writer(rows, split_by).option("partitionOverwriteMode", "static").parquet(path, "overwrite")
+    return read_stored(rows.sparkSession, path, rows.schema)
+
+
+def publish_partitions(
+    rows: DataFrame, out_dir: str, name: str, split_by: Sequence[str]
+) -> DataFrame:
+    """Replace only the partitions that ``rows`` fall into, and read the whole table back."""
+    path = f"{out_dir}/{name}"
+    _writer(rows, split_by).option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite")
+    return read_stored(rows.sparkSession, path, rows.schema)
+
+
+def append_unseen(
+    rows: DataFrame, out_dir: str, name: str, key: str, day: str, also_split_by: Sequence[str] = ()
+) -> DataFrame:
+    """Add the rows whose ``key`` a table split by ``day`` lacks, and read the whole table back.
+
+    Stored rows are never rewritten, and only the keys of the days at hand are read, so the cost
+    follows the load and not the table's age. After a write that stopped half way, the next call
+    adds exactly what is missing. ``rows`` must be unique in ``key``.
+    """
+    spark, path = rows.sparkSession, f"{out_dir}/{name}"
+    unseen = rows
+    if exists(spark, path):
+        days = rows.agg(F.collect_set(day)).first()[0]
+        stored = read_stored(spark, path, rows.schema).filter(F.col(day).isin(days))
+        unseen = rows.join(stored.select(key), key, "left_anti")
+    _writer(unseen, [day, *also_split_by]).parquet(path, "append")
+    return read_stored(spark, path, rows.schema)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared scratch folder and read them back.
+
+    This cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint, the
+    table is columnar and tells the optimizer its true size.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "step")
+    rows.write.parquet(path, "append")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`materialize`, taking whole-table aggregates in the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *named(measures)))
+    return stored, observation.get

@@ -1,0 +1,49 @@
+"""Reading input tables against their declared schemas."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from realmscope.errors import SchemaError
+from realmscope.sources.schemas import TABLES, schema_of
+
+_SELF_DESCRIBING_FORMATS = ("parquet", "orc")
+
+
+def conform(rows: DataFrame, table: str) -> DataFrame:
+    """The declared columns of ``rows``; raises :class:`SchemaError` if any is amiss."""
+    found = dict(rows.dtypes)
+    problems = [
+        f"{name} is {found[name]}, not {expected}" if name in found else f"{name} is missing"
+        for name, expected in TABLES[table].items()
+        if found.get(name) != expected
+    ]
+    if problems:
+        raise SchemaError(f"{table}: {'; '.join(problems)}")
+    return rows if list(found) == list(TABLES[table]) else rows.select(*TABLES[table])
+
+
+def read_files(
+    spark: SparkSession, path: str, table: str, file_format: str = "parquet"
+) -> DataFrame:
+    """Read files that hold rows of ``table``.
+
+    Imposing a schema on Parquet or ORC would turn a missing column into nulls, so the files' own
+    schema is checked against the declared one. JSON and CSV are parsed with the declared schema
+    and fail on the first record that does not fit.
+    """
+    reader = spark.read.format(file_format)
+    if file_format in _SELF_DESCRIBING_FORMATS:
+        return conform(reader.load(path), table)
+    strict = reader.options(mode="FAILFAST", header=True, enforceSchema=False)
+    return strict.schema(schema_of(table)).load(path)
+
+
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read ``<data_dir>/<table>.parquet``, which may be one file or a folder of files."""
+    return read_files(spark, f"{data_dir}/{table}.parquet", table)
+
+
+def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
+    """Read several tables of one data folder."""
+    return [read_table(spark, data_dir, table) for table in tables]

@@ -1,0 +1,151 @@
+"""Parquet tables that change batch by batch and tolerate a batch being run twice.
+
+Every batch writes a folder of its own, which counts only once Spark has marked it complete.
+Readers therefore see whole batches, a stopped batch can be repeated, and a finished one is
+never applied a second time. Superseded folders stay for the storage's retention policy.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
+
+from realmscope.sources.folders import children, exists
+
+_FOLDER = "batch-"
+_REMOVED = "_removed"
+_BATCH = "_batch"
+
+
+def _struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+class BatchLog:
+    """One folder of rows per numbered batch."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+        self.spark, self.path, self.schema = spark, path, _struct(schema)
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/{_FOLDER}{batch_id:09d}"
+
+    def _begun(self, after: int, before: int | None) -> list[int]:
+        names = [name for name in children(self.spark, self.path) if name.startswith(_FOLDER)]
+        numbers = sorted(int(name.removeprefix(_FOLDER)) for name in names)
+        return [n for n in numbers if n > after and (before is None or n < before)]
+
+    def has(self, batch_id: int) -> bool:
+        """Whether the batch was written to the end."""
+        return exists(self.spark, f"{self._folder(batch_id)}/_SUCCESS")
+
+    def finished(self, after: int = -1, before: int | None = None) -> list[int]:
+        """The numbers of the finished batches strictly between two numbers."""
+        return [batch_id for batch_id in self._begun(after, before) if self.has(batch_id)]
+
+    def last(self, before: int | None = None) -> int:
+        """The number of the last finished batch, or -1."""
+        return next(filter(self.has, reversed(self._begun(-1, before))), -1)
+
+    def write(self, batch_id: int, rows: DataFrame) -> None:
+        """Store a batch, unless an earlier attempt already did."""
+        if not self.has(batch_id):
+            writer = rows.select(*self.schema.names).write
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer.parquet(self._folder(batch_id), "overwrite")
+
+    def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
+        """The rows of the given batches, by default of all finished ones."""
+        chosen = self.finished() if batch_ids is None else batch_ids
+        folders = [self._folder(batch_id) for batch_id in chosen if batch_id >= 0]
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def read_last(self, before: int | None = None) -> DataFrame:
+        """The rows of the last finished batch; for logs whose batches replace one another."""
+        return self.read([self.last(before)])
+
+
+class KeyedTable:
+    """A table with one row per key, changed by upserts and deletes.
+
+    A batch stores only what it changes. Once ``compact_every`` batches have piled up they are
+    folded into a full copy, which bounds what a read has to reconcile.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        key: Sequence[str],
+        compact_every: int = 16,
+    ):
+        self.schema, self.key, self.compact_every = _struct(schema), list(key), compact_every
+        with_marker = StructType([*self.schema.fields, StructField(_REMOVED, BooleanType())])
+        self._copies = BatchLog(spark, f"{path}/copies", self.schema)
+        self._changes = BatchLog(spark, f"{path}/changes", with_marker.add(_BATCH, "long"))
+
+    def last_batch(self) -> int:
+        """The number of the last batch applied, or -1 for a table never written."""
+        return max(self._copies.last(), self._changes.last())
+
+    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that the batch numbered ``before`` started from.
+
+        ``keys`` holds some or all key columns, and narrows the read before anything is shuffled.
+        """
+        base = self._copies.last(before)
+        pending = self._changes.finished(base, before)
+        rows = self._copies.read([base])
+        if pending:
+            rows = rows.withColumns({_REMOVED: F.lit(False), _BATCH: F.lit(base).cast("long")})
+            rows = rows.unionByName(self._changes.read(pending))
+        if keys is not None:
+            rows = rows.join(keys, keys.columns, "left_semi")
+        if pending:
+            payload = F.struct(*(name for name in rows.columns if name not in self.key))
+            rows = (
+                rows.groupBy(*self.key)
+                .agg(F.max_by(payload, _BATCH).alias("newest"))
+                .select(*self.key, "newest.*")
+                .filter(~F.col(_REMOVED))
+            )
+        return rows.select(*self.schema.names)
+
+    def replace(self, batch_id: int, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the table."""
+        self._copies.write(batch_id, rows)
+
+    def merge(self, batch_id: int, changes: DataFrame, delete_where: str | None = None) -> None:
+        """Upsert one row per key; keys whose ``delete_where`` column is true are deleted."""
+        removed = F.col(delete_where) if delete_where else F.lit(False)
+        base = self._copies.last(batch_id)
+        if base < 0:
+            self.replace(batch_id, changes.filter(~removed))
+            return
+        marks = {_REMOVED: removed, _BATCH: F.lit(batch_id).cast("long")}
+        self._changes.write(batch_id, changes.withColumns(marks))
+        if batch_id - base >= self.compact_every:
+            self.replace(batch_id, self.read(before=batch_id + 1))
+
+    def add(self, batch_id: int, increments: DataFrame) -> None:
+        """Add a batch's counts to those stored under the same keys."""
+        stored = self.read(before=batch_id, keys=increments.select(*self.key))
+        totals = [F.sum(name).alias(name) for name in self.schema.names if name not in self.key]
+        self.merge(batch_id, stored.unionByName(increments).groupBy(*self.key).agg(*totals))
+
+    def revise(self, batch_id: int, old: DataFrame, new: DataFrame) -> None:
+        """Put ``new`` in the place of the stored rows ``old``, writing only what differs."""
+        row = F.struct(*self.schema.names)
+        both = old.select(*self.key, row.alias("old")).join(
+            new.select(*self.key, row.alias("new")), self.key, "full"
+        )
+        changes = (
+            both.filter(~F.equal_null("old", "new"))
+            .select(F.coalesce("new", "old").alias("row"), F.col("new").isNull().alias("withdrawn"))
+            .select("row.*", "withdrawn")
+        )
+        self.merge(batch_id, changes, delete_where="withdrawn")

@@ -1,0 +1,52 @@
+"""What can be concluded from the order in which rows arrive.
+
+Collectors write files in order of ``received_at``, give or take ``ARRIVAL_SLACK``, and a row that
+is delivered twice has the same ``received_at`` both times. That is what bounds the state here.
+"""
+
+from __future__ import annotations
+
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from realmscope.functions.times import HOUR, SECOND, to_instant
+
+ALLOWED_LATENESS = HOUR
+ARRIVAL_SLACK = timedelta(minutes=10)
+
+EVENT_TIME = "event_time"
+
+
+def _watermarked(rows: DataFrame, name: str, time: str, delay: timedelta) -> DataFrame:
+    return rows.withColumn(name, to_instant(time)).withWatermark(name, f"{delay // SECOND} seconds")
+
+
+def is_timely() -> Column:
+    """Rows that reached the collector within the allowed lateness of their event."""
+    return F.col("received_at") - F.col("ts") <= F.lit(ALLOWED_LATENESS)
+
+
+def settled_before(last_arrival: datetime) -> datetime:
+    """The event time before which no timely row can turn up any more."""
+    return last_arrival - ALLOWED_LATENESS - ARRIVAL_SLACK
+
+
+def first_copies(stream: DataFrame, *key: str) -> DataFrame:
+    """The stream without repeated deliveries. Rows pass however old their event is."""
+    arrivals = _watermarked(stream, "_arrived", "received_at", ARRIVAL_SLACK)
+    return arrivals.dropDuplicates([*key, "_arrived"]).drop("_arrived")
+
+
+def timely_by_event_time(stream: DataFrame, key: str) -> DataFrame:
+    """The timely rows, once each, with a watermarked ``event_time``.
+
+    One row from a server whose clock runs ahead would push an event-time watermark past rows that
+    are still to come. Spark goes by the lowest of several watermarks, so a second one on the
+    arrival time, which contributes no rows, holds it back.
+    """
+    timely, delay = stream.filter(is_timely()), ALLOWED_LATENESS + ARRIVAL_SLACK
+    pace = _watermarked(timely, EVENT_TIME, "received_at", delay).filter(F.col(EVENT_TIME).isNull())
+    paced = _watermarked(timely, EVENT_TIME, "ts", delay).union(pace)
+    return paced.drop("received_at").dropDuplicates([key, EVENT_TIME])

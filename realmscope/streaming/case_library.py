@@ -1,0 +1,76 @@
+"""Publishing saved revisions to the case library."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from realmscope.functions.masking import masked
+from realmscope.functions.times import day_of
+from realmscope.operators.joins import attach
+from realmscope.sources.versioned import BatchLog, KeyedTable
+from realmscope.streaming.jobs import Batch, BatchwiseJob
+
+_LIBRARY_SCHEMA = (
+    "case_path string, revision_id bigint, changed_at timestamp_ntz, problem_class string,"
+    " revisions bigint, first_changed_at timestamp_ntz, body string"
+)
+_CHANGE_LOG_SCHEMA = (
+    "changed_on date, case_path string, revision_id bigint, changed_at timestamp_ntz,"
+    " deleted boolean"
+)
+
+
+class CaseLibraryPublisher(BatchwiseJob):
+    """Keeps the ``library`` of current cases and the ``change_log`` of all revisions.
+
+    The change log remembers deletions, so a late older revision cannot bring a case back.
+    """
+
+    table = "case_revisions"
+    columns = ("revision_id", "case_path", "changed_at", "problem_class", "deleted", "body")
+
+    def __init__(self, spark: SparkSession, out_dir: str | None = None):
+        super().__init__(spark, out_dir)
+        self.change_log = BatchLog(spark, f"{self.out_dir}/change_log", _CHANGE_LOG_SCHEMA)
+        self.library = KeyedTable(spark, f"{self.out_dir}/library", _LIBRARY_SCHEMA, ["case_path"])
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.withColumn("body", masked("body"))
+
+    def process(self, batch: Batch) -> None:
+        logged = self.change_log.read(self.change_log.finished(before=batch.id))
+        entries = batch.rows.withColumn("changed_on", day_of("changed_at")).select(logged.columns)
+        self.change_log.write(batch.id, entries.distinct().join(logged, "revision_id", "left_anti"))
+
+        touched = batch.rows.select("case_path").distinct()
+        order = F.struct("changed_at", "revision_id")
+        histories = (
+            attach(self.change_log.read(), touched, "case_path", "left_semi")
+            .groupBy("case_path")
+            .agg(
+                F.count("*").alias("revisions"),
+                F.min("changed_at").alias("first_changed_at"),
+                F.max_by("deleted", order).alias("gone"),
+            )
+        )
+        content = F.struct("revision_id", "changed_at", "problem_class", "body")
+        newest = (
+            self.library.read(before=batch.id, keys=touched)
+            .unionByName(batch.rows, allowMissingColumns=True)
+            .groupBy("case_path")
+            .agg(F.max_by(content, order).alias("content"))
+            .select("case_path", "content.*")
+        )
+        self.library.merge(batch.id, newest.join(histories, "case_path"), delete_where="gone")
+
+    def result(self) -> DataFrame:
+        """One row per case that is not deleted."""
+        return self.library.read()
+
+
+def case_library_publish(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
+    """Merge saved revisions into the published library, with secrets masked."""
+    return CaseLibraryPublisher(spark, out_dir).run(data_dir, inbox)

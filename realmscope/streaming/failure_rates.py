@@ -1,0 +1,126 @@
+"""Live failure rates per server, and alerts on servers that keep refusing.
+
+A reply can be days late and still has to be accounted for, so no window ever closes. The counts
+therefore live in a table, and Spark's state holds only the last minutes of message ids.
+"""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from realmscope.functions.protocol import is_failure, is_reply
+from realmscope.functions.times import HOUR, slot_of, slot_start
+from realmscope.operators.slots import consecutive_runs
+from realmscope.sources.schemas import schema_of
+from realmscope.sources.versioned import BatchLog, KeyedTable
+from realmscope.streaming.arrivals import first_copies, is_timely
+from realmscope.streaming.jobs import Batch, BatchwiseJob
+
+RATE_WINDOW = timedelta(minutes=5)
+BREACH_PERCENT = 25
+BREACH_HOURS = 3
+
+
+class _ReplyJob(BatchwiseJob):
+    table = "auth_messages"
+    columns = ("message_id", "ts", "received_at", "msg_type", "server", "error_code")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return first_copies(stream.filter(is_reply()), "message_id")
+
+
+class FailureRates(_ReplyJob):
+    """Keeps the counts per server and window in ``windows``, and late replies in their folder."""
+
+    def __init__(self, spark: SparkSession, out_dir: str | None = None):
+        super().__init__(spark, out_dir)
+        self.windows = KeyedTable(
+            spark,
+            f"{self.out_dir}/windows",
+            "server string, window_start timestamp_ntz, replies bigint, failures bigint,"
+            " late_replies bigint",
+            key=["server", "window_start"],
+        )
+        reply_schema = schema_of(self.table, self.columns)
+        self.late_replies = BatchLog(spark, f"{self.out_dir}/late_replies", reply_schema)
+
+    def process(self, batch: Batch) -> None:
+        window_start = slot_start(slot_of("ts", RATE_WINDOW), RATE_WINDOW)
+        counts = batch.rows.groupBy("server", window_start.alias("window_start")).agg(
+            F.count_if(is_timely()).alias("replies"),
+            F.count_if(is_timely() & is_failure()).alias("failures"),
+            F.count_if(~is_timely()).alias("late_replies"),
+        )
+        self.late_replies.write(batch.id, batch.rows.filter(~is_timely()))
+        self.windows.add(batch.id, counts)
+
+    def result(self) -> DataFrame:
+        """Every window with a reply; its rate is that of the timely replies."""
+        rate = F.try_divide("failures", "replies").alias("failure_rate")
+        windows = self.windows.read()
+        return windows.select("server", "window_start", "replies", "failures", rate, "late_replies")
+
+
+def stream_failure_rates(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
+    """Emit five-minute failure rates per server, setting aside replies that came too late."""
+    return FailureRates(spark, out_dir).run(data_dir, inbox)
+
+
+def refusal_alerts(hourly: DataFrame) -> DataFrame:
+    """The long enough runs of hours in which a server refused too large a share of requests."""
+    breaching = hourly.filter(F.col("failures") * 100 >= F.col("replies") * BREACH_PERCENT)
+    return consecutive_runs(
+        breaching.withColumn("slot", slot_of("hour", HOUR)),
+        ["server"],
+        HOUR,
+        BREACH_HOURS,
+        replies=F.sum("replies"),
+        failures=F.sum("failures"),
+        peak_rate=F.max(F.col("failures") / F.col("replies")),
+    ).drop("slots")
+
+
+class RefusalAlerting(_ReplyJob):
+    """Keeps ``hourly_counts`` and ``alerts``. A late row can extend, join or cancel an alert."""
+
+    def __init__(self, spark: SparkSession, out_dir: str | None = None):
+        super().__init__(spark, out_dir)
+        self.hourly = KeyedTable(
+            spark,
+            f"{self.out_dir}/hourly_counts",
+            "server string, hour timestamp_ntz, replies bigint, failures bigint",
+            key=["server", "hour"],
+        )
+        self.alerts = KeyedTable(
+            spark,
+            f"{self.out_dir}/alerts",
+            "server string, started_at timestamp_ntz, ended_at timestamp_ntz, replies bigint,"
+            " failures bigint, peak_rate double",
+            key=["server", "started_at"],
+        )
+
+    def process(self, batch: Batch) -> None:
+        hour = slot_start(slot_of("ts", HOUR), HOUR).alias("hour")
+        counts = batch.rows.groupBy("server", hour).agg(
+            F.count("*").alias("replies"), F.count_if(is_failure()).alias("failures")
+        )
+        self.hourly.add(batch.id, counts)
+        self.alerts.revise(
+            batch.id, old=self.alerts.read(before=batch.id), new=refusal_alerts(self.hourly.read())
+        )
+
+    def result(self) -> DataFrame:
+        """The alerts that stand."""
+        return self.alerts.read()
+
+
+def auth_alerting(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
+    """Keep a table of alerts for servers that go on refusing requests for hours."""
+    return RefusalAlerting(spark, out_dir).run(data_dir, inbox)

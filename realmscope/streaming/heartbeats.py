@@ -1,0 +1,83 @@
+"""Alerts on processes whose heartbeat is overdue."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import holds
+from realmscope.functions.times import moment, slot_of
+from realmscope.plans.metrics.readings import PROCESS, is_probe
+from realmscope.sources.schemas import TABLES
+from realmscope.sources.sinks import materialize
+from realmscope.sources.versioned import BatchLog, KeyedTable
+from realmscope.streaming.arrivals import first_copies, is_timely, settled_before
+from realmscope.streaming.jobs import Batch, BatchwiseJob
+
+PATIENCE = timedelta(minutes=20)
+
+
+def _with_next_heartbeat(stretches: DataFrame) -> DataFrame:
+    """Reduce heartbeats to the first and last of each slot, and add when the next one came.
+
+    No silence within a slot is long enough to matter, so this loses nothing, and it bounds the
+    rows of a process by the calendar.
+    """
+    slots = stretches.groupBy(*PROCESS, slot_of("first_seen_at", PATIENCE).alias("slot")).agg(
+        F.min("first_seen_at").alias("first_seen_at"), F.max("last_seen_at").alias("last_seen_at")
+    )
+    in_order = Window.partitionBy(*PROCESS).orderBy("slot")
+    return slots.withColumn("resumed_at", F.lead("first_seen_at").over(in_order))
+
+
+class OverdueHeartbeats(BatchwiseJob):
+    """Keeps ``alerts``, and in ``pending`` the recent and the last heartbeats of each process.
+
+    The newest heartbeat of any process serves as the clock, so a silent process is reported in
+    the batch that passes its deadline. If its heartbeat was merely slow to arrive, the alert is
+    withdrawn again.
+    """
+
+    table = "metric_samples"
+    columns = tuple(TABLES[table])
+
+    def __init__(self, spark: SparkSession, out_dir: str | None = None):
+        super().__init__(spark, out_dir)
+        heartbeat = "host_id bigint, component string, last_seen_at timestamp_ntz"
+        alert = f"{heartbeat}, due_at timestamp_ntz, resumed_at timestamp_ntz"
+        self.alerts = KeyedTable(spark, f"{self.out_dir}/alerts", alert, [*PROCESS, "last_seen_at"])
+        self.pending = BatchLog(
+            spark, f"{self.out_dir}/pending", f"{alert}, first_seen_at timestamp_ntz, overdue boolean"
+        )
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return first_copies(stream.filter(is_probe(1) & is_timely()), *PROCESS, "ts")
+
+    def process(self, batch: Batch) -> None:
+        carried = self.pending.read_last(before=batch.id)
+        seen = carried.select(*PROCESS, "first_seen_at", "last_seen_at").union(
+            batch.rows.select(*PROCESS, "ts", "ts")
+        )
+        now = moment(seen.agg(F.max("last_seen_at")).first()[0])
+        due, resumed = F.col("last_seen_at") + F.lit(PATIENCE), F.col("resumed_at")
+        judged = materialize(
+            _with_next_heartbeat(seen).withColumns(
+                {"due_at": due, "overdue": (due < now) & ~holds(resumed <= due)}
+            )
+        )
+        self.alerts.revise(batch.id, old=carried.filter("overdue"), new=judged.filter("overdue"))
+        horizon = moment(settled_before(batch.last_arrival()))
+        self.pending.write(batch.id, judged.filter(~holds(resumed < horizon)))
+
+    def result(self) -> DataFrame:
+        """One alert per silence, with the heartbeat that ended it if there is one."""
+        return self.alerts.read()
+
+
+def stream_overdue_heartbeats(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
+    """Raise an alert when a process's heartbeat is overdue, and close it when it answers again."""
+    return OverdueHeartbeats(spark, out_dir).run(data_dir, inbox)

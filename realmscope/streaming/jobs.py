@@ -1,0 +1,138 @@
+"""What all streaming jobs share: the file source, the checkpoint, and the ways to run them."""
+
+from __future__ import annotations
+
+import logging
+from abc import ABC, abstractmethod
+from datetime import datetime
+from typing import ClassVar, NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from realmscope.functions.times import EPOCH, TICK, moment
+from realmscope.session import overridden
+from realmscope.sources.folders import output_folder, scratch_folder, scratch_scope
+from realmscope.sources.schemas import schema_of
+from realmscope.sources.tables import read_table
+from realmscope.sources.versioned import BatchLog
+
+log = logging.getLogger(__name__)
+
+BACKFILL_BATCHES = 3
+
+_QUERY_SETTINGS = {
+    "spark.sql.streaming.multipleWatermarkPolicy": "min",
+    # Sessions are merged before the shuffle, so a hot key sends a few sessions and not its rows.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # Results include what is still open, so eviction can wait for the next batch with data.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
+
+class StreamJob(ABC):
+    """A job over arriving Parquet files of one table.
+
+    Its tables and its checkpoint lie under ``out_dir``. A job built on the same folder goes on
+    where the last one stopped, and neither loses nor repeats a batch.
+    """
+
+    table: ClassVar[str]
+    columns: ClassVar[tuple[str, ...]]
+
+    def __init__(self, spark: SparkSession, out_dir: str | None = None):
+        self.spark = spark
+        self.out_dir = output_folder(spark, out_dir, type(self).__name__)
+        self.checkpoint = f"{self.out_dir}/checkpoint"
+
+    @abstractmethod
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """The job's streaming plan and sink."""
+
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The answer over all rows processed so far, read from what the job has stored."""
+
+    def start(
+        self, inbox: str, every: str | None = None, max_files_per_batch: int = 1000
+    ) -> StreamingQuery:
+        """Follow ``inbox`` at an interval such as ``"1 minute"``, or until it is drained."""
+        stream = (
+            self.spark.readStream.schema(schema_of(self.table, self.columns))
+            .options(recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch)
+            .parquet(inbox)
+        )
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        with overridden(self.spark, _QUERY_SETTINGS):
+            return self.writer(stream).trigger(**trigger).start(checkpointLocation=self.checkpoint)
+
+    def drain(self, inbox: str, max_files_per_batch: int = 1000) -> None:
+        """Process the files that have arrived since the last run, then stop."""
+        query = self.start(inbox, max_files_per_batch=max_files_per_batch)
+        query.awaitTermination()
+        operators = [state for batch in query.recentProgress for state in batch.stateOperators]
+        if dropped := sum(state.numRowsDroppedByWatermark for state in operators):
+            log.warning("%d rows came out of arrival order and were taken for repeats", dropped)
+
+    def backfill(self, archive: DataFrame, batches: int = BACKFILL_BATCHES) -> None:
+        """Run the job over stored rows, delivered in equal periods of their ``received_at``."""
+        inbox = BatchLog(self.spark, f"{self.out_dir}/inbox", schema_of(self.table, self.columns))
+        received = F.col("received_at")
+        first, last = (at or EPOCH for at in archive.agg(F.min(received), F.max(received)).first())
+        period = (last - first) // batches + TICK
+        for number in range(batches):
+            start, end = moment(first + period * number), moment(first + period * (number + 1))
+            inbox.write(number, archive.filter((received >= start) & (received < end)))
+            self.drain(inbox.path)
+
+    def run(self, data_dir: str, inbox: str | None = None) -> DataFrame:
+        """Drain ``inbox`` or, without one, backfill from ``data_dir``; then give the result."""
+        if inbox:
+            self.drain(inbox)
+        else:
+            self.backfill(read_table(self.spark, data_dir, self.table))
+        return self.result()
+
+    def open_state(self, operator: str, **options: str) -> DataFrame:
+        """What one of Spark's stateful operators held after the last finished batch."""
+        operators = self.spark.read.format("state-metadata").load(self.checkpoint)
+        found = operators.filter(F.col("operatorName") == operator).first()
+        state = self.spark.read.format("statestore").options(operatorId=found.operatorId, **options)
+        return state.load(self.checkpoint).select("value.*")
+
+
+class Batch(NamedTuple):
+    """A non-empty micro-batch; after a failure it is handed over again under the same ``id``."""
+
+    id: int
+    rows: DataFrame
+
+    def last_arrival(self) -> datetime:
+        """The greatest ``received_at`` of the batch."""
+        return self.rows.agg(F.max("received_at")).first()[0]
+
+
+class BatchwiseJob(StreamJob):
+    """A job that applies the library's batch operators to each micro-batch."""
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The streaming steps ahead of :meth:`process`."""
+        return stream
+
+    @abstractmethod
+    def process(self, batch: Batch) -> None:
+        """Bring the job's tables up to date; doing so twice must change nothing."""
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return self.prepare(stream).writeStream.foreachBatch(self._on_batch)
+
+    def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
+        # Stored once, the batch can be read many times, by column and with adaptive execution,
+        # which the stream's own session switches off.
+        with scratch_scope(self.spark):
+            path = scratch_folder(self.spark, "batch")
+            rows.write.parquet(path, "append")
+            stored = self.spark.read.schema(rows.schema).parquet(path)
+            if not stored.isEmpty():
+                self.process(Batch(batch_id, stored))

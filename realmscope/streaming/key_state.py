@@ -1,0 +1,80 @@
+"""Keeping every principal's key version current from the administration log."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import first_fit
+from realmscope.operators.joins import attach
+from realmscope.plans.views import CREATE, DELETE, key_changes
+from realmscope.sources.schemas import schema_of
+from realmscope.sources.versioned import BatchLog, KeyedTable
+from realmscope.streaming.jobs import Batch, BatchwiseJob
+
+_STATE_SCHEMA = (
+    "principal string, status string, kvno int, changes bigint, last_command string,"
+    " last_changed_at timestamp_ntz"
+)
+
+
+def key_states(changes: DataFrame) -> DataFrame:
+    """Each principal's state after its distinct key changes.
+
+    The version is the number of changes from the last creation on, so the log is counted and
+    never sorted.
+    """
+    change = F.struct("ts", "change_id", "command")
+    boundaries = (
+        changes.filter(F.col("command").isin(CREATE, DELETE))
+        .groupBy("principal")
+        .agg(F.max(change).alias("boundary"))
+    )
+    boundary = F.first("boundary.command")
+    status = first_fit([(boundary == CREATE, "active"), (boundary == DELETE, "deleted")], "unknown")
+    kvno = F.when(boundary == CREATE, F.count_if(change >= F.col("boundary")))
+    return (
+        attach(changes, boundaries, "principal")
+        .groupBy("principal")
+        .agg(
+            status.alias("status"),
+            kvno.cast("int").alias("kvno"),
+            F.count("*").alias("changes"),
+            F.max(change)["command"].alias("last_command"),
+            F.max("ts").alias("last_changed_at"),
+        )
+    )
+
+
+class KeyStateReplay(BatchwiseJob):
+    """Keeps a ``journal`` of key changes and the ``principals`` table derived from it.
+
+    A late creation or deletion changes the meaning of rows already applied, so the principals
+    that a batch touches are worked out again from their journal.
+    """
+
+    table = "kadmin_log"
+    columns = ("change_id", "ts", "principal", "command", "succeeded")
+
+    def __init__(self, spark: SparkSession, out_dir: str | None = None):
+        super().__init__(spark, out_dir)
+        journal_schema = schema_of(self.table, ("change_id", "principal", "ts", "command"))
+        self.journal = BatchLog(spark, f"{self.out_dir}/journal", journal_schema)
+        self.states = KeyedTable(spark, f"{self.out_dir}/principals", _STATE_SCHEMA, ["principal"])
+
+    def process(self, batch: Batch) -> None:
+        self.journal.write(batch.id, key_changes(batch.rows))
+        touched = self.journal.read([batch.id]).select("principal").distinct()
+        history = attach(self.journal.read(), touched, "principal", "left_semi").distinct()
+        self.states.merge(batch.id, key_states(history))
+
+    def result(self) -> DataFrame:
+        """One row per principal."""
+        return self.states.read()
+
+
+def kadmin_replay(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
+    """Rebuild each principal's key version from the administration log and keep it current."""
+    return KeyStateReplay(spark, out_dir).run(data_dir, inbox)

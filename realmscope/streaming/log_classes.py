@@ -1,0 +1,75 @@
+"""Classifying problem lines as they arrive."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from realmscope.functions.layouts import PROBLEM_LEVELS, mentioned_code
+from realmscope.functions.times import day_of
+from realmscope.plans.logs.classification import UNCLASSIFIED, pattern_rules, problem_lines
+from realmscope.plans.views import UNKNOWN, service_lines, with_dictionary
+from realmscope.sources.sinks import append_unseen, read_stored
+from realmscope.sources.tables import read_tables
+from realmscope.streaming.jobs import Batch, BatchwiseJob
+
+_CLASSIFIED_SCHEMA = (
+    "line_id bigint, host_id bigint, component string, received_at timestamp_ntz,"
+    " problem_class string, code string, cause string, day date"
+)
+
+
+class LogClassifier(BatchwiseJob):
+    """Keeps ``classified``, split by day of arrival and unique in ``line_id``.
+
+    Files may arrive in any order and more than once. Rules are read when the job is built.
+    """
+
+    table = "raw_logs"
+    columns = ("line_id", "host_id", "component", "received_at", "line_text")
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        rules: DataFrame,
+        dictionary: DataFrame,
+        out_dir: str | None = None,
+    ):
+        super().__init__(spark, out_dir)
+        self._class = pattern_rules(rules).first_match("message", "problem_class", UNCLASSIFIED)
+        self._dictionary = dictionary
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return service_lines(stream, PROBLEM_LEVELS)
+
+    def process(self, batch: Batch) -> None:
+        lines = problem_lines(batch.rows, "host_id", "component", "received_at").withColumns(
+            {
+                "problem_class": self._class,
+                "code": mentioned_code("message"),
+                "day": day_of("received_at"),
+            }
+        )
+        classified = with_dictionary(lines.drop("message"), self._dictionary, "cause")
+        classified = classified.fillna({"cause": UNKNOWN})
+        append_unseen(classified, self.out_dir, "classified", "line_id", "day")
+
+    def result(self) -> DataFrame:
+        """The totals per component, class and cause."""
+        return (
+            read_stored(self.spark, f"{self.out_dir}/classified", _CLASSIFIED_SCHEMA)
+            .groupBy("component", "problem_class", "cause")
+            .agg(
+                F.count("*").alias("line_count"),
+                F.count_distinct("host_id").alias("hosts"),
+                F.max("received_at").alias("last_received_at"),
+            )
+        )
+
+
+def stream_log_classifier(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
+    """Classify problem lines as they arrive, with totals per component, class and cause."""
+    lookups = read_tables(spark, data_dir, "triage_rules", "error_dictionary")
+    return LogClassifier(spark, *lookups, out_dir).run(data_dir, inbox)

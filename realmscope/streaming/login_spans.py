@@ -1,0 +1,58 @@
+"""The spans in which a principal holds a renewable login on a host, from the live trail."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from realmscope.functions.columns import present
+from realmscope.functions.protocol import RENEWABLE_LIFETIME, is_login
+from realmscope.functions.times import TICK, from_instant, micros
+from realmscope.sources.sinks import read_stored
+from realmscope.streaming.arrivals import EVENT_TIME, timely_by_event_time
+from realmscope.streaming.jobs import StreamJob
+
+# Spark merges sessions that merely touch. A login at the very end of a span must open a new one,
+# so sessions are kept one tick short and lengthened on the way out.
+_SESSION_GAP = f"{micros(RENEWABLE_LIFETIME - TICK)} microseconds"
+
+
+def _as_spans(sessions: DataFrame) -> DataFrame:
+    return sessions.select(
+        "principal",
+        "host_id",
+        from_instant("session_window.start").alias("span_start"),
+        (from_instant("session_window.end") + F.lit(TICK)).alias("span_end"),
+        F.col("count").alias("logins"),
+    )
+
+
+class LoginSpans(StreamJob):
+    """Appends a span to ``spans`` once nothing can extend it, so no stored span is outdated."""
+
+    table = "auth_messages"
+    columns = ("message_id", "ts", "received_at", "msg_type", "principal", "host_id", "error_code")
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        logins = stream.filter(is_login() & present("principal", "host_id"))
+        sessions = (
+            timely_by_event_time(logins, "message_id")
+            .groupBy("principal", "host_id", F.session_window(EVENT_TIME, _SESSION_GAP))
+            .count()
+        )
+        spans = _as_spans(sessions)
+        return spans.writeStream.format("parquet").option("path", f"{self.out_dir}/spans")
+
+    def result(self) -> DataFrame:
+        """The closed spans and those that are still open."""
+        still_open = _as_spans(self.open_state("sessionWindowStateStoreSaveExec"))
+        closed = read_stored(self.spark, f"{self.out_dir}/spans", still_open.schema)
+        return closed.union(still_open)
+
+
+def stream_ticket_spans(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
+    """Maintain the spans in which a principal holds a renewable login on a host."""
+    return LoginSpans(spark, out_dir).run(data_dir, inbox)

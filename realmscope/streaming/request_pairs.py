@@ -1,0 +1,70 @@
+"""Matching requests with replies as they stream in."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from realmscope.functions.columns import all_of, present
+from realmscope.functions.protocol import REPLY_TIMEOUT, exchange, is_failure, is_reply, is_request
+from realmscope.functions.times import slot_of
+from realmscope.sources.sinks import read_stored
+from realmscope.streaming.arrivals import EVENT_TIME, timely_by_event_time
+from realmscope.streaming.jobs import StreamJob
+
+# The join key includes a slot of time, so that one busy flow is spread over many state keys.
+JOIN_SLOT = timedelta(minutes=2)
+
+_PAIR_SCHEMA = "request_id bigint, reply_id bigint, latency_us bigint, refused boolean"
+
+
+class RequestPairs(StreamJob):
+    """Appends to ``pairs`` each match at once, and each unanswered request when time is up."""
+
+    table = "auth_messages"
+    columns = ("message_id", "ts", "received_at", "flow_id", "msg_type", "server", "error_code")
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        key = ["flow_id", "server", "exchange", "slot"]
+        timeout, stream = F.lit(REPLY_TIMEOUT), stream.withColumn("exchange", exchange())
+        requests = (
+            timely_by_event_time(stream.filter(is_request()), "message_id")
+            .withColumn("slot", slot_of("ts", JOIN_SLOT))
+            .select(*key, F.col("message_id").alias("request_id"), F.col(EVENT_TIME).alias("asked"))
+        )
+        slots_answered = F.sequence(slot_of(F.col("ts") - timeout, JOIN_SLOT), slot_of("ts", JOIN_SLOT))
+        replies = (
+            timely_by_event_time(stream.filter(is_reply() & present("flow_id")), "message_id")
+            .withColumn("slot", F.explode(slots_answered))
+            .select(
+                *(F.col(name).alias(f"reply_{name}") for name in key),
+                F.col("message_id").alias("reply_id"),
+                F.col(EVENT_TIME).alias("answered"),
+                is_failure().alias("refused"),
+            )
+        )
+        asked, answered = F.col("asked"), F.col("answered")
+        same_key = all_of(F.col(name) == F.col(f"reply_{name}") for name in key)
+        in_time = (answered >= asked) & (answered <= asked + timeout)
+        latency = F.unix_micros(answered) - F.unix_micros(asked)
+        pairs = requests.join(replies, same_key & in_time, "left").select(
+            "request_id", "reply_id", latency.alias("latency_us"), "refused"
+        )
+        return pairs.writeStream.format("parquet").option("path", f"{self.out_dir}/pairs")
+
+    def result(self) -> DataFrame:
+        """The sink's rows, and the requests in the join's state that have no reply so far."""
+        pairs = read_stored(self.spark, f"{self.out_dir}/pairs", _PAIR_SCHEMA)
+        held = self.open_state("symmetricHashJoin", joinSide="left").select("request_id")
+        waiting = held.join(pairs, "request_id", "left_anti")
+        return pairs.unionByName(waiting, allowMissingColumns=True)
+
+
+def stream_request_pairs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
+    """Match requests with replies as they arrive, and report those that get none in time."""
+    return RequestPairs(spark, out_dir).run(data_dir, inbox)

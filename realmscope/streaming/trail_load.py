@@ -1,0 +1,70 @@
+"""Loading the authentication trail into a validated table, batch by batch."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import first_fit
+from realmscope.functions.protocol import CLOCK_TOLERANCE, STEPS, of_type
+from realmscope.functions.times import day_of
+from realmscope.sources.schemas import TABLES, schema_of
+from realmscope.sources.sinks import append_unseen, read_stored
+from realmscope.streaming.jobs import Batch, BatchwiseJob
+
+ACCEPTED = "accepted"
+
+
+def verdict() -> Column:
+    """Why a message is refused entry to the table, or ``accepted``."""
+    return first_fit(
+        [
+            (~of_type(*STEPS), "unknown_type"),
+            (F.col("flow_id").isNull(), "no_flow"),
+            (F.col("principal").isNull(), "no_principal"),
+            (F.col("ts") - F.col("received_at") > F.lit(CLOCK_TOLERANCE), "from_future"),
+        ],
+        ACCEPTED,
+    )
+
+
+class TrailLoad(BatchwiseJob):
+    """Keeps ``trail`` and ``quarantine``, both split by event day and unique in ``message_id``.
+
+    A late row is added to its own day. Files may arrive in any order and more than once.
+    """
+
+    table = "auth_messages"
+    columns = tuple(TABLES[table])
+
+    def process(self, batch: Batch) -> None:
+        judged = batch.rows.distinct().withColumns({"verdict": verdict(), "event_day": day_of("ts")})
+        accepted = F.col("verdict") == ACCEPTED
+        for name, chosen in (("trail", accepted), ("quarantine", ~accepted)):
+            append_unseen(judged.filter(chosen), self.out_dir, name, "message_id", "event_day")
+
+    def stored(self, name: str) -> DataFrame:
+        """The content of ``trail`` or ``quarantine``."""
+        schema = f"{schema_of(self.table)}, verdict string, event_day date"
+        return read_stored(self.spark, f"{self.out_dir}/{name}", schema)
+
+    def result(self) -> DataFrame:
+        """What the two tables hold, per event day and verdict."""
+        return (
+            self.stored("trail")
+            .union(self.stored("quarantine"))
+            .groupBy("event_day", "verdict")
+            .agg(
+                F.count("*").alias("messages"),
+                F.count_if(day_of("received_at") > F.col("event_day")).alias("late_messages"),
+                F.min("ts").alias("first_ts"),
+                F.max("ts").alias("last_ts"),
+            )
+        )
+
+
+def auth_trail_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
+    """Load the trail into a daily table, merging late rows and quarantining unusable ones."""
+    return TrailLoad(spark, out_dir).run(data_dir, inbox)
