@@ -2,7 +2,7 @@
 
 
 class InputError(ValueError):
-    """An input table breaks a rule that the job depends on, such as a unique key."""
+    """What a job was given breaks a rule that it depends on, such as a unique key."""
 
 
 class SchemaError(InputError):

@@ -13,6 +13,11 @@ def text_digest(text: ColumnOrName) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
+def wide_hash(*values: ColumnOrName) -> Column:
+    """A fast 128-bit hash as two numbers; 64 bits would collide among billions of rows."""
+    return F.array(*(F.xxhash64(F.lit(salt), *values) for salt in (1, 2)))
+
+
 def canonical_text(*fields: ColumnOrName) -> Column:
     """An unambiguous text of a row that any other system can reproduce.
 

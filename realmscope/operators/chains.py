@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from realmscope.functions.columns import holds, or_zero
+from realmscope.functions.columns import holds, named, or_zero
 from realmscope.operators.joins import attach
 from realmscope.sources.sinks import materialize, materialize_measuring
 
+_GROWTH_PER_PASS = 4
+
 
 def _positions(walks: DataFrame) -> DataFrame:
     return walks.filter(~F.col("ended")).select("at").distinct()
 
 
 def _walk(pointers: DataFrame) -> tuple[DataFrame, int]:
-    """Walk from every name, doubling the distance per pass, until each walk ends or circles.
+    """Walk from every name, joining walks end to end, until each one has ended or circles.
 
     Gives the walks and how many of them circle. A circling walk stands ``at`` a name of its ring,
     and for the names of a ring ``lowest`` is the least of them.
@@ -29,20 +31,22 @@ def _walk(pointers: DataFrame) -> tuple[DataFrame, int]:
     )
     rest = F.col("rest")
     ended = rest.isNull() | rest["ended"]
-    changed = (ended != F.col("ended")) | (~ended & holds(rest["lowest"] < F.col("lowest")))
+    news = (ended != F.col("ended")) | (~ended & holds(rest["lowest"] < F.col("lowest")))
+    extended = {
+        "at": F.coalesce(rest["at"], "at"),
+        "hops": F.col("hops") + or_zero(rest["hops"]),
+        "lowest": F.least("lowest", rest["lowest"]),
+        "ended": ended,
+        "changed": F.col("changed") | news,
+    }
     while True:
-        onward = walks.select(F.col("name").alias("at"), F.struct(*walks.columns).alias("rest"))
-        doubled = attach(walks, onward, "at").select(
-            "name",
-            F.coalesce(rest["at"], "at").alias("at"),
-            (F.col("hops") + or_zero(rest["hops"])).alias("hops"),
-            F.least("lowest", rest["lowest"]).alias("lowest"),
-            ended.alias("ended"),
-            changed.alias("changed"),
-        )
         before = walks
+        onward = walks.select(F.col("name").alias("at"), F.struct(*walks.columns).alias("rest"))
+        walks = walks.withColumn("changed", F.lit(False))
+        for _ in range(_GROWTH_PER_PASS - 1):
+            walks = attach(walks, onward, "at").select("name", *named(extended))
         walks, found = materialize_measuring(
-            doubled, going=F.count_if(~F.col("ended")), changed=F.count_if("changed")
+            walks, going=F.count_if(~F.col("ended")), changed=F.count_if("changed")
         )
         # While some walk is still on its way into a ring, each pass leaves fewer names occupied.
         if not found["going"] or (

@@ -19,16 +19,18 @@ def _proper_edges(edges: DataFrame) -> tuple[DataFrame, int]:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Every ``node`` with an edge to another one, and a ``component`` that is one of its peers.
 
-    Each pass merges every node into the member of its neighbourhood that comes first in a fresh
-    random order (randomised contraction; Bögeholz, Brand and Todor, 2020). That removes a fixed
-    share of the nodes whatever the graph's shape, so even a long chain takes few passes.
+    Each pass merges every node into the first member of its neighbourhood. Two passes in the same
+    order collapse any star. Then a fresh random order is drawn, which removes a fixed share of
+    the nodes whatever the graph's shape, so even a long chain takes few passes (randomised
+    contraction; Bögeholz, Brand and Todor, 2020).
     """
     edges, remaining = _proper_edges(edges)
     merges = []
     while remaining:
         end = F.explode(F.array("src", "dst"))
         neighbours = edges.withColumn("node", end).withColumn("peer", end)
-        first = F.min_by("peer", F.xxhash64(F.lit(len(merges)), "peer"))
+        draw = len(merges) // 2
+        first = F.min_by("peer", F.xxhash64(F.lit(draw), "peer") if draw else "peer")
         merge = materialize(neighbours.groupBy("node").agg(first.alias("component")))
         merges.append(merge)
         moved = attach(attach(edges, merge.toDF("src", "a"), "src"), merge.toDF("dst", "b"), "dst")

@@ -5,22 +5,33 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from realmscope.functions.columns import first_fit, holds, or_zero
-from realmscope.sources.sinks import materialize_measuring
+from realmscope.functions.columns import all_of, first_fit, holds, or_zero
+from realmscope.sources.sinks import materialize, materialize_measuring
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+HOT_SHARE = 0.005
 
-_KEY_HASH = "_key_hash"
+
+def _names(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def attach(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    where: Column | None = None,
 ) -> DataFrame:
-    """Join ``rows``, which may be skewed, to a ``lookup`` with few rows per key.
+    """Join ``rows``, which may be skewed, to a ``lookup`` on equal keys and ``where``.
 
     Adaptive execution splits an oversized join partition only when both inputs come straight
     from a shuffle and nothing above the join relies on its partitioning. That fails in the
@@ -28,10 +39,30 @@ def attach(
     well gives the join shuffles of its own, so a hot key can always be split; the hash also
     sorts faster than a long name.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _names(on)
+    hashed = {"_key_hash": F.xxhash64(*keys)}
+    twins = {name: f"_lookup_{name}" for name in (*hashed, *keys)}
+    matches = all_of(F.col(name) == F.col(twin) for name, twin in twins.items())
+    renamed = lookup.withColumns(hashed).withColumnsRenamed(twins)
+    condition = matches if where is None else matches & where
+    return rows.withColumns(hashed).join(renamed, condition, how).drop(*hashed, *twins.values())
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A shuffle join that deals the rows of frequent keys out over all tasks.
+
+    One pass with a fixed-size summary finds every key with more than ``HOT_SHARE`` of the rows.
+    Only those keys' lookup rows are repeated.
+    """
+    keys, salts = _names(on), _shuffle_partitions(rows)
     hashed = F.xxhash64(*keys)
-    left, right = rows.withColumn(_KEY_HASH, hashed), lookup.withColumn(_KEY_HASH, hashed)
-    return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
+    hot = hashed.isin(rows.select(hashed.alias("key")).freqItems(["key"], HOT_SHARE).first()[0])
+    salt = F.when(hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))
+    repeated = lookup.withColumn("_salt", every_salt).hint("merge")
+    return rows.withColumn("_salt", salt).join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def is_small(
@@ -60,7 +91,7 @@ def guarded_join(
     """Broadcast ``lookup`` if it measures small, else shuffle; the rows are the same either way."""
     if is_small(lookup, max_rows):
         return GuardedJoin(rows.join(F.broadcast(lookup), on, how), broadcast=True)
-    return GuardedJoin(attach(rows, lookup.hint("merge"), on, how), broadcast=False)
+    return GuardedJoin(salted_join(rows, lookup, on, how), broadcast=False)
 
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:
@@ -69,7 +100,7 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     The number of partitions is fixed because adaptive execution would size them by the small
     input and leave the large output to a few tasks.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+    return rows.repartition(_shuffle_partitions(rows), *by)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: str, tile_rows: int = 256) -> DataFrame:
@@ -101,7 +132,7 @@ def split_crowded(
     """Separate the groups that fit one task from those that do not (``None`` if all fit).
 
     ``sized_by`` may name a table that is cheaper to count and whose groups are no smaller, such
-    as ``rows`` before duplicates were removed.
+    as ``rows`` before duplicates were removed. ``rows`` is then computed only once.
     """
     group = F.xxhash64(*keys)
     sizes = (rows if sized_by is None else sized_by).groupBy(group.alias("_group")).count()
@@ -110,7 +141,7 @@ def split_crowded(
     )
     if not found["groups"]:
         return rows, None
-    tagged = rows.withColumn("_group", group)
+    tagged = (rows if sized_by is None else materialize(rows)).withColumn("_group", group)
     return (
         attach(tagged, crowded, "_group", "left_anti").drop("_group"),
         attach(tagged, crowded, "_group", "left_semi").drop("_group"),

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from realmscope.functions.columns import ColumnOrName, column
-from realmscope.functions.times import EPOCH, HOUR, moment, whole_seconds
+from realmscope.functions.times import EPOCH, moment, whole_seconds
 
-SLICE_WIDTH = HOUR
+SLICE_WIDTH = timedelta(minutes=5)
 
 _SLICE = "_slice"
 _IS_ROW = "_is_row"

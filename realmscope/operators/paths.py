@@ -12,10 +12,12 @@ from itertools import repeat
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from realmscope.functions.digests import wide_hash
 from realmscope.operators.joins import attach
 from realmscope.sources.sinks import materialize, materialize_measuring
 
 HUB_DEGREE = 64
+STEPS_PER_PASS = 4
 
 _RANK_BITS = 40
 
@@ -23,9 +25,10 @@ _RANK_BITS = 40
 def _ever_longer_steps(edges: DataFrame) -> Iterator[DataFrame]:
     """Yield the edges, and then again with shortcuts over 2, 4, 8 ... nodes that have one way out.
 
-    With these a chain of n such nodes takes about log n passes instead of n.
+    With these a chain of n such nodes takes about log n passes. Most graphs are shallow, so the
+    first passes go without.
     """
-    yield edges
+    yield from repeat(edges, 3)
     exits = edges.groupBy("src").agg(
         F.count("*").alias("exits"), *(F.first(c).alias(c) for c in ("dst", "cost", "toll"))
     )
@@ -58,30 +61,29 @@ def search(starts: DataFrame, edges: DataFrame, max_cost: int | None = None) ->
     identity = [name for name in starts.columns if name not in carried]
     toll = F.col("toll") if "toll" in edges.columns else F.lit(0)
     edges = edges.select("src", "dst", F.col("cost").cast("long"), toll.alias("toll"))
-    allowed = F.col("toll") <= (F.col("ceiling") if "ceiling" in identity else F.lit(0))
-    if max_cost is not None:
-        allowed &= F.col("cost") + F.col("step") <= max_cost
-    edges_per_pass = _ever_longer_steps(edges) if max_cost is None else repeat(edges)
+    edges_per_pass = _ever_longer_steps(edges)
 
-    known = frontier = starts
+    cost = F.col("cost") + F.col("step")
+    allowed = F.col("improved")
+    if "ceiling" in identity:
+        allowed &= F.col("toll") <= F.col("ceiling")
+    if max_cost is not None:
+        allowed &= cost <= max_cost
+    stay = F.struct(*starts.columns, F.lit(False).alias("improved"))
+    move = stay.withField("node", F.col("next")).withField("cost", cost)
+    move = move.withField("improved", F.lit(True))
+    options = F.inline(F.when(F.col("step").isNull(), F.array(stay)).otherwise(F.array(stay, move)))
+    best = F.min(F.struct(*carried, "improved")).alias("best")
+
+    known = starts.withColumns({"cost": F.col("cost").cast("long"), "improved": F.lit(True)})
     while True:
         steps = next(edges_per_pass).toDF("node", "next", "step", "toll")
-        advanced = (
-            attach(frontier, steps, "node", "inner")
-            .filter(allowed)
-            .withColumns({"node": F.col("next"), "cost": F.col("cost") + F.col("step")})
-        )
-        best = (
-            known.select(*starts.columns, F.lit(False).alias("improved"))
-            .union(advanced.select(*starts.columns, F.lit(True)))
-            .groupBy(*identity)
-            .agg(F.min(F.struct(*carried, "improved")).alias("best"))
-            .select(*identity, "best.*")
-        )
-        known, found = materialize_measuring(best, improved=F.count_if("improved"))
+        for _ in range(STEPS_PER_PASS):
+            reached = attach(known, steps, "node", where=allowed).select(options)
+            known = reached.groupBy(*identity).agg(best).select(*identity, "best.*")
+        known, found = materialize_measuring(known, improved=F.count_if("improved"))
         if not found["improved"]:
             return known.drop("improved")
-        frontier = known.filter("improved")
 
 
 def _degrees(edges: DataFrame) -> DataFrame:
@@ -197,7 +199,7 @@ def reach_profile(
 def _tallies_past_hubs(
     own: DataFrame, gates: DataFrame, edges: DataFrame, counted: Column, max_cost: int | None
 ) -> DataFrame:
-    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(salt), "node", "cost")) for salt in (1, 2)))
+    digest = F.array(*(F.bit_xor(wide_hash("node", "cost")[half]) for half in (0, 1)))
     parties = materialize(gates.groupBy("source").agg(digest.alias("party")))
     starts = attach(gates, parties, "source").select("party", "node", "cost").distinct()
     shared = search(starts, edges, max_cost).filter(counted)

@@ -85,7 +85,6 @@ def with_median_and_mad(
     if crowded is None:
         return result
 
-    crowded = materialize(crowded)
     sizes = crowded.groupBy(*keys).agg(F.count(value).alias("size"))
     centres = materialize(attach(sizes, _by_ranking(crowded, keys, value, {"median": 0.5}), keys))
     centred = attach(crowded, centres, keys)

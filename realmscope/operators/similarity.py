@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from realmscope.functions.columns import present
+from realmscope.functions.digests import wide_hash
 from realmscope.operators.joins import attach, tiled_join
 from realmscope.sources.sinks import materialize
 
@@ -52,8 +54,7 @@ def similar_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     are left out. Equal sets are compared as one, so a mass of copies adds no comparisons. Its
     pairs appear only in the final step, because they are the answer, spread over many tasks.
     """
-    set_id = F.array(*(F.xxhash64(F.lit(salt), "items") for salt in (1, 2)))
-    members = materialize(sets.withColumn("set_id", set_id)).filter(F.col("items").isNotNull())
+    members = materialize(sets.withColumn("set_id", wide_hash("items"))).filter(present("items"))
     distinct_sets = materialize(
         members.groupBy("set_id").agg(F.first("items").alias("items"), F.count("*").alias("copies"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from realmscope.functions.columns import ColumnOrName
+from realmscope.functions.digests import wide_hash
 from realmscope.operators.joins import attach
 from realmscope.sources.sinks import materialize
 
@@ -31,38 +32,52 @@ def template_regex(template: ColumnOrName) -> Column:
     return F.replace(open_values, F.lit(" "), F.lit(r"\s+"))
 
 
-def mine_templates(messages: DataFrame, rarity: int = 3) -> DataFrame:
-    """Map each distinct ``shape`` among the messages to its ``template``.
-
-    Some values look like ordinary words, such as user and pool names. They give themselves away
-    by frequency: among messages of equal length, the fixed words of a template occur at their
-    position about equally often, while each value is much rarer. A word becomes a wildcard if it
-    is at least ``rarity`` times rarer than the median word of its message. This takes two
-    aggregations and compares no message with any other.
-    """
-    shapes = materialize(messages.groupBy("shape").agg(F.count("*").alias("messages")))
+def _words(shapes: DataFrame) -> DataFrame:
+    """One row per word of a shape, with a hash of its ``place`` and one of all other words."""
     split = F.split("shape", " ")
-    shape_id = F.array(*(F.xxhash64(F.lit(salt), "shape") for salt in (1, 2))).alias("shape_id")
-    words = shapes.select(
-        shape_id, "messages", F.size(split).alias("length"), F.posexplode(split).alias("at", "word")
+    hashes = F.transform(split, lambda word, at: F.xxhash64(at, word))
+    whole = F.aggregate(hashes, F.lit(0).cast("long"), lambda total, one: total.bitwiseXOR(one))
+    measured = shapes.withColumns(
+        {"shape_id": wide_hash("shape"), "length": F.size(split), "whole": whole}
     )
-    place = ["length", "at", "word"]
-    support = words.groupBy(*place).agg(F.sum("messages").alias("support"))
+    return measured.select("*", F.posexplode(split).alias("at", "word")).select(
+        "shape_id",
+        "messages",
+        "at",
+        "word",
+        F.xxhash64("length", "at", "word").alias("place"),
+        F.col("whole").bitwiseXOR(F.xxhash64("at", "word")).alias("context"),
+    )
+
 
-    is_wording = F.col("word") != WILDCARD
+def mine_templates(messages: DataFrame, rarity: int = 3, variety: int = 5) -> DataFrame:
+    """Map each distinct ``shape`` among the messages to its ``template``.
+
+    Some values look like ordinary words, such as user and pool names. A word is taken for a value
+    if ``variety`` different words occur in an otherwise equal message of three words or more. It
+    also is if, at its position in messages of its length, it is ``rarity`` times rarer than the
+    median word of its message; that catches messages with several values. Both tests are
+    aggregations, and no message is compared with any other.
+    """
+    words = _words(materialize(messages.groupBy("shape").agg(F.count("*").alias("messages"))))
+    support = words.groupBy("place").agg(F.sum("messages").alias("support"))
+    rivals = words.groupBy("context").agg(F.count("*").alias("rivals"))
+    facts = F.struct("at", "word", "support", "rivals")
     described = (
-        attach(words, support, place)
+        attach(attach(words, support, "place"), rivals, "context")
         .groupBy("shape_id")
         .agg(
-            F.sort_array(F.collect_list(F.struct("at", "word", "support"))).alias("words"),
-            F.median(F.when(is_wording, F.col("support"))).alias("usual"),
+            F.sort_array(F.collect_list(facts)).alias("words"),
+            F.median(F.when(F.col("word") != WILDCARD, F.col("support"))).alias("usual"),
         )
     )
-    generalised = F.transform(
-        "words",
-        lambda w: F.when(w["support"] * rarity <= F.col("usual"), WILDCARD).otherwise(w["word"]),
-    )
+
+    def generalised(word: Column) -> Column:
+        varies = (word["rivals"] >= variety) & (F.size("words") >= 3)
+        is_rare = word["support"] * rarity <= F.col("usual")
+        return F.when(varies | is_rare, WILDCARD).otherwise(word["word"])
+
     return described.select(
         F.array_join("words.word", " ").alias("shape"),
-        F.array_join(generalised, " ").alias("template"),
+        F.array_join(F.transform("words", generalised), " ").alias("template"),
     )

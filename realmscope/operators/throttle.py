@@ -86,5 +86,5 @@ def _by_following(
     periods = events.join(reached.select(F.col("node").alias(id)), id, "left_semi").withColumns(
         {"start": F.col(time), "end": F.col(time) + F.lit(quiet - TICK)}
     )
-    counted = totals_within(periods, events, keys, time, events=F.lit(1))
-    return counted.select(*keys, time, id, (F.col("events") - 1).alias("suppressed"))
+    counted = totals_within(periods, events, keys, time, _size=F.lit(1))
+    return counted.select(*keys, time, id, (F.col("_size") - 1).alias("suppressed"))

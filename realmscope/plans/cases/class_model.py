@@ -17,7 +17,7 @@ from realmscope.functions.text import tokens
 from realmscope.functions.times import moment
 from realmscope.plans.defaults import CASE_TRAINING_CUTOFF
 from realmscope.plans.views import current_cases
-from realmscope.sources.folders import output_folder
+from realmscope.sources.folders import claim_output, output_folder
 from realmscope.sources.sinks import materialize_measuring, publish
 from realmscope.sources.tables import read_table
 
@@ -78,7 +78,7 @@ def suggest_classes(
 
     others = cases.filter(~F.col("is_example"))
     if found["examples"]:
-        model_dir = f"{out_dir}/model"
+        model_dir = claim_output(revisions.sparkSession, out_dir, "model")
         train_class_model(cases.filter("is_example")).write().overwrite().save(model_dir)
         others = predict_classes(PipelineModel.load(model_dir), others)
     else:

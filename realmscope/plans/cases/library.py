@@ -92,3 +92,25 @@ def score_documentation(revisions: DataFrame, target: float = TARGET_SCORE) -> D
 def capability_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every component on five kinds of documentation."""
     return score_documentation(read_table(spark, data_dir, "case_revisions"))
+
+
+def summarise_changes(revisions: DataFrame) -> DataFrame:
+    """Per case, deleted ones too: how often it was saved, and its first and last change."""
+    last = F.max(F.struct("changed_at", "revision_id", "deleted"))
+    return (
+        revisions.select("case_path", "revision_id", "changed_at", "deleted")
+        .distinct()
+        .groupBy("case_path")
+        .agg(
+            F.count("*").alias("revisions"),
+            F.min("changed_at").alias("created_at"),
+            last["changed_at"].alias("last_changed_at"),
+            last["revision_id"].alias("last_revision_id"),
+            last["deleted"].alias("deleted"),
+        )
+    )
+
+
+def case_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each case's last change and number of changes, to find stale and churning ones."""
+    return summarise_changes(read_table(spark, data_dir, "case_revisions"))

@@ -1,6 +1,7 @@
 -- Find the few causes behind four fifths of all authentication failures.
 WITH failures AS (
-    SELECT m.*, upper(trim(error_code, ' ')) AS code, d.code IS NOT NULL AS known, d.subtree, d.cause, d.fix
+    SELECT m.*, upper(trim(error_code, ' ')) AS code, d.code IS NOT NULL AS known, d.subtree,
+        d.cause, d.fix
     FROM (SELECT DISTINCT * FROM auth_messages WHERE error_code IS NOT NULL) m
     LEFT JOIN error_dictionary d ON d.code = upper(trim(error_code, ' '))
 ), causes AS (

@@ -1,0 +1,52 @@
+"""How long clients stay locked out."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import present
+from realmscope.functions.protocol import clean_code, of_type
+from realmscope.functions.times import elapsed
+from realmscope.operators.ordered import segments, timeline
+from realmscope.plans.views import UNKNOWN, distinct_messages, with_dictionary
+from realmscope.sources.tables import read_tables
+
+
+def find_lockouts(messages: DataFrame, dictionary: DataFrame, min_failures: int = 3) -> DataFrame:
+    """Each run of refused logins of a principal on a host, with the login that ended it.
+
+    The cause is that of the first refusal, since later ones are often its consequences.
+    """
+    client, failed = ["principal", "host_id"], present("code")
+    logins = distinct_messages(
+        messages.filter(of_type("AS_REP") & present(*client)),
+        *client,
+        "ts",
+        clean_code().alias("code"),
+    )
+    episodes = segments(
+        logins,
+        timeline(client, "ts", "message_id", descending=True),
+        opens=~failed,
+        measures={
+            "first": (F.min, F.struct("ts", "message_id", "code")),
+            "failures": (F.sum, failed.cast("int")),
+            "recovered_at": (F.max, F.when(~failed, F.col("ts"))),
+        },
+    ).filter(F.col("failures") >= min_failures)
+    return with_dictionary(episodes.select("*", "first.*"), dictionary, "cause").select(
+        F.col("message_id").alias("first_message_id"),
+        *client,
+        F.col("ts").alias("started_at"),
+        "failures",
+        F.coalesce("cause", F.lit(UNKNOWN)).alias("cause"),
+        "recovered_at",
+        elapsed("ts", "recovered_at").alias("duration_s"),
+    )
+
+
+def login_failure_episodes(spark: SparkSession, data_dir: str, min_failures: int = 3) -> DataFrame:
+    """List the times a client was refused again and again, why, and how long until it got in."""
+    tables = read_tables(spark, data_dir, "auth_messages", "error_dictionary")
+    return find_lockouts(*tables, min_failures)

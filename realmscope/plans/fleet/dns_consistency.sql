@@ -7,9 +7,11 @@ WITH hosts AS (
     SELECT host_id, ip, nullif(name, '') AS hostname, nullif(reverse, '') AS reverse FROM hosts
 ), judged AS (
     SELECT host_id, hostname, ip, hostname IS NULL AS no_name,
-        hostname IS NOT NULL AND ip IS NULL AS no_forward, ip IS NOT NULL AND reverse IS NULL AS no_reverse,
+        hostname IS NOT NULL AND ip IS NULL AS no_forward, ip IS NOT NULL
+            AND reverse IS NULL AS no_reverse,
         hostname <> reverse AS reverse_differs,
-        (SELECT count(DISTINCT o.ip) FROM cleaned o WHERE o.hostname = h.hostname) > 1 AS name_many_ips,
+        (SELECT count(DISTINCT o.ip) FROM cleaned o WHERE o.hostname = h.hostname) > 1
+            AS name_many_ips,
         (SELECT count(DISTINCT o.hostname) FROM cleaned o WHERE o.ip = h.ip) > 1 AS ip_many_names
     FROM cleaned h
 )

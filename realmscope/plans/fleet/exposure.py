@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from realmscope.functions.columns import present
+from realmscope.functions.columns import or_zero, present
 from realmscope.functions.hosts import mode_is_private
 from realmscope.functions.protocol import is_login
 from realmscope.operators.components import connected_components
 from realmscope.operators.joins import attach
-from realmscope.plans.views import distinct_messages, latest_scans
+from realmscope.plans.views import distinct_messages, kdc_activity, kdc_entries, latest_scans
 from realmscope.sources.sinks import materialize
 from realmscope.sources.tables import read_table, read_tables
 
@@ -86,3 +86,24 @@ def group_sharing_hosts(scans: DataFrame) -> DataFrame:
 def keytab_sharing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the hosts that shared keytabs tie together."""
     return group_sharing_hosts(read_table(spark, data_dir, "keytab_scans"))
+
+
+def find_dormant(dump: DataFrame, messages: DataFrame, scans: DataFrame) -> DataFrame:
+    """The enabled principals that no request in the trail names, and the hosts with their key.
+
+    The KDC uses its ``krbtgt`` principals without being asked for them, so those are left out.
+    """
+    holders = latest_scans(scans).groupBy("principal").agg(F.count_distinct("host_id").alias("n"))
+    return (
+        kdc_entries(dump)
+        .filter(~F.col("disabled") & ~F.col("principal").startswith("krbtgt/"))
+        .join(kdc_activity(messages), "principal", "left_anti")
+        .join(holders, "principal", "left")
+        .select("principal", "tenant", "modified_at", or_zero("n").alias("keytab_hosts"))
+    )
+
+
+def dormant_principals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find unused principals whose keys still work, as candidates for disabling."""
+    tables = read_tables(spark, data_dir, "principal_dump", "auth_messages", "keytab_scans")
+    return find_dormant(*tables)

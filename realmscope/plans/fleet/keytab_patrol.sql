@@ -1,6 +1,7 @@
 -- Inspect every keytab file for loose modes, unreadable or foreign entries and old keys.
 WITH kdc AS (SELECT * FROM principal_dump WHERE kdc = 'kdc01'), scan AS (
-    SELECT DISTINCT * FROM keytab_scans QUALIFY scanned_at = max(scanned_at) OVER (PARTITION BY host_id)
+    SELECT DISTINCT * FROM keytab_scans
+        QUALIFY scanned_at = max(scanned_at) OVER (PARTITION BY host_id)
 ), hosts AS (
     SELECT *, regexp_replace(lower(trim(hostname, ' ')), '\.$', '') AS name,
         regexp_replace(lower(trim(reverse_name, ' ')), '\.$', '') AS reverse
@@ -9,7 +10,8 @@ WITH kdc AS (SELECT * FROM principal_dump WHERE kdc = 'kdc01'), scan AS (
     SELECT s.*, k.kvno AS kdc_kvno, name,
         lower(nullif(regexp_extract(s.principal, '^[^/@]+/([^/@]+)@[^@]+$', 1), '')) AS made_for,
         list(s.kvno) OVER (PARTITION BY s.host_id, file_path, s.principal) AS versions
-    FROM scan s LEFT JOIN kdc k ON k.principal = s.principal LEFT JOIN hosts h ON h.host_id = s.host_id
+    FROM scan s LEFT JOIN kdc k ON k.principal = s.principal
+        LEFT JOIN hosts h ON h.host_id = s.host_id
 )
 SELECT host_id, file_path, count(principal) AS entries,
     bool_or(coalesce(file_mode, '') NOT IN ('400', '0400')) AS loose_mode,

@@ -1,6 +1,7 @@
 -- Work out which service principals to create and which keytabs to distribute.
 WITH kdc AS (SELECT * FROM principal_dump WHERE kdc = 'kdc01'), scan AS (
-    SELECT DISTINCT * FROM keytab_scans QUALIFY scanned_at = max(scanned_at) OVER (PARTITION BY host_id)
+    SELECT DISTINCT * FROM keytab_scans
+        QUALIFY scanned_at = max(scanned_at) OVER (PARTITION BY host_id)
 ), hosts AS (
     SELECT *, regexp_replace(lower(trim(hostname, ' ')), '\.$', '') AS name,
         regexp_replace(lower(trim(reverse_name, ' ')), '\.$', '') AS reverse
@@ -14,6 +15,7 @@ SELECT n.*,
     CASE WHEN n.principal IS NULL THEN 'blocked' WHEN k.principal IS NULL THEN 'create'
         WHEN disabled THEN 'enable'
         WHEN EXISTS (SELECT 1 FROM scan s
-            WHERE s.host_id = n.host_id AND s.principal = n.principal AND s.kvno = k.kvno) THEN 'ready'
+            WHERE s.host_id = n.host_id AND s.principal = n.principal AND s.kvno = k.kvno)
+                THEN 'ready'
         ELSE 'distribute' END AS action
 FROM needed n LEFT JOIN kdc k ON k.principal = n.principal

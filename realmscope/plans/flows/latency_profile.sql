@@ -10,6 +10,7 @@ WITH trail AS (SELECT DISTINCT * FROM auth_messages), paired AS (
     QUALIFY row_number() OVER (PARTITION BY q.message_id ORDER BY r.ts, r.message_id) = 1
 )
 SELECT server, msg_type, count(*) AS requests, count(latency_us) AS answered,
-    quantile_cont(latency_us / 1000, 0.5) AS p50_ms, quantile_cont(latency_us / 1000, 0.95) AS p95_ms,
+    quantile_cont(latency_us / 1000, 0.5) AS p50_ms,
+    quantile_cont(latency_us / 1000, 0.95) AS p95_ms,
     quantile_cont(latency_us / 1000, 0.99) AS p99_ms, max(latency_us / 1000) AS max_ms
 FROM paired GROUP BY server, msg_type

@@ -68,8 +68,9 @@ def request_reply_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_latency(messages: DataFrame, timeout: timedelta = REPLY_TIMEOUT) -> DataFrame:
     """Exact latency quantiles in milliseconds per server and type of request."""
+    latency = (F.col("latency_us") / 1000).alias("ms")
     return exact_quantiles(
-        _with_first_reply(messages, timeout).withColumn("ms", F.col("latency_us") / 1000),
+        _with_first_reply(messages, timeout).select("server", "msg_type", latency),
         ["server", "msg_type"],
         "ms",
         levels={"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99},

@@ -8,6 +8,7 @@ SELECT flow_id, msg_type, min(ts) AS waiting_since,
 FROM trail q
 WHERE msg_type IN ('AS_REQ', 'TGS_REQ', 'AP_REQ') AND NOT EXISTS (
     SELECT 1 FROM trail r
-    WHERE r.flow_id = q.flow_id AND r.msg_type = replace(q.msg_type, '_REQ', '_REP') AND r.ts >= q.ts)
+    WHERE r.flow_id = q.flow_id AND r.msg_type = replace(q.msg_type, '_REQ', '_REP')
+        AND r.ts >= q.ts)
 GROUP BY flow_id, msg_type
 HAVING min(ts) + INTERVAL 60 SECOND < TIMESTAMP '2026-03-22'

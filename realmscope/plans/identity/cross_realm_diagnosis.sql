@@ -15,7 +15,8 @@ WITH RECURSIVE trusts AS (
     SELECT split(principal, '@')[-1] AS client_realm, split(service, '@')[-1] AS service_realm,
         count(*) AS replies, count(error_code) AS failures
     FROM (SELECT DISTINCT * FROM auth_messages)
-    WHERE msg_type = 'TGS_REP' AND principal LIKE '%@%' AND service LIKE '%@%' AND client_realm <> service_realm
+    WHERE msg_type = 'TGS_REP' AND principal LIKE '%@%' AND service LIKE '%@%'
+        AND client_realm <> service_realm
     GROUP BY ALL
 )
 SELECT traffic.*, there.hops,

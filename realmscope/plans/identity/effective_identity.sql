@@ -1,5 +1,6 @@
 -- Follow proxy chains to the identity under which each run really acts.
-WITH RECURSIVE kdc AS (SELECT * FROM principal_dump WHERE kdc = 'kdc01'), walks(run_id, visited) AS (
+WITH RECURSIVE kdc AS (SELECT * FROM principal_dump WHERE kdc = 'kdc01'),
+    walks(run_id, visited) AS (
     SELECT run_id, [coalesce(proxy_user, principal)] FROM job_runs
     UNION ALL
     SELECT run_id, list_append(visited, proxy_for)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from realmscope.functions.columns import holds, or_zero, present
+from realmscope.functions.names import realm_of
 from realmscope.operators.chains import follow_chains
 from realmscope.operators.joins import attach
 from realmscope.plans.views import kdc_entries
@@ -65,3 +66,39 @@ def charge_tenants(runs: DataFrame, dump: DataFrame) -> DataFrame:
 def tenant_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charge runs to tenants, with each tenant's share of every engine."""
     return charge_tenants(*read_tables(spark, data_dir, "job_runs", "principal_dump"))
+
+
+def audit_impersonation(runs: DataFrame, dump: DataFrame) -> DataFrame:
+    """Per principal that acts for others: whom it acts for, by the state of their accounts.
+
+    The KDC never sees the user that a gateway acts for, so disabling an account does not stop it.
+    """
+    pairs = (
+        runs.filter(present("principal", "proxy_user"))
+        .groupBy("principal", "proxy_user")
+        .agg(F.count("*").alias("runs"), F.max("submitted_at").alias("last_at"))
+    )
+    accounts = kdc_entries(dump).select(F.col("principal").alias("proxy_user"), "disabled")
+    disabled, unknown = holds("disabled"), ~present("disabled")
+    foreign = realm_of("principal") != realm_of("proxy_user")
+
+    def runs_where(condition: Column) -> Column:
+        return or_zero(F.sum(F.when(condition, F.col("runs"))))
+
+    return (
+        attach(pairs, accounts, "proxy_user")
+        .groupBy("principal")
+        .agg(
+            F.sum("runs").alias("proxied_runs"),
+            F.count("*").alias("users"),
+            runs_where(disabled).alias("runs_for_disabled"),
+            runs_where(unknown).alias("runs_for_unknown"),
+            runs_where(foreign).alias("runs_across_realms"),
+            F.max(F.when(disabled | unknown, F.col("last_at"))).alias("last_suspect_at"),
+        )
+    )
+
+
+def proxy_user_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find principals that run jobs on behalf of disabled, unknown or foreign users."""
+    return audit_impersonation(*read_tables(spark, data_dir, "job_runs", "principal_dump"))

@@ -19,6 +19,7 @@ WITH known AS (
     WHERE mistake IS NOT NULL
 )
 SELECT service, requests, hosts,
-    coalesce(['wrong_case', 'short_name', 'wrong_realm'][mistake], 'not_registered') AS reason, suggestion
+    coalesce(['wrong_case', 'short_name', 'wrong_realm'][mistake], 'not_registered') AS reason,
+    suggestion
 FROM asked LEFT JOIN fits USING (service)
 QUALIFY row_number() OVER (PARTITION BY service ORDER BY mistake, suggestion) = 1

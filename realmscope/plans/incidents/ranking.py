@@ -10,18 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from realmscope.functions.columns import holds, or_zero, present
+from realmscope.functions.columns import holds
 from realmscope.functions.protocol import PRIMARY_KDC, STANDBY_KDC
 from realmscope.functions.times import slot_start
-from realmscope.operators.joins import attach
 from realmscope.operators.ranking import top_per_group
 from realmscope.plans.incidents.signals import SLOT, hourly_signals
-from realmscope.sources.sinks import materialize
 from realmscope.sources.tables import read_tables
 
 MIN_RATE_RATIO = 2.5
 MAX_QUIET_SLOTS = 1
-MIN_SEVERITY = 10
+MIN_SEVERITY = 8
+MIN_CAUSE_SCORE = 5
 
 _SERIES = ["component", "source"]
 
@@ -38,92 +37,74 @@ def _surprise(observed: Column, expected: Column) -> Column:
     return F.when(observed > expected, ratio).otherwise(0.0)
 
 
-def _cells(signals: DataFrame) -> DataFrame:
-    """Per series and slot: all observations, the bad ones, and the series' totals of both."""
-    series = Window.partitionBy(*_SERIES)
-    return materialize(
-        signals.groupBy(*_SERIES, "slot")
-        .agg(
-            F.sum("observed").alias("exposure"),
-            or_zero(F.sum(F.when(present("cause"), F.col("observed")))).alias("bad"),
-        )
-        .withColumns(
-            {
-                "service": _service(),
-                "weight": F.col("exposure") / F.sum("exposure").over(series),
-                "all_bad": F.sum("bad").over(series),
-            }
-        )
+def _with_expectations(signals: DataFrame) -> DataFrame:
+    """Add each row's ``weight`` in its series' exposure, and the series' and the cause's totals."""
+    series = Window.partitionBy("service", *_SERIES)
+    return signals.withColumn("service", _service()).withColumns(
+        {
+            "weight": F.try_divide("exposure", F.sum("exposure").over(series)),
+            "series_events": F.sum("events").over(series),
+            "cause_events": F.sum("events").over(Window.partitionBy("service", *_SERIES, "cause")),
+        }
     )
 
 
-def _incident_cells(cells: DataFrame) -> DataFrame:
-    """The cells that lie in a stretch of bad slots, with its ``first`` and ``last`` slot."""
-    bad, slot = F.col("bad"), F.col("slot")
-    raised = cells.filter((bad > 0) & (bad >= MIN_RATE_RATIO * F.col("weight") * F.col("all_bad")))
-    in_order = Window.partitionBy("service").orderBy("slot")
-    opens = ~holds(slot - F.lag(slot).over(in_order) <= MAX_QUIET_SLOTS + 1)
-    stretches = (
-        raised.select("service", "slot")
-        .distinct()
-        .withColumn("opens", opens)
+def _bad_stretches(signals: DataFrame) -> DataFrame:
+    """Every slot of a service's stretches of raised rates, with the ``first`` and ``last``."""
+    events, slot = F.col("events"), F.col("slot")
+    usual = F.sum("weight") * F.first("series_events")
+    in_order = Window.partitionBy("service").orderBy(slot)
+    return (
+        signals.groupBy("service", *_SERIES, slot)
+        .agg(F.sum(events).alias("events"), usual.alias("usual"))
+        .filter((events > 0) & (events >= MIN_RATE_RATIO * F.col("usual")))
+        .withColumn("opens", ~holds(slot - F.lag(slot).over(in_order) <= MAX_QUIET_SLOTS + 1))
         .withColumn("stretch", F.count_if("opens").over(in_order))
         .groupBy("service", "stretch")
         .agg(F.min(slot).alias("first"), F.max(slot).alias("last"))
         .select("service", "first", "last", F.explode(F.sequence("first", "last")).alias("slot"))
     )
-    return materialize(cells.join(stretches, ["service", "slot"]))
 
 
 def rank_incident_causes(
     signals: DataFrame, min_severity: float = MIN_SEVERITY, top: int = 5
 ) -> DataFrame:
-    """The ``top`` causes of each incident, with their evidence and their ``share`` of it.
+    """Up to ``top`` causes of each incident, with their evidence and their ``share`` of it.
 
-    ``severity`` is the log-likelihood ratio of the incident as a whole against usual rates.
+    ``severity`` is the log-likelihood ratio, against usual rates, of the source that shows the
+    incident most clearly. Causes after the first are listed only if chance hardly explains them.
     """
     incident = ["service", "first", "last"]
-    cells = _incident_cells(_cells(signals))
-    series = (
-        cells.groupBy(*incident, *_SERIES)
-        .agg(
-            F.sum("weight").alias("weight"),
-            _surprise(F.sum("bad"), F.sum("weight") * F.first("all_bad")).alias("surprise"),
-        )
-        .withColumn("severity", F.sum("surprise").over(Window.partitionBy(*incident)))
-        .filter(F.col("severity") >= min_severity)
-    )
-
-    troubles = signals.filter(present("cause"))
-    usual = troubles.groupBy(*_SERIES, "cause").agg(F.sum("observed").alias("ever"))
-    during = (
-        troubles.join(cells.select(*incident, *_SERIES, "slot"), [*_SERIES, "slot"])
-        .groupBy(*incident, *_SERIES, "cause")
+    of_incident, of_series = Window.partitionBy(incident), Window.partitionBy(*incident, *_SERIES)
+    signals = _with_expectations(signals)
+    weight, expected = F.sum("weight").over(of_series), F.col("expected")
+    series_surprise = _surprise(F.sum("events").over(of_series), weight * F.col("series_events"))
+    causes = (
+        signals.join(_bad_stretches(signals), ["service", "slot"])
+        .repartition(*incident)
+        .withColumns({"expected": weight * F.col("cause_events"), "surprise": series_surprise})
+        .withColumn("severity", F.max("surprise").over(of_incident))
+        .filter((F.col("severity") >= min_severity) & (F.col("events") > 0))
+        .groupBy(*incident, "severity", *_SERIES, "cause", expected)
         .agg(
-            F.sum("observed").alias("events"),
-            F.min("slot").alias("onset"),
-            F.min("fix").alias("fix"),
+            F.sum("events").alias("events"), F.min("slot").alias("slot"), F.min("fix").alias("fix")
         )
-    )
-    expected = F.col("weight") * F.col("ever")
-    causes = (
-        attach(during.join(series, [*incident, *_SERIES]), usual, [*_SERIES, "cause"])
         .filter(F.col("events") > expected)
-        .groupBy(*incident, "component", "cause")
+        .groupBy(*incident, "severity", "component", "cause")
         .agg(
-            F.first("severity").alias("severity"),
             F.concat_ws(",", F.sort_array(F.collect_set("source"))).alias("sources"),
             F.sum("events").alias("events"),
             F.sum(expected).alias("expected_events"),
             F.sum(_surprise(F.col("events"), expected)).alias("score"),
-            F.min("onset").alias("onset"),
+            F.min("slot").alias("onset"),
             F.min("fix").alias("fix"),
         )
-        .withColumn("share", F.try_divide("score", F.sum("score").over(Window.partitionBy(incident))))
+        .withColumn("share", F.try_divide("score", F.sum("score").over(of_incident)))
     )
     order = [F.round("score", 6).desc(), "onset", "component", "cause"]
     started_at = slot_start("first", SLOT)
-    return top_per_group(causes, incident, order, top, "rank").select(
+    ranked = top_per_group(causes, incident, order, top, "rank")
+    return ranked.filter((F.col("rank") == 1) | (F.col("score") >= MIN_CAUSE_SCORE)).select(
         F.concat_ws(" ", "service", started_at).alias("incident_id"),
         "service",
         started_at.alias("started_at"),

@@ -1,4 +1,4 @@
-"""Four kinds of evidence reduced to one shape: hourly counts of observations by cause."""
+"""Four kinds of evidence reduced to one shape: hourly counts of bad events by cause."""
 
 from __future__ import annotations
 
@@ -36,42 +36,48 @@ _CHANGE_CAUSES = {
 }
 
 
-def _tally(
-    rows: DataFrame,
+def _signal(
     source: str,
+    exposure: Column | int,
+    events: Column | int,
+    symptom: Column | str | None = None,
     code: Column | None = None,
-    symptom: Column | None = None,
-    weight: Column | int = 1,
-) -> DataFrame:
-    return rows.groupBy(
-        "component",
-        "slot",
+) -> Column:
+    return F.struct(
         F.lit(source).alias("source"),
-        F.lit(code).cast("string").alias("code"),
+        F.lit(exposure).cast("long").alias("exposure"),
+        F.lit(events).cast("long").alias("events"),
         F.lit(symptom).cast("string").alias("symptom"),
-    ).agg(F.sum(F.lit(weight)).alias("observed"))
+        F.lit(code).cast("string").alias("code"),
+    )
+
+
+def _emit(rows: DataFrame, *signals: Column) -> DataFrame:
+    return rows.select("component", "slot", F.inline(F.array(*signals)))
 
 
 def _slot() -> Column:
     return slot_of("ts", SLOT).alias("slot")
 
 
-def _refusals_after_changes(messages: DataFrame, admin_log: DataFrame, within: timedelta):
+def _key_signals(messages: DataFrame, admin_log: DataFrame, within: timedelta = DAY) -> DataFrame:
     """Each refusal that came ``within`` a change to the key of its client or its service."""
     refusals = distinct_messages(
         messages.filter(is_reply() & is_failure()), "server", "ts", "principal", "service"
     ).withColumn("principal", F.explode(F.array_distinct(F.array("principal", "service"))))
     changes = key_changes(admin_log).filter(F.col("command") != CREATE)
     changes = changes.withColumnRenamed("ts", "changed_at")
-    return (
+    blamed = (
         asof_join(refusals, changes, ["principal"], "ts", "changed_at", tie="change_id")
         .filter(F.col("ts") - F.col("changed_at") <= F.lit(within))
         .groupBy("message_id", F.col("server").alias("component"), _slot())
         .agg(F.max_by("command", F.struct("changed_at", "change_id")).alias("command"))
     )
+    change = first_fit((F.col("command") == name, text) for name, text in _CHANGE_CAUSES.items())
+    return _emit(blamed, _signal("key_changes", 0, 1, change))
 
 
-def _trail_signals(messages: DataFrame, admin_log: DataFrame) -> list[DataFrame]:
+def _trail_signals(messages: DataFrame) -> DataFrame:
     traffic = distinct_messages(
         messages.filter(is_request() | is_reply()),
         F.col("server").alias("component"),
@@ -79,28 +85,17 @@ def _trail_signals(messages: DataFrame, admin_log: DataFrame) -> list[DataFrame]
         is_reply().alias("is_reply"),
         clean_code().alias("error"),
     )
-    traffic = materialize(traffic.groupBy("component", "slot", "is_reply", "error").count())
-    count, replies = F.col("count"), traffic.filter("is_reply")
-    refused = F.when(present("error"), "unknown error code")
-
-    balance = traffic.groupBy("component", "slot").agg(
-        F.sum(F.when(F.col("is_reply"), 0).otherwise(count)).alias("asked"),
-        F.sum(F.when(F.col("is_reply"), count).otherwise(0)).alias("replied"),
+    counts = traffic.groupBy("component", "slot", "error").agg(
+        F.count_if(~F.col("is_reply")).alias("requests"), F.count_if("is_reply").alias("replies")
+    )
+    requests, replies, error = F.col("requests"), F.col("replies"), F.col("error")
+    refused = F.when(present(error), replies).otherwise(0)
+    return _emit(
+        counts,
+        _signal("refusals", replies, refused, "unknown error code", error),
+        _signal("silence", requests, requests - replies, "server not answering"),
+        _signal("key_changes", replies, 0),
     )
-    answered = F.least("asked", "replied")
-    silent = F.lit("server not answering")
-
-    after_change = _refusals_after_changes(messages, admin_log, within=DAY)
-    change = first_fit((F.col("command") == name, text) for name, text in _CHANGE_CAUSES.items())
-    blamed = materialize(_tally(after_change, "key_changes", symptom=change))
-    return [
-        _tally(replies, "refusals", F.col("error"), refused, count),
-        _tally(balance, "silence", weight=answered),
-        _tally(balance, "silence", symptom=silent, weight=F.col("asked") - answered),
-        blamed,
-        _tally(replies, "key_changes", weight=count),
-        _tally(blamed, "key_changes", weight=-F.col("observed")),
-    ]
 
 
 def _log_signals(logs: DataFrame) -> DataFrame:
@@ -113,7 +108,8 @@ def _log_signals(logs: DataFrame) -> DataFrame:
         F.when(is_error, mentioned_code(message)).alias("error"),
         F.when(is_error, symptom).alias("kind"),
     )
-    return _tally(lines.withColumn("slot", _slot()), "logs", F.col("error"), F.col("kind"))
+    signal = _signal("logs", 1, present("kind"), F.col("kind"), F.col("error"))
+    return _emit(lines.withColumn("slot", _slot()), signal)
 
 
 def _probe_signals(samples: DataFrame) -> DataFrame:
@@ -123,7 +119,7 @@ def _probe_signals(samples: DataFrame) -> DataFrame:
         .agg(F.bool_or(is_probe(0)).alias("down"))
         .withColumn("slot", _slot())
     )
-    return _tally(probes, "probes", symptom=F.when(F.col("down"), "process down"))
+    return _emit(probes, _signal("probes", 1, F.col("down"), "process down"))
 
 
 def hourly_signals(
@@ -133,13 +129,24 @@ def hourly_signals(
     admin_log: DataFrame,
     dictionary: DataFrame,
 ) -> DataFrame:
-    """Per ``component``, ``slot``, ``source`` and ``cause``, the number ``observed``.
+    """Per ``component``, ``slot``, ``source`` and ``cause``, the bad ``events``.
 
-    A null cause stands for observations that were fine, so that every source yields a rate.
+    Summed over the causes, ``exposure`` is all that the source observed, good or bad, so that
+    every source yields a rate. The calendar and the dictionary bound a component's rows.
     """
-    tallies = [*_trail_signals(messages, admin_log), _log_signals(logs), _probe_signals(samples)]
-    explained = with_dictionary(reduce(DataFrame.union, tallies), dictionary, "cause", "fix")
-    signals = explained.groupBy(
-        "component", "slot", "source", F.coalesce("cause", "symptom").alias("cause")
-    ).agg(F.sum("observed").alias("observed"), F.min("fix").alias("fix"))
-    return materialize(signals).filter(present("slot") & (F.col("observed") > 0))
+    sources = [
+        _trail_signals(messages),
+        _key_signals(messages, admin_log),
+        _log_signals(logs),
+        _probe_signals(samples),
+    ]
+    signals = (
+        with_dictionary(reduce(DataFrame.union, sources), dictionary, "cause", "fix")
+        .groupBy("component", "slot", "source", F.coalesce("cause", "symptom").alias("cause"))
+        .agg(
+            F.sum("exposure").alias("exposure"),
+            F.greatest(F.sum("events"), F.lit(0)).alias("events"),
+            F.min("fix").alias("fix"),
+        )
+    )
+    return materialize(signals).filter(present("slot"))

@@ -3,10 +3,12 @@ WITH changes AS (
     SELECT DISTINCT * FROM kadmin_log
     WHERE succeeded AND command IN ('addprinc', 'ktadd', 'cpw', 'delprinc')
 ), scan AS (
-    SELECT DISTINCT * FROM keytab_scans QUALIFY scanned_at = max(scanned_at) OVER (PARTITION BY host_id)
+    SELECT DISTINCT * FROM keytab_scans
+        QUALIFY scanned_at = max(scanned_at) OVER (PARTITION BY host_id)
 ), principals AS (
     SELECT principal, count(*) FILTER (ts > TIMESTAMP '2026-03-15') AS lost_changes,
-        last(command ORDER BY ts, change_id) FILTER (ts <= TIMESTAMP '2026-03-15') <> 'delprinc' AS backed_up,
+        last(command ORDER BY ts, change_id) FILTER (ts <= TIMESTAMP '2026-03-15') <> 'delprinc'
+            AS backed_up,
         last(command ORDER BY ts, change_id) <> 'delprinc' AS alive
     FROM changes GROUP BY principal
 )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from realmscope.functions.columns import first_fit, holds, or_zero, present
 from realmscope.functions.protocol import of_type
-from realmscope.functions.times import moment
+from realmscope.functions.times import HOUR, moment
 from realmscope.operators.asof import asof_join
 from realmscope.operators.joins import attach
 from realmscope.operators.ordered import Following, Greatest, Total, running, timeline
@@ -25,7 +25,7 @@ def number_versions(admin_log: DataFrame) -> DataFrame:
     The version is the distance from the creation that the change follows. It is null after a
     deletion, and when the creation is not in the log.
     """
-    in_order = timeline(["principal"], "ts", "change_id")
+    in_order = timeline(["principal"], "ts", "change_id", width=HOUR)
     numbered = running(
         key_changes(admin_log), in_order, position=Total(F.lit(1)), valid_to=Following("ts")
     )

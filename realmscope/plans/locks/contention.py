@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from realmscope.functions.columns import holds
-from realmscope.functions.times import SECOND, micros, moment
+from realmscope.functions.times import SECOND, elapsed, micros, moment
 from realmscope.operators.joins import attach
 from realmscope.operators.spans import concurrency, merge_spans, overlap_totals, overlapping_pairs
 from realmscope.plans.defaults import REPORT_TIME
@@ -16,6 +16,8 @@ from realmscope.plans.locks.queues import QUEUE, in_queues
 from realmscope.sources.sinks import materialize
 from realmscope.sources.tables import read_table, read_tables
 
+FEW_WAITS = 512
+
 
 def _phases(as_of: datetime) -> dict[str, tuple[Column, Column]]:
     end = F.coalesce("released_at", moment(as_of))
@@ -46,7 +48,7 @@ def lock_peak_contention(
 
 
 def _contended_spans(locks: DataFrame, as_of: datetime) -> DataFrame:
-    """The waits and holds of every queue in which both occur, within the time when both do."""
+    """The waits and holds of the queues that have both, with their number of ``opponents``."""
     phases = [
         F.struct(F.lit(name == "holding").alias("holding"), start.alias("start"), end.alias("end"))
         for name, (start, end) in _phases(as_of).items()
@@ -55,12 +57,30 @@ def _contended_spans(locks: DataFrame, as_of: datetime) -> DataFrame:
     start, end, holding = F.col("start"), F.col("end"), F.col("holding")
     spans = in_queues(locks.select("*", F.inline(F.array(*phases))).filter(start < end), holding)
     opposite = spans.groupBy(*QUEUE, (~holding).alias("holding")).agg(
-        F.min(start).alias("opposed_from"), F.max(end).alias("opposed_until")
+        F.count("*").alias("opponents"),
+        F.min(start).alias("opposed_from"),
+        F.max(end).alias("opposed_until"),
     )
+    in_time = (start < F.col("opposed_until")) & (end > F.col("opposed_from"))
+    contended = attach(spans, opposite, [*QUEUE, "holding"], "inner", where=in_time)
     return materialize(
-        attach(spans, opposite, [*QUEUE, "holding"], "inner")
-        .filter((start < F.col("opposed_until")) & (end > F.col("opposed_from")))
-        .select("lock_id", "run_id", *QUEUE, holding, start, end)
+        contended.select("lock_id", "run_id", *QUEUE, holding, start, end, "opponents")
+    )
+
+
+def _blame_by_comparing(held: DataFrame, waited: DataFrame) -> DataFrame:
+    """For holds in queues with few waits, which can simply be checked one by one."""
+    waits = waited.select(*QUEUE, F.struct("run_id", "start", "end").alias("wait"))
+    start, end = F.greatest("start", "wait.start"), F.least("end", "wait.end")
+    blocks = (start < end) & (F.col("run_id") != F.col("wait.run_id"))
+    return (
+        attach(held, waits, QUEUE, "inner", where=blocks)
+        .groupBy("run_id")
+        .agg(
+            F.count_distinct("wait.run_id").alias("blocked_runs"),
+            F.count_distinct("resource").alias("resources"),
+            F.sum(elapsed(start, end)).alias("blocked_seconds"),
+        )
     )
 
 
@@ -126,17 +146,26 @@ def _runs_blocked(spans: DataFrame) -> DataFrame:
     )
 
 
-def blame_holders(locks: DataFrame, runs: DataFrame, as_of: datetime = REPORT_TIME) -> DataFrame:
+def blame_holders(
+    locks: DataFrame, runs: DataFrame, as_of: datetime = REPORT_TIME, few_waits: int = FEW_WAITS
+) -> DataFrame:
     """Per run that blocked others: how many, on how many resources and for how long in all.
 
     Simultaneous holders are each charged in full, since each alone would have caused the wait.
+    Runs that hold a lock in a queue with more than ``few_waits`` are blamed by sweeps over time.
     """
     spans = _contended_spans(locks, as_of)
-    return (
-        _time_blocked(spans)
-        .join(_runs_blocked(spans), "run_id")
-        .join(runs, "run_id", "left")
-        .select("run_id", "engine", "principal", "blocked_runs", "resources", "blocked_seconds")
+    held, waited = spans.filter("holding"), spans.filter(~F.col("holding"))
+    busy = held.filter(F.col("opponents") > few_waits).select("run_id")
+    if busy.isEmpty():
+        blamed = _blame_by_comparing(held, waited)
+    else:
+        busy = materialize(busy.distinct())
+        swept = attach(held, busy, "run_id", "left_semi").unionByName(waited)
+        blamed = _blame_by_comparing(attach(held, busy, "run_id", "left_anti"), waited)
+        blamed = blamed.unionByName(_time_blocked(swept).join(_runs_blocked(swept), "run_id"))
+    return blamed.join(runs, "run_id", "left").select(
+        "run_id", "engine", "principal", "blocked_runs", "resources", "blocked_seconds"
     )
 
 

@@ -7,7 +7,8 @@ WITH locks AS (
     SELECT a.resource, a.requested_at, count(*) AS present,
         count(*) FILTER (a.requested_at < b.waited_until) AS waiting
     FROM locks a JOIN locks b
-        ON b.resource = a.resource AND b.requested_at <= a.requested_at AND a.requested_at < b.ended_at
+        ON b.resource = a.resource AND b.requested_at <= a.requested_at
+            AND a.requested_at < b.ended_at
     WHERE a.requested_at < a.ended_at
     GROUP BY a.lock_id, a.resource, a.requested_at
 )

@@ -5,7 +5,8 @@ WITH locks AS (
     FROM lock_requests
 ), blocks AS (
     SELECT h.run_id, w.run_id AS waiter, h.resource,
-        epoch_us(least(h.ended_at, w.waited_until)) - epoch_us(greatest(h.acquired_at, w.requested_at)) AS us
+        epoch_us(least(h.ended_at, w.waited_until))
+            - epoch_us(greatest(h.acquired_at, w.requested_at)) AS us
     FROM locks h JOIN locks w ON w.resource = h.resource AND w.run_id <> h.run_id
     WHERE h.acquired_at IS NOT NULL AND 'EXCLUSIVE' IN (h.lock_mode, w.lock_mode) AND us > 0
 )

@@ -1,6 +1,7 @@
 -- Summarise the KDC's text log per day and client address.
 WITH kdc_lines AS (
-    SELECT *, CASE WHEN time NOT LIKE '0000%' THEN try_strptime(time, '%Y-%m-%dT%H:%M:%S') END AS logged_at
+    SELECT *, CASE WHEN time NOT LIKE '0000%'
+        THEN try_strptime(time, '%Y-%m-%dT%H:%M:%S') END AS logged_at
     FROM (
         SELECT DISTINCT *, unnest(regexp_extract(
             line_text,
@@ -9,7 +10,8 @@ WITH kdc_lines AS (
         FROM raw_logs)
     WHERE logged_at IS NOT NULL
 ), counted AS (
-    SELECT *, logged_at::DATE AS day, count(*) OVER (PARTITION BY logged_at::DATE, client_ip, outcome) AS n
+    SELECT *, logged_at::DATE AS day,
+        count(*) OVER (PARTITION BY logged_at::DATE, client_ip, outcome) AS n
     FROM kdc_lines
 )
 SELECT day, client_ip, count(*) AS requests, count(*) FILTER (request = 'AS_REQ') AS logins,

@@ -1,6 +1,7 @@
 -- Parse collected log lines into a dated table, quarantining what cannot be read.
 WITH service_lines AS (
-    SELECT *, CASE WHEN time NOT LIKE '0000%' THEN try_strptime(time, '%Y-%m-%d %H:%M:%S,%g') END AS logged_at
+    SELECT *, CASE WHEN time NOT LIKE '0000%'
+        THEN try_strptime(time, '%Y-%m-%d %H:%M:%S,%g') END AS logged_at
     FROM (
         SELECT DISTINCT *, unnest(regexp_extract(
             line_text,
@@ -9,7 +10,8 @@ WITH service_lines AS (
         FROM raw_logs)
     WHERE level <> ''
 ), kdc_lines AS (
-    SELECT *, CASE WHEN time NOT LIKE '0000%' THEN try_strptime(time, '%Y-%m-%dT%H:%M:%S') END AS logged_at
+    SELECT *, CASE WHEN time NOT LIKE '0000%'
+        THEN try_strptime(time, '%Y-%m-%dT%H:%M:%S') END AS logged_at
     FROM (
         SELECT DISTINCT *, unnest(regexp_extract(
             line_text,
@@ -19,7 +21,8 @@ WITH service_lines AS (
     WHERE logged_at IS NOT NULL
 ), web_lines AS (
     SELECT *, try_strptime(time, '%d/%b/%Y:%H:%M:%S')
-        - to_minutes(TRY_CAST(sign || hours AS INT) * 60 + TRY_CAST(sign || minutes AS INT)) AS logged_at
+        - to_minutes(TRY_CAST(sign || hours AS INT) * 60 + TRY_CAST(sign || minutes AS INT))
+            AS logged_at
     FROM (
         SELECT DISTINCT *, unnest(regexp_extract(
             line_text,
@@ -31,15 +34,18 @@ WITH service_lines AS (
     SELECT line_id, 'service' AS layout, logged_at, level, message
     FROM service_lines WHERE logged_at IS NOT NULL
     UNION ALL BY NAME
-    SELECT line_id, 'kdc' AS layout, logged_at, client_ip, client AS principal, outcome FROM kdc_lines
+    SELECT line_id, 'kdc' AS layout, logged_at, client_ip, client AS principal, outcome
+        FROM kdc_lines
     UNION ALL BY NAME
-    SELECT line_id, 'web' AS layout, logged_at, client_ip, nullif(login, '-') AS principal, status AS outcome
+    SELECT line_id, 'web' AS layout, logged_at, client_ip, nullif(login, '-') AS principal,
+        status AS outcome
     FROM web_lines
 )
 SELECT DISTINCT line_id,
     CASE WHEN layout IS NOT NULL THEN 'parsed'
         WHEN regexp_full_match(coalesce(line_text, ''), '[ \t]*') THEN 'blank'
-        WHEN regexp_full_match(line_text, '(?s)\tat .*|(Caused by: )?[\w.$]+(Exception|Error)(: .*)?')
+        WHEN regexp_full_match(line_text,
+        '(?s)\tat .*|(Caused by: )?[\w.$]+(Exception|Error)(: .*)?')
             THEN 'continuation'
         ELSE 'quarantined' END AS status,
     layout, logged_at, level, message, client_ip, principal, outcome

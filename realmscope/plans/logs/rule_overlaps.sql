@@ -14,7 +14,8 @@ WITH problems AS (
     FROM problems JOIN triage_rules ON rule_kind = 'pattern' AND regexp_matches(message, regex)
 )
 SELECT a.rule_id AS rule_a, b.rule_id AS rule_b, count(*) AS shared_lines,
-    count(*) / (SELECT count(DISTINCT line_id) FROM hits h WHERE h.rule_id IN (a.rule_id, b.rule_id)) AS overlap,
+    count(*) / (SELECT count(DISTINCT line_id) FROM hits h
+        WHERE h.rule_id IN (a.rule_id, b.rule_id)) AS overlap,
     bool_and(a.problem_class = b.problem_class) AS same_class
 FROM hits a JOIN hits b ON a.line_id = b.line_id AND a.rule_id < b.rule_id
 GROUP BY a.rule_id, b.rule_id

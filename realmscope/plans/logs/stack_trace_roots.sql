@@ -2,7 +2,8 @@
 WITH lines AS (
     SELECT DISTINCT *,
         nullif(regexp_extract(line_text,
-            '(?s)^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3} ([A-Z]+) \[[^\]]*\] \S+: .*$', 1), '') AS level,
+            '(?s)^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3} ([A-Z]+) \[[^\]]*\] \S+: .*$', 1), '')
+                AS level,
         nullif(regexp_extract(line_text,
             '(?s)^(?:Caused by: )?([\w.$]+(?:Exception|Error))(?:: .*)?$', 1), '') AS thrown
     FROM raw_logs

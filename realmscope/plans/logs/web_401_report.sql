@@ -1,7 +1,8 @@
 -- Tell normal browser negotiation from clients that are stuck on status 401.
 WITH web_lines AS (
     SELECT *, try_strptime(time, '%d/%b/%Y:%H:%M:%S')
-        - to_minutes(TRY_CAST(sign || hours AS INT) * 60 + TRY_CAST(sign || minutes AS INT)) AS logged_at
+        - to_minutes(TRY_CAST(sign || hours AS INT) * 60 + TRY_CAST(sign || minutes AS INT))
+            AS logged_at
     FROM (
         SELECT DISTINCT *, unnest(regexp_extract(
             line_text,
@@ -12,7 +13,8 @@ WITH web_lines AS (
 ), judged AS (
     SELECT *, status = '401' AND NOT EXISTS (
         SELECT 1 FROM web_lines ok
-        WHERE ok.host_id = c.host_id AND ok.client_ip = c.client_ip AND ok.page = c.page AND ok.status < '400'
+        WHERE ok.host_id = c.host_id AND ok.client_ip = c.client_ip AND ok.page = c.page
+            AND ok.status < '400'
             AND ok.logged_at BETWEEN c.logged_at AND c.logged_at + INTERVAL 10 SECOND) AS stuck
     FROM web_lines c
 )

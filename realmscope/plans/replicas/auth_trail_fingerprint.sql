@@ -2,7 +2,8 @@
 WITH texts AS (
     SELECT ts::DATE AS day, server, array_to_string([
         coalesce(strlen(field) || ':' || field, '-')
-        FOR field IN [message_id::VARCHAR, epoch_us(ts)::VARCHAR, flow_id::VARCHAR, msg_type, principal,
+        FOR field IN [message_id::VARCHAR, epoch_us(ts)::VARCHAR, flow_id::VARCHAR, msg_type,
+        principal,
             service, host_id::VARCHAR, error_code]], '') AS text
     FROM auth_messages
 )

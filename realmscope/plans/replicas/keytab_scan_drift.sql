@@ -5,6 +5,7 @@ WITH aged AS (
 )
 SELECT host_id, file_path, file_mode, principal, kvno, enctype,
     count(*) FILTER (age = 2) AS copies_before, count(*) FILTER (age = 1) AS copies_after,
-    CASE WHEN copies_before = 0 THEN 'added' WHEN copies_after = 0 THEN 'removed' ELSE 'recounted' END AS drift
+    CASE WHEN copies_before = 0 THEN 'added' WHEN copies_after = 0 THEN 'removed'
+        ELSE 'recounted' END AS drift
 FROM aged GROUP BY host_id, file_path, file_mode, principal, kvno, enctype
 HAVING copies_before <> copies_after

@@ -4,7 +4,8 @@ WITH entries AS (
     FROM principal_dump
 ), compared AS (
     SELECT principal, p.kvno - s.kvno AS kvno_lag,
-        CASE WHEN s.kdc IS NULL THEN 'missing' WHEN p.kdc IS NULL THEN 'extra' ELSE 'changed' END AS status,
+        CASE WHEN s.kdc IS NULL THEN 'missing' WHEN p.kdc IS NULL THEN 'extra'
+            ELSE 'changed' END AS status,
         concat_ws(',',
             CASE WHEN p.kvno IS DISTINCT FROM s.kvno THEN 'kvno' END,
             CASE WHEN p.ciphers IS DISTINCT FROM s.ciphers THEN 'enctypes' END,
@@ -12,9 +13,11 @@ WITH entries AS (
             CASE WHEN p.proxy_for IS DISTINCT FROM s.proxy_for THEN 'proxy_for' END,
             CASE WHEN p.max_life_hours IS DISTINCT FROM s.max_life_hours THEN 'max_life_hours' END,
             CASE WHEN p.disabled IS DISTINCT FROM s.disabled THEN 'disabled' END,
-            CASE WHEN p.modified_at IS DISTINCT FROM s.modified_at THEN 'modified_at' END) AS differing
+            CASE WHEN p.modified_at IS DISTINCT FROM s.modified_at THEN 'modified_at' END)
+                AS differing
     FROM (SELECT * FROM entries WHERE kdc = 'kdc01') p
     FULL JOIN (SELECT * FROM entries WHERE kdc = 'kdc02') s USING (principal)
 )
-SELECT principal, status, CASE WHEN status = 'changed' THEN differing END AS changed_columns, kvno_lag
+SELECT principal, status, CASE WHEN status = 'changed' THEN differing END AS changed_columns,
+    kvno_lag
 FROM compared WHERE differing <> ''

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from realmscope.errors import VerificationError
-from realmscope.functions.columns import first_fit
+from realmscope.functions.columns import first_fit, holds, present
 from realmscope.functions.protocol import PRIMARY_KDC, STANDBY_KDC
 from realmscope.operators.compare import keyed_diff, require_unique
-from realmscope.plans.views import kdc_entries
+from realmscope.plans.views import kdc_activity, kdc_entries
 from realmscope.sources.folders import output_folder
 from realmscope.sources.sinks import materialize, publish
-from realmscope.sources.tables import read_table
+from realmscope.sources.tables import read_table, read_tables
 from realmscope.sources.versioned import KeyedTable
 
 _ACTIONS = {"missing": "insert", "extra": "delete", "changed": "update", "equal": "unchanged"}
@@ -65,3 +65,32 @@ def standby_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Bring the standby's copy in line with the primary, and verify the outcome."""
     dump = read_table(spark, data_dir, "principal_dump")
     return synchronise(dump, output_folder(spark, out_dir, "standby_sync"))
+
+
+def find_failover_risks(dump: DataFrame, messages: DataFrame) -> DataFrame:
+    """The principals that the standby would treat differently, with their requests to the KDCs.
+
+    Either it would refuse a working principal (``missing``, ``disabled``, ``wrong_key``), or it
+    would let in one that the primary has deleted or disabled (``still_admitted``).
+    """
+    works, admitted = (holds(~F.col(f"{side}.disabled")) for side in ("source", "copy"))
+    risk = first_fit(
+        [
+            (works & F.col("copy").isNull(), "missing"),
+            (works & ~admitted, "disabled"),
+            (works & (F.col("source.kvno") != F.col("copy.kvno")), "wrong_key"),
+            (~works & admitted, "still_admitted"),
+        ]
+    )
+    keys = dump.select("principal", "kdc", "kvno", "disabled")
+    at_risk = (
+        keyed_diff(kdc_entries(keys), kdc_entries(keys, STANDBY_KDC), ["principal"])
+        .select("principal", risk.alias("risk"))
+        .filter(present("risk"))
+    )
+    return at_risk.join(kdc_activity(messages), "principal", "left").fillna({"requests": 0})
+
+
+def failover_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show who would be locked out or let in if the standby KDC had to take over now."""
+    return find_failover_risks(*read_tables(spark, data_dir, "principal_dump", "auth_messages"))

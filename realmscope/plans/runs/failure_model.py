@@ -18,7 +18,7 @@ from realmscope.functions.times import moment
 from realmscope.operators.joins import attach
 from realmscope.operators.ranking import area_under_roc
 from realmscope.plans.defaults import RUN_TRAINING_CUTOFF
-from realmscope.sources.folders import output_folder
+from realmscope.sources.folders import claim_output, output_folder
 from realmscope.sources.sinks import materialize_measuring, publish
 from realmscope.sources.tables import read_tables
 
@@ -49,13 +49,10 @@ def _features() -> dict[str, Column]:
 
 def train_failure_model(examples: DataFrame) -> PipelineModel:
     """Fit a logistic regression on rows that hold the features and ``failed``."""
-    two_classes = {"ml_attr": {"type": "binary"}}
-    labelled = examples.select("*", F.col("failed").cast("double").alias("label", metadata=two_classes))
-    stages = [
-        FeatureHasher(numFeatures=_FEATURE_SLOTS, inputCols=list(_features()), outputCol="features"),
-        LogisticRegression(family="binomial", regParam=0.01, maxIter=30, tol=1e-4),
-    ]
-    return Pipeline(stages=stages).fit(labelled)
+    hasher = FeatureHasher(inputCols=list(_features()), outputCol="features")
+    regression = LogisticRegression(regParam=0.01, tol=1e-4)
+    pipeline = Pipeline(stages=[hasher.setNumFeatures(_FEATURE_SLOTS), regression])
+    return pipeline.fit(examples.withColumn("label", F.col("failed").cast("double")))
 
 
 def score_runs(
@@ -63,8 +60,8 @@ def score_runs(
 ) -> DataFrame:
     """Learn from the runs that ended before ``cutoff`` and score those submitted since.
 
-    Writes ``model``, ``failure_risks`` scored with the saved model, and ``quality``. With nothing
-    to learn from there is no model, and every risk is one half.
+    Writes ``model``, ``failure_risks`` scored with the saved model, and ``quality``. Unless the
+    past holds both outcomes there is no model, and every risk is the past share of failures.
     """
     state, is_new = F.col("run_state"), F.col("submitted_at") >= moment(cutoff)
     failed = first_fit([(state == "FAILED", True), (state == "SUCCEEDED", False)])
@@ -74,11 +71,12 @@ def score_runs(
             "run_id", *named({"failed": failed, "is_new": is_new} | _features())
         ),
         examples=F.count_if(~F.col("is_new")),
+        failures=F.count_if(~F.col("is_new") & F.col("failed")),
     )
 
-    scored, risk = described.filter("is_new"), F.lit(0.5)
-    if found["examples"]:
-        model_dir = f"{out_dir}/model"
+    scored, risk = described.filter("is_new"), F.lit(found["failures"] / max(found["examples"], 1))
+    if 0 < found["failures"] < found["examples"]:
+        model_dir = claim_output(runs.sparkSession, out_dir, "model")
         train_failure_model(described.filter(~F.col("is_new"))).write().overwrite().save(model_dir)
         scored = PipelineModel.load(model_dir).transform(scored)
         risk = vector_to_array(F.col("probability"))[1]

@@ -12,7 +12,8 @@ WITH waits AS (
         (SELECT last(error_code ORDER BY ts, message_id) FROM auth_messages m
             WHERE msg_type IN ('AS_REP', 'TGS_REP', 'AP_REP')
                 AND m.principal = r.principal AND m.host_id = r.host_id) AS last_code
-    FROM job_runs r WHERE finished_at IS NULL AND submitted_at + INTERVAL 1 HOUR < TIMESTAMP '2026-03-22'
+    FROM job_runs r WHERE finished_at IS NULL
+        AND submitted_at + INTERVAL 1 HOUR < TIMESTAMP '2026-03-22'
 )
 SELECT run_id, age_seconds,
     CASE WHEN blocker_run_id IS NOT NULL THEN 'lock_wait'

@@ -1,6 +1,7 @@
 -- Find long runs that spent time without any valid login ticket.
 WITH runs AS (
-    SELECT run_id, principal, submitted_at, coalesce(finished_at, TIMESTAMP '2026-03-22') AS ended_at
+    SELECT run_id, principal, submitted_at,
+        coalesce(finished_at, TIMESTAMP '2026-03-22') AS ended_at
     FROM job_runs WHERE ended_at > submitted_at + INTERVAL 6 HOUR
 ), tickets AS (
     SELECT principal, ts, ticket.expires_at FROM auth_messages
@@ -15,7 +16,8 @@ WITH runs AS (
         (SELECT min(ts) FROM tickets t WHERE t.principal = m.principal AND ts > moment)) AS gap_end
     FROM moments m
     WHERE NOT EXISTS (
-        SELECT 1 FROM tickets t WHERE t.principal = m.principal AND ts <= moment AND moment < expires_at)
+        SELECT 1 FROM tickets t
+            WHERE t.principal = m.principal AND ts <= moment AND moment < expires_at)
 )
 SELECT run_id, principal, min(moment) AS first_uncovered_at,
     sum(epoch_us(gap_end) - epoch_us(moment))::BIGINT AS uncovered_us

@@ -1,6 +1,7 @@
 -- Count each realm's principals by cipher generation.
 WITH generations(strength, generation, pattern) AS (
-    VALUES (1, 'DES', '^des-'), (2, '3DES', '^des3'), (3, 'RC4', '^(rc4|arcfour)'), (4, 'AES', '^aes')
+    VALUES (1, 'DES', '^des-'), (2, '3DES', '^des3'), (3, 'RC4', '^(rc4|arcfour)'),
+    (4, 'AES', '^aes')
 ), held AS (
     SELECT CASE WHEN principal LIKE '%@%' THEN split(principal, '@')[-1] END AS realm, generation,
         strength IS NOT DISTINCT FROM max(strength) OVER (PARTITION BY principal) AS strongest

@@ -1,6 +1,8 @@
 -- Detect logins at which a principal fell back to a weaker cipher generation.
-WITH trail AS (SELECT DISTINCT * FROM auth_messages), generations(strength, generation, pattern) AS (
-    VALUES (1, 'DES', '^des-'), (2, '3DES', '^des3'), (3, 'RC4', '^(rc4|arcfour)'), (4, 'AES', '^aes')
+WITH trail AS (SELECT DISTINCT * FROM auth_messages),
+    generations(strength, generation, pattern) AS (
+    VALUES (1, 'DES', '^des-'), (2, '3DES', '^des3'), (3, 'RC4', '^(rc4|arcfour)'),
+    (4, 'AES', '^aes')
 )
 SELECT message_id, principal, host_id, ts, lag(message_id) OVER logins AS previous_id,
     lag(generation) OVER logins AS from_generation, generation AS to_generation

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from realmscope.functions.ciphers import OBSOLETE_GENERATIONS, cipher_strength, generation_name
-from realmscope.functions.columns import present
+from realmscope.functions.columns import first_fit, holds, present
+from realmscope.functions.hosts import has_strong_ciphers
 from realmscope.functions.names import realm_of
 from realmscope.functions.protocol import is_login
+from realmscope.operators.joins import attach
 from realmscope.operators.ordered import Latest, running, timeline
-from realmscope.plans.views import distinct_messages, kdc_entries
-from realmscope.sources.tables import read_table
+from realmscope.plans.views import distinct_messages, kdc_entries, latest_scans
+from realmscope.sources.tables import read_table, read_tables
 
 
 def count_generations(dump: DataFrame) -> DataFrame:
@@ -64,3 +66,37 @@ def find_downgrades(messages: DataFrame) -> DataFrame:
 def cipher_downgrades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect logins at which a principal fell back to a weaker cipher generation."""
     return find_downgrades(read_table(spark, data_dir, "auth_messages"))
+
+
+def find_keys_needing_old_ciphers(scans: DataFrame, dump: DataFrame, hosts: DataFrame) -> DataFrame:
+    """The deployed current keys that would stop working under AES alone, and the first remedy.
+
+    ``rekey`` means the KDC has no AES key, ``export`` that the host's keytabs lack it, and
+    ``install_policy`` that the host's Java is known to be unable to use it.
+    """
+
+    def is_aes(enctype: Column) -> Column:
+        return holds(generation_name(cipher_strength(enctype)) == "AES")
+
+    entries = kdc_entries(dump).filter(~F.col("disabled"))
+    entries = entries.select("principal", "kvno", F.exists("enctypes", is_aes).alias("at_kdc"))
+    keys = (
+        attach(latest_scans(scans), entries, ["principal", "kvno"], "inner")
+        .groupBy("host_id", "principal", "at_kdc")
+        .agg(F.bool_or(is_aes(F.col("enctype"))).alias("on_host"))
+    )
+    remedy = first_fit(
+        [
+            (~holds("at_kdc"), "rekey"),
+            (~F.col("on_host"), "export"),
+            (present("java_version") & ~holds(has_strong_ciphers()), "install_policy"),
+        ]
+    )
+    judged = attach(keys, hosts, "host_id").select("host_id", "principal", remedy.alias("remedy"))
+    return judged.filter(present("remedy"))
+
+
+def cipher_retirement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List what has to be done on which host before DES, 3DES and RC4 can be switched off."""
+    tables = read_tables(spark, data_dir, "keytab_scans", "principal_dump", "host_facts")
+    return find_keys_needing_old_ciphers(*tables)

@@ -1,6 +1,7 @@
 -- Rebuild each delegation token's life from the logs and count uses after its end.
 WITH service_lines AS (
-    SELECT *, CASE WHEN time NOT LIKE '0000%' THEN try_strptime(time, '%Y-%m-%d %H:%M:%S,%g') END AS logged_at
+    SELECT *, CASE WHEN time NOT LIKE '0000%'
+        THEN try_strptime(time, '%Y-%m-%d %H:%M:%S,%g') END AS logged_at
     FROM (
         SELECT DISTINCT *, unnest(regexp_extract(
             line_text,

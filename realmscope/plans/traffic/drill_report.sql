@@ -5,7 +5,8 @@ WITH periods AS (
         count(*) FILTER (msg_type IN ('AS_REP', 'TGS_REP', 'AP_REP')) AS replies,
         count(error_code) FILTER (msg_type IN ('AS_REP', 'TGS_REP', 'AP_REP')) AS failures,
         count(DISTINCT principal)
-            FILTER (msg_type IN ('AS_REP', 'TGS_REP', 'AP_REP') AND error_code IS NULL) AS principals_served
+            FILTER (msg_type IN ('AS_REP', 'TGS_REP', 'AP_REP') AND error_code IS NULL)
+                AS principals_served
     FROM (SELECT DISTINCT * FROM auth_messages)
     WHERE ts::DATE IN (DATE '2026-03-10', DATE '2026-03-11') AND hour(ts) BETWEEN 8 AND 15
     GROUP BY ALL

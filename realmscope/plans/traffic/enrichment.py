@@ -24,7 +24,8 @@ def enrich_trail(
 ) -> GuardedJoin:
     """Every trail row with its principal's KDC entry, and whether the entries were broadcast."""
     entries = kdc_entries(dump).select("principal", "tenant", "disabled")
-    joined = guarded_join(messages, entries, "principal", max_rows=max_rows)
+    trail = messages.select("message_id", "principal")
+    joined = guarded_join(trail, entries, "principal", max_rows=max_rows)
     registered = present("disabled").alias("registered")
     rows = joined.rows.select("message_id", "principal", registered, "tenant", "disabled")
     return GuardedJoin(rows, joined.broadcast)

@@ -1,7 +1,8 @@
 -- Publish a daily authentication health score and grade for every realm.
 WITH trail AS (SELECT DISTINCT * FROM auth_messages), rates AS (
     SELECT split(principal, '@')[-1] AS realm, ts::DATE AS day,
-        avg((error_code IS NULL)::INT) FILTER (msg_type IN ('AS_REP', 'TGS_REP', 'AP_REP')) AS success_rate,
+        avg((error_code IS NULL)::INT) FILTER (msg_type IN ('AS_REP', 'TGS_REP', 'AP_REP'))
+            AS success_rate,
         avg((abs(epoch_us(client_ts) - epoch_us(ts)) <= 300000000)::INT) AS clock_rate,
         avg((enctype ILIKE 'aes%')::INT) AS aes_rate
     FROM trail WHERE principal LIKE '%@%' GROUP BY ALL

@@ -1,6 +1,7 @@
 -- Report when one KDC or both gave no answer, and who was hit.
 WITH scoped AS (
-    SELECT DISTINCT *, unnest([server, 'both']) AS scope FROM auth_messages WHERE server IN ('kdc01', 'kdc02')
+    SELECT DISTINCT *, unnest([server, 'both']) AS scope FROM auth_messages
+        WHERE server IN ('kdc01', 'kdc02')
 )
 SELECT q.scope, min(q.ts) AS started_at, r.ts AS recovered_at, count(*) AS requests,
     count(DISTINCT q.principal) AS principals, count(DISTINCT q.host_id) AS hosts

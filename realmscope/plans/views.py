@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from realmscope.functions.columns import ColumnOrName
 from realmscope.functions.layouts import SERVICE
-from realmscope.functions.protocol import PRIMARY_KDC, clean_code, is_failure
+from realmscope.functions.protocol import KDC_REQUESTS, PRIMARY_KDC, clean_code, is_failure, of_type
 from realmscope.operators.compare import require_unique
 from realmscope.operators.joins import attach, guarded_join
 
@@ -37,6 +37,16 @@ def distinct_failures(messages: DataFrame, *columns: ColumnOrName) -> DataFrame:
     return distinct_messages(messages.filter(is_failure()), clean_code().alias("code"), *columns)
 
 
+def kdc_activity(messages: DataFrame) -> DataFrame:
+    """Per ``principal``, the KDC ``requests`` that name it as client or service, and the last."""
+    asked = distinct_messages(messages.filter(of_type(*KDC_REQUESTS)), "principal", "service", "ts")
+    return (
+        asked.withColumn("principal", F.explode(F.array_distinct(F.array("principal", "service"))))
+        .groupBy("principal")
+        .agg(F.count("*").alias("requests"), F.max("ts").alias("last_request_at"))
+    )
+
+
 def service_lines(logs: DataFrame, levels: tuple[str, ...]) -> DataFrame:
     """The lines in the service layout that have one of the levels, copies included."""
     return logs.filter(SERVICE.field("level").isin(*levels))

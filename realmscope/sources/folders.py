@@ -10,6 +10,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
+from realmscope.errors import InputError
 from realmscope.session import is_local
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
@@ -78,3 +79,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     """Where a job writes: the caller's folder or, for a trial run without one, a scratch folder."""
     return str(out_dir).rstrip("/") if out_dir else scratch_folder(spark, job)
+
+
+def claim_output(spark: SparkSession, out_dir: str, name: str) -> str:
+    """The path of an output that reruns replace.
+
+    A hidden marker beside it records that this library made it. A folder without one holds
+    someone else's data, and is refused instead of written over.
+    """
+    path = f"{out_dir}/{name}"
+    parent, _, leaf = path.rpartition("/")
+    file_system, marker = _locate(spark, f"{parent}/.{leaf}.realmscope")
+    if not file_system.exists(marker):
+        if exists(spark, path):
+            raise InputError(f"{path} exists and was not written by this library")
+        file_system.createNewFile(marker)
+    return path

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from realmscope.functions.columns import named
-from realmscope.sources.folders import exists, scratch_folder
+from realmscope.sources.folders import claim_output, exists, scratch_folder
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -28,7 +28,7 @@ def _writer(rows: DataFrame, split_by: Sequence[str]):
 
 def publish(rows: DataFrame, out_dir: str, name: str, split_by: Sequence[str] = ()) -> DataFrame:
     """Store ``rows`` as the table ``name``, in place of an earlier run's, and read it back."""
-    path = f"{out_dir}/{name}"
+    path = claim_output(rows.sparkSession, out_dir, name)
     _writer(rows, split_by).option("partitionOverwriteMode", "static").parquet(path, "overwrite")
     return read_stored(rows.sparkSession, path, rows.schema)
 
@@ -37,7 +37,7 @@ def publish_partitions(
     rows: DataFrame, out_dir: str, name: str, split_by: Sequence[str]
 ) -> DataFrame:
     """Replace only the partitions that ``rows`` fall into, and read the whole table back."""
-    path = f"{out_dir}/{name}"
+    path = claim_output(rows.sparkSession, out_dir, name)
     _writer(rows, split_by).option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite")
     return read_stored(rows.sparkSession, path, rows.schema)
 

@@ -44,7 +44,9 @@ class BatchLog:
 
     def finished(self, after: int = -1, before: int | None = None) -> list[int]:
         """The numbers of the finished batches strictly between two numbers."""
-        return [batch_id for batch_id in self._begun(after, before) if self.has(batch_id)]
+        # A batch begins only when the one before it is done, so only the last can be unfinished.
+        begun = self._begun(after, before)
+        return begun[:-1] + list(filter(self.has, begun[-1:]))
 
     def last(self, before: int | None = None) -> int:
         """The number of the last finished batch, or -1."""

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from realmscope.functions.masking import masked
 from realmscope.functions.times import day_of
 from realmscope.operators.joins import attach
+from realmscope.sources.schemas import TABLES
 from realmscope.sources.versioned import BatchLog, KeyedTable
-from realmscope.streaming.jobs import Batch, BatchwiseJob
+from realmscope.streaming.jobs import BACKFILL_BATCH_ROWS, Batch, BatchwiseJob
 
 _LIBRARY_SCHEMA = (
     "case_path string, revision_id bigint, changed_at timestamp_ntz, problem_class string,"
@@ -28,7 +29,7 @@ class CaseLibraryPublisher(BatchwiseJob):
     """
 
     table = "case_revisions"
-    columns = ("revision_id", "case_path", "changed_at", "problem_class", "deleted", "body")
+    columns = tuple(TABLES[table])
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         super().__init__(spark, out_dir)
@@ -38,6 +39,10 @@ class CaseLibraryPublisher(BatchwiseJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.withColumn("body", masked("body"))
 
+    def backfill(self, archive: DataFrame, batch_rows: int = BACKFILL_BATCH_ROWS) -> None:
+        """As for any job, but masking first, since the deliveries stay under ``out_dir``."""
+        super().backfill(self.prepare(archive), batch_rows)
+
     def process(self, batch: Batch) -> None:
         logged = self.change_log.read(self.change_log.finished(before=batch.id))
         entries = batch.rows.withColumn("changed_on", day_of("changed_at")).select(logged.columns)

@@ -48,9 +48,8 @@ class OverdueHeartbeats(BatchwiseJob):
         heartbeat = "host_id bigint, component string, last_seen_at timestamp_ntz"
         alert = f"{heartbeat}, due_at timestamp_ntz, resumed_at timestamp_ntz"
         self.alerts = KeyedTable(spark, f"{self.out_dir}/alerts", alert, [*PROCESS, "last_seen_at"])
-        self.pending = BatchLog(
-            spark, f"{self.out_dir}/pending", f"{alert}, first_seen_at timestamp_ntz, overdue boolean"
-        )
+        pending = f"{alert}, first_seen_at timestamp_ntz, overdue boolean"
+        self.pending = BatchLog(spark, f"{self.out_dir}/pending", pending)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return first_copies(stream.filter(is_probe(1) & is_timely()), *PROCESS, "ts")

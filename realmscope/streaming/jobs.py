@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from abc import ABC, abstractmethod
 from datetime import datetime
 from typing import ClassVar, NamedTuple
@@ -11,16 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from realmscope.functions.times import EPOCH, TICK, moment
-from realmscope.session import overridden
-from realmscope.sources.folders import output_folder, scratch_folder, scratch_scope
+from realmscope.functions.times import TICK, moment
+from realmscope.session import is_local, overridden
+from realmscope.sources.folders import children, output_folder, scratch_folder, scratch_scope
 from realmscope.sources.schemas import schema_of
 from realmscope.sources.tables import read_table
 from realmscope.sources.versioned import BatchLog
 
 log = logging.getLogger(__name__)
 
-BACKFILL_BATCHES = 3
+MAX_FILES_PER_BATCH = 1000
+MIN_BACKFILL_BATCHES = 3
+BACKFILL_BATCH_ROWS = 200_000_000
 
 _QUERY_SETTINGS = {
     "spark.sql.streaming.multipleWatermarkPolicy": "min",
@@ -55,36 +58,51 @@ class StreamJob(ABC):
         """The answer over all rows processed so far, read from what the job has stored."""
 
     def start(
-        self, inbox: str, every: str | None = None, max_files_per_batch: int = 1000
+        self, inbox: str, every: str | None = None, max_files: int | None = MAX_FILES_PER_BATCH
     ) -> StreamingQuery:
         """Follow ``inbox`` at an interval such as ``"1 minute"``, or until it is drained."""
+        limit = {"maxFilesPerTrigger": max_files} if max_files else {}
         stream = (
             self.spark.readStream.schema(schema_of(self.table, self.columns))
-            .options(recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch)
+            .options(recursiveFileLookup=True, **limit)
             .parquet(inbox)
         )
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with overridden(self.spark, _QUERY_SETTINGS):
+        settings = dict(_QUERY_SETTINGS)
+        if is_local(self.spark):
+            # Every state partition costs files in every batch, and one machine gains nothing.
+            cores = self.spark.sparkContext.defaultParallelism
+            settings["spark.sql.shuffle.partitions"] = str(cores)
+        with overridden(self.spark, settings):
             return self.writer(stream).trigger(**trigger).start(checkpointLocation=self.checkpoint)
 
-    def drain(self, inbox: str, max_files_per_batch: int = 1000) -> None:
+    def drain(self, inbox: str, max_files: int | None = MAX_FILES_PER_BATCH) -> None:
         """Process the files that have arrived since the last run, then stop."""
-        query = self.start(inbox, max_files_per_batch=max_files_per_batch)
+        query = self.start(inbox, max_files=max_files)
         query.awaitTermination()
         operators = [state for batch in query.recentProgress for state in batch.stateOperators]
         if dropped := sum(state.numRowsDroppedByWatermark for state in operators):
             log.warning("%d rows came out of arrival order and were taken for repeats", dropped)
 
-    def backfill(self, archive: DataFrame, batches: int = BACKFILL_BATCHES) -> None:
-        """Run the job over stored rows, delivered in equal periods of their ``received_at``."""
+    def backfill(self, archive: DataFrame, batch_rows: int = BACKFILL_BATCH_ROWS) -> None:
+        """Run the job over stored rows, delivered in equal periods of their ``received_at``.
+
+        Called again, after a stop or on a grown archive, it goes on from the last row delivered.
+        """
         inbox = BatchLog(self.spark, f"{self.out_dir}/inbox", schema_of(self.table, self.columns))
-        received = F.col("received_at")
-        first, last = (at or EPOCH for at in archive.agg(F.min(received), F.max(received)).first())
+        received, delivered = F.col("received_at"), inbox.last() + 1
+        if delivered and (reached := inbox.read().agg(F.max(received)).first()[0]):
+            archive = archive.filter(received >= moment(reached))
+        rows, first, last = archive.agg(F.count("*"), F.min(received), F.max(received)).first()
+        if not rows:
+            return
+        batches = max(MIN_BACKFILL_BATCHES, math.ceil(rows / batch_rows))
         period = (last - first) // batches + TICK
-        for number in range(batches):
+        for number in range((last - first) // period + 1):
             start, end = moment(first + period * number), moment(first + period * (number + 1))
-            inbox.write(number, archive.filter((received >= start) & (received < end)))
-            self.drain(inbox.path)
+            inbox.write(delivered + number, archive.filter((received >= start) & (received < end)))
+            # A period's files are in no order among themselves, so they must form one batch.
+            self.drain(inbox.path, max_files=None)
 
     def run(self, data_dir: str, inbox: str | None = None) -> DataFrame:
         """Drain ``inbox`` or, without one, backfill from ``data_dir``; then give the result."""
@@ -94,8 +112,10 @@ class StreamJob(ABC):
             self.backfill(read_table(self.spark, data_dir, self.table))
         return self.result()
 
-    def open_state(self, operator: str, **options: str) -> DataFrame:
-        """What one of Spark's stateful operators held after the last finished batch."""
+    def open_state(self, operator: str, **options: str) -> DataFrame | None:
+        """What a stateful operator held after the last finished batch, if there was one."""
+        if not any(map(str.isdigit, children(self.spark, f"{self.checkpoint}/commits"))):
+            return None
         operators = self.spark.read.format("state-metadata").load(self.checkpoint)
         found = operators.filter(F.col("operatorName") == operator).first()
         state = self.spark.read.format("statestore").options(operatorId=found.operatorId, **options)

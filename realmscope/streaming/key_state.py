@@ -54,7 +54,7 @@ class KeyStateReplay(BatchwiseJob):
     """
 
     table = "kadmin_log"
-    columns = ("change_id", "ts", "principal", "command", "succeeded")
+    columns = ("change_id", "ts", "received_at", "principal", "command", "succeeded")
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         super().__init__(spark, out_dir)

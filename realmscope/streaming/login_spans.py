@@ -16,6 +16,10 @@ from realmscope.streaming.jobs import StreamJob
 # Spark merges sessions that merely touch. A login at the very end of a span must open a new one,
 # so sessions are kept one tick short and lengthened on the way out.
 _SESSION_GAP = f"{micros(RENEWABLE_LIFETIME - TICK)} microseconds"
+_SPAN_SCHEMA = (
+    "principal string, host_id bigint, span_start timestamp_ntz, span_end timestamp_ntz,"
+    " logins bigint"
+)
 
 
 def _as_spans(sessions: DataFrame) -> DataFrame:
@@ -46,9 +50,9 @@ class LoginSpans(StreamJob):
 
     def result(self) -> DataFrame:
         """The closed spans and those that are still open."""
-        still_open = _as_spans(self.open_state("sessionWindowStateStoreSaveExec"))
-        closed = read_stored(self.spark, f"{self.out_dir}/spans", still_open.schema)
-        return closed.union(still_open)
+        closed = read_stored(self.spark, f"{self.out_dir}/spans", _SPAN_SCHEMA)
+        still_open = self.open_state("sessionWindowStateStoreSaveExec")
+        return closed if still_open is None else closed.union(_as_spans(still_open))
 
 
 def stream_ticket_spans(

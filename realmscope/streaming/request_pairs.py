@@ -35,7 +35,8 @@ class RequestPairs(StreamJob):
             .withColumn("slot", slot_of("ts", JOIN_SLOT))
             .select(*key, F.col("message_id").alias("request_id"), F.col(EVENT_TIME).alias("asked"))
         )
-        slots_answered = F.sequence(slot_of(F.col("ts") - timeout, JOIN_SLOT), slot_of("ts", JOIN_SLOT))
+        earliest_request = F.col("ts") - timeout
+        slots_answered = F.sequence(slot_of(earliest_request, JOIN_SLOT), slot_of("ts", JOIN_SLOT))
         replies = (
             timely_by_event_time(stream.filter(is_reply() & present("flow_id")), "message_id")
             .withColumn("slot", F.explode(slots_answered))
@@ -58,8 +59,10 @@ class RequestPairs(StreamJob):
     def result(self) -> DataFrame:
         """The sink's rows, and the requests in the join's state that have no reply so far."""
         pairs = read_stored(self.spark, f"{self.out_dir}/pairs", _PAIR_SCHEMA)
-        held = self.open_state("symmetricHashJoin", joinSide="left").select("request_id")
-        waiting = held.join(pairs, "request_id", "left_anti")
+        held = self.open_state("symmetricHashJoin", joinSide="left")
+        if held is None:
+            return pairs
+        waiting = held.select("request_id").join(pairs, "request_id", "left_anti")
         return pairs.unionByName(waiting, allowMissingColumns=True)
 
 

@@ -57,7 +57,8 @@ class SettlingJob(BatchwiseJob):
         rows = carried.union(batch.rows.select(carried.columns))
         earlier = self.settled.read(self.settled.finished(before=batch.id))
         self.settled.write(batch.id, self.answers(rows, earlier).filter(self.is_settled(horizon)))
-        self.pending.write(batch.id, self.still_needed(rows, self.settled.read([batch.id]), horizon))
+        just_settled = self.settled.read([batch.id])
+        self.pending.write(batch.id, self.still_needed(rows, just_settled, horizon))
 
     def result(self) -> DataFrame:
         """The settled answers, and the others as they stand."""
@@ -106,7 +107,7 @@ class FlowProgress(SettlingJob):
     """Closes each authentication attempt as complete or expired.
 
     A flow id that shows up again must not be closed twice, so new flows are checked against the
-    ids in ``settled``.
+    one column of ids in ``settled``. Its retention is therefore how long ids are remembered.
     """
 
     table = "auth_messages"

@@ -1,5 +1,6 @@
 -- Turn each burst of equal failures in the live trail into one alert.
-WITH RECURSIVE trail AS (SELECT DISTINCT * FROM auth_messages WHERE received_at <= ts + INTERVAL 1 HOUR), failures AS (
+WITH RECURSIVE trail AS (SELECT DISTINCT * FROM auth_messages
+    WHERE received_at <= ts + INTERVAL 1 HOUR), failures AS (
     SELECT message_id, principal, upper(trim(error_code, ' ')) AS code, ts,
         row_number() OVER (PARTITION BY principal, code ORDER BY ts, message_id) AS n
     FROM trail WHERE error_code IS NOT NULL AND principal IS NOT NULL

@@ -38,7 +38,8 @@ class TrailLoad(BatchwiseJob):
     columns = tuple(TABLES[table])
 
     def process(self, batch: Batch) -> None:
-        judged = batch.rows.distinct().withColumns({"verdict": verdict(), "event_day": day_of("ts")})
+        messages = batch.rows.distinct()
+        judged = messages.withColumns({"verdict": verdict(), "event_day": day_of("ts")})
         accepted = F.col("verdict") == ACCEPTED
         for name, chosen in (("trail", accepted), ("quarantine", ~accepted)):
             append_unseen(judged.filter(chosen), self.out_dir, name, "message_id", "event_day")
