@@ -1,0 +1,205 @@
+"""Sliced windows, as-of joins and the operators built on them, against plain Python."""
+
+from __future__ import annotations
+
+import random
+import statistics
+from collections import defaultdict
+from datetime import timedelta
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from realmscope.operators.asof import asof_join
+from realmscope.operators.ordered import (
+    Following,
+    Greatest,
+    Latest,
+    Total,
+    running,
+    segments,
+    timeline,
+)
+from realmscope.operators.quantiles import exact_quantiles, with_median_and_mad
+from realmscope.operators.ranking import area_under_roc, pareto
+from realmscope.operators.sequences import step_times
+from realmscope.operators.throttle import throttle
+from tests.building import at, frame
+from tests.comparing import assert_same_rows
+
+EVENTS = "key string, ts timestamp_ntz, id bigint, value bigint"
+
+
+def random_events(seed: int, count: int = 300) -> list[tuple]:
+    """Events with a hot key, null keys and values, equal times and empty slices."""
+    draw = random.Random(seed)
+    return [
+        (
+            draw.choice(["hot", "hot", "hot", "a", "b", f"rare{number % 9}", None]),
+            at(hours=draw.choice([0, 1, 2, 7]), minutes=draw.randrange(0, 60, 5)),
+            number,
+            draw.choice([None, *range(-4, 9)]),
+        )
+        for number in range(count)
+    ]
+
+
+def histories(events: list[tuple], descending: bool = False) -> list[list[tuple]]:
+    by_key = defaultdict(list)
+    for event in sorted(events, key=lambda event: event[1:3], reverse=descending):
+        by_key[event[0]].append(event)
+    return list(by_key.values())
+
+
+@pytest.mark.parametrize("descending", [False, True])
+def test_running_values_cross_slices(spark, descending):
+    events, expected = random_events(1), []
+    for history in histories(events, descending):
+        for place, event in enumerate(history):
+            before = [e[3] for e in history[:place] if e[3] is not None]
+            through = [e[3] for e in history[: place + 1] if e[3] is not None]
+            following = history[place + 1][2] if place + 1 < len(history) else None
+            totals = (sum(through), through[-1]) if through else (None, None)
+            earlier = (max(before), before[-1]) if before else (None, None)
+            expected.append((*event, *totals, *earlier, following))
+
+    result = running(
+        frame(spark, EVENTS, events),
+        timeline(["key"], "ts", "id", descending=descending),
+        total=Total("value"),
+        latest=Latest("value"),
+        greatest_before=Greatest("value", before=True),
+        previous=Latest("value", before=True),
+        following=Following("id"),
+    )
+    assert_same_rows(result.collect(), expected)
+
+
+@pytest.mark.parametrize("descending", [False, True])
+def test_segments_are_stitched_across_slices(spark, descending):
+    events, expected = random_events(2), []
+    for history in histories(events, descending):
+        cuts = [0, *(i for i, e in enumerate(history) if i and e[3] == 0), len(history)]
+        for start, end in zip(cuts, cuts[1:]):
+            ids = [event[2] for event in history[start:end]]
+            expected.append((history[0][0], len(ids), min(ids), max(ids)))
+
+    result = segments(
+        frame(spark, EVENTS, events),
+        timeline(["key"], "ts", "id", descending=descending),
+        opens=F.col("value") == 0,
+        measures={"rows": (F.sum, F.lit(1)), "low": (F.min, "id"), "high": (F.max, "id")},
+    )
+    assert_same_rows(result.collect(), expected)
+
+
+@pytest.mark.parametrize("within", [None, timedelta(minutes=10), timedelta(hours=5)])
+@pytest.mark.parametrize("forward", [False, True])
+def test_asof_join_finds_the_nearest_event(spark, forward, within):
+    rows, events, expected = random_events(3), random_events(4, count=60), []
+    for row in rows:
+        distances = [((e[1] - row[1]) * (1 if forward else -1), e) for e in events]
+        fitting = [
+            event[1:]
+            for distance, event in distances
+            if row[0] and event[0] == row[0]
+            if timedelta() <= distance <= (within or timedelta.max)
+        ]
+        expected.append((*row, *(min if forward else max)(fitting, default=(None, None, None))))
+
+    right = frame(spark, EVENTS, events).toDF("key", "at", "event_id", "payload")
+    result = asof_join(
+        frame(spark, EVENTS, rows), right, ["key"], "ts", "at", "event_id", forward, within
+    )
+    assert_same_rows(result.collect(), expected)
+
+
+@pytest.mark.parametrize("max_group_rows", [1000, 30], ids=["folded", "hot keys followed"])
+def test_throttle_lets_one_event_through_per_quiet_time(spark, max_group_rows):
+    events, quiet, expected = [e for e in random_events(5) if e[0]], timedelta(minutes=10), []
+    for history in histories(events):
+        passed = []
+        for key, ts, number, _ in history:
+            if not passed or ts >= passed[-1][1] + quiet:
+                passed.append([key, ts, number, 0])
+            else:
+                passed[-1][3] += 1
+        expected += passed
+
+    result = throttle(frame(spark, EVENTS, events), ["key"], "ts", "id", quiet, max_group_rows)
+    assert_same_rows(result.collect(), expected)
+
+
+def test_steps_that_need_one_repair_after_another(spark):
+    kinds = "abcdef"
+    # Each kind occurs just too early for the step before it, and then again in time.
+    staircase = [(1, at(seconds=10), "a")]
+    for step, kind in enumerate(kinds[1:], start=1):
+        staircase += [(1, at(seconds=10 * step - 1), kind), (1, at(seconds=10 * step + 10), kind)]
+    at_once = [(2, at(), kind) for kind in kinds]
+    broken = [(3, at(seconds=5), "a"), (3, at(), "b"), (3, at(seconds=9), "c"), (4, at(), "b")]
+    events = frame(spark, "key int, ts timestamp_ntz, kind string", staircase + at_once + broken)
+
+    result = step_times(events, "key", "ts", "kind", {kind: kind for kind in kinds})
+    assert_same_rows(
+        result.collect(),
+        [
+            (1, *(at(seconds=10 * step) for step in range(1, 7)), 6),
+            (2, *[at()] * 6, 6),
+            (3, at(seconds=5), *[None] * 5, 1),
+            (4, *[None] * 6, 0),
+        ],
+    )
+
+
+def random_readings() -> list[tuple]:
+    draw = random.Random(6)
+    values = [0.0, -0.0, 1e-9, 5.0, 5.0, 5.001, -3e12, *(draw.gauss(0, 50) for _ in range(60))]
+    keys = ["hot"] * 200 + ["warm"] * 41 + ["few"] * 4 + ["one"]
+    return [(key, draw.choice(values)) for key in keys]
+
+
+@pytest.mark.parametrize("max_group_rows", [1000, 20], ids=["built in", "hot groups ranked"])
+def test_quantiles_are_exact(spark, max_group_rows):
+    rows = [*random_readings(), ("hot", None), *[("blank", None)] * 30]
+    levels = {"least": 0.0, "median": 0.5, "p95": 0.95, "most": 1.0}
+    expected = []
+    for key in {key for key, _ in rows}:
+        values = [value for k, value in rows if k == key and value is not None]
+        found = np.quantile(values, list(levels.values())).tolist() if values else [None] * 4
+        expected.append((key, sum(k == key for k, _ in rows), *found))
+
+    table = frame(spark, "key string, value double", rows)
+    result = exact_quantiles(
+        table, ["key"], "value", levels, {"rows": F.count("*")}, max_group_rows=max_group_rows
+    )
+    assert_same_rows(result.collect(), expected)
+
+
+@pytest.mark.parametrize("max_group_rows", [1000, 20], ids=["built in", "hot groups ranked"])
+def test_median_and_mad_are_exact(spark, max_group_rows):
+    rows, expected = random_readings(), []
+    for key, value in rows:
+        values = [v for k, v in rows if k == key]
+        median = statistics.median(values)
+        mad = statistics.median(abs(v - median) for v in values)
+        expected.append((key, value, len(values), median, mad))
+
+    table = frame(spark, "key string, value double", rows)
+    result = with_median_and_mad(table, ["key"], "value", max_group_rows=max_group_rows)
+    assert_same_rows(result.collect(), expected)
+
+
+def test_pareto_includes_the_item_that_crosses_the_line_but_none_after_it(spark):
+    counts = frame(spark, "item string, n bigint", [("c", 20), ("a", 60), ("b", 20)])
+    assert_same_rows(
+        pareto(counts, "item", "n").collect(),
+        [("a", 60, 1, 0.6, 0.6, True), ("b", 20, 2, 0.2, 0.8, True), ("c", 20, 3, 0.2, 1.0, False)],
+    )
+
+
+def test_area_under_roc_counts_ties_half(spark):
+    rows = [(0.9, True), (0.5, True), (0.5, False), (0.1, False), (0.7, None)]
+    result = area_under_roc(frame(spark, "score double, label boolean", rows), "score", "label")
+    assert_same_rows(result.collect(), [(2, 2, 3.5 / 4)])

@@ -1,0 +1,79 @@
+"""Stored tables and scratch folders."""
+
+from __future__ import annotations
+
+from pathlib import Path
+from types import SimpleNamespace
+
+import pytest
+
+from realmscope.errors import InputError
+from realmscope.sources.folders import exists, scratch_folder, scratch_scope
+from realmscope.sources.sinks import publish
+from realmscope.sources.versioned import BatchLog, KeyedTable
+from tests.building import frame
+
+SCHEMA = "key string, n bigint"
+
+
+def content(table) -> dict:
+    return dict(table.collect())
+
+
+def test_an_unfinished_batch_is_invisible_and_can_be_written_again(spark, out_dir):
+    log = BatchLog(spark, out_dir, SCHEMA)
+    log.write(0, frame(spark, SCHEMA, [("a", 1)]))
+    log.write(1, frame(spark, SCHEMA, [("half", 0)]))
+    max(Path(out_dir).glob("*/_SUCCESS")).unlink()
+    assert (log.last(), content(log.read())) == (0, {"a": 1})
+
+    log.write(1, frame(spark, SCHEMA, [("b", 2)]))
+    log.write(1, frame(spark, SCHEMA, [("ignored", 3)]))
+    assert content(log.read()) == {"a": 1, "b": 2}
+
+
+def test_upserts_and_deletes_survive_compaction(spark, out_dir):
+    table = KeyedTable(spark, out_dir, SCHEMA, ["key"], compact_every=2)
+    batches = [
+        ([("a", 1, False), ("b", 1, False), ("never", 1, True)], {"a": 1, "b": 1}),
+        ([("a", None, False), ("b", 0, True)], {"a": None}),
+        ([("c", 3, False)], {"a": None, "c": 3}),
+        ([("b", 4, False), ("c", 0, True)], {"a": None, "b": 4}),
+    ]
+    for number, (changes, expected) in enumerate(batches):
+        table.merge(number, frame(spark, f"{SCHEMA}, gone boolean", changes), delete_where="gone")
+        assert content(table.read()) == expected
+    assert content(table.read(before=2)) == {"a": None}
+    assert len(list(Path(out_dir, "copies").iterdir())) == 2
+
+
+def test_counts_of_a_repeated_batch_are_added_once(spark, out_dir):
+    table = KeyedTable(spark, out_dir, SCHEMA, ["key"])
+    table.add(0, frame(spark, SCHEMA, [("a", 1), ("b", 1)]))
+    for _ in range(2):
+        table.add(1, frame(spark, SCHEMA, [("a", 10), ("c", 10)]))
+    assert content(table.read()) == {"a": 11, "b": 1, "c": 10}
+
+
+def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
+    outer = scratch_folder(spark, "outer")
+    with scratch_scope(spark):
+        inner = scratch_folder(spark, "inner")
+        assert exists(spark, inner)
+    assert exists(spark, outer) and not exists(spark, inner)
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = SimpleNamespace(
+        conf={"spark.master": "yarn"}, sparkContext=SimpleNamespace(getCheckpointDir=lambda: None)
+    )
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster, "step")
+
+
+def test_a_folder_of_someone_elses_is_never_written_over(spark, tmp_path):
+    (tmp_path / "report").mkdir()
+    (tmp_path / "report" / "notes.txt").write_text("mine")
+    with pytest.raises(InputError, match="not written by this library"):
+        publish(frame(spark, SCHEMA, []), str(tmp_path), "report")
+    assert (tmp_path / "report" / "notes.txt").read_text() == "mine"
