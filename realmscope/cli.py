@@ -7,9 +7,10 @@ import inspect
 import logging
 import re
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from realmscope.catalog import EntryPoint, entry_points
@@ -28,16 +29,23 @@ def duration(text: str) -> timedelta:
     return timedelta(**{_UNITS[match[2]]: int(match[1])})
 
 
-_READERS = {datetime: datetime.fromisoformat, date: date.fromisoformat, timedelta: duration}
+# How an option of each type is read, and how the help shows its format.
+_FORMATS = {
+    datetime: {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DDTHH:MM"},
+    date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    timedelta: {"type": duration, "metavar": "N{s,m,h,d}"},
+    int: {"type": int, "metavar": "N"},
+    str: {"type": str},
+}
 
 
 def _options(entry_point: EntryPoint) -> dict[str, inspect.Parameter]:
     return dict(list(inspect.signature(entry_point, eval_str=True).parameters.items())[2:])
 
 
-def _reader(annotation: object) -> Callable[[str], object]:
-    kind = (typing.get_args(annotation) or (annotation,))[0]
-    return _READERS.get(kind, kind)
+def _format(option: inspect.Parameter) -> dict[str, object]:
+    optional_of = typing.get_args(option.annotation)
+    return _FORMATS[optional_of[0] if optional_of else option.annotation]
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -53,12 +61,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--local-cores", type=int, help="run on this machine")
         for option in options.values():
             if option.name != "out_dir":
-                command.add_argument(
-                    f"--{option.name.replace('_', '-')}",
-                    type=_reader(option.annotation),
-                    default=option.default,
-                    help="default: %(default)s",
-                )
+                flag = f"--{option.name.replace('_', '-')}"
+                hint = None if option.default is None else "default: %(default)s"
+                command.add_argument(flag, default=option.default, help=hint, **_format(option))
     return parser
 
 
@@ -82,5 +87,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         run(spark, arguments)
     except InputError as error:
         raise SystemExit(f"realmscope: {error}") from error
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise SystemExit(f"realmscope: {error.getMessageParameters()['path']} not found") from error
     finally:
         spark.stop()

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from realmscope.functions.columns import all_of, first_fit, holds, or_zero
+from realmscope.session import shuffle_partitions
 from realmscope.sources.sinks import materialize, materialize_measuring
 
 MAX_BROADCAST_ROWS = 100_000
@@ -20,10 +21,6 @@ def _names(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def attach(
     rows: DataFrame,
     lookup: DataFrame,
@@ -56,7 +53,7 @@ def salted_join(
     One pass with a fixed-size summary finds every key with more than ``HOT_SHARE`` of the rows.
     Only those keys' lookup rows are repeated.
     """
-    keys, salts = _names(on), _shuffle_partitions(rows)
+    keys, salts = _names(on), shuffle_partitions(rows.sparkSession)
     hashed = F.xxhash64(*keys)
     hot = hashed.isin(rows.select(hashed.alias("key")).freqItems(["key"], HOT_SHARE).first()[0])
     salt = F.when(hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
@@ -100,7 +97,7 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     The number of partitions is fixed because adaptive execution would size them by the small
     input and leave the large output to a few tasks.
     """
-    return rows.repartition(_shuffle_partitions(rows), *by)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *by)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: str, tile_rows: int = 256) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from realmscope.errors import InputError
 from realmscope.functions.columns import ColumnOrName, all_of, column, first_fit, or_zero
 
-MAX_RULES = 5_000
+MAX_RULES = 1_000
 
 
 def _collect_rules(rules: DataFrame) -> list[Row]:

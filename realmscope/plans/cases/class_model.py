@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 
 # Bounds the model, which every executor holds, whatever the size of the library.
 VOCABULARY_SIZE = 1 << 16
+# Words in fewer cases than this are mostly names of hosts and tables, and only add noise.
+MIN_WORD_SHARE = 0.01
 
 
 def train_class_model(examples: DataFrame) -> PipelineModel:
@@ -35,7 +37,7 @@ def train_class_model(examples: DataFrame) -> PipelineModel:
     stages = [
         StringIndexer(inputCol="given_class", outputCol="label", stringOrderType="alphabetAsc"),
         CountVectorizer(
-            inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True
+            inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=MIN_WORD_SHARE
         ),
         NaiveBayes(),
     ]
@@ -64,7 +66,7 @@ def suggest_classes(
     cases that do have a label. With nothing to learn from, suggestions are null.
     """
     # Every case gets the empty word, so that even blank cases leave a vocabulary.
-    words = F.array_union(F.coalesce(tokens("body"), F.array()), F.lit([""]))
+    words = F.array_append(F.coalesce(tokens("body"), F.array()), "")
     is_example = present("problem_class") & (F.col("changed_at") < moment(cutoff))
     cases, found = materialize_measuring(
         current_cases(revisions, "problem_class", "changed_at", "body").select(

@@ -10,7 +10,7 @@ from realmscope.functions.layouts import PROBLEM_LEVELS, SERVICE, mentioned_code
 from realmscope.functions.masking import masked
 from realmscope.operators.joins import attach
 from realmscope.operators.rules import PatternRules, coverage, overlaps
-from realmscope.operators.templates import mine_templates, shape_of, template_regex
+from realmscope.operators.templates import WILDCARD, mine_templates, shape_of, template_regex
 from realmscope.plans.views import distinct_lines, service_lines, with_dictionary
 from realmscope.sources.folders import output_folder
 from realmscope.sources.sinks import materialize, publish
@@ -119,15 +119,14 @@ def propose_rules(logs: DataFrame, rules: DataFrame) -> DataFrame:
     Every such line counts for exactly one template. Secrets are masked before anything else, so
     that neither templates nor examples show them.
     """
-    unclaimed = problem_lines(logs, "host_id", "component", "received_at").withColumn(
-        "rule_id", pattern_rules(rules).first_match("message", "rule_id")
-    )
+    unclaimed = pattern_rules(rules).first_match("message", "rule_id").isNull()
+    # A filter on the rules would be pushed down to the scan and parse the line again for each
+    # rule, so claimed lines are blanked here and dropped after the table is stored.
     lines = materialize(
-        unclaimed.filter(F.col("rule_id").isNull())
-        .drop("rule_id")
-        .withColumn("message", masked("message"))
-        .withColumn("shape", shape_of(F.regexp_replace("message", r"\[(SECRET|EMAIL)\]", "@")))
-    )
+        problem_lines(logs, "host_id", "component", "received_at")
+        .withColumn("message", F.when(unclaimed, masked("message")))
+        .withColumn("shape", shape_of(F.regexp_replace("message", r"\[(SECRET|EMAIL)\]", WILDCARD)))
+    ).filter(present("shape"))
     return (
         attach(lines, mine_templates(lines), "shape")
         .groupBy("template")

@@ -8,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 COMMON_SETTINGS = {
@@ -32,8 +34,9 @@ LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.driver.memory": "8g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     "spark.sql.artifact.isolation.enabled": "false",
+    # The default page of up to 64 MB is allocated anew by every task, however few its rows.
+    "spark.buffer.pageSize": "2m",
     # Without its native library, Hadoop starts a process for each local file that it creates or
     # renames. These three settings avoid checksum files and most of those processes.
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
@@ -55,7 +58,7 @@ def build_session(
     chosen = COMMON_SETTINGS | (CLUSTER_SETTINGS if local_cores is None else LOCAL_SETTINGS)
     if local_cores is not None:
         chosen["spark.master"] = f"local[{local_cores}]"
-        chosen["spark.sql.shuffle.partitions"] = str(local_cores)
+        chosen[SHUFFLE_PARTITIONS] = str(local_cores)
     chosen |= settings or {}
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 
@@ -65,6 +68,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.conf.get("spark.master", "").startswith("local")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts out with."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a ``with`` block, then put the old ones back."""

@@ -1,0 +1,53 @@
+"""Turning bursts of equal failures into single alerts."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import holds, present
+from realmscope.functions.protocol import clean_code, is_failure
+from realmscope.operators.joins import attach
+from realmscope.operators.throttle import throttle
+from realmscope.streaming.arrivals import first_copies, is_timely
+from realmscope.streaming.settling import SettlingJob
+
+QUIET_TIME = timedelta(minutes=10)
+
+
+class AlertDedup(SettlingJob):
+    """One alert per principal and error code, and then silence for the quiet time."""
+
+    table = "auth_messages"
+    columns = ("message_id", "ts", "received_at", "principal", "error_code")
+    pending_schema = "message_id bigint, principal string, code string, ts timestamp_ntz"
+    answer_schema = (
+        "message_id bigint, principal string, code string, raised_at timestamp_ntz,"
+        " suppressed bigint"
+    )
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        failures = stream.filter(is_timely() & is_failure() & present("principal"))
+        return first_copies(failures, "message_id").withColumn("code", clean_code())
+
+    def answers(self, rows: DataFrame, earlier: DataFrame) -> DataFrame:
+        alerts = throttle(rows, ["principal", "code"], "ts", "message_id", QUIET_TIME)
+        return alerts.withColumnRenamed("ts", "raised_at")
+
+    def is_settled(self, horizon: Column) -> Column:
+        return F.col("raised_at") + F.lit(QUIET_TIME) <= horizon
+
+    def still_needed(self, rows: DataFrame, just_settled: DataFrame, horizon: Column) -> DataFrame:
+        quiet_until = (F.max("raised_at") + F.lit(QUIET_TIME)).alias("quiet_until")
+        accounted = just_settled.groupBy("principal", "code").agg(quiet_until)
+        compared = attach(rows, accounted, ["principal", "code"])
+        return compared.filter(~holds(F.col("ts") < F.col("quiet_until")))
+
+
+def stream_alert_dedup(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
+    """Turn each burst of equal failures in the live trail into one alert."""
+    return AlertDedup(spark, out_dir).run(data_dir, inbox)

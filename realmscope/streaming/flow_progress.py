@@ -1,0 +1,84 @@
+"""Following live authentication attempts to their end."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from realmscope.functions.columns import present
+from realmscope.functions.protocol import STEPS, is_failure, of_type
+from realmscope.functions.times import DAY, MINUTE
+from realmscope.operators.sequences import step_times
+from realmscope.plans.flows.progress import STEP_COLUMNS
+from realmscope.streaming.arrivals import is_timely
+from realmscope.streaming.settling import SettlingJob
+
+FLOW_TIME_LIMIT = MINUTE
+
+
+class FlowProgress(SettlingJob):
+    """Closes each authentication attempt as complete or expired.
+
+    A flow id that shows up again must not be closed twice. New flows are checked against the ids
+    settled within ``remember``, which bounds what a batch reads. Should an id return even later,
+    the result still gives only its first attempt.
+    """
+
+    table = "auth_messages"
+    columns = ("message_id", "ts", "received_at", "flow_id", "msg_type", "error_code")
+    pending_schema = "flow_id bigint, msg_type string, ts timestamp_ntz"
+    answer_schema = (
+        "flow_id bigint, started_at timestamp_ntz, steps_reached int, last_step_at timestamp_ntz,"
+        " outcome string"
+    )
+
+    def __init__(
+        self, spark: SparkSession, out_dir: str | None = None, remember: timedelta = 30 * DAY
+    ):
+        super().__init__(spark, out_dir)
+        self.remember = remember
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.filter(is_timely() & present("flow_id") & of_type(*STEPS) & ~is_failure())
+
+    def answers(self, rows: DataFrame, earlier: DataFrame) -> DataFrame:
+        started = F.col("as_req_at")
+        deadline = started + F.lit(FLOW_TIME_LIMIT)
+        in_time = [F.when(F.col(step) <= deadline, F.col(step)) for step in STEP_COLUMNS]
+        reached = sum(step.isNotNull().cast("int") for step in in_time)
+        flows = (
+            step_times(rows, "flow_id", "ts", "msg_type", STEP_COLUMNS)
+            .filter(started.isNotNull())
+            .select(
+                "flow_id",
+                started.alias("started_at"),
+                reached.alias("steps_reached"),
+                F.greatest(*in_time).alias("last_step_at"),
+                F.when(reached == len(STEPS), "complete").otherwise("expired").alias("outcome"),
+            )
+        )
+        since = flows.agg(F.min("started_at") - F.lit(self.remember)).scalar()
+        remembered = earlier.filter(F.col("started_at") >= since).select("flow_id")
+        closed_before = remembered.join(flows, "flow_id", "left_semi")
+        return flows.join(closed_before, "flow_id", "left_anti")
+
+    def is_settled(self, horizon: Column) -> Column:
+        return F.col("started_at") + F.lit(FLOW_TIME_LIMIT) < horizon
+
+    def still_needed(self, rows: DataFrame, just_settled: DataFrame, horizon: Column) -> DataFrame:
+        return rows.filter(F.col("ts") + F.lit(FLOW_TIME_LIMIT) >= horizon)
+
+    def result(self) -> DataFrame:
+        """One row per flow; those still open count as expired where they stand."""
+        attempts = super().result()
+        first = F.min_by(F.struct(*attempts.columns), "started_at")
+        return attempts.groupBy("flow_id").agg(first.alias("first")).select("first.*")
+
+
+def stream_flow_progress(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
+    """Follow live attempts through the six messages and close each as complete or expired."""
+    return FlowProgress(spark, out_dir).run(data_dir, inbox)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from realmscope.functions.times import TICK, moment
-from realmscope.session import is_local, overridden
+from realmscope.session import SHUFFLE_PARTITIONS, is_local, overridden, shuffle_partitions
 from realmscope.sources.folders import children, output_folder, scratch_folder, scratch_scope
 from realmscope.sources.schemas import schema_of
 from realmscope.sources.tables import read_table
@@ -70,9 +70,9 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         settings = dict(_QUERY_SETTINGS)
         if is_local(self.spark):
-            # Every state partition costs files in every batch, and one machine gains nothing.
+            # Every state partition costs files in every batch, so have no more than cores.
             cores = self.spark.sparkContext.defaultParallelism
-            settings["spark.sql.shuffle.partitions"] = str(cores)
+            settings[SHUFFLE_PARTITIONS] = str(min(cores, shuffle_partitions(self.spark)))
         with overridden(self.spark, settings):
             return self.writer(stream).trigger(**trigger).start(checkpointLocation=self.checkpoint)
 

@@ -7,26 +7,15 @@ the last hour's rows in a table instead, and run a batch operator over those and
 from __future__ import annotations
 
 from abc import abstractmethod
-from datetime import timedelta
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from realmscope.functions.columns import holds, present
-from realmscope.functions.protocol import STEPS, clean_code, is_failure, of_type
-from realmscope.functions.times import MINUTE, moment
-from realmscope.operators.joins import attach
-from realmscope.operators.sequences import step_times
-from realmscope.operators.throttle import throttle
-from realmscope.plans.flows.progress import STEP_COLUMNS
+from realmscope.functions.times import moment
 from realmscope.sources.versioned import BatchLog
-from realmscope.streaming.arrivals import first_copies, is_timely, settled_before
+from realmscope.streaming.arrivals import settled_before
 from realmscope.streaming.jobs import Batch, BatchwiseJob
 
-QUIET_TIME = timedelta(minutes=10)
-FLOW_TIME_LIMIT = MINUTE
-
 
 class SettlingJob(BatchwiseJob):
     """Appends each answer to ``settled`` once, and carries the rows still needed in ``pending``."""
@@ -65,91 +54,3 @@ class SettlingJob(BatchwiseJob):
         last = self.pending.last()
         settled = self.settled.read(self.settled.finished(before=last + 1))
         return settled.unionByName(self.answers(self.pending.read([last]), settled))
-
-
-class AlertDedup(SettlingJob):
-    """One alert per principal and error code, and then silence for the quiet time."""
-
-    table = "auth_messages"
-    columns = ("message_id", "ts", "received_at", "principal", "error_code")
-    pending_schema = "message_id bigint, principal string, code string, ts timestamp_ntz"
-    answer_schema = (
-        "message_id bigint, principal string, code string, raised_at timestamp_ntz,"
-        " suppressed bigint"
-    )
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        failures = stream.filter(is_timely() & is_failure() & present("principal"))
-        return first_copies(failures, "message_id").withColumn("code", clean_code())
-
-    def answers(self, rows: DataFrame, earlier: DataFrame) -> DataFrame:
-        alerts = throttle(rows, ["principal", "code"], "ts", "message_id", QUIET_TIME)
-        return alerts.withColumnRenamed("ts", "raised_at")
-
-    def is_settled(self, horizon: Column) -> Column:
-        return F.col("raised_at") + F.lit(QUIET_TIME) <= horizon
-
-    def still_needed(self, rows: DataFrame, just_settled: DataFrame, horizon: Column) -> DataFrame:
-        quiet_until = (F.max("raised_at") + F.lit(QUIET_TIME)).alias("quiet_until")
-        accounted = just_settled.groupBy("principal", "code").agg(quiet_until)
-        compared = attach(rows, accounted, ["principal", "code"])
-        return compared.filter(~holds(F.col("ts") < F.col("quiet_until")))
-
-
-def stream_alert_dedup(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None
-) -> DataFrame:
-    """Turn each burst of equal failures in the live trail into one alert."""
-    return AlertDedup(spark, out_dir).run(data_dir, inbox)
-
-
-class FlowProgress(SettlingJob):
-    """Closes each authentication attempt as complete or expired.
-
-    A flow id that shows up again must not be closed twice, so new flows are checked against the
-    one column of ids in ``settled``. Its retention is therefore how long ids are remembered.
-    """
-
-    table = "auth_messages"
-    columns = ("message_id", "ts", "received_at", "flow_id", "msg_type", "error_code")
-    pending_schema = "flow_id bigint, msg_type string, ts timestamp_ntz"
-    answer_schema = (
-        "flow_id bigint, started_at timestamp_ntz, steps_reached int, last_step_at timestamp_ntz,"
-        " outcome string"
-    )
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.filter(is_timely() & present("flow_id") & of_type(*STEPS) & ~is_failure())
-
-    def answers(self, rows: DataFrame, earlier: DataFrame) -> DataFrame:
-        started = F.col("as_req_at")
-        deadline = started + F.lit(FLOW_TIME_LIMIT)
-        in_time = [F.when(F.col(step) <= deadline, F.col(step)) for step in STEP_COLUMNS]
-        reached = sum(step.isNotNull().cast("int") for step in in_time)
-        flows = (
-            step_times(rows, "flow_id", "ts", "msg_type", STEP_COLUMNS)
-            .filter(started.isNotNull())
-            .select(
-                "flow_id",
-                started.alias("started_at"),
-                reached.alias("steps_reached"),
-                F.greatest(*in_time).alias("last_step_at"),
-                F.when(reached == len(STEPS), "complete").otherwise("expired").alias("outcome"),
-            )
-        )
-        # The long history is only scanned for the batch's ids; what gets joined is the few hits.
-        closed_before = earlier.select("flow_id").join(flows, "flow_id", "left_semi")
-        return flows.join(closed_before, "flow_id", "left_anti")
-
-    def is_settled(self, horizon: Column) -> Column:
-        return F.col("started_at") + F.lit(FLOW_TIME_LIMIT) < horizon
-
-    def still_needed(self, rows: DataFrame, just_settled: DataFrame, horizon: Column) -> DataFrame:
-        return rows.filter(F.col("ts") + F.lit(FLOW_TIME_LIMIT) >= horizon)
-
-
-def stream_flow_progress(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None
-) -> DataFrame:
-    """Follow live attempts through the six messages and close each as complete or expired."""
-    return FlowProgress(spark, out_dir).run(data_dir, inbox)

@@ -16,7 +16,12 @@ from tests.building import write_tables
 @pytest.fixture(scope="session")
 def spark():
     """A local session in a zone whose clocks change during the data; no result may notice."""
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/Denver"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "America/Denver",
+        # Thousands of tiny plans never run long enough to repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
     session = build_session("realmscope-tests", min(8, os.cpu_count()), settings)
     session.sparkContext.setLogLevel("OFF")
     yield session

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,15 +12,16 @@ from pyspark.errors import StreamingQueryException
 from realmscope.catalog import entry_points, sql_for
 from realmscope.session import CLUSTER_SETTINGS
 from realmscope.sources.tables import read_tables
+from realmscope.streaming.alert_dedup import AlertDedup
 from realmscope.streaming.case_library import CaseLibraryPublisher
 from realmscope.streaming.failure_rates import FailureRates, RefusalAlerting
+from realmscope.streaming.flow_progress import FlowProgress
 from realmscope.streaming.heartbeats import OverdueHeartbeats
 from realmscope.streaming.jobs import BatchwiseJob, StreamJob
 from realmscope.streaming.key_state import KeyStateReplay
 from realmscope.streaming.log_classes import LogClassifier
 from realmscope.streaming.login_spans import LoginSpans
 from realmscope.streaming.request_pairs import RequestPairs
-from realmscope.streaming.settling import AlertDedup, FlowProgress
 from realmscope.streaming.trail_load import TrailLoad
 from tests.building import at, table_of, write_file
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -205,3 +207,15 @@ def test_a_backfill_goes_on_with_a_grown_archive_and_then_with_live_files(spark,
         FailureRates(spark, out_dir).backfill(table_of(spark, "auth_messages", replies[:known]))
         assert FailureRates(spark, out_dir).result().first().replies == known
     assert deliver(FailureRates(spark, out_dir), replies)[0].replies == 5
+
+
+@pytest.mark.parametrize(("remembered_days", "closed"), [(30, 1), (1, 2)])
+def test_a_flow_id_that_returns_keeps_its_first_attempt(
+    spark, out_dir, deliver, remembered_days, closed
+):
+    job = FlowProgress(spark, out_dir, remember=timedelta(days=remembered_days))
+    for day in (0, 5):
+        request = {"flow_id": 1, "msg_type": "AS_REQ", "ts": at(days=day)}
+        result = deliver(job, [request, {"flow_id": 2, "ts": at(days=day, hours=2)}])
+    assert_same_rows(result, [(1, at(), 1, at(), "expired")])
+    assert job.settled.read().count() == closed
