@@ -1,24 +1,41 @@
-"""Running a report or job from the command line."""
-
-from __future__ import annotations
+"""Run a report or job from the command line."""
 
 import argparse
+import importlib
 import inspect
 import logging
+import pkgutil
 import re
 import typing
-from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from collections.abc import Callable, Sequence
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
-
-from realmscope.catalog import EntryPoint, entry_points
-from realmscope.errors import InputError
-from realmscope.session import build_session
-from realmscope.sources.sinks import publish
+from pyspark.sql import DataFrame, SparkSession
+
+from realmscope import plans, streaming
+from realmscope.sources.storage import job_folder
+
+SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Split a hot key's join even where that costs a further shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job that never ends would otherwise fill the checkpoint directory.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # An hour of a large trail does not fit the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Results include what is still open, so eviction can wait for the next batch with data.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # Iterations and micro-batches run the same generated code again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a call site for every column makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
-_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
+UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 
 def duration(text: str) -> timedelta:
@@ -26,53 +43,69 @@ def duration(text: str) -> timedelta:
     match = re.fullmatch(r"(\d+)([smhd])", text)
     if not match:
         raise ValueError(text)
-    return timedelta(**{_UNITS[match[2]]: int(match[1])})
+    return timedelta(**{UNITS[match[2]]: int(match[1])})
+
+
+def moment(text: str) -> datetime:
+    """Read an ISO time as the tables hold them: in UTC, without a zone."""
+    value = datetime.fromisoformat(text)
+    return value.astimezone(timezone.utc).replace(tzinfo=None) if value.tzinfo else value
 
 
 # How an option of each type is read, and how the help shows its format.
-_FORMATS = {
-    datetime: {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DDTHH:MM"},
+OPTION_FORMATS = {
+    datetime: {"type": moment, "metavar": "YYYY-MM-DDTHH:MM"},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     timedelta: {"type": duration, "metavar": "N{s,m,h,d}"},
     int: {"type": int, "metavar": "N"},
+    float: {"type": float, "metavar": "X"},
+    bool: {"action": argparse.BooleanOptionalAction},
     str: {"type": str},
 }
 
 
-def _options(entry_point: EntryPoint) -> dict[str, inspect.Parameter]:
-    return dict(list(inspect.signature(entry_point, eval_str=True).parameters.items())[2:])
-
-
-def _format(option: inspect.Parameter) -> dict[str, object]:
-    optional_of = typing.get_args(option.annotation)
-    return _FORMATS[optional_of[0] if optional_of else option.annotation]
+def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every function of ``(spark, data_dir)`` among the batch and the streaming jobs, by name."""
+    jobs = {}
+    for package in (plans, streaming):
+        for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            module = importlib.import_module(listed.name)
+            for name, function in inspect.getmembers(module, inspect.isfunction):
+                if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+                    jobs[name] = function
+    return jobs
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per entry point, with an option for each of its parameters."""
+    """One subcommand per job, with an option for each of its parameters."""
     parser = argparse.ArgumentParser(prog="realmscope", description=__doc__)
     commands = parser.add_subparsers(dest="name", metavar="NAME", required=True)
-    for name, entry_point in sorted(entry_points().items()):
-        text, options = inspect.getdoc(entry_point), _options(entry_point)
+    for name, job in sorted(find_jobs().items()):
+        text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
-        command.set_defaults(entry_point=entry_point)
+        command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder that holds the input tables")
         command.add_argument("--out-dir", help="keep the outputs here instead of printing a sample")
         command.add_argument("--local-cores", type=int, help="run on this machine")
-        for option in options.values():
+        for option in list(inspect.signature(job).parameters.values())[2:]:
             if option.name != "out_dir":
-                flag = f"--{option.name.replace('_', '-')}"
-                hint = None if option.default is None else "default: %(default)s"
-                command.add_argument(flag, default=option.default, help=hint, **_format(option))
+                kind, *_ = typing.get_args(option.annotation) or [option.annotation]
+                command.add_argument(
+                    f"--{option.name.replace('_', '-')}",
+                    default=option.default,
+                    help=None if option.default is None else "default: %(default)s",
+                    **OPTION_FORMATS[kind],
+                )
     return parser
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Run the chosen entry point, then store its result as ``result`` or show the first rows."""
-    options = {name: getattr(arguments, name) for name in _options(arguments.entry_point)}
-    result = arguments.entry_point(spark, arguments.data_dir, **options)
+    """Run the chosen job, then store what it returns as ``result`` or show the first rows."""
+    names = list(inspect.signature(arguments.job).parameters)[1:]
+    result = arguments.job(spark, **{name: getattr(arguments, name) for name in names})
     if arguments.out_dir:
-        publish(result, arguments.out_dir, "result")
+        out_dir = job_folder(spark, arguments.name, arguments.out_dir)
+        result.write.mode("overwrite").parquet(f"{out_dir}/result")
     else:
         result.show(truncate=60)
 
@@ -82,14 +115,22 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("realmscope").setLevel(logging.INFO)
-    spark = build_session(f"realmscope {arguments.name}", arguments.local_cores)
-    try:
-        run(spark, arguments)
-    except InputError as error:
-        raise SystemExit(f"realmscope: {error}") from error
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        raise SystemExit(f"realmscope: {error.getMessageParameters()['path']} not found") from error
-    finally:
-        spark.stop()
+
+    builder = SparkSession.builder.appName(f"realmscope {arguments.name}").config(map=SETTINGS)
+    if arguments.local_cores:
+        builder = (
+            builder.master(f"local[{arguments.local_cores}]")
+            .config("spark.sql.shuffle.partitions", arguments.local_cores)
+            .config("spark.driver.memory", "8g")
+            .config("spark.ui.enabled", False)
+        )
+    with builder.getOrCreate() as spark:
+        try:
+            run(spark, arguments)
+        except ValueError as error:
+            raise SystemExit(f"realmscope: {error}") from error
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            path = error.getMessageParameters()["path"]
+            raise SystemExit(f"realmscope: {path} not found") from error

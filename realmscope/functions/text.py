@@ -1,33 +1,64 @@
-"""Tokens, shingles and normal forms of text in Latin and Chinese script."""
+"""Reading log text: the line layouts, their times, and masking what must not be passed on."""
 
-from __future__ import annotations
+from datetime import timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from realmscope.functions.columns import ColumnOrName
-from realmscope.functions.names import ascii_lower
+PROBLEM_LEVELS = ["WARN", "ERROR", "FATAL"]
+ERROR_LEVELS = ["ERROR", "FATAL"]
 
-# Chinese is written without spaces, so each ideograph is a token of its own.
-_TOKEN = r"[a-z0-9]+|[\u4E00-\u9FFF]"
+# A line of a Java service. Groups: 1 time, 2 level, 3 thread, 4 logger, 5 message.
+SERVICE_LINE = (
+    r"(?s)\A(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3}) ([A-Z]+) \[([^\]]*)\] (\S+): (.*)\z"
+)
+# A line of the KDC. Groups: 1 time, 2 request, 3 client address, 4 outcome, 5 client, 6 service.
+KDC_LINE = (
+    r"\A(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)Z kdc\[\d+\]: (AS_REQ|TGS_REQ) (\d+\.\d+\.\d+\.\d+)"
+    r" (\S+) (\S+) for (\S+)\z"
+)
+# A line of a web console. Groups: 1 client address, 2 user, 3 time, 4 page, 5 status.
+WEB_LINE = (
+    r"\A(\d+\.\d+\.\d+\.\d+) - (\S+) \[(\d\d/[A-Z][a-z]{2}/\d{4}:\d\d:\d\d:\d\d [+-]\d{4})\]"
+    r' "[A-Z]+ (\S+) [^"]*" (\d{3}) \S+\z'
+)
+# The two kinds of line in a stack trace. The group is the exception's class.
+FRAME_LINE = r"\A\tat "
+EXCEPTION_LINE = r"(?s)\A(?:Caused by: )?([\w.$]+(?:Exception|Error))(?:: .*)?\z"
 
+ERROR_CODE = r"KRB-[0-9]+"
 
-def tokens(text: ColumnOrName) -> Column:
-    """The lower-cased ASCII words and single ideographs of a text, in order."""
-    return F.regexp_extract_all(ascii_lower(text), F.lit(_TOKEN), 0)
+SECRET = r"(?i)(password|secret|token) *[=:] *[!-~]+"
+# An address is tried only where a word begins or the previous match ends, and nothing is given
+# back once consumed. That keeps the scan linear on very long lines.
+EMAIL = r"(?:(?<![A-Za-z0-9._-])|\G)[A-Za-z0-9._-]++@[a-z0-9-]++(?:\.[a-z0-9-]++)++"
 
+MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
-def shingles(token_column: str, size: int) -> Column:
-    """The sorted, distinct 64-bit hashes of every ``size`` consecutive tokens.
 
-    The tokens are passed by column name because an expression would be evaluated again for
-    every position. Too short a text gives null.
-    """
-    starts = F.sequence(F.lit(1), F.size(token_column) - size + 1)
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(token_column, start, size)))
-    return F.when(F.size(token_column) >= size, F.sort_array(F.array_distinct(hashes)))
+def iso_time(stamp: Column) -> Column:
+    """The time of a service or KDC line; null if the calendar has no such moment."""
+    parsed = F.replace(stamp, F.lit(","), F.lit(".")).try_cast("timestamp_ntz")
+    return F.when(~stamp.startswith("0000"), parsed)
+
+
+def web_time(stamp: Column) -> Column:
+    """A time like ``01/Mar/2026:15:29:07 +0800`` in UTC; null if there is no such moment."""
+    day, year, clock = stamp.substr(1, 2), stamp.substr(8, 4), stamp.substr(13, 8)
+    month = F.array_position(F.lit(MONTHS), stamp.substr(4, 3)).cast("string")
+    local = iso_time(F.concat(year, F.lit("-"), month, F.lit("-"), day, F.lit(" "), clock))
 
+    sign = F.when(stamp.substr(22, 1) == "-", -1).otherwise(1)
+    hours, minutes = stamp.substr(23, 2).try_cast("int"), stamp.substr(25, 2).try_cast("int")
+    offset = F.when((hours < 24) & (minutes < 60), sign * (hours * 60 + minutes))
+    return local - F.lit(timedelta(minutes=1)) * offset
 
-def squeezed(text: ColumnOrName) -> Column:
-    """The text with ASCII case and the amount of white space evened out."""
-    return F.trim(F.regexp_replace(ascii_lower(text), r"[ \t\r\n]+", " "))
+
+def mask_secrets(text: Column) -> Column:
+    """The text with credentials replaced by ``[SECRET]`` and then addresses by ``[EMAIL]``.
+
+    Every job that publishes free text applies this one policy. Principals stay readable, because
+    their realms are written in upper case.
+    """
+    without_credentials = F.regexp_replace(text, SECRET, "[SECRET]")
+    return F.regexp_replace(without_credentials, EMAIL, "[EMAIL]")

@@ -1 +1 @@
-"""DataFrame operators that know nothing of Kerberos and stay parallel when one key dominates."""
+"""Distributed algorithms that Spark lacks and that several jobs need."""

@@ -1,92 +1,85 @@
 """Exact quantiles for groups of any size.
 
 Spark's ``percentile`` holds all distinct values of a group in one task's memory. It is used for
-the groups measured to be small; larger ones are ranked in slices of their value range.
+the groups measured to be small. A larger group is counted in bins of its value range, and only
+the few bins that hold a wanted rank are sorted.
 """
 
-from __future__ import annotations
-
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from realmscope.functions.columns import named, present
-from realmscope.operators.joins import attach, split_crowded
-from realmscope.operators.ordered import Ordering, Total, running
-from realmscope.sources.sinks import materialize
+from realmscope.sources.storage import ensure_checkpoint_dir
 
 MAX_GROUP_ROWS = 100_000
 
-# Slices of a logarithmic scale, each about 0.1 percent wide, suit any unit and any spread.
-_SLICES_PER_E_FOLD = 1024
-
-
-def _by_ranking(
-    rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float]
-) -> DataFrame:
-    number = F.col(value).cast("double")
-    histogram = materialize(rows.filter(present(value)).groupBy(*keys, value).count())
-    slice_by = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _SLICES_PER_E_FOLD)
-    ranked = attach(
-        running(histogram, Ordering(keys, [value], slice_by), _through=Total("count")),
-        histogram.groupBy(*keys).agg(F.sum("count").alias("_size")),
-        keys,
-    )
-
-    def quantile(level: float) -> Column:
-        position = level * (F.col("_size") - 1)
-        low = F.min(F.when(F.col("_through") > F.floor(position), number))
-        high = F.min(F.when(F.col("_through") > F.ceil(position), number))
-        weight = F.first(position - F.floor(position))
-        return F.when(low == high, low).otherwise((1 - weight) * low + weight * high)
-
-    return ranked.groupBy(*keys).agg(*(quantile(q).alias(name) for name, q in levels.items()))
+# Bins of a logarithmic scale, each about 0.1 percent wide, suit any unit and any spread.
+BINS_PER_E_FOLD = 1024
 
 
 def exact_quantiles(
-    rows: DataFrame,
-    keys: Sequence[str],
+    histogram: DataFrame,
+    keys: list[str],
     value: str,
-    levels: Mapping[str, float],
-    also: Mapping[str, Column],
-    sized_by: DataFrame | None = None,
+    levels: dict[str, float],
     max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
-    """Per non-null key, linearly interpolated quantiles of ``value`` and the aggregates ``also``.
+    """Per non-null key with a value, one column of linearly interpolated quantiles per level.
 
-    Null values are skipped. See :func:`split_crowded` for ``sized_by``.
+    ``histogram`` holds the ``count`` of each key and ``value``. It is read more than once, so it
+    should be checkpointed.
     """
-    ordinary, crowded = split_crowded(rows, keys, max_group_rows, sized_by)
-    found = F.percentile(value, list(levels.values()))
-    result = ordinary.groupBy(*keys).agg(
-        *named(also), *(found[i].alias(name) for i, name in enumerate(levels))
+    ensure_checkpoint_dir(histogram.sparkSession)
+    histogram = histogram.where(F.col(value).isNotNull())
+    crowded = (
+        histogram.groupBy(*keys)
+        .agg(F.count("*").alias("values"))
+        .where(F.col("values") > max_group_rows)
+        .checkpoint()
     )
-    if crowded is None:
-        return result
-    others = crowded.groupBy(*keys).agg(*named(also))
-    return result.unionByName(attach(others, _by_ranking(crowded, keys, value, levels), keys))
+    percentiles = F.percentile(value, list(levels.values()), F.col("count"))
+    built_in = [percentiles[place].alias(name) for place, name in enumerate(levels)]
+    if crowded.isEmpty():
+        return histogram.groupBy(*keys).agg(*built_in)
 
+    small = histogram.join(crowded, keys, "left_anti").groupBy(*keys).agg(*built_in)
+    large = quantiles_by_rank(histogram.join(crowded, keys, "left_semi"), keys, value, levels)
+    return small.unionByName(large)
 
-def with_median_and_mad(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    sized_by: DataFrame | None = None,
-    max_group_rows: int = MAX_GROUP_ROWS,
+
+def quantiles_by_rank(
+    histogram: DataFrame, keys: list[str], value: str, levels: dict[str, float]
 ) -> DataFrame:
-    """Add the ``size``, ``median`` and median absolute deviation ``mad`` of each row's group."""
-    ordinary, crowded = split_crowded(rows, keys, max_group_rows, sized_by)
+    """Like :func:`exact_quantiles`, for groups that are already known to be large."""
+    number = F.col(value).cast("double")
+    scale = F.signum(number) * F.log1p(F.abs(number))
+    binned = histogram.withColumn("bin", F.floor(scale * BINS_PER_E_FOLD))
+
     group = Window.partitionBy(*keys)
-    distance = F.abs(F.col(value) - F.col("median"))
-    result = ordinary.withColumns(
-        {"size": F.count(value).over(group), "median": F.percentile(value, 0.5).over(group)}
-    ).withColumn("mad", F.percentile(distance, 0.5).over(group))
-    if crowded is None:
-        return result
+    below, in_bin = F.col("below"), F.col("in_bin")
+    positions = {name: level * (F.col("size") - 1) for name, level in levels.items()}
+    holds_a_rank = F.exists(
+        F.array(*positions.values()),
+        lambda position: (F.ceil(position) >= below) & (F.floor(position) < below + in_bin),
+    )
+    wanted_bins = (
+        binned.groupBy(*keys, "bin")
+        .agg(F.sum("count").alias("in_bin"))
+        .withColumn("below", F.sum(in_bin).over(group.orderBy("bin")) - in_bin)
+        .withColumn("size", F.sum(in_bin).over(group))
+        .where(holds_a_rank)
+    )
 
-    sizes = crowded.groupBy(*keys).agg(F.count(value).alias("size"))
-    centres = materialize(attach(sizes, _by_ranking(crowded, keys, value, {"median": 0.5}), keys))
-    centred = attach(crowded, centres, keys)
-    spreads = _by_ranking(centred.withColumn("_off", distance), keys, "_off", {"mad": 0.5})
-    return result.unionByName(attach(centred, spreads, keys))
+    quantiles = []
+    for name, position in positions.items():
+        low = F.min(F.when(F.col("through") > F.floor(position), number))
+        high = F.min(F.when(F.col("through") > F.ceil(position), number))
+        weight = F.first(position - F.floor(position))
+        between = (1 - weight) * low + weight * high
+        quantiles.append(F.when(low == high, low).otherwise(between).alias(name))
+    ascending = Window.partitionBy(*keys, "bin").orderBy(value)
+    return (
+        binned.join(wanted_bins, [*keys, "bin"])
+        .withColumn("through", below + F.sum("count").over(ascending))
+        .groupBy(*keys)
+        .agg(*quantiles)
+    )

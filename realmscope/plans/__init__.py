@@ -1,7 +1,6 @@
-"""The batch reports and jobs, grouped by subject.
+"""The batch reports and jobs, one module per subject.
 
-Each one comes in two forms: a function from DataFrames to a DataFrame, and an entry point that
-takes ``(spark, data_dir)``, reads its tables from that folder and, if it is a job, stores its
-outputs under ``out_dir``. A ``.sql`` file beside the code states the same result plainly for
-DuckDB; the tests hold the two against each other.
+Each is a function of ``(spark, data_dir)`` that reads ``<table>.parquet`` from that folder and
+returns a DataFrame. Those that also store tables take an ``out_dir``. The ``sql`` folder states
+the same results plainly for DuckDB, and the tests hold the two against each other.
 """

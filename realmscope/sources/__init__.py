@@ -1 +1 @@
-"""Reading the input tables and storing results."""
+"""The input tables' schemas, and the folders in which jobs keep their own tables."""

@@ -1,157 +1,114 @@
-"""The declared columns of the input tables. All times are UTC without a zone."""
-
-from __future__ import annotations
-
-from collections.abc import Sequence
-
-TABLES: dict[str, dict[str, str]] = {
-    # The authentication trail: one row per protocol message.
-    "auth_messages": {
-        "message_id": "bigint",
-        "ts": "timestamp_ntz",
-        "received_at": "timestamp_ntz",
-        "flow_id": "bigint",
-        "msg_type": "string",
-        "server": "string",
-        "principal": "string",
-        "service": "string",
-        "host_id": "bigint",
-        "client_ts": "timestamp_ntz",
-        "kvno": "int",
-        "enctype": "string",
-        "error_code": "string",
-        "ticket": "struct<expires_at:timestamp_ntz,renew_till:timestamp_ntz,flags:array<string>>",
-    },
-    # Collected log files: one row per physical line.
-    "raw_logs": {
-        "line_id": "bigint",
-        "host_id": "bigint",
-        "component": "string",
-        "file_path": "string",
-        "line_no": "bigint",
-        "received_at": "timestamp_ntz",
-        "line_text": "string",
-    },
-    # Monitored processes: one row per reading.
-    "metric_samples": {
-        "host_id": "bigint",
-        "component": "string",
-        "ts": "timestamp_ntz",
-        "received_at": "timestamp_ntz",
-        "metric": "string",
-        "reading": "double",
-    },
-    # The inventory: one row per host.
-    "host_facts": {
-        "host_id": "bigint",
-        "hostname": "string",
-        "ip": "string",
-        "reverse_name": "string",
-        "realm": "string",
-        "service_roles": "array<string>",
-        "clock_offset_ms": "bigint",
-        "rdns": "boolean",
-        "java_version": "string",
-        "jce_policy": "boolean",
-    },
-    # The KDC databases: one row per principal and KDC.
-    "principal_dump": {
-        "principal": "string",
-        "kdc": "string",
-        "kvno": "int",
-        "enctypes": "array<string>",
-        "tenant": "string",
-        "proxy_for": "string",
-        "max_life_hours": "int",
-        "disabled": "boolean",
-        "modified_at": "timestamp_ntz",
-    },
-    # The administration log: one row per command.
-    "kadmin_log": {
-        "change_id": "bigint",
-        "ts": "timestamp_ntz",
-        "received_at": "timestamp_ntz",
-        "principal": "string",
-        "command": "string",
-        "succeeded": "boolean",
-        "issued_by": "string",
-    },
-    # Listings of keytab files: one row per key entry and scan.
-    "keytab_scans": {
-        "host_id": "bigint",
-        "scanned_at": "timestamp_ntz",
-        "file_path": "string",
-        "file_mode": "string",
-        "principal": "string",
-        "kvno": "int",
-        "enctype": "string",
-    },
-    # Queries and applications: one row per run.
-    "job_runs": {
-        "run_id": "bigint",
-        "run_tag": "string",
-        "engine": "string",
-        "principal": "string",
-        "proxy_user": "string",
-        "host_id": "bigint",
-        "submitted_at": "timestamp_ntz",
-        "finished_at": "timestamp_ntz",
-        "run_state": "string",
-        "has_keytab": "boolean",
-        "input_bytes": "bigint",
-        "cpu_ms": "bigint",
-        "sql_text": "string",
-        "input_snapshot": "string",
-        "result_rows": "bigint",
-    },
-    # Table locks: one row per request.
-    "lock_requests": {
-        "lock_id": "bigint",
-        "run_id": "bigint",
-        "resource": "string",
-        "lock_mode": "string",
-        "requested_at": "timestamp_ntz",
-        "acquired_at": "timestamp_ntz",
-        "released_at": "timestamp_ntz",
-    },
-    # The case library's history: one row per saved revision.
-    "case_revisions": {
-        "revision_id": "bigint",
-        "case_path": "string",
-        "changed_at": "timestamp_ntz",
-        "received_at": "timestamp_ntz",
-        "component": "string",
-        "doc_kind": "string",
-        "problem_class": "string",
-        "review_score": "int",
-        "deleted": "boolean",
-        "body": "string",
-    },
-    # One row per error code.
-    "error_dictionary": {
-        "code": "string",
-        "subtree": "string",
-        "cause": "string",
-        "fix": "string",
-        "severity": "string",
-    },
-    # Log patterns and the symptom matrix: one row per rule.
-    "triage_rules": {
-        "rule_id": "bigint",
-        "rule_kind": "string",
-        "priority": "int",
-        "problem_class": "string",
-        "regex": "string",
-        "server": "string",
-        "msg_type": "string",
-        "error_code": "string",
-        "root_cause": "string",
-        "remedy": "string",
-    },
+"""The declared columns of the input tables. All times are UTC without a zone.
+
+Collectors deliver some rows twice, so rows with the same id are copies of each other.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+# The authentication trail: one row per protocol message.
+AUTH_MESSAGES = """
+    message_id bigint, ts timestamp_ntz, received_at timestamp_ntz, flow_id bigint,
+    msg_type string, server string, principal string, service string, host_id bigint,
+    client_ts timestamp_ntz, kvno int, enctype string, error_code string,
+    ticket struct<expires_at: timestamp_ntz, renew_till: timestamp_ntz, flags: array<string>>
+"""
+
+# Collected log files: one row per physical line.
+RAW_LOGS = """
+    line_id bigint, host_id bigint, component string, file_path string, line_no bigint,
+    received_at timestamp_ntz, line_text string
+"""
+
+# Monitored processes: one row per reading.
+METRIC_SAMPLES = """
+    host_id bigint, component string, ts timestamp_ntz, received_at timestamp_ntz, metric string,
+    reading double
+"""
+
+# The inventory: one row per host.
+HOST_FACTS = """
+    host_id bigint, hostname string, ip string, reverse_name string, realm string,
+    service_roles array<string>, clock_offset_ms bigint, rdns boolean, java_version string,
+    jce_policy boolean
+"""
+
+# The KDC databases: one row per principal and KDC.
+PRINCIPAL_DUMP = """
+    principal string, kdc string, kvno int, enctypes array<string>, tenant string,
+    proxy_for string, max_life_hours int, disabled boolean, modified_at timestamp_ntz
+"""
+
+# The administration log: one row per command.
+KADMIN_LOG = """
+    change_id bigint, ts timestamp_ntz, received_at timestamp_ntz, principal string,
+    command string, succeeded boolean, issued_by string
+"""
+
+# Listings of keytab files: one row per key entry and scan.
+KEYTAB_SCANS = """
+    host_id bigint, scanned_at timestamp_ntz, file_path string, file_mode string,
+    principal string, kvno int, enctype string
+"""
+
+# Queries and applications: one row per run.
+JOB_RUNS = """
+    run_id bigint, run_tag string, engine string, principal string, proxy_user string,
+    host_id bigint, submitted_at timestamp_ntz, finished_at timestamp_ntz, run_state string,
+    has_keytab boolean, input_bytes bigint, cpu_ms bigint, sql_text string,
+    input_snapshot string, result_rows bigint
+"""
+
+# Table locks: one row per request.
+LOCK_REQUESTS = """
+    lock_id bigint, run_id bigint, resource string, lock_mode string,
+    requested_at timestamp_ntz, acquired_at timestamp_ntz, released_at timestamp_ntz
+"""
+
+# The case library's history: one row per saved revision.
+CASE_REVISIONS = """
+    revision_id bigint, case_path string, changed_at timestamp_ntz, received_at timestamp_ntz,
+    component string, doc_kind string, problem_class string, review_score int, deleted boolean,
+    body string
+"""
+
+# One row per error code.
+ERROR_DICTIONARY = "code string, subtree string, cause string, fix string, severity string"
+
+# Log patterns and the symptom matrix: one row per rule.
+TRIAGE_RULES = """
+    rule_id bigint, rule_kind string, priority int, problem_class string, regex string,
+    server string, msg_type string, error_code string, root_cause string, remedy string
+"""
+
+TABLES = {
+    "auth_messages": AUTH_MESSAGES,
+    "raw_logs": RAW_LOGS,
+    "metric_samples": METRIC_SAMPLES,
+    "host_facts": HOST_FACTS,
+    "principal_dump": PRINCIPAL_DUMP,
+    "kadmin_log": KADMIN_LOG,
+    "keytab_scans": KEYTAB_SCANS,
+    "job_runs": JOB_RUNS,
+    "lock_requests": LOCK_REQUESTS,
+    "case_revisions": CASE_REVISIONS,
+    "error_dictionary": ERROR_DICTIONARY,
+    "triage_rules": TRIAGE_RULES,
 }
 
 
-def schema_of(table: str, columns: Sequence[str] | None = None) -> str:
-    """The DDL of a table, or of some of its columns."""
-    declared = TABLES[table]
-    return ", ".join(f"{name} {declared[name]}" for name in columns or declared)
+def check_columns(rows: DataFrame, table: str) -> None:
+    """Raise ``ValueError`` with every declared column of ``table`` that is missing or mistyped.
+
+    Imposing a schema on Parquet files is no such check: it turns a missing column into nulls.
+    """
+    found = dict(rows.dtypes)
+    problems = []
+    for field in StructType.fromDDL(TABLES[table]):
+        declared = field.dataType.simpleString()
+        if field.name not in found:
+            problems.append(f"{field.name} is missing")
+        elif found[field.name] != declared:
+            problems.append(f"{field.name} is {found[field.name]}, not {declared}")
+    if problems:
+        raise ValueError(f"{table}: {'; '.join(problems)}")

@@ -1 +1,8 @@
-"""Jobs that follow a folder of arriving files with Structured Streaming."""
+"""Structured Streaming jobs over folders of arriving Parquet files.
+
+Every job takes ``(spark, data_dir, out_dir, inbox, every)``. Without an ``inbox`` it backfills
+from its table in ``data_dir``. With one it takes the files that have arrived there since its last
+run and stops or, given ``every`` (such as ``"1 minute"``), keeps following the folder. Its tables
+and its checkpoint lie under ``out_dir``, so a job started on the same folder goes on where the
+last one stopped. It returns the answer over all rows so far, read from what it has stored.
+"""

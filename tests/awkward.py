@@ -5,15 +5,16 @@ limits. Ties, exact boundaries, nulls, repeated rows and hot keys are therefore
 All of it, the credentials and the garbled lines included, is made up for the tests.
 """
 
-from __future__ import annotations
-
 import random
 from datetime import datetime, timedelta
 
-from realmscope.functions.protocol import STEPS
-from realmscope.functions.times import DAY, HOUR, MINUTE, SECOND, TICK
+from realmscope.constants import STEPS, TICK
 
 ZERO = timedelta()
+SECOND = timedelta(seconds=1)
+MINUTE = timedelta(minutes=1)
+HOUR = timedelta(hours=1)
+DAY = timedelta(days=1)
 REPORT_TIME = datetime(2026, 3, 22)
 
 REALMS = ["A.X", "B.X", "C.X", "D.X", "E.X", "a.x"]

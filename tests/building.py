@@ -1,7 +1,5 @@
 """Building small input tables from the few values that a test cares about."""
 
-from __future__ import annotations
-
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -12,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from realmscope.sources.schemas import TABLES, schema_of
+from realmscope.sources.schemas import TABLES
 
 START = datetime(2026, 3, 10)
 
@@ -51,13 +49,13 @@ def _arrow(schema: str, records: Sequence[Mapping]) -> pa.Table:
 
 
 def _completed(table: str, rows: Iterable[Mapping]) -> pa.Table:
-    records = []
+    records, columns = [], set(StructType.fromDDL(TABLES[table]).names)
     for number, row in enumerate(rows, start=1):
-        assert set(row) <= set(TABLES[table]), f"unknown columns in {row}"
+        assert set(row) <= columns, f"unknown columns in {row}"
         record = {_IDS.get(table, ""): number, **_DEFAULTS.get(table, {}), **row}
         record.setdefault("received_at", record.get("ts") or record.get("changed_at") or START)
         records.append(record)
-    return _arrow(schema_of(table), records)
+    return _arrow(TABLES[table], records)
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
@@ -69,7 +67,7 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
 
 def table_of(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame:
     """An input table; ids and columns that may not be null get defaults."""
-    return spark.createDataFrame(_completed(table, rows), StructType.fromDDL(schema_of(table)))
+    return spark.createDataFrame(_completed(table, rows), StructType.fromDDL(TABLES[table]))
 
 
 def write_file(path: Path, table: str, rows: Iterable[Mapping]) -> None:

@@ -1,9 +1,8 @@
 """Comparing Spark results with DuckDB's, whatever the order of rows."""
 
-from __future__ import annotations
-
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from importlib import resources
 from pathlib import Path
 
 import duckdb
@@ -22,6 +21,13 @@ _SPARK_TYPES = {
 }
 
 
+def sql_for(job: Callable) -> str | None:
+    """The DuckDB statement of a job's result, if one lies beside its code."""
+    package = job.__module__.rpartition(".")[0]
+    statement = resources.files(package) / "sql" / f"{job.__name__}.sql"
+    return statement.read_text() if statement.is_file() else None
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a view for each table in the folder."""
     database = duckdb.connect()

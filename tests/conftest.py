@@ -1,13 +1,11 @@
 """The Spark session and the data folders that the tests share."""
 
-from __future__ import annotations
-
 import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
-from realmscope.session import build_session
 from realmscope.sources.schemas import TABLES
 from tests.awkward import AwkwardTables
 from tests.building import write_tables
@@ -19,10 +17,26 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Denver",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "8g",
+        # The rest only saves time. By default every task allocates a page of up to 64 MB, and
+        # without its native library Hadoop starts a process for each checksum file.
+        "spark.buffer.pageSize": "2m",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing"
+            ".FileSystemBasedCheckpointFileManager"
+        ),
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.ui.explainMode": "simple",
         # Thousands of tiny plans never run long enough to repay the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = build_session("realmscope-tests", min(8, os.cpu_count()), settings)
+    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -1,7 +1,5 @@
 """Running slow, independent test cases side by side."""
 
-from __future__ import annotations
-
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 

@@ -1,18 +1,15 @@
 """The command line."""
 
-from __future__ import annotations
-
 from datetime import datetime, timedelta
 
 import pytest
 
-from realmscope.catalog import entry_points
-from realmscope.cli import build_parser, run
+from realmscope.cli import build_parser, find_jobs, run
 
 
-def test_help_names_every_entry_point():
+def test_help_names_every_job():
     text = build_parser().format_help()
-    assert all(name in text for name in entry_points())
+    assert all(name in text for name in find_jobs())
 
 
 def test_options_are_read_by_their_parameters_types():
@@ -20,6 +17,12 @@ def test_options_are_read_by_their_parameters_types():
     arguments = build_parser().parse_args(line.split())
     assert arguments.as_of == datetime(2026, 3, 20, 12)
     assert arguments.age_limit == timedelta(minutes=90)
+    assert not build_parser().parse_args("kvno_repair data --no-rescan".split()).rescan
+
+
+def test_a_time_with_a_zone_is_converted_to_utc():
+    line = "stuck_requests data --as-of 2026-03-20T08:00+08:00"
+    assert build_parser().parse_args(line.split()).as_of == datetime(2026, 3, 20)
 
 
 def test_an_unreadable_option_is_refused():

@@ -1,30 +1,24 @@
 """Results that SQL cannot state: sketches, digests, models and incidents."""
 
-from __future__ import annotations
-
 import math
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from realmscope.functions.times import moment
-from realmscope.plans.cases.class_model import case_class_model, suggest_classes
-from realmscope.plans.defaults import CASE_TRAINING_CUTOFF, RUN_TRAINING_CUTOFF
-from realmscope.plans.incidents.ranking import incident_cause_ranking
-from realmscope.plans.replicas.differences import replica_bucket_diff
-from realmscope.plans.runs.failure_model import job_failure_model, score_runs
-from realmscope.plans.traffic.clocks import clock_offset_quantiles_approx
-from realmscope.plans.traffic.usage import (
+from realmscope.plans.cases import case_class_model
+from realmscope.plans.incidents import incident_cause_ranking
+from realmscope.plans.replicas import replica_bucket_diff
+from realmscope.plans.runs import job_failure_model
+from realmscope.plans.traffic import (
     active_principals_approx,
-    estimate_active,
-    find_heavy_requesters,
+    clock_offset_quantiles_approx,
     heavy_requesters_approx,
 )
-from realmscope.sources.tables import read_table, read_tables
-from tests.building import at, table_of, write_tables
+from tests.building import at, write_tables
 from tests.comparing import assert_same_rows, connect
 
 
@@ -34,7 +28,7 @@ def query(data_dir: str, sql: str) -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    "entry_point",
+    "job",
     [
         active_principals_approx,
         case_class_model,
@@ -45,8 +39,8 @@ def query(data_dir: str, sql: str) -> list[tuple]:
         replica_bucket_diff,
     ],
 )
-def test_empty_tables_give_no_rows(spark, empty_dir, entry_point):
-    assert entry_point(spark, empty_dir).collect() == []
+def test_empty_tables_give_no_rows(spark, empty_dir, job):
+    assert job(spark, empty_dir).collect() == []
 
 
 def test_clock_quantiles_stay_within_half_a_percent_of_rank(spark, large_dir):
@@ -66,7 +60,9 @@ def test_clock_quantiles_stay_within_half_a_percent_of_rank(spark, large_dir):
             assert estimate in values[max(first - 1, 0) : last]
 
 
-def test_distinct_principals_are_close_and_come_from_stored_sketches(spark, large_dir, out_dir):
+def test_distinct_principals_are_close_and_come_from_stored_sketches(
+    spark, large_dir, empty_dir, out_dir
+):
     served = query(
         large_dir,
         "SELECT server, ts::DATE, list(DISTINCT principal) FROM auth_messages"
@@ -82,8 +78,9 @@ def test_distinct_principals_are_close_and_come_from_stored_sketches(spark, larg
     rows = active_principals_approx(spark, large_dir, out_dir).collect()
     assert len(rows) == len(served)
     assert all((r.principals_day, r.principals_week) == (exact(r, 1), exact(r, 7)) for r in rows)
-    fortnights = estimate_active(spark.read.parquet(f"{out_dir}/daily_sketches"), days=14).collect()
-    assert all(row.principals_period == exact(row, 14) for row in fortnights)
+    fortnights = active_principals_approx(spark, empty_dir, out_dir, days=14).collect()
+    assert len(fortnights) == len(served)
+    assert all(row.principals_week == exact(row, 14) for row in fortnights)
 
 
 def assert_heavy_enough(rows, counts: dict[str, int], total: int) -> None:
@@ -107,7 +104,7 @@ def test_heavy_requesters_in_the_trail(spark, large_dir):
     assert_heavy_enough(rows, counts, sum(counts.values()))
 
 
-def test_heavy_requesters_among_far_more_principals_than_the_sketch_holds(spark):
+def test_heavy_requesters_among_far_more_principals_than_the_sketch_holds(spark, tmp_path):
     number = F.col("id")
     principal = (
         F.when(number % 500 == 0, "just heavy")
@@ -117,8 +114,9 @@ def test_heavy_requesters_among_far_more_principals_than_the_sketch_holds(spark)
     messages = spark.range(1_000_000).select(
         principal.alias("principal"), F.lit("AS_REQ").alias("msg_type")
     )
+    messages.write.parquet(f"{tmp_path}/auth_messages.parquet")
     counts = {"just heavy": 2000, "too light": 800}
-    assert_heavy_enough(find_heavy_requesters(messages).collect(), counts, 1_000_000)
+    assert_heavy_enough(heavy_requesters_approx(spark, str(tmp_path)).collect(), counts, 1_000_000)
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
@@ -151,26 +149,25 @@ def test_case_classes_are_accurate_on_held_out_cases(spark, large_dir, out_dir):
 
 
 def test_labels_of_later_cases_do_not_reach_the_model(spark, awkward_dir, tmp_path):
-    revisions = read_table(spark, awkward_dir, "case_revisions")
-    later = F.col("changed_at") >= moment(CASE_TRAINING_CUTOFF)
-    relabelled = revisions.withColumn(
-        "problem_class", F.when(later, "never seen").otherwise(F.col("problem_class"))
-    )
+    relabelled = [
+        {**row, "problem_class": "never seen"} if row["changed_at"] >= datetime(2026, 3, 8) else row
+        for row in pq.read_table(f"{awkward_dir}/case_revisions.parquet").to_pylist()
+    ]
     first, second = (
-        suggest_classes(table, str(tmp_path / name)).drop("given_class").collect()
-        for name, table in (("as stored", revisions), ("relabelled", relabelled))
+        case_class_model(spark, data).drop("given_class").collect()
+        for data in (awkward_dir, write_tables(tmp_path, case_revisions=relabelled))
     )
     assert_same_rows(first, second)
 
 
-def test_one_blank_example_is_enough_to_suggest_its_class(spark, out_dir):
+def test_one_blank_example_is_enough_to_suggest_its_class(spark, tmp_path):
     cases = [
         {"case_path": "old", "problem_class": "clock", "changed_at": at(days=-30)},
         {"case_path": "new", "body": "anything"},
     ]
-    suggestions = suggest_classes(table_of(spark, "case_revisions", cases), out_dir)
+    suggestions = case_class_model(spark, write_tables(tmp_path / "both", case_revisions=cases))
     assert_same_rows(suggestions.collect(), [("new", None, "clock", 1.0)])
-    untrained = suggest_classes(table_of(spark, "case_revisions", cases[1:]), out_dir)
+    untrained = case_class_model(spark, write_tables(tmp_path / "new", case_revisions=cases[1:]))
     assert_same_rows(untrained.collect(), [("new", None, None, None)])
 
 
@@ -185,22 +182,25 @@ def test_failed_runs_rank_above_successful_ones(spark, large_dir, out_dir):
 
 
 def test_outcomes_of_scored_runs_do_not_reach_the_model(spark, awkward_dir, tmp_path):
-    runs, hosts = read_tables(spark, awkward_dir, "job_runs", "host_facts")
-    is_old = F.col("submitted_at") < moment(RUN_TRAINING_CUTOFF)
-    outcomes = ("run_state", "finished_at", "cpu_ms", "result_rows")
-    blinded = runs.withColumns({name: F.when(is_old, F.col(name)) for name in outcomes})
+    no_outcome = dict.fromkeys(["run_state", "finished_at", "cpu_ms", "result_rows"])
+    blinded = [
+        run | no_outcome if run["submitted_at"] >= datetime(2026, 3, 15) else run
+        for run in pq.read_table(f"{awkward_dir}/job_runs.parquet").to_pylist()
+    ]
+    hosts = pq.read_table(f"{awkward_dir}/host_facts.parquet").to_pylist()
     first, second = (
-        score_runs(table, hosts, str(tmp_path / name)).drop("failed").collect()
-        for name, table in (("as stored", runs), ("blinded", blinded))
+        job_failure_model(spark, data).drop("failed").collect()
+        for data in (awkward_dir, write_tables(tmp_path, job_runs=blinded, host_facts=hosts))
     )
     assert_same_rows(first, second)
 
 
-def test_a_history_without_failures_gives_no_risk(spark, out_dir):
-    runs = [{"run_state": "SUCCEEDED", "finished_at": at(hours=1)}, {"submitted_at": at(days=9)}]
-    hosts = table_of(spark, "host_facts", [])
-    scored = score_runs(table_of(spark, "job_runs", runs), hosts, out_dir)
-    assert_same_rows(scored.collect(), [(2, None, 0.0)])
+def test_a_history_without_failures_gives_no_risk_and_ties_count_half(spark, tmp_path, out_dir):
+    runs = [{"run_state": "SUCCEEDED", "finished_at": at(hours=1)}]
+    runs += [{"submitted_at": at(days=9), "run_state": it} for it in ("RUNNING", "FAILED", "SUCCEEDED")]
+    scored = job_failure_model(spark, write_tables(tmp_path, job_runs=runs), out_dir)
+    assert_same_rows(scored.collect(), [(2, None, 0.0), (3, True, 0.0), (4, False, 0.0)])
+    assert_same_rows(spark.read.parquet(f"{out_dir}/quality").collect(), [(1, 1, 0.5)])
 
 
 def test_incidents_are_found_and_the_background_is_not_blamed(spark, tmp_path):

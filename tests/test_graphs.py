@@ -1,22 +1,21 @@
-"""Graph operators on long chains, rings and hubs, against searches in plain Python."""
-
-from __future__ import annotations
+"""Graph jobs on long chains, rings and hubs, against searches in plain Python."""
 
 import random
-from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
-from realmscope.catalog import sql_for
-from realmscope.operators.chains import follow_chains
-from realmscope.operators.components import connected_components
-from realmscope.operators.paths import cycles, distances, reach_profile, search
-from realmscope.plans.locks.contention import blame_holders, lock_wait_blame
-from realmscope.plans.locks.waits import WaitGraph, deadlock_cycles, lock_root_blockers
-from realmscope.sources.tables import read_table, read_tables
-from tests.building import at, frame, table_of
-from tests.comparing import assert_matches_sql, assert_same_rows
+from realmscope.operators.graphs import shortest_paths
+from realmscope.plans.identity import cross_realm_diagnosis, effective_identity
+from realmscope.plans.keytabs import keytab_sharing_groups
+from realmscope.plans.locks import (
+    deadlock_cycles,
+    hung_query_report,
+    lock_root_blockers,
+    lock_wait_blame,
+    wait_graph,
+)
+from tests.building import at, frame, table_of, write_tables
+from tests.comparing import assert_matches_sql, assert_same_rows, sql_for
 
 
 def chain(nodes) -> list[tuple[int, int]]:
@@ -46,67 +45,81 @@ def hops_from(source: int, edges) -> dict[int, int]:
     return found
 
 
-def grouped(pairs) -> set[frozenset]:
-    groups = defaultdict(set)
-    for node, label in pairs:
-        groups[label].add(node)
-    return set(map(frozenset, groups.values()))
+def as_locks(edges) -> list[dict]:
+    """Every run holds a table of its own, and waits for those of the runs that it points to."""
+    holders = {dst for _, dst in edges}
+    held = [{"run_id": run, "resource": f"t{run}", "acquired_at": at()} for run in holders]
+    return held + [{"run_id": src, "resource": f"t{dst}"} for src, dst in edges]
 
 
 def test_search_follows_a_chain_of_any_length(spark):
     starts = frame(spark, "node int, cost int", [(0, 0)])
-    result = search(starts, as_edges(spark, chain(range(600))))
+    result = shortest_paths(starts, as_edges(spark, chain(range(600))))
     assert_same_rows(result.collect(), [(node, node) for node in range(600)])
 
 
 def test_search_keeps_the_lowest_first_step_among_shortest_routes(spark):
     starts = frame(spark, "node int, cost int, via int", [(1, 1, 1), (2, 1, 2), (3, 1, 3)])
-    result = search(starts, as_edges(spark, [(1, 4), (4, 9), (3, 9), (2, 9)]))
-    assert tuple(result.filter("node = 9").first()) == (9, 2, 2)
+    result = shortest_paths(starts, as_edges(spark, [(1, 4), (4, 9), (3, 9), (2, 9)]))
+    assert tuple(result.where(result.node == 9).first()) == (9, 2, 2)
 
 
-def test_distances_between_chosen_pairs(spark):
+def test_routes_between_the_realms_that_have_traffic(spark, tmp_path):
     edges = tangled_graph()
     nodes = [*range(0, 70, 3), 100, 200, 239, 300, 999]
     pairs = [(a, b) for a in nodes for b in nodes if a != b]
     reach = {node: hops_from(node, edges) for node in nodes}
-    result = distances(frame(spark, "src int, dst int", pairs), as_edges(spark, edges))
-    assert_same_rows(result.collect(), [(a, b, reach[a][b]) for a, b in pairs if b in reach[a]])
-
-
-def test_cycles_and_their_components(spark):
-    edges = tangled_graph()
+    data = write_tables(
+        tmp_path,
+        principal_dump=[{"principal": f"krbtgt/{dst}@{src}"} for src, dst in edges],
+        auth_messages=[
+            {"msg_type": "TGS_REP", "principal": f"u@{a}", "service": f"s@{b}"} for a, b in pairs
+        ],
+    )
+    rows = cross_realm_diagnosis(spark, data).collect()
+    assert_same_rows(
+        [(r.client_realm, r.service_realm, r.hops, r.diagnosis == "no_trust") for r in rows],
+        [(str(a), str(b), reach[a].get(b), b not in reach[a] and a not in reach[b]) for a, b in pairs],
+    )
+
+
+def test_deadlocks_and_their_shortest_cycles(spark, tmp_path):
+    edges, expected = tangled_graph(), []
     reach = {node: hops_from(node, edges) for edge in edges for node in edge}
-    on_cycle = {node: hops[node] for node, hops in reach.items() if node in hops}
-    rows = cycles(as_edges(spark, edges)).collect()
-    assert {row.node: row.cost for row in rows} == on_cycle
-    assert grouped((row.node, row.component) for row in rows) == {
-        frozenset(other for other in reach[node] if node in reach[other]) for node in on_cycle
-    }
+    for node, hops in reach.items():
+        if node in hops:
+            deadlock = [other for other in hops if node in reach[other]]
+            expected.append((node, hops[node], min(deadlock), len(deadlock)))
+    result = deadlock_cycles(spark, write_tables(tmp_path, lock_requests=as_locks(edges)))
+    assert_same_rows(result.collect(), expected)
 
 
 @pytest.mark.parametrize("hub_degree", [1000, 3], ids=["no hubs", "many hubs"])
-def test_reach_profile(spark, hub_degree):
-    edges, sources = [edge for edge in tangled_graph() if edge[0] < 200], [*range(50), 100, 999]
+def test_waiters_behind_each_root(spark, tmp_path, hub_degree):
+    edges, expected = [edge for edge in tangled_graph() if edge[0] < 200], []
+    backwards = [(dst, src) for src, dst in edges]
+    for root in {dst for _, dst in edges} - {src for src, _ in edges}:
+        waits = list(hops_from(root, backwards).values())
+        expected.append((root, waits.count(1), len(waits), max(waits)))
+    data = write_tables(tmp_path, lock_requests=as_locks(edges))
+    assert_same_rows(lock_root_blockers(spark, data, hub_degree=hub_degree).collect(), expected)
+
+
+def test_sharing_groups_of_a_long_chain_a_star_and_loose_pairs(spark, tmp_path):
+    parts = [range(300), range(1000, 1200), (2000, 2001), (-1, 3000), (7777,)]
+    edges = chain(parts[0]) + [(1100, n) for n in parts[1]]
+    edges += [(2001, 2000), (-1, 3000), (7777, 7777)]
     expected = [
-        (source, *tally)
-        for source in sources
-        for tally in Counter((hops_from(source, edges) | {source: 0}).values()).items()
+        (host, min(part), len(part), sum(src in part for src, _ in edges))
+        for part in parts
+        for host in part
     ]
-    starts = frame(spark, "source int", [(source,) for source in sources])
-    result = reach_profile(starts, as_edges(spark, edges), F.lit(True), hub_degree=hub_degree)
+    scans = [{"host_id": host, "principal": str(edge)} for edge in edges for host in edge]
+    result = keytab_sharing_groups(spark, write_tables(tmp_path, keytab_scans=scans))
     assert_same_rows(result.collect(), expected)
 
 
-def test_components_of_a_long_chain_a_star_and_loose_pairs(spark):
-    parts = [range(300), range(1000, 1200), (2000, 2001), (-1, 3000)]
-    edges = chain(parts[0]) + [(1100, n) for n in parts[1]]
-    edges += [(2001, 2000), (-1, 3000), (7777, 7777)]
-    result = connected_components(frame(spark, "src bigint, dst bigint", edges))
-    assert grouped(result.collect()) == set(map(frozenset, parts))
-
-
-def test_chains_stop_at_their_end_or_before_a_repeat(spark):
+def test_chains_stop_at_their_end_or_before_a_repeat(spark, tmp_path):
     draw = random.Random(2)
     pointers = {n: draw.randrange(70) for n in range(60)}
     pointers |= dict(chain(range(1000, 1300)))
@@ -116,29 +129,33 @@ def test_chains_stop_at_their_end_or_before_a_repeat(spark):
         path = [name]
         while path[-1] in pointers and pointers[path[-1]] not in path:
             path.append(pointers[path[-1]])
-        expected.append((name, path[-1], len(path) - 1, path[-1] in pointers))
-    result = follow_chains(frame(spark, "name int, next int", pointers.items()))
-    assert_same_rows(result.collect(), expected)
+        expected.append((name, str(name), str(path[-1]), len(path) - 1, path[-1] in pointers))
+    data = write_tables(
+        tmp_path,
+        principal_dump=[{"principal": str(a), "proxy_for": str(b)} for a, b in pointers.items()],
+        job_runs=[{"run_id": name, "principal": str(name)} for name in pointers],
+    )
+    assert_same_rows(effective_identity(spark, data).collect(), expected)
 
 
-def test_wait_graph_gives_the_same_answers_through_queue_nodes(spark, awkward_dir):
-    graph = WaitGraph(read_table(spark, awkward_dir, "lock_requests"), narrow=1, hub_degree=3)
-    assert_matches_sql(graph.deadlocks(), sql_for(deadlock_cycles), awkward_dir)
-    blockers = graph.waiters_behind(graph.roots())
-    assert_matches_sql(blockers, sql_for(lock_root_blockers), awkward_dir)
+@pytest.mark.parametrize(
+    ("job", "options"),
+    [(deadlock_cycles, {}), (lock_root_blockers, {"hub_degree": 3}), (hung_query_report, {})],
+)
+def test_the_wait_graph_gives_the_same_answers_through_queue_nodes(spark, awkward_dir, job, options):
+    assert_matches_sql(job(spark, awkward_dir, narrow=1, **options), sql_for(job), awkward_dir)
 
 
-def test_a_mass_upgrade_deadlock_stays_linear(spark):
+def test_a_mass_upgrade_deadlock_stays_linear(spark, tmp_path):
     runs = range(2000)
     upgrading = [{"run_id": n, "resource": "t"} for n in runs]
     reading = [{**lock, "lock_mode": "SHARED", "acquired_at": at()} for lock in upgrading]
-    graph = WaitGraph(table_of(spark, "lock_requests", reading + upgrading))
-    assert graph.edges.count() < 3 * len(runs)
-    assert_same_rows(graph.deadlocks().collect(), [(n, 2, 0, len(runs)) for n in runs])
+    assert wait_graph(table_of(spark, "lock_requests", reading + upgrading)).count() < 3 * len(runs)
+    deadlocks = deadlock_cycles(spark, write_tables(tmp_path, lock_requests=reading + upgrading))
+    assert_same_rows(deadlocks.collect(), [(n, 2, 0, len(runs)) for n in runs])
 
 
 @pytest.mark.parametrize("few_waits", [0, 10], ids=["all swept", "hot queue swept"])
 def test_blame_is_the_same_when_swept(spark, awkward_dir, few_waits):
-    tables = read_tables(spark, awkward_dir, "lock_requests", "job_runs")
-    blamed = blame_holders(*tables, few_waits=few_waits)
+    blamed = lock_wait_blame(spark, awkward_dir, few_waits=few_waits)
     assert_matches_sql(blamed, sql_for(lock_wait_blame), awkward_dir)

@@ -1,38 +1,26 @@
 """What batch jobs write, what they refuse, and what happens when they run again."""
 
-from __future__ import annotations
-
 from datetime import date, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from realmscope.errors import InputError, SchemaError, VerificationError
-from realmscope.plans.failures.causes import error_code_lookup
-from realmscope.plans.failures.triage import four_level_triage, root_cause_matrix
-from realmscope.plans.fleet.hosts import host_diagnosis, publish_diagnosis
-from realmscope.plans.fleet.keytabs import (
-    apply_repair,
-    deployment_inventory,
-    keytab_patrol,
-    kvno_repair,
-    plan_repair,
-)
-from realmscope.plans.fleet.onboarding import node_onboarding
-from realmscope.plans.identity.trusts import cross_realm_diagnosis
-from realmscope.plans.keys.password_changes import password_change_fallout
-from realmscope.plans.logs.classification import error_classifier
-from realmscope.plans.logs.ingest import ingest_logs
-from realmscope.plans.logs.secrets import log_secret_scan
-from realmscope.plans.replicas.standby import synchronise, verify_copy
-from realmscope.plans.runs.expiry import long_job_expiry
-from realmscope.plans.runs.postmortem import hung_query_report
-from realmscope.plans.traffic.health import drill_report, health_scorecard
-from realmscope.plans.traffic.kdc_outages import kdc_outage_impact
-from realmscope.sources.tables import read_table, read_tables
-from realmscope.sources.versioned import KeyedTable
-from tests.building import at, table_of, write_file, write_tables
+from realmscope.plans.classifier import error_classifier
+from realmscope.plans.failures import error_code_lookup, four_level_triage, root_cause_matrix
+from realmscope.plans.hosts import host_diagnosis, node_onboarding
+from realmscope.plans.identity import cross_realm_diagnosis
+from realmscope.plans.keys import password_change_fallout
+from realmscope.plans.keytabs import keytab_patrol, kvno_repair
+from realmscope.plans.locks import hung_query_report
+from realmscope.plans.logs import log_ingest, log_secret_scan
+from realmscope.plans.replicas import standby_sync
+from realmscope.plans.runs import long_job_expiry
+from realmscope.plans.traffic import drill_report, health_scorecard, kdc_outage_impact
+from realmscope.streaming.loads import stream_log_classifier
+from tests.building import at, table_of, write_tables
 from tests.comparing import assert_same_rows
 
 
@@ -58,11 +46,11 @@ def warning(text: str, day: int = 10) -> dict:
 def test_ingest_adds_only_new_lines(spark, tmp_path, out_dir, stored):
     # The garbled line is made up for the test.
     lines = [warning("a"), warning("b", day=11), {"line_text": "#?!"}, {"line_text": None}]
-    write_file(tmp_path / "first.parquet", "raw_logs", lines)
-    write_file(tmp_path / "second.parquet", "raw_logs", [lines[0], {**warning("c"), "line_id": 9}])
+    first = write_tables(tmp_path / "first", raw_logs=lines)
+    second = write_tables(tmp_path / "second", raw_logs=[lines[0], {**warning("c"), "line_id": 9}])
 
-    for name, total in (("first", 4), ("first", 4), ("second", 5)):
-        assert ingest_logs(spark, f"{tmp_path}/{name}.parquet", out_dir).count() == total
+    for data, total in ((first, 4), (first, 4), (second, 5)):
+        assert log_ingest(spark, data, out_dir).count() == total
     assert stored("parsed", "message") == [("a",), ("b",), ("c",)]
     assert stored("quarantine", "line_id", "line_text") == [(3, "#?!")]
     assert folders(f"{out_dir}/parsed", "*/*") == {
@@ -74,11 +62,12 @@ def test_ingest_adds_only_new_lines(spark, tmp_path, out_dir, stored):
 def test_ingest_reads_json_and_refuses_other_columns(spark, tmp_path, out_dir):
     logs = table_of(spark, "raw_logs", [warning("a")])
     logs.write.json(f"{tmp_path}/json")
-    assert ingest_logs(spark, f"{tmp_path}/json", out_dir, "json").first().message == "a"
+    loaded = log_ingest(spark, str(tmp_path), out_dir, f"{tmp_path}/json", file_format="json")
+    assert loaded.first().message == "a"
 
     logs.drop("line_text").withColumn("line_no", F.lit("1")).write.parquet(f"{tmp_path}/other")
-    with pytest.raises(SchemaError, match="line_no is string, not bigint; line_text is missing"):
-        ingest_logs(spark, f"{tmp_path}/other", out_dir)
+    with pytest.raises(ValueError, match="line_no is string, not bigint; line_text is missing"):
+        log_ingest(spark, str(tmp_path), out_dir, in_dir=f"{tmp_path}/other")
 
 
 def test_classifier_files_lines_by_class_and_for_review(spark, tmp_path, out_dir, stored):
@@ -92,16 +81,16 @@ def test_classifier_files_lines_by_class_and_for_review(spark, tmp_path, out_dir
 
 def test_classifier_refuses_an_invalid_regex_before_writing(spark, tmp_path, out_dir):
     data = write_tables(tmp_path, triage_rules=[{"regex": "fine"}, {"regex": "(open"}])
-    with pytest.raises(InputError, match=r"invalid regex in rules \[2\]"):
+    with pytest.raises(ValueError, match=r"invalid regex in rules \[2\]"):
         error_classifier(spark, data, out_dir)
     assert not Path(out_dir).exists()
 
 
-@pytest.mark.parametrize("entry_point", [error_classifier, error_code_lookup])
-def test_a_dictionary_with_a_repeated_code_is_refused(spark, tmp_path, entry_point):
+@pytest.mark.parametrize("job", [error_classifier, error_code_lookup, stream_log_classifier])
+def test_a_dictionary_with_a_repeated_code_is_refused(spark, tmp_path, job):
     entries = [{"code": "KRB-1", "cause": "one"}, {"code": "KRB-1", "cause": "other"}]
-    with pytest.raises(InputError, match="KRB-1"):
-        entry_point(spark, write_tables(tmp_path, error_dictionary=entries))
+    with pytest.raises(ValueError, match="KRB-1"):
+        job(spark, write_tables(tmp_path, error_dictionary=entries))
 
 
 def test_the_masked_copy_holds_every_line_and_no_secret(spark, tmp_path, out_dir, stored):
@@ -133,15 +122,19 @@ def test_triage_files_only_failed_attempts(spark, awkward_dir, out_dir, stored):
     assert len(folders(f"{out_dir}/failed_attempts", "verdict=*")) == 4
 
 
-def test_diagnosis_counts_failing_hosts_and_checks_its_inputs(spark, awkward_dir, out_dir, stored):
+def test_diagnosis_counts_failing_hosts(spark, awkward_dir, out_dir, stored):
     hosts = host_diagnosis(spark, awkward_dir, out_dir).collect()
     per_check = dict(stored("failing_hosts_per_check", "*"))
     assert len(per_check) == 6
     assert per_check == {check: sum(not h[f"{check}_ok"] for h in hosts) for check in per_check}
 
-    facts, *others = read_tables(spark, awkward_dir, "host_facts", "keytab_scans", "principal_dump")
-    with pytest.raises(SchemaError, match="rdns is string"):
-        publish_diagnosis(facts.withColumn("rdns", F.lit("no")), *others, out_dir)
+
+def test_diagnosis_checks_its_inputs(spark, tmp_path):
+    data = write_tables(tmp_path)
+    mistyped = table_of(spark, "host_facts", [{}]).withColumn("rdns", F.lit("no"))
+    pq.write_table(mistyped.toArrow(), tmp_path / "host_facts.parquet")
+    with pytest.raises(ValueError, match="rdns is string"):
+        host_diagnosis(spark, data)
 
 
 def test_a_new_patrol_replaces_the_old_findings(spark, tmp_path, out_dir, stored):
@@ -154,14 +147,13 @@ def test_a_new_patrol_replaces_the_old_findings(spark, tmp_path, out_dir, stored
         assert len(stored("patrol", "*")) == 1
 
 
-def test_a_repair_applied_twice_leaves_nothing_to_ship(spark, awkward_dir, out_dir):
+def test_a_repair_applied_twice_leaves_nothing_to_ship(spark, awkward_dir, out_dir, stored):
     kvno_repair(spark, awkward_dir, out_dir)
-    inventory = deployment_inventory(spark, out_dir)
-    repaired = inventory.read().collect()
-    apply_repair(inventory, spark.read.parquet(f"{out_dir}/repair_plan"))
-    assert_same_rows(inventory.read().collect(), repaired)
-    next_plan = plan_repair(inventory.read(), read_table(spark, awkward_dir, "principal_dump"))
+    kvno_repair(spark, awkward_dir, out_dir)
+    next_plan = kvno_repair(spark, awkward_dir, out_dir, rescan=False)
     assert {row.action for row in next_plan.collect()} == {"keep", "review"}
+    scanned, *repaired = (stored(f"inventory/batch={version}", "*") for version in (0, 1, 3, 4))
+    assert scanned != repaired[0] == repaired[1] == repaired[2]
 
 
 def test_onboarding_writes_its_three_lists(spark, tmp_path, out_dir, stored):
@@ -184,31 +176,45 @@ LAGGING_STANDBY = [
 
 
 def test_a_stopped_sync_can_be_repeated_and_then_has_nothing_to_do(
-    spark, out_dir, stored, monkeypatch
+    spark, tmp_path, out_dir, stored, monkeypatch
 ):
-    dump = table_of(spark, "principal_dump", LAGGING_STANDBY)
+    data, write = write_tables(tmp_path, principal_dump=LAGGING_STANDBY), DataFrameWriter.parquet
 
-    def stop(*_, **__):
-        raise KeyboardInterrupt
+    def stop_during_the_merge(writer, path):
+        if path.endswith("standby/batch=1"):
+            Path(path).mkdir()
+            raise KeyboardInterrupt
+        write(writer, path)
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(KeyedTable, "merge", stop)
-        synchronise(dump, out_dir)
+        patch.setattr(DataFrameWriter, "parquet", stop_during_the_merge)
+        standby_sync(spark, data, out_dir)
+    assert stored("standby/batch=0", "principal") == [("changed",), ("gone",)]
 
     changes = [("changed", "update"), ("gone", "delete"), ("new", "insert")]
-    assert_same_rows(synchronise(dump, out_dir).select("principal", "action").collect(), changes)
-    assert {row.action for row in synchronise(dump, out_dir).collect()} == {"unchanged"}
+    repeated = standby_sync(spark, data, out_dir)
+    assert_same_rows(repeated.select("principal", "action").collect(), changes)
+    assert {row.action for row in standby_sync(spark, data, out_dir).collect()} == {"unchanged"}
     assert stored("applied_changes", "principal", "action") == changes
 
 
-def test_sync_refuses_a_doubled_principal_and_notices_a_bad_copy(spark, out_dir):
-    doubled = table_of(spark, "principal_dump", [*LAGGING_STANDBY, {"principal": "new", "kvno": 3}])
-    with pytest.raises(InputError, match="new"):
-        synchronise(doubled, out_dir)
-    one = table_of(spark, "principal_dump", [{"principal": "p", "kvno": 1}])
-    other = table_of(spark, "principal_dump", [{"principal": "p", "kvno": 2}])
-    with pytest.raises(VerificationError, match="1 principals"):
-        verify_copy(one, other)
+def test_sync_refuses_a_doubled_principal(spark, tmp_path):
+    doubled = [*LAGGING_STANDBY, {"principal": "new", "kvno": 3}]
+    with pytest.raises(ValueError, match="new"):
+        standby_sync(spark, write_tables(tmp_path, principal_dump=doubled))
+
+
+def test_sync_notices_a_bad_copy(spark, tmp_path, monkeypatch):
+    write = DataFrameWriter.parquet
+
+    def write_twice(writer, path):
+        write(writer, path)
+        if path.endswith("standby/batch=1"):
+            write(writer.mode("append"), path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_twice)
+    with pytest.raises(RuntimeError, match="differs from the primary in p"):
+        standby_sync(spark, write_tables(tmp_path, principal_dump=[{"principal": "p"}]))
 
 
 def test_rerunning_a_day_replaces_only_that_day(spark, tmp_path, out_dir, stored):
@@ -231,7 +237,7 @@ def test_drill_periods_are_the_callers(spark, tmp_path, out_dir, stored):
 
 def test_every_outage_has_its_principals(spark, awkward_dir, out_dir):
     outages = kdc_outage_impact(spark, awkward_dir, out_dir)
-    assert outages.filter("recovered_at IS NULL").count() > 0
+    assert outages.where(F.col("recovered_at").isNull()).count() > 0
     listed = spark.read.parquet(f"{out_dir}/affected_principals").groupBy("scope", "started_at")
     expected = outages.select("scope", "started_at", "principals")
     assert_same_rows(listed.count().collect(), expected.collect())

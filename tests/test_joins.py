@@ -1,25 +1,49 @@
 """Joins under skew, and the plans that reports end up with."""
 
-from __future__ import annotations
-
 import logging
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from realmscope.catalog import sql_for
-from realmscope.operators.joins import attach, is_small, join_profile, salted_join, tiled_join
-from realmscope.plans.tickets.validity import ticket_validity_at_use
-from realmscope.plans.traffic.enrichment import guarded_lookup_join
-from realmscope.plans.traffic.health import compare_periods
-from realmscope.session import overridden
-from realmscope.sources.tables import read_table, read_tables
-from tests.building import at, frame
-from tests.comparing import assert_matches_sql
-
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+from realmscope.plans.cases import case_exact_duplicates, tiled_join
+from realmscope.plans.flows import request_reply_pairs, stuck_requests
+from realmscope.plans.query_tuning import guarded_lookup_join, join_skew_profile
+from realmscope.plans.tickets import ticket_validity_at_use
+from tests.building import at, write_tables
+from tests.comparing import assert_matches_sql, sql_for
+
+
+@pytest.fixture
+def cramped(spark):
+    """A session to which small tables look large: nothing is broadcast, and kilobytes are skew."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 2)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    return session
+
+
+@pytest.fixture(scope="module")
+def skewed_dir(spark, tmp_path_factory) -> str:
+    """60,000 requests and cases; half share one flow and principal, or one text."""
+    keys = [0 if number % 2 == 0 else number for number in range(60_000)]
+    tables = {
+        "auth_messages": [
+            {"msg_type": "AS_REQ", "flow_id": key, "principal": str(key), "ts": at(seconds=number)}
+            for number, key in enumerate(keys)
+        ],
+        "case_revisions": [{"case_path": str(n), "body": str(key)} for n, key in enumerate(keys)],
+        "principal_dump": [{"principal": str(key)} for key in range(30_000)],
+    }
+    source = write_tables(tmp_path_factory.mktemp("single"), **tables)
+    folder = tmp_path_factory.mktemp("skewed")
+    for table in tables:
+        rows = spark.read.parquet(f"{source}/{table}.parquet")
+        rows.repartition(8).write.parquet(f"{folder}/{table}.parquet")
+    return str(folder)
 
 
 def plan_of(rows: DataFrame, capsys) -> str:
@@ -27,43 +51,22 @@ def plan_of(rows: DataFrame, capsys) -> str:
     return capsys.readouterr().out
 
 
-def skewed_rows(spark) -> DataFrame:
-    """60,000 rows, half of them under key 0."""
-    key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id"))
-    return spark.range(60_000, numPartitions=8).select(key, F.xxhash64("id")).toDF("key", "v")
-
-
 def largest_task_share(rows: DataFrame) -> float:
     sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
 
 
-def test_attach_lets_a_hot_key_be_split_where_a_plain_join_does_not(spark, capsys):
-    rows = skewed_rows(spark)
-    totals = rows.groupBy("key").agg(F.max("v").alias("top"))
-    small_partitions = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    }
-
-    def was_split(joined: DataFrame) -> bool:
-        result = joined.groupBy("key").agg(F.count_if(F.col("v") < F.col("top")))
-        result.collect()
-        return "skew=true" in plan_of(result, capsys)
-
-    with overridden(spark, NO_BROADCAST | small_partitions):
-        assert was_split(attach(rows, totals, "key"))
-        assert not was_split(rows.join(totals, "key", "left"))
+@pytest.mark.parametrize("job", [request_reply_pairs, stuck_requests, case_exact_duplicates])
+def test_a_join_to_an_aggregate_splits_its_hot_key(cramped, skewed_dir, capsys, job):
+    result = job(cramped, skewed_dir)
+    result.collect()
+    assert "skew=true" in plan_of(result, capsys)
 
 
-def test_salting_spreads_a_hot_key(spark):
-    lookup = spark.range(30_000).select(F.col("id").alias("key"), F.lit(1).alias("found"))
-    with overridden(spark, NO_COALESCING):
-        joined = salted_join(skewed_rows(spark), lookup, "key")
-        assert tuple(joined.agg(F.count("*"), F.count("found")).first()) == (60_000, 45_000)
-        assert largest_task_share(joined) < 0.35
+def test_salting_spreads_a_hot_principal(cramped, skewed_dir):
+    joined = guarded_lookup_join(cramped, skewed_dir, max_rows=10)
+    assert tuple(joined.agg(F.count("*"), F.count_if("registered")).first()) == (60_000, 45_000)
+    assert largest_task_share(joined) < 0.35
 
 
 def test_tiling_spreads_the_pairs_of_one_key(spark):
@@ -73,11 +76,14 @@ def test_tiling_spreads_the_pairs_of_one_key(spark):
     assert largest_task_share(pairs) < 0.35
 
 
-def test_a_table_with_few_but_huge_rows_is_not_small(spark):
-    table = frame(spark, "text string", [("x" * 600,), ("y" * 600,)])
-    assert is_small(table, max_rows=2, max_bytes=2000)
-    assert not is_small(table, max_rows=1, max_bytes=2000)
-    assert not is_small(table, max_rows=2, max_bytes=1000)
+@pytest.mark.parametrize(
+    ("max_rows", "max_bytes", "verdict"), [(2, 2000, "small"), (1, 2000, "large"), (2, 1000, "large")]
+)
+def test_few_but_huge_rows_are_not_small(spark, tmp_path, caplog, max_rows, max_bytes, verdict):
+    data = write_tables(tmp_path, principal_dump=[{"principal": name * 600} for name in "xy"])
+    with caplog.at_level(logging.INFO, "realmscope"):
+        guarded_lookup_join(spark, data, max_rows, max_bytes)
+    assert f"treated as {verdict}" in caplog.text
 
 
 @pytest.mark.parametrize(
@@ -98,8 +104,9 @@ def test_the_guard_changes_the_plan_but_not_the_rows(
 
 
 def test_the_profile_predicts_the_size_of_the_join(spark, awkward_dir):
-    left, right = read_tables(spark, awkward_dir, "auth_messages", "keytab_scans")
-    predicted = join_profile(left, right, "principal").agg(F.sum("joined_rows")).first()[0]
+    left = spark.read.parquet(f"{awkward_dir}/auth_messages.parquet")
+    right = spark.read.parquet(f"{awkward_dir}/keytab_scans.parquet")
+    predicted = join_skew_profile(spark, awkward_dir).agg(F.sum("joined_rows")).first()[0]
     assert predicted == left.join(right, "principal").count()
 
 
@@ -107,7 +114,4 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir, capsys):
     plan = plan_of(ticket_validity_at_use(spark, sample_dir), capsys)
     assert "EqualTo(msg_type,TGS_REQ)" in plan and "EqualTo(msg_type,AS_REP)" in plan
     assert "ticket:struct<expires_at:timestamp_ntz>" in plan and "enctype" not in plan
-
-    messages = read_table(spark, sample_dir, "auth_messages")
-    periods = (at(), at(hours=1)), (at(days=1), at(days=1, hours=1))
-    assert "GreaterThanOrEqual(ts," in plan_of(compare_periods(messages, *periods), capsys)
+    assert "LessThanOrEqual(ts," in plan_of(stuck_requests(spark, sample_dir), capsys)

@@ -1,21 +1,16 @@
-"""Span operators against counting minute by minute."""
-
-from __future__ import annotations
+"""Operators and jobs on time spans, against counting minute by minute."""
 
 import random
+from collections import Counter
+from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
-from realmscope.operators.spans import (
-    concurrency,
-    join_points,
-    merge_spans,
-    overlap_totals,
-    overlapping_pairs,
-    totals_within,
-    uncovered_time,
-)
-from tests.building import at, frame
+from realmscope.operators.timelines import merge_spans, points_within, totals_within
+from realmscope.plans.locks import lock_peak_contention, lock_wait_blame
+from realmscope.plans.runs import jobs_outside_ticket_cover
+from tests.building import at, frame, write_tables
 from tests.comparing import assert_same_rows
 
 MINUTE_US = 60_000_000
@@ -56,18 +51,19 @@ def test_merging_keeps_touching_spans_apart_unless_asked(spark):
     assert_same_rows(joined.collect(), merged((0, 310, 4), (600, 610, 1)))
 
 
-def test_concurrency(spark):
-    spans = random_spans(1, 80)
-    expected = [
-        (
-            key,
-            at(minutes=minute),
-            sum(s[0] == key and minute in minutes(s) for s in spans),
-            sum(s[0] == key and minute == s[2] for s in spans),
-        )
-        for key, minute in {(span[0], edge) for span in spans for edge in span[2:]}
+def test_peak_concurrency(spark, tmp_path):
+    spans, expected = [span for span in random_spans(1, 80) if span[0]], []
+    for key in {span[0] for span in spans}:
+        own = peers((key,), spans)
+        present = Counter(minute for span in own for minute in minutes(span))
+        peak = max(present.values())
+        first = min(minute for minute, count in present.items() if count == peak)
+        expected.append((key, len(own), peak, at(minutes=first), peak))
+    locks = [
+        {"resource": key, "requested_at": at(minutes=start), "released_at": at(minutes=end)}
+        for key, _, start, end in spans
     ]
-    result = concurrency(as_frame(spark, spans), ["key"], {"open": ("start", "end")})
+    result = lock_peak_contention(spark, write_tables(tmp_path, lock_requests=locks))
     assert_same_rows(result.collect(), expected)
 
 
@@ -77,40 +73,65 @@ def test_totals_include_both_ends(spark):
         (w[1], sum(e[1] for e in peers(w, events) if w[2] <= e[2] <= w[3])) for w in windows
     ]
     result = totals_within(
-        as_frame(spark, windows), as_frame(spark, events), ["key"], "start", total=F.col("id")
+        as_frame(spark, windows), as_frame(spark, events), ["key"], "start", {"total": F.col("id")}
     )
     assert_same_rows(result.select("id", "total").collect(), expected)
 
 
-def test_uncovered_time(spark):
+def test_uncovered_time(spark, tmp_path):
     windows, cover, expected = random_spans(4, 80), random_spans(5, 25), []
     for window in windows:
         bare = minutes(window).difference(*map(minutes, peers(window, cover)))
-        expected.append((window[1], len(bare) * MINUTE_US, at(minutes=min(bare)) if bare else None))
-    result = uncovered_time(as_frame(spark, windows), as_frame(spark, cover), ["key"])
-    assert_same_rows(result.select("id", "uncovered_us", "first_uncovered_at").collect(), expected)
+        if bare:
+            expected.append((window[1], window[0], at(minutes=min(bare)), len(bare) * MINUTE_US))
+    runs = [
+        {"run_id": id, "principal": key, "submitted_at": at(minutes=a), "finished_at": at(minutes=b)}
+        for key, id, a, b in windows
+    ]
+    logins = [
+        {"principal": key, "ts": at(minutes=start), "ticket": {"expires_at": at(minutes=end)}}
+        for key, _, start, end in cover
+    ]
+    data = write_tables(tmp_path, job_runs=runs, auth_messages=logins)
+    result = jobs_outside_ticket_cover(spark, data, longer_than=timedelta())
+    assert_same_rows(result.collect(), expected)
 
 
-def test_overlap_totals(spark):
-    windows, spans, expected = random_spans(6, 60), random_spans(7, 90), []
-    for window in windows:
-        shared = [len(minutes(window) & minutes(span)) for span in peers(window, spans)]
-        expected.append((window[1], sum(n > 0 for n in shared), sum(shared) * MINUTE_US))
-    result = overlap_totals(as_frame(spark, windows), as_frame(spark, spans), ["key"])
-    measured = result.select("id", "overlaps", F.col("overlap_us").cast("long"))
-    assert_same_rows(measured.collect(), expected)
+@pytest.mark.parametrize("few_waits", [1000, 0], ids=["compared", "swept"])
+def test_each_overlap_of_a_hold_and_a_wait_is_blamed_once(spark, tmp_path, few_waits):
+    holds, waits = ([s for s in random_spans(seed, 90) if s[0]] for seed in (6, 7))
+    expected = []
+    for run in range(60):
+        overlaps = [
+            (wait[1] % 70, wait[0], shared)
+            for hold in holds
+            for wait in peers(hold, waits)
+            if hold[1] % 60 == run != wait[1] % 70
+            if (shared := len(minutes(hold) & minutes(wait)))
+        ]
+        if overlaps:
+            waiters, resources, lengths = zip(*overlaps)
+            expected.append((run, len(set(waiters)), len(set(resources)), sum(lengths) * 60.0))
+
+    locks = [
+        {
+            "run_id": number % runs,
+            "resource": key,
+            "requested_at": at(minutes=start),
+            "acquired_at": at(minutes=start) if spans is holds else None,
+            "released_at": at(minutes=end),
+        }
+        for spans, runs in ((holds, 60), (waits, 70))
+        for key, number, start, end in spans
+    ]
+    data = write_tables(tmp_path, lock_requests=locks)
+    result = lock_wait_blame(spark, data, few_waits=few_waits).drop("engine", "principal")
+    assert_same_rows(result.collect(), expected)
 
 
 def test_points_are_joined_across_tiles(spark):
     windows, points = random_spans(8, 40), random_spans(9, 150)
     expected = [(w[1], p[1]) for w in windows for p in peers(w, points) if w[2] <= p[2] <= w[3]]
     instants = as_frame(spark, points).drop("end").toDF("key", "point", "ts")
-    result = join_points(as_frame(spark, windows), instants, ["key"], "ts", tile_rows=4)
+    result = points_within(as_frame(spark, windows), instants, ["key"], "ts", tile_rows=4)
     assert_same_rows(result.select("id", "point").collect(), expected)
-
-
-def test_each_overlapping_pair_is_listed_once(spark):
-    left, right = random_spans(10, 60), random_spans(11, 60)
-    expected = [(a[1], b[1]) for a in left for b in peers(a, right) if minutes(a) & minutes(b)]
-    result = overlapping_pairs(as_frame(spark, left), as_frame(spark, right), ["key"], "id")
-    assert_same_rows(result.collect(), expected)

@@ -1,14 +1,12 @@
-"""Every entry point against the plain SQL statement that lies beside it."""
-
-from __future__ import annotations
+"""Every job against the plain SQL statement that lies beside it."""
 
 import pytest
 
-from realmscope.catalog import entry_points, sql_for
-from tests.comparing import assert_matches_sql
+from realmscope.cli import find_jobs
+from tests.comparing import assert_matches_sql, sql_for
 from tests.running import run_ahead
 
-STATED = {name: function for name, function in entry_points().items() if sql_for(function)}
+STATED = {name: function for name, function in find_jobs().items() if sql_for(function)}
 
 
 @pytest.fixture(scope="module")

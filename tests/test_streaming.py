@@ -1,109 +1,101 @@
 """Streaming jobs under other batch boundaries, crashes and repeated deliveries."""
 
-from __future__ import annotations
-
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
-
-from realmscope.catalog import entry_points, sql_for
-from realmscope.session import CLUSTER_SETTINGS
-from realmscope.sources.tables import read_tables
-from realmscope.streaming.alert_dedup import AlertDedup
-from realmscope.streaming.case_library import CaseLibraryPublisher
-from realmscope.streaming.failure_rates import FailureRates, RefusalAlerting
-from realmscope.streaming.flow_progress import FlowProgress
-from realmscope.streaming.heartbeats import OverdueHeartbeats
-from realmscope.streaming.jobs import BatchwiseJob, StreamJob
-from realmscope.streaming.key_state import KeyStateReplay
-from realmscope.streaming.log_classes import LogClassifier
-from realmscope.streaming.login_spans import LoginSpans
-from realmscope.streaming.request_pairs import RequestPairs
-from realmscope.streaming.trail_load import TrailLoad
-from tests.building import at, table_of, write_file
-from tests.comparing import assert_matches_sql, assert_same_rows
+
+from realmscope.cli import SETTINGS
+from realmscope.streaming.alerts import (
+    auth_alerting,
+    stream_alert_dedup,
+    stream_failure_rates,
+    stream_overdue_heartbeats,
+)
+from realmscope.streaming.loads import (
+    auth_trail_load,
+    case_library_publish,
+    kadmin_replay,
+    stream_log_classifier,
+)
+from realmscope.streaming.sessions import (
+    stream_flow_progress,
+    stream_request_pairs,
+    stream_ticket_spans,
+)
+from tests.building import at, write_file, write_tables
+from tests.comparing import assert_matches_sql, assert_same_rows, sql_for
 from tests.running import run_ahead
 
-JOBS = {
-    "stream_request_pairs": RequestPairs,
-    "auth_alerting": RefusalAlerting,
-    "auth_trail_load": TrailLoad,
-    "case_library_publish": CaseLibraryPublisher,
-    "kadmin_replay": KeyStateReplay,
-    "stream_alert_dedup": AlertDedup,
-    "stream_failure_rates": FailureRates,
-    "stream_flow_progress": FlowProgress,
-    "stream_log_classifier": LogClassifier,
-    "stream_overdue_heartbeats": OverdueHeartbeats,
-    "stream_ticket_spans": LoginSpans,
+INPUTS = {
+    stream_request_pairs: "auth_messages",
+    auth_alerting: "auth_messages",
+    auth_trail_load: "auth_messages",
+    case_library_publish: "case_revisions",
+    kadmin_replay: "kadmin_log",
+    stream_alert_dedup: "auth_messages",
+    stream_failure_rates: "auth_messages",
+    stream_flow_progress: "auth_messages",
+    stream_log_classifier: "raw_logs",
+    stream_overdue_heartbeats: "metric_samples",
+    stream_ticket_spans: "auth_messages",
 }
 
 
-def crash_before_the_commit(job: BatchwiseJob, inbox: str) -> None:
-    """Let a batch do all its work and then fail, so that the next run is handed it again."""
-    process = job.process
-
-    def process_and_fail(batch):
-        process(batch)
-        raise RuntimeError("power cut")
-
-    job.process = process_and_fail
-    with pytest.raises(StreamingQueryException, match="power cut"):
-        job.drain(inbox)
+def forget_the_last_commit(out_dir: Path) -> None:
+    """Leave things as a crash does that comes after a batch's work, so that it is run again."""
+    commits = (out_dir / "checkpoint" / "commits").glob("[0-9]*")
+    max(commits, key=lambda commit: int(commit.name)).unlink()
 
 
 @pytest.fixture(scope="module")
 def rows_after_trouble(request, spark, awkward_dir, tmp_path_factory):
     root = tmp_path_factory.mktemp("streams")
 
-    def check(name: str) -> int:
+    def check(job) -> int:
         session = spark.newSession()
-        for setting, value in CLUSTER_SETTINGS.items():
-            session.conf.set(setting, value)
-        kind, inbox = JOBS[name], root / name / "inbox"
-        needs = ("triage_rules", "error_dictionary") if kind is LogClassifier else ()
-
-        def restarted() -> StreamJob:
-            return kind(session, *read_tables(session, awkward_dir, *needs), str(root / name))
+        for setting, value in SETTINGS.items():
+            if setting.startswith("spark.sql.streaming."):
+                session.conf.set(setting, value)
+        inbox, out_dir = root / job.__name__ / "inbox", root / job.__name__ / "out"
 
-        rows = pq.read_table(f"{awkward_dir}/{kind.table}.parquet").sort_by("received_at")
+        rows = pq.read_table(f"{awkward_dir}/{INPUTS[job]}.parquet").sort_by("received_at")
         inbox.mkdir(parents=True)
         cuts = [int(len(rows) * share) for share in (0, 0.22, 0.47, 0.81, 1)]
         for number, (start, end) in enumerate(zip(cuts, cuts[1:])):
             pq.write_table(rows[start:end], inbox / f"{number}.parquet")
-            if number == 1 and issubclass(kind, BatchwiseJob):
-                crash_before_the_commit(restarted(), str(inbox))
+            if number == 2:
+                forget_the_last_commit(out_dir)
             if number == 3:
                 pq.write_table(rows[:start], inbox / "everything-again.parquet")
-            restarted().drain(str(inbox))
-        return assert_matches_sql(restarted().result(), sql_for(entry_points()[name]), awkward_dir)
+            result = job(session, awkward_dir, str(out_dir), str(inbox))
+        return assert_matches_sql(result, sql_for(job), awkward_dir)
 
     yield from run_ahead(request, check)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_restarts_a_crash_and_redelivery_change_nothing(rows_after_trouble, name):
-    assert rows_after_trouble(name=name) > 0
+@pytest.mark.parametrize("job", INPUTS)
+def test_restarts_a_crash_and_redelivery_change_nothing(rows_after_trouble, job):
+    assert rows_after_trouble(job=job) > 0
 
 
 @pytest.fixture
-def deliver(tmp_path):
-    """Hands a job one more file of rows and gives its result afterwards."""
+def deliver(spark, tmp_path, out_dir):
+    """Hands a job one more file of rows, starts it anew and gives its result afterwards."""
     inbox = tmp_path / "inbox"
 
-    def hand_over(job: StreamJob, rows: list[dict]) -> list[tuple]:
-        write_file(inbox / f"{len(list(inbox.glob('*')))}.parquet", job.table, rows)
-        job.drain(str(inbox))
-        return job.result().collect()
+    def hand_over(job, rows: list[dict], **options) -> list[tuple]:
+        write_file(inbox / f"{len(list(inbox.glob('*')))}.parquet", INPUTS[job], rows)
+        return job(spark, str(tmp_path), out_dir, str(inbox), **options).collect()
 
     return hand_over
 
 
-def test_late_replies_join_and_cancel_alerts(spark, out_dir, deliver):
-    job, late = RefusalAlerting(spark, out_dir), at(days=2)
+def test_late_replies_join_and_cancel_alerts(deliver):
+    job, late = auth_alerting, at(days=2)
 
     def refusal(hour: int) -> dict:
         return {"message_id": hour, "ts": at(hours=hour), "error_code": "KRB-1"}
@@ -119,14 +111,14 @@ def test_late_replies_join_and_cancel_alerts(spark, out_dir, deliver):
 
 
 def test_late_replies_are_set_aside(spark, out_dir, deliver):
-    job = FailureRates(spark, out_dir)
+    job = stream_failure_rates
     replies = [{"received_at": at(hours=1)}, {"received_at": at(hours=1, microseconds=1)}]
     assert_same_rows(deliver(job, replies), [("kdc01", at(), 1, 0, 0.0, 1)])
-    assert [row.message_id for row in job.late_replies.read().collect()] == [2]
+    assert [row.message_id for row in spark.read.parquet(f"{out_dir}/late_replies").collect()] == [2]
 
 
-def test_a_silent_process_is_reported_without_waiting_for_its_next_row(spark, out_dir, deliver):
-    job = OverdueHeartbeats(spark, out_dir)
+def test_a_silent_process_is_reported_without_waiting_for_its_next_row(deliver):
+    job = stream_overdue_heartbeats
 
     def alert(host: int, resumed=None) -> tuple:
         return (host, "hive", at(), at(minutes=20), resumed)
@@ -139,32 +131,32 @@ def test_a_silent_process_is_reported_without_waiting_for_its_next_row(spark, ou
     assert_same_rows(deliver(job, [slow_to_arrive, back_again]), [alert(2, at(minutes=30))])
 
 
-def test_a_request_waits_across_restarts_despite_clocks_far_ahead(spark, out_dir, deliver):
+def test_a_request_waits_across_restarts_despite_clocks_far_ahead(deliver):
     def message(number: int, kind: str, flow: int, ts, received) -> dict:
         fields = ("message_id", "msg_type", "flow_id", "ts", "received_at")
         return dict(zip(fields, (number, kind, flow, ts, received)))
 
     ahead = [message(8, "AP_REQ", 8, at(days=9), at()), message(9, "AS_REP", 9, at(days=9), at())]
-    deliver(RequestPairs(spark, out_dir), [message(1, "AS_REQ", 1, at(), at()), *ahead])
-    deliver(RequestPairs(spark, out_dir), [message(2, "AS_REQ", 2, at(), at(minutes=50))])
+    deliver(stream_request_pairs, [message(1, "AS_REQ", 1, at(), at()), *ahead])
+    deliver(stream_request_pairs, [message(2, "AS_REQ", 2, at(), at(minutes=50))])
     reply = message(3, "AS_REP", 1, at(seconds=30), at(hours=1))
     assert_same_rows(
-        deliver(RequestPairs(spark, out_dir), [reply]),
+        deliver(stream_request_pairs, [reply]),
         [(1, 3, 30_000_000, False), (2, None, None, None), (8, None, None, None)],
     )
 
 
-def test_a_login_at_the_very_end_of_a_span_opens_a_new_one(spark, out_dir, deliver):
+def test_a_login_at_the_very_end_of_a_span_opens_a_new_one(deliver):
     times = [at(), at(days=7), at(days=14, microseconds=-1)]
     logins = [{"principal": "p", "host_id": 1, "ts": ts} for ts in times]
     assert_same_rows(
-        deliver(LoginSpans(spark, out_dir), logins),
+        deliver(stream_ticket_spans, logins),
         [("p", 1, at(), at(days=7), 1), ("p", 1, at(days=7), at(days=21, microseconds=-1), 2)],
     )
 
 
 def test_a_late_revision_does_not_revive_a_deleted_case(spark, out_dir, deliver):
-    job = CaseLibraryPublisher(spark, out_dir)
+    job = case_library_publish
     # The token is made up for the test.
     first = {"revision_id": 1, "case_path": "a.md", "body": "token: abc123"}
     assert [row.body for row in deliver(job, [first])] == ["[SECRET]"]
@@ -172,50 +164,54 @@ def test_a_late_revision_does_not_revive_a_deleted_case(spark, out_dir, deliver)
     assert not deliver(job, [deletion])
     assert not deliver(job, [first, {**first, "revision_id": 2, "changed_at": at(days=1)}])
 
-    log = job.change_log.read().select("changed_on", "case_path", "revision_id").collect()
+    change_log = spark.read.parquet(f"{out_dir}/change_log")
+    log = change_log.select("changed_on", "case_path", "revision_id").collect()
     assert_same_rows(log, [(at(days=n).date(), "a.md", n + 1) for n in range(3)])
     published = [pq.read_table(file).to_pylist() for file in Path(out_dir).rglob("*.parquet")]
     assert "abc123" not in str(published)
 
 
-@pytest.mark.parametrize("kind", [RequestPairs, LoginSpans, FlowProgress, TrailLoad])
-def test_a_job_that_has_seen_no_file_has_an_empty_result(spark, tmp_path, out_dir, kind):
-    job = kind(spark, out_dir)
-    (tmp_path / "inbox").mkdir()
-    job.drain(str(tmp_path / "inbox"))
-    assert job.result().collect() == []
+@pytest.mark.parametrize("job", INPUTS)
+def test_a_job_that_has_seen_no_file_has_an_empty_result(spark, empty_dir, tmp_path, job):
+    assert job(spark, empty_dir, inbox=str(tmp_path)).collect() == []
 
 
 def test_a_running_job_picks_up_new_files(spark, tmp_path, out_dir):
-    job, inbox = KeyStateReplay(spark, out_dir), tmp_path / "inbox"
-    write_file(inbox / "1.parquet", job.table, [{"principal": "p", "command": "addprinc"}])
+    session, inbox = spark.newSession(), tmp_path / "inbox"
+    write_file(inbox / "1.parquet", "kadmin_log", [{"principal": "p", "command": "addprinc"}])
     change = {"change_id": 2, "principal": "p", "command": "cpw"}
-    write_file(tmp_path / "2.parquet", job.table, [change])
-    query = job.start(str(inbox), every="200 milliseconds")
-    try:
-        query.processAllAvailable()
-        (inbox / "2.parquet").hardlink_to(tmp_path / "2.parquet")
-        query.processAllAvailable()
-    finally:
-        query.stop()
+    write_file(tmp_path / "2.parquet", "kadmin_log", [change])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(kadmin_replay, session, "", out_dir, str(inbox), "200 milliseconds")
+        while not (session.streams.active or job.done()):
+            time.sleep(0.1)
+        query = session.streams.active[0]
+        try:
+            query.processAllAvailable()
+            (inbox / "2.parquet").hardlink_to(tmp_path / "2.parquet")
+            query.processAllAvailable()
+        finally:
+            query.stop()
     assert_same_rows(job.result().collect(), [("p", "active", 2, 2, "cpw", at())])
 
 
-def test_a_backfill_goes_on_with_a_grown_archive_and_then_with_live_files(spark, out_dir, deliver):
+def test_a_backfill_goes_on_with_a_grown_archive_and_then_with_live_files(
+    spark, tmp_path, out_dir, deliver
+):
     replies = [{"ts": at(seconds=second)} for second in (0, 10, 10, 20, 30)]
     for known in (2, 4):
-        FailureRates(spark, out_dir).backfill(table_of(spark, "auth_messages", replies[:known]))
-        assert FailureRates(spark, out_dir).result().first().replies == known
-    assert deliver(FailureRates(spark, out_dir), replies)[0].replies == 5
+        archive = write_tables(tmp_path / f"first-{known}", auth_messages=replies[:known])
+        assert stream_failure_rates(spark, archive, out_dir).first().replies == known
+    assert deliver(stream_failure_rates, replies)[0].replies == 5
 
 
 @pytest.mark.parametrize(("remembered_days", "closed"), [(30, 1), (1, 2)])
 def test_a_flow_id_that_returns_keeps_its_first_attempt(
     spark, out_dir, deliver, remembered_days, closed
 ):
-    job = FlowProgress(spark, out_dir, remember=timedelta(days=remembered_days))
     for day in (0, 5):
         request = {"flow_id": 1, "msg_type": "AS_REQ", "ts": at(days=day)}
-        result = deliver(job, [request, {"flow_id": 2, "ts": at(days=day, hours=2)}])
+        rows = [request, {"flow_id": 2, "ts": at(days=day, hours=2)}]
+        result = deliver(stream_flow_progress, rows, remember=timedelta(days=remembered_days))
     assert_same_rows(result, [(1, at(), 1, at(), "expired")])
-    assert job.settled.read().count() == closed
+    assert spark.read.parquet(f"{out_dir}/flows").count() == closed

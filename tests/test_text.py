@@ -1,7 +1,5 @@
 """Log layouts, masking, links, similarity and templates."""
 
-from __future__ import annotations
-
 import itertools
 import random
 import re
@@ -10,20 +8,17 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from realmscope.functions.layouts import iso_time, web_time
-from realmscope.functions.links import resolve_link
-from realmscope.functions.masking import masked
-from realmscope.functions.text import tokens
-from realmscope.functions.times import MINUTE, from_instant, slot_of, slot_start, to_instant
-from realmscope.operators.similarity import similar_pairs
-from realmscope.plans.logs.classification import log_template_mining, propose_rules, rule_coverage
-from tests.building import frame, table_of
+from realmscope.functions.text import iso_time, mask_secrets, web_time
+from realmscope.plans.cases import case_link_audit, case_near_duplicates
+from realmscope.plans.classifier import log_template_mining, rule_coverage
+from realmscope.plans.metrics import thread_breach_runs
+from tests.building import frame, write_tables
 from tests.comparing import assert_same_rows
 
 
-def apply(spark, function, values, kind="string") -> dict:
-    table = frame(spark, f"value {kind}", [(value,) for value in values])
-    return dict(table.select("value", function("value")).collect())
+def apply(spark, function, values) -> dict:
+    table = frame(spark, "value string", [(value,) for value in values])
+    return dict(table.select("value", function(F.col("value"))).collect())
 
 
 def test_only_real_moments_are_times(spark):
@@ -46,33 +41,41 @@ def test_only_real_moments_are_times(spark):
     assert apply(spark, web_time, web) == web
 
 
-def test_slots_and_instants_ignore_clock_changes_and_the_epoch(spark):
+def test_slots_ignore_clock_changes_and_the_epoch(spark, tmp_path):
     slots = {
         datetime(2026, 3, 8, 2, 44, 59, 999_999): datetime(2026, 3, 8, 2, 30),
         datetime(2025, 11, 2, 1, 45): datetime(2025, 11, 2, 1, 45),
         datetime(1969, 12, 31, 23, 59, 59, 500_000): datetime(1969, 12, 31, 23, 45),
     }
-    width, kind = 15 * MINUTE, "timestamp_ntz"
-    assert apply(spark, lambda ts: slot_start(slot_of(ts, width), width), slots, kind) == slots
-    there_and_back = apply(spark, lambda ts: from_instant(to_instant(ts)), slots, kind)
-    assert there_and_back == {ts: ts for ts in slots}
-
-
-def test_tokens_fold_only_ascii(spark):
-    assert apply(spark, tokens, ["KDC-01时钟 Key état"]) == {
-        "KDC-01时钟 Key état": ["kdc", "01", "时", "钟", "ey", "tat"]
-    }
+    samples = [{"metric": "threads", "reading": 900.0, "ts": ts} for ts in slots]
+    breaches = thread_breach_runs(spark, write_tables(tmp_path, metric_samples=samples), min_slots=1)
+    assert {row.started_at for row in breaches.collect()} == set(slots.values())
 
 
-def test_links_resolve_like_file_paths(spark):
-    targets = {
-        "x.md#part": "a/b/x.md",
-        "#part": "a/b/case.md",
-        "../.././/x.md": "x.md",
-        "/c/../x.md": "x.md",
-        "../../../a/x.md": None,
+def test_tokens_fold_only_ascii(spark, tmp_path):
+    bodies = {
+        "mixed": "KDC-01时钟 \N{KELVIN SIGN}ey état",
+        "same tokens": "kdc 01 时 钟 ey tat",
+        "fully folded": "kdc 01 时 钟 key tat",
     }
-    assert apply(spark, lambda to: resolve_link(F.lit("a/b/case.md"), to), targets) == targets
+    cases = [{"case_path": path, "body": body} for path, body in bodies.items()]
+    pairs = case_near_duplicates(spark, write_tables(tmp_path, case_revisions=cases))
+    assert_same_rows(pairs.collect(), [("mixed", "same tokens", 1.0)])
+
+
+def test_links_resolve_like_file_paths(spark, tmp_path):
+    targets = ["x.md#part", "#part", "../.././/x.md", "/c/../x.md", "../../../a/x.md"]
+    cases = [{"case_path": path} for path in ("a/b/x.md", "a/x.md", "x.md")]
+    cases.append({"case_path": "a/b/case.md", "body": " ".join(f"[a]({to})" for to in targets)})
+    assert_same_rows(
+        case_link_audit(spark, write_tables(tmp_path, case_revisions=cases)).collect(),
+        [
+            ("a/b/case.md", 5, 0, 1, 0),
+            ("a/b/x.md", 0, 0, 0, 1),
+            ("a/x.md", 0, 0, 0, 0),
+            ("x.md", 0, 0, 0, 1),
+        ],
+    )
 
 
 def test_masking_equals_the_plain_patterns_and_can_be_repeated(spark):
@@ -86,34 +89,36 @@ def test_masking_equals_the_plain_patterns_and_can_be_repeated(spark):
         return re.sub(r"[A-Za-z0-9._-]+@[a-z0-9-]+(\.[a-z0-9-]+)+", "[EMAIL]", text)
 
     expected = {text: plainly(text) for text in texts}
-    assert apply(spark, masked, texts) == expected
-    assert apply(spark, lambda text: masked(masked(text)), texts) == expected
+    assert apply(spark, mask_secrets, texts) == expected
+    assert apply(spark, lambda text: mask_secrets(mask_secrets(text)), texts) == expected
 
 
 def test_masking_copes_with_very_long_lines(spark):
     long_word, long_domain = "w" * 500_000, "a@b" + ".c" * 100_000
-    result = apply(spark, masked, [f"{long_word} {long_domain}"])
+    result = apply(spark, mask_secrets, [f"{long_word} {long_domain}"])
     assert list(result.values()) == [f"{long_word} [EMAIL]"]
 
 
 @pytest.mark.parametrize("threshold", [0.4, 0.7])
-def test_no_similar_pair_is_missed(spark, threshold):
+def test_no_similar_pair_is_missed(spark, tmp_path, threshold):
     draw, sets = random.Random(2), {}
     for number in range(160):
         boilerplate = range(draw.choice([0, 7, 14]))
         own = draw.sample(range(100, 112), draw.randrange(1, 8))
-        sets[number] = {*boilerplate, *own} if number % 4 else set(range(10))
+        sets[f"{number:03d}.md"] = {*boilerplate, *own} if number % 4 else set(range(10))
     expected = [
         (a, b, jaccard)
         for a, b in itertools.combinations(sets, 2)
         if (jaccard := len(sets[a] & sets[b]) / len(sets[a] | sets[b])) >= threshold
     ]
-    rows = [*((number, sorted(items)) for number, items in sets.items()), (-1, None), (-2, None)]
-    result = similar_pairs(frame(spark, "id int, items array<bigint>", rows), threshold)
+    cases = [{"case_path": path, "body": " ".join(map(str, words))} for path, words in sets.items()]
+    cases += [{"case_path": "blank.md"}, {"case_path": "empty.md"}]
+    data = write_tables(tmp_path, case_revisions=cases)
+    result = case_near_duplicates(spark, data, min_jaccard=threshold, shingle_size=1)
     assert_same_rows(result.collect(), expected)
 
 
-def test_templates_separate_wording_from_values(spark):
+def test_templates_separate_wording_from_values(spark, tmp_path):
     words = ["alpha", "beta", "gamma", "delta", "omega", "sigma"]
     messages = [f"pool {word} rejected {n} calls" for n, word in enumerate(words * 30)]
     messages += [f"pool {word} is (almost) full" for word in words]
@@ -121,9 +126,9 @@ def test_templates_separate_wording_from_values(spark):
     # The password is made up for the test.
     messages += ["login with password=hunter2 failed", "clock is off", "keytab is known"]
     lines = [{"line_text": f"2026-03-10 00:00:00,000 WARN [t] a.B: {text}"} for text in messages]
-    rules = table_of(spark, "triage_rules", [{"regex": "keytab"}])
+    data = write_tables(tmp_path, raw_logs=lines, triage_rules=[{"regex": "keytab"}])
 
-    found = propose_rules(table_of(spark, "raw_logs", lines), rules).collect()
+    found = log_template_mining(spark, data).collect()
     assert {row.template: row.lines for row in found} == {
         "pool <*> rejected <*> calls": 180,
         "pool <*> is (almost) full": 6,
@@ -139,7 +144,7 @@ def test_templates_separate_wording_from_values(spark):
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_templates_account_for_every_unclassified_line(spark, request, data):
     folder = request.getfixturevalue(data)
-    unclassified = rule_coverage(spark, folder).filter("rule_id IS NULL").first().matched
+    unclassified = rule_coverage(spark, folder).where(F.col("rule_id").isNull()).first().matched
     templates = log_template_mining(spark, folder).collect()
     assert sum(row.lines for row in templates) == unclassified
     assert len(templates) <= 12

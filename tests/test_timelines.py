@@ -1,6 +1,4 @@
-"""Sliced windows, as-of joins and the operators built on them, against plain Python."""
-
-from __future__ import annotations
+"""Sliced windows, as-of joins, quantiles and the jobs built on them, against plain Python."""
 
 import random
 import statistics
@@ -11,21 +9,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from realmscope.operators.asof import asof_join
-from realmscope.operators.ordered import (
-    Following,
-    Greatest,
-    Latest,
-    Total,
-    running,
-    segments,
-    timeline,
-)
-from realmscope.operators.quantiles import exact_quantiles, with_median_and_mad
-from realmscope.operators.ranking import area_under_roc, pareto
-from realmscope.operators.sequences import step_times
-from realmscope.operators.throttle import throttle
-from tests.building import at, frame
+from realmscope.constants import STEPS
+from realmscope.operators.quantiles import exact_quantiles
+from realmscope.operators.timelines import asof_join, with_running
+from realmscope.plans.failures import cause_pareto
+from realmscope.plans.flows import step_times
+from realmscope.plans.metrics import metric_outliers
+from realmscope.streaming.alerts import burst_alerts
+from tests.building import at, frame, write_tables
 from tests.comparing import assert_same_rows
 
 EVENTS = "key string, ts timestamp_ntz, id bigint, value bigint"
@@ -52,26 +43,25 @@ def histories(events: list[tuple], descending: bool = False) -> list[list[tuple]
     return list(by_key.values())
 
 
+@pytest.mark.parametrize("exclusive", [False, True])
 @pytest.mark.parametrize("descending", [False, True])
-def test_running_values_cross_slices(spark, descending):
+def test_running_values_cross_slices(spark, descending, exclusive):
     events, expected = random_events(1), []
     for history in histories(events, descending):
         for place, event in enumerate(history):
-            before = [e[3] for e in history[:place] if e[3] is not None]
-            through = [e[3] for e in history[: place + 1] if e[3] is not None]
-            following = history[place + 1][2] if place + 1 < len(history) else None
-            totals = (sum(through), through[-1]) if through else (None, None)
-            earlier = (max(before), before[-1]) if before else (None, None)
-            expected.append((*event, *totals, *earlier, following))
-
-    result = running(
+            so_far = history[:place] if exclusive else history[: place + 1]
+            values = [e[3] for e in so_far if e[3] is not None]
+            running = (sum(values), min(values), max(values)) if values else (None, None, None)
+            expected.append((*event, *running))
+
+    value = F.col("value")
+    result = with_running(
         frame(spark, EVENTS, events),
-        timeline(["key"], "ts", "id", descending=descending),
-        total=Total("value"),
-        latest=Latest("value"),
-        greatest_before=Greatest("value", before=True),
-        previous=Latest("value", before=True),
-        following=Following("id"),
+        keys=["key"],
+        order=["ts", "id"],
+        aggregates={"total": (F.sum, value), "least": (F.min, value), "most": (F.max, value)},
+        descending=descending,
+        exclusive=exclusive,
     )
     assert_same_rows(result.collect(), expected)
 
@@ -85,12 +75,16 @@ def test_segments_are_stitched_across_slices(spark, descending):
             ids = [event[2] for event in history[start:end]]
             expected.append((history[0][0], len(ids), min(ids), max(ids)))
 
-    result = segments(
+    opener = F.when(F.col("value") == 0, F.struct("ts", "id"))
+    marked = with_running(
         frame(spark, EVENTS, events),
-        timeline(["key"], "ts", "id", descending=descending),
-        opens=F.col("value") == 0,
-        measures={"rows": (F.sum, F.lit(1)), "low": (F.min, "id"), "high": (F.max, "id")},
+        keys=["key"],
+        order=["ts", "id"],
+        aggregates={"opener": (F.min if descending else F.max, opener)},
+        descending=descending,
     )
+    result = marked.groupBy("key", "opener").agg(F.count("*"), F.min("id"), F.max("id"))
+    result = result.drop("opener")
     assert_same_rows(result.collect(), expected)
 
 
@@ -109,14 +103,12 @@ def test_asof_join_finds_the_nearest_event(spark, forward, within):
         expected.append((*row, *(min if forward else max)(fitting, default=(None, None, None))))
 
     right = frame(spark, EVENTS, events).toDF("key", "at", "event_id", "payload")
-    result = asof_join(
-        frame(spark, EVENTS, rows), right, ["key"], "ts", "at", "event_id", forward, within
-    )
+    result = asof_join(frame(spark, EVENTS, rows), right, ["key"], "ts", "at", forward, within)
     assert_same_rows(result.collect(), expected)
 
 
 @pytest.mark.parametrize("max_group_rows", [1000, 30], ids=["folded", "hot keys followed"])
-def test_throttle_lets_one_event_through_per_quiet_time(spark, max_group_rows):
+def test_one_failure_raises_an_alert_per_quiet_time(spark, max_group_rows):
     events, quiet, expected = [e for e in random_events(5) if e[0]], timedelta(minutes=10), []
     for history in histories(events):
         passed = []
@@ -127,21 +119,22 @@ def test_throttle_lets_one_event_through_per_quiet_time(spark, max_group_rows):
                 passed[-1][3] += 1
         expected += passed
 
-    result = throttle(frame(spark, EVENTS, events), ["key"], "ts", "id", quiet, max_group_rows)
+    failures = frame(spark, EVENTS, events).toDF("principal", "ts", "message_id", "code")
+    alerts = burst_alerts(failures.withColumn("code", F.lit("KRB-1")), max_group_rows)
+    result = alerts.select("principal", "raised_at", "message_id", "suppressed")
     assert_same_rows(result.collect(), expected)
 
 
 def test_steps_that_need_one_repair_after_another(spark):
-    kinds = "abcdef"
-    # Each kind occurs just too early for the step before it, and then again in time.
-    staircase = [(1, at(seconds=10), "a")]
-    for step, kind in enumerate(kinds[1:], start=1):
-        staircase += [(1, at(seconds=10 * step - 1), kind), (1, at(seconds=10 * step + 10), kind)]
-    at_once = [(2, at(), kind) for kind in kinds]
-    broken = [(3, at(seconds=5), "a"), (3, at(), "b"), (3, at(seconds=9), "c"), (4, at(), "b")]
-    events = frame(spark, "key int, ts timestamp_ntz, kind string", staircase + at_once + broken)
-
-    result = step_times(events, "key", "ts", "kind", {kind: kind for kind in kinds})
+    # Each type occurs just too early for the step before it, and then again in time.
+    rows = [(1, at(seconds=10), "AS_REQ")]
+    for step, kind in enumerate(STEPS[1:], start=1):
+        rows += [(1, at(seconds=10 * step - 1), kind), (1, at(seconds=10 * step + 10), kind)]
+    rows += [(2, at(), kind) for kind in STEPS]
+    rows += [(3, at(seconds=5), "AS_REQ"), (3, at(), "AS_REP"), (3, at(seconds=9), "TGS_REQ")]
+    rows += [(4, at(), "AS_REP")]
+
+    result = step_times(frame(spark, "flow_id int, ts timestamp_ntz, msg_type string", rows))
     assert_same_rows(
         result.collect(),
         [
@@ -167,39 +160,36 @@ def test_quantiles_are_exact(spark, max_group_rows):
     expected = []
     for key in {key for key, _ in rows}:
         values = [value for k, value in rows if k == key and value is not None]
-        found = np.quantile(values, list(levels.values())).tolist() if values else [None] * 4
-        expected.append((key, sum(k == key for k, _ in rows), *found))
+        if values:
+            expected.append((key, *np.quantile(values, list(levels.values())).tolist()))
 
-    table = frame(spark, "key string, value double", rows)
-    result = exact_quantiles(
-        table, ["key"], "value", levels, {"rows": F.count("*")}, max_group_rows=max_group_rows
-    )
+    histogram = frame(spark, "key string, value double", rows).groupBy("key", "value").count()
+    result = exact_quantiles(histogram, ["key"], "value", levels, max_group_rows)
     assert_same_rows(result.collect(), expected)
 
 
 @pytest.mark.parametrize("max_group_rows", [1000, 20], ids=["built in", "hot groups ranked"])
-def test_median_and_mad_are_exact(spark, max_group_rows):
-    rows, expected = random_readings(), []
-    for key, value in rows:
+def test_median_and_mad_are_exact(spark, tmp_path, max_group_rows):
+    rows, samples, expected = random_readings(), [], []
+    for minute, (key, value) in enumerate(rows):
+        samples.append({"metric": key, "reading": value, "ts": at(minutes=minute)})
         values = [v for k, v in rows if k == key]
         median = statistics.median(values)
         mad = statistics.median(abs(v - median) for v in values)
-        expected.append((key, value, len(values), median, mad))
+        if mad and value != median:
+            expected.append((key, at(minutes=minute), value, median, mad))
 
-    table = frame(spark, "key string, value double", rows)
-    result = with_median_and_mad(table, ["key"], "value", max_group_rows=max_group_rows)
+    data = write_tables(tmp_path, metric_samples=samples)
+    outliers = metric_outliers(spark, data, 0, min_readings=1, max_group_rows=max_group_rows)
+    result = outliers.select("metric", "ts", "reading", "series_median", "series_mad")
     assert_same_rows(result.collect(), expected)
 
 
-def test_pareto_includes_the_item_that_crosses_the_line_but_none_after_it(spark):
-    counts = frame(spark, "item string, n bigint", [("c", 20), ("a", 60), ("b", 20)])
+def test_pareto_includes_the_cause_that_crosses_the_line_but_none_after_it(spark, tmp_path):
+    failures = [{"error_code": code} for code in "C" * 20 + "A" * 60 + "B" * 20]
+    causes = [{"code": code, "cause": code.lower()} for code in "ABC"]
+    data = write_tables(tmp_path, auth_messages=failures, error_dictionary=causes)
     assert_same_rows(
-        pareto(counts, "item", "n").collect(),
+        cause_pareto(spark, data).collect(),
         [("a", 60, 1, 0.6, 0.6, True), ("b", 20, 2, 0.2, 0.8, True), ("c", 20, 3, 0.2, 1.0, False)],
     )
-
-
-def test_area_under_roc_counts_ties_half(spark):
-    rows = [(0.9, True), (0.5, True), (0.5, False), (0.1, False), (0.7, None)]
-    result = area_under_roc(frame(spark, "score double, label boolean", rows), "score", "label")
-    assert_same_rows(result.collect(), [(2, 2, 3.5 / 4)])
