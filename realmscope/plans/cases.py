@@ -91,6 +91,42 @@ def capability_matrix(spark: SparkSession, data_dir: str, target: float = 3) ->
     )
 
 
+def case_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each problem class's share of the failures against its share of the written cases.
+
+    The classes with the greatest ``shortfall`` are those to write up next.
+    """
+    revisions = spark.read.parquet(f"{data_dir}/case_revisions.parquet")
+    messages = spark.read.parquet(f"{data_dir}/auth_messages.parquet")
+    dictionary = spark.read.parquet(f"{data_dir}/error_dictionary.parquet")
+
+    per_code = (
+        messages.where(F.col("error_code").isNotNull())
+        .groupBy(F.upper(F.trim("error_code")).alias("code"))
+        .agg(F.count_distinct("message_id").alias("failures"))
+    )
+    written = (
+        _current_cases(revisions, "problem_class", "doc_kind")
+        .groupBy("problem_class")
+        .agg(
+            F.count("*").alias("cases"),
+            F.count_if(F.col("doc_kind") == "runbook").alias("runbooks"),
+        )
+    )
+    # The classes are the dictionary's few subtrees, so one task can total them.
+    all_classes = Window.partitionBy()
+    return (
+        dictionary.join(per_code, "code", "left")
+        .groupBy(F.col("subtree").alias("problem_class"))
+        .agg(F.sum("failures").alias("failures"))
+        .join(written, "problem_class", "left")
+        .fillna(0, ["failures", "cases", "runbooks"])
+        .withColumn("failure_share", F.try_divide("failures", F.sum("failures").over(all_classes)))
+        .withColumn("case_share", F.try_divide("cases", F.sum("cases").over(all_classes)))
+        .withColumn("shortfall", F.col("failure_share") - F.coalesce("case_share", F.lit(0)))
+    )
+
+
 def case_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find cases filed more than once with the same text, and choose the one to keep.
 

@@ -9,7 +9,18 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from realmscope.constants import EXACT_SECONDS, REPLIES, REPLY_TIMEOUT, REPORT_TIME, REQUESTS, STEPS
+from realmscope.constants import (
+    EXACT_SECONDS,
+    KDC_REPLIES,
+    KDC_REQUESTS,
+    PRIMARY_KDC,
+    REPLIES,
+    REPLY_TIMEOUT,
+    REPORT_TIME,
+    REQUESTS,
+    STANDBY_KDC,
+    STEPS,
+)
 from realmscope.operators.quantiles import exact_quantiles
 from realmscope.operators.timelines import asof_join
 from realmscope.sources.storage import ensure_checkpoint_dir
@@ -215,3 +226,42 @@ def stuck_requests(
         )
         .where(F.col("waiting_since") < now - patience)
     )
+
+
+def kdc_failover_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per day how long clients wait for one KDC before they try the other.
+
+    A failover is an exchange whose request went to both KDCs. It is ``rescued`` if the second one
+    granted it. Long delays call for a shorter client timeout, few rescues for a look at the copy.
+    """
+    messages = spark.read.parquet(f"{data_dir}/auth_messages.parquet")
+
+    msg_type = F.col("msg_type")
+    per_kdc = (
+        messages.where(F.col("server").isin(PRIMARY_KDC, STANDBY_KDC))
+        .where(F.col("flow_id").isNotNull() & msg_type.isin(KDC_REQUESTS + KDC_REPLIES))
+        .groupBy("flow_id", F.substring_index(msg_type, "_", 1).alias("exchange"), "server")
+        .agg(
+            F.min(F.when(msg_type.isin(KDC_REQUESTS), F.col("ts"))).alias("asked_at"),
+            F.bool_or(msg_type.isin(KDC_REPLIES) & F.col("error_code").isNull()).alias("granted"),
+        )
+        .where(F.col("asked_at").isNotNull())
+    )
+    attempt = F.struct("asked_at", "server", "granted")
+    delay = (F.col("second.asked_at") - F.col("first.asked_at")).cast(EXACT_SECONDS).cast("double")
+    return (
+        per_kdc.groupBy("flow_id", "exchange")
+        .agg(F.min(attempt).alias("first"), F.max(attempt).alias("second"))
+        .where(F.col("first.server") != F.col("second.server"))
+        .groupBy(
+            F.col("first.asked_at").cast("date").alias("day"),
+            F.col("first.server").alias("from_kdc"),
+            F.col("second.server").alias("to_kdc"),
+        )
+        .agg(
+            F.count("*").alias("failovers"),
+            F.count_if("second.granted").alias("rescued"),
+            F.avg(delay).alias("mean_delay_s"),
+            F.max(delay).alias("max_delay_s"),
+        )
+    )

@@ -1,5 +1,7 @@
 """The host inventory: checking it against the standing rules, and getting hosts ready for work.
 
+A key is deployed if it was last seen in its host's latest scan.
+
 Where a join's lookup side is an aggregate on the join key, it carries a ``rebalance`` hint. The
 join then shuffles both sides itself, which adaptive execution needs in order to split a hot key.
 """
@@ -54,10 +56,12 @@ def host_diagnosis(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     check_columns(dump, "principal_dump")
     out_dir = job_folder(spark, "host_diagnosis", out_dir)
 
-    last_scans = scans.groupBy("host_id").agg(F.max("scanned_at").alias("scanned_at"))
+    last_seen = F.max("scanned_at").alias("scanned_at")
     is_private = F.col("file_mode").isNotNull() & F.col("file_mode").isin(PRIVATE_MODES)
     keytabs = (
-        scans.join(last_scans, ["host_id", "scanned_at"], "left_semi")
+        scans.groupBy("host_id", "file_mode", "principal", "kvno")
+        .agg(last_seen)
+        .join(scans.groupBy("host_id").agg(last_seen), ["host_id", "scanned_at"], "left_semi")
         .join(dump.where(F.col("kdc") == PRIMARY_KDC), ["principal", "kvno"], "left")
         .groupBy("host_id", "principal")
         .agg(
@@ -197,17 +201,17 @@ def node_onboarding(spark: SparkSession, data_dir: str, out_dir: str | None = No
         .withColumn("reason", obstacle)
         .withColumn("principal", F.when(F.col("reason").isNull(), principal))
     )
-    last_scans = scans.groupBy("host_id").agg(F.max("scanned_at").alias("scanned_at"))
+    last_seen = F.max("scanned_at").alias("scanned_at")
     deployed = (
-        scans.join(last_scans, ["host_id", "scanned_at"], "left_semi")
-        .select("host_id", "principal", "kvno", F.lit(True).alias("deployed"))
-        .distinct()
+        scans.groupBy("host_id", "principal", "kvno")
+        .agg(last_seen)
+        .join(scans.groupBy("host_id").agg(last_seen), ["host_id", "scanned_at"], "left_semi")
     )
     next_step = (
         F.when(F.col("reason").isNotNull(), "blocked")
         .when(F.col("kvno").isNull(), "create")
         .when(F.col("disabled"), "enable")
-        .when(F.col("deployed").isNull(), "distribute")
+        .when(F.col("scanned_at").isNull(), "distribute")
         .otherwise("ready")
     )
     plan = (
@@ -246,9 +250,11 @@ def cipher_retirement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = dump.where((F.col("kdc") == PRIMARY_KDC) & ~F.col("disabled")).select(
         "principal", "kvno", F.coalesce(has_aes, F.lit(False)).alias("aes_at_kdc")
     )
-    last_scans = scans.groupBy("host_id").agg(F.max("scanned_at").alias("scanned_at"))
+    last_seen = F.max("scanned_at").alias("scanned_at")
     keys = (
-        scans.join(last_scans, ["host_id", "scanned_at"], "left_semi")
+        scans.groupBy("host_id", "principal", "kvno", "enctype")
+        .agg(last_seen)
+        .join(scans.groupBy("host_id").agg(last_seen), ["host_id", "scanned_at"], "left_semi")
         .join(entries, ["principal", "kvno"])
         .groupBy("host_id", "principal", "aes_at_kdc")
         .agg(F.count_if(F.lower("enctype").startswith("aes")).alias("aes_keys"))

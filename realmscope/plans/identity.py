@@ -80,11 +80,13 @@ def dormant_principals(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(F.explode(F.array("principal", "service")).alias("principal"))
         .distinct()
     )
-    last_scans = scans.groupBy("host_id").agg(F.max("scanned_at").alias("scanned_at"))
+    last_seen = F.max("scanned_at").alias("scanned_at")
     holders = (
-        scans.join(last_scans, ["host_id", "scanned_at"], "left_semi")
+        scans.groupBy("host_id", "principal")
+        .agg(last_seen)
+        .join(scans.groupBy("host_id").agg(last_seen), ["host_id", "scanned_at"], "left_semi")
         .groupBy("principal")
-        .agg(F.count_distinct("host_id").alias("keytab_hosts"))
+        .agg(F.count("*").alias("keytab_hosts"))
     )
     return (
         dump.where((F.col("kdc") == PRIMARY_KDC) & ~F.col("disabled"))
@@ -138,8 +140,8 @@ def _walk(pointers: DataFrame) -> tuple[DataFrame, int]:
             return walks, 0
         if not progress.get["changed"]:
             # While some walk is on its way into a ring, each pass leaves fewer names occupied.
-            vacated = before.where(going).select("at").subtract(walks.select("at"))
-            if vacated.isEmpty():
+            occupied = before.where(going).select("at").distinct()
+            if occupied.join(walks.select("at").distinct(), "at", "left_anti").isEmpty():
                 return walks, progress.get["going"]
 
 

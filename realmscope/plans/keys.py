@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from realmscope.constants import KEY_COMMANDS, TICK
+from realmscope.constants import KEY_COMMANDS, PRIMARY_KDC, REPORT_TIME, TICK
 from realmscope.operators.timelines import asof_join, points_within, with_running
 from realmscope.sources.storage import ensure_checkpoint_dir, job_folder
 
@@ -33,7 +33,7 @@ def _numbered_changes(admin_log: DataFrame) -> DataFrame:
         keys=["principal"],
         order=["ts", "change_id"],
         aggregates={"position": (F.sum, F.lit(1)), "last_boundary": (F.max, boundary)},
-        slice_by=timedelta(hours=1),
+        slice_by=timedelta(days=1),
     ).checkpoint()
     creations = numbered.where(command == "addprinc").select(
         "last_boundary", position.alias("created_position")
@@ -120,11 +120,13 @@ def kdc_restore_impact(
         )
         .where(F.col("lost_changes") > 0)
     )
-    last_scans = scans.groupBy("host_id").agg(F.max("scanned_at").alias("scanned_at"))
+    last_seen = F.max("scanned_at").alias("scanned_at")
     holders = (
-        scans.join(last_scans, ["host_id", "scanned_at"], "left_semi")
+        scans.groupBy("host_id", "principal")
+        .agg(last_seen)
+        .join(scans.groupBy("host_id").agg(last_seen), ["host_id", "scanned_at"], "left_semi")
         .groupBy("principal")
-        .agg(F.count_distinct("host_id").alias("hosts"))
+        .agg(F.count("*").alias("hosts"))
     )
     effect = (
         F.when(F.col("in_backup") & F.col("exists_now"), "key_rolled_back")
@@ -139,6 +141,74 @@ def kdc_restore_impact(
     )
 
 
+def key_rotation_due(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = REPORT_TIME,
+    max_age: timedelta = timedelta(days=180),
+) -> DataFrame:
+    """List the enabled principals whose key is overdue for rotation, and the hosts it would touch.
+
+    A key that the log does not mention is older than the log, and is listed without an age.
+    """
+    dump = spark.read.parquet(f"{data_dir}/principal_dump.parquet")
+    admin_log = spark.read.parquet(f"{data_dir}/kadmin_log.parquet")
+    scans = spark.read.parquet(f"{data_dir}/keytab_scans.parquet")
+
+    now = F.lit(as_of.isoformat()).cast("timestamp_ntz")
+    newest_keys = (
+        admin_log.where(F.col("succeeded") & F.col("command").isin("addprinc", "ktadd", "cpw"))
+        .where(F.col("ts") <= now)
+        .groupBy("principal")
+        .agg(F.max("ts").alias("keyed_at"))
+    )
+    last_seen = F.max("scanned_at").alias("scanned_at")
+    holders = (
+        scans.groupBy("host_id", "principal")
+        .agg(last_seen)
+        .join(scans.groupBy("host_id").agg(last_seen), ["host_id", "scanned_at"], "left_semi")
+        .groupBy("principal")
+        .agg(F.count("*").alias("hosts"))
+    )
+    return (
+        dump.where((F.col("kdc") == PRIMARY_KDC) & ~F.col("disabled"))
+        .join(newest_keys, "principal", "left")
+        .where(F.col("keyed_at").isNull() | (F.col("keyed_at") < now - max_age))
+        .join(holders, "principal", "left")
+        .fillna({"hosts": 0})
+        .withColumn("age_days", F.extract(F.lit("DAY"), now - F.col("keyed_at")))
+        .select("principal", "tenant", "kvno", "keyed_at", "age_days", "hosts")
+    )
+
+
+def password_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which administrators changed passwords of principals that log in with keytabs.
+
+    That voids every deployed copy of the key at once, and is against the rules in production. A
+    change is ``risky`` if a scan had shown the principal in some keytab before it was made.
+    """
+    admin_log = spark.read.parquet(f"{data_dir}/kadmin_log.parquet")
+    scans = spark.read.parquet(f"{data_dir}/keytab_scans.parquet")
+
+    # A rebalanced aggregate is shuffled anew, which lets Spark split the join on a hot principal.
+    deployed = scans.groupBy("principal").agg(F.min("scanned_at").alias("since")).hint("rebalance")
+    risky = F.col("succeeded") & (F.col("ts") >= F.col("since"))
+    return (
+        admin_log.where(F.col("command") == "cpw")
+        .select("change_id", "ts", "principal", "succeeded", "issued_by")
+        .distinct()
+        .join(deployed, "principal", "left")
+        .groupBy("issued_by")
+        .agg(
+            F.count_if(F.col("succeeded")).alias("changes"),
+            F.count_if(~F.col("succeeded")).alias("refused"),
+            F.count_if(risky).alias("risky_changes"),
+            F.count_distinct(F.when(risky, F.col("principal"))).alias("principals_at_risk"),
+            F.max(F.when(risky, F.col("ts"))).alias("last_risky_at"),
+        )
+    )
+
+
 def password_change_fallout(
     spark: SparkSession,
     data_dir: str,

@@ -1,7 +1,8 @@
 """The keytabs deployed on hosts: their faults, their key versions and how far a leak would reach.
 
 Whoever can read a keytab can log in as its principal, and a keytab works only while it holds the
-key version (``kvno``) that the KDC has. Unless said otherwise, a host's latest scan counts.
+key version (``kvno``) that the KDC has. Unless said otherwise, a host's latest scan counts. Its
+entries are those last seen at that time, which folds weekly repeats and copies before any join.
 """
 
 import itertools
@@ -31,11 +32,11 @@ def keytab_patrol(spark: SparkSession, data_dir: str, out_dir: str | None = None
     principal, mode = F.col("principal"), F.col("file_mode")
     primary = dump.where(F.col("kdc") == PRIMARY_KDC).select("principal", "kvno", "kdc")
     at_kdc = F.col("kdc").isNotNull()
-    last_scans = scans.groupBy("host_id").agg(F.max("scanned_at").alias("scanned_at"))
+    last_seen = F.max("scanned_at").alias("scanned_at")
     keys = (
-        scans.join(last_scans, ["host_id", "scanned_at"], "left_semi")
-        .drop("scanned_at")
-        .distinct()
+        scans.groupBy(*KEY_ENTRY, "file_mode", "kvno", "enctype")
+        .agg(last_seen)
+        .join(scans.groupBy("host_id").agg(last_seen), ["host_id", "scanned_at"], "left_semi")
         .join(primary, ["principal", "kvno"], "left")
         .groupBy(*KEY_ENTRY)
         .agg(
@@ -76,9 +77,11 @@ def kvno_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
     kvno, kdc_kvno, hosts = F.col("kvno"), F.col("kdc_kvno"), F.col("hosts")
     versions = dump.where(F.col("kdc") == PRIMARY_KDC).select("principal", kvno.alias("kdc_kvno"))
-    last_scans = scans.groupBy("host_id").agg(F.max("scanned_at").alias("scanned_at"))
+    last_seen = F.max("scanned_at").alias("scanned_at")
     deployed = (
-        scans.join(last_scans, ["host_id", "scanned_at"], "left_semi")
+        scans.groupBy("host_id", "principal", "kvno")
+        .agg(last_seen)
+        .join(scans.groupBy("host_id").agg(last_seen), ["host_id", "scanned_at"], "left_semi")
         .dropna(subset=["principal", "kvno"])
         .groupBy("principal", "host_id")
         .agg(F.max(kvno).alias("kvno"))
@@ -126,9 +129,11 @@ def kvno_repair(
     version = len(finished_batches(spark, f"{out_dir}/inventory")) - 1
     if rescan or version < 0:
         version += 1
-        last_scans = scans.groupBy("host_id").agg(F.max("scanned_at").alias("scanned_at"))
+        last_seen = F.max("scanned_at").alias("scanned_at")
         scanned = (
-            scans.join(last_scans, ["host_id", "scanned_at"], "left_semi")
+            scans.groupBy(*KEY_ENTRY, "kvno")
+            .agg(last_seen)
+            .join(scans.groupBy("host_id").agg(last_seen), ["host_id", "scanned_at"], "left_semi")
             .where(F.col("principal").isNotNull())
             .groupBy(*KEY_ENTRY)
             .agg(F.max("kvno").alias("kvno"))
@@ -247,12 +252,12 @@ def keytab_sharing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     work_dir = job_folder(spark, "keytab_sharing_groups")
     scans = spark.read.parquet(f"{data_dir}/keytab_scans.parquet")
 
-    last_scans = scans.groupBy("host_id").agg(F.max("scanned_at").alias("scanned_at"))
+    last_seen = F.max("scanned_at").alias("scanned_at")
     held = (
-        scans.join(last_scans, ["host_id", "scanned_at"], "left_semi")
+        scans.groupBy("host_id", "principal")
+        .agg(last_seen)
+        .join(scans.groupBy("host_id").agg(last_seen), ["host_id", "scanned_at"], "left_semi")
         .where(F.col("principal").isNotNull())
-        .select("host_id", "principal")
-        .distinct()
     )
     # Rebalanced aggregates are shuffled anew, which lets Spark split a join on a hot key.
     anchors = held.groupBy("principal").agg(F.min("host_id").alias("anchor")).hint("rebalance")

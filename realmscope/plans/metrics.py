@@ -215,6 +215,8 @@ def oom_hang_detection(
         .distinct()
         .checkpoint()
     )
+    # A rebalanced aggregate is shuffled anew, which lets Spark split the join on a hot process.
+    affected = errors.select(*PROCESS).distinct().hint("rebalance")
     metric, reading = F.col("metric"), F.col("reading")
     scrapes = (
         samples.where(metric.isin("up", "rss_mb") & (F.abs(reading) < math.inf))
@@ -224,7 +226,7 @@ def oom_hang_detection(
             F.bool_or((metric == "up") & (reading == 1)).alias("up"),
             F.bool_or(metric == "rss_mb").alias("resident"),
         )
-        .join(errors, PROCESS, "left_semi")
+        .join(affected, PROCESS, "left_semi")
     )
     watches = errors.withColumns({"start": logged_at + TICK, "end": logged_at + watch_for})
     probes = {

@@ -1,9 +1,18 @@
 """Comparing copies: the standby KDC's database with the primary's, and the trail across systems."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from realmscope.constants import EPOCH, EXACT_SECONDS, KDC_REQUESTS, PRIMARY_KDC, STANDBY_KDC
+from realmscope.constants import (
+    EPOCH,
+    EXACT_SECONDS,
+    KDC_REQUESTS,
+    PRIMARY_KDC,
+    REPORT_TIME,
+    STANDBY_KDC,
+)
 from realmscope.sources.storage import ensure_checkpoint_dir, finished_batches, job_folder
 
 # What a KDC stores about a principal.
@@ -67,6 +76,37 @@ def replica_bucket_diff(spark: SparkSession, data_dir: str, hex_digits: int = 3)
     )
 
 
+def standby_replication_lag(
+    spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME
+) -> DataFrame:
+    """Measure per realm how far the standby's database is behind the primary's.
+
+    An entry is pending while the standby lacks it or holds an older modification. The lag is the
+    age of the oldest pending entry at ``as_of``, the time of the dump.
+    """
+    dump = spark.read.parquet(f"{data_dir}/principal_dump.parquet")
+
+    principal, changed_at, copied_at = F.col("principal"), F.col("changed_at"), F.col("copied_at")
+    entries = dump.groupBy("principal").agg(
+        F.max(F.when(F.col("kdc") == PRIMARY_KDC, F.col("modified_at"))).alias("changed_at"),
+        F.max(F.when(F.col("kdc") == STANDBY_KDC, F.col("modified_at"))).alias("copied_at"),
+    )
+    pending_since = F.when(copied_at.isNull() | (copied_at < changed_at), changed_at)
+    lag = F.lit(as_of.isoformat()).cast("timestamp_ntz") - F.col("oldest_pending_at")
+    realm = F.when(principal.contains("@"), F.substring_index(principal, "@", -1))
+    return (
+        entries.where(changed_at.isNotNull())
+        .groupBy(realm.alias("realm"))
+        .agg(
+            F.count("*").alias("principals"),
+            F.count(pending_since).alias("pending"),
+            F.min(pending_since).alias("oldest_pending_at"),
+            F.max(copied_at).alias("newest_copied_at"),
+        )
+        .withColumn("lag_seconds", F.greatest(lag.cast("long"), F.lit(0)))
+    )
+
+
 def standby_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the standby's copy in line with the primary, and verify the outcome.
 

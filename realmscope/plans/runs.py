@@ -77,11 +77,13 @@ def long_job_expiry(
         .where(end - F.col("submitted_at") > longer_than)
         .select("run_id", *client, "submitted_at", "finished_at")
     )
+    # A rebalanced aggregate is shuffled anew, which lets Spark split the join on a hot client.
+    exposed_clients = exposed.select(*client).distinct().hint("rebalance")
     logins = (
         messages.where((F.col("msg_type") == "AS_REP") & F.col("error_code").isNull())
         .select(*client, F.col("ts").alias("login_at"))
         .distinct()
-        .join(exposed, client, "left_semi")
+        .join(exposed_clients, client, "left_semi")
     )
     status = (
         F.when(end >= F.col("deadline"), "outlived")

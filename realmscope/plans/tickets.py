@@ -109,6 +109,69 @@ def ticket_flag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ticket_policy_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find login tickets that a KDC should not have issued, per principal, server and fault.
+
+    A ticket is ``born_expired``, or went to a principal that the primary's database lacks
+    (``unregistered``) or has ``disabled``, or lives ``too_long`` for the principal's limit. The
+    last two are judged only for tickets issued since the entry was last modified.
+    """
+    messages = spark.read.parquet(f"{data_dir}/auth_messages.parquet")
+    dump = spark.read.parquet(f"{data_dir}/principal_dump.parquet")
+
+    ts = F.col("ts")
+    tickets = (
+        messages.where((F.col("msg_type") == "AS_REP") & F.col("error_code").isNull())
+        .where(F.col("principal").isNotNull())
+        .withColumn("life", F.col("ticket.expires_at") - ts)
+        .select("message_id", "principal", "server", "ts", "life")
+        .distinct()
+    )
+    entry_applies = ts >= F.col("modified_at")
+    max_life = F.lit(timedelta(hours=1)) * F.col("max_life_hours")
+    violation = (
+        F.when(F.col("life") <= timedelta(), "born_expired")
+        .when(F.col("modified_at").isNull(), "unregistered")
+        .when(entry_applies & F.col("disabled"), "disabled")
+        .when(entry_applies & (F.col("life") > max_life), "too_long")
+    )
+    # Rebalancing the few violations frees the join's partitioning, so Spark can split a hot key.
+    return (
+        tickets.join(dump.where(F.col("kdc") == PRIMARY_KDC), "principal", "left")
+        .select("principal", "server", "ts", violation.alias("violation"))
+        .where(F.col("violation").isNotNull())
+        .hint("rebalance")
+        .groupBy("principal", "server", "violation")
+        .agg(F.count("*").alias("tickets"), F.min(ts).alias("first_at"), F.max(ts).alias("last_at"))
+    )
+
+
+def redundant_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find clients that load the KDC by logging in again instead of using their ticket cache.
+
+    A login is redundant when the principal's previous ticket on that host has not yet passed half
+    of its life. The usual cause is a script that runs ``kinit`` for every task.
+    """
+    messages = spark.read.parquet(f"{data_dir}/auth_messages.parquet")
+
+    client = ["principal", "host_id"]
+    logins = (
+        messages.where((F.col("msg_type") == "AS_REP") & F.col("error_code").isNull())
+        .dropna(subset=client)
+        .select(*client, "ts", "message_id", "ticket.expires_at")
+        .distinct()
+    )
+    previous = {"previous": (F.max, F.struct("ts", "message_id", "expires_at"))}
+    too_soon = F.col("ts") - F.col("previous.ts") < F.col("previous.expires_at") - F.col("ts")
+    return (
+        with_running(logins, client, ["ts", "message_id"], previous, exclusive=True)
+        .groupBy(*client)
+        .agg(F.count("*").alias("logins"), F.count_if(too_soon).alias("redundant"))
+        .where(F.col("redundant") > 0)
+        .withColumn("redundant_share", F.col("redundant") / F.col("logins"))
+    )
+
+
 def delegation_token_ledger(
     spark: SparkSession, data_dir: str, lifetime: timedelta = RENEWABLE_LIFETIME
 ) -> DataFrame:

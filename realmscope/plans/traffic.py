@@ -297,6 +297,8 @@ def clock_share_of_failures(
         .groupBy("flow_id", F.upper(F.trim("error_code")).alias("code"))
         .agg(F.count_distinct("message_id").alias("failures"))
         .join(clocks, "flow_id", "left")
+        .groupBy("code", "is_off")
+        .agg(F.sum(failures).alias("failures"))
         .join(dictionary, "code", "left")
         .fillna({"subtree": "unknown"})
         .groupBy("subtree")

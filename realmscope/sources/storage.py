@@ -77,38 +77,29 @@ def finished_batches(
 
 
 def merge_batch(
+    changes: DataFrame,
     table: str,
-    batch_id: int,
     key: list[str],
-    upserts: DataFrame,
-    deletes: DataFrame | None = None,
+    batch_id: int,
     compact_every: int = COMPACT_EVERY,
 ) -> None:
-    """Upsert and delete rows by a non-null ``key``. Repeating a batch changes nothing.
+    """Upsert rows by a non-null ``key``, or remove them where their column ``deleted`` is true.
 
     Parquet has no merge, and rewriting a large table for every micro-batch would not do. A batch
     stores only its changes, and every ``compact_every`` batches they are folded into a snapshot,
-    which bounds what :func:`read_merged` has to reconcile.
+    which bounds what :func:`read_merged` has to reconcile. Repeating a batch changes nothing.
     """
-    spark = upserts.sparkSession
+    spark = changes.sparkSession
     snapshot = f"{table}/snapshots/batch={batch_id}"
     snapshots = finished_batches(spark, f"{table}/snapshots")
-    if snapshot in snapshots:
-        return
     if not snapshots:
-        upserts.write.mode("overwrite").parquet(snapshot)
-        return
-
-    changes = upserts.withColumn("_deleted", F.lit(False))
-    if deletes is not None:
-        tombstones = deletes.select(*key, F.lit(True).alias("_deleted"))
-        changes = changes.unionByName(tombstones, allowMissingColumns=True)
-    changes = changes.withColumn("_batch", F.lit(batch_id).cast("long"))
-    changes.write.mode("overwrite").parquet(f"{table}/changes/batch={batch_id}")
-
-    if batch_id - int(snapshots[-1].rpartition("=")[2]) >= compact_every:
-        current = read_merged(spark, table, upserts.schema.toDDL(), key)
-        current.write.mode("overwrite").parquet(snapshot)
+        changes.where(~F.col("deleted")).drop("deleted").write.mode("overwrite").parquet(snapshot)
+    elif snapshot not in snapshots:
+        numbered = changes.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        numbered.write.mode("overwrite").parquet(f"{table}/changes/batch={batch_id}")
+        if batch_id - int(snapshots[-1].rpartition("=")[2]) >= compact_every:
+            current = read_merged(spark, table, changes.drop("deleted").schema.toDDL(), key)
+            current.write.mode("overwrite").parquet(snapshot)
 
 
 def read_merged(
@@ -122,13 +113,13 @@ def read_merged(
     if not later:
         return rows
 
-    changes = spark.read.schema(f"{schema}, _deleted boolean, _batch bigint").parquet(*later)
+    changes = spark.read.schema(f"{schema}, deleted boolean, batch_id bigint").parquet(*later)
     upserted = (
         changes.groupBy(*key)
-        .agg(F.max_by(F.struct("*"), "_batch").alias("newest"))
-        .where(~F.col("newest._deleted"))
+        .agg(F.max_by(F.struct("*"), "batch_id").alias("newest"))
+        .where(~F.col("newest.deleted"))
         .select("newest.*")
-        .drop("_deleted", "_batch")
+        .drop("deleted", "batch_id")
     )
     return upserted.unionByName(rows.join(changes, key, "left_anti"))
 

@@ -1,9 +1,7 @@
 """Live failure rates, and alerts on refusals, bursts of failures and missing heartbeats.
 
-A row that is delivered twice has the same ``received_at`` both times, and files come in order of
-that column. A watermark on the arrival time therefore drops every repeat while holding only the
-last minutes of ids, and lets a row pass however old its event is. Everything else that these jobs
-remember lives in tables, where a hot key is spread over tasks like any other data.
+Spark's state holds only the last minutes of rows, to recognise repeats. Everything else that these
+jobs remember lives in tables, where a hot key is spread over tasks like any other data.
 """
 
 from datetime import timedelta
@@ -58,6 +56,39 @@ HEARTBEAT_ALERTS = """
 PENDING_HEARTBEATS = f"{HEARTBEAT_ALERTS}, first_seen_at timestamp_ntz, overdue boolean"
 
 
+def _first_deliveries(rows: DataFrame) -> DataFrame:
+    """Each row of a stream once, in the batch that first brings it; for the update output mode.
+
+    A row that is delivered twice has the same ``received_at`` both times, and files come in order
+    of that column. A watermark on the arrival time therefore bounds the state, and lets a row pass
+    however old its event is. ``dropDuplicates`` would send a flood of copies to a single task,
+    whereas an aggregate folds them before the shuffle.
+    """
+    arrived = F.timestamp_seconds((F.col("received_at") - EPOCH).cast(EXACT_SECONDS))
+    # In a stream this is the time of the batch, which stays the same when the batch is replayed.
+    batch_time = F.current_timestamp()
+    return (
+        rows.withColumns({"arrived": arrived, "batch_time": batch_time})
+        .withWatermark("arrived", f"{ARRIVAL_SLACK.total_seconds()} seconds")
+        .groupBy(*rows.columns, "arrived")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where(F.col("is_new"))
+        .select(*rows.columns)
+    )
+
+
+def _alert_changes(standing: DataFrame, due: DataFrame, key: list[str]) -> DataFrame:
+    """The alerts that are new or altered and, marked as ``deleted``, those no longer due."""
+    alert = F.struct(*standing.columns)
+    return (
+        standing.select(*key, alert.alias("old"))
+        .join(due.select(*key, alert.alias("new")), key, "full")
+        .where(~F.equal_null("old", "new"))
+        .select(F.coalesce("new", "old").alias("alert"), F.col("new").isNull().alias("deleted"))
+        .select("alert.*", "deleted")
+    )
+
+
 def stream_failure_rates(
     spark: SparkSession,
     data_dir: str,
@@ -70,42 +101,41 @@ def stream_failure_rates(
     A reply can be days late and still has to be accounted for, so no window ever closes. Keeps
     the counts in ``windows`` and the late replies in ``late_replies``.
     """
+    ensure_checkpoint_dir(spark)
     out_dir = job_folder(spark, "stream_failure_rates", out_dir)
     windows, key = f"{out_dir}/windows", ["server", "window_start"]
     is_late = F.col("received_at") - F.col("ts") > ALLOWED_LATENESS
 
-    def update_windows(replies: DataFrame, batch_id: int) -> None:
-        if replies.persist().count():
-            late = replies.where(is_late).drop("arrived")
-            late.write.mode("overwrite").parquet(f"{out_dir}/late_replies/batch={batch_id}")
-            window_start = F.window("ts", "5 minutes").start
-            added = replies.groupBy("server", window_start.alias("window_start")).agg(
-                F.count_if(~is_late).alias("replies"),
-                F.count_if(~is_late & F.col("error_code").isNotNull()).alias("failures"),
-                F.count_if(is_late).alias("late_replies"),
-            )
-            totals = (
-                read_merged(spark, windows, RATE_WINDOWS, key, before=batch_id)
-                .join(added, key, "left_semi")
-                .unionByName(added)
-                .groupBy(*key)
-                .agg(*(F.sum(name).alias(name) for name in ("replies", "failures", "late_replies")))
-            )
-            merge_batch(windows, batch_id, key, totals)
-        replies.unpersist()
+    def update_windows(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.checkpoint()
+        late = batch.where(is_late)
+        late.write.mode("overwrite").parquet(f"{out_dir}/late_replies/batch={batch_id}")
 
-    arrived = F.timestamp_seconds((F.col("received_at") - EPOCH).cast(EXACT_SECONDS))
+        window_start = F.window("ts", "5 minutes").start
+        added = batch.groupBy("server", window_start.alias("window_start")).agg(
+            F.count_if(~is_late).alias("replies"),
+            F.count_if(~is_late & F.col("error_code").isNotNull()).alias("failures"),
+            F.count_if(is_late).alias("late_replies"),
+        )
+        totals = (
+            read_merged(spark, windows, RATE_WINDOWS, key, before=batch_id)
+            .join(added, key, "left_semi")
+            .unionByName(added)
+            .groupBy(*key)
+            .agg(*(F.sum(name).alias(name) for name in ("replies", "failures", "late_replies")))
+        )
+        merge_batch(totals.withColumn("deleted", F.lit(False)), windows, key, batch_id)
+
+    columns = ["message_id", "ts", "received_at", "msg_type", "server", "error_code"]
     archive = f"{data_dir}/auth_messages.parquet"
-    for folder in [inbox] if inbox else backfill(spark.read.parquet(archive), out_dir):
+    folders = [inbox] if inbox else backfill(spark.read.parquet(archive).select(columns), out_dir)
+    for folder in folders:
+        messages = spark.readStream.schema(AUTH_MESSAGES).parquet(folder, recursiveFileLookup=True)
+        replies = messages.where(F.col("msg_type").isin(REPLIES)).select(columns)
         query = (
-            spark.readStream.schema(AUTH_MESSAGES)
-            .parquet(folder, recursiveFileLookup=True)
-            .where(F.col("msg_type").isin(REPLIES))
-            .select("message_id", "ts", "received_at", "msg_type", "server", "error_code")
-            .withColumn("arrived", arrived)
-            .withWatermark("arrived", f"{ARRIVAL_SLACK.total_seconds()} seconds")
-            .dropDuplicates(["message_id", "arrived"])
-            .writeStream.foreachBatch(update_windows)
+            _first_deliveries(replies)
+            .writeStream.outputMode("update")
+            .foreachBatch(update_windows)
             .trigger(processingTime=every, availableNow=None if every else True)
             .start(checkpointLocation=f"{out_dir}/checkpoint")
         )
@@ -126,67 +156,66 @@ def auth_alerting(
 ) -> DataFrame:
     """Keep a table of alerts for servers that go on refusing requests for hours.
 
-    Keeps ``hourly_counts`` and ``alerts``. A late reply can extend, join or cancel an alert, so
-    every batch works the alerts out from the counts again and merges in what differs.
+    Keeps ``hourly_counts``, which has only a row per server and hour, and ``alerts``. A late reply
+    can extend, join or cancel an alert, so every batch writes a new version of the counts, works
+    the alerts out from it and merges in what differs.
     """
     out_dir = job_folder(spark, "auth_alerting", out_dir)
-    hourly, hour_key = f"{out_dir}/hourly_counts", ["server", "hour"]
-    alerts, alert_key = f"{out_dir}/alerts", ["server", "started_at"]
+    hourly, alerts, key = f"{out_dir}/hourly_counts", f"{out_dir}/alerts", ["server", "started_at"]
 
-    def update_alerts(replies: DataFrame, batch_id: int) -> None:
-        hour, one_hour = F.window("ts", "1 hour").start, F.lit(timedelta(hours=1))
-        added = replies.groupBy("server", hour.alias("hour")).agg(
-            F.count("*").alias("replies"), F.count("error_code").alias("failures")
+    def update_alerts(batch: DataFrame, batch_id: int) -> None:
+        added = batch.select(
+            "server",
+            F.window("ts", "1 hour").start.alias("hour"),
+            F.lit(1).alias("replies"),
+            F.col("error_code").isNotNull().cast("int").alias("failures"),
         )
-        if added.persist().count():
-            totals = (
-                read_merged(spark, hourly, HOURLY_COUNTS, hour_key, before=batch_id)
-                .join(added, hour_key, "left_semi")
-                .unionByName(added)
-                .groupBy(*hour_key)
-                .agg(F.sum("replies").alias("replies"), F.sum("failures").alias("failures"))
-            )
-            merge_batch(hourly, batch_id, hour_key, totals)
-
-            # Along a run of adjacent hours, the time and the row number advance together.
-            position = F.row_number().over(Window.partitionBy("server").orderBy("hour"))
-            due = (
-                read_merged(spark, hourly, HOURLY_COUNTS, hour_key)
-                .where(F.col("failures") * 100 >= F.col("replies") * BREACH_PERCENT)
-                .withColumn("run", F.col("hour") - one_hour * position)
-                .groupBy("server", "run")
-                .agg(
-                    F.min("hour").alias("started_at"),
-                    (F.max("hour") + one_hour).alias("ended_at"),
-                    F.sum("replies").alias("replies"),
-                    F.sum("failures").alias("failures"),
-                    F.max(F.col("failures") / F.col("replies")).alias("peak_rate"),
-                )
-                .where(F.col("ended_at") - F.col("started_at") >= one_hour * BREACH_HOURS)
-                .drop("run")
+        counts = (
+            spark.read.schema(HOURLY_COUNTS)
+            .parquet(*finished_batches(spark, hourly, before=batch_id)[-1:])
+            .unionByName(added)
+            .groupBy("server", "hour")
+            .agg(F.sum("replies").alias("replies"), F.sum("failures").alias("failures"))
+        )
+        counts.write.mode("overwrite").parquet(f"{hourly}/batch={batch_id}")
+
+        # Along a run of adjacent hours, the time and the row number advance together.
+        one_hour = F.lit(timedelta(hours=1))
+        position = F.row_number().over(Window.partitionBy("server").orderBy("hour"))
+        due = (
+            spark.read.schema(HOURLY_COUNTS)
+            .parquet(f"{hourly}/batch={batch_id}")
+            .where(F.col("failures") * 100 >= F.col("replies") * BREACH_PERCENT)
+            .withColumn("run", F.col("hour") - one_hour * position)
+            .groupBy("server", "run")
+            .agg(
+                F.min("hour").alias("started_at"),
+                (F.max("hour") + one_hour).alias("ended_at"),
+                F.sum("replies").alias("replies"),
+                F.sum("failures").alias("failures"),
+                F.max(F.col("failures") / F.col("replies")).alias("peak_rate"),
             )
-            standing = read_merged(spark, alerts, REFUSAL_ALERTS, alert_key, before=batch_id)
-            withdrawn = standing.join(due, alert_key, "left_anti")
-            merge_batch(alerts, batch_id, alert_key, due.exceptAll(standing), deletes=withdrawn)
-        added.unpersist()
+            .where(F.col("ended_at") - F.col("started_at") >= one_hour * BREACH_HOURS)
+        )
+        standing = read_merged(spark, alerts, REFUSAL_ALERTS, key, before=batch_id)
+        merge_batch(_alert_changes(standing, due, key), alerts, key, batch_id)
 
-    arrived = F.timestamp_seconds((F.col("received_at") - EPOCH).cast(EXACT_SECONDS))
+    columns = ["message_id", "ts", "received_at", "msg_type", "server", "error_code"]
     archive = f"{data_dir}/auth_messages.parquet"
-    for folder in [inbox] if inbox else backfill(spark.read.parquet(archive), out_dir):
+    folders = [inbox] if inbox else backfill(spark.read.parquet(archive).select(columns), out_dir)
+    for folder in folders:
+        messages = spark.readStream.schema(AUTH_MESSAGES).parquet(folder, recursiveFileLookup=True)
+        replies = messages.where(F.col("msg_type").isin(REPLIES)).select(columns)
         query = (
-            spark.readStream.schema(AUTH_MESSAGES)
-            .parquet(folder, recursiveFileLookup=True)
-            .where(F.col("msg_type").isin(REPLIES))
-            .select("message_id", "ts", "server", "error_code", arrived.alias("arrived"))
-            .withWatermark("arrived", f"{ARRIVAL_SLACK.total_seconds()} seconds")
-            .dropDuplicates(["message_id", "arrived"])
-            .writeStream.foreachBatch(update_alerts)
+            _first_deliveries(replies)
+            .writeStream.outputMode("update")
+            .foreachBatch(update_alerts)
             .trigger(processingTime=every, availableNow=None if every else True)
             .start(checkpointLocation=f"{out_dir}/checkpoint")
         )
         query.awaitTermination()
 
-    return read_merged(spark, alerts, REFUSAL_ALERTS, alert_key)
+    return read_merged(spark, alerts, REFUSAL_ALERTS, key)
 
 
 def burst_alerts(failures: DataFrame, max_folded_rows: int = MAX_FOLDED_ROWS) -> DataFrame:
@@ -269,49 +298,53 @@ def stream_alert_dedup(
     once, when no timely row can alter it, and the failures that are not yet accounted for are
     carried in ``pending``. The result includes the alerts of those as they stand.
     """
+    ensure_checkpoint_dir(spark)
     out_dir = job_folder(spark, "stream_alert_dedup", out_dir)
     alerts, pending, key = f"{out_dir}/alerts", f"{out_dir}/pending", ["principal", "code"]
 
     def settle(batch: DataFrame, batch_id: int) -> None:
-        last_arrival = batch.persist().agg(F.max("received_at")).first()[0]
-        if last_arrival:
-            horizon = last_arrival - ALLOWED_LATENESS - ARRIVAL_SLACK
-            previous = finished_batches(spark, pending, before=batch_id)[-1:]
-            carried = spark.read.schema(PENDING_FAILURES).parquet(*previous)
-            failures = carried.unionByName(batch.select(*carried.columns))
-            quiet_until = F.col("raised_at") + QUIET_TIME
-            settled = burst_alerts(failures).where(quiet_until <= horizon.isoformat())
-            settled.write.mode("overwrite").parquet(f"{alerts}/batch={batch_id}")
-
-            # A rebalanced aggregate is shuffled anew, which lets Spark split a hot key's join.
-            accounted = (
-                spark.read.schema(BURST_ALERTS)
-                .parquet(f"{alerts}/batch={batch_id}")
-                .groupBy(*key)
-                .agg(F.max(quiet_until).alias("until"))
-                .hint("rebalance")
-            )
-            still_open = (
-                failures.join(accounted, key, "left")
-                .where(F.col("until").isNull() | (F.col("ts") >= F.col("until")))
-                .select(*carried.columns)
-            )
-            still_open.write.mode("overwrite").parquet(f"{pending}/batch={batch_id}")
-        batch.unpersist()
+        batch = batch.withColumn("code", F.upper(F.trim("error_code"))).checkpoint()
+        last_arrival = batch.agg(F.max("received_at")).first()[0]
+        if last_arrival is None:
+            return
+        horizon = last_arrival - ALLOWED_LATENESS - ARRIVAL_SLACK
+        previous = finished_batches(spark, pending, before=batch_id)[-1:]
+        carried = spark.read.schema(PENDING_FAILURES).parquet(*previous)
+        failures = carried.unionByName(batch.select(*carried.columns))
+        quiet_until = F.col("raised_at") + QUIET_TIME
+        settled = burst_alerts(failures).where(quiet_until <= horizon.isoformat())
+        settled.write.mode("overwrite").parquet(f"{alerts}/batch={batch_id}")
+
+        # A rebalanced aggregate is shuffled anew, which lets Spark split the join on a hot key.
+        accounted = (
+            spark.read.schema(BURST_ALERTS)
+            .parquet(f"{alerts}/batch={batch_id}")
+            .groupBy(*key)
+            .agg(F.max(quiet_until).alias("until"))
+            .hint("rebalance")
+        )
+        still_open = (
+            failures.join(accounted, key, "left")
+            .where(F.col("until").isNull() | (F.col("ts") >= F.col("until")))
+            .select(*carried.columns)
+        )
+        still_open.write.mode("overwrite").parquet(f"{pending}/batch={batch_id}")
 
-    arrived = F.timestamp_seconds((F.col("received_at") - EPOCH).cast(EXACT_SECONDS))
+    columns = ["message_id", "ts", "received_at", "principal", "error_code"]
     archive = f"{data_dir}/auth_messages.parquet"
-    for folder in [inbox] if inbox else backfill(spark.read.parquet(archive), out_dir):
-        query = (
+    folders = [inbox] if inbox else backfill(spark.read.parquet(archive).select(columns), out_dir)
+    for folder in folders:
+        timely_failures = (
             spark.readStream.schema(AUTH_MESSAGES)
             .parquet(folder, recursiveFileLookup=True)
             .where(F.col("error_code").isNotNull() & F.col("principal").isNotNull())
             .where(F.col("received_at") - F.col("ts") <= ALLOWED_LATENESS)
-            .withColumns({"code": F.upper(F.trim("error_code")), "arrived": arrived})
-            .select("message_id", "principal", "code", "ts", "received_at", "arrived")
-            .withWatermark("arrived", f"{ARRIVAL_SLACK.total_seconds()} seconds")
-            .dropDuplicates(["message_id", "arrived"])
-            .writeStream.foreachBatch(settle)
+            .select(columns)
+        )
+        query = (
+            _first_deliveries(timely_failures)
+            .writeStream.outputMode("update")
+            .foreachBatch(settle)
             .trigger(processingTime=every, availableNow=None if every else True)
             .start(checkpointLocation=f"{out_dir}/checkpoint")
         )
@@ -337,61 +370,62 @@ def stream_overdue_heartbeats(
     the batch that passes its deadline. If its heartbeat was merely slow to arrive, the alert is
     withdrawn again. Keeps ``alerts``, and in ``pending`` each process's recent or last heartbeats.
     """
+    ensure_checkpoint_dir(spark)
     out_dir = job_folder(spark, "stream_overdue_heartbeats", out_dir)
     alerts, pending = f"{out_dir}/alerts", f"{out_dir}/pending"
     process = ["host_id", "component"]
     key = [*process, "last_seen_at"]
 
     def update_alerts(batch: DataFrame, batch_id: int) -> None:
-        last_arrival = batch.persist().agg(F.max("received_at")).first()[0]
-        if last_arrival:
-            previous = finished_batches(spark, pending, before=batch_id)[-1:]
-            carried = spark.read.schema(PENDING_HEARTBEATS).parquet(*previous)
-            seen = carried.select(*process, "first_seen_at", "last_seen_at").union(
-                batch.select(*process, "ts", "ts")
-            )
-            now = seen.agg(F.max("last_seen_at")).scalar()
-            due_at, resumed_at = F.col("due_at"), F.col("resumed_at")
-            # No silence within a slot is long enough to matter, so its first and last heartbeat
-            # say everything, and the calendar bounds the rows of a process.
-            slot = F.window("first_seen_at", f"{HEARTBEAT_PATIENCE.total_seconds()} seconds")
-            in_order = Window.partitionBy(*process).orderBy("first_seen_at")
-            judged = (
-                seen.groupBy(*process, slot)
-                .agg(
-                    F.min("first_seen_at").alias("first_seen_at"),
-                    F.max("last_seen_at").alias("last_seen_at"),
-                )
-                .drop("window")
-                .withColumn("due_at", F.col("last_seen_at") + HEARTBEAT_PATIENCE)
-                .withColumn("resumed_at", F.lead("first_seen_at").over(in_order))
-                .withColumn("overdue", due_at < F.coalesce(resumed_at, now))
-                .persist()
-            )
+        batch = batch.checkpoint()
+        last_arrival = batch.agg(F.max("received_at")).first()[0]
+        if last_arrival is None:
+            return
+        previous = finished_batches(spark, pending, before=batch_id)[-1:]
+        carried = spark.read.schema(PENDING_HEARTBEATS).parquet(*previous)
+        seen = carried.select(*process, "first_seen_at", "last_seen_at").union(
+            batch.select(*process, "ts", "ts")
+        )
 
-            due = judged.where(F.col("overdue")).select(*key, due_at, resumed_at)
-            standing = carried.where(F.col("overdue")).select(*due.columns)
-            withdrawn = standing.join(due, key, "left_anti")
-            merge_batch(alerts, batch_id, key, due.exceptAll(standing), deletes=withdrawn)
+        # No silence within a slot is long enough to matter, so its first and last heartbeat say
+        # everything, and the calendar bounds the rows of a process.
+        slot = F.window("first_seen_at", f"{HEARTBEAT_PATIENCE.total_seconds()} seconds")
+        in_order = Window.partitionBy(*process).orderBy("first_seen_at")
+        now, resumed_at = seen.agg(F.max("last_seen_at")).scalar(), F.col("resumed_at")
+        judged = (
+            seen.groupBy(*process, slot)
+            .agg(
+                F.min("first_seen_at").alias("first_seen_at"),
+                F.max("last_seen_at").alias("last_seen_at"),
+            )
+            .drop("window")
+            .withColumn("due_at", F.col("last_seen_at") + HEARTBEAT_PATIENCE)
+            .withColumn("resumed_at", F.lead("first_seen_at").over(in_order))
+            .withColumn("overdue", F.col("due_at") < F.coalesce(resumed_at, now))
+            .checkpoint()
+        )
+        standing = carried.where(F.col("overdue")).select(*key, "due_at", "resumed_at")
+        changes = _alert_changes(standing, judged.where(F.col("overdue")), key)
+        merge_batch(changes, alerts, key, batch_id)
 
-            horizon = last_arrival - ALLOWED_LATENESS - ARRIVAL_SLACK
-            unsettled = judged.where(resumed_at.isNull() | (resumed_at >= horizon.isoformat()))
-            unsettled.write.mode("overwrite").parquet(f"{pending}/batch={batch_id}")
-            judged.unpersist()
-        batch.unpersist()
+        horizon = last_arrival - ALLOWED_LATENESS - ARRIVAL_SLACK
+        unsettled = judged.where(resumed_at.isNull() | (resumed_at >= horizon.isoformat()))
+        unsettled.write.mode("overwrite").parquet(f"{pending}/batch={batch_id}")
 
-    arrived = F.timestamp_seconds((F.col("received_at") - EPOCH).cast(EXACT_SECONDS))
     archive = f"{data_dir}/metric_samples.parquet"
-    for folder in [inbox] if inbox else backfill(spark.read.parquet(archive), out_dir):
-        query = (
+    folders = [inbox] if inbox else backfill(spark.read.parquet(archive), out_dir)
+    for folder in folders:
+        heartbeats = (
             spark.readStream.schema(METRIC_SAMPLES)
             .parquet(folder, recursiveFileLookup=True)
             .where((F.col("metric") == "up") & (F.col("reading") == 1))
             .where(F.col("received_at") - F.col("ts") <= ALLOWED_LATENESS)
-            .select(*process, "ts", "received_at", arrived.alias("arrived"))
-            .withWatermark("arrived", f"{ARRIVAL_SLACK.total_seconds()} seconds")
-            .dropDuplicates([*process, "ts", "arrived"])
-            .writeStream.foreachBatch(update_alerts)
+            .select(*process, "ts", "received_at")
+        )
+        query = (
+            _first_deliveries(heartbeats)
+            .writeStream.outputMode("update")
+            .foreachBatch(update_alerts)
             .trigger(processingTime=every, availableNow=None if every else True)
             .start(checkpointLocation=f"{out_dir}/checkpoint")
         )

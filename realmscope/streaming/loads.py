@@ -83,7 +83,8 @@ def auth_trail_load(
         .otherwise("accepted")
     )
     archive = f"{data_dir}/auth_messages.parquet"
-    for folder in [inbox] if inbox else backfill(spark.read.parquet(archive), out_dir):
+    folders = [inbox] if inbox else backfill(spark.read.parquet(archive), out_dir)
+    for folder in folders:
         query = (
             spark.readStream.schema(AUTH_MESSAGES)
             .parquet(folder, recursiveFileLookup=True)
@@ -148,7 +149,8 @@ def stream_log_classifier(
         batch.unpersist()
 
     archive = f"{data_dir}/raw_logs.parquet"
-    for folder in [inbox] if inbox else backfill(spark.read.parquet(archive), out_dir):
+    folders = [inbox] if inbox else backfill(spark.read.parquet(archive), out_dir)
+    for folder in folders:
         query = (
             spark.readStream.schema(RAW_LOGS)
             .parquet(folder, recursiveFileLookup=True)
@@ -196,7 +198,7 @@ def kadmin_replay(
     journal, principals = f"{out_dir}/journal", f"{out_dir}/principals"
 
     def apply_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{journal}/batch={batch_id}")
+        batch.distinct().write.mode("overwrite").parquet(f"{journal}/batch={batch_id}")
         # A rebalanced aggregate is shuffled anew, which lets Spark split a hot principal's join.
         touched = batch.select("principal").distinct().hint("rebalance")
         history = (
@@ -213,7 +215,7 @@ def kadmin_replay(
             keys=["principal"],
             order=["ts", "change_id"],
             aggregates={"superseded": (F.max, F.when(boundary.isNotNull(), True))},
-            slice_by=timedelta(hours=1),
+            slice_by=timedelta(days=1),
             descending=True,
             exclusive=True,
         )
@@ -226,10 +228,12 @@ def kadmin_replay(
             F.max(change)["command"].alias("last_command"),
             F.max("ts").alias("last_changed_at"),
         )
-        merge_batch(principals, batch_id, ["principal"], states)
+        # A principal that was deleted keeps its row, with that status.
+        merge_batch(states.withColumn("deleted", F.lit(False)), principals, ["principal"], batch_id)
 
     archive = f"{data_dir}/kadmin_log.parquet"
-    for folder in [inbox] if inbox else backfill(spark.read.parquet(archive), out_dir):
+    folders = [inbox] if inbox else backfill(spark.read.parquet(archive), out_dir)
+    for folder in folders:
         query = (
             spark.readStream.schema(KADMIN_LOG)
             .parquet(folder, recursiveFileLookup=True)
@@ -286,20 +290,17 @@ def case_library_publish(
             .agg(F.max_by(content, order).alias("newest"))
             .select("case_path", "newest.*")
             .join(histories, "case_path")
-            .persist()
         )
-        live = cases.where(~F.col("deleted")).select(*published.columns)
-        merge_batch(library, batch_id, ["case_path"], live, deletes=cases.where(F.col("deleted")))
-        cases.unpersist()
+        merge_batch(cases, library, ["case_path"], batch_id)
         batch.unpersist()
 
     if inbox:
-        deliveries = [inbox]
+        folders = [inbox]
     else:
         # A backfill's files stay under out_dir, so they are masked as well.
         archive = spark.read.parquet(f"{data_dir}/case_revisions.parquet")
-        deliveries = backfill(archive.withColumn("body", mask_secrets(F.col("body"))), out_dir)
-    for folder in deliveries:
+        folders = backfill(archive.withColumn("body", mask_secrets(F.col("body"))), out_dir)
+    for folder in folders:
         query = (
             spark.readStream.schema(CASE_REVISIONS)
             .parquet(folder, recursiveFileLookup=True)

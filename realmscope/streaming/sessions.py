@@ -83,13 +83,15 @@ def stream_request_pairs(
     matches = [F.col(f"request.{name}") == F.col(f"reply.{name}") for name in key]
     matches += [answered >= asked, answered <= asked + REPLY_TIMEOUT]
 
+    columns = ["message_id", "ts", "received_at", "flow_id", "msg_type", "server", "error_code"]
     archive = f"{data_dir}/auth_messages.parquet"
-    for folder in [inbox] if inbox else backfill(spark.read.parquet(archive), out_dir):
+    folders = [inbox] if inbox else backfill(spark.read.parquet(archive).select(columns), out_dir)
+    for folder in folders:
         messages = (
             spark.readStream.schema(AUTH_MESSAGES)
             .parquet(folder, recursiveFileLookup=True)
+            .select(columns)
             .withColumn("refused", F.col("error_code").isNotNull())
-            .select("message_id", "ts", "received_at", "flow_id", "msg_type", "server", "refused")
             .withColumn("exchange", F.substring_index("msg_type", "_", 1))
         )
         requests = (
@@ -153,8 +155,10 @@ def stream_ticket_spans(
         (F.col("max") + RENEWABLE_LIFETIME).alias("span_end"),
         F.col("count").alias("logins"),
     ]
+    columns = ["message_id", "ts", "received_at", "msg_type", "principal", "host_id", "error_code"]
     archive = f"{data_dir}/auth_messages.parquet"
-    for folder in [inbox] if inbox else backfill(spark.read.parquet(archive), out_dir):
+    folders = [inbox] if inbox else backfill(spark.read.parquet(archive).select(columns), out_dir)
+    for folder in folders:
         logins = (
             spark.readStream.schema(AUTH_MESSAGES)
             .parquet(folder, recursiveFileLookup=True)
@@ -240,8 +244,10 @@ def stream_flow_progress(
             still_needed.write.mode("overwrite").parquet(f"{pending}/batch={batch_id}")
         batch.unpersist()
 
+    columns = ["ts", "received_at", "flow_id", "msg_type", "error_code"]
     archive = f"{data_dir}/auth_messages.parquet"
-    for folder in [inbox] if inbox else backfill(spark.read.parquet(archive), out_dir):
+    folders = [inbox] if inbox else backfill(spark.read.parquet(archive).select(columns), out_dir)
+    for folder in folders:
         query = (
             spark.readStream.schema(AUTH_MESSAGES)
             .parquet(folder, recursiveFileLookup=True)

@@ -17,33 +17,33 @@ from realmscope.sources.storage import (
 from tests.building import at, frame, table_of
 
 SCHEMA = "key string, n bigint"
+CHANGES = f"{SCHEMA}, deleted boolean"
 
 
 def test_an_unfinished_batch_is_invisible_and_can_be_written_again(spark, out_dir):
     def content() -> dict:
         return dict(read_merged(spark, out_dir, SCHEMA, ["key"]).collect())
 
-    merge_batch(out_dir, 0, ["key"], frame(spark, SCHEMA, [("a", 1)]))
-    half_written = frame(spark, SCHEMA, [("half", 0)]).write
+    merge_batch(frame(spark, CHANGES, [("a", 1, False)]), out_dir, ["key"], 0)
+    half_written = frame(spark, f"{CHANGES}, batch_id bigint", [("half", 0, False, 1)]).write
     half_written.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     half_written.parquet(f"{out_dir}/changes/batch=1")
     assert (finished_batches(spark, f"{out_dir}/changes"), content()) == ([], {"a": 1})
 
-    merge_batch(out_dir, 1, ["key"], frame(spark, SCHEMA, [("b", 2)]))
+    merge_batch(frame(spark, CHANGES, [("b", 2, False)]), out_dir, ["key"], 1)
     assert content() == {"a": 1, "b": 2}
 
 
 def test_upserts_and_deletes_survive_compaction_and_repeats(spark, out_dir):
     batches = [
-        ([("a", 1), ("b", 1)], [("never",)], {"a": 1, "b": 1}),
-        ([("a", None)], [("b",)], {"a": None}),
-        ([("c", 3)], [], {"a": None, "c": 3}),
-        ([("b", 4)], [("c",)], {"a": None, "b": 4}),
+        ([("a", 1, False), ("b", 1, False), ("never", 1, True)], {"a": 1, "b": 1}),
+        ([("a", None, False), ("b", 0, True)], {"a": None}),
+        ([("c", 3, False)], {"a": None, "c": 3}),
+        ([("b", 4, False), ("c", 0, True)], {"a": None, "b": 4}),
     ]
-    for number, (upserts, deletes, expected) in enumerate(batches):
-        changes = frame(spark, SCHEMA, upserts), frame(spark, "key string", deletes)
+    for number, (changes, expected) in enumerate(batches):
         for _ in range(2):
-            merge_batch(out_dir, number, ["key"], *changes, compact_every=2)
+            merge_batch(frame(spark, CHANGES, changes), out_dir, ["key"], number, compact_every=2)
         assert dict(read_merged(spark, out_dir, SCHEMA, ["key"]).collect()) == expected
     assert dict(read_merged(spark, out_dir, SCHEMA, ["key"], before=2).collect()) == {"a": None}
     assert len(list(Path(out_dir, "snapshots").iterdir())) == 2
