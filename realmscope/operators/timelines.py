@@ -43,7 +43,7 @@ def with_running(
     inputs = {name: value for name, (_, value) in aggregates.items()}
     sliced = rows.withColumns({"_slice": slice_by, "_is_row": F.lit(True), **inputs})
 
-    earlier_slices = (
+    earlier = (
         Window.partitionBy(*keys)
         .orderBy(direction("_slice"))
         .rowsBetween(Window.unboundedPreceding, -1)
@@ -55,7 +55,7 @@ def with_running(
             *keys,
             "_slice",
             F.lit(False).alias("_is_row"),
-            *(combine(name).over(earlier_slices).alias(name) for name, combine in combiners.items()),
+            *(combine(name).over(earlier).alias(name) for name, combine in combiners.items()),
         )
         .dropna(how="all", subset=list(aggregates))
     )

@@ -171,9 +171,9 @@ def effective_identity(spark: SparkSession, data_dir: str) -> DataFrame:
             rings.select("name", F.col("name").alias("at"), F.lit(0).alias("hops"))
         )
         # Whoever enters a ring stops at the name that points back to the entry.
-        ring_sizes = rings.groupBy("lowest").count().hint("rebalance")
+        ring_sizes = rings.groupBy("lowest").agg(F.count("*").alias("ring_size")).hint("rebalance")
         stops = rings.join(ring_sizes, "lowest").select(
-            F.col("next").alias("at"), F.col("name").alias("last"), F.col("count").alias("ring_size")
+            F.col("next").alias("at"), F.col("name").alias("last"), "ring_size"
         )
         lap = F.col("hops") + F.col("ring_size") - 1
         looped = entries.join(stops, "at").select(

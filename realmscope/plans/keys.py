@@ -284,7 +284,8 @@ def password_change_fallout(
     counts = ["failures_before", "failures_after", "hosts_hit", "hosts_recovered"]
 
     def step(at: Column, **amounts: Column | int) -> Column:
-        return F.struct(at.alias("changed_at"), *(F.lit(amounts.get(c, 0)).alias(c) for c in counts))
+        deltas = [F.lit(amounts.get(name, 0)).alias(name) for name in counts]
+        return F.struct(at.alias("changed_at"), *deltas)
 
     hit, recovered = F.col("host_id").isNotNull().cast("int"), F.col("recovered").cast("int")
     steps = F.array(

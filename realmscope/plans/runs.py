@@ -276,10 +276,8 @@ def job_failure_model(
 
     risk = F.lit(failures / max(total, 1))
     if 0 < failures < total:
-        stages = [
-            FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=FEATURE_SLOTS),
-            LogisticRegression(regParam=0.01, tol=1e-4),
-        ]
+        hasher = FeatureHasher(inputCols=list(features), outputCol="features")
+        stages = [hasher.setNumFeatures(FEATURE_SLOTS), LogisticRegression(regParam=0.01, tol=1e-4)]
         model = Pipeline(stages=stages).fit(examples.withColumn("label", failed.cast("double")))
         model.write().overwrite().save(f"{out_dir}/model")
         scored = PipelineModel.load(f"{out_dir}/model").transform(scored)

@@ -197,7 +197,8 @@ def test_outcomes_of_scored_runs_do_not_reach_the_model(spark, awkward_dir, tmp_
 
 def test_a_history_without_failures_gives_no_risk_and_ties_count_half(spark, tmp_path, out_dir):
     runs = [{"run_state": "SUCCEEDED", "finished_at": at(hours=1)}]
-    runs += [{"submitted_at": at(days=9), "run_state": it} for it in ("RUNNING", "FAILED", "SUCCEEDED")]
+    for state in ("RUNNING", "FAILED", "SUCCEEDED"):
+        runs.append({"submitted_at": at(days=9), "run_state": state})
     scored = job_failure_model(spark, write_tables(tmp_path, job_runs=runs), out_dir)
     assert_same_rows(scored.collect(), [(2, None, 0.0), (3, True, 0.0), (4, False, 0.0)])
     assert_same_rows(spark.read.parquet(f"{out_dir}/quality").collect(), [(1, 1, 0.5)])

@@ -79,7 +79,10 @@ def test_routes_between_the_realms_that_have_traffic(spark, tmp_path):
     rows = cross_realm_diagnosis(spark, data).collect()
     assert_same_rows(
         [(r.client_realm, r.service_realm, r.hops, r.diagnosis == "no_trust") for r in rows],
-        [(str(a), str(b), reach[a].get(b), b not in reach[a] and a not in reach[b]) for a, b in pairs],
+        [
+            (str(a), str(b), reach[a].get(b), b not in reach[a] and a not in reach[b])
+            for a, b in pairs
+        ],
     )
 
 
@@ -142,7 +145,7 @@ def test_chains_stop_at_their_end_or_before_a_repeat(spark, tmp_path):
     ("job", "options"),
     [(deadlock_cycles, {}), (lock_root_blockers, {"hub_degree": 3}), (hung_query_report, {})],
 )
-def test_the_wait_graph_gives_the_same_answers_through_queue_nodes(spark, awkward_dir, job, options):
+def test_wait_graph_gives_the_same_answers_through_queue_nodes(spark, awkward_dir, job, options):
     assert_matches_sql(job(spark, awkward_dir, narrow=1, **options), sql_for(job), awkward_dir)
 
 

@@ -77,7 +77,8 @@ def test_tiling_spreads_the_pairs_of_one_key(spark):
 
 
 @pytest.mark.parametrize(
-    ("max_rows", "max_bytes", "verdict"), [(2, 2000, "small"), (1, 2000, "large"), (2, 1000, "large")]
+    ("max_rows", "max_bytes", "verdict"),
+    [(2, 2000, "small"), (1, 2000, "large"), (2, 1000, "large")],
 )
 def test_few_but_huge_rows_are_not_small(spark, tmp_path, caplog, max_rows, max_bytes, verdict):
     data = write_tables(tmp_path, principal_dump=[{"principal": name * 600} for name in "xy"])

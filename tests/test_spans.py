@@ -85,8 +85,8 @@ def test_uncovered_time(spark, tmp_path):
         if bare:
             expected.append((window[1], window[0], at(minutes=min(bare)), len(bare) * MINUTE_US))
     runs = [
-        {"run_id": id, "principal": key, "submitted_at": at(minutes=a), "finished_at": at(minutes=b)}
-        for key, id, a, b in windows
+        {"run_id": n, "principal": key, "submitted_at": at(minutes=a), "finished_at": at(minutes=b)}
+        for key, n, a, b in windows
     ]
     logins = [
         {"principal": key, "ts": at(minutes=start), "ticket": {"expires_at": at(minutes=end)}}

@@ -114,7 +114,8 @@ def test_late_replies_are_set_aside(spark, out_dir, deliver):
     job = stream_failure_rates
     replies = [{"received_at": at(hours=1)}, {"received_at": at(hours=1, microseconds=1)}]
     assert_same_rows(deliver(job, replies), [("kdc01", at(), 1, 0, 0.0, 1)])
-    assert [row.message_id for row in spark.read.parquet(f"{out_dir}/late_replies").collect()] == [2]
+    set_aside = spark.read.parquet(f"{out_dir}/late_replies")
+    assert [row.message_id for row in set_aside.collect()] == [2]
 
 
 def test_a_silent_process_is_reported_without_waiting_for_its_next_row(deliver):

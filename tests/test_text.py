@@ -48,7 +48,8 @@ def test_slots_ignore_clock_changes_and_the_epoch(spark, tmp_path):
         datetime(1969, 12, 31, 23, 59, 59, 500_000): datetime(1969, 12, 31, 23, 45),
     }
     samples = [{"metric": "threads", "reading": 900.0, "ts": ts} for ts in slots]
-    breaches = thread_breach_runs(spark, write_tables(tmp_path, metric_samples=samples), min_slots=1)
+    data = write_tables(tmp_path, metric_samples=samples)
+    breaches = thread_breach_runs(spark, data, min_slots=1)
     assert {row.started_at for row in breaches.collect()} == set(slots.values())
 
 
