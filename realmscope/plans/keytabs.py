@@ -126,7 +126,7 @@ def kvno_repair(
     scans = spark.read.parquet(f"{data_dir}/keytab_scans.parquet")
     dump = spark.read.parquet(f"{data_dir}/principal_dump.parquet")
 
-    version = len(finished_batches(spark, f"{out_dir}/inventory")) - 1
+    version = max(finished_batches(spark, f"{out_dir}/inventory"), default=-1)
     if rescan or version < 0:
         version += 1
         last_seen = F.max("scanned_at").alias("scanned_at")

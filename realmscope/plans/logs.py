@@ -108,11 +108,12 @@ def log_ingest(
     for table, statuses, columns, split_by in tables:
         path = f"{out_dir}/{table}"
         rows = lines.where(status.isin(statuses)).select(*origin, "day", "status", *columns)
-        if list_folder(spark, path):
+        if stored_days := list_folder(spark, path):
             # Only the ids of the days at hand are read, so a load's cost ignores the table's age.
-            days = rows.agg(F.collect_set("day")).first()[0]
-            stored = spark.read.schema(rows.schema).parquet(path).where(F.col("day").isin(days))
-            rows = rows.join(stored, "line_id", "left_anti")
+            days = rows.agg(F.collect_set(F.col("day").cast("string"))).first()[0]
+            touched = [f"{path}/day={day}" for day in days if f"day={day}" in stored_days]
+            ids = spark.read.schema("line_id bigint").parquet(*touched, recursiveFileLookup=True)
+            rows = rows.join(ids, "line_id", "left_anti")
         rows.hint("rebalance", *split_by).write.mode("append").partitionBy(*split_by).parquet(path)
         stored = spark.read.schema(rows.schema).parquet(path)
         everything = everything.unionByName(stored, allowMissingColumns=True)

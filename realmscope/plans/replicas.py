@@ -126,7 +126,7 @@ def standby_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     if not finished_batches(spark, f"{out_dir}/standby"):
         first_copy = dump.where(F.col("kdc") == STANDBY_KDC).select("principal", *ENTRY)
         first_copy.write.mode("overwrite").parquet(f"{out_dir}/standby/batch=0")
-    run = len(finished_batches(spark, f"{out_dir}/standby"))
+    run = max(finished_batches(spark, f"{out_dir}/standby")) + 1
     standby = spark.read.parquet(f"{out_dir}/standby/batch={run - 1}")
 
     wanted, found = F.col("wanted"), F.col("found")

@@ -63,17 +63,15 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(folder)]
 
 
-def finished_batches(
-    spark: SparkSession, table: str, before: float = math.inf, after: int = -1
-) -> list[str]:
-    """The complete ``batch=N`` folders of a table with ``after < N < before``, oldest first."""
+def finished_batches(spark: SparkSession, table: str, before: float = math.inf) -> list[int]:
+    """The numbers of a table's complete ``batch=N`` folders below ``before``, in rising order."""
     names = [name for name in list_folder(spark, table) if name.startswith("batch=")]
-    numbers = sorted(int(name.removeprefix("batch=")) for name in names)
-    folders = [f"{table}/batch={number}" for number in numbers if after < number < before]
+    begun = sorted(int(name.removeprefix("batch=")) for name in names)
+    numbers = [number for number in begun if number < before]
     # A batch begins only when the one before it is done, so only the last can be unfinished.
-    if folders and "_SUCCESS" not in list_folder(spark, folders[-1]):
-        folders.pop()
-    return folders
+    if numbers and "_SUCCESS" not in list_folder(spark, f"{table}/batch={numbers[-1]}"):
+        numbers.pop()
+    return numbers
 
 
 def merge_batch(
@@ -83,22 +81,24 @@ def merge_batch(
     batch_id: int,
     compact_every: int = COMPACT_EVERY,
 ) -> None:
-    """Upsert rows by a non-null ``key``, or remove them where their column ``deleted`` is true.
+    """Upsert rows by a non-null ``key``, or delete those whose optional column ``remove`` is true.
 
     Parquet has no merge, and rewriting a large table for every micro-batch would not do. A batch
     stores only its changes, and every ``compact_every`` batches they are folded into a snapshot,
     which bounds what :func:`read_merged` has to reconcile. Repeating a batch changes nothing.
     """
     spark = changes.sparkSession
+    if "remove" not in changes.columns:
+        changes = changes.withColumn("remove", F.lit(False))
     snapshot = f"{table}/snapshots/batch={batch_id}"
     snapshots = finished_batches(spark, f"{table}/snapshots")
     if not snapshots:
-        changes.where(~F.col("deleted")).drop("deleted").write.mode("overwrite").parquet(snapshot)
-    elif snapshot not in snapshots:
+        changes.where(~F.col("remove")).drop("remove").write.mode("overwrite").parquet(snapshot)
+    elif batch_id not in snapshots:
         numbered = changes.withColumn("batch_id", F.lit(batch_id).cast("long"))
         numbered.write.mode("overwrite").parquet(f"{table}/changes/batch={batch_id}")
-        if batch_id - int(snapshots[-1].rpartition("=")[2]) >= compact_every:
-            current = read_merged(spark, table, changes.drop("deleted").schema.toDDL(), key)
+        if batch_id - snapshots[-1] >= compact_every:
+            current = read_merged(spark, table, changes.drop("remove").schema.toDDL(), key)
             current.write.mode("overwrite").parquet(snapshot)
 
 
@@ -106,20 +106,20 @@ def read_merged(
     spark: SparkSession, table: str, schema: str, key: list[str], before: float = math.inf
 ) -> DataFrame:
     """The rows that :func:`merge_batch` left, now or ``before`` the batch of that number."""
-    snapshots = finished_batches(spark, f"{table}/snapshots", before)
-    rows = spark.read.schema(schema).parquet(*snapshots[-1:])
-    taken_at = int(snapshots[-1].rpartition("=")[2]) if snapshots else -1
-    later = finished_batches(spark, f"{table}/changes", before, after=taken_at)
+    newest = finished_batches(spark, f"{table}/snapshots", before)[-1:]
+    rows = spark.read.schema(schema).parquet(*(f"{table}/snapshots/batch={n}" for n in newest))
+    changed = finished_batches(spark, f"{table}/changes", before)
+    later = [f"{table}/changes/batch={number}" for number in changed if number > newest[0]]
     if not later:
         return rows
 
-    changes = spark.read.schema(f"{schema}, deleted boolean, batch_id bigint").parquet(*later)
+    changes = spark.read.schema(f"{schema}, remove boolean, batch_id bigint").parquet(*later)
     upserted = (
         changes.groupBy(*key)
         .agg(F.max_by(F.struct("*"), "batch_id").alias("newest"))
-        .where(~F.col("newest.deleted"))
+        .where(~F.col("newest.remove"))
         .select("newest.*")
-        .drop("deleted", "batch_id")
+        .drop("remove", "batch_id")
     )
     return upserted.unionByName(rows.join(changes, key, "left_anti"))
 
@@ -136,8 +136,7 @@ def backfill(
     """
     spark = archive.sparkSession
     inbox, staging = f"{out_dir}/backfill/inbox", f"{out_dir}/backfill/staging"
-    delivered = len(list_folder(spark, inbox))
-    if delivered:
+    if list_folder(spark, inbox):
         earlier = spark.read.parquet(inbox, recursiveFileLookup=True)
         archive = archive.where(F.col("received_at") >= earlier.agg(F.max("received_at")).scalar())
     rows = archive.count()
@@ -166,7 +165,6 @@ def backfill(
     for period in range(periods):
         staged = hadoop_path(f"{staging}/period={period}")
         if file_system.exists(staged):
-            if not file_system.rename(staged, hadoop_path(f"{inbox}/delivery-{delivered}")):
+            if not file_system.rename(staged, hadoop_path(f"{inbox}/delivery-{uuid.uuid4().hex}")):
                 raise OSError(f"could not deliver {staged} to {inbox}")
-            delivered += 1
             yield inbox

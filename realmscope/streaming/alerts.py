@@ -78,14 +78,14 @@ def _first_deliveries(rows: DataFrame) -> DataFrame:
 
 
 def _alert_changes(standing: DataFrame, due: DataFrame, key: list[str]) -> DataFrame:
-    """The alerts that are new or altered and, marked as ``deleted``, those no longer due."""
+    """The alerts that are new or altered and, marked with ``remove``, those no longer due."""
     alert = F.struct(*standing.columns)
     return (
         standing.select(*key, alert.alias("old"))
         .join(due.select(*key, alert.alias("new")), key, "full")
         .where(~F.equal_null("old", "new"))
-        .select(F.coalesce("new", "old").alias("alert"), F.col("new").isNull().alias("deleted"))
-        .select("alert.*", "deleted")
+        .select(F.coalesce("new", "old").alias("alert"), F.col("new").isNull().alias("remove"))
+        .select("alert.*", "remove")
     )
 
 
@@ -124,7 +124,7 @@ def stream_failure_rates(
             .groupBy(*key)
             .agg(*(F.sum(name).alias(name) for name in ("replies", "failures", "late_replies")))
         )
-        merge_batch(totals.withColumn("deleted", F.lit(False)), windows, key, batch_id)
+        merge_batch(totals, windows, key, batch_id)
 
     columns = ["message_id", "ts", "received_at", "msg_type", "server", "error_code"]
     archive = f"{data_dir}/auth_messages.parquet"
@@ -170,9 +170,10 @@ def auth_alerting(
             F.lit(1).alias("replies"),
             F.col("error_code").isNotNull().cast("int").alias("failures"),
         )
+        previous = finished_batches(spark, hourly, before=batch_id)[-1:]
         counts = (
             spark.read.schema(HOURLY_COUNTS)
-            .parquet(*finished_batches(spark, hourly, before=batch_id)[-1:])
+            .parquet(*(f"{hourly}/batch={number}" for number in previous))
             .unionByName(added)
             .groupBy("server", "hour")
             .agg(F.sum("replies").alias("replies"), F.sum("failures").alias("failures"))
@@ -308,7 +309,7 @@ def stream_alert_dedup(
         if last_arrival is None:
             return
         horizon = last_arrival - ALLOWED_LATENESS - ARRIVAL_SLACK
-        previous = finished_batches(spark, pending, before=batch_id)[-1:]
+        previous = [f"{pending}/batch={n}" for n in finished_batches(spark, pending, batch_id)[-1:]]
         carried = spark.read.schema(PENDING_FAILURES).parquet(*previous)
         failures = carried.unionByName(batch.select(*carried.columns))
         quiet_until = F.col("raised_at") + QUIET_TIME
@@ -352,9 +353,11 @@ def stream_alert_dedup(
 
     # Each batch writes its pending rows last, so alerts beyond those are of an unfinished batch.
     done = finished_batches(spark, pending)
-    settled = spark.read.schema(BURST_ALERTS).parquet(*finished_batches(spark, alerts)[: len(done)])
-    still_open = spark.read.schema(PENDING_FAILURES).parquet(*done[-1:])
-    return settled.unionByName(burst_alerts(still_open))
+    if not done:
+        return spark.createDataFrame([], BURST_ALERTS)
+    settled = [f"{alerts}/batch={n}" for n in finished_batches(spark, alerts, before=done[-1] + 1)]
+    still_open = spark.read.schema(PENDING_FAILURES).parquet(f"{pending}/batch={done[-1]}")
+    return spark.read.schema(BURST_ALERTS).parquet(*settled).unionByName(burst_alerts(still_open))
 
 
 def stream_overdue_heartbeats(
@@ -381,7 +384,7 @@ def stream_overdue_heartbeats(
         last_arrival = batch.agg(F.max("received_at")).first()[0]
         if last_arrival is None:
             return
-        previous = finished_batches(spark, pending, before=batch_id)[-1:]
+        previous = [f"{pending}/batch={n}" for n in finished_batches(spark, pending, batch_id)[-1:]]
         carried = spark.read.schema(PENDING_HEARTBEATS).parquet(*previous)
         seen = carried.select(*process, "first_seen_at", "last_seen_at").union(
             batch.select(*process, "ts", "ts")

@@ -14,13 +14,7 @@ from realmscope.functions.text import ERROR_CODE, PROBLEM_LEVELS, SERVICE_LINE,
 from realmscope.operators.timelines import with_running
 from realmscope.plans.classifier import matching_rules
 from realmscope.sources.schemas import AUTH_MESSAGES, CASE_REVISIONS, KADMIN_LOG, RAW_LOGS
-from realmscope.sources.storage import (
-    backfill,
-    finished_batches,
-    job_folder,
-    merge_batch,
-    read_merged,
-)
+from realmscope.sources.storage import backfill, job_folder, list_folder, merge_batch, read_merged
 
 LOADED_MESSAGES = f"{AUTH_MESSAGES}, verdict string, event_day date"
 CLASSIFIED_LINES = """
@@ -61,14 +55,16 @@ def auth_trail_load(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         # Only the ids of the days at hand are read, so a batch's cost ignores the table's age.
-        days = batch.agg(F.collect_set("event_day")).first()[0]
+        days = batch.agg(F.collect_set(F.col("event_day").cast("string"))).first()[0]
         accepted = F.col("verdict") == "accepted"
         for table, belongs in ((trail, accepted), (quarantine, ~accepted)):
-            stored = spark.read.schema(LOADED_MESSAGES).parquet(table)
+            present = list_folder(spark, table)
+            touched = [f"{table}/event_day={day}" for day in days if f"event_day={day}" in present]
+            stored_ids = spark.read.schema("message_id bigint").parquet(*touched)
             (
                 batch.where(belongs)
                 .distinct()
-                .join(stored.where(F.col("event_day").isin(days)), "message_id", "left_anti")
+                .join(stored_ids, "message_id", "left_anti")
                 .hint("rebalance", "event_day")
                 .write.mode("append")
                 .partitionBy("event_day")
@@ -136,11 +132,13 @@ def stream_log_classifier(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        days = batch.agg(F.collect_set("day")).first()[0]
-        stored = spark.read.schema(CLASSIFIED_LINES).parquet(classified)
+        days = batch.agg(F.collect_set(F.col("day").cast("string"))).first()[0]
+        present = list_folder(spark, classified)
+        touched = [f"{classified}/day={day}" for day in days if f"day={day}" in present]
+        stored_ids = spark.read.schema("line_id bigint").parquet(*touched)
         (
             batch.distinct()
-            .join(stored.where(F.col("day").isin(days)), "line_id", "left_anti")
+            .join(stored_ids, "line_id", "left_anti")
             .hint("rebalance", "day")
             .write.mode("append")
             .partitionBy("day")
@@ -198,20 +196,15 @@ def kadmin_replay(
     journal, principals = f"{out_dir}/journal", f"{out_dir}/principals"
 
     def apply_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.distinct().write.mode("overwrite").parquet(f"{journal}/batch={batch_id}")
+        merge_batch(batch.distinct(), journal, ["change_id"], batch_id)
         # A rebalanced aggregate is shuffled anew, which lets Spark split a hot principal's join.
         touched = batch.select("principal").distinct().hint("rebalance")
-        history = (
-            spark.read.schema(KEY_JOURNAL)
-            .parquet(*finished_batches(spark, journal))
-            .join(touched, "principal", "left_semi")
-            .dropDuplicates(["change_id"])
-        )
+        history = read_merged(spark, journal, KEY_JOURNAL, ["change_id"])
         # The version is the number of changes that no creation or deletion comes after.
         change = F.struct("ts", "change_id", "command")
         boundary = F.when(F.col("command").isin("addprinc", "delprinc"), change)
         marked = with_running(
-            history,
+            history.join(touched, "principal", "left_semi"),
             keys=["principal"],
             order=["ts", "change_id"],
             aggregates={"superseded": (F.max, F.when(boundary.isNotNull(), True))},
@@ -228,8 +221,7 @@ def kadmin_replay(
             F.max(change)["command"].alias("last_command"),
             F.max("ts").alias("last_changed_at"),
         )
-        # A principal that was deleted keeps its row, with that status.
-        merge_batch(states.withColumn("deleted", F.lit(False)), principals, ["principal"], batch_id)
+        merge_batch(states, principals, ["principal"], batch_id)
 
     archive = f"{data_dir}/kadmin_log.parquet"
     folders = [inbox] if inbox else backfill(spark.read.parquet(archive), out_dir)
@@ -265,20 +257,17 @@ def case_library_publish(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        earlier = finished_batches(spark, change_log, before=batch_id)
-        logged = spark.read.schema(CHANGE_LOG).parquet(*earlier)
-        entries = batch.select(*logged.columns).distinct().join(logged, "revision_id", "left_anti")
-        entries.write.mode("overwrite").parquet(f"{change_log}/batch={batch_id}")
+        entries = batch.select("revision_id", "case_path", "changed_on", "changed_at", "deleted")
+        merge_batch(entries.distinct(), change_log, ["revision_id"], batch_id)
 
         order = F.struct("changed_at", "revision_id")
         histories = (
-            spark.read.schema(CHANGE_LOG)
-            .parquet(*earlier, f"{change_log}/batch={batch_id}")
+            read_merged(spark, change_log, CHANGE_LOG, ["revision_id"])
             .groupBy("case_path")
             .agg(
                 F.count("*").alias("revisions"),
                 F.min("changed_at").alias("first_changed_at"),
-                F.max_by("deleted", order).alias("deleted"),
+                F.max_by("deleted", order).alias("remove"),
             )
         )
         published = read_merged(spark, library, LIBRARY, ["case_path"], before=batch_id)

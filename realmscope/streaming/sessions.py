@@ -38,7 +38,7 @@ SPANS = """
 PENDING_STEPS = "flow_id bigint, msg_type string, ts timestamp_ntz"
 FLOWS = """
     flow_id bigint, started_at timestamp_ntz, steps_reached int, last_step_at timestamp_ntz,
-    outcome string
+    outcome string, day date
 """
 
 
@@ -201,14 +201,16 @@ def stream_flow_progress(
     """Follow live attempts through the six messages and close each as complete or expired.
 
     Per-key state would send every row of a hot flow through one task. Instead the recent messages
-    are carried in ``pending``, and each batch writes the attempts that have settled to ``flows``.
+    are carried in ``pending``, and the attempts that have settled are appended to ``flows``, which
+    is split by day.
 
-    A flow id that shows up again must not be closed twice. New flows are checked against the ids
-    closed within ``remember``, which bounds what a batch reads. Should an id return even later,
-    the result still gives only its first attempt.
+    Neither a replayed batch nor a flow id that shows up again may close a flow twice. New flows
+    are checked against the ids closed within ``remember``, which bounds what a batch reads. Should
+    an id return even later, the result still gives only its first attempt.
     """
     out_dir = job_folder(spark, "stream_flow_progress", out_dir)
     flows, pending = f"{out_dir}/flows", f"{out_dir}/pending"
+    spark.createDataFrame([], FLOWS).limit(0).write.mode("ignore").partitionBy("day").parquet(flows)
 
     deadline = F.col("as_req_at") + FLOW_TIME_LIMIT
     in_time = [F.when(F.col(step) <= deadline, F.col(step)) for step in STEP_TIMES]
@@ -219,30 +221,36 @@ def stream_flow_progress(
         steps_reached.alias("steps_reached"),
         F.greatest(*in_time).alias("last_step_at"),
         F.when(steps_reached == len(STEPS), "complete").otherwise("expired").alias("outcome"),
+        F.col("as_req_at").cast("date").alias("day"),
     ]
 
     def settle(batch: DataFrame, batch_id: int) -> None:
-        last_arrival = batch.persist().agg(F.max("received_at")).first()[0]
-        if last_arrival:
-            horizon = (last_arrival - ALLOWED_LATENESS - ARRIVAL_SLACK).isoformat()
-            previous = finished_batches(spark, pending, before=batch_id)[-1:]
-            carried = spark.read.schema(PENDING_STEPS).parquet(*previous)
-            steps = carried.unionByName(batch.drop("received_at"))
+        last_arrival = batch.agg(F.max("received_at")).first()[0]
+        if last_arrival is None:
+            return
+        horizon = (last_arrival - ALLOWED_LATENESS - ARRIVAL_SLACK).isoformat()
+        previous = [f"{pending}/batch={n}" for n in finished_batches(spark, pending, batch_id)[-1:]]
+        carried = spark.read.schema(PENDING_STEPS).parquet(*previous)
+        steps = carried.unionByName(batch.drop("received_at"))
 
-            settled = step_times(steps).where(deadline < horizon).select(*progress)
-            since = settled.agg(F.min("started_at") - remember).scalar()
-            closed_before = (
-                spark.read.schema(FLOWS)
-                .parquet(*finished_batches(spark, flows, before=batch_id))
-                .where(F.col("started_at") >= since)
-                .join(settled, "flow_id", "left_semi")
+        settled = step_times(steps).where(deadline < horizon).select(*progress)
+        oldest = settled.agg(F.min("started_at")).first()[0]
+        if oldest is not None:
+            since = f"day={(oldest - remember).date()}"
+            recent = [f"{flows}/{name}" for name in list_folder(spark, flows) if name >= since]
+            closed_ids = spark.read.schema("flow_id bigint").parquet(*recent)
+            # The many closed ids are narrowed first, which needs no shuffle if the batch is small.
+            closed_before = closed_ids.join(settled, "flow_id", "left_semi")
+            (
+                settled.join(closed_before, "flow_id", "left_anti")
+                .hint("rebalance", "day")
+                .write.mode("append")
+                .partitionBy("day")
+                .parquet(flows)
             )
-            closing = settled.join(closed_before, "flow_id", "left_anti")
-            closing.write.mode("overwrite").parquet(f"{flows}/batch={batch_id}")
 
-            still_needed = steps.where(F.col("ts") + FLOW_TIME_LIMIT >= horizon)
-            still_needed.write.mode("overwrite").parquet(f"{pending}/batch={batch_id}")
-        batch.unpersist()
+        still_needed = steps.where(F.col("ts") + FLOW_TIME_LIMIT >= horizon)
+        still_needed.write.mode("overwrite").parquet(f"{pending}/batch={batch_id}")
 
     columns = ["ts", "received_at", "flow_id", "msg_type", "error_code"]
     archive = f"{data_dir}/auth_messages.parquet"
@@ -262,12 +270,14 @@ def stream_flow_progress(
         query.awaitTermination()
 
     # Flows that are still open count as expired where they stand.
-    carried = spark.read.schema(PENDING_STEPS).parquet(*finished_batches(spark, pending)[-1:])
+    newest = [f"{pending}/batch={n}" for n in finished_batches(spark, pending)[-1:]]
+    carried = spark.read.schema(PENDING_STEPS).parquet(*newest)
     return (
         spark.read.schema(FLOWS)
-        .parquet(*finished_batches(spark, flows))
+        .parquet(flows)
         .unionByName(step_times(carried).where(deadline.isNotNull()).select(*progress))
         .groupBy("flow_id")
         .agg(F.min_by(F.struct("*"), "started_at").alias("first"))
         .select("first.*")
+        .drop("day")
     )

@@ -1,5 +1,6 @@
 """What batch jobs write, what they refuse, and what happens when they run again."""
 
+import shutil
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -194,6 +195,8 @@ def test_a_stopped_sync_can_be_repeated_and_then_has_nothing_to_do(
     changes = [("changed", "update"), ("gone", "delete"), ("new", "insert")]
     repeated = standby_sync(spark, data, out_dir)
     assert_same_rows(repeated.select("principal", "action").collect(), changes)
+    # The storage's retention policy takes the superseded copy away.
+    shutil.rmtree(f"{out_dir}/standby/batch=0")
     assert {row.action for row in standby_sync(spark, data, out_dir).collect()} == {"unchanged"}
     assert stored("applied_changes", "principal", "action") == changes
 

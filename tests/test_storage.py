@@ -17,7 +17,7 @@ from realmscope.sources.storage import (
 from tests.building import at, frame, table_of
 
 SCHEMA = "key string, n bigint"
-CHANGES = f"{SCHEMA}, deleted boolean"
+CHANGES = f"{SCHEMA}, remove boolean"
 
 
 def test_an_unfinished_batch_is_invisible_and_can_be_written_again(spark, out_dir):
@@ -53,8 +53,8 @@ def test_batches_are_listed_in_numeric_order(spark, tmp_path):
     for number in (2, 9, 10):
         (tmp_path / f"batch={number}").mkdir()
         (tmp_path / f"batch={number}" / "_SUCCESS").touch()
-    listed = finished_batches(spark, str(tmp_path), after=2)
-    assert listed == [f"{tmp_path}/batch=9", f"{tmp_path}/batch=10"]
+    assert finished_batches(spark, str(tmp_path)) == [2, 9, 10]
+    assert finished_batches(spark, str(tmp_path), before=10) == [2, 9]
 
 
 def test_a_backfill_delivers_every_row_once_and_in_order_of_arrival(spark, out_dir):

@@ -1,5 +1,6 @@
 """Streaming jobs under other batch boundaries, crashes and repeated deliveries."""
 
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
@@ -9,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from realmscope.cli import SETTINGS
+from realmscope.sources.storage import finished_batches, read_merged
 from realmscope.streaming.alerts import (
     auth_alerting,
     stream_alert_dedup,
@@ -16,6 +18,7 @@ from realmscope.streaming.alerts import (
     stream_overdue_heartbeats,
 )
 from realmscope.streaming.loads import (
+    CHANGE_LOG,
     auth_trail_load,
     case_library_publish,
     kadmin_replay,
@@ -110,6 +113,15 @@ def test_late_replies_join_and_cancel_alerts(deliver):
     assert_same_rows(deliver(job, granted), [alert(3, 7)])
 
 
+def test_alerts_outlast_the_retention_of_superseded_batches(spark, out_dir, deliver):
+    for hours in (0, 3, 6):
+        for superseded in finished_batches(spark, f"{out_dir}/pending")[:-1]:
+            shutil.rmtree(f"{out_dir}/pending/batch={superseded}")
+        failure = {"message_id": hours, "ts": at(hours=hours), "principal": "p", "error_code": "X"}
+        alerts = deliver(stream_alert_dedup, [failure] * 50)
+    assert_same_rows(alerts, [(hours, "p", "X", at(hours=hours), 0) for hours in (0, 3, 6)])
+
+
 def test_late_replies_are_set_aside(spark, out_dir, deliver):
     job = stream_failure_rates
     replies = [{"received_at": at(hours=1)}, {"received_at": at(hours=1, microseconds=1)}]
@@ -165,7 +177,7 @@ def test_a_late_revision_does_not_revive_a_deleted_case(spark, out_dir, deliver)
     assert not deliver(job, [deletion])
     assert not deliver(job, [first, {**first, "revision_id": 2, "changed_at": at(days=1)}])
 
-    change_log = spark.read.parquet(f"{out_dir}/change_log")
+    change_log = read_merged(spark, f"{out_dir}/change_log", CHANGE_LOG, ["revision_id"])
     log = change_log.select("changed_on", "case_path", "revision_id").collect()
     assert_same_rows(log, [(at(days=n).date(), "a.md", n + 1) for n in range(3)])
     published = [pq.read_table(file).to_pylist() for file in Path(out_dir).rglob("*.parquet")]
