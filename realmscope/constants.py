@@ -39,7 +39,8 @@ ARRIVAL_SLACK = timedelta(minutes=10)
 REPORT_TIME = datetime(2026, 3, 22)
 
 # All times are UTC without a zone. The difference of two of them, cast to EXACT_SECONDS, keeps
-# its microseconds and does not depend on the session's time zone, as timestamp_diff does.
+# its microseconds and, unlike timestamp_diff, ignores the session's time zone. For the same reason
+# jobs hand Spark a datetime as ISO text: as an object it would be read in the machine's zone.
 EPOCH = date(1970, 1, 1)
 TICK = timedelta(microseconds=1)
 EXACT_SECONDS = DecimalType(18, 6)

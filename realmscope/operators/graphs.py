@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from realmscope.sources.storage import ensure_checkpoint_dir, job_folder
 
+# Each step doubles the size of the plan, so only a few go between two writes.
+STEPS_PER_PASS = 2
 # Most graphs are shallow, so shortcuts are built only when a search outlasts this many passes.
 PASSES_WITHOUT_SHORTCUTS = 6
 
@@ -26,8 +28,8 @@ def shortest_paths(starts: DataFrame, edges: DataFrame, max_cost: int | None = N
     among the cheapest paths is kept; ``ceiling`` bars the edges with a greater ``toll``.
     ``edges`` is read in every pass, so it should be checkpointed.
 
-    Each pass moves on from the nodes that the last one improved. In a deep graph it also doubles
-    the shortcuts over nodes with one way out, so a chain of n such nodes takes about log n passes.
+    Each step moves on from the nodes that the last one improved. In a deep graph every pass also
+    doubles the shortcuts over nodes with one way out, so a chain of n takes about log n passes.
     """
     spark = starts.sparkSession
     work_dir = job_folder(spark, "shortest_paths")
@@ -46,27 +48,28 @@ def shortest_paths(starts: DataFrame, edges: DataFrame, max_cost: int | None = N
         .select("node", "exit.*")
     )
     shortcut_length, worth_doubling = 1, True
+    allowed = F.lit(True) if max_cost is None else F.col("cost") <= max_cost
+    if "ceiling" in identity:
+        allowed &= F.col("toll") <= F.col("ceiling")
 
     known = starts.withColumns({"cost": F.col("cost").cast("long"), "improved": F.lit(True)})
     for number in itertools.count(1):
-        moved = (
-            known.where(F.col("improved"))
-            .join(steps, "node")
-            .withColumns({"node": F.col("next"), "cost": F.col("cost") + F.col("step")})
-        )
-        if "ceiling" in identity:
-            moved = moved.where(F.col("toll") <= F.col("ceiling"))
-        if max_cost is not None:
-            moved = moved.where(F.col("cost") <= max_cost)
+        for _ in range(STEPS_PER_PASS):
+            moved = (
+                known.where(F.col("improved"))
+                .join(steps, "node")
+                .withColumns({"node": F.col("next"), "cost": F.col("cost") + F.col("step")})
+                .where(allowed)
+            )
+            known = (
+                known.withColumn("improved", F.lit(False))
+                .unionByName(moved.select(*known.columns))
+                .groupBy(*identity)
+                .agg(F.min(F.struct(*carried, "improved")).alias("best"))
+                .select(*identity, "best.*")
+            )
         progress = Observation()
-        known = (
-            known.withColumn("improved", F.lit(False))
-            .unionByName(moved.select(*known.columns))
-            .groupBy(*identity)
-            .agg(F.min(F.struct(*carried, "improved")).alias("best"))
-            .select(*identity, "best.*")
-            .observe(progress, F.count_if("improved").alias("improved"))
-        )
+        known = known.observe(progress, F.count_if("improved").alias("improved"))
         known.write.parquet(f"{work_dir}/known-{number}")
         known = spark.read.schema(known.schema).parquet(f"{work_dir}/known-{number}")
         if not progress.get["improved"]:

@@ -34,7 +34,8 @@ def with_running(
     ahead of ``order``.
 
     Slices are summarised with map-side aggregation, the summaries are accumulated per key, and
-    every slice then starts from one extra row that carries what came before it.
+    every slice then starts from one extra row that carries what came before it. Rows that come
+    straight from a join on ``keys`` must be rebalanced first, or Spark leaves each key where it is.
     """
     if isinstance(slice_by, timedelta):
         slice_by = F.floor((F.col(order[0]) - EPOCH).cast("long") / slice_by.total_seconds())

@@ -114,15 +114,19 @@ def _walk(pointers: DataFrame) -> tuple[DataFrame, int]:
         F.col("next").alias("lowest"),
         F.lit(False).alias("ended"),
     )
-    rest, going = F.col("rest"), ~F.col("ended")
+    # A walk that has ended needs nothing more. It looks up its own name and ignores the answer,
+    # so that the many walks which end at one name do not meet in one task.
+    going = ~F.col("ended")
+    wanted = F.when(going, F.col("at")).otherwise(F.col("name"))
+    rest = F.when(going, F.col("onward"))
     ends = rest.isNull() | rest["ended"]
     has_news = F.when(ends, going).otherwise(rest["lowest"] < F.col("lowest"))
     for number in itertools.count():
         before = walks
-        onward = walks.select(F.col("name").alias("at"), F.struct("*").alias("rest"))
+        onward = walks.select(F.col("name").alias("origin"), F.struct("*").alias("onward"))
         walks = walks.withColumn("changed", F.lit(False))
         for _ in range(GROWTH_PER_PASS - 1):
-            walks = walks.join(onward, "at", "left").select(
+            walks = walks.join(onward, wanted == F.col("origin"), "left").select(
                 "name",
                 F.coalesce(rest["at"], "at").alias("at"),
                 (F.col("hops") + F.coalesce(rest["hops"], F.lit(0))).alias("hops"),

@@ -184,12 +184,15 @@ def keytab_scan_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     before, after = F.col("copies_before"), F.col("copies_after")
     drift = F.when(before == 0, "added").when(after == 0, "removed").otherwise("recounted")
+    entry = ["host_id", "file_path", "file_mode", "principal", "kvno", "enctype"]
     return (
-        scans.join(last_two, ["host_id", "scanned_at"])
-        .groupBy("host_id", "file_path", "file_mode", "principal", "kvno", "enctype")
+        scans.groupBy(*entry, "scanned_at")
+        .count()
+        .join(last_two, ["host_id", "scanned_at"])
+        .groupBy(*entry)
         .agg(
-            F.count_if(F.col("age") == 2).alias("copies_before"),
-            F.count_if(F.col("age") == 1).alias("copies_after"),
+            F.sum(F.when(F.col("age") == 2, F.col("count")).otherwise(0)).alias("copies_before"),
+            F.sum(F.when(F.col("age") == 1, F.col("count")).otherwise(0)).alias("copies_after"),
         )
         .where(before != after)
         .withColumn("drift", drift)

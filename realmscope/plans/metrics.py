@@ -215,7 +215,7 @@ def oom_hang_detection(
         .distinct()
         .checkpoint()
     )
-    # A rebalanced aggregate is shuffled anew, which lets Spark split the join on a hot process.
+    # With a rebalance before and after the join, Spark is free to split a hot process.
     affected = errors.select(*PROCESS).distinct().hint("rebalance")
     metric, reading = F.col("metric"), F.col("reading")
     scrapes = (
@@ -227,6 +227,7 @@ def oom_hang_detection(
             F.bool_or(metric == "rss_mb").alias("resident"),
         )
         .join(affected, PROCESS, "left_semi")
+        .hint("rebalance")
     )
     watches = errors.withColumns({"start": logged_at + TICK, "end": logged_at + watch_for})
     probes = {

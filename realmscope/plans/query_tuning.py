@@ -87,7 +87,9 @@ def guarded_lookup_join(
         frequent = trail.select(name_hash.alias("name")).freqItems(["name"], HOT_SHARE).first()[0]
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         salts = F.when(name_hash.isin(frequent), partitions).otherwise(1)
-        salted_trail = trail.withColumn("salt", F.pmod(F.hash("message_id"), salts))
+        # The number of the input split tells apart even the copies of one message.
+        salt = F.pmod(F.hash("message_id", F.spark_partition_id()), salts)
+        salted_trail = trail.withColumn("salt", salt)
         salted_lookup = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         joined = salted_trail.join(salted_lookup.hint("merge"), ["principal", "salt"], "left")
 

@@ -14,7 +14,14 @@ from realmscope.functions.text import ERROR_CODE, PROBLEM_LEVELS, SERVICE_LINE,
 from realmscope.operators.timelines import with_running
 from realmscope.plans.classifier import matching_rules
 from realmscope.sources.schemas import AUTH_MESSAGES, CASE_REVISIONS, KADMIN_LOG, RAW_LOGS
-from realmscope.sources.storage import backfill, job_folder, list_folder, merge_batch, read_merged
+from realmscope.sources.storage import (
+    backfill,
+    ensure_checkpoint_dir,
+    job_folder,
+    list_folder,
+    merge_batch,
+    read_merged,
+)
 
 LOADED_MESSAGES = f"{AUTH_MESSAGES}, verdict string, event_day date"
 CLASSIFIED_LINES = """
@@ -49,6 +56,7 @@ def auth_trail_load(
     """
     out_dir = job_folder(spark, "auth_trail_load", out_dir)
     trail, quarantine = f"{out_dir}/trail", f"{out_dir}/quarantine"
+    # The first run creates the tables, so that they can be read before any row has arrived.
     for table in (trail, quarantine):
         nothing = spark.createDataFrame([], LOADED_MESSAGES).limit(0)
         nothing.write.mode("ignore").partitionBy("event_day").parquet(table)
@@ -127,6 +135,7 @@ def stream_log_classifier(
 
     out_dir = job_folder(spark, "stream_log_classifier", out_dir)
     classified = f"{out_dir}/classified"
+    # The first run creates the table, so that it can be read before any row has arrived.
     nothing = spark.createDataFrame([], CLASSIFIED_LINES).limit(0)
     nothing.write.mode("ignore").partitionBy("day").parquet(classified)
 
@@ -192,6 +201,7 @@ def kadmin_replay(
     changes the meaning of rows already applied, so the principals that a batch touches are worked
     out again from their journal.
     """
+    ensure_checkpoint_dir(spark)
     out_dir = job_folder(spark, "kadmin_replay", out_dir)
     journal, principals = f"{out_dir}/journal", f"{out_dir}/principals"
 
@@ -199,12 +209,17 @@ def kadmin_replay(
         merge_batch(batch.distinct(), journal, ["change_id"], batch_id)
         # A rebalanced aggregate is shuffled anew, which lets Spark split a hot principal's join.
         touched = batch.select("principal").distinct().hint("rebalance")
-        history = read_merged(spark, journal, KEY_JOURNAL, ["change_id"])
+        history = (
+            read_merged(spark, journal, KEY_JOURNAL, ["change_id"])
+            .join(touched, "principal", "left_semi")
+            .checkpoint()
+        )
+
         # The version is the number of changes that no creation or deletion comes after.
         change = F.struct("ts", "change_id", "command")
         boundary = F.when(F.col("command").isin("addprinc", "delprinc"), change)
         marked = with_running(
-            history.join(touched, "principal", "left_semi"),
+            history,
             keys=["principal"],
             order=["ts", "change_id"],
             aggregates={"superseded": (F.max, F.when(boundary.isNotNull(), True))},

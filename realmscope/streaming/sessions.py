@@ -4,8 +4,11 @@ Rows that reach the collector more than ``ALLOWED_LATENESS`` after their event a
 answer goes to the sink once no timely row can change it; the jobs' results add those still open.
 """
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,11 +52,19 @@ def _timely_once(messages: DataFrame) -> DataFrame:
     are still to come. Spark goes by the lowest of several watermarks, so a second one on the
     arrival time, which contributes no rows, holds it back.
     """
+
+    # On a stream, dropDuplicates has no map-side step and would send a flood of copies to one task.
+    def fold_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_copies = np.unique(batch["message_id"].to_numpy(), return_index=True)
+            yield batch.take(first_copies)
+
     timely = messages.where(F.col("received_at") - F.col("ts") <= ALLOWED_LATENESS)
     delay = f"{(ALLOWED_LATENESS + ARRIVAL_SLACK).total_seconds()} seconds"
     happened = F.timestamp_seconds((F.col("ts") - EPOCH).cast(EXACT_SECONDS))
     arrived = F.timestamp_seconds((F.col("received_at") - EPOCH).cast(EXACT_SECONDS))
-    by_event = timely.withColumn("event_time", happened).withWatermark("event_time", delay)
+    folded = timely.mapInArrow(fold_copies, timely.schema)
+    by_event = folded.withColumn("event_time", happened).withWatermark("event_time", delay)
     by_arrival = timely.withColumn("event_time", arrived).withWatermark("event_time", delay)
     return (
         by_event.union(by_arrival.where(F.col("event_time").isNull()))
@@ -210,6 +221,7 @@ def stream_flow_progress(
     """
     out_dir = job_folder(spark, "stream_flow_progress", out_dir)
     flows, pending = f"{out_dir}/flows", f"{out_dir}/pending"
+    # The first run creates the table, so that it can be read before any flow has settled.
     spark.createDataFrame([], FLOWS).limit(0).write.mode("ignore").partitionBy("day").parquet(flows)
 
     deadline = F.col("as_req_at") + FLOW_TIME_LIMIT

@@ -3,6 +3,7 @@
 import math
 import random
 from datetime import datetime, timedelta
+from importlib import resources
 
 import pyarrow.parquet as pq
 import pytest
@@ -22,9 +23,10 @@ from tests.building import at, write_tables
 from tests.comparing import assert_same_rows, connect
 
 
-def query(data_dir: str, sql: str) -> list[tuple]:
+def query(data_dir: str, name: str) -> list[tuple]:
+    statement = resources.files("realmscope.plans") / "sql" / f"{name}.sql"
     with connect(data_dir) as database:
-        return database.sql(sql).fetchall()
+        return database.sql(statement.read_text()).fetchall()
 
 
 @pytest.mark.parametrize(
@@ -44,11 +46,7 @@ def test_empty_tables_give_no_rows(spark, empty_dir, job):
 
 
 def test_clock_quantiles_stay_within_half_a_percent_of_rank(spark, large_dir):
-    exact = query(
-        large_dir,
-        "SELECT server, ts::DATE, list_sort(list(abs(epoch_us(client_ts) - epoch_us(ts))))"
-        " FROM auth_messages WHERE client_ts IS NOT NULL GROUP BY ALL",
-    )
+    exact = query(large_dir, "exact_clock_errors")
     rows = clock_offset_quantiles_approx(spark, large_dir).collect()
     found = {(row.server, row.day): row for row in rows}
     assert len(found) == len(exact)
@@ -63,12 +61,7 @@ def test_clock_quantiles_stay_within_half_a_percent_of_rank(spark, large_dir):
 def test_distinct_principals_are_close_and_come_from_stored_sketches(
     spark, large_dir, empty_dir, out_dir
 ):
-    served = query(
-        large_dir,
-        "SELECT server, ts::DATE, list(DISTINCT principal) FROM auth_messages"
-        " WHERE msg_type IN ('AS_REP', 'TGS_REP', 'AP_REP') AND error_code IS NULL"
-        " AND principal IS NOT NULL GROUP BY ALL",
-    )
+    served = query(large_dir, "exact_daily_principals")
 
     def exact(row, days: int) -> object:
         period = [(row.server, row.day - timedelta(age)) for age in range(days)]
@@ -93,13 +86,7 @@ def assert_heavy_enough(rows, counts: dict[str, int], total: int) -> None:
 
 
 def test_heavy_requesters_in_the_trail(spark, large_dir):
-    counts = dict(
-        query(
-            large_dir,
-            "SELECT principal, count(*) FROM auth_messages"
-            " WHERE msg_type IN ('AS_REQ', 'TGS_REQ') AND principal IS NOT NULL GROUP BY ALL",
-        )
-    )
+    counts = dict(query(large_dir, "exact_request_counts"))
     rows = heavy_requesters_approx(spark, large_dir).collect()
     assert_heavy_enough(rows, counts, sum(counts.values()))
 
@@ -122,17 +109,7 @@ def test_heavy_requesters_among_far_more_principals_than_the_sketch_holds(spark,
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
 def test_exactly_the_buckets_with_unequal_rows_differ(spark, request, data):
     folder = request.getfixturevalue(data)
-    expected = query(
-        folder,
-        """
-        WITH entries AS (
-            SELECT * EXCLUDE (kdc), count(*) FILTER (kdc = 'kdc01') AS p,
-                count(*) FILTER (kdc = 'kdc02') AS s
-            FROM principal_dump GROUP BY ALL)
-        SELECT left(md5(principal), 3), sum(p), sum(s) FROM entries
-        GROUP BY 1 HAVING bool_or(p <> s)
-        """,
-    )
+    expected = query(folder, "differing_buckets")
     rows = replica_bucket_diff(spark, folder).collect()
     assert_same_rows([row[:3] for row in rows], expected)
     assert all(row.primary_digest and row.primary_digest != row.standby_digest for row in rows)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from realmscope.operators.timelines import with_running
 from realmscope.plans.cases import case_exact_duplicates, tiled_join
 from realmscope.plans.flows import request_reply_pairs, stuck_requests
 from realmscope.plans.query_tuning import guarded_lookup_join, join_skew_profile
@@ -116,3 +117,10 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir, capsys):
     assert "EqualTo(msg_type,TGS_REQ)" in plan and "EqualTo(msg_type,AS_REP)" in plan
     assert "ticket:struct<expires_at:timestamp_ntz>" in plan and "enctype" not in plan
     assert "LessThanOrEqual(ts," in plan_of(stuck_requests(spark, sample_dir), capsys)
+
+
+def test_a_running_total_spreads_a_hot_key_over_the_tasks(cramped, skewed_dir):
+    messages = cramped.read.parquet(f"{skewed_dir}/auth_messages.parquet")
+    numbered = with_running(messages, ["principal"], ["ts"], {"number": (F.sum, F.lit(1))})
+    assert numbered.agg(F.max("number")).first()[0] == 30_000
+    assert largest_task_share(numbered.where(F.col("number") > 0)) < 0.2
