@@ -196,7 +196,8 @@ def _encode_texts(
     for share in even_slices(texts, SHARING_BYTES):
         scans = list(even_slices(texts[share], SCAN_BYTES))
         words, borders = zip(*(_cut_words(texts[share][s], specials, classify) for s in scans))
-        words = pa.chunked_array(words).dictionary_encode().combine_chunks()
+        words = pa.concat_arrays(words)
+        words = words.dictionary_encode()
         steps = range(0, len(words.dictionary), WORDS_AT_ONCE)
         encoded = [encode_words(words.dictionary[n : n + WORDS_AT_ONCE]) for n in steps]
         encoded = pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks()
