@@ -96,17 +96,20 @@ def _read_definition(tokenizer_path: str) -> dict:
     ]
     if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or any(extras):
         raise ValueError(f"{tokenizer_path} is not a plain byte-level BPE tokenizer")
-    return definition | {"truncation": None, "padding": None}
+    return definition
+
+
+def _byte_names() -> list[str]:
+    """How the library writes each byte: printable Latin-1 as itself, the rest from U+0100 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    stand_ins = itertools.count(0x100)
+    return [chr(byte if byte in printable else next(stand_ins)) for byte in range(256)]
 
 
 def load_vocabulary(tokenizer_path: str) -> Vocabulary:
     """Compile a byte-level BPE tokenizer in the JSON format of the ``tokenizers`` library."""
     definition = _read_definition(tokenizer_path)
-    model = definition["model"]
-    # The file writes printable Latin-1 bytes as themselves and the others from U+0100 upwards.
-    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    stand_ins = itertools.count(0x100)
-    names = [chr(byte if byte in printable else next(stand_ins)) for byte in range(256)]
+    model, names = definition["model"], _byte_names()
     to_latin1 = {ord(name): byte for byte, name in enumerate(names)}
 
     tokens = {name: token for token, name in enumerate(names)}
@@ -407,27 +410,22 @@ def write_token_store(
     """
     spark = docs.sparkSession
     definition = _read_definition(tokenizer_path)
+    names = _byte_names()
     specials = [added["content"].encode() for added in definition["added_tokens"]]
-    tokenizer = Tokenizer.from_str(json.dumps(definition))
-    widths = {n: len(name) for name, n in definition["model"]["vocab"].items()}
-    widths |= {added["id"]: len(added["content"].encode()) for added in definition["added_tokens"]}
-    token_bytes = np.array([widths.get(n, 0) for n in range(max(widths) + 1)])
-    shared = spark.sparkContext.broadcast((tokenizer, token_bytes))
+    special_ids = {
+        content.decode("latin-1").translate(names): [added["id"]]
+        for content, added in zip(specials, definition["added_tokens"])
+    }
+    tokenizer = spark.sparkContext.broadcast(Tokenizer.from_file(tokenizer_path))
 
     def encode_words(words: pa.Array) -> pa.ListArray:
-        library, width_of = shared.value
-        [encoding] = library.encode_batch_fast(
-            [words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()],
-            is_pretokenized=True,
-            add_special_tokens=False,
-        )
-        ids = np.array(encoding.ids, np.int32)
-        borders = np.searchsorted(offsets_of(width_of[ids]), flat_bytes(words)[1])
-        return pa.ListArray.from_arrays(borders, ids)
+        data, offsets = flat_bytes(words)
+        named, tokenize = str(data, "latin-1").translate(names), tokenizer.value.model.tokenize
+        pieces = (named[first:end] for first, end in itertools.pairwise(offsets.tolist()))
+        ids = [special_ids.get(word) or [token.id for token in tokenize(word)] for word in pieces]
+        return pa.array(ids, pa.list_(pa.int32()))
 
     def encode_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Spark already runs one task per core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         written = 0
         for batch in batches:
             for rows, ids in _encode_texts(batch["text"], specials, encode_words):
