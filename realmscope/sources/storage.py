@@ -63,6 +63,28 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(folder)]
 
 
+def store_bucketed(rows: DataFrame, key: str, path: str) -> DataFrame:
+    """Write an intermediate table so that later joins and groupings on ``key`` do not shuffle it.
+
+    A task writes one file for each bucket that it has rows for, so ``rows`` should be partitioned
+    by ``key`` or have few keys per task. Rows may be megabytes long.
+    """
+    spark = rows.sparkSession
+    name = f"realmscope_{uuid.uuid4().hex}"
+    (
+        rows.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
+        .option("compression", "zstd")
+        .option("parquet.enable.dictionary", False)
+        .option("parquet.block.size", 32 << 20)
+        .option("parquet.page.size.row.check.min", 1)
+        .saveAsTable(name, format="parquet", path=path)
+    )
+    stored = spark.table(name)
+    # The name only served to declare the buckets. Dropping an external table leaves its files.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def finished_batches(spark: SparkSession, table: str, before: float = math.inf) -> list[int]:
     """The numbers of a table's complete ``batch=N`` folders below ``before``, in rising order."""
     names = [name for name in list_folder(spark, table) if name.startswith("batch=")]
