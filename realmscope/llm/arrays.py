@@ -2,10 +2,21 @@
 
 import itertools
 from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
+
+
+class Words(NamedTuple):
+    """The words of several texts, in order."""
+
+    spelt: pa.LargeBinaryArray
+    starts: np.ndarray  # in bytes from the start of the word's own text
+    ends: np.ndarray
+    by_text: np.ndarray  # the offsets that part the words by text
 
 
 def byte_offsets(texts: pa.Array) -> np.ndarray:
@@ -70,6 +81,31 @@ def character_classes(data: np.ndarray, classify: Callable[[str], int]) -> np.nd
     return classes
 
 
+def split_words(texts: pa.Array, in_word: Callable[[str], bool] | None = None) -> Words:
+    """Cut texts into runs of characters that are ``in_word``, or else not ASCII white space."""
+    data, offsets = flat_bytes(texts)
+    if in_word:
+        inside = character_classes(data, in_word).view(bool)
+    else:
+        inside = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    gaps = np.ones(len(data) + 1, bool)
+    gaps[1:-1] = inside[1:] != inside[:-1]
+    gaps[offsets] = True
+    starts, ends = np.flatnonzero(inside & gaps[:-1]), np.flatnonzero(inside & gaps[1:]) + 1
+    by_text = np.searchsorted(starts, offsets)
+    text_starts = np.repeat(offsets[:-1], np.diff(by_text))
+    spelt = cut_bytes(data[inside], offsets_of(ends - starts))
+    return Words(spelt, starts - text_starts, ends - text_starts, by_text)
+
+
+def hash_words(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit hashes of the distinct words, and each word's position among them."""
+    coded = words.dictionary_encode()
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+    return hashes, coded.indices.to_numpy()
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:
     """Recut batches sorted by ``key`` into tables of ``rows`` rows plus the rest of a group."""
     pending = None
