@@ -22,13 +22,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A job that never ends would otherwise fill the checkpoint directory.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # An hour of a large trail does not fit the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Results include what is still open, so eviction can wait for the next batch with data.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     # Iterations and micro-batches run the same generated code again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column makes building a plan several times slower.

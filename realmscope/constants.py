@@ -29,10 +29,8 @@ CLOCK_TOLERANCE = timedelta(minutes=5)
 REPLY_TIMEOUT = timedelta(seconds=30)
 RENEWABLE_LIFETIME = timedelta(days=7)
 
-# Live jobs wait this long for an event to reach the collector. Collectors write their files in
-# order of arrival, give or take the slack.
+# A row that reaches the collector longer than this after its event is late.
 ALLOWED_LATENESS = timedelta(hours=1)
-ARRIVAL_SLACK = timedelta(minutes=10)
 
 # When the snapshots were taken. Open runs and locks are measured up to this moment unless the
 # caller names another.

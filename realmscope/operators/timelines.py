@@ -1,20 +1,22 @@
 """Calculations along a key's history that never bring the whole history to one task.
 
 A plain window sorts all rows of a key in a single task, which stalls a job once one principal or
-one log file holds a large share of the table. Here a history is cut into slices. Rows are sorted
-only within their slice; across slices, a key is represented by one summary row per slice.
+one log file holds a large share of the table. Here such a history is cut into slices of about equal
+size, however its rows are spread over time. Rows are sorted only within their slice; across
+slices, a key is represented by one summary row per slice.
 """
 
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from realmscope.constants import EPOCH
 from realmscope.sources.storage import ensure_checkpoint_dir
 
-SLICE_WIDTH = timedelta(minutes=5)
+MIN_SLICE_ROWS = 200_000
+# This bounds the number of borders between slices, which are broadcast.
+SLICES_PER_PARTITION = 16
 
 
 def with_running(
@@ -22,7 +24,6 @@ def with_running(
     keys: list[str],
     order: list[str],
     aggregates: dict[str, tuple[Callable[[str], Column], Column]],
-    slice_by: timedelta | Column = SLICE_WIDTH,
     descending: bool = False,
     exclusive: bool = False,
 ) -> DataFrame:
@@ -30,27 +31,57 @@ def with_running(
 
     ``aggregates`` maps each new column to ``F.sum``, ``F.min`` or ``F.max`` and its input. The
     frame runs from the key's first row to the current one or, if ``exclusive``, the one before.
-    ``slice_by`` is a width of time on the first ``order`` column, or any expression that sorts
-    ahead of ``order``.
 
-    Slices are summarised with map-side aggregation, the summaries are accumulated per key, and
-    every slice then starts from one extra row that carries what came before it. Rows that come
-    straight from a join on ``keys`` must be rebalanced first, or Spark leaves each key where it is.
+    The rows are computed once and checkpointed, so they should hold only the columns needed. Rows
+    drawn at random become the borders of slices. Only a hot key draws more than one; all others
+    stay whole. Slices are summarised with map-side aggregation, the summaries are accumulated per
+    key, and every slice then starts from one extra row that carries what came before it.
     """
-    if isinstance(slice_by, timedelta):
-        slice_by = F.floor((F.col(order[0]) - EPOCH).cast("long") / slice_by.total_seconds())
+    spark, measured = rows.sparkSession, Observation()
+    ensure_checkpoint_dir(spark)
     direction = F.desc if descending else F.asc
     combiners = {name: combine for name, (combine, _) in aggregates.items()}
-    inputs = {name: value for name, (_, value) in aggregates.items()}
-    sliced = rows.withColumns({"_slice": slice_by, "_is_row": F.lit(True), **inputs})
+    rows = rows.withColumns({name: value for name, (_, value) in aggregates.items()})
+    numbered = rows.withColumn("_row", F.monotonically_increasing_id())
+    numbered = numbered.observe(measured, F.count("*").alias("rows")).checkpoint()
+
+    def running(within: list[str], ranked_by: list[Column]) -> dict[str, Column]:
+        last = -1 if exclusive else Window.currentRow
+        so_far = Window.partitionBy(*within).orderBy(*ranked_by)
+        so_far = so_far.rowsBetween(Window.unboundedPreceding, last)
+        return {name: combine(name).over(so_far) for name, combine in combiners.items()}
+
+    total = measured.get["rows"]
+    slices = SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slice_rows = max(MIN_SLICE_ROWS, total // slices)
+    # The row number breaks ties, so even the rows of one instant are spread.
+    key, position = F.struct(F.lit(0), *keys), F.struct(*order, "_row")
+    hot_keys = (
+        numbered.where(F.xxhash64("_row") % slice_rows == 0)
+        .groupBy(key.alias("_key"))
+        .agg(F.sort_array(F.collect_list(position)).alias("_borders"))
+        .where(F.size("_borders") > 1)
+    )
+    if total <= slice_rows or (hot_keys := hot_keys.checkpoint()).isEmpty():
+        return numbered.withColumns(running(keys, [*map(direction, order)])).drop("_row")
+
+    # A row's slice is the number of borders up to it, found by bisection.
+    def bisect(passed: Column, step: Column) -> Column:
+        return F.when(F.get("_borders", passed + step - 1) <= position, step).otherwise(0) + passed
 
+    steps = F.lit([2**power for power in range(slices.bit_length(), -1, -1)])
+    slice_number = F.when(F.col("_borders").isNotNull(), F.aggregate(steps, F.lit(0), bisect))
+    sliced = numbered.join(F.broadcast(hot_keys), key == F.col("_key"), "left").select(
+        *rows.columns, slice_number.alias("_slice"), F.lit(True).alias("_is_row")
+    )
     earlier = (
         Window.partitionBy(*keys)
         .orderBy(direction("_slice"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     carries = (
-        sliced.groupBy(*keys, "_slice")
+        sliced.where(F.col("_slice").isNotNull())
+        .groupBy(*keys, "_slice")
         .agg(*(combine(name).alias(name) for name, combine in combiners.items()))
         .select(
             *keys,
@@ -58,17 +89,11 @@ def with_running(
             F.lit(False).alias("_is_row"),
             *(combine(name).over(earlier).alias(name) for name, combine in combiners.items()),
         )
-        .dropna(how="all", subset=list(aggregates))
-    )
-
-    so_far = (
-        Window.partitionBy(*keys, "_slice")
-        .orderBy("_is_row", *(direction(name) for name in order))
-        .rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
     )
     return (
         sliced.unionByName(carries, allowMissingColumns=True)
-        .withColumns({name: combine(name).over(so_far) for name, combine in combiners.items()})
+        .repartition(*keys, "_slice")
+        .withColumns(running([*keys, "_slice"], [F.col("_is_row"), *map(direction, order)]))
         .where(F.col("_is_row"))
         .drop("_slice", "_is_row")
     )
@@ -105,27 +130,12 @@ def asof_join(
     history = probes.unionByName(candidates, allowMissingColumns=True)
     nearest, event = F.min if forward else F.max, F.col("_event")
 
-    if within is None:
-        matched = with_running(
-            history, on, ["_at", "_side"], {"_event": (nearest, event)}, descending=forward
-        )
-    else:
-        # One shuffle is enough when an event near a slice's edge joins the neighbour as well.
-        width = max(SLICE_WIDTH, 2 * within).total_seconds()
-        reach = F.col("_at") + (-within if forward else within)
-        own = F.floor((F.col("_at") - EPOCH).cast("long") / width)
-        far = F.when(event.isNotNull(), F.floor((reach - EPOCH).cast("long") / width))
-        direction = F.desc if forward else F.asc
-        so_far = (
-            Window.partitionBy(*on, "_slice")
-            .orderBy(direction("_at"), direction("_side"))
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        matched = (
-            history.withColumn("_slice", F.explode_outer(F.sequence(own, F.coalesce(far, own))))
-            .withColumn("_event", nearest(event).over(so_far))
-            .withColumn("_event", F.when(F.abs(event[event_time] - F.col("_at")) <= within, event))
-        )
+    matched = with_running(
+        history, on, ["_at", "_side"], {"_event": (nearest, event)}, descending=forward
+    )
+    if within is not None:
+        near_enough = F.abs(event[event_time] - F.col("_at")) <= within
+        matched = matched.withColumn("_event", F.when(near_enough, event))
     return matched.where(F.col("_side") != forward).select(*rows.columns, "_event.*")
 
 
@@ -160,12 +170,11 @@ def merge_spans(spans: DataFrame, keys: list[str], touching: bool = False) -> Da
 
     A span includes its ``start`` and excludes its ``end``; empty spans are ignored.
     """
-    ensure_checkpoint_dir(spans.sparkSession)
     start, end, reach = F.col("start"), F.col("end"), F.col("_reach")
     proper = spans.where(start < end).select(*keys, start, end)
     reached = with_running(proper, keys, ["start", "end"], {"_reach": (F.max, end)}, exclusive=True)
     continues = reach.isNotNull() & (start <= reach if touching else start < reach)
-    marked = reached.select(*keys, start, end, continues.alias("_continues")).checkpoint()
+    marked = reached.select(*keys, start, end, continues.alias("_continues"))
 
     opened_at = {"_opened_at": (F.max, F.when(~F.col("_continues"), start))}
     return (
@@ -186,7 +195,6 @@ def points_within(
     share column names.
     """
     spark = windows.sparkSession
-    ensure_checkpoint_dir(spark)
     sign, number, first, last = F.col("_sign"), F.col("_number"), F.col("_first"), F.col("_last")
     signed_ends = F.create_map(F.lit(-1), "start", F.lit(1), "end")
     edges = windows.select("*", F.explode(signed_ends).alias("_sign", "_at"))

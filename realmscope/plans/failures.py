@@ -90,13 +90,12 @@ def top_problems(
         .groupBy("server", "code")
         .agg(F.count("*").alias("failures"), F.count_distinct("host_id").alias("hosts"))
     )
-    # Nothing bounds the number of garbled codes, so only equal counts are sorted together.
+    # Nothing bounds the number of garbled codes, so they are not ranked in a single task.
     ranked = with_running(
-        problems,
+        problems.withColumn("rarity", -F.col("failures")),
         keys=[],
-        order=["server", "code"],
+        order=["rarity", "server", "code"],
         aggregates={"overall_rank": (F.sum, F.lit(1))},
-        slice_by=-F.col("failures"),
     )
     in_subtree = Window.partitionBy("subtree").orderBy("overall_rank")
     return (

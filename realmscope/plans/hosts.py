@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from realmscope.constants import CLOCK_TOLERANCE, PRIMARY_KDC, PRIVATE_MODES
+from realmscope.plans.keytabs import latest_scans
 from realmscope.sources.schemas import check_columns
 from realmscope.sources.storage import job_folder
 
@@ -56,12 +57,9 @@ def host_diagnosis(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     check_columns(dump, "principal_dump")
     out_dir = job_folder(spark, "host_diagnosis", out_dir)
 
-    last_seen = F.max("scanned_at").alias("scanned_at")
     is_private = F.col("file_mode").isNotNull() & F.col("file_mode").isin(PRIVATE_MODES)
     keytabs = (
-        scans.groupBy("host_id", "file_mode", "principal", "kvno")
-        .agg(last_seen)
-        .join(scans.groupBy("host_id").agg(last_seen), ["host_id", "scanned_at"], "left_semi")
+        latest_scans(scans, "file_mode", "principal", "kvno")
         .join(dump.where(F.col("kdc") == PRIMARY_KDC), ["principal", "kvno"], "left")
         .groupBy("host_id", "principal")
         .agg(
@@ -201,12 +199,7 @@ def node_onboarding(spark: SparkSession, data_dir: str, out_dir: str | None = No
         .withColumn("reason", obstacle)
         .withColumn("principal", F.when(F.col("reason").isNull(), principal))
     )
-    last_seen = F.max("scanned_at").alias("scanned_at")
-    deployed = (
-        scans.groupBy("host_id", "principal", "kvno")
-        .agg(last_seen)
-        .join(scans.groupBy("host_id").agg(last_seen), ["host_id", "scanned_at"], "left_semi")
-    )
+    deployed = latest_scans(scans, "principal", "kvno")
     next_step = (
         F.when(F.col("reason").isNotNull(), "blocked")
         .when(F.col("kvno").isNull(), "create")
@@ -250,11 +243,8 @@ def cipher_retirement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = dump.where((F.col("kdc") == PRIMARY_KDC) & ~F.col("disabled")).select(
         "principal", "kvno", F.coalesce(has_aes, F.lit(False)).alias("aes_at_kdc")
     )
-    last_seen = F.max("scanned_at").alias("scanned_at")
     keys = (
-        scans.groupBy("host_id", "principal", "kvno", "enctype")
-        .agg(last_seen)
-        .join(scans.groupBy("host_id").agg(last_seen), ["host_id", "scanned_at"], "left_semi")
+        latest_scans(scans, "principal", "kvno", "enctype")
         .join(entries, ["principal", "kvno"])
         .groupBy("host_id", "principal", "aes_at_kdc")
         .agg(F.count_if(F.lower("enctype").startswith("aes")).alias("aes_keys"))

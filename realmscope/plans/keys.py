@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from realmscope.constants import KEY_COMMANDS, PRIMARY_KDC, REPORT_TIME, TICK
 from realmscope.operators.timelines import asof_join, points_within, with_running
+from realmscope.plans.keytabs import latest_scans
 from realmscope.sources.storage import ensure_checkpoint_dir, job_folder
 
 
@@ -33,7 +34,6 @@ def _numbered_changes(admin_log: DataFrame) -> DataFrame:
         keys=["principal"],
         order=["ts", "change_id"],
         aggregates={"position": (F.sum, F.lit(1)), "last_boundary": (F.max, boundary)},
-        slice_by=timedelta(days=1),
     ).checkpoint()
     creations = numbered.where(command == "addprinc").select(
         "last_boundary", position.alias("created_position")
@@ -120,11 +120,8 @@ def kdc_restore_impact(
         )
         .where(F.col("lost_changes") > 0)
     )
-    last_seen = F.max("scanned_at").alias("scanned_at")
     holders = (
-        scans.groupBy("host_id", "principal")
-        .agg(last_seen)
-        .join(scans.groupBy("host_id").agg(last_seen), ["host_id", "scanned_at"], "left_semi")
+        latest_scans(scans, "principal")
         .groupBy("principal")
         .agg(F.count("*").alias("hosts"))
     )
@@ -162,11 +159,8 @@ def key_rotation_due(
         .groupBy("principal")
         .agg(F.max("ts").alias("keyed_at"))
     )
-    last_seen = F.max("scanned_at").alias("scanned_at")
     holders = (
-        scans.groupBy("host_id", "principal")
-        .agg(last_seen)
-        .join(scans.groupBy("host_id").agg(last_seen), ["host_id", "scanned_at"], "left_semi")
+        latest_scans(scans, "principal")
         .groupBy("principal")
         .agg(F.count("*").alias("hosts"))
     )

@@ -1,8 +1,7 @@
 """The keytabs deployed on hosts: their faults, their key versions and how far a leak would reach.
 
 Whoever can read a keytab can log in as its principal, and a keytab works only while it holds the
-key version (``kvno``) that the KDC has. Unless said otherwise, a host's latest scan counts. Its
-entries are those last seen at that time, which folds weekly repeats and copies before any join.
+key version (``kvno``) that the KDC has. Unless said otherwise, a host's latest scan counts.
 """
 
 import itertools
@@ -17,6 +16,16 @@ from realmscope.sources.storage import ensure_checkpoint_dir, finished_batches,
 KEY_ENTRY = ["host_id", "file_path", "principal"]
 
 
+def latest_scans(scans: DataFrame, *columns: str) -> DataFrame:
+    """The distinct ``host_id`` and ``columns`` of each host's latest scan, with ``scanned_at``.
+
+    Its entries are those last seen at that time, which folds weekly repeats before the join.
+    """
+    last_seen = F.max("scanned_at").alias("scanned_at")
+    entries = scans.groupBy("host_id", *columns).agg(last_seen)
+    return entries.join(scans.groupBy("host_id").agg(last_seen), ["host_id", "scanned_at"], "semi")
+
+
 def keytab_patrol(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Inspect every keytab file for loose modes, unreadable or foreign entries and old keys.
 
@@ -32,11 +41,8 @@ def keytab_patrol(spark: SparkSession, data_dir: str, out_dir: str | None = None
     principal, mode = F.col("principal"), F.col("file_mode")
     primary = dump.where(F.col("kdc") == PRIMARY_KDC).select("principal", "kvno", "kdc")
     at_kdc = F.col("kdc").isNotNull()
-    last_seen = F.max("scanned_at").alias("scanned_at")
     keys = (
-        scans.groupBy(*KEY_ENTRY, "file_mode", "kvno", "enctype")
-        .agg(last_seen)
-        .join(scans.groupBy("host_id").agg(last_seen), ["host_id", "scanned_at"], "left_semi")
+        latest_scans(scans, "file_path", "principal", "file_mode", "kvno", "enctype")
         .join(primary, ["principal", "kvno"], "left")
         .groupBy(*KEY_ENTRY)
         .agg(
@@ -77,11 +83,8 @@ def kvno_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
     kvno, kdc_kvno, hosts = F.col("kvno"), F.col("kdc_kvno"), F.col("hosts")
     versions = dump.where(F.col("kdc") == PRIMARY_KDC).select("principal", kvno.alias("kdc_kvno"))
-    last_seen = F.max("scanned_at").alias("scanned_at")
     deployed = (
-        scans.groupBy("host_id", "principal", "kvno")
-        .agg(last_seen)
-        .join(scans.groupBy("host_id").agg(last_seen), ["host_id", "scanned_at"], "left_semi")
+        latest_scans(scans, "principal", "kvno")
         .dropna(subset=["principal", "kvno"])
         .groupBy("principal", "host_id")
         .agg(F.max(kvno).alias("kvno"))
@@ -129,11 +132,8 @@ def kvno_repair(
     version = max(finished_batches(spark, f"{out_dir}/inventory"), default=-1)
     if rescan or version < 0:
         version += 1
-        last_seen = F.max("scanned_at").alias("scanned_at")
         scanned = (
-            scans.groupBy(*KEY_ENTRY, "kvno")
-            .agg(last_seen)
-            .join(scans.groupBy("host_id").agg(last_seen), ["host_id", "scanned_at"], "left_semi")
+            latest_scans(scans, "file_path", "principal", "kvno")
             .where(F.col("principal").isNotNull())
             .groupBy(*KEY_ENTRY)
             .agg(F.max("kvno").alias("kvno"))
@@ -255,11 +255,8 @@ def keytab_sharing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     work_dir = job_folder(spark, "keytab_sharing_groups")
     scans = spark.read.parquet(f"{data_dir}/keytab_scans.parquet")
 
-    last_seen = F.max("scanned_at").alias("scanned_at")
     held = (
-        scans.groupBy("host_id", "principal")
-        .agg(last_seen)
-        .join(scans.groupBy("host_id").agg(last_seen), ["host_id", "scanned_at"], "left_semi")
+        latest_scans(scans, "principal")
         .where(F.col("principal").isNotNull())
     )
     # Rebalanced aggregates are shuffled anew, which lets Spark split a join on a hot key.

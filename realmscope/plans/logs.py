@@ -21,7 +21,6 @@ from realmscope.operators.timelines import asof_join, with_running
 from realmscope.sources.schemas import RAW_LOGS, check_columns
 from realmscope.sources.storage import ensure_checkpoint_dir, job_folder, list_folder
 
-LINES_PER_SLICE = 100_000
 NEGOTIATION_TIME = timedelta(seconds=10)
 
 
@@ -49,7 +48,21 @@ def log_ingest(
         .options(mode="FAILFAST", header=True, enforceSchema=False)
         .load(in_dir)
     )
-    ensure_checkpoint_dir(spark)
+    if file_format == "json":
+        # The reader takes an absent field for null, so each file has to name every column once.
+        named = F.array_intersect(F.json_object_keys("value"), F.lit(logs.columns))
+        incomplete = (
+            spark.read.text(in_dir)
+            .where(F.trim("value") != "")
+            .select("_metadata.file_path", F.explode_outer(named).alias("name"))
+            .groupBy("file_path")
+            .agg(F.array_except(F.lit(logs.columns), F.collect_set("name")).alias("missing"))
+            .where(F.size("missing") > 0)
+            .first()
+        )
+        if incomplete:
+            faults = "; ".join(f"{name} is missing" for name in incomplete.missing)
+            raise ValueError(f"{incomplete.file_path}: {faults}")
     out_dir = job_folder(spark, "log_ingest", out_dir)
 
     text, stamp, status = F.col("line_text"), F.col("stamp"), F.col("status")
@@ -96,7 +109,11 @@ def log_ingest(
         .when(web, F.regexp_extract(text, WEB_LINE, 5))
         .alias("outcome"),
         F.when(status != "parsed", text).alias("line_text"),
-    ).checkpoint()
+    )
+    # Staged by status, so that each table reads only its own rows and columns.
+    staging = f"{job_folder(spark, 'log_staging')}/lines"
+    lines.write.partitionBy("status").parquet(staging)
+    lines = spark.read.schema(lines.schema).parquet(staging)
 
     fields = ["layout", "logged_at", "level", "message", "client_ip", "principal", "outcome"]
     tables = [
@@ -175,7 +192,6 @@ def stack_trace_roots(spark: SparkSession, data_dir: str) -> DataFrame:
         keys=["host_id", "file_path"],
         order=["line_no", "line_id"],
         aggregates={"opener": (F.max, opener)},
-        slice_by=F.floor(F.col("line_no") / LINES_PER_SLICE),
     )
     # Most records are a single line, so the openers themselves are not shuffled again.
     thrown = F.when(F.col("exception") != "", F.struct("line_no", "line_id", "exception"))

@@ -7,18 +7,24 @@ be written again. Superseded folders are left to the storage's retention policy.
 
 import math
 import tempfile
+import time
 import uuid
-from collections.abc import Iterator
+from datetime import datetime
 
-from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from realmscope.constants import EPOCH
-
 COMPACT_EVERY = 16
 MIN_BACKFILL_BATCHES = 3
-BACKFILL_BATCH_ROWS = 200_000_000
+BACKFILL_FILE_ROWS = 2_000_000
+MAX_BATCH_FILES = 1_000
+
+INBOX_OPTIONS = {
+    "recursiveFileLookup": True,
+    "maxFilesPerTrigger": MAX_BATCH_FILES,
+    # By default Spark ignores a file that is dated a week before the newest one.
+    "maxFileAge": "36500d",
+}
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -96,18 +102,71 @@ def finished_batches(spark: SparkSession, table: str, before: float = math.inf)
     return numbers
 
 
+def append_new(rows: DataFrame, table: str, key: list[str], split_by: str) -> DataFrame:
+    """Add the rows whose non-null ``key`` a table lacks, and return the folders that they fall in.
+
+    Repeated rows, files in any order and replayed batches therefore do no harm. Only the folders
+    at hand are read, and in them only the range of the first key column that ``rows`` span, so the
+    cost does not grow with the table's age. Copies of a row must agree in ``split_by``.
+    """
+    spark, leading = rows.sparkSession, F.col(key[0])
+    values, *bounds = rows.agg(
+        F.collect_set(F.col(split_by).cast("string")),
+        F.min(leading).cast("string"),
+        F.max(leading).cast("string"),
+    ).first()
+
+    def touched() -> DataFrame:
+        names = {f"{split_by}={value}" for value in values}.intersection(list_folder(spark, table))
+        if not names:
+            return rows.limit(0)
+        reader = spark.read.schema(rows.schema).option("basePath", table)
+        return reader.parquet(*(f"{table}/{name}" for name in names))
+
+    (
+        rows.distinct()
+        .join(touched().where(leading.between(*bounds)), key, "left_anti")
+        .hint("rebalance", split_by)
+        .write.mode("append")
+        .partitionBy(split_by)
+        .parquet(table)
+    )
+    return touched()
+
+
+def read_since(spark: SparkSession, table: str, schema: str, since: datetime) -> DataFrame:
+    """The rows from ``since`` on in a table that is split by the ``day`` of its ``ts``."""
+    first_day = f"day={since.date()}"
+    days = [f"{table}/{name}" for name in list_folder(spark, table) if name >= first_day]
+    return spark.read.schema(schema).parquet(*days).where(F.col("ts") >= since.isoformat())
+
+
+def changes_between(standing: DataFrame, due: DataFrame, key: list[str]) -> DataFrame:
+    """For :func:`merge_batch`, the rows that are new or altered and those that are to go."""
+    row = F.struct(*standing.columns)
+    return (
+        standing.select(*key, row.alias("old"))
+        .join(due.select(*key, row.alias("new")), key, "full")
+        .where(~F.equal_null("old", "new"))
+        .select(F.coalesce("new", "old").alias("row"), F.col("new").isNull().alias("remove"))
+        .select("row.*", "remove")
+    )
+
+
 def merge_batch(
     changes: DataFrame,
     table: str,
     key: list[str],
     batch_id: int,
     compact_every: int = COMPACT_EVERY,
+    split_by: str | None = None,
 ) -> None:
     """Upsert rows by a non-null ``key``, or delete those whose optional column ``remove`` is true.
 
     Parquet has no merge, and rewriting a large table for every micro-batch would not do. A batch
     stores only its changes, and every ``compact_every`` batches they are folded into a snapshot,
     which bounds what :func:`read_merged` has to reconcile. Repeating a batch changes nothing.
+    Snapshots are split by the column ``split_by``, so that a filter on it skips most of them.
     """
     spark = changes.sparkSession
     if "remove" not in changes.columns:
@@ -115,13 +174,14 @@ def merge_batch(
     snapshot = f"{table}/snapshots/batch={batch_id}"
     snapshots = finished_batches(spark, f"{table}/snapshots")
     if not snapshots:
-        changes.where(~F.col("remove")).drop("remove").write.mode("overwrite").parquet(snapshot)
+        first_rows = changes.where(~F.col("remove")).drop("remove")
+        first_rows.write.parquet(snapshot, mode="overwrite", partitionBy=split_by)
     elif batch_id not in snapshots:
         numbered = changes.withColumn("batch_id", F.lit(batch_id).cast("long"))
         numbered.write.mode("overwrite").parquet(f"{table}/changes/batch={batch_id}")
         if batch_id - snapshots[-1] >= compact_every:
             current = read_merged(spark, table, changes.drop("remove").schema.toDDL(), key)
-            current.write.mode("overwrite").parquet(snapshot)
+            current.write.parquet(snapshot, mode="overwrite", partitionBy=split_by)
 
 
 def read_merged(
@@ -147,46 +207,26 @@ def read_merged(
 
 
 def backfill(
-    archive: DataFrame, out_dir: str, batch_rows: int = BACKFILL_BATCH_ROWS
-) -> Iterator[str]:
-    """Deliver stored rows to a streaming job in order of ``received_at``, period by period.
-
-    Yields the job's inbox after each delivery. A period's files are in no order among
-    themselves, so the job must take them as one batch before it asks for the next. The archive
-    is cut in a single write, into periods of about equal size. Called again, after a stop or on
-    a grown archive, this goes on from the last arrival that it delivered.
+    archive: DataFrame, out_dir: str, file_rows: int = BACKFILL_FILE_ROWS
+) -> tuple[str, dict]:
+    """Deliver stored rows to a streaming job, and return the inbox and the options to read it.
+
+    The archive is cut into files by ``received_at``, which the job takes in that order and in
+    several batches. Called again, after a stop or on a grown archive, this delivers the rows that
+    the inbox lacks, however early they were received.
     """
-    spark = archive.sparkSession
-    inbox, staging = f"{out_dir}/backfill/inbox", f"{out_dir}/backfill/staging"
+    spark, inbox = archive.sparkSession, f"{out_dir}/backfill"
     if list_folder(spark, inbox):
-        earlier = spark.read.parquet(inbox, recursiveFileLookup=True)
-        archive = archive.where(F.col("received_at") >= earlier.agg(F.max("received_at")).scalar())
-    rows = archive.count()
-    if not rows:
-        return
-
-    periods = max(MIN_BACKFILL_BATCHES, math.ceil(rows / batch_rows))
-    timed = archive.withColumn("arrival_s", (F.col("received_at") - EPOCH).cast("long"))
-    cutter = QuantileDiscretizer(
-        numBuckets=periods, inputCol="arrival_s", outputCol="period", relativeError=0.1 / periods
-    )
-    (
-        cutter.fit(timed)
-        .transform(timed)
-        .select(*archive.columns, F.col("period").cast("int"))
-        .hint("rebalance", "period")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("period")
-        .parquet(staging)
-    )
-
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-    file_system = hadoop_path(inbox).getFileSystem(spark._jsc.hadoopConfiguration())
-    file_system.mkdirs(hadoop_path(inbox))
-    for period in range(periods):
-        staged = hadoop_path(f"{staging}/period={period}")
-        if file_system.exists(staged):
-            if not file_system.rename(staged, hadoop_path(f"{inbox}/delivery-{uuid.uuid4().hex}")):
-                raise OSError(f"could not deliver {staged} to {inbox}")
-            yield inbox
+        delivered = spark.read.schema(archive.schema).parquet(inbox, recursiveFileLookup=True)
+        archive = archive.exceptAll(delivered)
+    files = max(MIN_BACKFILL_BATCHES, math.ceil(archive.count() / file_rows))
+    delivery = f"{inbox}/delivery-{uuid.uuid4().hex}"
+    archive.repartitionByRange(files, "received_at").write.parquet(delivery)
+
+    # File names follow the ranges, but a stream takes files in the order of their dates.
+    names = sorted(name for name in list_folder(spark, delivery) if name.startswith("part-"))
+    for milliseconds, name in enumerate(names, time.time_ns() // 1_000_000):
+        file = spark._jvm.org.apache.hadoop.fs.Path(f"{delivery}/{name}")
+        file.getFileSystem(spark._jsc.hadoopConfiguration()).setTimes(file, milliseconds, -1)
+    batch_files = min(MAX_BATCH_FILES, files // MIN_BACKFILL_BATCHES)
+    return inbox, INBOX_OPTIONS | {"maxFilesPerTrigger": batch_files}

@@ -1,31 +1,24 @@
-"""Live failure rates, and alerts on refusals, bursts of failures and missing heartbeats.
-
-Spark's state holds only the last minutes of rows, to recognise repeats. Everything else that these
-jobs remember lives in tables, where a hot key is spread over tasks like any other data.
-"""
+"""Live failure rates, and alerts on refusals, bursts of failures and missing heartbeats."""
 
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from realmscope.constants import (
-    ALLOWED_LATENESS,
-    ARRIVAL_SLACK,
-    EPOCH,
-    EXACT_SECONDS,
-    REPLIES,
-    TICK,
-)
+from realmscope.constants import ALLOWED_LATENESS, REPLIES, TICK
 from realmscope.operators.timelines import asof_join, totals_within
 from realmscope.sources.schemas import AUTH_MESSAGES, METRIC_SAMPLES
 from realmscope.sources.storage import (
+    INBOX_OPTIONS,
+    append_new,
     backfill,
+    changes_between,
     ensure_checkpoint_dir,
     finished_batches,
     job_folder,
     merge_batch,
     read_merged,
+    read_since,
 )
 
 # A server is alerted on when it refuses this share of requests for this many hours in a row.
@@ -45,7 +38,7 @@ REFUSAL_ALERTS = """
     server string, started_at timestamp_ntz, ended_at timestamp_ntz, replies bigint,
     failures bigint, peak_rate double
 """
-PENDING_FAILURES = "message_id bigint, principal string, code string, ts timestamp_ntz"
+FAILURES = "message_id bigint, principal string, code string, ts timestamp_ntz"
 BURST_ALERTS = """
     message_id bigint, principal string, code string, raised_at timestamp_ntz, suppressed bigint
 """
@@ -53,40 +46,18 @@ HEARTBEAT_ALERTS = """
     host_id bigint, component string, last_seen_at timestamp_ntz, due_at timestamp_ntz,
     resumed_at timestamp_ntz
 """
-PENDING_HEARTBEATS = f"{HEARTBEAT_ALERTS}, first_seen_at timestamp_ntz, overdue boolean"
+LIVE_STRETCHES = f"{HEARTBEAT_ALERTS}, first_seen_at timestamp_ntz, overdue boolean"
 
 
-def _first_deliveries(rows: DataFrame) -> DataFrame:
-    """Each row of a stream once, in the batch that first brings it; for the update output mode.
+def _first_deliveries(batch: DataFrame, journal: str, batch_id: int) -> DataFrame:
+    """The messages that no earlier batch brought, once each; the same if the batch is replayed.
 
-    A row that is delivered twice has the same ``received_at`` both times, and files come in order
-    of that column. A watermark on the arrival time therefore bounds the state, and lets a row pass
-    however old its event is. ``dropDuplicates`` would send a flood of copies to a single task,
-    whereas an aggregate folds them before the shuffle.
+    A repeated row has the same ``received_at``, so only that stretch of the journal is consulted.
     """
-    arrived = F.timestamp_seconds((F.col("received_at") - EPOCH).cast(EXACT_SECONDS))
-    # In a stream this is the time of the batch, which stays the same when the batch is replayed.
-    batch_time = F.current_timestamp()
-    return (
-        rows.withColumns({"arrived": arrived, "batch_time": batch_time})
-        .withWatermark("arrived", f"{ARRIVAL_SLACK.total_seconds()} seconds")
-        .groupBy(*rows.columns, "arrived")
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where(F.col("is_new"))
-        .select(*rows.columns)
-    )
-
-
-def _alert_changes(standing: DataFrame, due: DataFrame, key: list[str]) -> DataFrame:
-    """The alerts that are new or altered and, marked with ``remove``, those no longer due."""
-    alert = F.struct(*standing.columns)
-    return (
-        standing.select(*key, alert.alias("old"))
-        .join(due.select(*key, alert.alias("new")), key, "full")
-        .where(~F.equal_null("old", "new"))
-        .select(F.coalesce("new", "old").alias("alert"), F.col("new").isNull().alias("remove"))
-        .select("alert.*", "remove")
-    )
+    this_batch = F.lit(batch_id).cast("long")
+    stamped = batch.withColumns({"batch_id": this_batch, "day": F.col("received_at").cast("date")})
+    stored = append_new(stamped, journal, ["received_at", "message_id"], "day")
+    return stored.where(F.col("batch_id") == batch_id).select(*batch.columns)
 
 
 def stream_failure_rates(
@@ -99,15 +70,14 @@ def stream_failure_rates(
     """Emit five-minute failure rates per server, setting aside replies that came too late.
 
     A reply can be days late and still has to be accounted for, so no window ever closes. Keeps
-    the counts in ``windows`` and the late replies in ``late_replies``.
+    the counts in ``windows``, the late replies in ``late_replies`` and all in a ``journal``.
     """
-    ensure_checkpoint_dir(spark)
     out_dir = job_folder(spark, "stream_failure_rates", out_dir)
     windows, key = f"{out_dir}/windows", ["server", "window_start"]
     is_late = F.col("received_at") - F.col("ts") > ALLOWED_LATENESS
 
     def update_windows(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.checkpoint()
+        batch = _first_deliveries(batch, f"{out_dir}/journal", batch_id)
         late = batch.where(is_late)
         late.write.mode("overwrite").parquet(f"{out_dir}/late_replies/batch={batch_id}")
 
@@ -127,19 +97,21 @@ def stream_failure_rates(
         merge_batch(totals, windows, key, batch_id)
 
     columns = ["message_id", "ts", "received_at", "msg_type", "server", "error_code"]
-    archive = f"{data_dir}/auth_messages.parquet"
-    folders = [inbox] if inbox else backfill(spark.read.parquet(archive).select(columns), out_dir)
-    for folder in folders:
-        messages = spark.readStream.schema(AUTH_MESSAGES).parquet(folder, recursiveFileLookup=True)
-        replies = messages.where(F.col("msg_type").isin(REPLIES)).select(columns)
-        query = (
-            _first_deliveries(replies)
-            .writeStream.outputMode("update")
-            .foreachBatch(update_windows)
-            .trigger(processingTime=every, availableNow=None if every else True)
-            .start(checkpointLocation=f"{out_dir}/checkpoint")
-        )
-        query.awaitTermination()
+    options = INBOX_OPTIONS
+    if not inbox:
+        archive = spark.read.parquet(f"{data_dir}/auth_messages.parquet")
+        inbox, options = backfill(archive.select(columns), out_dir)
+    query = (
+        spark.readStream.schema(AUTH_MESSAGES)
+        .options(**options)
+        .parquet(inbox)
+        .where(F.col("msg_type").isin(REPLIES))
+        .select(columns)
+        .writeStream.foreachBatch(update_windows)
+        .trigger(processingTime=every, availableNow=None if every else True)
+        .start(checkpointLocation=f"{out_dir}/checkpoint")
+    )
+    query.awaitTermination()
 
     failure_rate = F.try_divide("failures", "replies").alias("failure_rate")
     return read_merged(spark, windows, RATE_WINDOWS, key).select(
@@ -156,15 +128,15 @@ def auth_alerting(
 ) -> DataFrame:
     """Keep a table of alerts for servers that go on refusing requests for hours.
 
-    Keeps ``hourly_counts``, which has only a row per server and hour, and ``alerts``. A late reply
-    can extend, join or cancel an alert, so every batch writes a new version of the counts, works
-    the alerts out from it and merges in what differs.
+    Keeps a ``journal`` of replies, ``hourly_counts`` with only a row per server and hour, and
+    ``alerts``. A late reply can extend, join or cancel an alert, so every batch writes a new
+    version of the counts, works the alerts out from it and merges in what differs.
     """
     out_dir = job_folder(spark, "auth_alerting", out_dir)
     hourly, alerts, key = f"{out_dir}/hourly_counts", f"{out_dir}/alerts", ["server", "started_at"]
 
     def update_alerts(batch: DataFrame, batch_id: int) -> None:
-        added = batch.select(
+        added = _first_deliveries(batch, f"{out_dir}/journal", batch_id).select(
             "server",
             F.window("ts", "1 hour").start.alias("hour"),
             F.lit(1).alias("replies"),
@@ -199,22 +171,24 @@ def auth_alerting(
             .where(F.col("ended_at") - F.col("started_at") >= one_hour * BREACH_HOURS)
         )
         standing = read_merged(spark, alerts, REFUSAL_ALERTS, key, before=batch_id)
-        merge_batch(_alert_changes(standing, due, key), alerts, key, batch_id)
+        merge_batch(changes_between(standing, due, key), alerts, key, batch_id)
 
     columns = ["message_id", "ts", "received_at", "msg_type", "server", "error_code"]
-    archive = f"{data_dir}/auth_messages.parquet"
-    folders = [inbox] if inbox else backfill(spark.read.parquet(archive).select(columns), out_dir)
-    for folder in folders:
-        messages = spark.readStream.schema(AUTH_MESSAGES).parquet(folder, recursiveFileLookup=True)
-        replies = messages.where(F.col("msg_type").isin(REPLIES)).select(columns)
-        query = (
-            _first_deliveries(replies)
-            .writeStream.outputMode("update")
-            .foreachBatch(update_alerts)
-            .trigger(processingTime=every, availableNow=None if every else True)
-            .start(checkpointLocation=f"{out_dir}/checkpoint")
-        )
-        query.awaitTermination()
+    options = INBOX_OPTIONS
+    if not inbox:
+        archive = spark.read.parquet(f"{data_dir}/auth_messages.parquet")
+        inbox, options = backfill(archive.select(columns), out_dir)
+    query = (
+        spark.readStream.schema(AUTH_MESSAGES)
+        .options(**options)
+        .parquet(inbox)
+        .where(F.col("msg_type").isin(REPLIES))
+        .select(columns)
+        .writeStream.foreachBatch(update_alerts)
+        .trigger(processingTime=every, availableNow=None if every else True)
+        .start(checkpointLocation=f"{out_dir}/checkpoint")
+    )
+    query.awaitTermination()
 
     return read_merged(spark, alerts, REFUSAL_ALERTS, key)
 
@@ -295,69 +269,62 @@ def stream_alert_dedup(
 ) -> DataFrame:
     """Turn each burst of equal failures in the live trail into one alert.
 
-    A straggler can change which failure opens a burst. An alert is therefore written to ``alerts``
-    once, when no timely row can alter it, and the failures that are not yet accounted for are
-    carried in ``pending``. The result includes the alerts of those as they stand.
+    Keeps a ``journal`` of timely failures, and ``alerts``, which holds an alert from the batch that
+    brings its failure. A straggler can change which failure opens a burst, so a key's alerts are
+    worked out again from the one whose quiet time its earliest new failure falls in.
     """
     ensure_checkpoint_dir(spark)
     out_dir = job_folder(spark, "stream_alert_dedup", out_dir)
-    alerts, pending, key = f"{out_dir}/alerts", f"{out_dir}/pending", ["principal", "code"]
+    alerts, journal, key = f"{out_dir}/alerts", f"{out_dir}/journal", ["principal", "code"]
+    ts, raised_at, since = F.col("ts"), F.col("raised_at"), F.col("since")
 
-    def settle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("code", F.upper(F.trim("error_code"))).checkpoint()
-        last_arrival = batch.agg(F.max("received_at")).first()[0]
-        if last_arrival is None:
+    def update_alerts(batch: DataFrame, batch_id: int) -> None:
+        earliest = batch.agg(F.min(ts)).first()[0]
+        if earliest is None:
             return
-        horizon = last_arrival - ALLOWED_LATENESS - ARRIVAL_SLACK
-        previous = [f"{pending}/batch={n}" for n in finished_batches(spark, pending, batch_id)[-1:]]
-        carried = spark.read.schema(PENDING_FAILURES).parquet(*previous)
-        failures = carried.unionByName(batch.select(*carried.columns))
-        quiet_until = F.col("raised_at") + QUIET_TIME
-        settled = burst_alerts(failures).where(quiet_until <= horizon.isoformat())
-        settled.write.mode("overwrite").parquet(f"{alerts}/batch={batch_id}")
+        append_new(batch.withColumn("day", ts.cast("date")), journal, ["ts", "message_id"], "day")
 
         # A rebalanced aggregate is shuffled anew, which lets Spark split the join on a hot key.
-        accounted = (
-            spark.read.schema(BURST_ALERTS)
-            .parquet(f"{alerts}/batch={batch_id}")
-            .groupBy(*key)
-            .agg(F.max(quiet_until).alias("until"))
-            .hint("rebalance")
+        touched = batch.groupBy(*key).agg(F.min(ts).alias("since")).hint("rebalance")
+        standing = (
+            read_merged(spark, alerts, BURST_ALERTS, ["message_id"], before=batch_id)
+            .where(raised_at > (earliest - QUIET_TIME).isoformat())
+            .join(touched, key)
+            .where(raised_at + QUIET_TIME > since)
+            .drop("since")
+            .checkpoint()
         )
-        still_open = (
-            failures.join(accounted, key, "left")
-            .where(F.col("until").isNull() | (F.col("ts") >= F.col("until")))
-            .select(*carried.columns)
+        restarts = touched.union(standing.select(*key, raised_at))
+        restarts = restarts.groupBy(*key).agg(F.min(since).alias("since")).hint("rebalance")
+        failures = (
+            read_since(spark, journal, FAILURES, earliest - QUIET_TIME)
+            .join(restarts, key)
+            .where(ts >= since)
+            .drop("since")
+            .checkpoint()
         )
-        still_open.write.mode("overwrite").parquet(f"{pending}/batch={batch_id}")
+        changes = changes_between(standing, burst_alerts(failures), ["message_id"])
+        merge_batch(changes, alerts, ["message_id"], batch_id)
 
     columns = ["message_id", "ts", "received_at", "principal", "error_code"]
-    archive = f"{data_dir}/auth_messages.parquet"
-    folders = [inbox] if inbox else backfill(spark.read.parquet(archive).select(columns), out_dir)
-    for folder in folders:
-        timely_failures = (
-            spark.readStream.schema(AUTH_MESSAGES)
-            .parquet(folder, recursiveFileLookup=True)
-            .where(F.col("error_code").isNotNull() & F.col("principal").isNotNull())
-            .where(F.col("received_at") - F.col("ts") <= ALLOWED_LATENESS)
-            .select(columns)
-        )
-        query = (
-            _first_deliveries(timely_failures)
-            .writeStream.outputMode("update")
-            .foreachBatch(settle)
-            .trigger(processingTime=every, availableNow=None if every else True)
-            .start(checkpointLocation=f"{out_dir}/checkpoint")
-        )
-        query.awaitTermination()
+    options = INBOX_OPTIONS
+    if not inbox:
+        archive = spark.read.parquet(f"{data_dir}/auth_messages.parquet")
+        inbox, options = backfill(archive.select(columns), out_dir)
+    query = (
+        spark.readStream.schema(AUTH_MESSAGES)
+        .options(**options)
+        .parquet(inbox)
+        .where(F.col("error_code").isNotNull() & F.col("principal").isNotNull())
+        .where(F.col("received_at") - ts <= ALLOWED_LATENESS)
+        .select("message_id", "principal", F.upper(F.trim("error_code")).alias("code"), ts)
+        .writeStream.foreachBatch(update_alerts)
+        .trigger(processingTime=every, availableNow=None if every else True)
+        .start(checkpointLocation=f"{out_dir}/checkpoint")
+    )
+    query.awaitTermination()
 
-    # Each batch writes its pending rows last, so alerts beyond those are of an unfinished batch.
-    done = finished_batches(spark, pending)
-    if not done:
-        return spark.createDataFrame([], BURST_ALERTS)
-    settled = [f"{alerts}/batch={n}" for n in finished_batches(spark, alerts, before=done[-1] + 1)]
-    still_open = spark.read.schema(PENDING_FAILURES).parquet(f"{pending}/batch={done[-1]}")
-    return spark.read.schema(BURST_ALERTS).parquet(*settled).unionByName(burst_alerts(still_open))
+    return read_merged(spark, alerts, BURST_ALERTS, ["message_id"])
 
 
 def stream_overdue_heartbeats(
@@ -371,67 +338,66 @@ def stream_overdue_heartbeats(
 
     The newest heartbeat of any process serves as the clock, so a silent process is reported in
     the batch that passes its deadline. If its heartbeat was merely slow to arrive, the alert is
-    withdrawn again. Keeps ``alerts``, and in ``pending`` each process's recent or last heartbeats.
+    withdrawn again. Keeps ``alerts``, and the ``stretches`` in which a process was never overdue.
+    Merging a heartbeat into those a second time changes nothing, so no journal is needed.
     """
     ensure_checkpoint_dir(spark)
     out_dir = job_folder(spark, "stream_overdue_heartbeats", out_dir)
-    alerts, pending = f"{out_dir}/alerts", f"{out_dir}/pending"
+    alerts, stretches = f"{out_dir}/alerts", f"{out_dir}/stretches"
     process = ["host_id", "component"]
     key = [*process, "last_seen_at"]
+    first, last, resumed_at = F.col("first_seen_at"), F.col("last_seen_at"), F.col("resumed_at")
+    ends = [F.min(first).alias("first_seen_at"), F.max(last).alias("last_seen_at")]
 
     def update_alerts(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.checkpoint()
-        last_arrival = batch.agg(F.max("received_at")).first()[0]
-        if last_arrival is None:
+        earliest = batch.agg(F.min("ts")).first()[0]
+        if earliest is None:
             return
-        previous = [f"{pending}/batch={n}" for n in finished_batches(spark, pending, batch_id)[-1:]]
-        carried = spark.read.schema(PENDING_HEARTBEATS).parquet(*previous)
-        seen = carried.select(*process, "first_seen_at", "last_seen_at").union(
-            batch.select(*process, "ts", "ts")
+        standing = (
+            read_merged(spark, stretches, LIVE_STRETCHES, key, before=batch_id)
+            .where(resumed_at.isNull() | (resumed_at >= earliest.isoformat()))
+            .checkpoint()
         )
+        seen = standing.select(*process, first, last).union(batch.select(*process, "ts", "ts"))
 
         # No silence within a slot is long enough to matter, so its first and last heartbeat say
         # everything, and the calendar bounds the rows of a process.
-        slot = F.window("first_seen_at", f"{HEARTBEAT_PATIENCE.total_seconds()} seconds")
-        in_order = Window.partitionBy(*process).orderBy("first_seen_at")
-        now, resumed_at = seen.agg(F.max("last_seen_at")).scalar(), F.col("resumed_at")
+        slot = F.window(first, f"{HEARTBEAT_PATIENCE.total_seconds()} seconds")
+        in_order = Window.partitionBy(*process).orderBy(first)
+        reach = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        now = seen.agg(F.max(last)).scalar()
         judged = (
             seen.groupBy(*process, slot)
-            .agg(
-                F.min("first_seen_at").alias("first_seen_at"),
-                F.max("last_seen_at").alias("last_seen_at"),
-            )
-            .drop("window")
-            .withColumn("due_at", F.col("last_seen_at") + HEARTBEAT_PATIENCE)
-            .withColumn("resumed_at", F.lead("first_seen_at").over(in_order))
+            .agg(*ends)
+            .withColumn("after_silence", first > reach + HEARTBEAT_PATIENCE)
+            .withColumn("stretch", F.count_if("after_silence").over(in_order))
+            .groupBy(*process, "stretch")
+            .agg(*ends)
+            .withColumn("due_at", last + HEARTBEAT_PATIENCE)
+            .withColumn("resumed_at", F.lead(first).over(in_order))
             .withColumn("overdue", F.col("due_at") < F.coalesce(resumed_at, now))
             .checkpoint()
         )
-        standing = carried.where(F.col("overdue")).select(*key, "due_at", "resumed_at")
-        changes = _alert_changes(standing, judged.where(F.col("overdue")), key)
+        raised = standing.where(F.col("overdue")).select(*key, "due_at", resumed_at)
+        changes = changes_between(raised, judged.where(F.col("overdue")), key)
         merge_batch(changes, alerts, key, batch_id)
-
-        horizon = last_arrival - ALLOWED_LATENESS - ARRIVAL_SLACK
-        unsettled = judged.where(resumed_at.isNull() | (resumed_at >= horizon.isoformat()))
-        unsettled.write.mode("overwrite").parquet(f"{pending}/batch={batch_id}")
-
-    archive = f"{data_dir}/metric_samples.parquet"
-    folders = [inbox] if inbox else backfill(spark.read.parquet(archive), out_dir)
-    for folder in folders:
-        heartbeats = (
-            spark.readStream.schema(METRIC_SAMPLES)
-            .parquet(folder, recursiveFileLookup=True)
-            .where((F.col("metric") == "up") & (F.col("reading") == 1))
-            .where(F.col("received_at") - F.col("ts") <= ALLOWED_LATENESS)
-            .select(*process, "ts", "received_at")
-        )
-        query = (
-            _first_deliveries(heartbeats)
-            .writeStream.outputMode("update")
-            .foreachBatch(update_alerts)
-            .trigger(processingTime=every, availableNow=None if every else True)
-            .start(checkpointLocation=f"{out_dir}/checkpoint")
-        )
-        query.awaitTermination()
+        merge_batch(changes_between(standing, judged, key), stretches, key, batch_id)
+
+    options = INBOX_OPTIONS
+    if not inbox:
+        archive = spark.read.parquet(f"{data_dir}/metric_samples.parquet")
+        inbox, options = backfill(archive, out_dir)
+    query = (
+        spark.readStream.schema(METRIC_SAMPLES)
+        .options(**options)
+        .parquet(inbox)
+        .where((F.col("metric") == "up") & (F.col("reading") == 1))
+        .where(F.col("received_at") - F.col("ts") <= ALLOWED_LATENESS)
+        .select(*process, "ts")
+        .writeStream.foreachBatch(update_alerts)
+        .trigger(processingTime=every, availableNow=None if every else True)
+        .start(checkpointLocation=f"{out_dir}/checkpoint")
+    )
+    query.awaitTermination()
 
     return read_merged(spark, alerts, HEARTBEAT_ALERTS, key)

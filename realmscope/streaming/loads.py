@@ -1,10 +1,4 @@
-"""Jobs that keep tables up to date as files arrive.
-
-These hold no state in Spark. Each batch is checked against what the job has already stored, so
-files may arrive in any order and more than once, and a batch may be replayed after a failure.
-"""
-
-from datetime import timedelta
+"""Jobs that keep tables up to date as files arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,14 +9,18 @@ from realmscope.operators.timelines import with_running
 from realmscope.plans.classifier import matching_rules
 from realmscope.sources.schemas import AUTH_MESSAGES, CASE_REVISIONS, KADMIN_LOG, RAW_LOGS
 from realmscope.sources.storage import (
+    INBOX_OPTIONS,
+    append_new,
     backfill,
-    ensure_checkpoint_dir,
     job_folder,
-    list_folder,
     merge_batch,
     read_merged,
 )
 
+# Histories are split by a hash of their key, so that a batch reads only the buckets it touches.
+# Tables that exist were written with this number, so it cannot be changed under them.
+KEY_BUCKETS = 32
+
 LOADED_MESSAGES = f"{AUTH_MESSAGES}, verdict string, event_day date"
 CLASSIFIED_LINES = """
     line_id bigint, host_id bigint, component string, received_at timestamp_ntz,
@@ -33,12 +31,9 @@ KEY_STATES = """
     principal string, status string, kvno int, changes bigint, last_command string,
     last_changed_at timestamp_ntz
 """
-CHANGE_LOG = """
-    revision_id bigint, case_path string, changed_on date, changed_at timestamp_ntz, deleted boolean
-"""
 LIBRARY = """
     case_path string, revision_id bigint, changed_at timestamp_ntz, problem_class string,
-    revisions bigint, first_changed_at timestamp_ntz, body string
+    revisions bigint, first_changed_at timestamp_ntz, body string, bucket int
 """
 
 
@@ -62,22 +57,9 @@ def auth_trail_load(
         nothing.write.mode("ignore").partitionBy("event_day").parquet(table)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        # Only the ids of the days at hand are read, so a batch's cost ignores the table's age.
-        days = batch.agg(F.collect_set(F.col("event_day").cast("string"))).first()[0]
         accepted = F.col("verdict") == "accepted"
-        for table, belongs in ((trail, accepted), (quarantine, ~accepted)):
-            present = list_folder(spark, table)
-            touched = [f"{table}/event_day={day}" for day in days if f"event_day={day}" in present]
-            stored_ids = spark.read.schema("message_id bigint").parquet(*touched)
-            (
-                batch.where(belongs)
-                .distinct()
-                .join(stored_ids, "message_id", "left_anti")
-                .hint("rebalance", "event_day")
-                .write.mode("append")
-                .partitionBy("event_day")
-                .parquet(table)
-            )
+        append_new(batch.where(accepted), trail, ["message_id"], "event_day")
+        append_new(batch.where(~accepted), quarantine, ["message_id"], "event_day")
 
     verdict = (
         F.when(~F.col("msg_type").isin(STEPS), "unknown_type")
@@ -86,18 +68,20 @@ def auth_trail_load(
         .when(F.col("ts") - F.col("received_at") > CLOCK_TOLERANCE, "from_future")
         .otherwise("accepted")
     )
-    archive = f"{data_dir}/auth_messages.parquet"
-    folders = [inbox] if inbox else backfill(spark.read.parquet(archive), out_dir)
-    for folder in folders:
-        query = (
-            spark.readStream.schema(AUTH_MESSAGES)
-            .parquet(folder, recursiveFileLookup=True)
-            .withColumns({"verdict": verdict, "event_day": F.col("ts").cast("date")})
-            .writeStream.foreachBatch(load)
-            .trigger(processingTime=every, availableNow=None if every else True)
-            .start(checkpointLocation=f"{out_dir}/checkpoint")
-        )
-        query.awaitTermination()
+    options = INBOX_OPTIONS
+    if not inbox:
+        archive = spark.read.parquet(f"{data_dir}/auth_messages.parquet")
+        inbox, options = backfill(archive, out_dir)
+    query = (
+        spark.readStream.schema(AUTH_MESSAGES)
+        .options(**options)
+        .parquet(inbox)
+        .withColumns({"verdict": verdict, "event_day": F.col("ts").cast("date")})
+        .writeStream.foreachBatch(load)
+        .trigger(processingTime=every, availableNow=None if every else True)
+        .start(checkpointLocation=f"{out_dir}/checkpoint")
+    )
+    query.awaitTermination()
 
     is_late = F.col("received_at").cast("date") > F.col("event_day")
     return (
@@ -141,40 +125,31 @@ def stream_log_classifier(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        days = batch.agg(F.collect_set(F.col("day").cast("string"))).first()[0]
-        present = list_folder(spark, classified)
-        touched = [f"{classified}/day={day}" for day in days if f"day={day}" in present]
-        stored_ids = spark.read.schema("line_id bigint").parquet(*touched)
-        (
-            batch.distinct()
-            .join(stored_ids, "line_id", "left_anti")
-            .hint("rebalance", "day")
-            .write.mode("append")
-            .partitionBy("day")
-            .parquet(classified)
-        )
+        append_new(batch, classified, ["line_id"], "day")
         batch.unpersist()
 
-    archive = f"{data_dir}/raw_logs.parquet"
-    folders = [inbox] if inbox else backfill(spark.read.parquet(archive), out_dir)
-    for folder in folders:
-        query = (
-            spark.readStream.schema(RAW_LOGS)
-            .parquet(folder, recursiveFileLookup=True)
-            .where(F.regexp_extract("line_text", SERVICE_LINE, 2).isin(PROBLEM_LEVELS))
-            .withColumn("message", F.regexp_extract("line_text", SERVICE_LINE, 5))
-            .withColumn("rule_id", winning_rule)
-            .withColumn("code", F.regexp_substr("message", F.lit(ERROR_CODE)))
-            .withColumn("day", F.col("received_at").cast("date"))
-            .join(rules, "rule_id", "left")
-            .join(dictionary, "code", "left")
-            .fillna({"problem_class": "unclassified", "cause": "unknown"})
-            .select(*nothing.columns)
-            .writeStream.foreachBatch(store)
-            .trigger(processingTime=every, availableNow=None if every else True)
-            .start(checkpointLocation=f"{out_dir}/checkpoint")
-        )
-        query.awaitTermination()
+    options = INBOX_OPTIONS
+    if not inbox:
+        archive = spark.read.parquet(f"{data_dir}/raw_logs.parquet")
+        inbox, options = backfill(archive, out_dir)
+    query = (
+        spark.readStream.schema(RAW_LOGS)
+        .options(**options)
+        .parquet(inbox)
+        .where(F.regexp_extract("line_text", SERVICE_LINE, 2).isin(PROBLEM_LEVELS))
+        .withColumn("message", F.regexp_extract("line_text", SERVICE_LINE, 5))
+        .withColumn("rule_id", winning_rule)
+        .withColumn("code", F.regexp_substr("message", F.lit(ERROR_CODE)))
+        .withColumn("day", F.col("received_at").cast("date"))
+        .join(rules, "rule_id", "left")
+        .join(dictionary, "code", "left")
+        .fillna({"problem_class": "unclassified", "cause": "unknown"})
+        .select(*nothing.columns)
+        .writeStream.foreachBatch(store)
+        .trigger(processingTime=every, availableNow=None if every else True)
+        .start(checkpointLocation=f"{out_dir}/checkpoint")
+    )
+    query.awaitTermination()
 
     return (
         spark.read.schema(CLASSIFIED_LINES)
@@ -199,21 +174,16 @@ def kadmin_replay(
 
     Keeps a ``journal`` of key changes and the table ``principals``. A late creation or deletion
     changes the meaning of rows already applied, so the principals that a batch touches are worked
-    out again from their journal.
+    out again from their buckets of the journal.
     """
-    ensure_checkpoint_dir(spark)
     out_dir = job_folder(spark, "kadmin_replay", out_dir)
     journal, principals = f"{out_dir}/journal", f"{out_dir}/principals"
 
     def apply_changes(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch.distinct(), journal, ["change_id"], batch_id)
+        buckets = append_new(batch, journal, ["change_id"], "bucket")
         # A rebalanced aggregate is shuffled anew, which lets Spark split a hot principal's join.
         touched = batch.select("principal").distinct().hint("rebalance")
-        history = (
-            read_merged(spark, journal, KEY_JOURNAL, ["change_id"])
-            .join(touched, "principal", "left_semi")
-            .checkpoint()
-        )
+        history = buckets.join(touched, "principal", "left_semi")
 
         # The version is the number of changes that no creation or deletion comes after.
         change = F.struct("ts", "change_id", "command")
@@ -223,7 +193,6 @@ def kadmin_replay(
             keys=["principal"],
             order=["ts", "change_id"],
             aggregates={"superseded": (F.max, F.when(boundary.isNotNull(), True))},
-            slice_by=timedelta(days=1),
             descending=True,
             exclusive=True,
         )
@@ -238,19 +207,22 @@ def kadmin_replay(
         )
         merge_batch(states, principals, ["principal"], batch_id)
 
-    archive = f"{data_dir}/kadmin_log.parquet"
-    folders = [inbox] if inbox else backfill(spark.read.parquet(archive), out_dir)
-    for folder in folders:
-        query = (
-            spark.readStream.schema(KADMIN_LOG)
-            .parquet(folder, recursiveFileLookup=True)
-            .where(F.col("succeeded") & F.col("command").isin(KEY_COMMANDS))
-            .select("change_id", "principal", "ts", "command")
-            .writeStream.foreachBatch(apply_changes)
-            .trigger(processingTime=every, availableNow=None if every else True)
-            .start(checkpointLocation=f"{out_dir}/checkpoint")
-        )
-        query.awaitTermination()
+    options = INBOX_OPTIONS
+    if not inbox:
+        archive = spark.read.parquet(f"{data_dir}/kadmin_log.parquet")
+        inbox, options = backfill(archive, out_dir)
+    query = (
+        spark.readStream.schema(KADMIN_LOG)
+        .options(**options)
+        .parquet(inbox)
+        .where(F.col("succeeded") & F.col("command").isin(KEY_COMMANDS))
+        .select("change_id", "principal", "ts", "command")
+        .withColumn("bucket", F.pmod(F.hash("principal"), F.lit(KEY_BUCKETS)))
+        .writeStream.foreachBatch(apply_changes)
+        .trigger(processingTime=every, availableNow=None if every else True)
+        .start(checkpointLocation=f"{out_dir}/checkpoint")
+    )
+    query.awaitTermination()
 
     return read_merged(spark, principals, KEY_STATES, ["principal"])
 
@@ -272,12 +244,17 @@ def case_library_publish(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        entries = batch.select("revision_id", "case_path", "changed_on", "changed_at", "deleted")
-        merge_batch(entries.distinct(), change_log, ["revision_id"], batch_id)
-
+        entries = batch.select(
+            "revision_id", "case_path", "changed_on", "changed_at", "deleted", "bucket"
+        )
+        buckets = batch.agg(F.collect_set("bucket")).first()[0]
+        # Rebalancing both sides of it lets Spark split the join on a much-revised case.
+        touched = batch.select("case_path").distinct().hint("rebalance")
         order = F.struct("changed_at", "revision_id")
         histories = (
-            read_merged(spark, change_log, CHANGE_LOG, ["revision_id"])
+            append_new(entries, change_log, ["revision_id"], "bucket")
+            .join(touched, "case_path", "left_semi")
+            .hint("rebalance")
             .groupBy("case_path")
             .agg(
                 F.count("*").alias("revisions"),
@@ -286,34 +263,35 @@ def case_library_publish(
             )
         )
         published = read_merged(spark, library, LIBRARY, ["case_path"], before=batch_id)
-        content = F.struct("revision_id", "changed_at", "problem_class", "body")
+        content = F.struct("revision_id", "changed_at", "problem_class", "body", "bucket")
         cases = (
-            published.join(batch.select("case_path").distinct(), "case_path", "left_semi")
+            published.where(F.col("bucket").isin(buckets))
+            .join(touched, "case_path", "left_semi")
             .unionByName(batch, allowMissingColumns=True)
             .groupBy("case_path")
             .agg(F.max_by(content, order).alias("newest"))
             .select("case_path", "newest.*")
             .join(histories, "case_path")
         )
-        merge_batch(cases, library, ["case_path"], batch_id)
+        merge_batch(cases, library, ["case_path"], batch_id, split_by="bucket")
         batch.unpersist()
 
-    if inbox:
-        folders = [inbox]
-    else:
+    options = INBOX_OPTIONS
+    if not inbox:
         # A backfill's files stay under out_dir, so they are masked as well.
         archive = spark.read.parquet(f"{data_dir}/case_revisions.parquet")
-        folders = backfill(archive.withColumn("body", mask_secrets(F.col("body"))), out_dir)
-    for folder in folders:
-        query = (
-            spark.readStream.schema(CASE_REVISIONS)
-            .parquet(folder, recursiveFileLookup=True)
-            .withColumn("body", mask_secrets(F.col("body")))
-            .withColumn("changed_on", F.col("changed_at").cast("date"))
-            .writeStream.foreachBatch(publish)
-            .trigger(processingTime=every, availableNow=None if every else True)
-            .start(checkpointLocation=f"{out_dir}/checkpoint")
-        )
-        query.awaitTermination()
+        inbox, options = backfill(archive.withColumn("body", mask_secrets(F.col("body"))), out_dir)
+    query = (
+        spark.readStream.schema(CASE_REVISIONS)
+        .options(**options)
+        .parquet(inbox)
+        .withColumn("body", mask_secrets(F.col("body")))
+        .withColumn("changed_on", F.col("changed_at").cast("date"))
+        .withColumn("bucket", F.pmod(F.hash("case_path"), F.lit(KEY_BUCKETS)))
+        .writeStream.foreachBatch(publish)
+        .trigger(processingTime=every, availableNow=None if every else True)
+        .start(checkpointLocation=f"{out_dir}/checkpoint")
+    )
+    query.awaitTermination()
 
-    return read_merged(spark, library, LIBRARY, ["case_path"])
+    return read_merged(spark, library, LIBRARY, ["case_path"]).drop("bucket")

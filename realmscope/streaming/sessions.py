@@ -1,78 +1,58 @@
 """Following the live trail message by message: request and reply, whole flows, spans of logins.
 
-Rows that reach the collector more than ``ALLOWED_LATENESS`` after their event are left out. An
-answer goes to the sink once no timely row can change it; the jobs' results add those still open.
+Rows that reach the collector more than ``ALLOWED_LATENESS`` after their event are left out. The
+others go to a ``journal`` that is split by day, of which a batch reads only its own period.
 """
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from realmscope.constants import (
     ALLOWED_LATENESS,
-    ARRIVAL_SLACK,
     EPOCH,
     EXACT_SECONDS,
     RENEWABLE_LIFETIME,
     REPLIES,
     REPLY_TIMEOUT,
-    REQUESTS,
     STEPS,
-    TICK,
 )
 from realmscope.plans.flows import STEP_TIMES, step_times
 from realmscope.sources.schemas import AUTH_MESSAGES
-from realmscope.sources.storage import backfill, finished_batches, job_folder, list_folder
+from realmscope.sources.storage import (
+    INBOX_OPTIONS,
+    append_new,
+    backfill,
+    changes_between,
+    finished_batches,
+    job_folder,
+    merge_batch,
+    read_merged,
+    read_since,
+)
 
-# The join key includes a slot of time, so that one busy flow is spread over many state keys.
-JOIN_SLOT_SECONDS = 120
+# The join key includes a slot of time, so that a busy flow's messages meet only their neighbours.
+JOIN_SLOT_SECONDS = 60
 
 FLOW_TIME_LIMIT = timedelta(minutes=1)
 
+EXCHANGES = """
+    message_id bigint, ts timestamp_ntz, flow_id bigint, server string, exchange string,
+    is_reply boolean, refused boolean, batch_id bigint
+"""
 PAIRS = "request_id bigint, reply_id bigint, latency_us bigint, refused boolean"
 SPANS = """
     principal string, host_id bigint, span_start timestamp_ntz, span_end timestamp_ntz,
     logins bigint
 """
-PENDING_STEPS = "flow_id bigint, msg_type string, ts timestamp_ntz"
+FLOW_STEPS = "flow_id bigint, msg_type string, ts timestamp_ntz"
 FLOWS = """
     flow_id bigint, started_at timestamp_ntz, steps_reached int, last_step_at timestamp_ntz,
-    outcome string, day date
+    outcome string
 """
 
 
-def _timely_once(messages: DataFrame) -> DataFrame:
-    """The timely messages of a stream, once each, with a watermarked ``event_time``.
-
-    One row from a server whose clock runs ahead would push an event-time watermark past rows that
-    are still to come. Spark goes by the lowest of several watermarks, so a second one on the
-    arrival time, which contributes no rows, holds it back.
-    """
-
-    # On a stream, dropDuplicates has no map-side step and would send a flood of copies to one task.
-    def fold_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first_copies = np.unique(batch["message_id"].to_numpy(), return_index=True)
-            yield batch.take(first_copies)
-
-    timely = messages.where(F.col("received_at") - F.col("ts") <= ALLOWED_LATENESS)
-    delay = f"{(ALLOWED_LATENESS + ARRIVAL_SLACK).total_seconds()} seconds"
-    happened = F.timestamp_seconds((F.col("ts") - EPOCH).cast(EXACT_SECONDS))
-    arrived = F.timestamp_seconds((F.col("received_at") - EPOCH).cast(EXACT_SECONDS))
-    folded = timely.mapInArrow(fold_copies, timely.schema)
-    by_event = folded.withColumn("event_time", happened).withWatermark("event_time", delay)
-    by_arrival = timely.withColumn("event_time", arrived).withWatermark("event_time", delay)
-    return (
-        by_event.union(by_arrival.where(F.col("event_time").isNull()))
-        .drop("received_at")
-        .dropDuplicates(["message_id", "event_time"])
-    )
-
-
 def stream_request_pairs(
     spark: SparkSession,
     data_dir: str,
@@ -82,62 +62,85 @@ def stream_request_pairs(
 ) -> DataFrame:
     """Match requests with replies as they arrive, and report those that get none in time.
 
-    Appends to ``pairs`` each match at once, and each unanswered request when its time is up.
+    Each match goes to ``pairs`` once, in the batch that brings the second of its two messages. A
+    request stands in ``unanswered`` from its own batch until a reply to it arrives.
     """
     out_dir = job_folder(spark, "stream_request_pairs", out_dir)
-    checkpoint = f"{out_dir}/checkpoint"
+    journal, pairs, unanswered = f"{out_dir}/journal", f"{out_dir}/pairs", f"{out_dir}/unanswered"
 
-    own_slot = F.floor(F.unix_seconds("event_time") / JOIN_SLOT_SECONDS)
-    first_slot = F.floor(F.unix_seconds(F.col("event_time") - REPLY_TIMEOUT) / JOIN_SLOT_SECONDS)
-    asked, answered = F.col("request.event_time"), F.col("reply.event_time")
-    key = ["flow_id", "server", "exchange", "slot"]
-    matches = [F.col(f"request.{name}") == F.col(f"reply.{name}") for name in key]
-    matches += [answered >= asked, answered <= asked + REPLY_TIMEOUT]
+    ts = F.col("ts")
+    own_slot = F.floor((ts - EPOCH).cast("long") / JOIN_SLOT_SECONDS)
+    first_slot = F.floor((ts - REPLY_TIMEOUT - EPOCH).cast("long") / JOIN_SLOT_SECONDS)
+    latency = F.col("reply.ts") - F.col("request.ts")
 
-    columns = ["message_id", "ts", "received_at", "flow_id", "msg_type", "server", "error_code"]
-    archive = f"{data_dir}/auth_messages.parquet"
-    folders = [inbox] if inbox else backfill(spark.read.parquet(archive).select(columns), out_dir)
-    for folder in folders:
-        messages = (
-            spark.readStream.schema(AUTH_MESSAGES)
-            .parquet(folder, recursiveFileLookup=True)
-            .select(columns)
-            .withColumn("refused", F.col("error_code").isNotNull())
-            .withColumn("exchange", F.substring_index("msg_type", "_", 1))
-        )
-        requests = (
-            _timely_once(messages.where(F.col("msg_type").isin(REQUESTS)))
-            .withColumn("slot", own_slot)
-            .select(*key, F.col("message_id").alias("request_id"), "event_time")
-        )
-        replies = (
-            _timely_once(messages.where(F.col("msg_type").isin(REPLIES)))
-            .withColumn("slot", F.explode(F.sequence(first_slot, own_slot)))
-            .select(*key, F.col("message_id").alias("reply_id"), "event_time", "refused")
-        )
-        latency_us = F.unix_micros(answered) - F.unix_micros(asked)
-        query = (
+    def match(batch: DataFrame, batch_id: int) -> None:
+        earliest, latest = batch.agg(F.min(ts), F.max(ts)).first()
+        if earliest is None:
+            return
+        stamps = {"batch_id": F.lit(batch_id).cast("long"), "day": ts.cast("date")}
+        append_new(batch.withColumns(stamps), journal, ["ts", "message_id"], "day")
+
+        nearby = read_since(spark, journal, EXCHANGES, earliest - REPLY_TIMEOUT)
+        nearby = nearby.where(ts <= (latest + REPLY_TIMEOUT).isoformat())
+        requests = nearby.where(~F.col("is_reply")).withColumn("slot", own_slot)
+        replies = nearby.where(F.col("is_reply"))
+        replies = replies.withColumn("slot", F.explode(F.sequence(first_slot, own_slot)))
+        (
             requests.alias("request")
-            .join(replies.alias("reply"), matches, "left")
-            .select("request_id", "reply_id", latency_us.alias("latency_us"), "refused")
-            .writeStream.format("parquet")
-            .trigger(processingTime=every, availableNow=None if every else True)
-            .start(f"{out_dir}/pairs", checkpointLocation=checkpoint)
+            .join(replies.alias("reply"), ["flow_id", "server", "exchange", "slot"])
+            .where(latency.between(timedelta(), REPLY_TIMEOUT))
+            .where(F.greatest("request.batch_id", "reply.batch_id") == batch_id)
+            .select(
+                F.col("request.message_id").alias("request_id"),
+                F.col("reply.message_id").alias("reply_id"),
+                (latency.cast(EXACT_SECONDS) * 1_000_000).cast("long").alias("latency_us"),
+                "reply.refused",
+            )
+            .write.mode("overwrite")
+            .parquet(f"{pairs}/batch={batch_id}")
+        )
+
+        # A new request without a match starts to wait, and an earlier one with a match stops.
+        matched = spark.read.schema(PAIRS).parquet(f"{pairs}/batch={batch_id}")
+        answered = matched.select("request_id", F.lit(True).alias("remove")).distinct()
+        changes = (
+            requests.select(F.col("message_id").alias("request_id"), "batch_id")
+            .join(answered, "request_id", "left")
+            .fillna({"remove": False})
+            .where(F.col("remove") != (F.col("batch_id") == batch_id))
+            .drop("batch_id")
         )
-        query.awaitTermination()
+        merge_batch(changes, unanswered, ["request_id"], batch_id)
 
-    if not any(name.isdigit() for name in list_folder(spark, f"{checkpoint}/commits")):
-        return spark.createDataFrame([], PAIRS)
-    pairs = spark.read.schema(PAIRS).parquet(f"{out_dir}/pairs")
-    operators = spark.read.format("state-metadata").load(checkpoint)
-    join = operators.where(F.col("operatorName") == "symmetricHashJoin").first()
-    still_waiting = (
-        spark.read.format("statestore")
-        .load(checkpoint, operatorId=join.operatorId, joinSide="left")
-        .select("value.request_id")
-        .join(pairs, "request_id", "left_anti")
+    columns = ["message_id", "ts", "received_at", "flow_id", "msg_type", "server", "error_code"]
+    options = INBOX_OPTIONS
+    if not inbox:
+        archive = spark.read.parquet(f"{data_dir}/auth_messages.parquet")
+        inbox, options = backfill(archive.select(columns), out_dir)
+    query = (
+        spark.readStream.schema(AUTH_MESSAGES)
+        .options(**options)
+        .parquet(inbox)
+        .where(F.col("msg_type").isin(STEPS))
+        .where(F.col("received_at") - ts <= ALLOWED_LATENESS)
+        .select(
+            "message_id",
+            ts,
+            "flow_id",
+            "server",
+            F.substring_index("msg_type", "_", 1).alias("exchange"),
+            F.col("msg_type").isin(REPLIES).alias("is_reply"),
+            F.col("error_code").isNotNull().alias("refused"),
+        )
+        .writeStream.foreachBatch(match)
+        .trigger(processingTime=every, availableNow=None if every else True)
+        .start(checkpointLocation=f"{out_dir}/checkpoint")
     )
-    return pairs.unionByName(still_waiting, allowMissingColumns=True)
+    query.awaitTermination()
+
+    folders = [f"{pairs}/batch={number}" for number in finished_batches(spark, pairs)]
+    waiting = read_merged(spark, unanswered, "request_id bigint", ["request_id"])
+    return spark.read.schema(PAIRS).parquet(*folders).unionByName(waiting, allowMissingColumns=True)
 
 
 def stream_ticket_spans(
@@ -149,56 +152,68 @@ def stream_ticket_spans(
 ) -> DataFrame:
     """Maintain the spans in which a principal holds a renewable login on a host.
 
-    Appends a span to ``spans`` once nothing can extend it, so no stored span is ever outdated.
+    Each batch's new logins are merged into the table ``spans``, which holds the open ones too. A
+    span that a late login extends or joins to another is replaced.
     """
     out_dir = job_folder(spark, "stream_ticket_spans", out_dir)
-    checkpoint = f"{out_dir}/checkpoint"
-    # Sessions are merged before the shuffle, so a hot client sends a few sessions, not its rows.
-    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", True)
-
-    # Spark merges sessions that merely touch. A login at the very end of a span must open a new
-    # one, so sessions are kept one tick short.
-    session = F.session_window("event_time", f"{RENEWABLE_LIFETIME // TICK - 1} microseconds")
-    span = [
-        "principal",
-        "host_id",
-        F.col("min").alias("span_start"),
-        (F.col("max") + RENEWABLE_LIFETIME).alias("span_end"),
-        F.col("count").alias("logins"),
-    ]
-    columns = ["message_id", "ts", "received_at", "msg_type", "principal", "host_id", "error_code"]
-    archive = f"{data_dir}/auth_messages.parquet"
-    folders = [inbox] if inbox else backfill(spark.read.parquet(archive).select(columns), out_dir)
-    for folder in folders:
-        logins = (
-            spark.readStream.schema(AUTH_MESSAGES)
-            .parquet(folder, recursiveFileLookup=True)
-            .where((F.col("msg_type") == "AS_REP") & F.col("error_code").isNull())
-            .where(F.col("principal").isNotNull() & F.col("host_id").isNotNull())
-            .select("message_id", "ts", "received_at", "principal", "host_id")
+    journal, spans = f"{out_dir}/journal", f"{out_dir}/spans"
+    client = ["principal", "host_id"]
+    key = [*client, "span_start"]
+    ts, start, end = F.col("ts"), F.col("span_start"), F.col("span_end")
+
+    def merge_logins(batch: DataFrame, batch_id: int) -> None:
+        earliest = batch.agg(F.min(ts)).first()[0]
+        if earliest is None:
+            return
+        # Logins within one lifetime all overlap, so a hot client sends a few spans, not its rows.
+        stamps = {"batch_id": F.lit(batch_id).cast("long"), "day": ts.cast("date")}
+        added = (
+            append_new(batch.withColumns(stamps), journal, ["ts", "message_id"], "day")
+            .where(F.col("batch_id") == batch_id)
+            .groupBy(*client, F.window(ts, f"{RENEWABLE_LIFETIME.total_seconds()} seconds"))
+            .agg(F.min(ts), F.max(ts) + RENEWABLE_LIFETIME, F.count("*"))
+            .drop("window")
         )
-        query = (
-            _timely_once(logins)
-            .groupBy("principal", "host_id", session)
-            .agg(F.min("ts").alias("min"), F.max("ts").alias("max"), F.count("*").alias("count"))
-            .select(*span)
-            .writeStream.format("parquet")
-            .trigger(processingTime=every, availableNow=None if every else True)
-            .start(f"{out_dir}/spans", checkpointLocation=checkpoint)
+        standing = (
+            read_merged(spark, spans, SPANS, key, before=batch_id)
+            .where(end > earliest.isoformat())
+            .join(added, client, "left_semi")
         )
-        query.awaitTermination()
+        in_order = Window.partitionBy(*client).orderBy(start)
+        reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        merged = (
+            standing.union(added)
+            .withColumn("after_lapse", start >= reach)
+            .withColumn("span", F.count_if("after_lapse").over(in_order))
+            .groupBy(*client, "span")
+            .agg(
+                F.min(start).alias("span_start"),
+                F.max(end).alias("span_end"),
+                F.sum("logins").alias("logins"),
+            )
+        )
+        merge_batch(changes_between(standing, merged, key), spans, key, batch_id)
 
-    if not any(name.isdigit() for name in list_folder(spark, f"{checkpoint}/commits")):
-        return spark.createDataFrame([], SPANS)
-    operators = spark.read.format("state-metadata").load(checkpoint)
-    sessions = operators.where(F.col("operatorName") == "sessionWindowStateStoreSaveExec").first()
-    still_open = (
-        spark.read.format("statestore")
-        .load(checkpoint, operatorId=sessions.operatorId)
-        .select("value.*")
-        .select(*span)
+    columns = ["message_id", "ts", "received_at", "msg_type", "principal", "host_id", "error_code"]
+    options = INBOX_OPTIONS
+    if not inbox:
+        archive = spark.read.parquet(f"{data_dir}/auth_messages.parquet")
+        inbox, options = backfill(archive.select(columns), out_dir)
+    query = (
+        spark.readStream.schema(AUTH_MESSAGES)
+        .options(**options)
+        .parquet(inbox)
+        .where((F.col("msg_type") == "AS_REP") & F.col("error_code").isNull())
+        .where(F.col("principal").isNotNull() & F.col("host_id").isNotNull())
+        .where(F.col("received_at") - ts <= ALLOWED_LATENESS)
+        .select("message_id", ts, *client)
+        .writeStream.foreachBatch(merge_logins)
+        .trigger(processingTime=every, availableNow=None if every else True)
+        .start(checkpointLocation=f"{out_dir}/checkpoint")
     )
-    return spark.read.schema(SPANS).parquet(f"{out_dir}/spans").unionByName(still_open)
+    query.awaitTermination()
+
+    return read_merged(spark, spans, SPANS, key)
 
 
 def stream_flow_progress(
@@ -207,89 +222,74 @@ def stream_flow_progress(
     out_dir: str | None = None,
     inbox: str | None = None,
     every: str | None = None,
-    remember: timedelta = timedelta(days=30),
 ) -> DataFrame:
     """Follow live attempts through the six messages and close each as complete or expired.
 
-    Per-key state would send every row of a hot flow through one task. Instead the recent messages
-    are carried in ``pending``, and the attempts that have settled are appended to ``flows``, which
-    is split by day.
-
-    Neither a replayed batch nor a flow id that shows up again may close a flow twice. New flows
-    are checked against the ids closed within ``remember``, which bounds what a batch reads. Should
-    an id return even later, the result still gives only its first attempt.
+    The table ``flows`` holds each flow id once, with its earliest attempt, however much later the
+    id shows up again. A flow stands there as expired until the batch that completes it.
     """
     out_dir = job_folder(spark, "stream_flow_progress", out_dir)
-    flows, pending = f"{out_dir}/flows", f"{out_dir}/pending"
-    # The first run creates the table, so that it can be read before any flow has settled.
-    spark.createDataFrame([], FLOWS).limit(0).write.mode("ignore").partitionBy("day").parquet(flows)
+    journal, flows = f"{out_dir}/journal", f"{out_dir}/flows"
 
-    deadline = F.col("as_req_at") + FLOW_TIME_LIMIT
+    ts, flow_id, started_at = F.col("ts"), F.col("flow_id"), F.col("as_req_at")
+    deadline = started_at + FLOW_TIME_LIMIT
     in_time = [F.when(F.col(step) <= deadline, F.col(step)) for step in STEP_TIMES]
     steps_reached = sum(step.isNotNull().cast("int") for step in in_time)
-    progress = [
-        "flow_id",
-        F.col("as_req_at").alias("started_at"),
-        steps_reached.alias("steps_reached"),
-        F.greatest(*in_time).alias("last_step_at"),
-        F.when(steps_reached == len(STEPS), "complete").otherwise("expired").alias("outcome"),
-        F.col("as_req_at").cast("date").alias("day"),
-    ]
+    outcome = F.when(steps_reached == len(STEPS), "complete").otherwise("expired")
 
-    def settle(batch: DataFrame, batch_id: int) -> None:
-        last_arrival = batch.agg(F.max("received_at")).first()[0]
-        if last_arrival is None:
+    def update_flows(batch: DataFrame, batch_id: int) -> None:
+        extent = batch.agg(F.min(ts), F.max(ts), F.min(flow_id), F.max(flow_id))
+        earliest, latest, *id_range = extent.first()
+        if earliest is None:
             return
-        horizon = (last_arrival - ALLOWED_LATENESS - ARRIVAL_SLACK).isoformat()
-        previous = [f"{pending}/batch={n}" for n in finished_batches(spark, pending, batch_id)[-1:]]
-        carried = spark.read.schema(PENDING_STEPS).parquet(*previous)
-        steps = carried.unionByName(batch.drop("received_at"))
-
-        settled = step_times(steps).where(deadline < horizon).select(*progress)
-        oldest = settled.agg(F.min("started_at")).first()[0]
-        if oldest is not None:
-            since = f"day={(oldest - remember).date()}"
-            recent = [f"{flows}/{name}" for name in list_folder(spark, flows) if name >= since]
-            closed_ids = spark.read.schema("flow_id bigint").parquet(*recent)
-            # The many closed ids are narrowed first, which needs no shuffle if the batch is small.
-            closed_before = closed_ids.join(settled, "flow_id", "left_semi")
-            (
-                settled.join(closed_before, "flow_id", "left_anti")
-                .hint("rebalance", "day")
-                .write.mode("append")
-                .partitionBy("day")
-                .parquet(flows)
+        dated = batch.withColumn("day", ts.cast("date"))
+        append_new(dated, journal, ["ts", "flow_id", "msg_type"], "day")
+
+        # These are all the steps of the attempts whose time limit covers a row of the batch.
+        steps = (
+            read_since(spark, journal, FLOW_STEPS, earliest - FLOW_TIME_LIMIT)
+            .where(ts <= (latest + FLOW_TIME_LIMIT).isoformat())
+            .join(batch.select(flow_id).distinct().hint("rebalance"), "flow_id", "left_semi")
+            .hint("rebalance")
+        )
+        attempts = step_times(steps).where(started_at <= latest.isoformat())
+        # The many stored flows are narrowed first, which needs no shuffle if the batch is small.
+        known = (
+            read_merged(spark, flows, FLOWS, ["flow_id"], before=batch_id)
+            .where(flow_id.between(*id_range))
+            .join(attempts, "flow_id", "left_semi")
+            .select(flow_id, F.col("started_at").alias("known_start"))
+        )
+        changes = (
+            attempts.join(known, "flow_id", "left")
+            .where(started_at <= F.coalesce("known_start", started_at))
+            .select(
+                flow_id,
+                started_at.alias("started_at"),
+                steps_reached.alias("steps_reached"),
+                F.greatest(*in_time).alias("last_step_at"),
+                outcome.alias("outcome"),
             )
-
-        still_needed = steps.where(F.col("ts") + FLOW_TIME_LIMIT >= horizon)
-        still_needed.write.mode("overwrite").parquet(f"{pending}/batch={batch_id}")
-
-    columns = ["ts", "received_at", "flow_id", "msg_type", "error_code"]
-    archive = f"{data_dir}/auth_messages.parquet"
-    folders = [inbox] if inbox else backfill(spark.read.parquet(archive).select(columns), out_dir)
-    for folder in folders:
-        query = (
-            spark.readStream.schema(AUTH_MESSAGES)
-            .parquet(folder, recursiveFileLookup=True)
-            .where(F.col("flow_id").isNotNull() & F.col("error_code").isNull())
-            .where(F.col("msg_type").isin(STEPS))
-            .where(F.col("received_at") - F.col("ts") <= ALLOWED_LATENESS)
-            .select("flow_id", "msg_type", "ts", "received_at")
-            .writeStream.foreachBatch(settle)
-            .trigger(processingTime=every, availableNow=None if every else True)
-            .start(checkpointLocation=f"{out_dir}/checkpoint")
         )
-        query.awaitTermination()
+        merge_batch(changes, flows, ["flow_id"], batch_id)
 
-    # Flows that are still open count as expired where they stand.
-    newest = [f"{pending}/batch={n}" for n in finished_batches(spark, pending)[-1:]]
-    carried = spark.read.schema(PENDING_STEPS).parquet(*newest)
-    return (
-        spark.read.schema(FLOWS)
-        .parquet(flows)
-        .unionByName(step_times(carried).where(deadline.isNotNull()).select(*progress))
-        .groupBy("flow_id")
-        .agg(F.min_by(F.struct("*"), "started_at").alias("first"))
-        .select("first.*")
-        .drop("day")
+    columns = ["ts", "received_at", "flow_id", "msg_type", "error_code"]
+    options = INBOX_OPTIONS
+    if not inbox:
+        archive = spark.read.parquet(f"{data_dir}/auth_messages.parquet")
+        inbox, options = backfill(archive.select(columns), out_dir)
+    query = (
+        spark.readStream.schema(AUTH_MESSAGES)
+        .options(**options)
+        .parquet(inbox)
+        .where(flow_id.isNotNull() & F.col("error_code").isNull())
+        .where(F.col("msg_type").isin(STEPS))
+        .where(F.col("received_at") - ts <= ALLOWED_LATENESS)
+        .select(flow_id, "msg_type", ts)
+        .writeStream.foreachBatch(update_flows)
+        .trigger(processingTime=every, availableNow=None if every else True)
+        .start(checkpointLocation=f"{out_dir}/checkpoint")
     )
+    query.awaitTermination()
+
+    return read_merged(spark, flows, FLOWS, ["flow_id"])

@@ -65,6 +65,9 @@ def test_ingest_reads_json_and_refuses_other_columns(spark, tmp_path, out_dir):
     logs.write.json(f"{tmp_path}/json")
     loaded = log_ingest(spark, str(tmp_path), out_dir, f"{tmp_path}/json", file_format="json")
     assert loaded.first().message == "a"
+    logs.drop("line_text").write.mode("append").json(f"{tmp_path}/json")
+    with pytest.raises(ValueError, match="line_text is missing"):
+        log_ingest(spark, str(tmp_path), out_dir, f"{tmp_path}/json", file_format="json")
 
     logs.drop("line_text").withColumn("line_no", F.lit("1")).write.parquet(f"{tmp_path}/other")
     with pytest.raises(ValueError, match="line_no is string, not bigint; line_text is missing"):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from realmscope.operators import timelines
 from realmscope.operators.timelines import with_running
 from realmscope.plans.cases import case_exact_duplicates, tiled_join
 from realmscope.plans.flows import request_reply_pairs, stuck_requests
@@ -16,8 +17,9 @@ from tests.comparing import assert_matches_sql, sql_for
 
 
 @pytest.fixture
-def cramped(spark):
+def cramped(spark, monkeypatch):
     """A session to which small tables look large: nothing is broadcast, and kilobytes are skew."""
+    monkeypatch.setattr(timelines, "MIN_SLICE_ROWS", 100)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
@@ -112,7 +114,13 @@ def test_the_profile_predicts_the_size_of_the_join(spark, awkward_dir):
     assert predicted == left.join(right, "principal").count()
 
 
-def test_filters_and_columns_reach_the_scan(spark, sample_dir, capsys):
+def test_filters_and_columns_reach_the_scan(spark, sample_dir, capsys, monkeypatch):
+    def explained_checkpoint(rows: DataFrame) -> DataFrame:
+        rows.explain("formatted")
+        return checkpoint(rows)
+
+    checkpoint = type(spark.range(0)).checkpoint
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", explained_checkpoint)
     plan = plan_of(ticket_validity_at_use(spark, sample_dir), capsys)
     assert "EqualTo(msg_type,TGS_REQ)" in plan and "EqualTo(msg_type,AS_REP)" in plan
     assert "ticket:struct<expires_at:timestamp_ntz>" in plan and "enctype" not in plan

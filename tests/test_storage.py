@@ -3,10 +3,11 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from realmscope.sources.storage import (
+    append_new,
     backfill,
     ensure_checkpoint_dir,
     finished_batches,
@@ -60,13 +61,22 @@ def test_batches_are_listed_in_numeric_order(spark, tmp_path):
 def test_a_backfill_delivers_every_row_once_and_in_order_of_arrival(spark, out_dir):
     arrivals = [at(seconds=second**2) for second in range(100)] + [at(days=3)] * 20
     archive = table_of(spark, "kadmin_log", [{"received_at": time} for time in arrivals])
-    sizes = []
-    for inbox in backfill(archive, out_dir, batch_rows=20):
-        so_far = spark.read.parquet(inbox, recursiveFileLookup=True)
-        times = so_far.agg(F.sort_array(F.collect_list("received_at"))).first()[0]
-        assert times == arrivals[: len(times)]
-        sizes.append(len(times))
-    assert len(sizes) >= 5 and sizes[-1] == len(arrivals)
+    for _ in range(2):
+        inbox, options = backfill(archive, out_dir, file_rows=20)
+    files = sorted(Path(inbox).rglob("*.parquet"), key=lambda file: file.stat().st_mtime_ns)
+    times = [sorted(pq.read_table(file)["received_at"].to_pylist()) for file in files]
+    assert sum(times, []) == arrivals
+    assert sum(map(bool, times)) >= max(5, 3 * options["maxFilesPerTrigger"])
+
+
+def test_appending_skips_stored_rows_and_reads_only_the_folders_at_hand(spark, out_dir):
+    def append(*rows: tuple) -> list:
+        return sorted(append_new(frame(spark, SCHEMA, rows), out_dir, ["key"], "n").collect())
+
+    assert append() == []
+    assert append(("a", 1), ("a", 1), ("b", 2)) == [("a", 1), ("b", 2)]
+    assert append(("b", 2), ("c", 2)) == [("b", 2), ("c", 2)]
+    assert spark.read.parquet(out_dir).count() == 3
 
 
 def test_scratch_tables_lie_in_the_checkpoint_directory(spark):

@@ -1,30 +1,32 @@
 """Streaming jobs under other batch boundaries, crashes and repeated deliveries."""
 
-import shutil
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from realmscope.cli import SETTINGS
-from realmscope.sources.storage import finished_batches, read_merged
+from realmscope.sources.storage import read_merged
 from realmscope.streaming.alerts import (
+    BURST_ALERTS,
     auth_alerting,
     stream_alert_dedup,
     stream_failure_rates,
     stream_overdue_heartbeats,
 )
 from realmscope.streaming.loads import (
-    CHANGE_LOG,
     auth_trail_load,
     case_library_publish,
     kadmin_replay,
     stream_log_classifier,
 )
 from realmscope.streaming.sessions import (
+    FLOWS,
+    SPANS,
     stream_flow_progress,
     stream_request_pairs,
     stream_ticket_spans,
@@ -69,7 +71,9 @@ def rows_after_trouble(request, spark, awkward_dir, tmp_path_factory):
         inbox.mkdir(parents=True)
         cuts = [int(len(rows) * share) for share in (0, 0.22, 0.47, 0.81, 1)]
         for number, (start, end) in enumerate(zip(cuts, cuts[1:])):
-            pq.write_table(rows[start:end], inbox / f"{number}.parquet")
+            # One collector lags: every fifth row comes only at the end, among the repeats.
+            timely = [row for row in range(start, end) if row % 5 or number == 3]
+            pq.write_table(rows.take(timely), inbox / f"{number}.parquet")
             if number == 2:
                 forget_the_last_commit(out_dir)
             if number == 3:
@@ -81,7 +85,7 @@ def rows_after_trouble(request, spark, awkward_dir, tmp_path_factory):
 
 
 @pytest.mark.parametrize("job", INPUTS)
-def test_restarts_a_crash_and_redelivery_change_nothing(rows_after_trouble, job):
+def test_restarts_a_crash_stragglers_and_redelivery_change_nothing(rows_after_trouble, job):
     assert rows_after_trouble(job=job) > 0
 
 
@@ -113,13 +117,46 @@ def test_late_replies_join_and_cancel_alerts(deliver):
     assert_same_rows(deliver(job, granted), [alert(3, 7)])
 
 
-def test_alerts_outlast_the_retention_of_superseded_batches(spark, out_dir, deliver):
-    for hours in (0, 3, 6):
-        for superseded in finished_batches(spark, f"{out_dir}/pending")[:-1]:
-            shutil.rmtree(f"{out_dir}/pending/batch={superseded}")
-        failure = {"message_id": hours, "ts": at(hours=hours), "principal": "p", "error_code": "X"}
-        alerts = deliver(stream_alert_dedup, [failure] * 50)
-    assert_same_rows(alerts, [(hours, "p", "X", at(hours=hours), 0) for hours in (0, 3, 6)])
+def test_an_alert_is_in_the_table_after_its_own_batch_and_a_straggler_replaces_it(
+    spark, out_dir, deliver
+):
+    def alerts_after(minute: int) -> list:
+        failure = {"message_id": minute, "ts": at(minutes=minute), "error_code": " x"}
+        deliver(stream_alert_dedup, [{**failure, "principal": "p"}] * 50)
+        table = read_merged(spark, f"{out_dir}/alerts", BURST_ALERTS, ["message_id"])
+        return sorted((row.message_id, row.code, row.suppressed) for row in table.collect())
+
+    assert alerts_after(5) == [(5, "X", 0)]
+    assert alerts_after(10) == [(5, "X", 1)]
+    assert alerts_after(0) == [(0, "X", 1), (10, "X", 0)]
+
+
+def test_a_file_that_is_hours_behind_and_weeks_old_counts_once(spark, tmp_path, out_dir, deliver):
+    newer, older = {"message_id": 1, "ts": at(hours=9)}, {"message_id": 2, "ts": at()}
+    deliver(stream_failure_rates, [newer])
+    write_file(tmp_path / "inbox" / "old.parquet", "auth_messages", [older, older, newer])
+    os.utime(tmp_path / "inbox" / "old.parquet", (1e9, 1e9))
+    windows = stream_failure_rates(spark, str(tmp_path), out_dir, str(tmp_path / "inbox")).collect()
+    assert_same_rows(windows, [("kdc01", at(hours=hour), 1, 0, 0.0, 0) for hour in (0, 9)])
+
+
+@pytest.mark.parametrize(
+    ("job", "key", "history"),
+    [(kadmin_replay, "principal", "journal"), (case_library_publish, "case_path", "change_log")],
+)
+def test_a_batch_of_one_row_reads_only_its_bucket_of_the_history(
+    spark, out_dir, deliver, job, key, history
+):
+    extra = {"command": "addprinc"} if job is kadmin_replay else {}
+    deliver(job, [{key: str(number), **extra} for number in range(100)])
+    own = spark.read.parquet(f"{out_dir}/{history}").where(F.col(key) == "7").first().bucket
+    for file in Path(out_dir, history).rglob("*.parquet"):
+        if file.parent.name != f"bucket={own}":
+            file.write_text("deliberately corrupted for the test, so that reading it fails")
+    number = "change_id" if job is kadmin_replay else "revision_id"
+    rows = deliver(job, [{key: "7", number: 1_000, **extra}])
+    count = "changes" if job is kadmin_replay else "revisions"
+    assert {row[key]: row[count] for row in rows} == {str(n): 1 + (n == 7) for n in range(100)}
 
 
 def test_late_replies_are_set_aside(spark, out_dir, deliver):
@@ -168,6 +205,18 @@ def test_a_login_at_the_very_end_of_a_span_opens_a_new_one(deliver):
     )
 
 
+def test_open_spans_are_in_the_table_and_a_straggler_joins_them(spark, out_dir, deliver):
+    def spans_after(*days: int) -> list:
+        logins = [{"message_id": n, "principal": "p", "host_id": 1, "ts": at(days=n)} for n in days]
+        deliver(stream_ticket_spans, logins)
+        key = ["principal", "host_id", "span_start"]
+        table = read_merged(spark, f"{out_dir}/spans", SPANS, key)
+        return sorted(table.select("span_start", "span_end", "logins").collect())
+
+    assert spans_after(0, 12) == [(at(), at(days=7), 1), (at(days=12), at(days=19), 1)]
+    assert spans_after(6, 12) == [(at(), at(days=19), 3)]
+
+
 def test_a_late_revision_does_not_revive_a_deleted_case(spark, out_dir, deliver):
     job = case_library_publish
     # The token is made up for the test.
@@ -177,7 +226,7 @@ def test_a_late_revision_does_not_revive_a_deleted_case(spark, out_dir, deliver)
     assert not deliver(job, [deletion])
     assert not deliver(job, [first, {**first, "revision_id": 2, "changed_at": at(days=1)}])
 
-    change_log = read_merged(spark, f"{out_dir}/change_log", CHANGE_LOG, ["revision_id"])
+    change_log = spark.read.parquet(f"{out_dir}/change_log")
     log = change_log.select("changed_on", "case_path", "revision_id").collect()
     assert_same_rows(log, [(at(days=n).date(), "a.md", n + 1) for n in range(3)])
     published = [pq.read_table(file).to_pylist() for file in Path(out_dir).rglob("*.parquet")]
@@ -211,20 +260,17 @@ def test_a_running_job_picks_up_new_files(spark, tmp_path, out_dir):
 def test_a_backfill_goes_on_with_a_grown_archive_and_then_with_live_files(
     spark, tmp_path, out_dir, deliver
 ):
-    replies = [{"ts": at(seconds=second)} for second in (0, 10, 10, 20, 30)]
+    replies = [{"ts": at(seconds=second)} for second in (10, 20, 20, 0, 30)]
     for known in (2, 4):
         archive = write_tables(tmp_path / f"first-{known}", auth_messages=replies[:known])
         assert stream_failure_rates(spark, archive, out_dir).first().replies == known
     assert deliver(stream_failure_rates, replies)[0].replies == 5
 
 
-@pytest.mark.parametrize(("remembered_days", "closed"), [(30, 1), (1, 2)])
-def test_a_flow_id_that_returns_keeps_its_first_attempt(
-    spark, out_dir, deliver, remembered_days, closed
+def test_a_flow_id_that_returns_is_in_the_table_once_with_its_first_attempt(
+    spark, out_dir, deliver
 ):
-    for day in (0, 5):
-        request = {"flow_id": 1, "msg_type": "AS_REQ", "ts": at(days=day)}
-        rows = [request, {"flow_id": 2, "ts": at(days=day, hours=2)}]
-        result = deliver(stream_flow_progress, rows, remember=timedelta(days=remembered_days))
-    assert_same_rows(result, [(1, at(), 1, at(), "expired")])
-    assert spark.read.parquet(f"{out_dir}/flows").count() == closed
+    for day in (0, 5, 37):
+        deliver(stream_flow_progress, [{"flow_id": 1, "msg_type": "AS_REQ", "ts": at(days=day)}])
+        table = read_merged(spark, f"{out_dir}/flows", FLOWS, ["flow_id"])
+        assert_same_rows(table.collect(), [(1, at(), 1, at(), "expired")])

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from realmscope.constants import STEPS
+from realmscope.operators import timelines
 from realmscope.operators.quantiles import exact_quantiles
 from realmscope.operators.timelines import asof_join, with_running
 from realmscope.plans.failures import cause_pareto
@@ -22,6 +23,12 @@ from tests.comparing import assert_same_rows
 EVENTS = "key string, ts timestamp_ntz, id bigint, value bigint"
 
 
+@pytest.fixture(autouse=True)
+def small_slices(monkeypatch):
+    """Makes the few hundred rows of a test enough for hot keys to be sliced."""
+    monkeypatch.setattr(timelines, "MIN_SLICE_ROWS", 10)
+
+
 def random_events(seed: int, count: int = 300) -> list[tuple]:
     """Events with a hot key, null keys and values, equal times and empty slices."""
     draw = random.Random(seed)
@@ -66,6 +73,23 @@ def test_running_values_cross_slices(spark, descending, exclusive):
     assert_same_rows(result.collect(), expected)
 
 
+def test_a_burst_within_one_instant_is_spread_over_tasks_and_computed_once(spark):
+    session, calls = spark.newSession(), spark.sparkContext.accumulator(0)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+
+    @F.udf("bigint")
+    def key_of(number: int) -> int:
+        calls.add(1)
+        return number if number % 3 else -1
+
+    rows = session.range(3_000).select(key_of("id").alias("key"), F.lit(0).alias("ts"))
+    numbered = with_running(rows, ["key"], ["ts"], {"number": (F.sum, F.lit(1))})
+    found = numbered.withColumn("task", F.spark_partition_id()).collect()
+    hot = [row for row in found if row.key == -1]
+    assert sorted(row.number for row in hot) == list(range(1, 1_001))
+    assert len({row.task for row in hot}) >= 3 and calls.value == 3_000
+
+
 @pytest.mark.parametrize("descending", [False, True])
 def test_segments_are_stitched_across_slices(spark, descending):
     events, expected = random_events(2), []
