@@ -1,8 +1,8 @@
 """Shortest paths in directed graphs of ``src``, ``dst`` and ``cost``.
 
-Every search runs until nothing improves, so no length limit cuts an answer short. Each pass is
-written to the shared checkpoint directory, and a lost executor costs one pass at most. Tables are
-used rather than ``checkpoint()``, whose size estimates would multiply with every join.
+Every search runs until nothing improves, so no length limit cuts an answer short. What a pass finds
+is written to the shared checkpoint directory, and a lost executor costs one pass at most. Tables
+are used rather than ``checkpoint()``, whose size estimates would multiply with every join.
 """
 
 import itertools
@@ -17,6 +17,9 @@ STEPS_PER_PASS = 2
 # Most graphs are shallow, so shortcuts are built only when a search outlasts this many passes.
 PASSES_WITHOUT_SHORTCUTS = 6
 
+# Trimming ends with a pass that leaves more than this share of the edges.
+SLOW_TRIMMING = 0.95
+
 RANDOM_RANK_BITS = 40
 
 
@@ -28,8 +31,9 @@ def shortest_paths(starts: DataFrame, edges: DataFrame, max_cost: int | None = N
     among the cheapest paths is kept; ``ceiling`` bars the edges with a greater ``toll``.
     ``edges`` is read in every pass, so it should be checkpointed.
 
-    Each step moves on from the nodes that the last one improved. In a deep graph every pass also
-    doubles the shortcuts over nodes with one way out, so a chain of n takes about log n passes.
+    Each pass moves on from the nodes that the last one improved, and stores only what it improves.
+    In a deep graph every pass also doubles the shortcuts over nodes with one way out, so a chain
+    of n takes about log n passes.
     """
     spark = starts.sparkSession
     work_dir = job_folder(spark, "shortest_paths")
@@ -52,28 +56,36 @@ def shortest_paths(starts: DataFrame, edges: DataFrame, max_cost: int | None = N
     if "ceiling" in identity:
         allowed &= F.col("toll") <= F.col("ceiling")
 
-    known = starts.withColumns({"cost": F.col("cost").cast("long"), "improved": F.lit(True)})
+    def cheapest(paths: DataFrame) -> DataFrame:
+        best = F.min(F.struct(*carried, "open")).alias("best")
+        return paths.groupBy(*identity).agg(best).select(*identity, "best.*")
+
+    # A path is open until a step has been taken from its end.
+    frontier = starts.withColumns({"cost": F.col("cost").cast("long"), "open": F.lit(True)})
+    schema, passes = frontier.schema, []
+    same_end = [F.col(f"new.{name}") == F.col(f"old.{name}") for name in identity]
+    old, new = (F.struct(*(f"{side}.{name}" for name in carried)) for side in ("old", "new"))
     for number in itertools.count(1):
+        found = frontier.limit(0) if passes else frontier
         for _ in range(STEPS_PER_PASS):
-            moved = (
-                known.where(F.col("improved"))
-                .join(steps, "node")
+            frontier = cheapest(
+                frontier.join(steps, "node")
                 .withColumns({"node": F.col("next"), "cost": F.col("cost") + F.col("step")})
                 .where(allowed)
             )
-            known = (
-                known.withColumn("improved", F.lit(False))
-                .unionByName(moved.select(*known.columns))
-                .groupBy(*identity)
-                .agg(F.min(F.struct(*carried, "improved")).alias("best"))
-                .select(*identity, "best.*")
-            )
-        progress = Observation()
-        known = known.observe(progress, F.count_if("improved").alias("improved"))
-        known.write.parquet(f"{work_dir}/known-{number}")
-        known = spark.read.schema(known.schema).parquet(f"{work_dir}/known-{number}")
-        if not progress.get["improved"]:
-            return known.drop("improved")
+            found = found.withColumn("open", F.lit(False)).unionByName(frontier)
+        known, progress = spark.read.schema(schema).parquet(*passes), Observation()
+        passes.append(f"{work_dir}/found-{number}")
+        (
+            cheapest(found)
+            .alias("new")
+            .join(known.alias("old"), [*same_end, old <= new], "left_anti")
+            .observe(progress, F.count_if("open").alias("open"))
+            .write.parquet(passes[-1])
+        )
+        if not progress.get["open"]:
+            return cheapest(spark.read.schema(schema).parquet(*passes)).drop("open")
+        frontier = spark.read.schema(schema).parquet(passes[-1]).where(F.col("open"))
 
         if number >= PASSES_WITHOUT_SHORTCUTS and worth_doubling:
             first, second, found = shortcuts.alias("a"), shortcuts.alias("b"), Observation()
@@ -94,6 +106,30 @@ def shortest_paths(starts: DataFrame, edges: DataFrame, max_cost: int | None = N
             worth_doubling = found.get["shortcuts"] > shortcut_length
 
 
+def trim_to_cycles(edges: DataFrame) -> DataFrame:
+    """Peel off nodes without a way in or without a way out, which cannot lie on a cycle.
+
+    Of a shallow acyclic graph nothing is left. A long chain loses only its ends in each pass, so
+    trimming ends when it gets slow and leaves the rest to the searches, which take shortcuts.
+    """
+    spark = edges.sparkSession
+    work_dir, remaining = job_folder(spark, "trim_to_cycles"), edges.count()
+    for number in itertools.count(1):
+        entered = edges.select(F.col("dst").alias("src")).distinct().hint("rebalance")
+        exited = edges.select(F.col("src").alias("dst")).distinct().hint("rebalance")
+        progress = Observation()
+        (
+            edges.join(entered, "src", "left_semi")
+            .join(exited, "dst", "left_semi")
+            .observe(progress, F.count("*").alias("edges"))
+            .write.parquet(f"{work_dir}/edges-{number}")
+        )
+        edges = spark.read.schema(edges.schema).parquet(f"{work_dir}/edges-{number}")
+        before, remaining = remaining, progress.get["edges"]
+        if not 0 < remaining <= SLOW_TRIMMING * before:
+            return edges
+
+
 def pivot_distances(edges: DataFrame) -> DataFrame:
     """An index of all distances: the ``cost`` between a ``pivot`` and each ``node`` below it.
 

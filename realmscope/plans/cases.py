@@ -10,7 +10,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,10 +30,10 @@ LINK = r"\[[^\]]*+\]\(([^)\s]*+)\)"
 # Keeps rounding errors from ruling out a pair that lies exactly on the threshold.
 EPSILON = 1e-9
 
-# Bounds the class model, which every executor holds, whatever the size of the library.
-VOCABULARY_SIZE = 1 << 16
-# Words in fewer cases than this are mostly names of hosts and tables, and only add noise.
-MIN_WORD_SHARE = 0.01
+# All words are hashed into so many features, which bounds the model that every executor holds.
+WORD_FEATURES = 1 << 16
+# Most features are never seen, so the usual smoothing of 1 would drown the others.
+SMOOTHING = 0.1
 
 
 def _current_cases(revisions: DataFrame, *columns: Column | str) -> DataFrame:
@@ -94,7 +94,9 @@ def capability_matrix(spark: SparkSession, data_dir: str, target: float = 3) ->
 def case_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each problem class's share of the failures against its share of the written cases.
 
-    The classes with the greatest ``shortfall`` are those to write up next.
+    The classes with the greatest ``shortfall`` are those to write up next. A class that only the
+    cases or only the dictionary name is listed too, and failures whose code the dictionary lacks
+    are in the class ``unknown``. Cases without a class are left out.
     """
     revisions = spark.read.parquet(f"{data_dir}/case_revisions.parquet")
     messages = spark.read.parquet(f"{data_dir}/auth_messages.parquet")
@@ -107,19 +109,20 @@ def case_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     written = (
         _current_cases(revisions, "problem_class", "doc_kind")
+        .where(F.col("problem_class").isNotNull())
         .groupBy("problem_class")
         .agg(
             F.count("*").alias("cases"),
             F.count_if(F.col("doc_kind") == "runbook").alias("runbooks"),
         )
     )
-    # The classes are the dictionary's few subtrees, so one task can total them.
+    # Classes are few and named by hand, so one task can total them.
     all_classes = Window.partitionBy()
     return (
-        dictionary.join(per_code, "code", "left")
-        .groupBy(F.col("subtree").alias("problem_class"))
+        dictionary.join(per_code, "code", "full")
+        .groupBy(F.coalesce("subtree", F.lit("unknown")).alias("problem_class"))
         .agg(F.sum("failures").alias("failures"))
-        .join(written, "problem_class", "left")
+        .join(written, "problem_class", "full")
         .fillna(0, ["failures", "cases", "runbooks"])
         .withColumn("failure_share", F.try_divide("failures", F.sum("failures").over(all_classes)))
         .withColumn("case_share", F.try_divide("cases", F.sum("cases").over(all_classes)))
@@ -382,18 +385,17 @@ def case_class_model(
 ) -> DataFrame:
     """Learn the problem classes from labelled cases, and suggest one for new and unlabelled ones.
 
-    Naive Bayes learns from the text of the cases labelled before ``cutoff``. It trains in a single
-    aggregation and is little disturbed by a share of wrong labels. Writes ``model``, the
-    ``suggestions`` of the saved model, and their ``accuracy`` on the later cases that do have a
-    label. With nothing to learn from, suggestions are null.
+    Complement naive Bayes learns from every word of the cases labelled before ``cutoff``. It trains
+    in a single aggregation, is little disturbed by a share of wrong labels, and does not favour
+    large classes. Writes ``model``, the ``suggestions`` of the saved model, and their ``accuracy``
+    on the later cases that do have a label. With nothing to learn from, suggestions are null.
     """
     ensure_checkpoint_dir(spark)
     out_dir = job_folder(spark, "case_class_model", out_dir)
     revisions = spark.read.parquet(f"{data_dir}/case_revisions.parquet")
 
     lower_case = F.translate(F.coalesce("body", F.lit("")), ascii_uppercase, ascii_lowercase)
-    # Every case gets the empty word, so that even blank cases leave a vocabulary.
-    words = F.array_append(F.regexp_extract_all(lower_case, F.lit(TOKEN), 0), "")
+    words = F.regexp_extract_all(lower_case, F.lit(TOKEN), 0)
     is_example = F.col("problem_class").isNotNull() & (F.col("changed_at") < cutoff.isoformat())
     cases = (
         _current_cases(revisions, "problem_class", "changed_at", "body")
@@ -411,13 +413,8 @@ def case_class_model(
     if not examples.isEmpty():
         stages = [
             StringIndexer(inputCol="given_class", outputCol="label", stringOrderType="alphabetAsc"),
-            CountVectorizer(
-                inputCol="words",
-                outputCol="features",
-                vocabSize=VOCABULARY_SIZE,
-                minDF=MIN_WORD_SHARE,
-            ),
-            NaiveBayes(),
+            HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES),
+            NaiveBayes(modelType="complement", smoothing=SMOOTHING),
         ]
         Pipeline(stages=stages).fit(examples).write().overwrite().save(f"{out_dir}/model")
         indexer, vectorizer, classifier = PipelineModel.load(f"{out_dir}/model").stages

@@ -1,7 +1,7 @@
 """Sorting warning and error lines into problem classes, and looking after the rules that do it.
 
-Rules are written by hand and number in the hundreds at most. They are read once and written into
-the query, so Spark compiles every pattern a single time and needs no join to apply them.
+Rules are written by hand and do not grow with the logs. They are read once and written into the
+query, so Spark compiles every pattern a single time and needs no join to apply them.
 """
 
 from pyspark.errors import PySparkException
@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from realmscope.functions.text import ERROR_CODE, PROBLEM_LEVELS, SERVICE_LINE, mask_secrets
 from realmscope.sources.storage import ensure_checkpoint_dir, job_folder
 
-MAX_RULES = 1_000
-
 WILDCARD = "<*>"
 # In ``name=value`` the name is wording and the value is not, whatever it looks like. A word with
 # a digit, a slash or an at sign is a number, id, host, path or principal.
 ASSIGNED_VALUE = r"(?<!\S)([A-Za-z_][A-Za-z_.-]*+=)\S++"
 VALUE_WORD = r"(?<!\S)[^\s0-9/@]*+[0-9/@]\S*+"
+# What a wildcard stands for. A masked secret may have had spaces around its colon or equals sign.
+ANY_WORD = r"\S+"
+ANY_WORD_OR_SECRET = r"\S+(?: *[=:] *\S+)?"
 
 
 def matching_rules(rules: DataFrame, message: Column) -> Column:
@@ -30,10 +31,8 @@ def matching_rules(rules: DataFrame, message: Column) -> Column:
         rules.where((F.col("rule_kind") == "pattern") & F.col("regex").isNotNull())
         .orderBy("priority", "rule_id")
         .select("rule_id", "regex")
-        .take(MAX_RULES + 1)
+        .collect()
     )
-    if len(patterns) > MAX_RULES:
-        raise ValueError(f"a rule table may hold at most {MAX_RULES} patterns")
 
     def all_compile(regexes: list[str]) -> bool:
         try:
@@ -252,8 +251,9 @@ def log_template_mining(
     )
 
     regex = F.regexp_replace("template", r"[\\.^$|?*+()\[\]{}]", r"\\$0")
-    regex = F.replace(regex, F.lit(r"<\*>"), F.lit(r"\S+"))
     regex = F.replace(regex, F.lit(" "), F.lit(r"\s+"))
+    value = F.when(F.col("has_secret"), ANY_WORD_OR_SECRET).otherwise(ANY_WORD)
+    regex = F.replace(regex, F.lit(r"<\*>"), value)
     return (
         lines.withColumn("shape_id", F.md5("shape"))
         .join(templates, "shape_id")
@@ -266,6 +266,8 @@ def log_template_mining(
             F.max("received_at").alias("last_received_at"),
             F.min("line_id").alias("example_line_id"),
             F.min_by("message", "line_id").alias("example"),
+            F.bool_or(message.contains("[SECRET]")).alias("has_secret"),
         )
         .withColumn("suggested_regex", regex)
+        .drop("has_secret")
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from realmscope.constants import KDC_REQUESTS, PRIMARY_KDC, SERVICE_NAME
 from realmscope.operators.graphs import pivot_distances, shortest_paths
+from realmscope.plans.keytabs import latest_scans
 from realmscope.sources.storage import ensure_checkpoint_dir, job_folder
 
 # The usual ways to get a service name wrong, in the order they are tried.
@@ -80,11 +81,8 @@ def dormant_principals(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(F.explode(F.array("principal", "service")).alias("principal"))
         .distinct()
     )
-    last_seen = F.max("scanned_at").alias("scanned_at")
     holders = (
-        scans.groupBy("host_id", "principal")
-        .agg(last_seen)
-        .join(scans.groupBy("host_id").agg(last_seen), ["host_id", "scanned_at"], "left_semi")
+        latest_scans(scans, "principal")
         .groupBy("principal")
         .agg(F.count("*").alias("keytab_hosts"))
     )
@@ -272,7 +270,8 @@ def cross_realm_diagnosis(
 ) -> DataFrame:
     """Explain cross-realm failures by the trust routes that exist or are missing.
 
-    Routes are worked out only for the pairs of realms that have traffic, in both directions.
+    Routes are worked out only for the pairs of realms that have traffic, in both directions, and
+    only the trusts that those realms can reach are indexed.
     Writes ``missing_routes``: the pairs that have traffic and no route.
     """
     ensure_checkpoint_dir(spark)
@@ -308,14 +307,16 @@ def cross_realm_diagnosis(
         .checkpoint()
     )
 
+    realms = traffic.select(F.explode(F.array(*pair)).alias("node"), F.lit(0).alias("cost"))
+    realms = realms.distinct()
+    reachable = shortest_paths(realms, trusts).select(F.col("node").alias("src")).hint("rebalance")
+    in_reach = trusts.join(reachable, "src", "left_semi").checkpoint()
+
     # A route is a leg into some pivot and a leg out of it; either realm may itself be the pivot.
-    at_home = (
-        traffic.select(F.explode(F.array(*pair)).alias("node"))
-        .distinct()
-        .withColumns({"pivot": F.col("node"), "cost": F.lit(0)})
-        .withColumn("outward", F.explode(F.lit([True, False])))
+    at_home = realms.select(
+        "*", F.col("node").alias("pivot"), F.explode(F.lit([True, False])).alias("outward")
     )
-    legs = pivot_distances(trusts).drop("rank").unionByName(at_home)
+    legs = pivot_distances(in_reach).drop("rank").unionByName(at_home)
     client_legs = legs.select(
         F.col("node").alias("client_realm"), "pivot", F.col("outward").alias("back"), "cost"
     )

@@ -2,7 +2,9 @@
 
 Every platform fails a little all the time. An incident is a stretch in which a service does much
 worse than it usually does, and a cause ranks by how far it exceeds its own usual rate, so the
-everyday background never comes first just for being common.
+everyday background never comes first just for being common. Usual rates come from quiet hours
+only, so an incident cannot hide by lasting long, and an hour in which most probes fail is never
+usual.
 
 All evidence is first reduced to one shape, a signal: per ``component``, ``hour`` and ``source``,
 the bad ``events`` with their ``symptom`` or error ``code``. The ``exposure`` is all that the
@@ -11,7 +13,7 @@ source observed, good or bad, so that every source yields a rate.
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from realmscope.constants import PRIMARY_KDC, REPLIES, REQUESTS, STANDBY_KDC
@@ -27,10 +29,19 @@ MAX_QUIET_TIME = HOUR
 # Log-likelihood ratios from which an incident, and a cause after its first, are reported.
 MIN_SEVERITY = 8
 MIN_CAUSE_SCORE = 5
+# Usual rates start from this much evidence, which is all there is if no hour was quiet.
+PRIOR_EVENTS = 0.5
+PRIOR_EXPOSURE = 50
 # A refusal is put down to a change of its client's or service's key for this long.
 KEY_CHANGE_REACH = timedelta(days=1)
 
 
+def _surprise(observed: Column, expected: Column) -> Column:
+    """The Poisson log-likelihood ratio of an excess; zero when there is none."""
+    ratio = observed * F.log(F.try_divide(observed, expected)) - (observed - expected)
+    return F.when(observed > expected, ratio).otherwise(0.0)
+
+
 def incident_cause_ranking(
     spark: SparkSession, data_dir: str, min_severity: float = MIN_SEVERITY, top: int = 5
 ) -> DataFrame:
@@ -53,6 +64,15 @@ def incident_cause_ranking(
     # The calendar and the dictionary bound a service's signals, so plain windows are safe.
     series = ["service", "component", "source"]
     of_series, of_cause = Window.partitionBy(*series), Window.partitionBy(*series, "cause")
+    of_hour, exposure = Window.partitionBy(*series, hour), F.col("exposure")
+    hour_events, hour_exposure = F.sum(events).over(of_hour), F.sum(exposure).over(of_hour)
+    dead, quiet = F.col("dead"), F.col("quiet")
+
+    def total(amount: Column, counts: Column, window: WindowSpec = of_series) -> Column:
+        return F.sum(F.when(counts, amount).otherwise(0)).over(window)
+
+    mean_rate = F.try_divide(total(events, ~dead), total(exposure, ~dead))
+    stands_out = _surprise(hour_events, mean_rate * hour_exposure) >= MIN_CAUSE_SCORE
     signals = (
         _trail_signals(messages)
         .unionByName(_key_signals(messages, admin_log), allowMissingColumns=True)
@@ -66,9 +86,12 @@ def incident_cause_ranking(
             F.greatest(F.sum(events), F.lit(0)).alias("events"),
             F.min("fix").alias("fix"),
         )
-        .withColumn("weight", F.try_divide("exposure", F.sum("exposure").over(of_series)))
-        .withColumn("series_events", F.sum(events).over(of_series))
-        .withColumn("cause_events", F.sum(events).over(of_cause))
+        .repartition(*series)
+        .withColumn("dead", (F.col("source") == "probes") & (2 * hour_events > hour_exposure))
+        .withColumn("quiet", ~dead & ~stands_out)
+        .withColumn("weight", exposure / (total(exposure, quiet) + PRIOR_EXPOSURE))
+        .withColumn("series_events", total(events, quiet) + PRIOR_EVENTS)
+        .withColumn("cause_events", total(events, quiet, of_cause) + PRIOR_EVENTS)
         .checkpoint()
     )
 
@@ -77,8 +100,8 @@ def incident_cause_ranking(
     usual = F.sum("weight") * F.first("series_events")
     bad_stretches = (
         signals.groupBy(*series, hour)
-        .agg(F.sum(events).alias("events"), usual.alias("usual"))
-        .where((events > 0) & (events >= MIN_RATE_RATIO * F.col("usual")))
+        .agg(F.sum(events).alias("events"), usual.alias("usual"), F.bool_or(dead).alias("dead"))
+        .where(dead | (events > 0) & (events >= MIN_RATE_RATIO * F.col("usual")))
         .withColumn("opens", F.when(continues, 0).otherwise(1))
         .withColumn("stretch", F.sum("opens").over(in_order))
         .groupBy("service", "stretch")
@@ -86,16 +109,11 @@ def incident_cause_ranking(
         .withColumn("hour", F.explode(F.sequence("started_at", "last_hour", F.lit(HOUR))))
     )
 
-    def surprise(observed: Column, expected: Column) -> Column:
-        """The Poisson log-likelihood ratio of an excess; zero when there is none."""
-        ratio = observed * F.log(F.try_divide(observed, expected)) - (observed - expected)
-        return F.when(observed > expected, ratio).otherwise(0.0)
-
     incident = ["service", "started_at", "last_hour"]
     of_incident = Window.partitionBy(*incident)
     of_source = Window.partitionBy(*incident, "component", "source")
     weight, expected = F.sum("weight").over(of_source), F.col("expected")
-    source_surprise = surprise(F.sum(events).over(of_source), weight * F.col("series_events"))
+    source_surprise = _surprise(F.sum(events).over(of_source), weight * F.col("series_events"))
     causes = (
         signals.join(bad_stretches, ["service", "hour"])
         .repartition(*incident)
@@ -110,7 +128,7 @@ def incident_cause_ranking(
             F.concat_ws(",", F.sort_array(F.collect_set("source"))).alias("sources"),
             F.sum(events).alias("events"),
             F.sum(expected).alias("expected_events"),
-            F.sum(surprise(events, expected)).alias("score"),
+            F.sum(_surprise(events, expected)).alias("score"),
             F.min("onset").alias("onset"),
             F.min("fix").alias("fix"),
         )

@@ -17,7 +17,7 @@ from realmscope.constants import (
     REPORT_TIME,
     TICK,
 )
-from realmscope.operators.graphs import pivot_distances, shortest_paths
+from realmscope.operators.graphs import pivot_distances, shortest_paths, trim_to_cycles
 from realmscope.operators.timelines import merge_spans, points_within, with_running
 from realmscope.sources.storage import ensure_checkpoint_dir, job_folder
 
@@ -26,6 +26,7 @@ from realmscope.sources.storage import ensure_checkpoint_dir, job_folder
 QUEUE = ["resource", "held_exclusively"]
 
 FEW_WAITS = 512
+HOLDS_PER_SALT = 2_000
 NARROW_QUEUE = 4
 HUB_DEGREE = 64
 
@@ -102,20 +103,22 @@ def lock_wait_blame(
         .where(start < end)
     )
     spans = _in_queues(phases)
+    extent = F.count("*").alias("spans"), F.min(start).alias("start"), F.max(end).alias("end")
     # A rebalanced aggregate is shuffled anew, which lets Spark split the join on a hot resource.
-    other_sides = (
-        spans.groupBy(*QUEUE, (~holding).alias("holding"))
-        .agg(
-            F.count("*").alias("opponents"),
-            F.min(start).alias("opposed_from"),
-            F.max(end).alias("opposed_until"),
-        )
+    queues = (
+        spans.groupBy(*QUEUE, holding)
+        .agg(F.struct(*extent).alias("side"))
+        .groupBy(*QUEUE)
+        .agg(F.map_from_entries(F.collect_list(F.struct(holding, "side"))).alias("sides"))
         .hint("rebalance")
     )
+    other_side = F.col("sides")[~holding]
     contended = (
-        spans.join(other_sides, [*QUEUE, "holding"])
-        .where((start < F.col("opposed_until")) & (end > F.col("opposed_from")))
-        .select("lock_id", "run_id", *QUEUE, holding, start, end, "opponents")
+        spans.join(queues, QUEUE)
+        .where((start < other_side.end) & (end > other_side.start))
+        .withColumn("opponents", other_side.spans)
+        .withColumn("salts", F.ceil(F.col("sides")[True].spans / HOLDS_PER_SALT))
+        .select("lock_id", "run_id", *QUEUE, holding, start, end, "opponents", "salts")
         .checkpoint()
     )
     holds, waits = contended.where(holding), contended.where(~holding)
@@ -123,9 +126,16 @@ def lock_wait_blame(
 
     shared_from, shared_until = F.greatest(start, "wait.start"), F.least(end, "wait.end")
     shared_seconds = (shared_until - shared_from).cast(EXACT_SECONDS)
+    # A queue with few waits may still have many holds, so these are dealt over copies of the waits.
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")
+    short_queues = holds.where(F.col("opponents") <= few_waits).select(*QUEUE).distinct()
+    copied_waits = waits.join(short_queues.hint("rebalance"), QUEUE, "left_semi").select(
+        *QUEUE, F.struct("run_id", start, end).alias("wait"), every_salt
+    )
     blamed = (
         holds.join(busy_runs, "run_id", "left_anti")
-        .join(waits.select(*QUEUE, F.struct("run_id", "start", "end").alias("wait")), QUEUE)
+        .withColumn("salt", F.pmod(F.xxhash64("lock_id"), "salts"))
+        .join(copied_waits, [*QUEUE, "salt"])
         .where((shared_from < shared_until) & (F.col("run_id") != F.col("wait.run_id")))
         .groupBy("run_id")
         .agg(
@@ -146,7 +156,7 @@ def _waits_during(holds: DataFrame, waits: DataFrame, on: list[str]) -> DataFram
     """Add to each distinct hold the number of ``overlaps`` with waits, and their ``seconds``.
 
     Up to an instant t the waits have lasted t * (started - ended) - sum(starts) + sum(ends),
-    which takes nothing but running totals.
+    which takes nothing but running totals. ``bygone`` counts the waits that ended before the hold.
     """
     sign, seconds = F.col("sign"), (F.col("at") - EPOCH).cast(EXACT_SECONDS)
     edges = F.explode(F.create_map(F.lit(-1), "start", F.lit(1), "end")).alias("sign", "at")
@@ -172,6 +182,7 @@ def _waits_during(holds: DataFrame, waits: DataFrame, on: list[str]) -> DataFram
         .agg(
             F.sum(F.when(sign > 0, started).otherwise(-ended)).alias("overlaps"),
             F.sum(sign * waited_so_far).alias("seconds"),
+            F.min(ended).alias("bygone"),
         )
     )
 
@@ -198,51 +209,97 @@ def _time_blocked(spans: DataFrame) -> DataFrame:
 def _runs_blocked(spans: DataFrame) -> DataFrame:
     """Per holder, the number of distinct other runs that waited during its holds.
 
-    A run's busiest hold only counts the runs that wait once in its queue, without listing them.
-    Its other waiters are listed, and count if the busiest hold did not count them already.
+    Waiters fall into disjoint circles that are counted apart: one per queue for the runs that wait
+    just once, and one for all others. Holders whose holds overlap the same waits of a circle form
+    a party, for which one of them is counted.
     """
-    start, end, holding, once = F.col("start"), F.col("end"), F.col("holding"), F.col("once")
+    holding, queue = F.col("holding"), F.concat_ws(":", *QUEUE)
     side = [*QUEUE, "run_id", "holding"]
     merged = merge_spans(spans, side, touching=True).drop("merged").checkpoint()
     holds, waits = merged.where(holding), merged.where(~holding)
-    repeats = waits.groupBy(*side).agg((F.count("*") == 1).alias("once")).hint("rebalance")
-    waits = waits.join(repeats, side).checkpoint()
-    busiest = (
-        _waits_during(holds, waits.where(once), QUEUE)
+    in_queue = waits.groupBy(*side).agg((F.count("*") == 1).alias("once")).hint("rebalance")
+    in_all = waits.groupBy("run_id").agg((F.count("*") == 1).alias("sole")).hint("rebalance")
+    circled_waits = (
+        waits.join(in_queue, side)
+        .join(in_all, "run_id")
+        .select(*waits.columns, "once", F.when(F.col("sole"), queue).otherwise("").alias("circle"))
+        .checkpoint()
+    )
+    circled_holds = holds.withColumn("circle", F.explode(F.array(queue, F.lit(""))))
+    reaches = _waits_during(circled_holds, circled_waits, [*QUEUE, "circle"])
+    reaches = reaches.where(F.col("overlaps") > 0).checkpoint()
+
+    # Two counts tell which waits a hold overlaps. One hash would collide among billions of parties.
+    hashes = (F.xxhash64(F.lit(seed), *QUEUE, "bygone", "overlaps") for seed in (1, 2))
+    digest = F.array(*(F.sum(hashed.cast("decimal(38, 0)")) for hashed in hashes))
+    parties = reaches.groupBy("run_id", "circle").agg(digest.alias("party")).checkpoint()
+    delegates = parties.groupBy("party", "circle").agg(F.min("run_id").alias("run_id"))
+    delegated = reaches.join(delegates, ["run_id", "circle"], "left_semi")
+    per_party = _waiters_met(delegated.select(*circled_holds.columns), circled_waits)
+    per_party = per_party.join(delegates, ["run_id", "circle"]).drop("run_id")
+
+    waiting_for_themselves = (
+        _waits_during(holds, waits, [*QUEUE, "run_id"])
+        .where(F.col("overlaps") > 0)
+        .select("run_id", F.lit(-1))
+        .distinct()
+    )
+    return (
+        parties.join(per_party, ["party", "circle"])
+        .select("run_id", "waiters")
+        .union(waiting_for_themselves)
         .groupBy("run_id")
+        .agg(F.sum("waiters").alias("blocked_runs"))
+    )
+
+
+def _waiters_met(holds: DataFrame, waits: DataFrame) -> DataFrame:
+    """Per holder and ``circle``, the number of distinct ``waiters`` during its holds.
+
+    A run's busiest hold only counts the runs that wait once in its queue, without listing them.
+    Its other waiters are listed, and count if the busiest hold did not count them already.
+    """
+    start, end, holding, once = F.col("start"), F.col("end"), F.col("holding"), F.col("once")
+    place, holder = [*QUEUE, "circle"], ["run_id", "circle"]
+    busiest = (
+        _waits_during(holds, waits.where(once), place)
+        .groupBy(*holder)
         .agg(F.max(F.struct("overlaps", *QUEUE, "start", "end")).alias("hold"))
-        .select("run_id", "hold.*")
+        .select(*holder, "hold.*")
         .checkpoint()
     )
 
     # A hold and a wait overlap exactly when one of them starts inside the other.
-    other_holds = holds.join(busiest, ["run_id", *QUEUE, "start"], "left_anti")
+    other_holds = holds.join(busiest, ["run_id", *place, "start"], "left_anti")
     to_list = (
         holds.withColumn("once", F.lit(False))
         .unionByName(other_holds.withColumn("once", F.lit(True)))
         .unionByName(waits)
     )
     opposite_starts = to_list.select(
-        *QUEUE, once, (~holding).alias("holding"), F.col("run_id").alias("other"), start.alias("at")
+        *place, once, (~holding).alias("holding"), F.col("run_id").alias("other"), start.alias("at")
     )
-    overlapping = points_within(
-        to_list.withColumn("end", end - TICK), opposite_starts, [*QUEUE, "once", "holding"], "at"
+    listed = points_within(
+        to_list.withColumn("end", end - TICK), opposite_starts, [*place, "once", "holding"], "at"
     ).select(
         F.when(holding, F.col("run_id")).otherwise(F.col("other")).alias("run_id"),
+        "circle",
         F.when(holding, F.col("other")).otherwise(F.col("run_id")).alias("waiter"),
     )
-    # Each holder is listed with itself, so that it is counted exactly once and can be taken off.
-    listed = overlapping.union(busiest.select("run_id", F.col("run_id").alias("waiter"))).distinct()
 
     only_waits = waits.where(once).select(
-        *QUEUE, F.col("run_id").alias("waiter"), F.struct("start", "end").alias("wait")
+        *place, F.col("run_id").alias("waiter"), F.struct("start", "end").alias("wait")
     )
     counted = F.col("wait").isNotNull() & (F.col("wait.start") < end) & (start < F.col("wait.end"))
     return (
-        listed.join(busiest, "run_id")
-        .join(only_waits, [*QUEUE, "waiter"], "left")
-        .groupBy("run_id")
-        .agg((F.max("overlaps") + F.count_if(~counted) - 1).alias("blocked_runs"))
+        listed.distinct()
+        .join(busiest, holder)
+        .join(only_waits, [*place, "waiter"], "left")
+        .where(~counted)
+        .select(*holder, F.lit(1).alias("overlaps"))
+        .union(busiest.select(*holder, "overlaps"))
+        .groupBy(*holder)
+        .agg(F.sum("overlaps").alias("waiters"))
     )
 
 
@@ -304,7 +361,7 @@ def deadlock_cycles(spark: SparkSession, data_dir: str, narrow: int = NARROW_QUE
     back = F.min(F.when(~F.col("outward"), F.col("cost")))
     round_trip = F.when(F.col("node") == F.col("pivot"), there).otherwise(there + back)
     caught = (
-        pivot_distances(wait_graph(locks, narrow))
+        pivot_distances(trim_to_cycles(wait_graph(locks, narrow)))
         .groupBy("node", "pivot", "rank")
         .agg(round_trip.alias("cost"))
         .withColumn("run_id", F.col("node").try_cast("long"))

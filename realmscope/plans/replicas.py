@@ -148,9 +148,12 @@ def standby_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     changes = spark.read.parquet(f"{out_dir}/applied_changes/batch={run}")
     upserts = changes.where(F.col("action") != "delete").select("principal", *ENTRY)
     merged = standby.join(changes, "principal", "left_anti").unionByName(upserts)
-    merged.write.mode("overwrite").parquet(f"{out_dir}/standby/batch={run}")
+    # Without its marker a version is invisible, so a copy that fails the check is never current.
+    version = f"{out_dir}/standby/batch={run}"
+    unmarked = merged.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unmarked.mode("overwrite").parquet(version)
 
-    merged = spark.read.parquet(f"{out_dir}/standby/batch={run}")
+    merged = spark.read.parquet(version)
     mismatch = (
         primary.withColumn("sign", F.lit(1))
         .unionByName(merged.withColumn("sign", F.lit(-1)))
@@ -161,6 +164,8 @@ def standby_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     )
     if mismatch:
         raise RuntimeError(f"the stored standby differs from the primary in {mismatch.principal}")
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{version}/_SUCCESS")
+    marker.getFileSystem(spark._jsc.hadoopConfiguration()).createNewFile(marker)
 
     return outcome.select(
         "principal",

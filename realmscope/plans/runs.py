@@ -163,6 +163,7 @@ def failed_run_postmortem(
 
     Evidence counts from ``lead_time`` before the run's submission to its end, both included.
     """
+    ensure_checkpoint_dir(spark)
     runs = spark.read.parquet(f"{data_dir}/job_runs.parquet")
     logs = spark.read.parquet(f"{data_dir}/raw_logs.parquet")
     messages = spark.read.parquet(f"{data_dir}/auth_messages.parquet")
@@ -177,10 +178,16 @@ def failed_run_postmortem(
     by_host = failed.select("run_id", "host_id", "start", "end")
     by_principal = failed.select("run_id", "principal", "start", "end")
 
+    # Only the evidence of their hosts and principals needs sorting. Rebalanced aggregates are
+    # shuffled anew, which lets Spark split a join on a hot key.
+    hosts = failed.select("host_id").distinct().hint("rebalance")
+    principals = failed.select("principal").distinct().hint("rebalance")
+
     errors = (
         logs.where(F.regexp_extract("line_text", SERVICE_LINE, 2).isin(ERROR_LEVELS))
         .select("line_id", "host_id", iso_time(F.col("line_text").substr(1, 23)).alias("ts"))
         .distinct()
+        .join(hosts, "host_id", "left_semi")
     )
     on_host = totals_within(by_host, errors, ["host_id"], "ts", {"error_lines": F.lit(1)})
 
@@ -188,11 +195,14 @@ def failed_run_postmortem(
         messages.where(F.col("error_code").isNotNull())
         .select("principal", "ts", "message_id", "error_code")
         .distinct()
+        .join(principals, "principal", "left_semi")
+        .checkpoint()
     )
     key_changes = (
         admin_log.where(F.col("succeeded") & F.col("command").isin("ktadd", "cpw", "delprinc"))
         .select("principal", "ts", "change_id")
         .distinct()
+        .join(principals, "principal", "left_semi")
     )
     events = refusals.unionByName(key_changes, allowMissingColumns=True)
     kinds = {
@@ -287,12 +297,14 @@ def job_failure_model(
 
     risks = spark.read.parquet(f"{out_dir}/failure_risks")
     finished = risks.where(failed.isNotNull()).withColumn("label", failed.cast("double"))
-    counts = finished.agg(
-        F.count_if(failed).alias("positives"), F.count_if(~failed).alias("negatives")
-    )
+    positives, negatives = finished.agg(F.count_if(failed), F.count_if(~failed)).first()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="failure_risk", numBins=0)
-    auc = evaluator.evaluate(finished) if all(counts.first()) else None
-    quality = counts.withColumn("auc", F.lit(auc).cast("double"))
+    auc = evaluator.evaluate(finished) if positives and negatives else None
+    quality = spark.range(1, numPartitions=1).select(
+        F.lit(positives).cast("long").alias("positives"),
+        F.lit(negatives).cast("long").alias("negatives"),
+        F.lit(auc).cast("double").alias("auc"),
+    )
     quality.write.mode("overwrite").parquet(f"{out_dir}/quality")
     log.info("trained on %d runs; area under the ROC curve on later ones: %s", total, auc)
     return risks

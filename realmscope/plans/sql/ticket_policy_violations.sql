@@ -1,9 +1,17 @@
 -- Find login tickets that a KDC should not have issued, per principal, server and fault.
-WITH judged AS (
+WITH changes AS (
+    SELECT * FROM kadmin_log WHERE succeeded AND command IN ('addprinc', 'ktadd', 'cpw', 'delprinc')
+), judged AS (
     SELECT DISTINCT message_id, m.principal, server, ts,
         CASE
             WHEN ticket.expires_at <= ts THEN 'born_expired'
-            WHEN d.principal IS NULL THEN 'unregistered'
+            WHEN coalesce((
+                SELECT arg_max(command, (c.ts, change_id)) = 'delprinc' FROM changes c
+                WHERE c.principal = m.principal AND c.ts <= m.ts
+            ), true) AND coalesce((
+                SELECT arg_min(command, (c.ts, change_id)) = 'addprinc' FROM changes c
+                WHERE c.principal = m.principal AND c.ts >= m.ts
+            ), d.principal IS NULL) THEN 'unregistered'
             WHEN ts < modified_at THEN NULL
             WHEN disabled THEN 'disabled'
             WHEN ticket.expires_at > ts + to_hours(max_life_hours) THEN 'too_long'

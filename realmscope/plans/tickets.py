@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from realmscope.constants import EXACT_SECONDS, PRIMARY_KDC, RENEWABLE_LIFETIME
+from realmscope.constants import EXACT_SECONDS, KEY_COMMANDS, PRIMARY_KDC, RENEWABLE_LIFETIME
 from realmscope.functions.text import SERVICE_LINE, iso_time
 from realmscope.operators.timelines import asof_join, merge_spans, with_running
 from realmscope.sources.storage import ensure_checkpoint_dir
@@ -112,12 +112,15 @@ def ticket_flag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticket_policy_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find login tickets that a KDC should not have issued, per principal, server and fault.
 
-    A ticket is ``born_expired``, or went to a principal that the primary's database lacks
-    (``unregistered``) or has ``disabled``, or lives ``too_long`` for the principal's limit. The
-    last two are judged only for tickets issued since the entry was last modified.
+    A ticket is ``born_expired``, or went to a principal that did not exist at the time
+    (``unregistered``) or that the primary's database has ``disabled``, or lives ``too_long`` for
+    the principal's limit. The last two are judged only for tickets issued since the entry was last
+    modified. The administration log loses rows, so a principal counts as absent only if both the
+    command before the ticket and the one after it, or else today's database, say so.
     """
     messages = spark.read.parquet(f"{data_dir}/auth_messages.parquet")
     dump = spark.read.parquet(f"{data_dir}/principal_dump.parquet")
+    admin_log = spark.read.parquet(f"{data_dir}/kadmin_log.parquet")
 
     ts = F.col("ts")
     tickets = (
@@ -127,11 +130,20 @@ def ticket_policy_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("message_id", "principal", "server", "ts", "life")
         .distinct()
     )
+    changes = admin_log.where(F.col("succeeded") & F.col("command").isin(KEY_COMMANDS))
+    for side, forward in (("before", False), ("after", True)):
+        command = F.struct("change_id", "command").alias(side)
+        commands = changes.select("principal", ts.alias("changed_at"), command)
+        tickets = asof_join(tickets, commands, ["principal"], "ts", "changed_at", forward)
+        tickets = tickets.drop("changed_at")
+    absent_before = F.coalesce(F.col("before.command") == "delprinc", F.lit(True))
+    absent_after = F.coalesce(F.col("after.command") == "addprinc", F.col("kdc").isNull())
+
     entry_applies = ts >= F.col("modified_at")
     max_life = F.lit(timedelta(hours=1)) * F.col("max_life_hours")
     violation = (
         F.when(F.col("life") <= timedelta(), "born_expired")
-        .when(F.col("modified_at").isNull(), "unregistered")
+        .when(absent_before & absent_after, "unregistered")
         .when(entry_applies & F.col("disabled"), "disabled")
         .when(entry_applies & (F.col("life") > max_life), "too_long")
     )

@@ -16,7 +16,7 @@ from realmscope.constants import (
     STANDBY_KDC,
 )
 from realmscope.operators.quantiles import exact_quantiles
-from realmscope.sources.storage import ensure_checkpoint_dir, job_folder
+from realmscope.sources.storage import ensure_checkpoint_dir, finished_batches, job_folder
 
 INDICATOR_WEIGHTS = {"success_rate": 50, "clock_rate": 30, "aes_rate": 20}
 
@@ -339,8 +339,9 @@ def active_principals_approx(
 ) -> DataFrame:
     """Estimate the distinct principals each server served per day and per trailing week.
 
-    Adds the trail's days to ``daily_sketches`` and answers from that table alone, so a period of
-    any number of ``days`` can still be measured after the trail is gone.
+    Merges the trail into a new version of ``daily_sketches`` and answers from that table alone, so
+    a period of any number of ``days`` can still be measured after the trail is gone. Late rows add
+    to their day, and loading the same rows again changes nothing.
     """
     out_dir = job_folder(spark, "active_principals_approx", out_dir)
     messages = spark.read.parquet(f"{data_dir}/auth_messages.parquet")
@@ -352,18 +353,23 @@ def active_principals_approx(
         .groupBy("server", F.col("ts").cast("date").alias("day"))
         .agg(F.hll_sketch_agg(F.xxhash64("principal"), SKETCH_BITS).alias("sketch"))
     )
+    table = f"{out_dir}/daily_sketches"
+    previous = finished_batches(spark, table)[-1:]
+    version = f"{table}/batch={max(previous, default=-1) + 1}"
     (
-        sketches.hint("rebalance", "day")
+        spark.read.schema(sketches.schema)
+        .parquet(*(f"{table}/batch={number}" for number in previous))
+        .unionByName(sketches)
+        .groupBy("server", "day")
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(f"{out_dir}/daily_sketches")
+        .parquet(version)
     )
 
     own_day = F.when(F.col("age") == 0, F.hll_sketch_estimate("sketch"))
     return (
         spark.read.schema(sketches.schema)
-        .parquet(f"{out_dir}/daily_sketches")
+        .parquet(version)
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .groupBy("server", F.date_add("day", "age").alias("day"))
         .agg(

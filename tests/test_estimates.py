@@ -76,6 +76,17 @@ def test_distinct_principals_are_close_and_come_from_stored_sketches(
     assert all(row.principals_week == exact(row, 14) for row in fortnights)
 
 
+def test_late_rows_add_to_stored_sketches_and_a_repeated_load_changes_nothing(
+    spark, tmp_path, out_dir
+):
+    timely = [{"principal": f"user{n}"} for n in range(100)] + [{"principal": "a", "server": "hive"}]
+    active_principals_approx(spark, write_tables(tmp_path / "first", auth_messages=timely), out_dir)
+    late = write_tables(tmp_path / "late", auth_messages=[{"principal": "straggler"}])
+    for _ in range(2):
+        rows = active_principals_approx(spark, late, out_dir).collect()
+        assert_same_rows(rows, [("kdc01", at().date(), 101, 101), ("hive", at().date(), 1, 1)])
+
+
 def assert_heavy_enough(rows, counts: dict[str, int], total: int) -> None:
     reported = {row.principal for row in rows}
     assert {name for name, n in counts.items() if n >= total * 0.002} <= reported
@@ -137,6 +148,19 @@ def test_labels_of_later_cases_do_not_reach_the_model(spark, awkward_dir, tmp_pa
     assert_same_rows(first, second)
 
 
+def test_a_class_with_under_a_hundredth_of_the_cases_is_learnt(spark, tmp_path):
+    texts = {"clock": "time drift on", "keytab": "stale key on", "trust": "realm link on"}
+    classes = ["clock"] * 1_000 + ["keytab"] * 1_000 + ["trust"] * 19
+    cases = [
+        {"case_path": str(n), "problem_class": name, "body": f"{texts[name]} host{n}"}
+        for n, name in enumerate(classes)
+    ]
+    cases = [{**case, "changed_at": at(days=-30)} for case in cases]
+    cases.append({"case_path": "new", "body": "realm link on host5"})
+    suggestions = case_class_model(spark, write_tables(tmp_path, case_revisions=cases))
+    assert suggestions.first().predicted_class == "trust"
+
+
 def test_one_blank_example_is_enough_to_suggest_its_class(spark, tmp_path):
     cases = [
         {"case_path": "old", "problem_class": "clock", "changed_at": at(days=-30)},
@@ -181,6 +205,27 @@ def test_a_history_without_failures_gives_no_risk_and_ties_count_half(spark, tmp
     assert_same_rows(spark.read.parquet(f"{out_dir}/quality").collect(), [(1, 1, 0.5)])
 
 
+def test_outages_of_any_length_are_found_in_one_day_of_probes(spark, tmp_path):
+    outages = {"short": 3, "long": 10, "all day": 24, "steady": 0}
+    probes = [
+        {
+            "component": component,
+            "host_id": host,
+            "ts": at(minutes=minute),
+            # One host in five is always down, which is background.
+            "reading": float(host > 0 and minute >= 60 * hours),
+        }
+        for component, hours in outages.items()
+        for host in range(5)
+        for minute in range(0, 24 * 60, 15)
+    ]
+    rows = incident_cause_ranking(spark, write_tables(tmp_path, metric_samples=probes)).collect()
+    assert_same_rows(
+        [(row.service, row.started_at, row.ended_at, row.rank, row.cause) for row in rows],
+        [(name, at(), at(hours=n), 1, "process down") for name, n in outages.items() if n],
+    )
+
+
 def test_incidents_are_found_and_the_background_is_not_blamed(spark, tmp_path):
     draw, messages = random.Random(1), []
     for minute in range(0, 5 * 24 * 60, 2):

@@ -4,7 +4,8 @@ import random
 
 import pytest
 
-from realmscope.operators.graphs import shortest_paths
+from realmscope.operators.graphs import shortest_paths, trim_to_cycles
+from realmscope.plans import locks
 from realmscope.plans.identity import cross_realm_diagnosis, effective_identity
 from realmscope.plans.keytabs import keytab_sharing_groups
 from realmscope.plans.locks import (
@@ -58,6 +59,18 @@ def test_search_follows_a_chain_of_any_length(spark):
     assert_same_rows(result.collect(), [(node, node) for node in range(600)])
 
 
+def test_a_search_stores_each_node_once(spark):
+    ring = chain([*range(9), 0])
+    result = shortest_paths(frame(spark, "node int, cost int", [(0, 0)]), as_edges(spark, ring))
+    assert spark.read.parquet(*result.inputFiles()).count() == result.count() == 9
+
+
+def test_trimming_leaves_nothing_of_an_acyclic_graph_and_all_of_a_cycle(spark):
+    tree, ring = [(n, n // 2) for n in range(1, 200)], [(0, 500), (500, 501), (501, 0)]
+    assert trim_to_cycles(as_edges(spark, tree)).isEmpty()
+    assert_same_rows(trim_to_cycles(as_edges(spark, tree + ring)).drop("cost").collect(), ring)
+
+
 def test_search_keeps_the_lowest_first_step_among_shortest_routes(spark):
     starts = frame(spark, "node int, cost int, via int", [(1, 1, 1), (2, 1, 2), (3, 1, 3)])
     result = shortest_paths(starts, as_edges(spark, [(1, 4), (4, 9), (3, 9), (2, 9)]))
@@ -158,6 +171,29 @@ def test_a_mass_upgrade_deadlock_stays_linear(spark, tmp_path):
     assert_same_rows(deadlocks.collect(), [(n, 2, 0, len(runs)) for n in runs])
 
 
+def test_two_hot_resources_are_blamed_without_listing_pairs(spark, tmp_path, monkeypatch):
+    def lock(run: int, resource: str, start: int, end: int, held: bool = False) -> dict:
+        times = {"requested_at": at(seconds=start), "released_at": at(seconds=end)}
+        granted = at(seconds=start) if held else None
+        return {"run_id": run, "resource": resource, "acquired_at": granted, **times}
+
+    def counting(*arguments):
+        pairs = points_within(*arguments)
+        listed.append(pairs.count())
+        return pairs
+
+    runs, listed, points_within = range(300), [], locks.points_within
+    monkeypatch.setattr(locks, "points_within", counting)
+    rows = [lock(n, table, 0, n + 1, held=True) for n in runs for table in "ab"]
+    rows += [lock(1_000 + n, "a", n, 999) for n in runs]
+    rows += [lock(2_000 + n, "b", n, 999) for n in runs]
+    rows += [lock(3_000 + n, table, 0, 999) for n in runs for table in "ab"]
+    blamed = lock_wait_blame(spark, write_tables(tmp_path, lock_requests=rows)).collect()
+    assert {row.run_id: row.blocked_runs for row in blamed} == {n: 2 * (n + 1) + 300 for n in runs}
+    # One holder's waiters are listed, twice because their waits and its hold start together.
+    assert listed == [2 * 300]
+
+
 @pytest.mark.parametrize("few_waits", [0, 10], ids=["all swept", "hot queue swept"])
 def test_blame_is_the_same_when_swept(spark, awkward_dir, few_waits):
     blamed = lock_wait_blame(spark, awkward_dir, few_waits=few_waits)

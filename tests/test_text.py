@@ -142,6 +142,24 @@ def test_templates_separate_wording_from_values(spark, tmp_path):
     assert "hunter2" not in str(found)
 
 
+def test_a_suggested_regex_matches_secrets_that_held_spaces(spark, tmp_path):
+    # The credentials are made up for the test.
+    secrets = ["token: abc123", "secret = x", "password=y", "url=/a?token :z"]
+    messages = [f"login with {secret} failed" for secret in secrets]
+    lines = [{"line_text": f"2026-03-10 00:00:00,000 WARN [t] a.B: {text}"} for text in messages]
+    found = log_template_mining(spark, write_tables(tmp_path, raw_logs=lines)).collect()
+    regexes = {row.template: row.suggested_regex for row in found}
+    assert all(re.fullmatch(regexes["login with <*> failed"], text) for text in messages[:3])
+    assert re.fullmatch(regexes["login with url=<*> failed"], messages[3])
+
+
+def test_any_number_of_rules_is_applied(spark, tmp_path):
+    rules = [{"regex": f"fault {number}$"} for number in range(1, 1_501)]
+    lines = [{"line_text": f"2026-03-10 00:00:00,000 WARN [t] a.B: fault {n}"} for n in (1, 1_500)]
+    coverage = rule_coverage(spark, write_tables(tmp_path, raw_logs=lines, triage_rules=rules))
+    assert sorted(row.rule_id for row in coverage.collect() if row.won) == [1, 1_500]
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_templates_account_for_every_unclassified_line(spark, request, data):
     folder = request.getfixturevalue(data)
