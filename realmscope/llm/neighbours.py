@@ -220,9 +220,9 @@ def entries_for_recall(
 def search(index: MultiIndex, queries: DataFrame, entries: int, k: int = NEIGHBOURS) -> DataFrame:
     """Each query's ``k`` best among the nearest cells that hold at least so many ``entries``.
 
-    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``. Ties go to the smaller
-    id, a query never finds its own id, and it finds all others if they are fewer than ``k``.
-    Queries are read as :func:`build_index` reads vectors.
+    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``. Ties go to the
+    smaller id, a query never finds its own id, and it finds all others if they are fewer than
+    ``k``. Queries are read as :func:`build_index` reads vectors.
     """
     spark = queries.sparkSession
     width = 2 * index.centroids.shape[2]

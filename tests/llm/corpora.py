@@ -19,8 +19,8 @@ CLASHING = """
 
 def prose(seed: int, words: int, language: str = "north") -> str:
     source = random.Random(seed)
-    syllables = SYLLABLES[language]
-    return " ".join("".join(source.choices(syllables, k=source.randint(1, 4))) for _ in range(words))
+    parts = SYLLABLES[language]
+    return " ".join("".join(source.choices(parts, k=source.randint(1, 4))) for _ in range(words))
 
 
 def odd_rows() -> list[tuple[int | None, str | None]]:

@@ -76,7 +76,8 @@ def test_texts_without_a_letter_are_undetermined(spark, tagger):
 def test_documents_without_a_majority_language_are_rejected(spark, tagger):
     mixed = " ".join(prose(800, 30, name) for name in SYLLABLES)
     clean = prose(801, 30)
-    docs = documents(spark, [(1, clean), (1, clean), (None, clean), (2, mixed), (3, None), (4, "?")])
+    rows = [(1, clean), (1, clean), (None, clean), (2, mixed), (3, None), (4, "?")]
+    docs = documents(spark, rows)
     kept = language.keep_identified(docs, tagger)
     assert kept.columns == docs.columns
     assert [row.doc_id for row in kept.collect()] == [1, 1, None]

@@ -44,7 +44,8 @@ def test_slots_are_those_of_the_sequential_scheduler_and_within_one_block(spark,
     served, period = Counter(), sum(weights.values())
     for slot, source in sorted({(row.slot, row.doc.source) for row in found if row.in_mix}):
         served[source] += 1
-        assert all(abs(served[s] - Fraction(w * (slot + 1), period)) < 1 for s, w in weights.items())
+        for other, weight in weights.items():
+            assert abs(served[other] - Fraction(weight * (slot + 1), period)) < 1
 
 
 def test_odd_rows_are_all_scheduled_in_the_jvm_whatever_the_partitioning(spark):
