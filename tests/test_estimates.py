@@ -79,7 +79,8 @@ def test_distinct_principals_are_close_and_come_from_stored_sketches(
 def test_late_rows_add_to_stored_sketches_and_a_repeated_load_changes_nothing(
     spark, tmp_path, out_dir
 ):
-    timely = [{"principal": f"user{n}"} for n in range(100)] + [{"principal": "a", "server": "hive"}]
+    timely = [{"principal": f"user{n}"} for n in range(100)]
+    timely.append({"principal": "user0", "server": "hive"})
     active_principals_approx(spark, write_tables(tmp_path / "first", auth_messages=timely), out_dir)
     late = write_tables(tmp_path / "late", auth_messages=[{"principal": "straggler"}])
     for _ in range(2):
