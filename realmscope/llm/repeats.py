@@ -22,7 +22,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from realmscope.llm.arrays import (
@@ -49,7 +49,7 @@ HASH_MULTIPLIER = 0x9E3779B97F4A7C15
 LAST_ID = np.iinfo(np.int64).max
 
 SEGMENTS = """
-    key binary, copies bigint, first_id bigint, start int, length int,
+    key binary, copies bigint, first_id bigint, start int, end int,
     anchor bigint, digest binary, leads boolean, recurs boolean
 """
 MATCHES = "digest binary, match_start bigint, match_end bigint, first_id bigint"
@@ -258,6 +258,19 @@ def _locate_long_matches(shard: pa.Table, min_bytes: int) -> Spans:
     return Spans(rows, starts - offsets[rows], ends - offsets[rows], np.zeros_like(rows))
 
 
+def _excerpts(text: Column, spans: Column) -> Column:
+    """The bytes of a binary ``text`` from the ``start`` to the ``end`` of each of its ``spans``.
+
+    Spark copies a binary value whenever it reads it from a row, so the text is read only once,
+    into an array of one element.
+    """
+
+    def cut_all(whole: Column) -> Column:
+        return F.transform(spans, lambda span: whole.substr(span.start + 1, span.end - span.start))
+
+    return F.transform(F.array(text), cut_all)[0]
+
+
 def _store_documents(docs: DataFrame, work_dir: str) -> DataFrame:
     """Shuffle the texts once, into buckets that all later steps join without moving them again."""
     doc_id, text = F.col("doc_id").cast("long"), F.coalesce("text", F.lit(""))
@@ -302,7 +315,7 @@ def _repeated_spans(
                 {
                     **{name: batch[name].take(rows) for name in ("key", "copies", "first_id")},
                     "start": starts.astype(np.int32),
-                    "length": (ends - starts).astype(np.int32),
+                    "end": ends.astype(np.int32),
                     "anchor": anchors,
                     "digest": pa.array(digests, pa.binary()),
                     "leads": ~pd.Index(anchors).duplicated(),
@@ -335,7 +348,7 @@ def _repeated_spans(
         .agg(
             F.sum("copies").alias("copies"),
             F.min("first_id").alias("first_id"),
-            F.min(F.struct("key", "start", "length")).alias("example"),
+            F.min(F.struct("key", "start", "end")).alias("example"),
         )
         .select("anchor", "digest", "copies", "first_id", "example.*")
     )
@@ -343,9 +356,16 @@ def _repeated_spans(
     distinct = spark.read.schema(distinct.schema).parquet(f"{work_dir}/distinct")
 
     def with_text(wanted: DataFrame) -> DataFrame:
-        piece = F.col("text").substr(F.col("start") + 1, F.col("length")).alias("text")
-        joined = texts.select("key", "text").join(wanted, "key")
-        return joined.select("anchor", "digest", "copies", "first_id", piece)
+        segment = F.struct("anchor", "digest", "copies", "first_id", "start", "end")
+        return (
+            wanted.groupBy("key")
+            .agg(F.collect_list(segment).alias("segment"))
+            .join(texts, "key")
+            .withColumn("text", _excerpts(F.col("text"), F.col("segment")))
+            .select(F.inline_outer(F.arrays_zip("segment", "text")))
+            .select("segment.*", "text")
+            .drop("start", "end")
+        )
 
     crowded = distinct.groupBy("anchor").count().where(F.col("count") > crowded_segments)
     crowded.hint("rebalance").write.parquet(f"{work_dir}/crowded")
@@ -466,15 +486,16 @@ def remove_long_matches(
     gaps = F.zip_with(
         F.array_prepend(spans.end, F.lit(0).cast("long")),
         F.array_append(spans.start, F.col("n_bytes")),
-        lambda start, end: text.substr(start + 1, end - start).cast("string"),
+        lambda start, end: F.struct(start.alias("start"), end.alias("end")),
     )
+    kept = F.array_join(_excerpts(text, gaps).cast("array<string>"), "").cast("binary")
     removed = F.transform("spans", lambda span: span.dropFields("first_id"))
     return (
         texts.join(found, "key", "left")
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
         .withColumn("spans", F.coalesce(removed, F.array()))
         .withColumn("n_bytes", F.length(text).cast("long"))
-        .withColumn("kept_bytes", F.array_join(gaps, "").cast("binary"))
+        .withColumn("kept_bytes", kept)
         .select("doc_id", "n_bytes", "spans", "kept_bytes")
     )
 
