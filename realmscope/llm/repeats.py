@@ -40,7 +40,7 @@ from realmscope.sources.storage import job_folder, store_bucketed
 WINDOW_WORDS = 50
 MATCH_BYTES = 400
 
-SHARD_SEGMENTS = 512
+SHARD_SEGMENTS = 128
 CROWDED_SEGMENTS = 1_000
 SCAN_BYTES = 2 << 20
 HASHED_AT_ONCE = 1 << 16
@@ -180,17 +180,23 @@ def build_run_length_index(texts: pa.Array) -> RunLengthIndex:
         packed = packed << bits | np.roll(symbols, -ahead)
 
     # Sort the suffixes by their first symbols, then the tied ones by twice as many, and so on.
-    suffixes, ranks = np.arange(len(symbols)), np.zeros(len(symbols), np.int64)
-    rows, tied, keys, width = suffixes.copy(), suffixes.copy(), packed, stride
+    row_bits = len(symbols).bit_length()
+    suffixes, ranks = np.arange(len(symbols)), np.zeros(len(symbols), np.int32)
+    rows, tied, width = suffixes.copy(), suffixes.copy(), (63 - row_bits) // bits
+    keys = packed >> bits * (stride - width)
     while len(rows):
-        order = np.argsort(keys, kind="stable" if width > 2 * stride else "quicksort")
-        suffixes[rows] = tied = tied[order]
-        firsts = run_starts(keys[order])
-        sizes = np.diff(firsts, append=len(rows))
-        ranks[tied] = np.repeat(rows[firsts], sizes)
-        undecided = np.flatnonzero(np.repeat(sizes > 1, sizes))
-        rows, tied = rows[undecided], tied[undecided]
-        keys, width = ranks[tied] << 32 | ranks[tied + width], 2 * width
+        # Sorting keys that carry their position is three times as fast as argsort, where it fits.
+        if 3 * row_bits <= 63:
+            order = np.sort(keys << row_bits | np.arange(len(keys))) & 2**row_bits - 1
+        else:
+            order = np.argsort(keys)
+        suffixes[rows] = tied = tied.take(order)
+        keys, opens = keys.take(order), np.ones(len(rows) + 1, bool)
+        opens[1:-1] = keys[1:] != keys[:-1]
+        ranks[tied] = group_rows = np.maximum.accumulate(rows * opens[:-1])
+        undecided = np.flatnonzero(~(opens[:-1] & opens[1:]))
+        rows, tied = rows.take(undecided), tied.take(undecided)
+        keys, width = group_rows.take(undecided) << row_bits | ranks.take(tied + width), 2 * width
 
     transform = symbols.astype(np.min_scalar_type(2**bits))[suffixes - 1]
     first_rows = run_starts(transform)
@@ -222,21 +228,23 @@ def matching_statistics(index: RunLengthIndex, offsets: np.ndarray) -> np.ndarra
     is the row above or below it. Inside a run the neighbour follows along and the match grows by
     one; at the end of a run it is replaced by what was stored for that end.
     """
-    statistics = np.zeros(offsets[-1], np.int64)
-    last_rows = np.append(index.first_rows[1:], offsets[-1] + len(offsets) - 1) - 1
     lengths = np.diff(offsets)
-    rows = np.argsort(-lengths)
-    ends, above, below = offsets[1:][rows], np.zeros_like(rows), np.zeros_like(rows)
-    unfinished = np.searchsorted(-lengths[rows], -np.arange(lengths.max()))
-    for back, count in enumerate(unfinished.tolist(), 1):
-        rows = rows[:count]
-        runs = last_rows.searchsorted(rows)
-        depths = rows - index.first_rows[runs]
-        above = np.where(depths == 0, index.match_above[runs], above[:count] + 1)
-        below = np.where(rows == last_rows[runs], index.match_below[runs], below[:count] + 1)
-        rows = index.targets[runs] + depths
-        statistics[ends[:count] - back] = np.maximum(above, below)
-    return statistics
+    run_lengths = np.diff(index.first_rows, append=offsets[-1] + len(lengths))
+    step_back = ranges(index.targets, run_lengths)
+    rows = np.empty((lengths.max(), len(lengths)), np.int64)
+    rows[0] = np.arange(len(lengths))
+    for here, before in itertools.pairwise(rows):
+        step_back.take(here, out=before)
+
+    # A match falls behind the number of steps taken only at the end of a run, and never catches up.
+    steps, longest = np.arange(1, len(rows) + 1, dtype=np.int32)[:, None], 0
+    last_rows = index.first_rows + run_lengths - 1
+    for run_ends, stored in ((index.first_rows, index.match_above), (last_rows, index.match_below)):
+        limits = np.full(len(step_back), len(rows), np.int32)
+        limits[run_ends] = stored
+        behind = np.maximum.accumulate(np.maximum(steps - limits.take(rows), 0))
+        longest = np.maximum(longest, steps - behind)
+    return longest[::-1].T[(steps <= lengths)[::-1].T]
 
 
 def _locate_long_matches(shard: pa.Table, min_bytes: int) -> Spans:
