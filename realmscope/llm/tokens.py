@@ -404,9 +404,9 @@ def write_token_store(
     row indexes and Bloom filters let a filter on ``doc_id`` skip all but a thousand rows. ``parts``
     tells how many ids precede each file, and is written last. An existing store is not replaced.
 
-    Every row is stored: null ids come first, and rows of equal id are ordered by text. A null or
-    empty text has the end id alone; texts of any length are stored whole. Other columns are
-    ignored, and an empty table gives an empty store.
+    Every row is stored: null ids come first, and a hash of the text orders rows of equal id. A
+    null or empty text has the end id alone; texts of any length are stored whole. Other columns
+    are ignored, and an empty table gives an empty store.
     """
     spark = docs.sparkSession
     definition = _read_definition(tokenizer_path)
@@ -446,7 +446,7 @@ def write_token_store(
     text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
     (
         docs.select(F.col("doc_id").cast("long"), text.alias("text"))
-        .orderBy("doc_id", "text")
+        .orderBy("doc_id", F.xxhash64("text"))
         .withColumn("part", F.spark_partition_id())
         .mapInArrow(encode_part, STORE_SCHEMA)
         .write.options(**ORC_OPTIONS)

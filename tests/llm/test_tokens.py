@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -102,7 +103,8 @@ def test_a_tokenizer_with_other_rules_is_refused(path, tmp_path):
 
 def test_the_store_holds_all_rows_in_order_of_id(spark, path, library, rows, out_dir):
     tokens.write_token_store(documents(spark, rows), out_dir, path)
-    in_order = sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, row[1] or ""))
+    lots = {text: xxhash.xxh64_intdigest((text or "").encode(), 42) ^ 2**63 for _, text in rows}
+    in_order = sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, lots[row[1]]))
     ids = [[*ids_of(library, text), 2] for _, text in in_order]
     starts = itertools.accumulate(map(len, ids), initial=0)
     expected = [(row[0], start, len(own), own) for row, start, own in zip(in_order, starts, ids)]
