@@ -42,6 +42,7 @@ END_ID = 2
 SCAN_BYTES = 1 << 20
 SHARING_BYTES = 32 << 20
 WORDS_AT_ONCE = 1 << 15
+REMEMBERED_BYTES = 12 << 20
 # Array operations step through all words side by side, which does not pay for longer ones.
 SHORT_WORD_BYTES = 64
 
@@ -192,20 +193,30 @@ def _cut_words(
 
 
 def _encode_texts(
-    texts: pa.Array, specials: list[bytes], encode_words: Callable[[pa.Array], pa.ListArray]
+    texts: pa.Array,
+    specials: list[bytes],
+    encode_words: Callable[[pa.Array], pa.ListArray],
+    memo: dict[str, pa.Array],
 ) -> Iterator[tuple[slice, pa.ListArray]]:
-    """The ids of consecutive slices of ``texts``, calling ``encode_words`` on distinct words."""
+    """The ids of consecutive slices of ``texts``, calling ``encode_words`` on distinct words.
+
+    The first words that a ``memo`` meets stay in it with their ids. As part of a broadcast value it
+    lasts as long as the worker process, and so serves later tasks too.
+    """
     classify = functools.cache(_character_class)
     for share in even_slices(texts, SHARING_BYTES):
         scans = list(even_slices(texts[share], SCAN_BYTES))
         words, borders = zip(*(_cut_words(texts[share][s], specials, classify) for s in scans))
-        words = pa.concat_arrays(words)
+        known = memo.get("words", words[0][:0])
+        words = pa.concat_arrays([known, *words])
         words = words.dictionary_encode()
-        steps = range(0, len(words.dictionary), WORDS_AT_ONCE)
+        steps = range(len(known), len(words.dictionary), WORDS_AT_ONCE)
         encoded = [encode_words(words.dictionary[n : n + WORDS_AT_ONCE]) for n in steps]
-        encoded = pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks()
+        encoded = pa.concat_arrays([memo.get("ids", pa.array([], pa.list_(pa.int32()))), *encoded])
+        fitting = np.searchsorted(flat_bytes(words.dictionary)[1][1:], REMEMBERED_BYTES)
+        memo.update(words=words.dictionary[:fitting], ids=encoded[:fitting])
 
-        remaining = words.indices
+        remaining = words.indices[len(known) :]
         for scan, word_offsets in zip(scans, borders):
             by_word = encoded.take(remaining[: word_offsets[-1]])
             remaining = remaining[word_offsets[-1] :]
@@ -359,14 +370,15 @@ def bpe_encode(docs: DataFrame, tokenizer_path: str, round_trip: bool = False) -
     counts as empty and has no ids; texts of any length are encoded whole. A special token's
     spelling gets its id, and no token is added. Other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(load_vocabulary(tokenizer_path)))
+    context = docs.sparkSession.sparkContext
+    shared, memo = context.broadcast(tuple(load_vocabulary(tokenizer_path))), context.broadcast({})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(*shared.value)
         specials = list(vocabulary.special_ids)
         encode_words = functools.partial(_speculate_and_verify, vocabulary=vocabulary)
         for batch in batches:
-            for rows, ids in _encode_texts(batch["text"], specials, encode_words):
+            for rows, ids in _encode_texts(batch["text"], specials, encode_words, memo.value):
                 decoded = {"decoded": _decode(ids, vocabulary.spellings)} if round_trip else {}
                 yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": ids, **decoded})
 
@@ -417,18 +429,22 @@ def write_token_store(
         for content, added in zip(specials, definition["added_tokens"])
     }
     tokenizer = spark.sparkContext.broadcast(Tokenizer.from_file(tokenizer_path))
+    memo = spark.sparkContext.broadcast({})
 
     def encode_words(words: pa.Array) -> pa.ListArray:
         data, offsets = flat_bytes(words)
         named, tokenize = str(data, "latin-1").translate(names), tokenizer.value.model.tokenize
-        pieces = (named[first:end] for first, end in itertools.pairwise(offsets.tolist()))
-        ids = [special_ids.get(word) or [token.id for token in tokenize(word)] for word in pieces]
-        return pa.array(ids, pa.list_(pa.int32()))
+        ids, borders = [], [0]
+        for first, end in itertools.pairwise(offsets.tolist()):
+            word = named[first:end]
+            ids += special_ids.get(word) or [token.id for token in tokenize(word)]
+            borders.append(len(ids))
+        return pa.ListArray.from_arrays(borders, np.array(ids, np.int32))
 
     def encode_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
         for batch in batches:
-            for rows, ids in _encode_texts(batch["text"], specials, encode_words):
+            for rows, ids in _encode_texts(batch["text"], specials, encode_words, memo.value):
                 ended = np.insert(ids.values.to_numpy(), ids.offsets.to_numpy()[1:], end_id)
                 offsets = ids.offsets.to_numpy() + np.arange(len(ids) + 1)
                 yield pa.record_batch(
