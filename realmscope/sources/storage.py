@@ -5,7 +5,9 @@ Spark has marked it complete. Readers therefore see whole batches, and a stopped
 be written again. Superseded folders are left to the storage's retention policy.
 """
 
+import atexit
 import math
+import shutil
 import tempfile
 import time
 import uuid
@@ -30,14 +32,18 @@ INBOX_OPTIONS = {
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure that ``checkpoint()`` has a folder that outlives any executor, and return it.
 
-    A cluster must name one in ``spark.checkpoint.dir``. Only a local session may go without.
+    A cluster must name one in ``spark.checkpoint.dir``. Only a local session may go without, and
+    gets a temporary folder that is removed when the program ends.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         shared = spark.conf.get("spark.checkpoint.dir", None)
         if not shared and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="realmscope-"))
+        if not shared:
+            shared = tempfile.mkdtemp(prefix="realmscope-")
+            atexit.register(shutil.rmtree, shared, ignore_errors=True)
+        context.setCheckpointDir(shared)
     return context.getCheckpointDir()
 
 

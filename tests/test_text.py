@@ -147,10 +147,9 @@ def test_a_suggested_regex_matches_secrets_that_held_spaces(spark, tmp_path):
     secrets = ["token: abc123", "secret = x", "password=y", "url=/a?token :z"]
     messages = [f"login with {secret} failed" for secret in secrets]
     lines = [{"line_text": f"2026-03-10 00:00:00,000 WARN [t] a.B: {text}"} for text in messages]
-    found = log_template_mining(spark, write_tables(tmp_path, raw_logs=lines)).collect()
-    regexes = {row.template: row.suggested_regex for row in found}
-    assert all(re.fullmatch(regexes["login with <*> failed"], text) for text in messages[:3])
-    assert re.fullmatch(regexes["login with url=<*> failed"], messages[3])
+    [found] = log_template_mining(spark, write_tables(tmp_path, raw_logs=lines)).collect()
+    assert (found.template, found.lines) == ("login with <*> failed", 4)
+    assert all(re.fullmatch(found.suggested_regex, text) for text in messages)
 
 
 def test_any_number_of_rules_is_applied(spark, tmp_path):

@@ -78,7 +78,7 @@ def test_a_burst_within_one_instant_is_spread_over_tasks_and_computed_once(spark
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
 
     @F.udf("bigint")
-    def key_of(number: int) -> int:
+    def key_of(number):
         calls.add(1)
         return number if number % 3 else -1
 
