@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from realmscope.llm.arrays import even_slices, offsets_of, run_starts, split_words
 
 UNDETERMINED = "und"
-MIN_SCORE = 0.5
+# Below one half, because a few words are seldom certain and a clean text may quote at length.
+MIN_SCORE = 0.4
 
 SAMPLE_TEXTS = 1_000
 SAMPLE_SPANS = 10_000
