@@ -21,12 +21,17 @@ from realmscope.llm.mixing import capped_weights, pfair_schedule
 from realmscope.llm.tokens import bpe_encode, default_tokenizer_path
 from realmscope.sources.storage import job_folder
 
+# On its way to Python a batch is copied several times outside the executor's heap, so the stages
+# that use Python lower Spark's limit of 64 MB for the session.
+BATCH_LIMIT = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents in which one learned language has at least half of the words.
+    """Keep the documents in which one learned language has at least two fifths of the words.
 
     Texts that are null or have no letter go. A null ``lang`` only keeps a row out of training.
     """
+    spark.conf.set(*BATCH_LIMIT)
     return keep_identified(docs, train_tagger(docs))
 
 
@@ -40,6 +45,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Texts without words form one group.
     """
+    spark.conf.set(*BATCH_LIMIT)
     return keep_documents(docs, find_near_duplicates(docs, shingle_words=3, max_distance=3))
 
 
@@ -57,6 +63,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null or empty text has no ids.
     """
+    spark.conf.set(*BATCH_LIMIT)
     return bpe_encode(docs, default_tokenizer_path(), round_trip=True).select(
         "doc_id",
         "ids",
