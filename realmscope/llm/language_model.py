@@ -25,7 +25,6 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
@@ -73,16 +72,26 @@ class _Sweep(NamedTuple):
 def _post(topic: str, sender: int, receivers: np.ndarray | int, *columns: np.ndarray) -> pa.Table:
     """Pack rows that are sorted by receiver into one parcel for each.
 
-    Bytes are grouped by significance, which compresses well. A topic that ends in ``+`` has a
-    mostly ascending first column, which is stored as differences.
+    A payload names each column's width in bytes. The bytes follow in planes of equal significance,
+    each compressed on its own. A topic that ends in ``+`` has a mostly ascending first column,
+    which is stored as differences.
     """
-    receivers = np.broadcast_to(receivers, len(columns[0]))
-    firsts, values = run_starts(receivers), np.array(columns, "<i8")
+    size = len(columns[0])
+    receivers = np.atleast_1d(receivers)[:size]
+    firsts, values = run_starts(receivers), [np.asarray(column, "<i8") for column in columns]
     if topic.endswith("+"):
-        values[0, 1:], values[0, firsts] = np.diff(values[0]), values[0, firsts]
-    planes = values.view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1)
-    borders, compress = np.append(firsts, len(receivers)), zstandard.ZstdCompressor(1).compress
-    payloads = [compress(planes[:, :, a:b].tobytes()) for a, b in itertools.pairwise(borders)]
+        differences = np.ediff1d(values[0], to_begin=0)[:size]
+        differences[firsts], values[0] = values[0][firsts], differences
+    widths = [(int(column.view("<u8").max(initial=0)).bit_length() + 7) // 8 for column in values]
+    planes = [column.view(np.uint8)[n::8] for column, w in zip(values, widths) for n in range(w)]
+
+    borders, compressor, payloads = np.append(firsts, size), zstandard.ZstdCompressor(1), []
+    for first, end in itertools.pairwise(borders.tolist()):
+        stream, pieces = compressor.compressobj(len(planes) * (end - first)), [bytes(widths)]
+        for plane in planes:
+            pieces.append(stream.compress(np.ascontiguousarray(plane[first:end])))
+            pieces.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+        payloads.append(b"".join([*pieces, stream.flush()]))
     return pa.table(
         {
             "sender": np.full(len(firsts), sender, np.int64),
@@ -94,18 +103,42 @@ def _post(topic: str, sender: int, receivers: np.ndarray | int, *columns: np.nda
     )
 
 
-def _open(parcels: pa.Table, topic: str, width: int, party: str = "sender") -> list[np.ndarray]:
-    """The other ``party`` and the ``width`` columns of a topic's rows, in order of that party."""
+def _open(parcels: pa.Table, topic: str, columns: int, party: str = "sender") -> list[np.ndarray]:
+    """The other ``party`` and so many ``columns`` of a topic's rows, in order of that party."""
     parcels = parcels.filter(pc.equal(parcels["topic"], topic)).sort_by(party)
     sizes, decompress = parcels["n_rows"].to_numpy(), zstandard.ZstdDecompressor().decompress
-    borders = offsets_of(sizes)
-    values = np.zeros((width, borders[-1]), "<i8")
-    planes = values.view(np.uint8).reshape(width, -1, 8).transpose(0, 2, 1)
-    for (a, b), payload in zip(itertools.pairwise(borders), parcels["payload"].to_pylist()):
-        planes[:, :, a:b] = np.frombuffer(decompress(payload), np.uint8).reshape(width, 8, -1)
+    borders = offsets_of(sizes).tolist()
+    values = np.zeros((columns, borders[-1]), "<i8")
+    for (first, end), payload in zip(itertools.pairwise(borders), parcels["payload"].to_pylist()):
+        content = np.frombuffer(decompress(payload[columns:]), np.uint8)
+        planes = iter(content.reshape(-1, end - first))
+        for column, width in zip(values[:, first:end], payload):
+            for n in range(width):
+                column.view(np.uint8)[n::8] = next(planes)
         if topic.endswith("+"):
-            values[0, a:b].cumsum(out=values[0, a:b])
-    return [np.repeat(parcels[party].to_numpy(), sizes), *values]
+            values[0, first:end].cumsum(out=values[0, first:end])
+    parties = parcels[party].to_numpy()
+    parties = np.broadcast_to(parties, sizes) if len(sizes) == 1 else np.repeat(parties, sizes)
+    return [parties, *values]
+
+
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values, which must not be negative, and each value's slot among them.
+
+    Sorting values that carry their position is three times as fast as argsort, where it fits.
+    """
+    bits = len(values).bit_length()
+    if values.max(initial=0) >> 63 - bits:
+        return np.unique(values, return_inverse=True)
+    order, packed = np.arange(len(values)), values << bits
+    packed |= order
+    packed.sort()
+    np.bitwise_and(packed, 2**bits - 1, out=order)
+    packed >>= bits
+    opens, slots = np.ones(len(values), bool), np.empty(len(values), np.int32)
+    opens[1:] = packed[1:] != packed[:-1]
+    slots[order] = np.cumsum(opens, dtype=np.int32) - 1
+    return packed.compress(opens), slots
 
 
 def _sum_by(keys: np.ndarray, amounts: np.ndarray, size: int = 0) -> np.ndarray:
@@ -157,7 +190,7 @@ def _make_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for scan in even_slices(docs["text"], SCAN_BYTES):
             words = split_words(pc.ascii_lower(docs["text"][scan]))
             spelt.append(words.spelt)
-            lengths.extend(np.diff(words.by_text))
+            lengths += np.diff(words.by_text).tolist()
         spelt = pa.concat_arrays(spelt)
         hashes, positions = hash_words(spelt)
         hashes, slots = np.unique(hashes, return_inverse=True)
@@ -196,15 +229,15 @@ def _number_words(reports: pa.Table) -> pa.Table:
 
 def _distinct_pairs(tokens: np.ndarray, ids: np.ndarray, pair_shards: int) -> list[np.ndarray]:
     """A block's pairs in order of shard: shards, contexts and words, and each token's pair."""
-    keys, pair_at = np.unique(np.roll(tokens, 1) << 32 | tokens, return_inverse=True)
-    contexts, words = (keys >> 32).astype(np.int32), keys.astype(np.int32)
-    mixed = ids.view(np.uint64) * HASH_MULTIPLIER
-    mixed ^= mixed >> 32
-    shards = ((mixed[contexts] * HASH_MULTIPLIER + mixed[words]) >> 32) * pair_shards >> 32
+    bits = len(ids).bit_length()
+    keys, pair_at = _distinct(np.roll(tokens, 1) << bits | tokens)
+    contexts, words = (keys >> bits).astype(np.int32), keys.astype(np.int32) & 2**bits - 1
+    mixed = (ids.view(np.uint64) * HASH_MULTIPLIER >> 32).astype(np.uint32)
+    shards = (mixed.take(contexts) >> 1 ^ mixed.take(words)) % pair_shards
     shards = shards.astype(np.min_scalar_type(pair_shards))
     order, places = np.argsort(shards, kind="stable"), np.empty(len(keys), np.int32)
-    places[order] = np.arange(len(keys))
-    return [shards[order], contexts[order], words[order], places[pair_at]]
+    places[order] = np.arange(len(keys), dtype=np.int32)
+    return [shards.take(order), contexts.take(order), words.take(order), places.take(pair_at)]
 
 
 def _report_pairs(block: pa.Table, mail: pa.Table, pair_shards: int) -> pa.Table:
@@ -221,7 +254,7 @@ def _tally(
     topic: str, shard: int, contexts: np.ndarray, words: np.ndarray, tables: np.ndarray
 ) -> pa.Table:
     """Tell each word's shard the tables in its restaurant, and the tables that serve it."""
-    slots, ids = pd.factorize(np.concatenate([contexts, words]), sort=True)
+    ids, slots = _distinct(np.concatenate([contexts, words]))
     sums = [_sum_by(role, tables, len(ids)) for role in slots.reshape(2, -1)]
     return _post(topic, shard, ids >> 32, ids, *sums)
 
@@ -233,11 +266,10 @@ def _open_restaurants(reports: pa.Table, discount: float) -> pa.Table:
     """
     shard = reports["receiver"][0].as_py()
     blocks, contexts, words, counts = _open(reports, "pairs+", 3)
-    (contexts, context_ids), (words, word_ids) = (
-        pd.factorize(ids, sort=True) for ids in (contexts, words)
-    )
-    keys, asked = np.unique(contexts << 32 | words, return_inverse=True)
-    contexts, words = context_ids[keys >> 32], word_ids[keys & 0xFFFFFFFF]
+    (context_ids, contexts), (word_ids, words) = _distinct(contexts), _distinct(words)
+    bits = len(word_ids).bit_length()
+    keys, asked = _distinct(contexts.astype(np.int64) << bits | words)
+    contexts, words = context_ids[keys >> bits], word_ids[keys & 2**bits - 1]
     customers = _sum_by(asked, counts)
     lone, several = customers == 1, customers > 1
     # A request is noted as 0 or 1 customers, or as 2 plus its place among the pairs with more.
@@ -289,7 +321,7 @@ def _sample_restaurants(
     """A pair shard reseats the customers of its pairs, and tallies the tables by word."""
     senders, contexts, words, customers = _open(own, "pairs+", 3)
     _, openness, masses = _open(mail, "weights", 2)
-    slots = pd.factorize(np.concatenate([contexts, words]), sort=True)[0].reshape(2, -1)
+    slots = _distinct(np.concatenate([contexts, words]))[1].reshape(2, -1)
     log_weights = (openness[slots[0]] + masses[slots[1]]) * LOG_STEP - math.log(total_mass)
     shard = senders[0]
     random = np.random.default_rng([sampler.seed, sweep, shard, 2])

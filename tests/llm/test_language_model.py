@@ -75,7 +75,7 @@ def test_counts_and_base_scores_match_brute_force_across_shards(spark):
 def test_word_order_matters(spark):
     training = ["a b c"] * 700 + ["a a b", "c", "", "b c a b c"] * 3
     rows = [*enumerate(training), (-1, "a b c"), (-2, "c b a")]
-    found = score_documents(documents(spark, rows), F.col("doc_id") < 0, SHORT_CHAIN, 1_000)
+    found = score_documents(documents(spark, rows), F.col("doc_id") < 0, shard_rows=1_000)
     chance = {row.doc_id: 10**row.score for row in found.collect()}
     assert chance[-1] > 0.9 and chance[-2] < 1e-6
 
