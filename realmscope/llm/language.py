@@ -181,20 +181,22 @@ def train_tagger(
 ) -> Tagger:
     """Learn from ``text`` and ``lang``. Rows without a label or without a letter are left out.
 
-    The sample is bounded twice: to ``sample_texts`` distinct texts per language, and to
-    ``sample_spans`` spans from anywhere in them, shared evenly among the languages. Hashes choose
-    both, so partitioning and repeated rows have no influence.
+    The sample is at most ``sample_spans`` spans, shared evenly among the languages, from anywhere
+    in about ``sample_texts`` distinct texts of each. Hashes choose both, so partitioning and
+    repeated rows have no influence.
     """
     lang, lot = F.col("lang"), F.col("lot")
     labelled = docs.where(lang.isNotNull() & F.col("text").rlike(r"\p{L}")).select(
         lang, "text", F.xxhash64("text").alias("lot")
     )
     place = F.row_number().over(Window.partitionBy(lang).orderBy(lot))
-    drawn = labelled.select(lang, lot).distinct().withColumn("place", place)
-    drawn = drawn.where(F.col("place") <= sample_texts)
+    # Lots are spread evenly, so a language's share of its texts is a share of their range.
+    share = sample_texts / F.approx_count_distinct(lot)
+    limits = labelled.groupBy(lang).agg(((2 * share - 1) * 2.0**63).alias("highest_lot"))
     spans = F.regexp_extract_all(F.make_valid_utf8("text"), F.lit(SPAN), 0)
     sample = (
-        labelled.join(F.broadcast(drawn), ["lang", "lot"], "left_semi")
+        labelled.join(F.broadcast(limits.orderBy(lang).limit(sample_spans)), "lang")
+        .where(lot <= F.col("highest_lot"))
         .select(lang, F.explode(spans).alias("span"))
         .where(F.col("span").rlike(r"\p{L}"))
         .distinct()
