@@ -39,7 +39,7 @@ MAX_DISTANCE = 3
 RING_SEGMENTS = 8
 KEY_CHAIN = 5
 TILE_ROWS = 512
-SCAN_BYTES = 1 << 20
+SCAN_BYTES = 1 << 18
 COMPARED_ROWS = 1 << 16
 
 

@@ -36,7 +36,7 @@ LONGEST_NGRAM = 3
 LONGEST_AFFIX = 4
 HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-SCAN_BYTES = 2 << 20
+SCAN_BYTES = 1 << 19
 LANE_WORDS = 128
 PREDICTION = "lang string, score double, spans array<struct<start: int, end: int, lang: string>>"
 

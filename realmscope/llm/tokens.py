@@ -37,12 +37,12 @@ from realmscope.sources.storage import job_folder
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 
-# Words are cut in pieces of text that fit the processor's cache, and share their encoding over
-# larger ones.
-SCAN_BYTES = 1 << 20
-SHARING_BYTES = 32 << 20
-WORDS_AT_ONCE = 1 << 15
-REMEMBERED_BYTES = 12 << 20
+# Text and words are worked on in pieces that fit the processor's cache.
+SCAN_BYTES = 1 << 18
+WORDS_AT_ONCE = 1 << 13
+# Bytes of words that a worker remembers. The library's take longer to encode, so more are kept.
+OWN_MEMO_BYTES = 2 << 20
+LIBRARY_MEMO_BYTES = 12 << 20
 # Array operations step through all words side by side, which does not pay for longer ones.
 SHORT_WORD_BYTES = 64
 
@@ -197,6 +197,7 @@ def _encode_texts(
     specials: list[bytes],
     encode_words: Callable[[pa.Array], pa.ListArray],
     memo: dict[str, pa.Array],
+    memo_bytes: int,
 ) -> Iterator[tuple[slice, pa.ListArray]]:
     """The ids of consecutive slices of ``texts``, calling ``encode_words`` on distinct words.
 
@@ -204,7 +205,7 @@ def _encode_texts(
     lasts as long as the worker process, and so serves later tasks too.
     """
     classify = functools.cache(_character_class)
-    for share in even_slices(texts, SHARING_BYTES):
+    for share in even_slices(texts, memo_bytes):
         scans = list(even_slices(texts[share], SCAN_BYTES))
         words, borders = zip(*(_cut_words(texts[share][s], specials, classify) for s in scans))
         known = memo.get("words", words[0][:0])
@@ -213,7 +214,7 @@ def _encode_texts(
         steps = range(len(known), len(words.dictionary), WORDS_AT_ONCE)
         encoded = [encode_words(words.dictionary[n : n + WORDS_AT_ONCE]) for n in steps]
         encoded = pa.concat_arrays([memo.get("ids", pa.array([], pa.list_(pa.int32()))), *encoded])
-        fitting = np.searchsorted(flat_bytes(words.dictionary)[1][1:], REMEMBERED_BYTES)
+        fitting = np.searchsorted(flat_bytes(words.dictionary)[1][1:], memo_bytes)
         memo.update(words=words.dictionary[:fitting], ids=encoded[:fitting])
 
         remaining = words.indices[len(known) :]
@@ -222,6 +223,8 @@ def _encode_texts(
             remaining = remaining[word_offsets[-1] :]
             ids = pa.ListArray.from_arrays(by_word.offsets.take(word_offsets), by_word.values)
             yield slice(share.start + scan.start, share.start + scan.stop), ids
+    # Arrow would keep its freed memory, which later jobs in this worker may need for NumPy.
+    pa.default_memory_pool().release_unused()
 
 
 def _merged(left: np.ndarray, right: np.ndarray, merges: pd.Index) -> np.ndarray:
@@ -378,7 +381,8 @@ def bpe_encode(docs: DataFrame, tokenizer_path: str, round_trip: bool = False) -
         specials = list(vocabulary.special_ids)
         encode_words = functools.partial(_speculate_and_verify, vocabulary=vocabulary)
         for batch in batches:
-            for rows, ids in _encode_texts(batch["text"], specials, encode_words, memo.value):
+            parts = _encode_texts(batch["text"], specials, encode_words, memo.value, OWN_MEMO_BYTES)
+            for rows, ids in parts:
                 decoded = {"decoded": _decode(ids, vocabulary.spellings)} if round_trip else {}
                 yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": ids, **decoded})
 
@@ -444,7 +448,9 @@ def write_token_store(
     def encode_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
         for batch in batches:
-            for rows, ids in _encode_texts(batch["text"], specials, encode_words, memo.value):
+            texts = batch["text"]
+            parts = _encode_texts(texts, specials, encode_words, memo.value, LIBRARY_MEMO_BYTES)
+            for rows, ids in parts:
                 ended = np.insert(ids.values.to_numpy(), ids.offsets.to_numpy()[1:], end_id)
                 offsets = ids.offsets.to_numpy() + np.arange(len(ids) + 1)
                 yield pa.record_batch(

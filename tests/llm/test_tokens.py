@@ -82,8 +82,7 @@ def test_only_words_whose_guess_fails_are_merged(path, library, monkeypatch):
     assert 0 < len(merged) < len(words) and b" the" not in merged
 
 
-def test_remembered_words_are_not_encoded_again_and_the_memo_stays_small(path, monkeypatch):
-    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 8)
+def test_remembered_words_are_not_encoded_again_and_the_memo_stays_small(path):
     vocabulary, memo, asked = tokens.load_vocabulary(path), {}, []
 
     def encode_words(words: pa.Array) -> pa.ListArray:
@@ -91,7 +90,7 @@ def test_remembered_words_are_not_encoded_again_and_the_memo_stays_small(path, m
         return tokens._speculate_and_verify(words, vocabulary)
 
     texts = pa.array(["one two three two", ""])
-    first, second = (list(tokens._encode_texts(texts, [], encode_words, memo)) for _ in range(2))
+    first, second = (list(tokens._encode_texts(texts, [], encode_words, memo, 8)) for _ in range(2))
     assert first == second and asked == [[b"one", b" two", b" three"], [b" three"]]
 
 
