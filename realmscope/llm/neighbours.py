@@ -201,7 +201,9 @@ def entries_for_recall(
             everything = (np.arange(len(batch)) for _ in range(len(sample)))
             yield from _rerank(sample, pa.table(batch), everything, width, k).to_batches()
 
-    truth = _ranked(index.entries.mapInArrow(brute_force, MATCHES), k)
+    # Every batch reports k rows for each query, so small partitions are read together.
+    entries = index.entries.coalesce(int(index.cell_sizes.sum()) // SHARD_ROWS + 1)
+    truth = _ranked(entries.mapInArrow(brute_force, MATCHES), k)
     true_cells = dict(
         index.entries.join(F.broadcast(truth), "vec_id")
         .groupBy("query_id")
