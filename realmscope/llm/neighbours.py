@@ -10,6 +10,7 @@ large cell spanning several, and a query travels to the shards that hold its cel
 """
 
 import heapq
+import itertools
 import math
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -28,7 +29,7 @@ TARGET_RECALL = 0.96
 SAMPLE_VECTORS = 16_384
 SAMPLE_QUERIES = 200
 KMEANS_STEPS = 10
-CELL_ROWS = 8
+CELL_ROWS = 32
 MAX_CENTROIDS = 1_024
 SHARD_ROWS = 8_192
 QUERY_BLOCK = 1_024
@@ -171,6 +172,25 @@ def _rerank(
     )
 
 
+def _contenders(queries: pa.Table, entries: pa.Table, width: int, k: int) -> Iterator[np.ndarray]:
+    """For each query, the rows in its ``cells`` that come within rounding of its best ``k`` + 1.
+
+    Entries are sorted by cell, and each cell is multiplied at once with the queries that visit it.
+    """
+    asking, vectors = _matrix(queries["embedding"], width), _matrix(entries["embedding"], width)
+    visits, cell_at = queries["cells"].combine_chunks(), entries["cell"].to_numpy()
+    order = np.argsort(visits.flatten())
+    visited = visits.flatten().to_numpy()[order]
+    visitors = np.repeat(np.arange(len(queries)), visits.value_lengths())[order]
+    scores = np.full((len(queries), len(entries) + k + 1), -np.inf)
+    for first, end in itertools.pairwise([*run_starts(cell_at), len(entries)]):
+        here = visitors[slice(*np.searchsorted(visited, cell_at[first] + np.arange(2)))]
+        scores[here, first:end] = asking[here] @ vectors[first:end].T
+    roundings = 1e-12 * np.abs(asking).sum(axis=1) * np.abs(vectors).max(initial=0)
+    for own, rounding in zip(scores, roundings):
+        yield np.flatnonzero((own >= np.sort(own)[-k - 1] - rounding) & (own > -np.inf))
+
+
 def _ranked(matches: DataFrame, k: int) -> DataFrame:
     """Merge the partial results of each query into its best ``k``, ties to the smaller id."""
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -228,13 +248,15 @@ def search(index: MultiIndex, queries: DataFrame, entries: int, k: int = NEIGHBO
     """
     spark = queries.sparkSession
     width = 2 * index.centroids.shape[2]
-    # Cells are laid end to end, and that line is cut into shards.
+    # Cells are laid end to end, and that line is cut into equal shards.
+    indexed = int(index.cell_sizes.sum())
+    shard_rows = indexed // (indexed // SHARD_ROWS + 1) + 1
     layout = spark.sparkContext.broadcast((index.centroids, offsets_of(index.cell_sizes)))
 
     @F.arrow_udf("bigint")
     def shard_of(cells: pa.Array, lots: pa.Array) -> pa.Array:
         starts, ends = (layout.value[1][cells.to_numpy() + side] for side in (0, 1))
-        return pa.array((starts + lots.to_numpy() % (ends - starts)) // SHARD_ROWS)
+        return pa.array((starts + lots.to_numpy() % (ends - starts)) // shard_rows)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centroids, cell_starts = layout.value
@@ -243,8 +265,8 @@ def search(index: MultiIndex, queries: DataFrame, entries: int, k: int = NEIGHBO
             for row, query in enumerate(_matrix(batch["embedding"], width)):
                 visited = traverse(_half_distances(query, centroids), sizes, max(entries, k + 1))
                 cells = np.sort(np.array(visited, np.int64))
-                first_shards = cell_starts[cells] // SHARD_ROWS
-                spanned = (cell_starts[cells + 1] - 1) // SHARD_ROWS - first_shards + 1
+                first_shards = cell_starts[cells] // shard_rows
+                spanned = (cell_starts[cells + 1] - 1) // shard_rows - first_shards + 1
                 shards, cells = ranges(first_shards, spanned), np.repeat(cells, spanned)
                 firsts = run_starts(shards)
                 by_shard = pa.ListArray.from_arrays(np.append(firsts, len(cells)), cells)
@@ -253,17 +275,12 @@ def search(index: MultiIndex, queries: DataFrame, entries: int, k: int = NEIGHBO
 
     def rerank(block: pa.Table, shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("cell")
-        cell_at = shard["cell"].to_numpy()
-
-        def candidates() -> Iterator[np.ndarray]:
-            for cells in block["cells"].to_numpy():
-                starts = np.searchsorted(cell_at, cells)
-                yield ranges(starts, np.searchsorted(cell_at, cells, side="right") - starts)
-
-        return _rerank(block, shard, candidates(), width, k)
+        return _rerank(block, shard, _contenders(block, shard, width, k), width, k)
 
     probe_schema = "vec_id bigint, embedding array<double>, cells array<bigint>, shard bigint"
-    probes = _usable(queries).mapInArrow(route, probe_schema).checkpoint()
+    # Adaptive execution would size the partitions by the few bytes of the queries, not their work.
+    spread = _usable(queries).repartition(spark.sparkContext.defaultParallelism)
+    probes = spread.mapInArrow(route, probe_schema).checkpoint()
     # A shard that many queries visit is copied, once for each block of them.
     demand = probes.groupBy("shard").agg(F.ceil(F.count("*") / QUERY_BLOCK).alias("blocks"))
     demand = demand.checkpoint()
