@@ -192,6 +192,34 @@ def _cut_words(
     return cut_bytes(data, borders), np.searchsorted(borders, offsets)
 
 
+def _recall_or_encode(
+    words: pa.Array,
+    encode_words: Callable[[pa.Array], pa.ListArray],
+    memo: dict[str, pa.Array],
+    memo_bytes: int,
+) -> pa.ListArray:
+    """The ids of distinct ``words``, from the ``memo`` where it has them.
+
+    The first words that a memo meets stay in it with their ids. As part of a broadcast value it
+    lasts as long as the worker process, and so serves later tasks too.
+    """
+    known = memo.get("words", words[:0])
+    # The memo is looked up in the words, whose hash table is far smaller than its own would be.
+    matches = pc.index_in(known, words).fill_null(-1).to_numpy()
+    places = np.full(len(words), -1)
+    places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+    new = words.filter(places < 0)
+    places[places < 0] = len(known) + np.arange(len(new))
+
+    encoded = [encode_words(new[n : n + WORDS_AT_ONCE]) for n in range(0, len(new), WORDS_AT_ONCE)]
+    encoded = pa.concat_arrays([memo.get("ids", pa.array([], pa.list_(pa.int32()))), *encoded])
+    room = memo_bytes - len(flat_bytes(known)[0])
+    if fitting := np.searchsorted(flat_bytes(new)[1][1:], room):
+        known = pa.concat_arrays([known, new[:fitting]])
+        memo.update(words=known, ids=encoded[: len(known)])
+    return encoded.take(places)
+
+
 def _encode_texts(
     texts: pa.Array,
     specials: list[bytes],
@@ -199,25 +227,14 @@ def _encode_texts(
     memo: dict[str, pa.Array],
     memo_bytes: int,
 ) -> Iterator[tuple[slice, pa.ListArray]]:
-    """The ids of consecutive slices of ``texts``, calling ``encode_words`` on distinct words.
-
-    The first words that a ``memo`` meets stay in it with their ids. As part of a broadcast value it
-    lasts as long as the worker process, and so serves later tasks too.
-    """
+    """The ids of consecutive slices of ``texts``, calling ``encode_words`` on distinct words."""
     classify = functools.cache(_character_class)
     for share in even_slices(texts, memo_bytes):
         scans = list(even_slices(texts[share], SCAN_BYTES))
         words, borders = zip(*(_cut_words(texts[share][s], specials, classify) for s in scans))
-        known = memo.get("words", words[0][:0])
-        words = pa.concat_arrays([known, *words])
-        words = words.dictionary_encode()
-        steps = range(len(known), len(words.dictionary), WORDS_AT_ONCE)
-        encoded = [encode_words(words.dictionary[n : n + WORDS_AT_ONCE]) for n in steps]
-        encoded = pa.concat_arrays([memo.get("ids", pa.array([], pa.list_(pa.int32()))), *encoded])
-        fitting = np.searchsorted(flat_bytes(words.dictionary)[1][1:], memo_bytes)
-        memo.update(words=words.dictionary[:fitting], ids=encoded[:fitting])
-
-        remaining = words.indices[len(known) :]
+        words = pa.concat_arrays(words).dictionary_encode()
+        encoded = _recall_or_encode(words.dictionary, encode_words, memo, memo_bytes)
+        remaining = words.indices
         for scan, word_offsets in zip(scans, borders):
             by_word = encoded.take(remaining[: word_offsets[-1]])
             remaining = remaining[word_offsets[-1] :]
