@@ -1,5 +1,6 @@
 """Both encoders against the tokenizers library, and the layout of the token store."""
 
+import functools
 import hashlib
 import itertools
 import json
@@ -94,6 +95,16 @@ def test_remembered_words_are_not_encoded_again_and_the_memo_stays_small(path):
     assert first == second and asked == [[b"one", b" two", b" three"], [b" three"]]
 
 
+@pytest.mark.parametrize("memo_bytes", [1, 500, 1 << 20])
+def test_remembered_and_new_words_mix_whatever_the_size_of_the_memo(path, library, memo_bytes):
+    vocabulary, memo = tokens.load_vocabulary(path), {}
+    encode_words = functools.partial(tokens._speculate_and_verify, vocabulary=vocabulary)
+    for texts in (["", ""], [prose(n, 40) for n in range(9)], [""], [prose(3, 90), prose(20, 90)]):
+        parts = tokens._encode_texts(pa.array(texts), [], encode_words, memo, memo_bytes)
+        found = [ids for _, part in parts for ids in part.to_pylist()]
+        assert found == [ids_of(library, text) for text in texts]
+
+
 def test_decoding_skips_unknown_ids_and_replaces_broken_characters(spark, path, library):
     cut = ids_of(library, "a😀")[:-1]
     lists = [(1, cut), (2, [64, 999_999, None, -1, 50256]), (3, []), (4, None)]
