@@ -22,8 +22,10 @@ from realmscope.llm.tokens import bpe_encode, default_tokenizer_path
 from realmscope.sources.storage import job_folder
 
 # On its way to Python a batch is copied several times outside the executor's heap, so the stages
-# that use Python lower Spark's limit of 64 MB for the session.
-BATCH_LIMIT = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+# that use Python lower Spark's limit of 64 MB. Their results are lazy, so it is `run` that puts
+# the limit back, once they are written.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_LIMIT = "4m"
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +33,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Texts that are null or have no letter go. A null ``lang`` only keeps a row out of training.
     """
-    spark.conf.set(*BATCH_LIMIT)
+    spark.conf.set(BATCH_SETTING, BATCH_LIMIT)
     return keep_identified(docs, train_tagger(docs))
 
 
@@ -45,7 +47,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Texts without words form one group.
     """
-    spark.conf.set(*BATCH_LIMIT)
+    spark.conf.set(BATCH_SETTING, BATCH_LIMIT)
     return keep_documents(docs, find_near_duplicates(docs, shingle_words=3, max_distance=3))
 
 
@@ -63,7 +65,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null or empty text has no ids.
     """
-    spark.conf.set(*BATCH_LIMIT)
+    spark.conf.set(BATCH_SETTING, BATCH_LIMIT)
     return bpe_encode(docs, default_tokenizer_path(), round_trip=True).select(
         "doc_id",
         "ids",
@@ -85,10 +87,14 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """Apply the stages to ``documents``, keeping each one's output under its name."""
     out_dir = job_folder(spark, "corpus_pipeline", out_dir)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{out_dir}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{out_dir}/{name}")
+    usual_limit = spark.conf.get(BATCH_SETTING)
+    try:
+        for name, stage in STAGES:
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(f"{out_dir}/{name}")
+            docs = spark.read.schema(result.schema).parquet(f"{out_dir}/{name}")
+    finally:
+        spark.conf.set(BATCH_SETTING, usual_limit)
     return docs
 
 

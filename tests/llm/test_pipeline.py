@@ -45,3 +45,17 @@ def test_later_stages_take_rows_that_the_first_would_reject(spark, stage):
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_callers_batch_limit_is_put_back_even_if_a_stage_fails(spark, tmp_path, monkeypatch):
+    documents(spark, [(1, "text")]).write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    session = spark.newSession()
+    session.conf.set(corpus_pipeline.BATCH_SETTING, "9m")
+    assert corpus_pipeline.run(session, str(tmp_path)).count() == 1
+    assert session.conf.get(corpus_pipeline.BATCH_SETTING) == "9m"
+
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        corpus_pipeline.run(session, str(tmp_path))
+    assert session.conf.get(corpus_pipeline.BATCH_SETTING) == "9m"
