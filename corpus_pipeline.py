@@ -54,7 +54,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources, in training order, leaving out what an outsized one has too much.
 
-    Rows without a source are mixed as one source, together with those of very small ones.
+    Rows without a source count as one source. Very small sources are mixed as one stream.
     """
     schedule = pfair_schedule(docs, capped_weights(docs))
     return schedule.where(F.col("in_mix")).orderBy("slot", "rank").select("doc.*")

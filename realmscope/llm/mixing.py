@@ -28,15 +28,18 @@ def capped_weights(
 ) -> dict[str | None, int]:
     """Weights in proportion to size, with no source counted as over ``max_share`` of the rows.
 
-    They add up to about ``resolution``. Sources too small for a weight of their own share that of
-    ``None`` with the rows that have no source, so the result is small however many there are.
+    They add up to about ``resolution``. Rows without a source count as the one source ``""``.
+    Sources with under one in ``resolution`` rows are pooled under ``None``, so the result is small
+    however many there are. The pool weighs as much as its members do, and is not capped itself.
     """
-    sizes = docs.groupBy("source").count()
     total = docs.count()
-    large = F.col("source").isNotNull() & (F.col("count") * resolution >= total)
-    counts = dict(sizes.where(large).collect())
-    counts[None] = total - sum(counts.values())
-    capped = {source: min(count, max_share * total) for source, count in counts.items() if count}
+    sizes = docs.groupBy(F.coalesce("source", F.lit("")).alias("source")).count()
+    large = F.col("count") * resolution >= total
+    capped = dict(
+        sizes.groupBy(F.when(large, F.col("source")).alias("stream"))
+        .agg(F.sum(F.least("count", F.lit(math.ceil(max_share * total)))))
+        .collect()
+    )
     unit = sum(capped.values()) / resolution
     return {source: max(1, math.floor(size / unit)) for source, size in capped.items()}
 
@@ -82,11 +85,11 @@ def pfair_schedule(
 
     Returns the input row as the struct ``doc``, so that no column can clash, with its stream's
     ``target_share``, its ``rank`` and ``block`` in the stream, the block's ``release``,
-    ``deadline`` and ``slot``, and ``in_mix``. The mix ends at the first slot that a named source
+    ``deadline`` and ``slot``, and ``in_mix``. The mix ends at the first slot that its stream
     cannot fill; later rows keep their slots, with ``in_mix`` false. No row is used twice.
 
-    The weight of ``None`` is shared by null sources and all that are not named; if they run out,
-    their slots stay empty. Rows without a positive weight have no slot. A stream is shuffled by a
+    A null source counts as ``""``. All sources that are not named form one stream, which has the
+    weight of ``None``. Rows without a positive weight have no slot. A stream is shuffled by a
     hash of id, text and ``seed``, so null or repeated ids and texts of any length count like all
     others, and its last block may be short. An empty table gives an empty schedule.
     """
@@ -107,9 +110,10 @@ def pfair_schedule(
     named = F.map_from_arrays(F.lit(list(number_of)), F.lit(list(number_of.values())))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     range_bits = (RANGES_PER_PARTITION * partitions).bit_length()
+    source = F.coalesce("source", F.lit(""))
     dealt = docs.select(
         F.struct("*").alias("doc"),
-        F.coalesce(named.cast("map<string, int>")[F.col("source")], F.lit(others)).alias("stream"),
+        F.coalesce(named.cast("map<string, int>")[source], F.lit(others)).alias("stream"),
         F.xxhash64("doc_id", "text", F.lit(seed)).alias("lot"),
     ).withColumn("lot_range", F.shiftright("lot", 64 - range_bits))
 
@@ -137,7 +141,6 @@ def pfair_schedule(
     end_of_mix = (
         range_sizes.select("stream", "count")
         .unionByName(every_stream)
-        .where(F.col("stream") != others)
         .groupBy("stream")
         .agg(F.ceil(F.sum("count") / block_docs).alias("block"))
         .withColumn("turn", block % weight)

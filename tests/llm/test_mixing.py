@@ -83,6 +83,16 @@ def test_an_outsized_source_is_capped_and_tiny_ones_are_pooled(spark):
     assert abs(counts["hot"] - 200) <= 1
 
 
+@pytest.mark.parametrize("hot", ["hot", None])
+def test_a_long_tail_stays_whole_and_the_source_beside_it_is_capped(spark, hot):
+    sources = [hot] * 2_000 + [f"tiny{n}" for n in range(2_000)] * 2
+    docs = documents(spark, [(n, "text", None, source) for n, source in enumerate(sources)])
+    mixed = mixing.pfair_schedule(docs, mixing.capped_weights(docs)).where(F.col("in_mix"))
+    counts = dict(mixed.groupBy("doc.source").count().collect())
+    assert abs(counts.pop(hot) - 600) <= mixing.BLOCK_DOCS
+    assert counts == {f"tiny{n}": 2 for n in range(2_000)}
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "no source")]])
 def test_tables_without_sources(spark, rows):
     docs = documents(spark, rows)
