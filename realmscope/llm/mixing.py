@@ -6,7 +6,8 @@ ceil((j + 1) / w). Each slot goes to the released block with the earliest deadli
 then missed, so after any number of slots every stream is less than one block from its share.
 
 With whole-number weights the schedule repeats every ``sum(weights)`` slots. It is worked out once
-for that period, and a block finds its slot by arithmetic. Everything runs in the JVM.
+for that period, and a block finds its slot by arithmetic. Exact weights make the period as long as
+the mix, so it is cut into spans that are scheduled in parallel. Everything runs in the JVM.
 """
 
 import math
@@ -14,9 +15,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 BLOCK_DOCS = 4
-MAX_PERIOD = 20_000
+SPAN_SLOTS = 1_000
+MAX_BROADCAST_PERIOD = 20_000
 WEIGHT_RESOLUTION = 2_000
 MAX_SOURCE_SHARE = 0.1
 # A stream is numbered in this many ranges per shuffle partition, so a large source is spread out.
@@ -24,57 +27,115 @@ RANGES_PER_PARTITION = 8
 
 
 def capped_weights(
-    docs: DataFrame, max_share: float = MAX_SOURCE_SHARE, resolution: int = WEIGHT_RESOLUTION
+    docs: DataFrame,
+    max_share: float = MAX_SOURCE_SHARE,
+    resolution: int = WEIGHT_RESOLUTION,
+    block_docs: int = BLOCK_DOCS,
 ) -> dict[str | None, int]:
-    """Weights in proportion to size, with no source counted as over ``max_share`` of the rows.
+    """Each source's size in blocks, with no source counted as over ``max_share`` of the rows.
 
-    They add up to about ``resolution``. Rows without a source count as the one source ``""``.
-    Sources with under one in ``resolution`` rows are pooled under ``None``, so the result is small
-    however many there are. The pool weighs as much as its members do, and is not capped itself.
+    One period of a schedule with these weights and the same ``block_docs`` holds every row of
+    every source under the cap, so only an outsized source can have rows left over.
+
+    Rows without a source count as the one source ``""``. Sources with under one in ``resolution``
+    rows are pooled under ``None``, so the result is small however many there are. The pool weighs
+    as much as its members do, and is not capped itself.
     """
     total = docs.count()
     sizes = docs.groupBy(F.coalesce("source", F.lit("")).alias("source")).count()
     large = F.col("count") * resolution >= total
-    capped = dict(
+    capped = F.least("count", F.lit(math.ceil(max_share * total)))
+    return dict(
         sizes.groupBy(F.when(large, F.col("source")).alias("stream"))
-        .agg(F.sum(F.least("count", F.lit(math.ceil(max_share * total)))))
+        .agg(F.ceil(F.sum(capped) / block_docs))
         .collect()
     )
-    unit = sum(capped.values()) / resolution
-    return {source: max(1, math.floor(size / unit)) for source, size in capped.items()}
+
+
+def _scale(value: Column, times: Column, over: Column, round_up: bool = False) -> Column:
+    """``value * times / over`` as a whole number, exact even where doubles or longs are not."""
+    product = value.cast("decimal(19, 0)") * times
+    return F.call_function("div", product + over - 1 if round_up else product, over)
 
 
 def _one_period(spark: SparkSession, weights: list[int]) -> DataFrame:
-    """The ``phase`` within a period at which each ``stream`` has each ``turn``, by deadline."""
-    period = sum(weights)
-
-    def fill_slot(state: Column, slot: Column) -> Column:
-        def bid(served: Column, stream: Column) -> Column:
-            weight = F.get(F.lit(weights), stream)
-            deadline = F.ceil((served + 1) * period / weight).alias("deadline")
-            offer = F.struct(deadline, stream.alias("stream"), served.alias("turn"))
-            return F.when(F.floor(served * period / weight) <= slot, offer)
-
-        def serve(winner: Column) -> Column:
-            served = F.transform(state.served, lambda n, i: n + (i == winner.stream).cast("int"))
-            turns = F.array_append(state.turns, winner.stream * period + winner.turn)
-            return F.struct(served.alias("served"), turns.alias("turns"))
-
-        # An array of one element gives the winner a name, so that it is chosen only once.
-        return F.transform(F.array(F.array_min(F.transform(state.served, bid))), serve)[0]
-
-    nothing_served = F.struct(
-        F.array_repeat(F.lit(0), len(weights)).alias("served"), F.array().alias("turns")
-    ).cast("struct<served: array<int>, turns: array<int>>")
-    turns = F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), nothing_served, fill_slot).turns
-    return (
-        spark.range(1, numPartitions=1)
-        .select(F.posexplode_outer(turns).alias("phase", "code"))
+    """Each ``turn`` of each ``stream`` in a period: its ``release``, ``deadline`` and ``phase``.
+
+    The phase is the slot that a scheduler filling one slot after the other would give the turn.
+    All that a span needs from earlier ones is which turns they left waiting. No slot is idle, so
+    how many turns wait at any slot (the backlog) follows from the releases alone, and those that
+    wait are always the ones with the latest deadlines.
+    """
+    period, spans = F.lit(sum(weights)), math.ceil(sum(weights) / SPAN_SLOTS)
+    start, end, weight = F.col("start"), F.col("end"), F.col("weight")
+    turn, release = F.col("turn"), F.col("release")
+    turns_in_span = F.sequence(
+        _scale(start, weight, period), _scale(end, weight, period, round_up=True) - 1
+    )
+    turns = (
+        spark.range(0, sum(weights), SPAN_SLOTS)
         .select(
-            F.floor(F.col("code") / period).cast("int").alias("stream"),
-            (F.col("code") % period).alias("turn"),
-            "phase",
+            F.col("id").alias("start"),
+            F.least(F.col("id") + SPAN_SLOTS, period).alias("end"),
+            F.posexplode(F.lit(weights).cast("array<bigint>")).alias("stream", "weight"),
+        )
+        .withColumn("turn", F.explode(turns_in_span))
+        .withColumn("release", _scale(turn, period, weight))
+        .withColumn("deadline", _scale(turn + 1, period, weight, round_up=True))
+    )
+
+    # A stream's first turn in a span also stands for all of its earlier turns.
+    stands_for = F.when(turn == _scale(start, weight, period), turn + 1).otherwise(1)
+    released_by_end = F.sum(stands_for).over(Window.partitionBy("start"))
+    latest_first = Window.partitionBy("start").orderBy(release.desc(), F.col("stream").desc())
+    backlog_on_release = released_by_end - F.row_number().over(latest_first) - release
+    later_turns = latest_first.rowsBetween(Window.unboundedPreceding, -1)
+    same_turn = Window.partitionBy("stream", "turn").orderBy("start")
+    earlier_spans = same_turn.rowsBetween(Window.unboundedPreceding, -1)
+    # A turn's room is the lowest backlog between its release and the span's start. Of this turn
+    # and those released before it, no more than that many can still be waiting.
+    turns = (
+        turns.withColumn("backlog", F.when(release >= start, backlog_on_release))
+        .withColumn("lowest", F.least(F.min("backlog").over(later_turns), released_by_end - end))
+        .withColumn("room", F.min("lowest").over(earlier_spans).cast("int"))
+        .withColumn("bid", F.struct("deadline", "stream", "turn", "release"))
+    )
+
+    def keep_waiting(waiting: Column, earlier: Column) -> Column:
+        least_urgent_first = F.sort_array(F.array_append(waiting, earlier.bid), asc=False)
+        return F.slice(least_urgent_first, 1, earlier.room)
+
+    def take_slot(state: Column, released: Column) -> Column:
+        def take(slot: Column) -> Column:
+            free = F.coalesce(F.array_remove(state.free, slot), state.free)
+            return F.struct(free.alias("free"), F.array_append(state.taken, slot).alias("taken"))
+
+        # An array of one element gives the slot a name, so that it is looked for only once.
+        first_free = F.array_min(F.filter(state.free, lambda slot: slot >= released))
+        return F.transform(F.array(first_free), take)[0]
+
+    released_earlier = F.when(release < start, F.struct("release", "stream", "room", "bid"))
+    no_bids = F.array().cast(ArrayType(turns.schema["bid"].dataType))
+    all_free = F.struct(F.sequence(start, end - 1), F.array()).cast(
+        "struct<free: array<bigint>, taken: array<bigint>>"
+    )
+    # Spans are few bytes but much work, so Spark must not merge their partitions by size.
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spans)
+    # In order of deadline, each turn takes the first free slot from its release on. One that
+    # finds none is served by a later span.
+    return (
+        turns.repartition(partitions, "start")
+        .groupBy("start", "end")
+        .agg(
+            F.sort_array(F.collect_list(released_earlier)).alias("earlier"),
+            F.collect_list(F.when(release >= start, F.col("bid"))).alias("fresh"),
         )
+        .withColumn("waiting", F.aggregate("earlier", no_bids, keep_waiting))
+        .withColumn("bid", F.sort_array(F.concat("waiting", "fresh")))
+        .withColumn("phase", F.aggregate("bid.release", all_free, take_slot).taken)
+        .select(F.inline_outer(F.arrays_zip("bid", "phase")))
+        .where(F.col("phase").isNotNull())
+        .select("bid.*", "phase")
     )
 
 
@@ -104,8 +165,6 @@ def pfair_schedule(
     number_of = {name: number for number, (name, _) in enumerate(streams)}
     scheduled = [weight for _, weight in streams if weight]
     period, others = sum(scheduled) or 1, number_of.pop(None)
-    if period > MAX_PERIOD:
-        raise ValueError(f"round the weights so that they add up to at most {MAX_PERIOD}")
 
     named = F.map_from_arrays(F.lit(list(number_of)), F.lit(list(number_of.values())))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -123,7 +182,7 @@ def pfair_schedule(
         "stream", "lot_range", (F.sum("count").over(up_to_here) - F.col("count")).alias("before")
     )
     in_range = Window.partitionBy("stream", "lot_range").orderBy("lot", "doc.doc_id", "doc.source")
-    weight = F.get(F.lit(scheduled).cast("array<int>"), F.col("stream"))
+    weight = F.get(F.lit(scheduled).cast("array<bigint>"), F.col("stream"))
     block = F.col("block")
     blocks = (
         dealt.join(range_starts, ["stream", "lot_range"])
@@ -132,7 +191,9 @@ def pfair_schedule(
         .withColumn("turn", block % weight)
     )
 
-    turns = F.broadcast(_one_period(spark, scheduled or [1]))
+    turns = _one_period(spark, scheduled or [1])
+    if period <= MAX_BROADCAST_PERIOD:
+        turns = F.broadcast(turns)
     cycle_start = F.floor(block / weight) * period
     slot = cycle_start + F.col("phase")
     every_stream = spark.range(len(scheduled), numPartitions=1).select(
@@ -153,8 +214,8 @@ def pfair_schedule(
         F.coalesce(weight / period, F.lit(0.0)).alias("target_share"),
         "rank",
         "block",
-        (cycle_start + F.floor(F.col("turn") * period / weight)).alias("release"),
-        (cycle_start + F.ceil((F.col("turn") + 1) * period / weight)).alias("deadline"),
+        (cycle_start + F.col("release")).alias("release"),
+        (cycle_start + F.col("deadline")).alias("deadline"),
         slot.alias("slot"),
         F.coalesce(slot < end_of_mix, slot.isNotNull()).alias("in_mix"),
     )

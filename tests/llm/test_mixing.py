@@ -75,8 +75,8 @@ def test_a_named_source_without_rows_ends_the_mix_at_its_first_slot(spark):
 def test_an_outsized_source_is_capped_and_tiny_ones_are_pooled(spark):
     sources = ["hot"] * 700 + ["a"] * 100 + ["b"] * 50 + [f"tiny{n}" for n in range(149)] + [None]
     docs = documents(spark, [(n, "text", None, source) for n, source in enumerate(sources)])
-    weights = mixing.capped_weights(docs, max_share=0.2, resolution=100)
-    assert weights == {"hot": 40, "a": 20, "b": 10, None: 30}
+    weights = mixing.capped_weights(docs, max_share=0.2, resolution=100, block_docs=1)
+    assert weights == {"hot": 200, "a": 100, "b": 50, None: 150}
     mixed = mixing.pfair_schedule(docs, weights, 1).where(F.col("in_mix"))
     counts = dict(mixed.groupBy("doc.source").count().collect())
     assert (counts["a"], counts["b"], len(counts)) == (100, 50, 153)
@@ -93,6 +93,40 @@ def test_a_long_tail_stays_whole_and_the_source_beside_it_is_capped(spark, hot):
     assert counts == {f"tiny{n}": 2 for n in range(2_000)}
 
 
+@pytest.mark.parametrize("hot_rows", [0, 9_000])
+def test_hundreds_of_unequal_sources_keep_every_row(spark, hot_rows):
+    sizes = {f"source{n}": 15 + n % 31 for n in range(600)}
+    sources = [*Counter(sizes).elements(), *["hot"] * hot_rows]
+    docs = documents(spark, [(n, "text", None, source) for n, source in enumerate(sources)])
+    schedule = mixing.pfair_schedule(docs, mixing.capped_weights(docs))
+    mixed = schedule.where(F.col("in_mix")).collect()
+    counts = Counter(row.doc.source for row in mixed)
+    assert counts.pop("hot", 0) == pytest.approx(min(hot_rows, len(sources) / 10), rel=0.01)
+    assert counts == sizes
+    assert all(row.release <= row.slot < row.deadline for row in mixed)
+    blocks = {(row.slot, row.doc.source, row.block) for row in mixed}
+    assert sorted(slot for slot, _, _ in blocks) == list(range(len(blocks)))
+
+
+@pytest.mark.parametrize(
+    "weights, span_slots",
+    [
+        ([16] + [1] * 16, 1),
+        ([1 + n**3 % 97 for n in range(60)] + [700, 1, 2], 7),
+        ([15_013, 7_001, 997, 31, 3, 1, 1], mixing.SPAN_SLOTS),
+    ],
+)
+def test_spans_scheduled_apart_match_the_sequential_scheduler(
+    spark, monkeypatch, weights, span_slots
+):
+    monkeypatch.setattr(mixing, "SPAN_SLOTS", span_slots)
+    found = sorted(
+        (row.phase, (row.stream, row.turn, row.release, row.deadline))
+        for row in mixing._one_period(spark, weights).collect()
+    )
+    assert found == list(enumerate(earliest_deadline_first(dict(enumerate(weights)), sum(weights))))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "no source")]])
 def test_tables_without_sources(spark, rows):
     docs = documents(spark, rows)
