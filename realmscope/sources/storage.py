@@ -75,6 +75,13 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(folder)]
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Cut the lineage with a scratch table. Unlike a checkpoint, it tells Spark its true size."""
+    table = f"{job_folder(rows.sparkSession, 'scratch')}/rows"
+    rows.write.parquet(table)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table)
+
+
 def store_bucketed(rows: DataFrame, key: str, path: str) -> DataFrame:
     """Write an intermediate table so that later joins and groupings on ``key`` do not shuffle it.
 
