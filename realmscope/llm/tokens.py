@@ -12,14 +12,14 @@ import json
 import os
 import re
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -379,7 +379,9 @@ def _decode(ids: pa.ListArray, spellings: pa.LargeBinaryArray) -> pa.StringArray
     return pa.array([text.decode(errors="replace") for text in spelt], pa.string())
 
 
-def bpe_encode(docs: DataFrame, tokenizer_path: str, round_trip: bool = False) -> DataFrame:
+def bpe_encode(
+    docs: DataFrame, tokenizer_path: str, round_trip: bool = False, carry: Sequence[str] = ()
+) -> DataFrame:
     """Encode texts with byte-level BPE; returns ``doc_id`` and ``ids``, without a shuffle.
 
     Greedy longest match proposes a word's tokens, array operations test every adjacent pair, and
@@ -388,7 +390,8 @@ def bpe_encode(docs: DataFrame, tokenizer_path: str, round_trip: bool = False) -
 
     Every row gives one row, in the same order, whether its id is null or repeated. A null text
     counts as empty and has no ids; texts of any length are encoded whole. A special token's
-    spelling gets its id, and no token is added. Other columns are ignored.
+    spelling gets its id, and no token is added. The columns to ``carry`` follow ``doc_id``; others
+    are ignored. An empty table gives an empty result.
     """
     context = docs.sparkSession.sparkContext
     shared, memo = context.broadcast(tuple(load_vocabulary(tokenizer_path))), context.broadcast({})
@@ -401,18 +404,22 @@ def bpe_encode(docs: DataFrame, tokenizer_path: str, round_trip: bool = False) -
             parts = _encode_texts(batch["text"], specials, encode_words, memo.value, OWN_MEMO_BYTES)
             for rows, ids in parts:
                 decoded = {"decoded": _decode(ids, vocabulary.spellings)} if round_trip else {}
-                yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": ids, **decoded})
+                carried = {name: batch[name][rows] for name in ("doc_id", *carry)}
+                yield pa.record_batch({**carried, "ids": ids, **decoded})
 
     text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
-    schema = "doc_id bigint, ids array<int>" + (", decoded string" if round_trip else "")
-    return docs.select(F.col("doc_id").cast("long"), text.alias("text")).mapInArrow(encode, schema)
+    texts = docs.select(F.col("doc_id").cast("long"), *carry, text.alias("text"))
+    added = "ids array<int>" + (", decoded string" if round_trip else "")
+    return texts.mapInArrow(encode, f"{texts.drop('text').schema.toNullable().toDDL()}, {added}")
 
 
 def bpe_decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """Turn ``ids`` back into ``text``, special tokens included; returns ``doc_id`` and ``text``.
 
     Null and unknown ids are skipped, a null list gives an empty text, and bytes that are not
-    UTF-8, as at the end of a cut sequence, become U+FFFD.
+    UTF-8, as at the end of a cut sequence, become U+FFFD. Every row gives one row, whether its id
+    is null or repeated, and lists of any length are decoded whole. Other columns are ignored, and
+    an empty table gives an empty result.
     """
     context = encoded.sparkSession.sparkContext
     spellings = context.broadcast(load_vocabulary(tokenizer_path).spellings)
@@ -424,24 +431,10 @@ def bpe_decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     return encoded.select("doc_id", decode("ids").alias("text"))
 
 
-def write_token_store(
-    docs: DataFrame,
-    path: str,
-    tokenizer_path: str,
-    end_id: int = END_ID,
-    stripe_bytes: int = STRIPE_BYTES,
-) -> None:
-    """Write each text's token ids and ``end_id`` to a new store, in order of ``doc_id``.
-
-    ``tokens`` holds one ORC file per range of ids. Stripes are read in parallel; their statistics,
-    row indexes and Bloom filters let a filter on ``doc_id`` skip all but a thousand rows. ``parts``
-    tells how many ids precede each file, and is written last. An existing store is not replaced.
-
-    Every row is stored: null ids come first, and a hash of the text orders rows of equal id. A
-    null or empty text has the end id alone; texts of any length are stored whole. Other columns
-    are ignored, and an empty table gives an empty store.
-    """
-    spark = docs.sparkSession
+def library_encoder(
+    spark: SparkSession, tokenizer_path: str
+) -> Callable[[pa.Array], Iterator[tuple[slice, pa.ListArray]]]:
+    """A function for tasks that gives the library's ids of non-null texts, slice by slice."""
     definition = _read_definition(tokenizer_path)
     names = _byte_names()
     specials = [added["content"].encode() for added in definition["added_tokens"]]
@@ -462,12 +455,48 @@ def write_token_store(
             borders.append(len(ids))
         return pa.ListArray.from_arrays(borders, np.array(ids, np.int32))
 
+    def encode(texts: pa.Array) -> Iterator[tuple[slice, pa.ListArray]]:
+        return _encode_texts(texts, specials, encode_words, memo.value, LIBRARY_MEMO_BYTES)
+
+    return encode
+
+
+def crc32_of_ids(ids: Column) -> Column:
+    """The CRC-32 of a list of ids as little-endian 32-bit integers."""
+
+    @F.arrow_udf("bigint")
+    def checksum(lists: pa.Array) -> pa.Array:
+        flat = lists.values.to_numpy().astype("<i4", copy=False)
+        spans = itertools.pairwise(lists.offsets.to_numpy())
+        return pa.array([zlib.crc32(flat[first:end]) for first, end in spans], pa.int64())
+
+    return checksum(ids)
+
+
+def write_token_store(
+    docs: DataFrame,
+    path: str,
+    tokenizer_path: str,
+    end_id: int = END_ID,
+    stripe_bytes: int = STRIPE_BYTES,
+) -> None:
+    """Write each text's token ids and ``end_id`` to a new store, in order of ``doc_id``.
+
+    ``tokens`` holds one ORC file per range of ids. Stripes are read in parallel; their statistics,
+    row indexes and Bloom filters let a filter on ``doc_id`` skip all but a thousand rows. ``parts``
+    tells how many ids precede each file, and is written last. An existing store is not replaced.
+
+    Every row is stored: null ids come first, and a hash of the text orders rows of equal id. A
+    null or empty text has the end id alone; texts of any length are stored whole. Other columns
+    are ignored, and an empty table gives an empty store.
+    """
+    spark = docs.sparkSession
+    encode = library_encoder(spark, tokenizer_path)
+
     def encode_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
         for batch in batches:
-            texts = batch["text"]
-            parts = _encode_texts(texts, specials, encode_words, memo.value, LIBRARY_MEMO_BYTES)
-            for rows, ids in parts:
+            for rows, ids in encode(batch["text"]):
                 ended = np.insert(ids.values.to_numpy(), ids.offsets.to_numpy()[1:], end_id)
                 offsets = ids.offsets.to_numpy() + np.arange(len(ids) + 1)
                 yield pa.record_batch(
@@ -542,13 +571,6 @@ def token_store_export(
     store = job_folder(spark, "token_store_export", out_dir)
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     write_token_store(docs, store, tokenizer_path or default_tokenizer_path())
-
-    @F.arrow_udf("bigint")
-    def crc32_of_ids(ids: pa.Array) -> pa.Array:
-        flat = ids.values.to_numpy().astype("<i4", copy=False)
-        spans = itertools.pairwise(ids.offsets.to_numpy())
-        return pa.array([zlib.crc32(flat[first:end]) for first, end in spans], pa.int64())
-
     return read_token_store(spark, store).select(
-        "doc_id", "start", "n_tokens", crc32_of_ids("ids").alias("ids_crc32")
+        "doc_id", "start", "n_tokens", crc32_of_ids(F.col("ids")).alias("ids_crc32")
     )

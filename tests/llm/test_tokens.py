@@ -117,6 +117,14 @@ def test_decoding_skips_unknown_ids_and_replaces_broken_characters(spark, path,
     }
 
 
+@pytest.mark.parametrize("rows", [odd_rows(), []])
+def test_decoding_takes_repeated_rows_long_lists_extra_columns_and_empty_tables(spark, path, rows):
+    encoded = tokens.bpe_encode(documents(spark, rows), path, carry=["score"])
+    assert [row.score for row in encoded.collect()] == ["extra"] * len(rows)
+    decoded = tokens.bpe_decode(encoded.withColumn("text", F.lit("extra")), path)
+    assert unordered(decoded.collect()) == unordered((n, text or "") for n, text in rows)
+
+
 def test_a_tokenizer_with_other_rules_is_refused(path, tmp_path):
     definition = json.loads(Path(path).read_text()) | {"normalizer": {"type": "Lowercase"}}
     (tmp_path / "lower.json").write_text(json.dumps(definition))
