@@ -27,7 +27,9 @@ SAMPLE_SPANS = 10_000
 # A span of at most 161 characters that ends between words where it can.
 SPAN = r"(?s).{1,160}(?:\s|\z)|.{1,160}"
 SPANS_PER_STEP = 400
-TRAINING_STEPS = 60
+# Training goes through the whole sample so many times, and a small one until it has so many steps.
+MIN_EPOCHS = 2
+MIN_STEPS = 60
 LEARNING_RATE = 0.1
 LEXICON_MIN_COUNT = 3
 
@@ -161,7 +163,8 @@ def _fit(spans: pa.Array, labels: np.ndarray, languages: list[str]) -> Tagger:
     ]
     weights, transitions = np.zeros((count, 2**FEATURE_BITS + count)), np.zeros((count, count))
     weight_squares, transition_squares = np.ones_like(weights), np.ones_like(transitions)
-    for found, truth in itertools.islice(itertools.cycle(texts), TRAINING_STEPS):
+    steps = max(MIN_STEPS, MIN_EPOCHS * len(texts))
+    for found, truth in itertools.islice(itertools.cycle(texts), steps):
         restarts = np.arange(len(truth)) == 0
         marginals, expected = forward_backward(_potentials(found, weights), restarts, transitions)
         observed = np.eye(count)[:, truth]
@@ -241,7 +244,8 @@ def predict_language(spark: SparkSession, tagger: Tagger, text: Column) -> Colum
     The score is the language's expected share of the words. Spans are in bytes of UTF-8, the end
     excluded. Texts of any length are labelled whole, and ties go to the first language by name. A
     text that is null or has no letter is ``und`` with score 0, as is every text if the tagger had
-    nothing to learn from. Being a column, this leaves rows and other columns as they are.
+    nothing to learn from. Being a column, this leaves rows and other columns as they are, and an
+    empty table stays empty.
     """
     if not tagger.languages:
         return F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.array()).cast(f"struct<{PREDICTION}>")

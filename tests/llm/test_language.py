@@ -1,9 +1,11 @@
 """The language tagger: its inference against enumeration, and its accuracy on unseen text."""
 
 import itertools
+import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -26,6 +28,58 @@ def predictions(spark, tagger, texts: list) -> list:
     return [row[0] for row in found.collect()]
 
 
+def plain_shares(tagger: language.Tagger, text: str) -> np.ndarray:
+    """Each language's expected share of a text, worked out word by word and feature by feature."""
+
+    def hashed(gram: str, *side: int) -> int:
+        value = 0
+        for code in (*map(ord, gram), *side):
+            value = (value + code) * int(language.HASH_MULTIPLIER) % 2**64
+        return value >> 64 - language.FEATURE_BITS
+
+    lexicons, potentials = [set(lexicon.to_pylist()) for lexicon in tagger.lexicons], []
+    for word in re.findall(r"[^\W\d_]+", text.lower()):
+        features = [2**language.FEATURE_BITS + n for n, has in enumerate(lexicons) if word in has]
+        for size in range(1, language.LONGEST_NGRAM + 1):
+            features += [hashed(word[at : at + size]) for at in range(len(word) - size + 1)]
+        for size in range(1, min(len(word), language.LONGEST_AFFIX) + 1):
+            features += [hashed(word[:size], 1), hashed(word[-size:], 2)]
+        potentials.append(np.exp(tagger.weights[:, features].sum(axis=1, dtype=float)))
+
+    def messages(ordered: list, steps: np.ndarray) -> list:
+        found = [np.ones(len(steps))]
+        for potential in ordered[:-1]:
+            found.append(found[-1] * potential / (found[-1] @ potential) @ steps)
+        return found
+
+    steps = np.exp(tagger.transitions)
+    odds = np.prod(
+        [potentials, messages(potentials, steps), messages(potentials[::-1], steps.T)[::-1]], axis=0
+    )
+    return (odds / odds.sum(axis=1, keepdims=True)).mean(axis=0)
+
+
+def test_whole_predictions_are_those_of_a_plain_tagger(spark, tagger):
+    texts = [
+        ", 7 ".join(prose(n, (n * (3 + k)) ** 2 % 90, name) for k, name in enumerate(SYLLABLES))
+        + " Unheard of Words"
+        for n in range(30)
+    ]
+    for text, found in zip(texts, predictions(spark, tagger, texts), strict=True):
+        shares = plain_shares(tagger, text)
+        assert found.score == pytest.approx(shares.max(), abs=1e-5)
+        assert found.score == pytest.approx(shares[tagger.languages.index(found.lang)], abs=1e-5)
+    assert predictions(spark, tagger, []) == []
+
+
+def test_the_end_of_a_large_sample_is_trained_on(monkeypatch):
+    monkeypatch.setattr(language, "SPANS_PER_STEP", 1)
+    names = ["north"] * (language.MIN_STEPS + 1) + ["south"] * 20
+    spans = pa.array([prose(n, 20, name) for n, name in enumerate(names)])
+    fitted = language._fit(spans, np.equal(names, "south").astype(int), ["north", "south"])
+    assert plain_shares(fitted, prose(999, 50, "south"))[1] > 0.9
+
+
 @pytest.mark.parametrize("lane_words, stickiness", [(128, 0), (2, 0), (3, 12)])
 def test_forward_backward_equals_summing_over_all_labellings(monkeypatch, lane_words, stickiness):
     monkeypatch.setattr(language, "LANE_WORDS", lane_words)
