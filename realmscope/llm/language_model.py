@@ -41,7 +41,6 @@ PARCELS = "sender bigint, receiver bigint, topic string, n_rows bigint, payload
 HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Weights travel as whole multiples of this step in their logarithm.
 LOG_STEP = 1 / 64
-# Up to so many customers, the number of tables is drawn from its exact distribution.
 EXACT_CUSTOMERS = 512
 BASE_SMOOTHING = 0.1
 SCORES = """
@@ -51,13 +50,19 @@ SCORES = """
 
 
 class Sampler(NamedTuple):
-    """The Pitman-Yor parameters of both levels, and how many sweeps to discard and to keep."""
+    """The Pitman-Yor parameters of both levels, and how many sweeps to discard and to keep.
+
+    Groups of up to ``exact_customers`` draw their tables exactly, and larger ones from a close
+    approximation. With ``math.inf`` every draw is exact, and a sweep takes time that grows with the
+    square of the largest count.
+    """
 
     discount: float = 0.8
     strength: float = 1.0
     burn_in: int = 1
     samples: int = 3
     seed: int = 0
+    exact_customers: float = EXACT_CUSTOMERS
 
 
 class _Sweep(NamedTuple):
@@ -147,31 +152,35 @@ def _sum_by(keys: np.ndarray, amounts: np.ndarray, size: int = 0) -> np.ndarray:
 
 
 def sample_tables(
-    customers: np.ndarray, log_weights: np.ndarray, discount: float, random: np.random.Generator
+    customers: np.ndarray,
+    log_weights: np.ndarray,
+    discount: float,
+    random: np.random.Generator,
+    exact_customers: float = EXACT_CUSTOMERS,
 ) -> np.ndarray:
     """Draw at how many tables each group of customers sits, given the weight of a new table.
 
     The chance of t tables is proportional to weight^t times the generalised Stirling number that
-    sums up all seatings at t tables. Large groups use the saddle point of that distribution.
+    sums up all seatings at t tables. Groups of over ``exact_customers`` use the saddle point of
+    that distribution.
     """
     tables = np.minimum(customers, 1)
-    few = np.flatnonzero((customers > 1) & (customers <= EXACT_CUSTOMERS))
-    most = customers[few].max(initial=1)
-    log_stirling = np.full((most + 1, most + 1), -np.inf)
-    log_stirling[1, 1] = 0
-    for seated in range(1, most):
-        joining = log_stirling[seated].copy()
-        joining[: seated + 1] += np.log(seated - discount * np.arange(seated + 1))
-        log_stirling[seated + 1, 1:] = np.logaddexp(joining[1:], log_stirling[seated, :-1])
+    few = np.flatnonzero((customers > 1) & (customers <= exact_customers))
     few = few[np.argsort(customers[few], kind="stable")]
+    # The numbers for 1, 2 and more tables are carried from one size of group to the next.
+    log_stirling = np.zeros(1)
     for group in np.split(few, run_starts(customers[few]))[1:]:
         options = np.arange(1, customers[group[0]] + 1)
-        log_odds = log_stirling[options[-1], options, None] + options[:, None] * log_weights[group]
+        for seated in range(len(log_stirling), len(options)):
+            joining = log_stirling + np.log(seated - discount * options[:seated])
+            opening = np.append(-np.inf, log_stirling)
+            log_stirling = np.logaddexp(np.append(joining, -np.inf), opening)
+        log_odds = log_stirling[:, None] + options[:, None] * log_weights[group]
         odds = np.exp(log_odds - log_odds.max(axis=0)).cumsum(axis=0)
         tables[group] += (odds < odds[-1] * random.random(len(group))).sum(axis=0)
 
     # The saddle point y solves weight * (1 - y) * y^(discount - 1) = customers; bisect on log y.
-    many = np.flatnonzero(customers > EXACT_CUSTOMERS)
+    many = np.flatnonzero(customers > exact_customers)
     log_ratio = log_weights[many] - np.log(customers[many])
     log_y, step = np.full(len(many), -256.0), 128.0
     while step > 1e-9:
@@ -298,7 +307,8 @@ def _sample_parent(
     slots = ids & 0xFFFFFFFF
     own_tables, customers = (total + _sum_by(slots, part, size) for total, part in zip(lone, sums))
 
-    tables = sample_tables(customers, np.full(size, math.log(table_weight)), discount, random)
+    log_weights = np.full(size, math.log(table_weight))
+    tables = sample_tables(customers, log_weights, discount, random, sampler.exact_customers)
     # The mass of tables not yet opened is shared among the words by its expectation.
     masses = random.gamma(customers - discount * tables) + table_weight * (customers > 0)
     openness = discount * random.gamma(sampler.strength / discount + own_tables)
@@ -323,9 +333,9 @@ def _sample_restaurants(
     _, openness, masses = _open(mail, "weights", 2)
     slots = _distinct(np.concatenate([contexts, words]))[1].reshape(2, -1)
     log_weights = (openness[slots[0]] + masses[slots[1]]) * LOG_STEP - math.log(total_mass)
-    shard = senders[0]
+    shard, discount = senders[0], sampler.discount
     random = np.random.default_rng([sampler.seed, sweep, shard, 2])
-    tables = sample_tables(customers, log_weights, sampler.discount, random)
+    tables = sample_tables(customers, log_weights, discount, random, sampler.exact_customers)
     seating = _post(f"seating {sweep}", shard, shard, tables)
     return pa.concat_tables([seating, _tally("tally+", shard, contexts, words, tables)])
 

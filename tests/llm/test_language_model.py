@@ -1,8 +1,10 @@
 """The Pitman-Yor model: its sampler, its counts, and that it is a probability distribution."""
 
 import math
+import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -26,6 +28,44 @@ def table_distribution(customers: int, weight: float, discount: float) -> np.nda
     return odds
 
 
+def sequential_scores(training: list[str], texts: list[str], sampler: Sampler) -> list[float]:
+    """Score by the textbook sampler, which takes out and seats again one customer at a time."""
+    draw, discount, strength = random.Random(0), sampler.discount, sampler.strength
+    seen = [pair for text in training for pair in pairwise(["", *text.split(), ""])]
+    asked = [list(pairwise(["", *text.split(), ""])) for text in texts]
+    uniform = 1 / (len({word for _, word in seen}) + 1)
+    # The context None is the parent.
+    tables, all_tables, all_customers = defaultdict(list), Counter(), Counter()
+
+    def odds(context: str | None, word: str) -> list[float]:
+        base = uniform if context is None else chance(None, word)
+        opening = (strength + discount * all_tables[context]) * base
+        return [*(size - discount for size in tables[context, word]), opening]
+
+    def chance(context: str | None, word: str) -> float:
+        return sum(odds(context, word)) / (strength + all_customers[context])
+
+    def move(context: str | None, word: str, change: int) -> None:
+        sizes = [*tables[context, word], 0]
+        weights = odds(context, word) if change > 0 else sizes
+        sizes[draw.choices(range(len(sizes)), weights)[0]] += change
+        before, tables[context, word] = len(sizes) - 1, [size for size in sizes if size]
+        all_customers[context] += change
+        if len(tables[context, word]) != before:
+            all_tables[context] += change
+            if context is not None:
+                move(None, word, change)
+
+    mean = dict.fromkeys((pair for pairs in asked for pair in pairs), 0.0)
+    for sweep in range(40):
+        for pair in seen:
+            for change in (-1, 1) if sweep else (1,):
+                move(*pair, change)
+        for pair in mean if sweep >= 10 else ():
+            mean[pair] += chance(*pair) / 30
+    return [sum(math.log10(mean[pair]) for pair in pairs) for pairs in asked]
+
+
 def assert_counts_match(found: list, rows: list[tuple], is_held_out) -> None:
     docs = [(doc_id, [*(text or "").encode().lower().split(), b""]) for doc_id, text in rows]
     counts = Counter(word for doc_id, words in docs if not is_held_out(doc_id) for word in words)
@@ -62,6 +102,23 @@ def test_large_groups_get_the_right_number_of_tables_on_average(weight):
     assert draws.mean() == pytest.approx(expected, rel=0.05)
 
 
+def test_large_groups_can_be_drawn_exactly():
+    draws = language_model.sample_tables(
+        np.full(20_000, 900), np.full(20_000, -4.0), 0.7, np.random.default_rng(0), math.inf
+    )
+    shares = np.bincount(draws, minlength=901) / len(draws)
+    np.testing.assert_allclose(shares, table_distribution(900, math.exp(-4), 0.7), atol=0.005)
+
+
+@pytest.mark.parametrize("sampler", [Sampler(), Sampler(exact_customers=math.inf)])
+def test_scores_are_within_two_percent_of_a_sequential_samplers(spark, sampler):
+    texts = ["of the " * 7 + prose(n, 40) for n in range(120)]
+    docs = documents(spark, list(enumerate(texts)))
+    scored = score_documents(docs, F.col("doc_id") < 20, sampler)
+    found = [row.score for row in sorted(scored.collect())]
+    assert found == pytest.approx(sequential_scores(texts[20:], texts, sampler), rel=0.02)
+
+
 def test_counts_and_base_scores_match_brute_force_across_shards(spark):
     rows = [*((n, "the " * 30 + prose(n, 60)) for n in range(60)), *odd_rows()]
     scored = score_documents(documents(spark, rows), F.col("doc_id") % 7 == 0, SHORT_CHAIN, 3_000)
