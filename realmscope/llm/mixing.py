@@ -6,50 +6,52 @@ ceil((j + 1) / w). Each slot goes to the released block with the earliest deadli
 then missed, so after any number of slots every stream is less than one block from its share.
 
 With whole-number weights the schedule repeats every ``sum(weights)`` slots. It is worked out once
-for that period, and a block finds its slot by arithmetic. Exact weights make the period as long as
-the mix, so it is cut into spans that are scheduled in parallel. Everything runs in the JVM.
+for that period, and a block finds its slot by arithmetic. The period may be as long as the mix and
+the sources as many as the documents, so it is scheduled by halving (Dekel and Sahni, 1983), in
+which every step is a ranking. Everything runs in the JVM.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+
+from realmscope.operators.timelines import with_running
+from realmscope.sources.storage import store
 
 BLOCK_DOCS = 4
-SPAN_SLOTS = 1_000
-MAX_BROADCAST_PERIOD = 20_000
-WEIGHT_RESOLUTION = 2_000
+# Unless told otherwise, a source is cut if it has over this share and over this many even shares.
 MAX_SOURCE_SHARE = 0.1
-# A stream is numbered in this many ranges per shuffle partition, so a large source is spread out.
-RANGES_PER_PARTITION = 8
+MAX_EVEN_SHARES = 2
+
+# The halvings within a span of 2 to this power slots need no shuffle.
+SPAN_BITS = 12
+MAX_BROADCAST_PERIOD = 20_000
+# A source is numbered in ranges of at most about so many rows, so a large one is spread out.
+RANGE_ROWS = 256
+
+Weights = DataFrame | Mapping[str | None, int]
+URGENCY = ["deadline", "stream"]
 
 
 def capped_weights(
-    docs: DataFrame,
-    max_share: float = MAX_SOURCE_SHARE,
-    resolution: int = WEIGHT_RESOLUTION,
-    block_docs: int = BLOCK_DOCS,
-) -> dict[str | None, int]:
-    """Each source's size in blocks, with no source counted as over ``max_share`` of the rows.
+    docs: DataFrame, max_share: float | None = None, block_docs: int = BLOCK_DOCS
+) -> DataFrame:
+    """Each ``source`` with its size in blocks as ``weight``, up to ``max_share`` of the rows.
 
     One period of a schedule with these weights and the same ``block_docs`` holds every row of
-    every source under the cap, so only an outsized source can have rows left over.
-
-    Rows without a source count as the one source ``""``. Sources with under one in ``resolution``
-    rows are pooled under ``None``, so the result is small however many there are. The pool weighs
-    as much as its members do, and is not capped itself.
+    every source under the cap, so only an outsized source can have rows left over. The usual cap
+    is a tenth of the rows, or twice an even share if that is more. Rows without a source count as
+    the one source ``""``.
     """
-    total = docs.count()
-    sizes = docs.groupBy(F.coalesce("source", F.lit("")).alias("source")).count()
-    large = F.col("count") * resolution >= total
-    capped = F.least("count", F.lit(math.ceil(max_share * total)))
-    return dict(
-        sizes.groupBy(F.when(large, F.col("source")).alias("stream"))
-        .agg(F.ceil(F.sum(capped) / block_docs))
-        .collect()
-    )
+    sizes = store(docs.groupBy(F.coalesce("source", F.lit("")).alias("source")).count())
+    total, sources = sizes.agg(F.sum("count"), F.count("*")).first()
+    if max_share is None:
+        max_share = max(MAX_SOURCE_SHARE, MAX_EVEN_SHARES / max(sources, 1))
+    capped = F.least("count", F.lit(math.ceil(max_share * (total or 0))))
+    return sizes.select("source", F.ceil(capped / block_docs).alias("weight"))
 
 
 def _scale(value: Column, times: Column, over: Column, round_up: bool = False) -> Column:
@@ -58,173 +60,228 @@ def _scale(value: Column, times: Column, over: Column, round_up: bool = False) -
     return F.call_function("div", product + over - 1 if round_up else product, over)
 
 
-def _one_period(spark: SparkSession, weights: list[int]) -> DataFrame:
-    """Each ``turn`` of each ``stream`` in a period: its ``release``, ``deadline`` and ``phase``.
+def _has_bit(name: str, bit: int) -> Column:
+    return F.getbit(name, F.lit(bit)) == 1
+
+
+def _queue_in_span(turns: DataFrame, interval: Column, contends: Column) -> DataFrame:
+    """Add each contender's ``place`` by urgency in its ``interval``, which lies in one ``span``."""
+    queue = Window.partitionBy("span", interval).orderBy(*URGENCY)
+    return turns.withColumn("place", F.count_if(contends).over(queue))
+
+
+def _queue_across_spans(turns: DataFrame, interval: Column, contends: Column) -> DataFrame:
+    """The same for intervals of any length, and rows that stand for ``size`` turns each."""
+    place = {"place": (F.sum, F.when(contends, F.col("size")))}
+    return with_running(turns.withColumn("interval", interval), ["interval"], URGENCY, place)
 
-    The phase is the slot that a scheduler filling one slot after the other would give the turn.
-    All that a span needs from earlier ones is which turns they left waiting. No slot is idle, so
-    how many turns wait at any slot (the backlog) follows from the releases alone, and those that
-    wait are always the ones with the latest deadlines.
+
+def _join_halves(turns: DataFrame, levels: range, queue: Callable[..., DataFrame]) -> DataFrame:
+    """Set bit n of ``fits`` if a turn's own interval of 2^n slots, taken alone, would serve it.
+
+    An interval's second half serves the most urgent of those that it would serve alone and those
+    that the first half leaves waiting.
     """
-    period, spans = F.lit(sum(weights)), math.ceil(sum(weights) / SPAN_SLOTS)
-    start, end, weight = F.col("start"), F.col("end"), F.col("weight")
-    turn, release = F.col("turn"), F.col("release")
-    turns_in_span = F.sequence(
-        _scale(start, weight, period), _scale(end, weight, period, round_up=True) - 1
-    )
-    turns = (
-        spark.range(0, sum(weights), SPAN_SLOTS)
-        .select(
-            F.col("id").alias("start"),
-            F.least(F.col("id") + SPAN_SLOTS, period).alias("end"),
-            F.posexplode(F.lit(weights).cast("array<bigint>")).alias("stream", "weight"),
-        )
-        .withColumn("turn", F.explode(turns_in_span))
-        .withColumn("release", _scale(turn, period, weight))
-        .withColumn("deadline", _scale(turn + 1, period, weight, round_up=True))
-    )
+    for level in levels:
+        fitted = _has_bit("fits", level)
+        contends = fitted == _has_bit("release", level)
+        fits = F.when(contends, F.col("place") <= 2**level).otherwise(fitted).cast("long")
+        turns = queue(turns, F.shiftright("release", level + 1), contends)
+        turns = turns.withColumn("fits", F.col("fits") + F.shiftleft(fits, level + 1))
+    return turns
 
-    # A stream's first turn in a span also stands for all of its earlier turns.
-    stands_for = F.when(turn == _scale(start, weight, period), turn + 1).otherwise(1)
-    released_by_end = F.sum(stands_for).over(Window.partitionBy("start"))
-    latest_first = Window.partitionBy("start").orderBy(release.desc(), F.col("stream").desc())
-    backlog_on_release = released_by_end - F.row_number().over(latest_first) - release
-    later_turns = latest_first.rowsBetween(Window.unboundedPreceding, -1)
-    same_turn = Window.partitionBy("stream", "turn").orderBy("start")
-    earlier_spans = same_turn.rowsBetween(Window.unboundedPreceding, -1)
-    # A turn's room is the lowest backlog between its release and the span's start. Of this turn
-    # and those released before it, no more than that many can still be waiting.
-    turns = (
-        turns.withColumn("backlog", F.when(release >= start, backlog_on_release))
-        .withColumn("lowest", F.least(F.min("backlog").over(later_turns), released_by_end - end))
-        .withColumn("room", F.min("lowest").over(earlier_spans).cast("int"))
-        .withColumn("bid", F.struct("deadline", "stream", "turn", "release"))
-    )
 
-    def keep_waiting(waiting: Column, earlier: Column) -> Column:
-        least_urgent_first = F.sort_array(F.array_append(waiting, earlier.bid), asc=False)
-        return F.slice(least_urgent_first, 1, earlier.room)
+def _choose_halves(turns: DataFrame, levels: range, queue: Callable[..., DataFrame]) -> DataFrame:
+    """Narrow ``phase`` down from the start of an interval that serves the turn, bit by bit.
 
-    def take_slot(state: Column, released: Column) -> Column:
-        def take(slot: Column) -> Column:
-            free = F.coalesce(F.array_remove(state.free, slot), state.free)
-            return F.struct(free.alias("free"), F.array_append(state.taken, slot).alias("taken"))
+    An interval's first half serves the most urgent of those that it would serve alone and those
+    that were waiting when it began.
+    """
+    phase, release = F.col("phase"), F.col("release")
+    for level in reversed(levels):
+        contends = (release < phase) | (release < phase + 2**level) & _has_bit("fits", level)
+        delay = F.when(contends & (F.col("place") <= 2**level), 0).otherwise(2**level)
+        turns = queue(turns, phase, contends).withColumn("phase", phase + delay)
+    return turns
 
-        # An array of one element gives the slot a name, so that it is looked for only once.
-        first_free = F.array_min(F.filter(state.free, lambda slot: slot >= released))
-        return F.transform(F.array(first_free), take)[0]
 
-    released_earlier = F.when(release < start, F.struct("release", "stream", "room", "bid"))
-    no_bids = F.array().cast(ArrayType(turns.schema["bid"].dataType))
-    all_free = F.struct(F.sequence(start, end - 1), F.array()).cast(
-        "struct<free: array<bigint>, taken: array<bigint>>"
-    )
+def schedule_turns(streams: DataFrame, period: int, slots: int) -> DataFrame:
+    """The ``release``, ``deadline`` and ``phase`` of each ``turn`` that is due within ``slots``.
+
+    ``streams`` has a ``stream`` and its ``weight``, and the weights add up to ``period``. The phase
+    is the slot that a scheduler filling one slot after the other would give the turn.
+    """
+    span_slots, levels = 2**SPAN_BITS, (slots - 1).bit_length()
     # Spans are few bytes but much work, so Spark must not merge their partitions by size.
-    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spans)
-    # In order of deadline, each turn takes the first free slot from its release on. One that
-    # finds none is served by a later span.
-    return (
-        turns.repartition(partitions, "start")
-        .groupBy("start", "end")
-        .agg(
-            F.sort_array(F.collect_list(released_earlier)).alias("earlier"),
-            F.collect_list(F.when(release >= start, F.col("bid"))).alias("fresh"),
+    usual = int(streams.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(usual, math.ceil(slots / span_slots))
+    weight, turn, first = F.col("weight"), F.col("turn"), F.col("first")
+    zero, last = F.lit(0).cast("long"), _scale(F.lit(slots), weight, F.lit(period)) - 1
+    turns = (
+        streams.where(last >= 0)
+        .withColumn("first", F.explode(F.sequence(zero, last, F.lit(span_slots))))
+        .repartition(partitions, "stream", first)
+        .withColumn("turn", F.explode(F.sequence(first, F.least(first + span_slots - 1, last))))
+        .select(
+            "stream",
+            turn,
+            _scale(turn, F.lit(period), weight).alias("release"),
+            _scale(turn + 1, F.lit(period), weight, round_up=True).alias("deadline"),
         )
-        .withColumn("waiting", F.aggregate("earlier", no_bids, keep_waiting))
-        .withColumn("bid", F.sort_array(F.concat("waiting", "fresh")))
-        .withColumn("phase", F.aggregate("bid.release", all_free, take_slot).taken)
-        .select(F.inline_outer(F.arrays_zip("bid", "phase")))
-        .where(F.col("phase").isNotNull())
-        .select("bid.*", "phase")
+        .withColumns({"span": F.shiftright("release", SPAN_BITS), "phase": zero})
+        .repartition(partitions, "span")
     )
+    inner, outer = range(min(levels, SPAN_BITS)), range(SPAN_BITS, levels)
+    turns = _queue_in_span(turns, F.col("release"), F.lit(True))
+    turns = turns.withColumn("fits", (F.col("place") == 1).cast("long"))
+    turns = _join_halves(turns, inner, _queue_in_span)
+
+    if outer:
+        # Turns that are due within their span are served there, and count as one urgent row.
+        turns, span_start = store(turns), F.shiftleft("span", SPAN_BITS)
+        due_in_span = F.col("deadline") <= span_start + span_slots
+        settled = turns.where(due_in_span).withColumn("phase", span_start)
+        crossing = (
+            settled.groupBy(span_start.alias("release"))
+            .agg(F.count("*").alias("size"))
+            .withColumns({"deadline": zero, "phase": zero, "fits": zero + span_slots})
+            .unionByName(turns.where(~due_in_span), allowMissingColumns=True)
+            .fillna({"size": 1})
+        )
+        crossing = _join_halves(crossing, outer, _queue_across_spans)
+        turns = (
+            _choose_halves(crossing, outer, _queue_across_spans)
+            .where(turn.isNotNull())
+            .select(settled.columns)
+            .union(settled)
+            .withColumn("span", F.shiftright("phase", SPAN_BITS))
+            .repartition(partitions, "span")
+        )
+    return _choose_halves(turns, inner, _queue_in_span).drop("span", "place", "fits")
+
+
+def _as_table(spark: SparkSession, weights: Weights) -> DataFrame:
+    """One ``weight`` for each ``source``."""
+    if not isinstance(weights, DataFrame):
+        sources = F.lit(list(weights)).cast("array<string>").alias("source")
+        amounts = F.lit(list(weights.values())).cast("array<decimal(38, 9)>").alias("weight")
+        weights = spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(sources, amounts)))
+    weight = F.sum("weight")
+    refusal = F.raise_error("weights must be whole numbers and not negative")
+    checked = F.when((weight >= 0) & (weight % 1 == 0), weight.cast("long")).otherwise(refusal)
+    return weights.groupBy("source").agg(checked.alias("weight"))
 
 
 def pfair_schedule(
-    docs: DataFrame, weights: Mapping[str | None, int], block_docs: int = BLOCK_DOCS, seed: int = 0
+    docs: DataFrame, weights: Weights, block_docs: int = BLOCK_DOCS, seed: int = 0
 ) -> DataFrame:
     """Give every row its place in a mix in which sources have the given whole-number ``weights``.
 
-    Returns the input row as the struct ``doc``, so that no column can clash, with its stream's
-    ``target_share``, its ``rank`` and ``block`` in the stream, the block's ``release``,
-    ``deadline`` and ``slot``, and ``in_mix``. The mix ends at the first slot that its stream
-    cannot fill; later rows keep their slots, with ``in_mix`` false. No row is used twice.
+    ``weights`` is a table of ``source`` and ``weight`` of any size, or a mapping. Returns the input
+    row as the struct ``doc``, so that no column can clash, with its stream's ``target_share``, its
+    ``rank`` and ``block`` in the stream, the block's ``release``, ``deadline`` and ``slot``, and
+    ``in_mix``. Of equal deadlines the first source by name wins. The mix ends at the first slot
+    that its stream cannot fill; later rows keep their slots, with ``in_mix`` false. No row is used
+    twice, and each is shuffled once.
 
-    A null source counts as ``""``. All sources that are not named form one stream, which has the
-    weight of ``None``. Rows without a positive weight have no slot. A stream is shuffled by a
+    A null source counts as ``""``. All sources that are not named form one last stream, which has
+    the weight of ``None``. Rows without a positive weight have no slot. A stream is shuffled by a
     hash of id, text and ``seed``, so null or repeated ids and texts of any length count like all
     others, and its last block may be short. An empty table gives an empty schedule.
     """
-    spark = docs.sparkSession
-    if any(weight < 0 for weight in weights.values()) or block_docs < 1:
-        raise ValueError("weights must not be negative, and a block must hold a document")
-    names = [*sorted(name for name in weights if name is not None), None]
-    divisor = math.gcd(*weights.values()) or 1
-    stream_weights = [weights.get(name, 0) // divisor for name in names]
-    # Streams without weight get no turn, and come last so that the others count from 0.
-    streams = sorted(zip(names, stream_weights), key=lambda stream: stream[1] == 0)
-    number_of = {name: number for number, (name, _) in enumerate(streams)}
-    scheduled = [weight for _, weight in streams if weight]
-    period, others = sum(scheduled) or 1, number_of.pop(None)
-
-    named = F.map_from_arrays(F.lit(list(number_of)), F.lit(list(number_of.values())))
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    range_bits = (RANGES_PER_PARTITION * partitions).bit_length()
-    source = F.coalesce("source", F.lit(""))
+    if block_docs < 1:
+        raise ValueError("a block must hold a document")
+    weights = _as_table(docs.sparkSession, weights)
+    source, weight, block = F.col("source"), F.col("weight"), F.col("block")
+    name = F.when(weight.isNotNull(), source)
+    stream = F.struct(name.isNull().alias("unnamed"), F.coalesce(name, F.lit("")).alias("name"))
+
+    range_bits, a_range = (docs.count() // RANGE_ROWS + 1).bit_length(), ["source", "lot_range"]
     dealt = docs.select(
         F.struct("*").alias("doc"),
-        F.coalesce(named.cast("map<string, int>")[source], F.lit(others)).alias("stream"),
+        F.coalesce(source, F.lit("")).alias("source"),
         F.xxhash64("doc_id", "text", F.lit(seed)).alias("lot"),
     ).withColumn("lot_range", F.shiftright("lot", 64 - range_bits))
+    ranges = dealt.groupBy(a_range).count().join(weights, "source", "left")
+    ranges = with_running(
+        ranges.select(*a_range, "count", stream.alias("stream")),
+        keys=["stream"],
+        order=["lot_range", "source"],
+        aggregates={"through": (F.sum, F.col("count"))},
+    ).withColumn("before", F.col("through") - F.col("count"))
 
-    range_sizes = dealt.groupBy("stream", "lot_range").count()
-    up_to_here = Window.partitionBy("stream").orderBy("lot_range")
-    range_starts = range_sizes.select(
-        "stream", "lot_range", (F.sum("count").over(up_to_here) - F.col("count")).alias("before")
-    )
-    in_range = Window.partitionBy("stream", "lot_range").orderBy("lot", "doc.doc_id", "doc.source")
-    weight = F.get(F.lit(scheduled).cast("array<bigint>"), F.col("stream"))
-    block = F.col("block")
-    blocks = (
-        dealt.join(range_starts, ["stream", "lot_range"])
-        .withColumn("rank", F.col("before") + F.row_number().over(in_range) - 1)
-        .withColumn("block", F.floor(F.col("rank") / block_docs))
-        .withColumn("turn", block % weight)
-    )
+    # A stream's ``block`` here is the first that it cannot fill.
+    filled = ranges.groupBy("stream").agg(F.ceil(F.sum("count") / block_docs).alias("block"))
+    streams = weights.where(weight > 0).select(stream.alias("stream"), weight)
+    streams = store(streams.join(filled, "stream", "left").fillna({"block": 0}))
+    period, needed = streams.agg(F.sum(weight), F.max((block + 2) / weight)).fillna(1).first()
+    slots = min(period, math.ceil(period * needed))
+    turns = store(schedule_turns(streams, period, slots))
+    turns = turns.hint("broadcast" if slots <= MAX_BROADCAST_PERIOD else "merge")
+
+    def scheduled(blocks: DataFrame) -> DataFrame:
+        cycle_start = F.call_function("div", block, weight) * period
+        times = {"release": "release", "deadline": "deadline", "slot": "phase"}
+        return (
+            blocks.withColumn("turn", block % weight)
+            .join(turns, ["stream", "turn"], "left")
+            .withColumns({time: cycle_start + F.col(offset) for time, offset in times.items()})
+        )
 
-    turns = _one_period(spark, scheduled or [1])
-    if period <= MAX_BROADCAST_PERIOD:
-        turns = F.broadcast(turns)
-    cycle_start = F.floor(block / weight) * period
-    slot = cycle_start + F.col("phase")
-    every_stream = spark.range(len(scheduled), numPartitions=1).select(
-        F.col("id").cast("int").alias("stream"), F.lit(0).alias("count")
+    [end_of_mix] = scheduled(streams).agg(F.min("slot")).first()
+    first_block = F.floor(F.col("before") / block_docs)
+    own_blocks = F.sequence(first_block, F.floor((F.col("through") - 1) / block_docs))
+    ranges = ranges.join(streams.drop("block"), "stream", "left")
+    ticket = F.struct(block, "release", "deadline", "slot")
+    tickets = (
+        scheduled(ranges.withColumn("block", F.explode(own_blocks)))
+        .repartition(*a_range)
+        .groupBy(*a_range, "before", weight)
+        .agg(F.sort_array(F.collect_list(ticket)).alias("tickets"))
     )
-    end_of_mix = (
-        range_sizes.select("stream", "count")
-        .unionByName(every_stream)
-        .groupBy("stream")
-        .agg(F.ceil(F.sum("count") / block_docs).alias("block"))
-        .withColumn("turn", block % weight)
-        .join(turns, ["stream", "turn"])
-        .agg(F.min(slot))
-        .scalar()
+
+    in_range = Window.partitionBy(a_range).orderBy("lot", "doc.doc_id", "doc.source")
+    own_ticket = (F.floor(F.col("rank") / block_docs) - first_block).cast("int")
+    return (
+        dealt.withColumn("place", F.row_number().over(in_range))
+        .join(tickets.hint("merge"), a_range)
+        .withColumn("rank", F.col("before") + F.col("place") - 1)
+        .withColumn("ticket", F.get("tickets", own_ticket))
+        .withColumn("target_share", F.coalesce(weight / period, F.lit(0.0)))
+        .select("doc", "target_share", "rank", "ticket.*")
+        .withColumn("in_mix", F.coalesce(F.col("slot") < F.lit(end_of_mix), F.lit(False)))
     )
-    return blocks.join(turns, ["stream", "turn"], "left").select(
-        "doc",
-        F.coalesce(weight / period, F.lit(0.0)).alias("target_share"),
-        "rank",
-        "block",
-        (cycle_start + F.col("release")).alias("release"),
-        (cycle_start + F.col("deadline")).alias("deadline"),
-        slot.alias("slot"),
-        F.coalesce(slot < end_of_mix, slot.isNotNull()).alias("in_mix"),
+
+
+def in_written_order(rows: DataFrame) -> DataFrame:
+    """The rows of a Parquet table as the struct ``doc``, sorted by their ``position`` from 0.
+
+    Spark reads the largest files first, so the order of a mix has to be recovered from the names
+    of its files. Rows that do not come from files keep the order that they have, with rising
+    positions that need not be consecutive.
+    """
+    doc = F.struct("*").alias("doc")
+    try:
+        origin = rows.metadataColumn("_metadata")
+        placed = rows.select(doc, origin.file_path.alias("file"), origin.row_index.alias("row"))
+    except AnalysisException:
+        return rows.select(doc, F.monotonically_increasing_id().alias("position"))
+
+    # One row per file, so no larger than the list of files that the read needs anyway.
+    up_to_here, size = Window.orderBy(F.length("file"), "file"), F.col("size")
+    files = (
+        placed.groupBy("file")
+        .agg((F.max("row") + 1).alias("size"))
+        .select("file", (F.sum(size).over(up_to_here) - size).alias("before"))
     )
+    position = (F.col("before") + F.col("row")).alias("position")
+    return placed.join(F.broadcast(files), "file").select("doc", position).orderBy("position")
 
 
-def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Schedule all documents into a mix that no single source dominates."""
+def source_mix(spark: SparkSession, data_dir: str, weights: Weights | None = None) -> DataFrame:
+    """Schedule all documents by ``weights``, or else into a mix that no single source dominates."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     # The schedule needs a text only to shuffle by, so its hash travels in its place.
-    narrow = docs.select("doc_id", "source", F.xxhash64("text").alias("text"))
-    schedule = pfair_schedule(narrow, capped_weights(docs))
+    narrow = store(docs.select("doc_id", "source", F.xxhash64("text").alias("text")))
+    schedule = pfair_schedule(narrow, capped_weights(narrow) if weights is None else weights)
     return schedule.select("doc.doc_id", "doc.source", *schedule.drop("doc").columns)

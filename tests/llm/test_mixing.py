@@ -1,9 +1,12 @@
 """The mix against a scheduler that fills one slot after the other."""
 
+import itertools
+import re
 from collections import Counter
 from fractions import Fraction
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from realmscope.llm import mixing
@@ -72,11 +75,12 @@ def test_a_named_source_without_rows_ends_the_mix_at_its_first_slot(spark):
     assert sorted(row.slot for row in found.collect()) == [0, 1, 2]
 
 
-def test_an_outsized_source_is_capped_and_tiny_ones_are_pooled(spark):
+def test_an_outsized_source_is_capped_and_tiny_ones_keep_their_own_weights(spark):
     sources = ["hot"] * 700 + ["a"] * 100 + ["b"] * 50 + [f"tiny{n}" for n in range(149)] + [None]
     docs = documents(spark, [(n, "text", None, source) for n, source in enumerate(sources)])
-    weights = mixing.capped_weights(docs, max_share=0.2, resolution=100, block_docs=1)
-    assert weights == {"hot": 200, "a": 100, "b": 50, None: 150}
+    weights = mixing.capped_weights(docs, max_share=0.2, block_docs=1)
+    tiny = {source or "": 1 for source in sources[850:]}
+    assert dict(weights.collect()) == {"hot": 200, "a": 100, "b": 50, **tiny}
     mixed = mixing.pfair_schedule(docs, weights, 1).where(F.col("in_mix"))
     counts = dict(mixed.groupBy("doc.source").count().collect())
     assert (counts["a"], counts["b"], len(counts)) == (100, 50, 153)
@@ -108,21 +112,64 @@ def test_hundreds_of_unequal_sources_keep_every_row(spark, hot_rows):
     assert sorted(slot for slot, _, _ in blocks) == list(range(len(blocks)))
 
 
+def test_each_of_three_thousand_small_sources_stays_within_one_block(spark):
+    sizes = {f"small{n}": 1 + n % 8 for n in range(3_000)} | {"large": 6_500}
+    docs = documents(spark, [(n, "text", None, s) for n, s in enumerate(Counter(sizes).elements())])
+    found = mixing.pfair_schedule(docs, mixing.capped_weights(docs, 1, 1), 1).collect()
+    assert sorted(row.slot for row in found if row.in_mix) == list(range(20_000))
+    # A source is furthest behind just before each of its slots, and furthest ahead just after.
+    for row in found:
+        share = Fraction(sizes[row.doc.source], 20_000)
+        assert row.target_share == float(share)
+        assert share * row.slot - row.block < 1 and row.block + 1 - share * (row.slot + 1) < 1
+
+
+def test_a_few_unequal_sources_are_not_cut_unless_weights_say_so(spark, tmp_path):
+    sources = Counter(a=600, b=300, c=100).elements()
+    docs = documents(spark, [(n, "text", None, source) for n, source in enumerate(sources)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    # Weights in tokens, say, give a period that is far longer than the mix.
+    evenly = {"a": 10**15 + 2, "b": 10**15 + 1, "c": 10**15}
+    for weights, kept in ((None, [600, 300, 100]), (evenly, [104, 104, 100])):
+        mixed = mixing.source_mix(spark, str(tmp_path), weights).where(F.col("in_mix"))
+        assert dict(mixed.groupBy("source").count().collect()) == dict(zip("abc", kept))
+
+
+@pytest.mark.parametrize("weight", [-1, 0.5])
+def test_weights_that_are_not_counts_are_refused(spark, weight):
+    with pytest.raises(PySparkException, match="whole numbers"):
+        mixing.pfair_schedule(documents(spark, [(1, "text", None, "a")]), {"a": weight})
+
+
+def test_a_long_period_is_not_broadcast_and_documents_are_shuffled_once(spark, monkeypatch):
+    # Only the plan matters here, so the period's table is left as small as a broadcast could wish.
+    whole = mixing.schedule_turns
+    monkeypatch.setattr(mixing, "schedule_turns", lambda streams, n, _: whole(streams, n, 2))
+    docs = documents(spark, [(n, "text", None, source) for n, source in enumerate("aab")])
+    schedule = mixing.pfair_schedule(docs, {"a": 9_999_999, "b": 1})
+    plan = schedule._jdf.queryExecution().executedPlan().toString().splitlines()
+    joins = [line for line in plan if re.search(r"Join \[[^]]*(turn|lot_range)#", line)]
+    assert len(joins) == 2 and all("SortMergeJoin" in line for line in joins)
+    above_the_documents = itertools.takewhile(lambda line: "Scan" not in line, plan)
+    assert sum("Exchange" in line for line in above_the_documents) == 1
+
+
 @pytest.mark.parametrize(
-    "weights, span_slots",
+    "weights, span_bits",
     [
-        ([16] + [1] * 16, 1),
-        ([1 + n**3 % 97 for n in range(60)] + [700, 1, 2], 7),
-        ([15_013, 7_001, 997, 31, 3, 1, 1], mixing.SPAN_SLOTS),
+        ([16] + [1] * 16, 0),
+        ([1 + n**3 % 97 for n in range(60)] + [700, 1, 2], 3),
+        ([15_013, 7_001, 997, 31, 3, 1, 1], mixing.SPAN_BITS),
     ],
 )
 def test_spans_scheduled_apart_match_the_sequential_scheduler(
-    spark, monkeypatch, weights, span_slots
+    spark, monkeypatch, weights, span_bits
 ):
-    monkeypatch.setattr(mixing, "SPAN_SLOTS", span_slots)
+    monkeypatch.setattr(mixing, "SPAN_BITS", span_bits)
+    streams = spark.createDataFrame(enumerate(weights), "stream int, weight bigint")
     found = sorted(
         (row.phase, (row.stream, row.turn, row.release, row.deadline))
-        for row in mixing._one_period(spark, weights).collect()
+        for row in mixing.schedule_turns(streams, sum(weights), sum(weights)).collect()
     )
     assert found == list(enumerate(earliest_deadline_first(dict(enumerate(weights)), sum(weights))))
 
