@@ -2,12 +2,14 @@
 
 Documents without a clear language go first, then exact and near copies. What is left is mixed to
 target weights and encoded. Each stage is written as Parquet and read again by the next, so a lost
-executor costs part of one stage, and every stage's output can be inspected.
+executor costs part of one stage, and every stage's output can be inspected. Clean documents that
+the weights leave no room for are kept in ``surplus``, for a later mix.
 
 All stages but the last return rows of their input unchanged, extra columns included. Ids may be
 null or repeated, texts of any length count whole, and an empty table stays empty.
 
-    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUT_DIR
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUT_DIR \\
+        [--weights TABLE]
 """
 
 import argparse
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from realmscope.llm.duplicates import find_exact_duplicates, find_near_duplicates, keep_documents
 from realmscope.llm.language import keep_identified, train_tagger
-from realmscope.llm.mixing import capped_weights, pfair_schedule
+from realmscope.llm.mixing import Weights, capped_weights, in_written_order, pfair_schedule
 from realmscope.llm.tokens import bpe_encode, default_tokenizer_path
 from realmscope.sources.storage import job_folder
 
@@ -51,23 +53,37 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return keep_documents(docs, find_near_duplicates(docs, shingle_words=3, max_distance=3))
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources, in training order, leaving out what an outsized one has too much.
+def mix_sources(
+    spark: SparkSession,
+    docs: DataFrame,
+    sf_dir: str,
+    weights: Weights | None = None,
+    surplus_table: str | None = None,
+) -> DataFrame:
+    """Interleave the sources by their ``weights``, in training order.
 
-    Rows without a source count as one source. Very small sources are mixed as one stream.
+    Without weights, sources count by their size and only an outsized one is capped. What a source
+    has too much is left out, and is written to ``surplus_table`` if one is named. Rows without a
+    source count as one source, and of equal deadlines the first source by name wins.
     """
-    schedule = pfair_schedule(docs, capped_weights(docs))
+    schedule = pfair_schedule(docs, capped_weights(docs) if weights is None else weights)
+    if surplus_table:
+        schedule.where(~F.col("in_mix")).select("doc.*").write.parquet(surplus_table)
     return schedule.where(F.col("in_mix")).orderBy("slot", "rank").select("doc.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row its token ``ids``, and the digest of the text that they decode to.
 
-    A null or empty text has no ids.
+    Rows stay in the order in which they were written, and ``position`` records it. A null or empty
+    text has no ids.
     """
     spark.conf.set(BATCH_SETTING, BATCH_LIMIT)
-    return bpe_encode(docs, default_tokenizer_path(), round_trip=True).select(
+    ordered = in_written_order(docs.select("doc_id", "text")).select("doc.*", "position")
+    encoded = bpe_encode(ordered, default_tokenizer_path(), round_trip=True, carry=["position"])
+    return encoded.select(
         "doc_id",
+        "position",
         "ids",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
@@ -83,25 +99,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, keeping each one's output under its name."""
+def run(
+    spark: SparkSession, sf_dir: str, out_dir: str | None = None, weights: Weights | None = None
+) -> DataFrame:
+    """Apply the stages to ``documents``, keeping each one's output under its name.
+
+    Returns the encoded rows in training order, in which the last stage's files lie too.
+    """
     out_dir = job_folder(spark, "corpus_pipeline", out_dir)
+    options = {mix_sources: {"weights": weights, "surplus_table": f"{out_dir}/surplus"}}
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     usual_limit = spark.conf.get(BATCH_SETTING)
     try:
         for name, stage in STAGES:
-            result = stage(spark, docs, sf_dir)
+            result = stage(spark, docs, sf_dir, **options.get(stage, {}))
             result.write.parquet(f"{out_dir}/{name}")
             docs = spark.read.schema(result.schema).parquet(f"{out_dir}/{name}")
     finally:
         spark.conf.set(BATCH_SETTING, usual_limit)
-    return docs
+    return docs.orderBy("position")
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
     parser.add_argument("data_dir", help="folder that holds documents.parquet")
     parser.add_argument("out_dir", help="new folder for the output of every stage")
+    parser.add_argument("--weights", help="Parquet table of source and whole-number weight")
     arguments = parser.parse_args()
     with SparkSession.builder.appName("corpus pipeline").getOrCreate() as session:
-        run(session, arguments.data_dir, arguments.out_dir)
+        targets = session.read.parquet(arguments.weights) if arguments.weights else None
+        run(session, arguments.data_dir, arguments.out_dir, targets)
