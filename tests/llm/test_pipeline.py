@@ -2,10 +2,13 @@
 
 import hashlib
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from realmscope.llm.mixing import pfair_schedule
 from tests.llm.corpora import documents, odd_rows, prose, unordered
 
 
@@ -30,12 +33,33 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path, out
     assert all(len(row.text or "") < 30 for row in unidentified)
     assert Counter(row.doc_id for row in copies) == Counter([0, 9008, None, -(2**63)])
     assert [row.doc_id for row in near_copies] == [1_001]
-    assert {row.source for row in surplus} == {"hot"} and 75 < len(surplus) < 95
+    # Of 14 sources, none may have over a seventh of the rows, give or take two blocks.
+    assert {row.source for row in surplus} == {"hot"}
+    assert 0 <= 120 - len(surplus) - kept[-2].total() / 7 <= 8
+    assert unordered(spark.read.parquet(f"{out_dir}/surplus").collect()) == unordered(surplus)
 
     digests = [(row.doc_id, hashlib.sha256(row.text.encode()).hexdigest()) for row in kept[-1]]
     assert unordered((row.doc_id, row.decoded_sha256) for row in encoded) == unordered(digests)
 
 
+def test_the_encoded_files_and_rows_are_in_the_order_of_a_mix_by_given_weights(
+    spark, tmp_path, out_dir
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [(n, prose(n, 20 + n**2 % 300), None, "ab"[n % 2]) for n in range(320)]
+    documents(session, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    encoded = corpus_pipeline.run(session, str(tmp_path), out_dir, {"a": 2, "b": 1}).collect()
+
+    schedule = pfair_schedule(documents(spark, rows), {"a": 2, "b": 1}).where("in_mix")
+    expected = [row.doc.doc_id for row in schedule.orderBy("slot", "rank").collect()]
+    assert [n % 2 for n in expected] == ([0] * 8 + [1] * 4) * 20
+    assert [(row.position, row.doc_id) for row in encoded] == list(enumerate(expected))
+    files = sorted(Path(out_dir, "bpe_encoding").glob("*.parquet"))
+    assert [n for file in files for n in pq.read_table(file)["doc_id"].to_pylist()] == expected
+    assert len(files) > 4 and spark.read.parquet(f"{out_dir}/surplus").count() == 80
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[1:]])
 def test_later_stages_take_rows_that_the_first_would_reject(spark, stage):
     docs = documents(spark, [(None, None)])
