@@ -2,7 +2,8 @@
 
 A table that changes over time gets one ``batch=N`` folder per change, which counts only once
 Spark has marked it complete. Readers therefore see whole batches, and a stopped batch can simply
-be written again. Superseded folders are left to the storage's retention policy.
+be written again. A table that only grows has such folders within each of its days. Superseded
+folders are left to the storage's retention policy.
 """
 
 import atexit
@@ -11,10 +12,12 @@ import shutil
 import tempfile
 import time
 import uuid
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 COMPACT_EVERY = 16
 MIN_BACKFILL_BATCHES = 3
@@ -115,43 +118,90 @@ def finished_batches(spark: SparkSession, table: str, before: float = math.inf)
     return numbers
 
 
-def append_new(rows: DataFrame, table: str, key: list[str], split_by: str) -> DataFrame:
-    """Add the rows whose non-null ``key`` a table lacks, and return the folders that they fall in.
+def _read_folders(
+    spark: SparkSession, table: str, schema: str | StructType, folders: Iterable[str]
+) -> DataFrame:
+    """The declared columns in some folders of a table, those that split it included."""
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    paths = [f"{table}/{folder}" for folder in folders]
+    reader = spark.read.option("basePath", table) if paths else spark.read
+    return reader.schema(declared).parquet(*paths).select(declared.names)
+
+
+def _overwrite_folders(rows: DataFrame, table: str, split_by: list[str]) -> None:
+    """Replace the folders that ``rows`` fall in, and leave the others.
 
-    Repeated rows, files in any order and replayed batches therefore do no harm. Only the folders
-    at hand are read, and in them only the range of the first key column that ``rows`` span, so the
-    cost does not grow with the table's age. Copies of a row must agree in ``split_by``.
+    Each attempt is staged in a hidden folder of its own. Appending would share one with all earlier
+    attempts, and so publish the finished tasks of an attempt that was killed.
     """
-    spark, leading = rows.sparkSession, F.col(key[0])
-    values, *bounds = rows.agg(
-        F.collect_set(F.col(split_by).cast("string")),
+    writer = rows.hint("rebalance", split_by[0]).write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(table, mode="overwrite", partitionBy=split_by)
+
+
+def append_new(
+    rows: DataFrame, table: str, key: list[str], split_by: str, batch_id: int
+) -> DataFrame:
+    """Store the rows whose non-null ``key`` no earlier batch brought, once each, and return them.
+
+    Repeated rows and files in any order do no harm. A replayed batch replaces whatever its first
+    attempt left, and returns the same rows. Only the folders at hand are read, and in them only the
+    range of the first key column that ``rows`` span, so the cost does not grow with the table's
+    age. Copies of a row must agree in ``split_by``. If there is a column ``may_repeat``, only the
+    rows for which it is true are looked for.
+    """
+    spark, part = rows.sparkSession, F.concat(F.lit(f"{split_by}="), F.col(split_by).cast("string"))
+    in_doubt = F.col("may_repeat") if "may_repeat" in rows.columns else F.lit(True)
+    leading = F.when(in_doubt, F.col(key[0]))
+    parts, parts_in_doubt, *bounds = rows.agg(
+        F.collect_set(part),
+        F.collect_set(F.when(in_doubt, part)),
         F.min(leading).cast("string"),
         F.max(leading).cast("string"),
     ).first()
+    rows = rows.drop("may_repeat")
 
-    def touched() -> DataFrame:
-        names = {f"{split_by}={value}" for value in values}.intersection(list_folder(spark, table))
-        if not names:
-            return rows.limit(0)
-        reader = spark.read.schema(rows.schema).option("basePath", table)
-        return reader.parquet(*(f"{table}/{name}" for name in names))
+    def batches() -> list[tuple[str, int]]:
+        names = ((part, name) for part in parts for name in list_folder(spark, f"{table}/{part}"))
+        return [(part, int(name.removeprefix("batch="))) for part, name in names if "=" in name]
 
-    (
-        rows.distinct()
-        .join(touched().where(leading.between(*bounds)), key, "left_anti")
-        .hint("rebalance", split_by)
-        .write.mode("append")
-        .partitionBy(split_by)
-        .parquet(table)
-    )
-    return touched()
+    def read(wanted: Iterable[tuple[str, int]]) -> DataFrame:
+        return _read_folders(spark, table, rows.schema, (f"{p}/batch={n}" for p, n in wanted))
+
+    stored = batches()
+    if any(number > batch_id for _, number in stored):
+        raise ValueError(f"{table} is ahead of batch {batch_id}; was its checkpoint lost?")
+    earlier = read((part, n) for part, n in stored if n < batch_id and part in parts_in_doubt)
+    new = rows.distinct().join(earlier.where(F.col(key[0]).between(*bounds)), key, "left_anti")
+    _overwrite_folders(new.withColumn("batch", F.lit(batch_id)), table, [split_by, "batch"])
+    return read((part, number) for part, number in batches() if number == batch_id)
+
+
+def replace_parts(rows: DataFrame, table: str, split_by: str, batch_id: int) -> None:
+    """Replace the folders of a plain split table with ``rows``, which may be derived from them.
+
+    The rows are stored beside the table first. A batch that stopped while it replaced folders goes
+    on from that copy, and never from a half-replaced table.
+    """
+    spark, staged = rows.sparkSession, f"{table}_staged"
+    if not {f"batch={batch_id}", "_SUCCESS"}.issubset(list_folder(spark, staged)):
+        writer = rows.withColumn("batch", F.lit(batch_id)).write.partitionBy("batch")
+        writer.option("partitionOverwriteMode", "static").parquet(staged, mode="overwrite")
+    _overwrite_folders(read_parts(spark, staged, rows.schema), table, [split_by])
+
+
+def read_parts(
+    spark: SparkSession, table: str, schema: str | StructType, values: Iterable | None = None
+) -> DataFrame:
+    """The rows of a split table for some ``values`` or for all; none if it does not exist yet."""
+    parts = {name.partition("=")[2]: name for name in list_folder(spark, table) if "=" in name}
+    wanted = parts if values is None else parts.keys() & map(str, values)
+    return _read_folders(spark, table, schema, (parts[value] for value in wanted))
 
 
 def read_since(spark: SparkSession, table: str, schema: str, since: datetime) -> DataFrame:
     """The rows from ``since`` on in a table that is split by the ``day`` of its ``ts``."""
-    first_day = f"day={since.date()}"
-    days = [f"{table}/{name}" for name in list_folder(spark, table) if name >= first_day]
-    return spark.read.schema(schema).parquet(*days).where(F.col("ts") >= since.isoformat())
+    days = [name for name in list_folder(spark, table) if name >= f"day={since.date()}"]
+    return _read_folders(spark, table, schema, days).where(F.col("ts") >= since.isoformat())
 
 
 def changes_between(standing: DataFrame, due: DataFrame, key: list[str]) -> DataFrame:
@@ -179,7 +229,9 @@ def merge_batch(
     Parquet has no merge, and rewriting a large table for every micro-batch would not do. A batch
     stores only its changes, and every ``compact_every`` batches they are folded into a snapshot,
     which bounds what :func:`read_merged` has to reconcile. Repeating a batch changes nothing.
-    Snapshots are split by the column ``split_by``, so that a filter on it skips most of them.
+
+    Snapshots are split by the non-null column ``split_by``, so that a filter on it skips most of
+    them. Each then holds only the parts that changed since the one before.
     """
     spark = changes.sparkSession
     if "remove" not in changes.columns:
@@ -193,22 +245,43 @@ def merge_batch(
         numbered = changes.withColumn("batch_id", F.lit(batch_id).cast("long"))
         numbered.write.mode("overwrite").parquet(f"{table}/changes/batch={batch_id}")
         if batch_id - snapshots[-1] >= compact_every:
-            current = read_merged(spark, table, changes.drop("remove").schema.toDDL(), key)
+            rows, later = _layers(spark, table, changes.drop("remove").schema.toDDL(), math.inf)
+            current = _apply_changes(rows, later, key)
+            if split_by:
+                left = rows.join(later, key, "left_semi").select(split_by)
+                [parts] = left.union(later.select(split_by)).agg(F.collect_set(split_by)).first()
+                # A blank row gives an emptied part a folder too, which hides its older ones.
+                blanks = spark.range(1).select(F.explode(F.lit(parts)).alias(split_by))
+                current = current.where(F.col(split_by).isin(parts)).unionByName(
+                    blanks.withColumn("remove", F.lit(True)), allowMissingColumns=True
+                )
             current.write.parquet(snapshot, mode="overwrite", partitionBy=split_by)
 
 
-def read_merged(
-    spark: SparkSession, table: str, schema: str, key: list[str], before: float = math.inf
-) -> DataFrame:
-    """The rows that :func:`merge_batch` left, now or ``before`` the batch of that number."""
-    newest = finished_batches(spark, f"{table}/snapshots", before)[-1:]
-    rows = spark.read.schema(schema).parquet(*(f"{table}/snapshots/batch={n}" for n in newest))
+def _layers(
+    spark: SparkSession, table: str, schema: str, before: float
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows at the last snapshot ``before`` a batch, and the changes since, if there are any."""
+    snapshots, folders = finished_batches(spark, f"{table}/snapshots", before), {}
+    for number in reversed(snapshots):
+        names = list_folder(spark, f"{table}/snapshots/batch={number}")
+        if any(name.startswith("part-") for name in names):
+            folders = {"whole": f"batch={number}"}
+            break
+        folders = {name: f"batch={number}/{name}" for name in names if "=" in name} | folders
+    rows = _read_folders(spark, f"{table}/snapshots", f"{schema}, remove boolean", folders.values())
+    rows = rows.where(F.col("remove").isNull()).drop("remove")
+
     changed = finished_batches(spark, f"{table}/changes", before)
-    later = [f"{table}/changes/batch={number}" for number in changed if number > newest[0]]
-    if not later:
-        return rows
+    later = [f"{table}/changes/batch={number}" for number in changed if number > snapshots[-1]]
+    reader = spark.read.schema(f"{schema}, remove boolean, batch_id bigint")
+    return rows, reader.parquet(*later) if later else None
 
-    changes = spark.read.schema(f"{schema}, remove boolean, batch_id bigint").parquet(*later)
+
+def _apply_changes(rows: DataFrame, changes: DataFrame | None, key: list[str]) -> DataFrame:
+    """The rows after the newest change to each key."""
+    if changes is None:
+        return rows
     upserted = (
         changes.groupBy(*key)
         .agg(F.max_by(F.struct("*"), "batch_id").alias("newest"))
@@ -219,6 +292,13 @@ def read_merged(
     return upserted.unionByName(rows.join(changes, key, "left_anti"))
 
 
+def read_merged(
+    spark: SparkSession, table: str, schema: str, key: list[str], before: float = math.inf
+) -> DataFrame:
+    """The rows that :func:`merge_batch` left, now or ``before`` the batch of that number."""
+    return _apply_changes(*_layers(spark, table, schema, before), key)
+
+
 def backfill(
     archive: DataFrame, out_dir: str, file_rows: int = BACKFILL_FILE_ROWS
 ) -> tuple[str, dict]:

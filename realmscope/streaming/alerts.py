@@ -54,10 +54,8 @@ def _first_deliveries(batch: DataFrame, journal: str, batch_id: int) -> DataFram
 
     A repeated row has the same ``received_at``, so only that stretch of the journal is consulted.
     """
-    this_batch = F.lit(batch_id).cast("long")
-    stamped = batch.withColumns({"batch_id": this_batch, "day": F.col("received_at").cast("date")})
-    stored = append_new(stamped, journal, ["received_at", "message_id"], "day")
-    return stored.where(F.col("batch_id") == batch_id).select(*batch.columns)
+    dated = batch.withColumn("day", F.col("received_at").cast("date"))
+    return append_new(dated, journal, ["received_at", "message_id"], "day", batch_id).drop("day")
 
 
 def stream_failure_rates(
@@ -282,7 +280,8 @@ def stream_alert_dedup(
         earliest = batch.agg(F.min(ts)).first()[0]
         if earliest is None:
             return
-        append_new(batch.withColumn("day", ts.cast("date")), journal, ["ts", "message_id"], "day")
+        dated = batch.withColumn("day", ts.cast("date"))
+        append_new(dated, journal, ["ts", "message_id"], "day", batch_id)
 
         # A rebalanced aggregate is shuffled anew, which lets Spark split the join on a hot key.
         touched = batch.groupBy(*key).agg(F.min(ts).alias("since")).hint("rebalance")

@@ -1,25 +1,36 @@
 """Jobs that keep tables up to date as files arrive."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from realmscope.constants import CLOCK_TOLERANCE, KEY_COMMANDS, STEPS
 from realmscope.functions.text import ERROR_CODE, PROBLEM_LEVELS, SERVICE_LINE, mask_secrets
-from realmscope.operators.timelines import with_running
 from realmscope.plans.classifier import matching_rules
-from realmscope.sources.schemas import AUTH_MESSAGES, CASE_REVISIONS, KADMIN_LOG, RAW_LOGS
+from realmscope.sources.schemas import (
+    AUTH_MESSAGES,
+    CASE_REVISIONS,
+    KADMIN_LOG,
+    METRIC_SAMPLES,
+    RAW_LOGS,
+)
 from realmscope.sources.storage import (
     INBOX_OPTIONS,
     append_new,
     backfill,
+    ensure_checkpoint_dir,
     job_folder,
     merge_batch,
     read_merged,
+    read_parts,
+    read_since,
+    replace_parts,
 )
 
-# Histories are split by a hash of their key, so that a batch reads only the buckets it touches.
+# The library is split by a hash of its paths, so that a small batch reads only a few of its bodies.
 # Tables that exist were written with this number, so it cannot be changed under them.
-KEY_BUCKETS = 32
+LIBRARY_BUCKETS = 32
 
 LOADED_MESSAGES = f"{AUTH_MESSAGES}, verdict string, event_day date"
 CLASSIFIED_LINES = """
@@ -27,14 +38,25 @@ CLASSIFIED_LINES = """
     problem_class string, code string, cause string, day date
 """
 KEY_JOURNAL = "change_id bigint, principal string, ts timestamp_ntz, command string"
-KEY_STATES = """
+KEY_CHANGE = "struct<ts: timestamp_ntz, change_id: bigint, command: string>"
+KEY_STATES = f"""
     principal string, status string, kvno int, changes bigint, last_command string,
-    last_changed_at timestamp_ntz
+    last_changed_at timestamp_ntz, latest {KEY_CHANGE}, boundary {KEY_CHANGE}
 """
 LIBRARY = """
     case_path string, revision_id bigint, changed_at timestamp_ntz, problem_class string,
     revisions bigint, first_changed_at timestamp_ntz, body string, bucket int
 """
+DELETED_CASES = """
+    case_path string, revision_id bigint, changed_at timestamp_ntz, revisions bigint,
+    first_changed_at timestamp_ntz
+"""
+SERIES_HOUR = ["host_id", "component", "metric", "hour_start"]
+METRIC_HISTORY = """
+    host_id bigint, component string, metric string, hour_start timestamp_ntz, samples bigint,
+    invalid_samples bigint, conflicts bigint, min_value double, max_value double, mean_value double,
+    latest_value double
+"""
 
 
 def auth_trail_load(
@@ -58,8 +80,8 @@ def auth_trail_load(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         accepted = F.col("verdict") == "accepted"
-        append_new(batch.where(accepted), trail, ["message_id"], "event_day")
-        append_new(batch.where(~accepted), quarantine, ["message_id"], "event_day")
+        append_new(batch.where(accepted), trail, ["message_id"], "event_day", batch_id)
+        append_new(batch.where(~accepted), quarantine, ["message_id"], "event_day", batch_id)
 
     verdict = (
         F.when(~F.col("msg_type").isin(STEPS), "unknown_type")
@@ -85,9 +107,8 @@ def auth_trail_load(
 
     is_late = F.col("received_at").cast("date") > F.col("event_day")
     return (
-        spark.read.schema(LOADED_MESSAGES)
-        .parquet(trail)
-        .unionByName(spark.read.schema(LOADED_MESSAGES).parquet(quarantine))
+        read_parts(spark, trail, LOADED_MESSAGES)
+        .unionByName(read_parts(spark, quarantine, LOADED_MESSAGES))
         .groupBy("event_day", "verdict")
         .agg(
             F.count("*").alias("messages"),
@@ -125,7 +146,7 @@ def stream_log_classifier(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        append_new(batch, classified, ["line_id"], "day")
+        append_new(batch, classified, ["line_id"], "day", batch_id)
         batch.unpersist()
 
     options = INBOX_OPTIONS
@@ -172,38 +193,67 @@ def kadmin_replay(
 ) -> DataFrame:
     """Rebuild each principal's key version from the administration log and keep it current.
 
-    Keeps a ``journal`` of key changes and the table ``principals``. A late creation or deletion
-    changes the meaning of rows already applied, so the principals that a batch touches are worked
-    out again from their buckets of the journal.
+    Keeps a ``journal`` of key changes, split by day, and the table ``principals``. A version counts
+    the changes since the principal's ``boundary``, its last creation or deletion. Rows that come in
+    order need nothing but that table. A late row is looked for in its own day of the journal, and
+    only a late creation has the days since then counted again.
     """
+    ensure_checkpoint_dir(spark)
     out_dir = job_folder(spark, "kadmin_replay", out_dir)
     journal, principals = f"{out_dir}/journal", f"{out_dir}/principals"
 
+    change = F.struct("ts", "change_id", "command")
+    latest, boundary, old = F.col("latest"), F.col("boundary"), F.col("old")
+    is_active, same_life = boundary.command == "addprinc", boundary.eqNullSafe(old.boundary)
+    status = F.when(is_active, "active").when(~is_active, "deleted").otherwise("unknown")
+    created_late = F.coalesce(is_active & ~same_life & (boundary < old.latest), F.lit(False))
+
     def apply_changes(batch: DataFrame, batch_id: int) -> None:
-        buckets = append_new(batch, journal, ["change_id"], "bucket")
-        # A rebalanced aggregate is shuffled anew, which lets Spark split a hot principal's join.
-        touched = batch.select("principal").distinct().hint("rebalance")
-        history = buckets.join(touched, "principal", "left_semi")
-
-        # The version is the number of changes that no creation or deletion comes after.
-        change = F.struct("ts", "change_id", "command")
-        boundary = F.when(F.col("command").isin("addprinc", "delprinc"), change)
-        marked = with_running(
-            history,
-            keys=["principal"],
-            order=["ts", "change_id"],
-            aggregates={"superseded": (F.max, F.when(boundary.isNotNull(), True))},
-            descending=True,
-            exclusive=True,
+        known = (
+            read_merged(spark, principals, KEY_STATES, ["principal"], before=batch_id)
+            .join(batch.select("principal").distinct(), "principal", "left_semi")
+            .select("principal", F.struct("kvno", "changes", latest, boundary).alias("old"))
+            .checkpoint()
         )
-        is_active = F.max(boundary)["command"] == "addprinc"
-        status = F.when(is_active, "active").when(~is_active, "deleted").otherwise("unknown")
-        states = marked.groupBy("principal").agg(
+        judged = batch.join(known, "principal", "left")
+        judged = judged.withColumn("may_repeat", change <= old.latest).drop("old")
+        added = append_new(judged, journal, ["ts", "change_id"], "day", batch_id)
+
+        is_boundary = F.col("command").isin("addprinc", "delprinc")
+        merged = (
+            added.groupBy("principal")
+            .agg(
+                F.count("*").alias("changes"),
+                F.max(change).alias("latest"),
+                F.max(F.when(is_boundary, change)).alias("boundary"),
+            )
+            .join(known, "principal", "left")
+            .withColumns({name: F.greatest(name, old[name]) for name in ("latest", "boundary")})
+            .checkpoint()
+        )
+        counted = added.drop("day").withColumn("again", F.lit(False))
+        if since := merged.where(created_late).agg(F.min(boundary.ts)).first()[0]:
+            history = read_since(spark, journal, KEY_JOURNAL, since)
+            counted = counted.unionByName(history.withColumn("again", F.lit(True)))
+        versions = (
+            counted.join(merged, "principal")
+            .where((F.col("again") == created_late) & (change >= boundary))
+            .select("principal")
+            # Rebalancing after the join lets Spark split it on a hot principal.
+            .hint("rebalance")
+            .groupBy("principal")
+            .count()
+        )
+        kvno = F.when(same_life, old.kvno).otherwise(0) + F.coalesce("count", F.lit(0))
+        states = merged.join(versions, "principal", "left").select(
+            "principal",
             status.alias("status"),
-            F.when(is_active, F.count_if(F.col("superseded").isNull())).cast("int").alias("kvno"),
-            F.count("*").alias("changes"),
-            F.max(change)["command"].alias("last_command"),
-            F.max("ts").alias("last_changed_at"),
+            F.when(is_active, kvno).cast("int").alias("kvno"),
+            (F.col("changes") + F.coalesce(old.changes, F.lit(0))).alias("changes"),
+            latest.command.alias("last_command"),
+            latest.ts.alias("last_changed_at"),
+            latest,
+            boundary,
         )
         merge_batch(states, principals, ["principal"], batch_id)
 
@@ -217,14 +267,14 @@ def kadmin_replay(
         .parquet(inbox)
         .where(F.col("succeeded") & F.col("command").isin(KEY_COMMANDS))
         .select("change_id", "principal", "ts", "command")
-        .withColumn("bucket", F.pmod(F.hash("principal"), F.lit(KEY_BUCKETS)))
+        .withColumn("day", F.col("ts").cast("date"))
         .writeStream.foreachBatch(apply_changes)
         .trigger(processingTime=every, availableNow=None if every else True)
         .start(checkpointLocation=f"{out_dir}/checkpoint")
     )
     query.awaitTermination()
 
-    return read_merged(spark, principals, KEY_STATES, ["principal"])
+    return read_merged(spark, principals, KEY_STATES, ["principal"]).drop("latest", "boundary")
 
 
 def case_library_publish(
@@ -236,44 +286,54 @@ def case_library_publish(
 ) -> DataFrame:
     """Merge saved revisions into the published library, with secrets masked.
 
-    Keeps the ``library`` of current cases and the ``change_log`` of all revisions. The change log
-    remembers deletions, so a late older revision cannot bring a case back.
+    Keeps the ``library`` of current cases and the ``change_log`` of all revisions, split by day.
+    The table ``deleted`` remembers the other cases, so a late older revision cannot bring one back.
+    Only a revision that is not its case's newest is looked for in the log, and only in its own day.
     """
+    ensure_checkpoint_dir(spark)
     out_dir = job_folder(spark, "case_library_publish", out_dir)
-    library, change_log = f"{out_dir}/library", f"{out_dir}/change_log"
+    library, deleted, key = f"{out_dir}/library", f"{out_dir}/deleted", ["case_path"]
+    change_log, order = f"{out_dir}/change_log", F.struct("changed_at", "revision_id")
+    content = F.struct("revision_id", "changed_at", "problem_class", "body", "deleted")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        entries = batch.select(
-            "revision_id", "case_path", "changed_on", "changed_at", "deleted", "bucket"
-        )
         buckets = batch.agg(F.collect_set("bucket")).first()[0]
-        # Rebalancing both sides of it lets Spark split the join on a much-revised case.
-        touched = batch.select("case_path").distinct().hint("rebalance")
-        order = F.struct("changed_at", "revision_id")
-        histories = (
-            append_new(entries, change_log, ["revision_id"], "bucket")
-            .join(touched, "case_path", "left_semi")
-            .hint("rebalance")
-            .groupBy("case_path")
-            .agg(
-                F.count("*").alias("revisions"),
-                F.min("changed_at").alias("first_changed_at"),
-                F.max_by("deleted", order).alias("remove"),
-            )
+        gone = read_merged(spark, deleted, DELETED_CASES, key, before=batch_id)
+        known = (
+            read_merged(spark, library, LIBRARY, key, before=batch_id)
+            .where(F.col("bucket").isin(buckets))
+            .withColumn("deleted", F.lit(False))
+            .unionByName(gone.withColumn("deleted", F.lit(True)), allowMissingColumns=True)
+            .join(batch.select(key).distinct(), key, "left_semi")
+            .withColumn("was_deleted", F.col("deleted"))
+            .checkpoint()
         )
-        published = read_merged(spark, library, LIBRARY, ["case_path"], before=batch_id)
-        content = F.struct("revision_id", "changed_at", "problem_class", "body", "bucket")
+        may_repeat = (order <= F.col("newest")).alias("may_repeat")
+        entries = batch.join(known.select(*key, order.alias("newest")), key, "left").select(
+            "revision_id", "case_path", "changed_on", "changed_at", "deleted", may_repeat
+        )
+        added = append_new(entries, change_log, ["revision_id"], "changed_on", batch_id)
         cases = (
-            published.where(F.col("bucket").isin(buckets))
-            .join(touched, "case_path", "left_semi")
-            .unionByName(batch, allowMissingColumns=True)
-            .groupBy("case_path")
-            .agg(F.max_by(content, order).alias("newest"))
-            .select("case_path", "newest.*")
-            .join(histories, "case_path")
+            known.unionByName(batch, allowMissingColumns=True)
+            .unionByName(added.select(*key, F.lit(1).alias("revisions")), allowMissingColumns=True)
+            .groupBy(key)
+            .agg(
+                F.max_by(content, order).alias("newest"),
+                F.sum("revisions").alias("revisions"),
+                F.min(F.least("first_changed_at", "changed_at")).alias("first_changed_at"),
+                F.max("bucket").alias("bucket"),
+                F.bool_or("was_deleted").alias("was_deleted"),
+            )
+            .select("*", "newest.*")
+            .drop("newest")
+            .checkpoint()
         )
-        merge_batch(cases, library, ["case_path"], batch_id, split_by="bucket")
+        published = cases.drop("was_deleted").withColumnRenamed("deleted", "remove")
+        merge_batch(published, library, key, batch_id, split_by="bucket")
+        buried = cases.where(F.col("deleted") | F.col("was_deleted"))
+        revived = (~F.col("deleted")).alias("remove")
+        merge_batch(buried.select(*gone.columns, revived), deleted, key, batch_id)
         batch.unpersist()
 
     options = INBOX_OPTIONS
@@ -287,7 +347,7 @@ def case_library_publish(
         .parquet(inbox)
         .withColumn("body", mask_secrets(F.col("body")))
         .withColumn("changed_on", F.col("changed_at").cast("date"))
-        .withColumn("bucket", F.pmod(F.hash("case_path"), F.lit(KEY_BUCKETS)))
+        .withColumn("bucket", F.pmod(F.hash("case_path"), F.lit(LIBRARY_BUCKETS)))
         .writeStream.foreachBatch(publish)
         .trigger(processingTime=every, availableNow=None if every else True)
         .start(checkpointLocation=f"{out_dir}/checkpoint")
@@ -295,3 +355,82 @@ def case_library_publish(
     query.awaitTermination()
 
     return read_merged(spark, library, LIBRARY, ["case_path"]).drop("bucket")
+
+
+def hourly_summary(readings: DataFrame) -> DataFrame:
+    """Summarise readings, in which NaN stands for anything unusable, as ``METRIC_HISTORY``.
+
+    A sample is all readings of one series and ``ts``. Its value is the usable reading that was
+    received last, the lowest in a tie. Repeated readings change nothing.
+    """
+    reading, value = F.nullif("reading", F.lit(math.nan)), F.col("value")
+    precedence = F.when(reading.isNotNull(), F.struct("received_at", -reading))
+    return (
+        readings.groupBy(*SERIES_HOUR, "ts")
+        .agg(
+            F.max_by(reading, precedence).alias("value"),
+            (F.min(reading) < F.max(reading)).alias("conflict"),
+        )
+        .groupBy(*SERIES_HOUR)
+        .agg(
+            F.count(value).alias("samples"),
+            F.count_if(value.isNull()).alias("invalid_samples"),
+            F.count_if("conflict").alias("conflicts"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            F.avg(value).alias("mean_value"),
+            F.max_by(value, F.when(value.isNotNull(), F.col("ts"))).alias("latest_value"),
+        )
+    )
+
+
+def metric_history_load(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    inbox: str | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Keep an hourly history of the monitoring readings, merging late and corrected ones.
+
+    ``history`` is a plain table split by day, which outlives the monitoring system's own samples.
+    A correction can take back an hour's maximum, which no summary could undo. The hours of the
+    series that a batch touches are therefore summarised again from ``readings``, a journal split by
+    hour, and only their days are replaced. Hours of the journal may be deleted once no reading for
+    them can arrive any more.
+    """
+    out_dir = job_folder(spark, "metric_history_load", out_dir)
+    readings, history = f"{out_dir}/readings", f"{out_dir}/history"
+    day = F.col("hour_start").cast("date")
+
+    def merge_readings(batch: DataFrame, batch_id: int) -> None:
+        unchecked = batch.withColumn("may_repeat", F.lit(False))
+        added = append_new(unchecked, readings, batch.columns, "hour", batch_id)
+        hours, days = added.agg(F.collect_set("hour"), F.collect_set(day)).first()
+        # A rebalanced aggregate is shuffled anew, which lets Spark split the join on a hot series.
+        touched = added.select(SERIES_HOUR).distinct().hint("rebalance")
+        affected = read_parts(spark, readings, batch.schema, hours)
+        renewed = hourly_summary(affected.join(touched, SERIES_HOUR, "left_semi").hint("rebalance"))
+        stored = read_parts(spark, history, METRIC_HISTORY, days)
+        merged = stored.join(touched, SERIES_HOUR, "left_anti").unionByName(renewed)
+        replace_parts(merged.withColumn("day", day), history, "day", batch_id)
+
+    options = INBOX_OPTIONS
+    if not inbox:
+        archive = spark.read.parquet(f"{data_dir}/metric_samples.parquet")
+        inbox, options = backfill(archive, out_dir)
+    usable = F.when(F.abs("reading") < math.inf, F.col("reading")).otherwise(math.nan)
+    query = (
+        spark.readStream.schema(METRIC_SAMPLES)
+        .options(**options)
+        .parquet(inbox)
+        .withColumn("reading", usable)
+        .withColumn("hour_start", F.window("ts", "1 hour").start)
+        .withColumn("hour", F.translate(F.col("hour_start").cast("string").substr(1, 13), " ", "T"))
+        .writeStream.foreachBatch(merge_readings)
+        .trigger(processingTime=every, availableNow=None if every else True)
+        .start(checkpointLocation=f"{out_dir}/checkpoint")
+    )
+    query.awaitTermination()
+
+    return read_parts(spark, history, METRIC_HISTORY)

@@ -78,7 +78,7 @@ def stream_request_pairs(
         if earliest is None:
             return
         stamps = {"batch_id": F.lit(batch_id).cast("long"), "day": ts.cast("date")}
-        append_new(batch.withColumns(stamps), journal, ["ts", "message_id"], "day")
+        append_new(batch.withColumns(stamps), journal, ["ts", "message_id"], "day", batch_id)
 
         nearby = read_since(spark, journal, EXCHANGES, earliest - REPLY_TIMEOUT)
         nearby = nearby.where(ts <= (latest + REPLY_TIMEOUT).isoformat())
@@ -166,10 +166,9 @@ def stream_ticket_spans(
         if earliest is None:
             return
         # Logins within one lifetime all overlap, so a hot client sends a few spans, not its rows.
-        stamps = {"batch_id": F.lit(batch_id).cast("long"), "day": ts.cast("date")}
+        dated = batch.withColumn("day", ts.cast("date"))
         added = (
-            append_new(batch.withColumns(stamps), journal, ["ts", "message_id"], "day")
-            .where(F.col("batch_id") == batch_id)
+            append_new(dated, journal, ["ts", "message_id"], "day", batch_id)
             .groupBy(*client, F.window(ts, f"{RENEWABLE_LIFETIME.total_seconds()} seconds"))
             .agg(F.min(ts), F.max(ts) + RENEWABLE_LIFETIME, F.count("*"))
             .drop("window")
@@ -226,7 +225,8 @@ def stream_flow_progress(
     """Follow live attempts through the six messages and close each as complete or expired.
 
     The table ``flows`` holds each flow id once, with its earliest attempt, however much later the
-    id shows up again. A flow stands there as expired until the batch that completes it.
+    id shows up again. A flow stands there as expired until the batch that completes it. The table
+    is split by day, and days without a change are never written again.
     """
     out_dir = job_folder(spark, "stream_flow_progress", out_dir)
     journal, flows = f"{out_dir}/journal", f"{out_dir}/flows"
@@ -243,7 +243,7 @@ def stream_flow_progress(
         if earliest is None:
             return
         dated = batch.withColumn("day", ts.cast("date"))
-        append_new(dated, journal, ["ts", "flow_id", "msg_type"], "day")
+        append_new(dated, journal, ["ts", "flow_id", "msg_type"], "day", batch_id)
 
         # These are all the steps of the attempts whose time limit covers a row of the batch.
         steps = (
@@ -269,9 +269,10 @@ def stream_flow_progress(
                 steps_reached.alias("steps_reached"),
                 F.greatest(*in_time).alias("last_step_at"),
                 outcome.alias("outcome"),
+                started_at.cast("date").alias("day"),
             )
         )
-        merge_batch(changes, flows, ["flow_id"], batch_id)
+        merge_batch(changes, flows, ["flow_id"], batch_id, split_by="day")
 
     columns = ["ts", "received_at", "flow_id", "msg_type", "error_code"]
     options = INBOX_OPTIONS

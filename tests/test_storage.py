@@ -1,5 +1,6 @@
 """Job folders, tables that change by batch, and backfills."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -14,8 +15,11 @@ from realmscope.sources.storage import (
     job_folder,
     merge_batch,
     read_merged,
+    read_parts,
+    replace_parts,
 )
 from tests.building import at, frame, table_of
+from tests.mishaps import corrupt, stop_during_the_appends
 
 SCHEMA = "key string, n bigint"
 CHANGES = f"{SCHEMA}, remove boolean"
@@ -70,13 +74,56 @@ def test_a_backfill_delivers_every_row_once_and_in_order_of_arrival(spark, out_d
 
 
 def test_appending_skips_stored_rows_and_reads_only_the_folders_at_hand(spark, out_dir):
-    def append(*rows: tuple) -> list:
-        return sorted(append_new(frame(spark, SCHEMA, rows), out_dir, ["key"], "n").collect())
+    def append(number: int, *rows: tuple) -> list:
+        added = append_new(frame(spark, SCHEMA, rows), out_dir, ["key"], "n", number)
+        return sorted(added.collect())
 
-    assert append() == []
-    assert append(("a", 1), ("a", 1), ("b", 2)) == [("a", 1), ("b", 2)]
-    assert append(("b", 2), ("c", 2)) == [("b", 2), ("c", 2)]
+    assert append(0) == []
+    assert append(1, ("a", 1), ("a", 1), ("b", 2)) == [("a", 1), ("b", 2)]
+    for _ in range(2):
+        assert append(2, ("b", 2), ("c", 2)) == [("c", 2)]
     assert spark.read.parquet(out_dir).count() == 3
+    corrupt(Path(out_dir, "n=1"))
+    assert append(3, ("c", 2), ("d", 3)) == [("d", 3)]
+    with pytest.raises(ValueError, match="checkpoint"):
+        append(1, ("e", 2))
+
+
+def test_what_a_killed_append_had_finished_is_never_published(spark, out_dir):
+    rows = frame(spark, SCHEMA, [("a", 1), ("b", 2), ("c", 3)])
+    append_new(rows, f"{out_dir}/table", ["key"], "n", 0)
+    stop_during_the_appends(Path(out_dir), 0)
+    append_new(rows, f"{out_dir}/table", ["key"], "n", 0)
+    assert sorted(read_parts(spark, f"{out_dir}/table", SCHEMA).collect()) == rows.collect()
+
+
+def test_a_half_replaced_table_is_finished_from_the_staged_rows(spark, out_dir):
+    def add(number: int, *rows: tuple) -> list:
+        stored = read_parts(spark, out_dir, SCHEMA, [n for _, n in rows])
+        replace_parts(stored.union(frame(spark, SCHEMA, rows)), out_dir, "n", number)
+        return sorted(spark.read.parquet(out_dir).collect())
+
+    first, second = [("a", 1), ("b", 2), ("c", 3)], [("d", 1), ("e", 2)]
+    assert add(0, *first) == first and add(1, *second) == first + second
+    # The stop came when one folder was replaced already and the other only deleted.
+    shutil.rmtree(Path(out_dir, "n=2"))
+    assert add(1, *second) == first + second
+
+
+def test_compaction_rewrites_only_the_parts_that_changed(spark, out_dir):
+    batches = [
+        ([("a", 1, False), ("b", 2, False), ("c", 3, False), ("d", 3, False)], "123"),
+        ([("e", 3, False)], "3"),
+        ([("a", 4, False)], "14"),
+        ([], ""),
+        ([("c", 3, True)], "3"),
+    ]
+    for number, (changes, parts) in enumerate(batches):
+        merge_batch(frame(spark, CHANGES, changes), out_dir, ["key"], number, 1, split_by="n")
+        written = Path(out_dir, "snapshots", f"batch={number}").glob("n=*")
+        assert sorted(folder.name[2:] for folder in written) == list(parts)
+    now, earlier = (dict(read_merged(spark, out_dir, SCHEMA, ["key"], n).collect()) for n in (9, 2))
+    assert now == {"a": 4, "b": 2, "d": 3, "e": 3} and earlier == now | {"a": 1, "c": 3}
 
 
 def test_scratch_tables_lie_in_the_checkpoint_directory(spark):

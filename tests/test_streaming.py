@@ -7,7 +7,6 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from realmscope.cli import SETTINGS
 from realmscope.sources.storage import read_merged
@@ -22,6 +21,7 @@ from realmscope.streaming.loads import (
     auth_trail_load,
     case_library_publish,
     kadmin_replay,
+    metric_history_load,
     stream_log_classifier,
 )
 from realmscope.streaming.sessions import (
@@ -33,6 +33,7 @@ from realmscope.streaming.sessions import (
 )
 from tests.building import at, write_file, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, sql_for
+from tests.mishaps import corrupt, forget_the_last_commit, stop_during_the_appends
 from tests.running import run_ahead
 
 INPUTS = {
@@ -41,6 +42,7 @@ INPUTS = {
     auth_trail_load: "auth_messages",
     case_library_publish: "case_revisions",
     kadmin_replay: "kadmin_log",
+    metric_history_load: "metric_samples",
     stream_alert_dedup: "auth_messages",
     stream_failure_rates: "auth_messages",
     stream_flow_progress: "auth_messages",
@@ -50,12 +52,6 @@ INPUTS = {
 }
 
 
-def forget_the_last_commit(out_dir: Path) -> None:
-    """Leave things as a crash does that comes after a batch's work, so that it is run again."""
-    commits = (out_dir / "checkpoint" / "commits").glob("[0-9]*")
-    max(commits, key=lambda commit: int(commit.name)).unlink()
-
-
 @pytest.fixture(scope="module")
 def rows_after_trouble(request, spark, awkward_dir, tmp_path_factory):
     root = tmp_path_factory.mktemp("streams")
@@ -77,6 +73,7 @@ def rows_after_trouble(request, spark, awkward_dir, tmp_path_factory):
             if number == 2:
                 forget_the_last_commit(out_dir)
             if number == 3:
+                stop_during_the_appends(out_dir, forget_the_last_commit(out_dir))
                 pq.write_table(rows[:start], inbox / "everything-again.parquet")
             result = job(session, awkward_dir, str(out_dir), str(inbox))
         return assert_matches_sql(result, sql_for(job), awkward_dir)
@@ -144,19 +141,54 @@ def test_a_file_that_is_hours_behind_and_weeks_old_counts_once(spark, tmp_path,
     ("job", "key", "history"),
     [(kadmin_replay, "principal", "journal"), (case_library_publish, "case_path", "change_log")],
 )
-def test_a_batch_of_one_row_reads_only_its_bucket_of_the_history(
-    spark, out_dir, deliver, job, key, history
+def test_rows_in_order_read_no_history_and_late_ones_only_their_own_day(
+    out_dir, deliver, job, key, history
+):
+    def counts_after(hours: int, keys: range) -> dict:
+        names = ("change_id", "ts") if job is kadmin_replay else ("revision_id", "changed_at")
+        extra = {"command": "cpw" if hours else "addprinc"} if job is kadmin_replay else {}
+        rows = [{key: str(n), names[0]: 1_000 * hours + n, names[1]: at(hours=hours)} for n in keys]
+        count = "changes" if job is kadmin_replay else "revisions"
+        return {int(row[key]): row[count] for row in deliver(job, [row | extra for row in rows])}
+
+    counts_after(0, range(1_000))
+    corrupt(Path(out_dir, history))
+    assert counts_after(1, range(1_000)) == dict.fromkeys(range(1_000), 2)
+    counts_after(30, range(500))
+    assert counts_after(29, range(500)) == {n: 4 if n < 500 else 2 for n in range(1_000)}
+
+
+def test_a_late_creation_has_the_changes_after_it_counted_again(deliver):
+    def version_after(*commands: tuple[int, str]) -> tuple:
+        rows = [{"change_id": n, "ts": at(days=n), "command": name} for n, name in commands]
+        [state] = deliver(kadmin_replay, [{**row, "principal": "p"} for row in rows])
+        return state.status, state.kvno, state.changes
+
+    assert version_after((0, "addprinc"), (1, "cpw"), (5, "ktadd"), (7, "cpw")) == ("active", 4, 4)
+    assert version_after((3, "delprinc")) == ("deleted", None, 5)
+    assert version_after((4, "addprinc"), (8, "cpw"), (7, "cpw")) == ("active", 4, 7)
+    assert version_after((2, "cpw"), (6, "cpw")) == ("active", 5, 9)
+
+
+def test_a_correction_lowers_a_stored_maximum_and_other_days_stay_untouched(
+    spark, tmp_path, out_dir
 ):
-    extra = {"command": "addprinc"} if job is kadmin_replay else {}
-    deliver(job, [{key: str(number), **extra} for number in range(100)])
-    own = spark.read.parquet(f"{out_dir}/{history}").where(F.col(key) == "7").first().bucket
-    for file in Path(out_dir, history).rglob("*.parquet"):
-        if file.parent.name != f"bucket={own}":
-            file.write_text("deliberately corrupted for the test, so that reading it fails")
-    number = "change_id" if job is kadmin_replay else "revision_id"
-    rows = deliver(job, [{key: "7", number: 1_000, **extra}])
-    count = "changes" if job is kadmin_replay else "revisions"
-    assert {row[key]: row[count] for row in rows} == {str(n): 1 + (n == 7) for n in range(100)}
+    def load(name: str, readings: list[dict]) -> dict:
+        archive = write_tables(tmp_path / name, metric_samples=readings)
+        return {row[3]: row[4:] for row in metric_history_load(spark, archive, out_dir).collect()}
+
+    values = {0: 10.0, 15: 900.0, 30: None, 60: 7.0, -60: 5.0}
+    before = load("first", [{"ts": at(minutes=n), "reading": values[n]} for n in values])
+    assert before[at()] == (2, 1, 0, 10.0, 900.0, 455.0, 900.0)
+    yesterday = Path(out_dir, "history", f"day={at(days=-1).date()}")
+    files = {file: file.stat().st_mtime_ns for file in yesterday.iterdir()}
+    corrupt(Path(out_dir, "readings", f"hour={at(hours=1):%FT%H}"))
+
+    correction = {"ts": at(minutes=15), "received_at": at(days=40)}
+    readings = [{**correction, "reading": value} for value in (6.0, 4.0, float("-inf"))]
+    assert load("second", readings) == before | {at(): (2, 1, 1, 4.0, 10.0, 7.0, 4.0)}
+    assert files == {file: file.stat().st_mtime_ns for file in yesterday.iterdir()}
+    assert spark.read.parquet(f"{out_dir}/history").count() == 3
 
 
 def test_late_replies_are_set_aside(spark, out_dir, deliver):
