@@ -1,6 +1,7 @@
-"""Reading log text: the line layouts, their times, and masking what must not be passed on."""
+"""Reading text: log layouts and their times, words, and masking what must not be passed on."""
 
 from datetime import timedelta
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +34,10 @@ SECRET = r"(?i)(password|secret|token) *[=:] *[!-~]+"
 # back once consumed. That keeps the scan linear on very long lines.
 EMAIL = r"(?:(?<![A-Za-z0-9._-])|\G)[A-Za-z0-9._-]++@[a-z0-9-]++(?:\.[a-z0-9-]++)++"
 
+# A token of text whose ASCII letters are in lower case. Chinese is written without spaces, so
+# each ideograph is a token of its own.
+TOKEN = r"[a-z0-9]+|[一-鿿]"
+
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
 
@@ -54,6 +59,22 @@ def web_time(stamp: Column) -> Column:
     return local - F.lit(timedelta(minutes=1)) * offset
 
 
+def tokens(text: Column) -> Column:
+    """A text's runs of ASCII letters and digits in lower case, and its single ideographs."""
+    lower_case = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.regexp_extract_all(lower_case, F.lit(TOKEN), 0)
+
+
+def shingle_hashes(words: Column, size: int) -> Column:
+    """The sorted hashes of the distinct runs of ``size`` words; null if there is none.
+
+    ``words`` is read once per run, so it should be a column and not an expression.
+    """
+    starts = F.sequence(F.lit(1), F.size(words) - size + 1)
+    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, size)))
+    return F.when(F.size(words) >= size, F.sort_array(F.array_distinct(hashes)))
+
+
 def mask_secrets(text: Column) -> Column:
     """The text with credentials replaced by ``[SECRET]`` and then addresses by ``[EMAIL]``.
 

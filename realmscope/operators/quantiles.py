@@ -8,7 +8,7 @@ the few bins that hold a wanted rank are sorted.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from realmscope.sources.storage import ensure_checkpoint_dir
+from realmscope.sources.storage import ensure_checkpoint_dir, store
 
 MAX_GROUP_ROWS = 100_000
 
@@ -61,7 +61,8 @@ def quantiles_by_rank(
         F.array(*positions.values()),
         lambda position: (F.ceil(position) >= below) & (F.floor(position) < below + in_bin),
     )
-    wanted_bins = (
+    # Spark sees how few these are, and can then pick their rows without shuffling all the others.
+    wanted_bins = store(
         binned.groupBy(*keys, "bin")
         .agg(F.sum("count").alias("in_bin"))
         .withColumn("below", F.sum(in_bin).over(group.orderBy("bin")) - in_bin)
@@ -79,6 +80,8 @@ def quantiles_by_rank(
     ascending = Window.partitionBy(*keys, "bin").orderBy(value)
     return (
         binned.join(wanted_bins, [*keys, "bin"])
+        .groupBy(*keys, "bin", below, "size", value)
+        .agg(F.sum("count").alias("count"))
         .withColumn("through", below + F.sum("count").over(ascending))
         .groupBy(*keys)
         .agg(*quantiles)

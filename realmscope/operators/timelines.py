@@ -99,6 +99,24 @@ def with_running(
     )
 
 
+def with_running_whole(
+    rows: DataFrame,
+    keys: list[str],
+    order: list[str],
+    aggregates: dict[str, tuple[Callable[[str], Column], Column]],
+    exclusive: bool = False,
+) -> DataFrame:
+    """Like :func:`with_running`, for keys that are known to be small.
+
+    Nothing is stored, and a chain of calls with the same keys and order shares one sort.
+    """
+    last = -1 if exclusive else Window.currentRow
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
+    return rows.withColumns(
+        {name: combine(value).over(so_far) for name, (combine, value) in aggregates.items()}
+    )
+
+
 def asof_join(
     rows: DataFrame,
     events: DataFrame,

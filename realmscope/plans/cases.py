@@ -15,15 +15,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from realmscope.functions.text import shingle_hashes, tokens
+from realmscope.operators.joins import tiled_join
 from realmscope.sources.storage import ensure_checkpoint_dir, job_folder
 
 log = logging.getLogger(__name__)
 
 DOC_KINDS = ["incident", "runbook", "manual", "source_note", "drill"]
 
-# A token of text whose ASCII letters are in lower case. Chinese is written without spaces, so
-# each ideograph is a token of its own.
-TOKEN = r"[a-z0-9]+|[一-鿿]"
 # A Markdown link. The group is its target.
 LINK = r"\[[^\]]*+\]\(([^)\s]*+)\)"
 
@@ -36,7 +35,7 @@ WORD_FEATURES = 1 << 16
 SMOOTHING = 0.1
 
 
-def _current_cases(revisions: DataFrame, *columns: Column | str) -> DataFrame:
+def current_cases(revisions: DataFrame, *columns: Column | str) -> DataFrame:
     """``case_path`` and the given columns of each current case.
 
     An aggregate, unlike a window, lets each task drop superseded revisions before the shuffle.
@@ -83,7 +82,7 @@ def capability_matrix(spark: SparkSession, data_dir: str, target: float = 3) ->
         met += F.when(F.col(kind) >= target, 1).otherwise(0)
         gap += F.greatest(F.lit(0.0), target - F.coalesce(kind, F.lit(0.0)))
     return (
-        _current_cases(revisions, "component", "doc_kind", "review_score")
+        current_cases(revisions, "component", "doc_kind", "review_score")
         .where(F.col("component").isNotNull())
         .groupBy("component")
         .agg(*means)
@@ -108,7 +107,7 @@ def case_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count_distinct("message_id").alias("failures"))
     )
     written = (
-        _current_cases(revisions, "problem_class", "doc_kind")
+        current_cases(revisions, "problem_class", "doc_kind")
         .where(F.col("problem_class").isNotNull())
         .groupBy("problem_class")
         .agg(
@@ -141,7 +140,7 @@ def case_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     lower_case = F.translate("body", ascii_uppercase, ascii_lowercase)
     text = F.trim(F.regexp_replace(lower_case, r"[ \t\r\n]+", " "))
     digest = F.unhex(F.sha2(F.nullif(text, F.lit("")), 256)).alias("digest")
-    cases = _current_cases(revisions, "revision_id", digest).checkpoint()
+    cases = current_cases(revisions, "revision_id", digest).checkpoint()
     # A rebalanced aggregate is shuffled anew, which lets Spark split a mass of copies.
     groups = (
         cases.groupBy("digest")
@@ -153,28 +152,6 @@ def case_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return cases.join(groups, "digest").select("case_path", "keep_path", "copies", is_kept)
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: str, tile_rows: int = 256) -> DataFrame:
-    """An inner many-to-many join that shares out the output of a crowded key among tasks.
-
-    Adaptive execution goes by the size of a join's input, and so misses a key whose output is
-    large. Here the key's right rows are dealt into tiles of about ``tile_rows``, and its left
-    rows visit every tile. ``right`` is read twice, so it should be checkpointed.
-    """
-    crowded = (
-        right.groupBy(on)
-        .agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
-        .where(F.col("tiles") > 1)
-        .hint("rebalance")
-    )
-    tiles = F.coalesce("tiles", F.lit(1))
-    own_tile = F.pmod(F.xxhash64(*right.columns), tiles)
-    every_tile = F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1))
-    dealt = right.join(crowded, on, "left").withColumn("tile", own_tile).drop("tiles")
-    visiting = left.join(crowded, on, "left").withColumn("tile", every_tile).drop("tiles")
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return visiting.repartition(partitions, on, "tile").join(dealt, [on, "tile"]).drop("tile")
-
-
 def case_near_duplicates(
     spark: SparkSession, data_dir: str, min_jaccard: float = 0.7, shingle_size: int = 5
 ) -> DataFrame:
@@ -191,16 +168,12 @@ def case_near_duplicates(
     ensure_checkpoint_dir(spark)
     revisions = spark.read.parquet(f"{data_dir}/case_revisions.parquet")
 
-    lower_case = F.translate("body", ascii_uppercase, ascii_lowercase)
-    starts = F.sequence(F.lit(1), F.size("tokens") - shingle_size + 1)
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice("tokens", start, shingle_size)))
-    shingles = F.when(F.size("tokens") >= shingle_size, F.sort_array(F.array_distinct(hashes)))
     # Two 64-bit hashes, since one would collide among billions of texts.
     text_id = F.array(F.xxhash64(F.lit(1), "shingles"), F.xxhash64(F.lit(2), "shingles"))
     cases = (
-        _current_cases(revisions, "body")
-        .withColumn("tokens", F.regexp_extract_all(lower_case, F.lit(TOKEN), 0))
-        .select("case_path", shingles.alias("shingles"))
+        current_cases(revisions, "body")
+        .withColumn("tokens", tokens(F.col("body")))
+        .select("case_path", shingle_hashes(F.col("tokens"), shingle_size).alias("shingles"))
         .withColumn("text_id", text_id)
         .checkpoint()
         .where(F.col("shingles").isNotNull())
@@ -271,13 +244,9 @@ def case_search(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     revisions = spark.read.parquet(f"{data_dir}/case_revisions.parquet")
     dictionary = spark.read.parquet(f"{data_dir}/error_dictionary.parquet")
 
-    body_tokens, cause_tokens = (
-        F.regexp_extract_all(F.translate(text, ascii_uppercase, ascii_lowercase), F.lit(TOKEN), 0)
-        for text in ("body", "cause")
-    )
     case_terms = (
-        _current_cases(revisions, "body")
-        .select("case_path", F.explode(body_tokens).alias("token"))
+        current_cases(revisions, "body")
+        .select("case_path", F.explode(tokens(F.col("body"))).alias("token"))
         .groupBy("case_path", "token")
         .count()
         .checkpoint()
@@ -296,7 +265,7 @@ def case_search(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     cause_vectors = (
         dictionary.select("cause")
         .distinct()
-        .select("cause", F.explode(cause_tokens).alias("token"))
+        .select("cause", F.explode(tokens(F.col("cause"))).alias("token"))
         .groupBy("cause", "token")
         .count()
         .join(rarity, "token")
@@ -342,7 +311,7 @@ def case_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     targets = F.coalesce(F.regexp_extract_all("body", F.lit(LINK), 1), F.array())
     internal = F.filter("targets", lambda target: ~target.contains("://"))
     cases = (
-        _current_cases(revisions, targets.alias("targets"))
+        current_cases(revisions, targets.alias("targets"))
         .select(
             "case_path",
             F.size("targets").cast("long").alias("links"),
@@ -394,11 +363,10 @@ def case_class_model(
     out_dir = job_folder(spark, "case_class_model", out_dir)
     revisions = spark.read.parquet(f"{data_dir}/case_revisions.parquet")
 
-    lower_case = F.translate(F.coalesce("body", F.lit("")), ascii_uppercase, ascii_lowercase)
-    words = F.regexp_extract_all(lower_case, F.lit(TOKEN), 0)
+    words = tokens(F.coalesce("body", F.lit("")))
     is_example = F.col("problem_class").isNotNull() & (F.col("changed_at") < cutoff.isoformat())
     cases = (
-        _current_cases(revisions, "problem_class", "changed_at", "body")
+        current_cases(revisions, "problem_class", "changed_at", "body")
         .select(
             "case_path",
             F.col("problem_class").alias("given_class"),

@@ -6,14 +6,15 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from realmscope.operators import timelines
+from realmscope.operators import joins, timelines
+from realmscope.operators.joins import look_up, split_crowded, tiled_join
 from realmscope.operators.timelines import with_running
-from realmscope.plans.cases import case_exact_duplicates, tiled_join
+from realmscope.plans.cases import case_exact_duplicates
 from realmscope.plans.flows import request_reply_pairs, stuck_requests
 from realmscope.plans.query_tuning import guarded_lookup_join, join_skew_profile
 from realmscope.plans.tickets import ticket_validity_at_use
-from tests.building import at, write_tables
-from tests.comparing import assert_matches_sql, sql_for
+from tests.building import at, frame, write_tables
+from tests.comparing import assert_matches_sql, assert_same_rows, sql_for
 
 
 @pytest.fixture
@@ -132,3 +133,26 @@ def test_a_running_total_spreads_a_hot_key_over_the_tasks(cramped, skewed_dir):
     numbered = with_running(messages, ["principal"], ["ts"], {"number": (F.sum, F.lit(1))})
     assert numbered.agg(F.max("number")).first()[0] == 30_000
     assert largest_task_share(numbered.where(F.col("number") > 0)) < 0.2
+
+
+@pytest.mark.parametrize(
+    ("pushed", "broadcast_bytes", "step"),
+    [(9, 0, "PushedFilters: [In(id"), (2, 99, "BroadcastHashJoin"), (2, 3, "SortMergeJoin")],
+)
+def test_a_lookup_finds_the_same_rows_by_every_route(
+    spark, monkeypatch, out_dir, pushed, broadcast_bytes, step
+):
+    monkeypatch.setattr(joins, "MAX_PUSHED_VALUES", pushed)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    frame(spark, "n int, id int", [(n, n // 2) for n in range(40)]).write.parquet(out_dir)
+    wanted = frame(spark, "id int", [(3,), (3,), (11,), (99,), (None,)])
+    found = look_up(spark.read.parquet(out_dir), wanted)
+    assert step in found._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(found.collect(), [(6, 3), (7, 3), (22, 11), (23, 11)])
+
+
+def test_crowded_keys_are_set_apart_whole(spark):
+    rows = frame(spark, "key int", [(n % 3 and n,) for n in range(9_000)])
+    few, crowded = split_crowded(rows, ["key"], 1_000)
+    assert (few.count(), crowded.groupBy("key").count().collect()) == (6_000, [(0, 3_000)])
+    assert split_crowded(rows, ["key"], 9_000) == (rows, None)
