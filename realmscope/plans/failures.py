@@ -8,11 +8,13 @@ narrowing, so that only the rows and columns a report needs are shuffled.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from realmscope.constants import EXACT_SECONDS
+from realmscope.constants import CLOCK_TOLERANCE, EXACT_SECONDS, REPLIES
+from realmscope.operators.segments import standout_segments
 from realmscope.operators.timelines import with_running
 from realmscope.sources.storage import ensure_checkpoint_dir, job_folder
 
 SYMPTOMS = ["server", "msg_type", "error_code"]
+FACTORS = ["server", "realm", "java_version", "jce_policy", "rdns", "skewed"]
 
 
 def error_code_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,6 +143,46 @@ def cause_pareto(spark: SparkSession, data_dir: str, vital_percent: int = 80) ->
     )
 
 
+def failure_factor_analysis(
+    spark: SparkSession,
+    data_dir: str,
+    min_lift: float = 3,
+    min_failures: int = 5,
+    min_share: float = 0.05,
+) -> DataFrame:
+    """Narrow each kind of failure to the servers and host settings under which it is most common.
+
+    A segment fixes some of a reply's server and its host's realm, Java version, cipher policy,
+    reverse lookups and clock skew; the others are null. It is listed for a subtree of causes if its
+    replies fail there ``min_lift`` times as often as all replies, it has ``min_failures`` and
+    ``min_share`` of the subtree's failures, and no part of its conditions does so alone.
+    """
+    messages = spark.read.parquet(f"{data_dir}/auth_messages.parquet")
+    hosts = spark.read.parquet(f"{data_dir}/host_facts.parquet")
+    dictionary = spark.read.parquet(f"{data_dir}/error_dictionary.parquet")
+
+    limit_ms = int(CLOCK_TOLERANCE.total_seconds()) * 1000
+    hosts = hosts.withColumn("skewed", ~F.col("clock_offset_ms").between(-limit_ms, limit_ms))
+    subtree = F.when(F.col("code").isNotNull(), F.coalesce("subtree", F.lit("unknown")))
+    counts = (
+        messages.where(F.col("msg_type").isin(REPLIES))
+        .select("message_id", "server", "host_id", F.upper(F.trim("error_code")).alias("code"))
+        .distinct()
+        .groupBy("server", "host_id", "code")
+        .count()
+        .join(hosts, "host_id", "left")
+        .join(dictionary, "code", "left")
+        .withColumn("outcome", subtree)
+    )
+    return standout_segments(counts, FACTORS, min_lift, min_failures, min_share).select(
+        F.col("outcome").alias("subtree"),
+        *FACTORS,
+        F.col("size").alias("replies"),
+        F.col("cases").alias("failures"),
+        "lift",
+    )
+
+
 def root_cause_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Route every failure from its symptoms to a root cause and a remedy.
 

@@ -133,7 +133,11 @@ class AwkwardTables:
             for minute in (0, 1, 2, 3, 4, 5, self.pick(5, 17)):
                 flow = {"server": server, "principal": self.principal(), "host_id": self.host()}
                 rows.append(self._message(datetime(2026, 3, day, 6, minute), "AS_REQ", flow))
-        return self.with_copies(rows, "message_id")
+        # One server refuses everything, so that there is a kind of failure to narrow down.
+        refusal = {"msg_type": "AP_REP", "server": "ranger", "error_code": "KRB-2"}
+        refusal |= dict.fromkeys(["ts", "received_at"], datetime(2026, 3, 10))
+        refusals = [{**refusal, "message_id": 10**6 + n, "host_id": n or None} for n in range(9)]
+        return self.with_copies(rows, "message_id") + refusals
 
     def _line(self) -> str | None:
         any_time, minutes = self.time(), self.random.randrange(0, 300, 5)
