@@ -10,7 +10,7 @@ import itertools
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from realmscope.sources.storage import ensure_checkpoint_dir, job_folder
+from realmscope.sources.storage import ensure_checkpoint_dir, job_folder, store
 
 # Each step doubles the size of the plan, so only a few go between two writes.
 STEPS_PER_PASS = 2
@@ -106,6 +106,28 @@ def shortest_paths(starts: DataFrame, edges: DataFrame, max_cost: int | None = N
             worth_doubling = found.get["shortcuts"] > shortcut_length
 
 
+def spread(starts: DataFrame, edges: DataFrame) -> DataFrame:
+    """Like :func:`shortest_paths` without tolls, for graphs in which most nodes lead nowhere.
+
+    Such nodes are left out of the search and reached by one last step. The passes then read only
+    the edges between the others, and a chain with dead ends along it still gets its shortcuts.
+    """
+    carried = [name for name in ("cost", "via") if name in starts.columns]
+    identity = [name for name in starts.columns if name not in carried]
+    exited = edges.select(F.col("src").alias("dst")).distinct().hint("rebalance")
+    inner = store(shortest_paths(starts, store(edges.join(exited, "dst", "left_semi"))))
+    steps = edges.select(F.col("src").alias("node"), "dst", F.col("cost").alias("step"))
+    return (
+        inner.join(steps, "node")
+        .withColumns({"node": F.col("dst"), "cost": F.col("cost") + F.col("step")})
+        .select(inner.columns)
+        .union(inner)
+        .groupBy(*identity)
+        .agg(F.min(F.struct(*carried)).alias("best"))
+        .select(*identity, "best.*")
+    )
+
+
 def trim_to_cycles(edges: DataFrame) -> DataFrame:
     """Peel off nodes without a way in or without a way out, which cannot lie on a cycle.
 
@@ -130,13 +152,10 @@ def trim_to_cycles(edges: DataFrame) -> DataFrame:
             return edges
 
 
-def pivot_distances(edges: DataFrame) -> DataFrame:
-    """An index of all distances: the ``cost`` between a ``pivot`` and each ``node`` below it.
+def ranked_steps(edges: DataFrame) -> DataFrame:
+    """Every edge in both directions, with the ranks of its ends as ``ceiling`` and ``toll``.
 
-    Nodes get a ``rank`` by degree, then at random. From every node as pivot, one search runs
-    ``outward`` along the edges and one against them, and neither passes a node of higher rank.
-    Every path has a highest node, so every distance is the cost to some pivot plus the cost from
-    it. A hub with n neighbours thus costs n rows where a full closure would cost n squared.
+    Nodes rank by degree, then at random. Each end becomes a struct of ``outward`` and the ``id``.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     busyness = F.shiftleft(F.floor(F.log2("count")), RANDOM_RANK_BITS)
@@ -157,13 +176,24 @@ def pivot_distances(edges: DataFrame) -> DataFrame:
         F.struct(
             F.struct(F.lit(outward).alias("outward"), F.col(near).alias("id")).alias("src"),
             F.struct(F.lit(outward).alias("outward"), F.col(far).alias("id")).alias("dst"),
-            "cost",
+            *edges.drop("src", "dst").columns,
             F.col(f"{near}_rank").alias("ceiling"),
             F.col(f"{far}_rank").alias("toll"),
         )
         for outward, near, far in ((True, "src", "dst"), (False, "dst", "src"))
     ]
-    steps = ranked.select(F.inline(F.array(*both_ways))).checkpoint()
+    return ranked.select(F.inline(F.array(*both_ways))).checkpoint()
+
+
+def pivot_distances(edges: DataFrame) -> DataFrame:
+    """An index of all distances: the ``cost`` between a ``pivot`` and each ``node`` below it.
+
+    Nodes get a ``rank`` by degree, then at random. From every node as pivot, one search runs
+    ``outward`` along the edges and one against them, and neither passes a node of higher rank.
+    Every path has a highest node, so every distance is the cost to some pivot plus the cost from
+    it. A hub with n neighbours thus costs n rows where a full closure would cost n squared.
+    """
+    steps = ranked_steps(edges)
     starts = steps.where(F.col("toll") <= F.col("ceiling")).select(
         F.col("src.id").alias("pivot"), "ceiling", F.col("dst").alias("node"), "cost"
     )

@@ -232,15 +232,9 @@ def proxy_user_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def trust_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List which realms can reach which, with the shortest route's length and first step.
-
-    Trusts are one-way, and a realm reaches itself only through a real cycle.
-    """
-    ensure_checkpoint_dir(spark)
-    dump = spark.read.parquet(f"{data_dir}/principal_dump.parquet")
-
-    trusts = (
+def enabled_trusts(dump: DataFrame) -> DataFrame:
+    """The primary's trusts between different realms, as checkpointed edges of cost 1."""
+    return (
         dump.where((F.col("kdc") == PRIMARY_KDC) & ~F.col("disabled"))
         .where(F.col("principal").startswith("krbtgt/"))
         .select(
@@ -251,6 +245,17 @@ def trust_paths(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("src") != F.col("dst"))
         .checkpoint()
     )
+
+
+def trust_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List which realms can reach which, with the shortest route's length and first step.
+
+    Trusts are one-way, and a realm reaches itself only through a real cycle.
+    """
+    ensure_checkpoint_dir(spark)
+    dump = spark.read.parquet(f"{data_dir}/principal_dump.parquet")
+
+    trusts = enabled_trusts(dump)
     first_steps = trusts.select(
         F.col("src").alias("from_realm"),
         F.col("dst").alias("node"),
@@ -295,17 +300,7 @@ def cross_realm_diagnosis(
         .agg(F.count("*").alias("replies"), F.count_if("failed").alias("failures"))
         .checkpoint()
     )
-    trusts = (
-        dump.where((F.col("kdc") == PRIMARY_KDC) & ~F.col("disabled"))
-        .where(F.col("principal").startswith("krbtgt/"))
-        .select(
-            F.regexp_extract("principal", TRUST_NAME, 2).alias("src"),
-            F.regexp_extract("principal", TRUST_NAME, 1).alias("dst"),
-            F.lit(1).alias("cost"),
-        )
-        .where(F.col("src") != F.col("dst"))
-        .checkpoint()
-    )
+    trusts = enabled_trusts(dump)
 
     realms = traffic.select(F.explode(F.array(*pair)).alias("node"), F.lit(0).alias("cost"))
     realms = realms.distinct()
