@@ -6,7 +6,8 @@ run and stops or, given ``every`` (such as ``"1 minute"``), keeps following the
 and its checkpoint lie under ``out_dir``, so a job started on the same folder goes on where the
 last one stopped. It returns the answer over all rows so far, read from what it has stored.
 
-No job holds state in Spark or uses a watermark. Each batch is set against the job's tables, where
-a hot key is spread over tasks like any other data, and leaves the answer so far in them. Files may
-therefore arrive in any order and more than once, and a batch may be replayed after a failure.
+No job uses a watermark. Each batch is set against the job's tables, where a hot key is spread over
+tasks like any other data, and leaves the answer so far in them. Files may therefore arrive in any
+order and more than once, and a batch may be replayed after a failure. Only the watch for silent
+feeds holds state in Spark, because it needs timers.
 """

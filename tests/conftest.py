@@ -23,7 +23,6 @@ def spark():
         # The rest only saves time. By default every task allocates a page of up to 64 MB, and
         # without its native library Hadoop starts a process for each checksum file.
         "spark.buffer.pageSize": "2m",
-        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         "spark.sql.streaming.checkpointFileManagerClass": (
             "org.apache.spark.sql.execution.streaming.checkpointing"
@@ -38,6 +37,10 @@ def spark():
     }
     session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
+    hadoop = session._jvm.org.apache.hadoop
+    files = hadoop.fs.FileSystem.getLocal(session._jsc.hadoopConfiguration())
+    files.setWriteChecksum(False)
+    files.setVerifyChecksum(False)
     yield session
     session.stop()
 
