@@ -13,23 +13,23 @@ from realmscope.constants import (
     REPORT_TIME,
     STANDBY_KDC,
 )
+from realmscope.operators.hash_trees import descend, write_tree
 from realmscope.sources.storage import ensure_checkpoint_dir, finished_batches, job_folder
 
 # What a KDC stores about a principal.
 ENTRY = ["kvno", "enctypes", "tenant", "proxy_for", "max_life_hours", "disabled", "modified_at"]
 
 
-def replica_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the principals on which primary and standby disagree, naming the columns.
+def _entries(dump: DataFrame, kdc: str) -> DataFrame:
+    """Each ``principal`` of one KDC with its ``entry``, in which the ciphers are a sorted set."""
+    dump = dump.withColumn("enctypes", F.sort_array(F.array_distinct("enctypes")))
+    return dump.where(F.col("kdc") == kdc).select("principal", F.struct(*ENTRY).alias("entry"))
 
-    Cipher lists are compared as sets, because their order changes nothing for a client.
-    """
-    dump = spark.read.parquet(f"{data_dir}/principal_dump.parquet")
 
-    dump = dump.withColumn("enctypes", F.sort_array(F.array_distinct("enctypes")))
-    entry, ours, theirs = F.struct(*ENTRY), F.col("primary"), F.col("standby")
-    primary = dump.where(F.col("kdc") == PRIMARY_KDC).select("principal", entry.alias("primary"))
-    standby = dump.where(F.col("kdc") == STANDBY_KDC).select("principal", entry.alias("standby"))
+def _differences(primary: DataFrame, standby: DataFrame) -> DataFrame:
+    """The principals whose entries are missing, extra or changed on the standby."""
+    primary, standby = primary.toDF("principal", "primary"), standby.toDF("principal", "standby")
+    ours, theirs = F.col("primary"), F.col("standby")
     status = F.when(theirs.isNull(), "missing").when(ours.isNull(), "extra").otherwise("changed")
     differing = [F.when(~ours[name].eqNullSafe(theirs[name]), name) for name in ENTRY]
     return (
@@ -44,6 +44,39 @@ def replica_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def replica_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the principals on which primary and standby disagree, naming the columns.
+
+    Cipher lists are compared as sets, because their order changes nothing for a client.
+    """
+    dump = spark.read.parquet(f"{data_dir}/principal_dump.parquet")
+
+    return _differences(_entries(dump, PRIMARY_KDC), _entries(dump, STANDBY_KDC))
+
+
+def replica_tree_diff(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, only: str | None = None
+) -> DataFrame:
+    """Find the differences between the KDC databases through stored hash trees.
+
+    Writes each KDC's tree to ``trees`` under its name, and compares entries only in the leaves that
+    differ. Dumps seldom arrive together: ``only`` names the one KDC to load, and the other's tree
+    stays as it is. The result is that of ``replica_row_diff``, and ``descent`` tells how many nodes
+    of each level were compared and found unequal.
+    """
+    if only not in (None, PRIMARY_KDC, STANDBY_KDC):
+        raise ValueError(f"{only} is neither {PRIMARY_KDC} nor {STANDBY_KDC}")
+    out_dir = job_folder(spark, "replica_tree_diff", out_dir)
+    dump = spark.read.parquet(f"{data_dir}/principal_dump.parquet")
+
+    trees = {kdc: f"{out_dir}/trees/{kdc}" for kdc in (PRIMARY_KDC, STANDBY_KDC)}
+    for kdc in [only] if only else trees:
+        write_tree(_entries(dump, kdc), ["principal"], trees[kdc])
+    primary, standby, levels = descend(spark, *trees.values())
+    levels.write.mode("overwrite").parquet(f"{out_dir}/descent")
+    return _differences(primary, standby)
+
+
 def replica_bucket_diff(spark: SparkSession, data_dir: str, hex_digits: int = 3) -> DataFrame:
     """Narrow a comparison of the two KDC databases to the buckets of names that differ.
 
