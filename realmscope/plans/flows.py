@@ -22,6 +22,7 @@ from realmscope.constants import (
     STEPS,
 )
 from realmscope.operators.quantiles import exact_quantiles
+from realmscope.operators.sequences import best_passes
 from realmscope.operators.timelines import asof_join
 from realmscope.sources.storage import ensure_checkpoint_dir
 
@@ -102,7 +103,31 @@ def flow_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _with_first_reply(messages: DataFrame, timeout: timedelta) -> DataFrame:
+def auth_deadline_check(
+    spark: SparkSession, data_dir: str, deadline: timedelta = timedelta(seconds=5)
+) -> DataFrame:
+    """Tell for each attempt whether any of its tries got through in time, and which did best.
+
+    A try may begin at any login request, so a client whose first one stalled and whose second went
+    through counts as in time. The best try gets furthest, then fastest, then starts first.
+    """
+    messages = spark.read.parquet(f"{data_dir}/auth_messages.parquet")
+
+    step = F.array_position(F.lit(STEPS), F.col("msg_type")).cast("int").alias("step")
+    granted = messages.where(F.col("flow_id").isNotNull() & F.col("error_code").isNull())
+    events = granted.where(F.col("msg_type").isin(STEPS)).select("flow_id", step, "ts")
+    return best_passes(events, ["flow_id"], len(STEPS), deadline).select(
+        "flow_id",
+        "tries",
+        "best_try",
+        "started_at",
+        "steps_reached",
+        (F.col("duration").cast(EXACT_SECONDS) * 1_000_000).cast("long").alias("duration_us"),
+        (F.col("steps_reached") == len(STEPS)).alias("in_time"),
+    )
+
+
+def with_first_reply(messages: DataFrame, timeout: timedelta) -> DataFrame:
     """Every request with the first reply that its server sent in its flow, and ``latency_us``."""
     conversation = ["flow_id", "server", "exchange"]
     messages = messages.withColumn("exchange", F.substring_index("msg_type", "_", 1))
@@ -151,7 +176,7 @@ def request_reply_pairs(
         .otherwise("granted")
     )
     return (
-        _with_first_reply(messages, timeout)
+        with_first_reply(messages, timeout)
         .join(retries, ["flow_id", "msg_type"], "left")
         .withColumns({"outcome": outcome, "retried": F.col("ts") < F.col("last_asked_at")})
         .fillna({"retried": False})
@@ -168,7 +193,7 @@ def latency_profile(
 
     group = ["server", "msg_type"]
     histogram = (
-        _with_first_reply(messages, timeout)
+        with_first_reply(messages, timeout)
         .groupBy(*group, (F.col("latency_us") / 1000).alias("ms"))
         .count()
         .checkpoint()
