@@ -5,6 +5,7 @@ infinity, so ``abs(reading) < inf`` rules out all three.
 """
 
 import math
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,8 +13,10 @@ from pyspark.sql import functions as F
 
 from realmscope.constants import EXACT_SECONDS, TICK
 from realmscope.functions.text import SERVICE_LINE, iso_time
+from realmscope.operators.joins import split_crowded
 from realmscope.operators.quantiles import MAX_GROUP_ROWS, quantiles_by_rank
-from realmscope.operators.timelines import totals_within, with_running
+from realmscope.operators.timelines import totals_within, with_running, with_running_whole
+from realmscope.operators.trends import median_slopes, median_slopes_by_tiles
 from realmscope.sources.storage import ensure_checkpoint_dir
 
 PROCESS = ["host_id", "component"]
@@ -194,6 +197,63 @@ def offheap_leak_trend(
     )
 
 
+def _lives(readings: DataFrame, max_drop: float, running: Callable[..., DataFrame]) -> DataFrame:
+    """Each point's memory outside the heap as ``value``, and its life's number as ``segment``."""
+    metric, reading, value = F.col("metric"), F.col("reading"), F.col("value")
+    resident, heap, up = (F.max(F.when(metric == m, reading)) for m in ("rss_mb", "heap_mb", "up"))
+    points_and_crashes = (
+        readings.groupBy(*PROCESS, "ts")
+        .agg((resident - heap).alias("value"), ((up == 0) & resident.isNull()).alias("crashed"))
+        .where(value.isNotNull() | F.col("crashed"))
+    )
+    previous = {"previous": (F.max, F.struct("ts", value))}
+    points = running(points_and_crashes, PROCESS, ["ts"], previous, exclusive=True)
+    # Before a process's first point, and at a crash, there is no value to go on from.
+    goes_on = F.col("previous.value") - value <= max_drop
+    life = {"segment": (F.sum, F.when(goes_on, 0).otherwise(1))}
+    numbered = running(points.where(value.isNotNull()), PROCESS, ["ts"], life)
+    return numbered.select(*PROCESS, "segment", "ts", value)
+
+
+def leaks_across_restarts(
+    spark: SparkSession,
+    data_dir: str,
+    min_growth: float = 5,
+    min_pairs: int = 20,
+    max_drop: float = 200,
+    min_gap: timedelta = timedelta(hours=1),
+    max_gap: timedelta = timedelta(hours=4),
+    max_process_rows: int = 5_000,
+) -> DataFrame:
+    """Find processes whose memory outside the heap keeps growing although restarts reset it.
+
+    A crash, or a fall of over ``max_drop`` MB, begins a new life. Growth is the median change per
+    hour between points of one life that are ``min_gap`` to ``max_gap`` apart. A sawtooth therefore
+    shows its slope, while a single jump, which few of those pairs span, shows none. A process with
+    over about ``max_process_rows`` readings is measured across tasks, with the same result.
+    """
+    samples = spark.read.parquet(f"{data_dir}/metric_samples.parquet")
+
+    usable = F.col("metric").isin("rss_mb", "heap_mb", "up") & (F.abs("reading") < math.inf)
+    readings = samples.where(usable).select(*PROCESS, "ts", "metric", "reading")
+    few, crowded = split_crowded(readings, PROCESS, max_process_rows)
+    points = _lives(few.repartition(*PROCESS), max_drop, with_running_whole)
+    trends = median_slopes(points, PROCESS, min_gap, max_gap)
+    if crowded is not None:
+        points = _lives(crowded, max_drop, with_running)
+        trends = trends.unionByName(median_slopes_by_tiles(points, PROCESS, min_gap, max_gap))
+
+    leaking = (F.col("pairs") >= min_pairs) & (F.col("slope") > min_growth)
+    return trends.select(
+        *PROCESS,
+        "points",
+        F.col("segments").alias("lives"),
+        "pairs",
+        F.col("slope").alias("growth_mb_per_hour"),
+        F.coalesce(leaking, F.lit(False)).alias("leaking"),
+    )
+
+
 def oom_hang_detection(
     spark: SparkSession, data_dir: str, watch_for: timedelta = timedelta(minutes=30)
 ) -> DataFrame:
