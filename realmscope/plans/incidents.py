@@ -2,9 +2,9 @@
 
 Every platform fails a little all the time. An incident is a stretch in which a service does much
 worse than it usually does, and a cause ranks by how far it exceeds its own usual rate, so the
-everyday background never comes first just for being common. Usual rates come from quiet hours
-only, so an incident cannot hide by lasting long, and an hour in which most probes fail is never
-usual.
+everyday background never comes first just for being common. Usual rates come only from the hours
+that resemble the best tenth, so an incident shows unless it fills nine tenths of the data. An hour
+in which most probes fail is never usual.
 
 All evidence is first reduced to one shape, a signal: per ``component``, ``hour`` and ``source``,
 the bad ``events`` with their ``symptom`` or error ``code``. The ``exposure`` is all that the
@@ -29,6 +29,10 @@ MAX_QUIET_TIME = HOUR
 # Log-likelihood ratios from which an incident, and a cause after its first, are reported.
 MIN_SEVERITY = 8
 MIN_CAUSE_SCORE = 5
+# Quiet hours are judged by this quantile of the hourly rates. By chance alone it would lie so many
+# standard deviations below the true rate, which are added back.
+CALM_QUANTILE = 0.1
+CALM_DEVIATIONS = 1.3
 # Usual rates start from this much evidence, which is all there is if no hour was quiet.
 PRIOR_EVENTS = 0.5
 PRIOR_EXPOSURE = 50
@@ -72,7 +76,10 @@ def incident_cause_ranking(
         return F.sum(F.when(counts, amount).otherwise(0)).over(window)
 
     mean_rate = F.try_divide(total(events, ~dead), total(exposure, ~dead))
-    stands_out = _surprise(hour_events, mean_rate * hour_exposure) >= MIN_CAUSE_SCORE
+    hour_rate = F.try_divide(hour_events + CALM_DEVIATIONS * F.sqrt(hour_events) + 1, hour_exposure)
+    speaks_for_hour = F.row_number().over(of_hour.orderBy("cause")) == 1
+    calm_rate = F.least(mean_rate, F.percentile("hour_rate", CALM_QUANTILE).over(of_series))
+    stands_out = _surprise(hour_events, calm_rate * hour_exposure) >= MIN_CAUSE_SCORE
     signals = (
         _trail_signals(messages)
         .unionByName(_key_signals(messages, admin_log), allowMissingColumns=True)
@@ -88,6 +95,7 @@ def incident_cause_ranking(
         )
         .repartition(*series)
         .withColumn("dead", (F.col("source") == "probes") & (2 * hour_events > hour_exposure))
+        .withColumn("hour_rate", F.when(speaks_for_hour & ~dead, hour_rate))
         .withColumn("quiet", ~dead & ~stands_out)
         .withColumn("weight", exposure / (total(exposure, quiet) + PRIOR_EXPOSURE))
         .withColumn("series_events", total(events, quiet) + PRIOR_EVENTS)

@@ -227,6 +227,27 @@ def test_outages_of_any_length_are_found_in_one_day_of_probes(spark, tmp_path):
     )
 
 
+def test_partial_outages_do_not_become_the_usual_rate_by_lasting_long(spark, tmp_path):
+    outages, draw = {"short": 3, "half a day": 12, "most of the day": 18}, random.Random(2)
+
+    def is_down(component: str, host: int, minute: int) -> bool:
+        if component in outages:
+            return host < 4 and minute < 60 * outages[component]
+        return host < 2 if component == "steady" else draw.random() < 0.08
+
+    probes = [
+        {"component": c, "host_id": h, "ts": at(minutes=m), "reading": 1.0 - is_down(c, h, m)}
+        for c in (*outages, "steady", "noisy")
+        for h in range(10)
+        for m in range(0, 24 * 60, 15)
+    ]
+    rows = incident_cause_ranking(spark, write_tables(tmp_path, metric_samples=probes)).collect()
+    assert_same_rows(
+        [(row.service, row.started_at, row.ended_at) for row in rows],
+        [(name, at(), at(hours=n)) for name, n in outages.items()],
+    )
+
+
 def test_incidents_are_found_and_the_background_is_not_blamed(spark, tmp_path):
     draw, messages = random.Random(1), []
     for minute in range(0, 5 * 24 * 60, 2):
