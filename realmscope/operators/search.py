@@ -4,8 +4,7 @@ Similarity is the cosine of TF-IDF vectors, in which a token weighs its count ti
 ln((N + 1) / (df + 1)) + 1. A search reads only the postings of its own tokens, and pairs a query
 with few of those (MaxScore; Turtle and Flood, 1995). Each token's heaviest postings suggest some
 good documents, whose scores are a floor under the answer's. Tokens that together cannot lift any
-document to that floor, which the commonest seldom can, bring no candidates of their own, and
-neither do the light postings of the others.
+document to that floor, which the commonest seldom can, bring no candidates of their own.
 
 Documents with the same tokens are indexed once, under the ``first`` of their names.
 """
@@ -18,8 +17,6 @@ from realmscope.operators.joins import look_up, tiled_join
 from realmscope.sources.storage import store
 
 HEAVIEST_POSTINGS = 16
-# Weights from 0 to 1 are sorted into so many levels, and a query meets only those that it needs.
-WEIGHT_LEVELS = 32
 # Scores rank by so many decimals, so a document this far under the floor may still tie with it.
 DECIMALS = 6
 SLACK = 2 * 10**-DECIMALS
@@ -71,10 +68,7 @@ def write_index(documents: DataFrame, path: str) -> None:
     terms = (
         _best(postings, "token", [F.desc("weight"), "first"], HEAVIEST_POSTINGS)
         .groupBy("token")
-        .agg(
-            F.max("weight").alias("max_weight"),
-            F.collect_list(F.struct("first", "weight")).alias("heaviest"),
-        )
+        .agg(F.max("weight").alias("max_weight"), F.collect_list("first").alias("heaviest"))
     )
     write(terms.join(rarity, "token"), "terms", "token")
 
@@ -97,23 +91,10 @@ def _contenders(vectors: DataFrame, postings: DataFrame) -> DataFrame:
         vectors.withColumn("reach", bound)
         .withColumn("rest", F.max(F.when(reach < floor, reach).otherwise(0)).over(of_query))
         .where(reach >= floor)
-        .withColumn("needed", (floor - F.col("rest")) / 2)
-        .withColumn("cutoff", F.col("needed") / F.sum(wanted).over(of_query))
-    )
-
-    # Weights up to the cutoff give half of what the floor still takes. What exceeds it must give
-    # the other half, so lighter postings need not be met at all.
-    weight, cutoff = F.col("weight"), F.col("cutoff")
-    own, lowest, highest = (F.floor(value * WEIGHT_LEVELS) for value in (weight, cutoff, heaviest))
-    shelf = F.struct("token", "level").alias("shelf")
-    visits = essential.withColumn("level", F.explode(F.sequence(F.least(lowest, highest), highest)))
-    met = tiled_join(
-        visits.select(shelf, "query", wanted, "needed", cutoff),
-        postings.withColumn("level", own).select(shelf, "first", weight),
-        "shelf",
+        .select("query", "token", wanted, (floor - F.col("rest")).alias("needed"))
     )
-    excess = _summed(met.where(weight >= cutoff).withColumn("weight", weight - cutoff), "needed")
-    return excess.where(F.col("score") >= F.col("needed"))
+    partial = _summed(tiled_join(essential, postings, "token"), "needed")
+    return partial.where(F.col("score") >= F.col("needed"))
 
 
 def search(queries: DataFrame, column: str, path: str, top: int) -> DataFrame:
@@ -135,19 +116,18 @@ def search(queries: DataFrame, column: str, path: str, top: int) -> DataFrame:
         .join(terms, "token")
         .select("query", "token", "postings", "max_weight", _unit_weight("query").alias("wanted"))
     )
-    wanted, score = F.col("wanted"), F.col("score")
+    score = F.col("score")
 
     def scored(candidates: DataFrame) -> DataFrame:
         probes = candidates.select("query", "first").join(vectors, "query")
         return _summed(probes.join(postings, ["token", "first"]))
 
-    hints = _summed(vectors.join(terms, "token").select("query", wanted, F.inline("heaviest")))
-    floors = (
-        scored(_best(hints, "query", [score.desc(), "first"], top))
+    suggested = vectors.join(terms, "token").select("query", F.explode("heaviest").alias("first"))
+    floors = store(
+        _best(scored(suggested.distinct()), "query", [score.desc(), "first"], top)
         .groupBy("query")
         .agg(F.when(F.count("*") == top, F.min(score) - SLACK).otherwise(0).alias("floor"))
     )
-
     rounded = F.round(score, DECIMALS).desc()
     finalists = scored(_contenders(vectors.join(floors, "query"), postings))
     winners = store(_best(finalists, "query", [rounded, "first"], top).drop("position"))
