@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from realmscope.constants import CLOCK_TOLERANCE, KEY_COMMANDS, STEPS
@@ -24,7 +24,6 @@ from realmscope.sources.storage import (
     merge_batch,
     read_merged,
     read_parts,
-    read_since,
     replace_parts,
 )
 
@@ -37,7 +36,6 @@ CLASSIFIED_LINES = """
     line_id bigint, host_id bigint, component string, received_at timestamp_ntz,
     problem_class string, code string, cause string, day date
 """
-KEY_JOURNAL = "change_id bigint, principal string, ts timestamp_ntz, command string"
 KEY_CHANGE = "struct<ts: timestamp_ntz, change_id: bigint, command: string>"
 KEY_STATES = f"""
     principal string, status string, kvno int, changes bigint, last_command string,
@@ -59,6 +57,11 @@ METRIC_HISTORY = """
 """
 
 
+def _week(time: Column) -> Column:
+    """The Monday of a time. Logs that people write by hand are too thin to be split by day."""
+    return F.trunc(time.cast("date"), "week")
+
+
 def auth_trail_load(
     spark: SparkSession,
     data_dir: str,
@@ -193,10 +196,10 @@ def kadmin_replay(
 ) -> DataFrame:
     """Rebuild each principal's key version from the administration log and keep it current.
 
-    Keeps a ``journal`` of key changes, split by day, and the table ``principals``. A version counts
-    the changes since the principal's ``boundary``, its last creation or deletion. Rows that come in
-    order need nothing but that table. A late row is looked for in its own day of the journal, and
-    only a late creation has the days since then counted again.
+    Keeps a ``journal`` of key changes, split by week, and the table ``principals``. A version
+    counts the changes since the principal's ``boundary``, its last creation or deletion. Rows that
+    come in order need nothing but that table. A late row is looked for in its own week of the
+    journal, and only a late creation has the changes since then counted again.
     """
     ensure_checkpoint_dir(spark)
     out_dir = job_folder(spark, "kadmin_replay", out_dir)
@@ -217,7 +220,7 @@ def kadmin_replay(
         )
         judged = batch.join(known, "principal", "left")
         judged = judged.withColumn("may_repeat", change <= old.latest).drop("old")
-        added = append_new(judged, journal, ["ts", "change_id"], "day", batch_id)
+        added = append_new(judged, journal, ["ts", "change_id"], "week", batch_id)
 
         is_boundary = F.col("command").isin("addprinc", "delprinc")
         merged = (
@@ -231,9 +234,9 @@ def kadmin_replay(
             .withColumns({name: F.greatest(name, old[name]) for name in ("latest", "boundary")})
             .checkpoint()
         )
-        counted = added.drop("day").withColumn("again", F.lit(False))
-        if since := merged.where(created_late).agg(F.min(boundary.ts)).first()[0]:
-            history = read_since(spark, journal, KEY_JOURNAL, since)
+        counted = added.withColumn("again", F.lit(False))
+        if since := merged.where(created_late).agg(F.min(_week(boundary.ts))).first()[0]:
+            history = read_parts(spark, journal, added.schema).where(F.col("week") >= since)
             counted = counted.unionByName(history.withColumn("again", F.lit(True)))
         versions = (
             counted.join(merged, "principal")
@@ -267,7 +270,7 @@ def kadmin_replay(
         .parquet(inbox)
         .where(F.col("succeeded") & F.col("command").isin(KEY_COMMANDS))
         .select("change_id", "principal", "ts", "command")
-        .withColumn("day", F.col("ts").cast("date"))
+        .withColumn("week", _week(F.col("ts")))
         .writeStream.foreachBatch(apply_changes)
         .trigger(processingTime=every, availableNow=None if every else True)
         .start(checkpointLocation=f"{out_dir}/checkpoint")
@@ -286,9 +289,9 @@ def case_library_publish(
 ) -> DataFrame:
     """Merge saved revisions into the published library, with secrets masked.
 
-    Keeps the ``library`` of current cases and the ``change_log`` of all revisions, split by day.
+    Keeps the ``library`` of current cases and the ``change_log`` of all revisions, split by week.
     The table ``deleted`` remembers the other cases, so a late older revision cannot bring one back.
-    Only a revision that is not its case's newest is looked for in the log, and only in its own day.
+    Only a revision that is not its case's newest is looked for in the log, in its own week.
     """
     ensure_checkpoint_dir(spark)
     out_dir = job_folder(spark, "case_library_publish", out_dir)
@@ -311,9 +314,9 @@ def case_library_publish(
         )
         may_repeat = (order <= F.col("newest")).alias("may_repeat")
         entries = batch.join(known.select(*key, order.alias("newest")), key, "left").select(
-            "revision_id", "case_path", "changed_on", "changed_at", "deleted", may_repeat
+            "revision_id", "case_path", "changed_on", "changed_at", "deleted", "week", may_repeat
         )
-        added = append_new(entries, change_log, ["revision_id"], "changed_on", batch_id)
+        added = append_new(entries, change_log, ["revision_id"], "week", batch_id)
         cases = (
             known.unionByName(batch, allowMissingColumns=True)
             .unionByName(added.select(*key, F.lit(1).alias("revisions")), allowMissingColumns=True)
@@ -347,6 +350,7 @@ def case_library_publish(
         .parquet(inbox)
         .withColumn("body", mask_secrets(F.col("body")))
         .withColumn("changed_on", F.col("changed_at").cast("date"))
+        .withColumn("week", _week(F.col("changed_at")))
         .withColumn("bucket", F.pmod(F.hash("case_path"), F.lit(LIBRARY_BUCKETS)))
         .writeStream.foreachBatch(publish)
         .trigger(processingTime=every, availableNow=None if every else True)

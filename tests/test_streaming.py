@@ -141,7 +141,7 @@ def test_a_file_that_is_hours_behind_and_weeks_old_counts_once(spark, tmp_path,
     ("job", "key", "history"),
     [(kadmin_replay, "principal", "journal"), (case_library_publish, "case_path", "change_log")],
 )
-def test_rows_in_order_read_no_history_and_late_ones_only_their_own_day(
+def test_rows_in_order_read_no_history_and_late_ones_only_their_own_week(
     out_dir, deliver, job, key, history
 ):
     def counts_after(hours: int, keys: range) -> dict:
@@ -154,8 +154,8 @@ def test_rows_in_order_read_no_history_and_late_ones_only_their_own_day(
     counts_after(0, range(1_000))
     corrupt(Path(out_dir, history))
     assert counts_after(1, range(1_000)) == dict.fromkeys(range(1_000), 2)
-    counts_after(30, range(500))
-    assert counts_after(29, range(500)) == {n: 4 if n < 500 else 2 for n in range(1_000)}
+    counts_after(200, range(500))
+    assert counts_after(199, range(500)) == {n: 4 if n < 500 else 2 for n in range(1_000)}
 
 
 def test_a_late_creation_has_the_changes_after_it_counted_again(deliver):
