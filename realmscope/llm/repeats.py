@@ -39,6 +39,8 @@ from realmscope.sources.storage import job_folder, store_bucketed
 
 WINDOW_WORDS = 50
 MATCH_BYTES = 400
+# A passage of fifty words is often shorter than a long match, but seldom shorter than this.
+AUDIT_BYTES = 250
 
 SHARD_SEGMENTS = 128
 CROWDED_SEGMENTS = 1_000
@@ -470,7 +472,10 @@ def remove_repeated_passages(
 
 
 def remove_long_matches(
-    docs: DataFrame, min_bytes: int = MATCH_BYTES, crowded_segments: int = CROWDED_SEGMENTS
+    docs: DataFrame,
+    min_bytes: int = MATCH_BYTES,
+    crowded_segments: int = CROWDED_SEGMENTS,
+    audit_bytes: int | None = None,
 ) -> DataFrame:
     """Remove each byte in a string of ``min_bytes`` that also starts anywhere else in the corpus.
 
@@ -479,16 +484,25 @@ def remove_long_matches(
     ``doc_id``, ``n_bytes``, the maximal removed ``spans`` and the ``kept_bytes``, which may end or
     begin inside a character. Texts of any length count whole.
 
+    With ``audit_bytes``, all that is kept is searched again for matches of that shorter length.
+    They are not removed, but ``n_still_repeated`` counts the bytes that they cover.
+
     Every row gives one row, and ids play no part: they may be null, and a repeated row is a copy
     like any other. A null text is empty. Other columns are ignored, and an empty table gives an
     empty result.
     """
     work_dir = job_folder(docs.sparkSession, "long_matches")
     texts = _store_documents(docs, work_dir)
-    anchors = sorted({min_bytes // 13 + 1, min_bytes - min_bytes // 20, min_bytes})
-    cutters = [functools.partial(_byte_segments, window=min_bytes, anchor=n) for n in anchors]
-    locate = functools.partial(_locate_long_matches, min_bytes=min_bytes)
-    found = _repeated_spans(texts, cutters, locate, crowded_segments, work_dir)
+
+    def matches(searched: DataFrame, length: int, folder: str) -> DataFrame:
+        anchors = sorted({min(min_bytes // 13 + 1, length), length - length // 20, length})
+        cutters = [functools.partial(_byte_segments, window=length, anchor=n) for n in anchors]
+        locate = functools.partial(_locate_long_matches, min_bytes=length)
+        return _repeated_spans(searched, cutters, locate, crowded_segments, folder)
+
+    found = matches(texts, min_bytes, work_dir)
+    if audit_bytes:
+        found = store_bucketed(found, "key", f"{work_dir}/found")
 
     text, spans = F.col("text"), F.col("spans")
     gaps = F.zip_with(
@@ -498,14 +512,20 @@ def remove_long_matches(
     )
     kept = F.array_join(_excerpts(text, gaps).cast("array<string>"), "").cast("binary")
     removed = F.transform("spans", lambda span: span.dropFields("first_id"))
-    return (
+    cut = (
         texts.join(found, "key", "left")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
         .withColumn("spans", F.coalesce(removed, F.array()))
         .withColumn("n_bytes", F.length(text).cast("long"))
         .withColumn("kept_bytes", kept)
-        .select("doc_id", "n_bytes", "spans", "kept_bytes")
     )
+    columns = ["doc_id", "n_bytes", "spans", "kept_bytes"]
+    if audit_bytes:
+        left = cut.select("key", "copies", "first_id", F.col("kept_bytes").alias("text"))
+        covered = F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
+        shorter = matches(left, audit_bytes, f"{work_dir}/audit").select("key", covered.alias("n"))
+        cut = cut.join(shorter, "key", "left")
+        columns.append(F.coalesce("n", F.lit(0)).alias("n_still_repeated"))
+    return cut.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(columns)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -517,12 +537,20 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def long_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report per document what is left without the 400-byte strings that occur twice."""
+    """Report per document what is left without the 400-byte strings that occur twice.
+
+    Shorter passages stay, but count in ``n_still_repeated`` and, with the removed bytes, in
+    ``repeated_share``.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return remove_long_matches(docs).select(
+    removed = F.col("n_bytes") - F.length("kept_bytes")
+    repeated = removed + F.col("n_still_repeated")
+    return remove_long_matches(docs, audit_bytes=AUDIT_BYTES).select(
         "doc_id",
         "n_bytes",
-        (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
+        removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        "n_still_repeated",
+        (repeated / F.greatest("n_bytes", F.lit(1))).alias("repeated_share"),
     )

@@ -30,7 +30,7 @@ def without_passages(rows: list[tuple], window: int) -> list[tuple]:
 
 
 def without_matches(rows: list[tuple], length: int) -> list[tuple]:
-    docs = [(doc_id, (text or "").encode()) for doc_id, text in rows]
+    docs = [(n, text if isinstance(text, bytes) else (text or "").encode()) for n, text in rows]
     seen = Counter(text[n : n + length] for _, text in docs for n in range(len(text) - length + 1))
     result = []
     for doc_id, text in docs:
@@ -135,6 +135,8 @@ def test_tables_without_text(spark, rows):
     docs = documents(spark, rows)
     assert repeats.remove_repeated_passages(docs).collect() == [(1, 0, 0, "", [])] * len(rows)
     assert repeats.remove_long_matches(docs).collect() == [(1, 0, [], b"")] * len(rows)
+    audited = repeats.remove_long_matches(docs, audit_bytes=9)
+    assert audited.collect() == [(1, 0, [], b"", 0)] * len(rows)
 
 
 def test_the_jobs_match_brute_force(spark, data_root):
@@ -146,8 +148,11 @@ def test_the_jobs_match_brute_force(spark, data_root):
         for *counts, kept in without_passages(rows, 50)
     ]
     assert unordered(repeats.repeated_passages(spark, folder).collect()) == unordered(passages)
-    matches = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in without_matches(rows, 400)
-    ]
+    cut, matches = sorted(without_matches(rows, 400)), []
+    again = sorted(without_matches([(doc_id, kept) for doc_id, _, _, kept in cut], 250))
+    for (doc_id, size, spans, kept), (*_, unique) in zip(cut, again):
+        removal = (size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        audit = (len(kept) - len(unique), (size - len(unique)) / size)
+        matches.append((doc_id, size, *removal, *audit))
+    assert any(row[-2] for row in matches)
     assert unordered(repeats.long_matches(spark, folder).collect()) == unordered(matches)
