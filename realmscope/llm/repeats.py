@@ -377,18 +377,20 @@ def _repeated_spans(
             .drop("start", "end")
         )
 
-    crowded = distinct.groupBy("anchor").count().where(F.col("count") > crowded_segments)
-    crowded.hint("rebalance").write.parquet(f"{work_dir}/crowded")
-    crowded = spark.read.schema(crowded.schema).parquet(f"{work_dir}/crowded")
-    refine = bool(finer_cutters) and not crowded.isEmpty()
+    # A rebalanced aggregate is shuffled anew, which lets Spark split the join on a crowded anchor.
+    sized = distinct.join(distinct.groupBy("anchor").count().hint("rebalance"), "anchor")
+    sized.write.parquet(f"{work_dir}/sized", compression="zstd")
+    sized = spark.read.schema(sized.schema).parquet(f"{work_dir}/sized")
+    crowded = F.col("count") > crowded_segments
+    refine = bool(finer_cutters) and not sized.where(crowded).isEmpty()
     matches = (
-        with_text(distinct.join(crowded, "anchor", "left_anti") if refine else distinct)
+        with_text(sized.where(~crowded) if refine else sized)
         .repartition("anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(match, MATCHES)
     )
     if refine:
-        pieces = with_text(distinct.join(crowded, "anchor", "left_semi")).drop("anchor")
+        pieces = with_text(sized.where(crowded)).drop("anchor")
         pieces = pieces.withColumnRenamed("digest", "key").repartition("key")
         finer_dir = f"{work_dir}/finer"
         pieces = store_bucketed(pieces, "key", f"{finer_dir}/texts")
