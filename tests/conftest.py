@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from realmscope.sources.schemas import TABLES
 from tests.awkward import AwkwardTables
 from tests.building import write_tables
+from tests.running import is_independent, run_independent
 
 
 @pytest.fixture(scope="session")
@@ -75,3 +76,16 @@ def empty_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture
 def out_dir(tmp_path) -> str:
     return str(tmp_path / "out")
+
+
+@pytest.fixture(scope="module")
+def independent_outcomes(request):
+    return run_independent(request)
+
+
+@pytest.fixture(autouse=True)
+def side_by_side(request):
+    """Have an independent test report the outcome of its run beside the others of its module."""
+    if is_independent(request.node):
+        outcome = request.getfixturevalue("independent_outcomes")[request.node.nodeid]
+        request.node.obj = lambda **_: outcome.result()

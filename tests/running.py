@@ -1,5 +1,6 @@
 """Running slow, independent test cases side by side."""
 
+import inspect
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -7,6 +8,10 @@ import pytest
 
 CONCURRENT_CASES = 6
 
+SHARED_FIXTURES = {"spark", "data_root", "sample_dir", "large_dir", "awkward_dir", "empty_dir"}
+OWN_FOLDERS = {"tmp_path", "out_dir"}
+PLUMBING = {"request", "tmp_path_factory", "side_by_side"}
+
 
 def run_ahead(
     request: pytest.FixtureRequest, check: Callable[..., object]
@@ -24,3 +29,36 @@ def run_ahead(
             started[frozenset(case.items())] = pool.submit(check, **case)
     yield lambda **case: started[frozenset(case.items())].result()
     pool.shutdown(cancel_futures=True)
+
+
+def _parameters(test: pytest.Function) -> dict:
+    return test.callspec.params if hasattr(test, "callspec") else {}
+
+
+def _fixtures(test: pytest.Function) -> set[str]:
+    return inspect.signature(test.function).parameters.keys() - _parameters(test).keys()
+
+
+def is_independent(test: pytest.Function) -> bool:
+    """Whether a test uses Spark with nothing but shared data and folders of its own.
+
+    Fixtures that it gets without asking for them count too.
+    """
+    used = set(test.fixturenames) - _parameters(test).keys()
+    return {"spark"} <= used <= SHARED_FIXTURES | OWN_FOLDERS | PLUMBING
+
+
+def run_independent(request: pytest.FixtureRequest) -> dict[str, Future]:
+    """Run the selected independent tests of a module, and give their outcomes by id.
+
+    All have ended before this returns, so none sees a constant that another test has patched.
+    """
+    folders, outcomes = request.getfixturevalue("tmp_path_factory"), {}
+    with ThreadPoolExecutor(CONCURRENT_CASES) as pool:
+        for test in request.session.items:
+            if test.module is request.module and is_independent(test):
+                folder = folders.mktemp("case")
+                own = {"tmp_path": folder, "out_dir": str(folder / "out")}
+                values = {n: own.get(n) or request.getfixturevalue(n) for n in _fixtures(test)}
+                outcomes[test.nodeid] = pool.submit(test.function, **values, **_parameters(test))
+    return outcomes

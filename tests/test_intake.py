@@ -6,7 +6,6 @@ from importlib import resources
 from pathlib import Path
 
 import pyarrow.parquet as pq
-import pytest
 
 from realmscope.operators.similarity import band_entries, earlier_copies
 from realmscope.sources.storage import store
