@@ -17,6 +17,7 @@ from realmscope.constants import (
     REPORT_TIME,
     TICK,
 )
+from realmscope.operators.dominance import count_double_overlaps
 from realmscope.operators.graphs import pivot_distances, shortest_paths, trim_to_cycles
 from realmscope.operators.timelines import merge_spans, points_within, with_running
 from realmscope.sources.storage import ensure_checkpoint_dir, job_folder
@@ -27,6 +28,8 @@ QUEUE = ["resource", "held_exclusively"]
 
 FEW_WAITS = 512
 HOLDS_PER_SALT = 2_000
+# Counting the waiters of two queues at once costs about as much per span as listing so many pairs.
+PAIRS_PER_SPAN = 32
 NARROW_QUEUE = 4
 HUB_DEGREE = 64
 
@@ -253,21 +256,68 @@ def _runs_blocked(spans: DataFrame) -> DataFrame:
     )
 
 
-def _waiters_met(holds: DataFrame, waits: DataFrame) -> DataFrame:
-    """Per holder and ``circle``, the number of distinct ``waiters`` during its holds.
+def _counting_holds(holds: DataFrame, waits: DataFrame) -> DataFrame:
+    """Per holder and ``circle``, the one or two holds whose waiters are counted and not listed.
 
-    A run's busiest hold only counts the runs that wait once in its queue, without listing them.
-    Its other waiters are listed, and count if the busiest hold did not count them already.
+    No run has two of the ``waits`` in one queue. The hold with the most ``overlaps`` always counts.
+    The next adds the waiters that it does not share with the first, if the holders of these two
+    queues together have so many that listing them would cost more.
     """
-    start, end, holding, once = F.col("start"), F.col("end"), F.col("holding"), F.col("once")
-    place, holder = [*QUEUE, "circle"], ["run_id", "circle"]
+    place, holder, overlaps = [*QUEUE, "circle"], ["run_id", "circle"], F.col("overlaps")
+    hold = F.struct(overlaps, *QUEUE, "start", "end")
+    busiest_first = Window.partitionBy(*holder).orderBy(overlaps.desc(), *QUEUE, "start")
     busiest = (
-        _waits_during(holds, waits.where(once), place)
+        _waits_during(holds, waits, place)
+        .withColumn("rank", F.row_number().over(busiest_first))
+        .where(F.col("rank") <= 2)
         .groupBy(*holder)
-        .agg(F.max(F.struct("overlaps", *QUEUE, "start", "end")).alias("hold"))
-        .select(*holder, "hold.*")
+        .agg(F.max(hold).alias("first"), F.when(F.count("*") > 1, F.min(hold)).alias("second"))
         .checkpoint()
     )
+    firsts = busiest.select(*holder, "first.*")
+
+    def waits_as(side: str) -> DataFrame:
+        queue, span = F.struct(*QUEUE).alias(f"{side}_queue"), F.struct("start", "end").alias(side)
+        return waits.select("run_id", "circle", queue, span)
+
+    queues = {
+        f"{side}_queue": F.struct(*(f"{side}.{name}" for name in QUEUE))
+        for side in ("first", "second")
+    }
+    both_queues, second_queue = ["circle", *queues], ["circle", "second_queue"]
+    doubles = busiest.where(F.col("second.overlaps") > 0).withColumns(queues)
+    crowded = (
+        doubles.groupBy(*both_queues)
+        .agg(F.sum("second.overlaps").alias("pairs"), F.count("*").alias("holders"))
+        .join(waits_as("second").groupBy(*second_queue).count(), second_queue)
+        .where(F.col("pairs") > PAIRS_PER_SPAN * (F.col("holders") + F.col("count")))
+        .select(*both_queues)
+        .checkpoint()
+    )
+    if crowded.isEmpty():
+        return firsts
+
+    # Stored, the waits of the second queue, whose number was weighed above, lead the next join.
+    behind_second = waits_as("second").join(crowded, second_queue).checkpoint()
+    behind_both = behind_second.join(waits_as("first"), ["run_id", "circle", "first_queue"])
+    asked = doubles.join(crowded, both_queues, "left_semi")
+    return firsts.unionByName(
+        count_double_overlaps(asked, behind_both, both_queues)
+        .select(*holder, "second.*", "both")
+        .withColumn("overlaps", overlaps - F.col("both"))
+        .drop("both")
+    )
+
+
+def _waiters_met(holds: DataFrame, waits: DataFrame) -> DataFrame:
+    """Per holder and ``circle``, the number of distinct ``waiters`` during its holds.
+
+    A run's busiest holds only count the runs that wait once in their queues, without listing them.
+    Its other waiters are listed, and count if those holds did not count them already.
+    """
+    start, end, holding, once = F.col("start"), F.col("end"), F.col("holding"), F.col("once")
+    place, holder = [*QUEUE, "circle"], ["run_id", "circle"]
+    busiest = _counting_holds(holds, waits.where(once)).checkpoint()
 
     # A hold and a wait overlap exactly when one of them starts inside the other.
     other_holds = holds.join(busiest, ["run_id", *place, "start"], "left_anti")
@@ -295,7 +345,9 @@ def _waiters_met(holds: DataFrame, waits: DataFrame) -> DataFrame:
         listed.distinct()
         .join(busiest, holder)
         .join(only_waits, [*place, "waiter"], "left")
-        .where(~counted)
+        .groupBy(*holder, "waiter")
+        .agg(F.bool_or(counted).alias("counted"))
+        .where(~F.col("counted"))
         .select(*holder, F.lit(1).alias("overlaps"))
         .union(busiest.select(*holder, "overlaps"))
         .groupBy(*holder)
