@@ -18,6 +18,8 @@ from realmscope.constants import (
     REPLY_TIMEOUT,
     STEPS,
 )
+from realmscope.operators.joins import split_crowded
+from realmscope.operators.timelines import points_within
 from realmscope.plans.flows import STEP_TIMES, step_times
 from realmscope.sources.schemas import AUTH_MESSAGES
 from realmscope.sources.storage import (
@@ -34,6 +36,8 @@ from realmscope.sources.storage import (
 
 # The join key includes a slot of time, so that a busy flow's messages meet only their neighbours.
 JOIN_SLOT_SECONDS = 60
+# An exchange with more messages could fill one slot with more pairs than a task should make.
+CROWDED_MESSAGES = 2_000
 
 FLOW_TIME_LIMIT = timedelta(minutes=1)
 
@@ -53,6 +57,47 @@ FLOWS = """
 """
 
 
+def _new_pairs(messages: DataFrame, batch_id: int) -> DataFrame:
+    """The ``PAIRS`` among journal rows of which at least one message came with this batch.
+
+    A crowded exchange is paired in tiles, so that its pairs are shared out among tasks, and its
+    earlier messages never meet each other again.
+    """
+    key, ts, is_reply = ["flow_id", "server", "exchange"], F.col("ts"), F.col("is_reply")
+    message = F.struct("message_id", ts, "refused", "batch_id")
+    few, many = split_crowded(messages.dropna(subset=key), key, CROWDED_MESSAGES)
+
+    own_slot = F.floor((ts - EPOCH).cast("long") / JOIN_SLOT_SECONDS)
+    first_slot = F.floor((ts - REPLY_TIMEOUT - EPOCH).cast("long") / JOIN_SLOT_SECONDS)
+    slots = F.explode(F.sequence(first_slot, own_slot)).alias("slot")
+    requests = few.where(~is_reply).select(*key, own_slot.alias("slot"), message.alias("request"))
+    replies = few.where(is_reply).select(*key, slots, message.alias("reply"))
+    pairs = requests.join(replies, [*key, "slot"]).select("request", "reply")
+
+    if many is not None:
+        # A new request meets all replies, and an earlier one only the new replies.
+        is_new = F.col("batch_id") == batch_id
+        meets = F.explode(F.when(is_new, F.lit([True, False])).otherwise(F.lit([True])))
+        window = ts.alias("start"), (ts + REPLY_TIMEOUT).alias("end"), is_new.alias("new_request")
+        requests = many.where(~is_reply).select(*key, *window, message.alias("request"))
+        replies = many.where(is_reply).withColumn("new_request", meets)
+        replies = replies.select(*key, "new_request", ts, message.alias("reply"))
+        tiled = points_within(requests, replies, [*key, "new_request"], "ts")
+        pairs = pairs.union(tiled.select("request", "reply"))
+
+    latency = F.col("reply.ts") - F.col("request.ts")
+    return (
+        pairs.where(latency.between(timedelta(), REPLY_TIMEOUT))
+        .where(F.greatest("request.batch_id", "reply.batch_id") == batch_id)
+        .select(
+            F.col("request.message_id").alias("request_id"),
+            F.col("reply.message_id").alias("reply_id"),
+            (latency.cast(EXACT_SECONDS) * 1_000_000).cast("long").alias("latency_us"),
+            "reply.refused",
+        )
+    )
+
+
 def stream_request_pairs(
     spark: SparkSession,
     data_dir: str,
@@ -69,9 +114,6 @@ def stream_request_pairs(
     journal, pairs, unanswered = f"{out_dir}/journal", f"{out_dir}/pairs", f"{out_dir}/unanswered"
 
     ts = F.col("ts")
-    own_slot = F.floor((ts - EPOCH).cast("long") / JOIN_SLOT_SECONDS)
-    first_slot = F.floor((ts - REPLY_TIMEOUT - EPOCH).cast("long") / JOIN_SLOT_SECONDS)
-    latency = F.col("reply.ts") - F.col("request.ts")
 
     def match(batch: DataFrame, batch_id: int) -> None:
         earliest, latest = batch.agg(F.min(ts), F.max(ts)).first()
@@ -82,29 +124,14 @@ def stream_request_pairs(
 
         nearby = read_since(spark, journal, EXCHANGES, earliest - REPLY_TIMEOUT)
         nearby = nearby.where(ts <= (latest + REPLY_TIMEOUT).isoformat())
-        requests = nearby.where(~F.col("is_reply")).withColumn("slot", own_slot)
-        replies = nearby.where(F.col("is_reply"))
-        replies = replies.withColumn("slot", F.explode(F.sequence(first_slot, own_slot)))
-        (
-            requests.alias("request")
-            .join(replies.alias("reply"), ["flow_id", "server", "exchange", "slot"])
-            .where(latency.between(timedelta(), REPLY_TIMEOUT))
-            .where(F.greatest("request.batch_id", "reply.batch_id") == batch_id)
-            .select(
-                F.col("request.message_id").alias("request_id"),
-                F.col("reply.message_id").alias("reply_id"),
-                (latency.cast(EXACT_SECONDS) * 1_000_000).cast("long").alias("latency_us"),
-                "reply.refused",
-            )
-            .write.mode("overwrite")
-            .parquet(f"{pairs}/batch={batch_id}")
-        )
+        _new_pairs(nearby, batch_id).write.parquet(f"{pairs}/batch={batch_id}", mode="overwrite")
 
         # A new request without a match starts to wait, and an earlier one with a match stops.
         matched = spark.read.schema(PAIRS).parquet(f"{pairs}/batch={batch_id}")
         answered = matched.select("request_id", F.lit(True).alias("remove")).distinct()
         changes = (
-            requests.select(F.col("message_id").alias("request_id"), "batch_id")
+            nearby.where(~F.col("is_reply"))
+            .select(F.col("message_id").alias("request_id"), "batch_id")
             .join(answered, "request_id", "left")
             .fillna({"remove": False})
             .where(F.col("remove") != (F.col("batch_id") == batch_id))
