@@ -8,7 +8,9 @@ cannot match and stays behind, and identical segments travel once, however often
 
 An anchor with too many different segments, such as boilerplate amid changing text, is not sent to
 a shard. Its segments go through the same steps again with longer anchors, which in the end are as
-long as the window. Hashes thus decide where text is compared; the shards compare the text itself.
+long as the window. What is crowded even then is one passage spaced in many ways, whose variants
+pool their counts and need not meet. Hashes thus decide where text is compared, but never whether it
+is equal.
 """
 
 import functools
@@ -35,7 +37,7 @@ from realmscope.llm.arrays import (
     split_words,
     whole_groups,
 )
-from realmscope.sources.storage import job_folder, store_bucketed
+from realmscope.sources.storage import job_folder, store, store_bucketed
 
 WINDOW_WORDS = 50
 MATCH_BYTES = 400
@@ -294,10 +296,28 @@ def _store_documents(docs: DataFrame, work_dir: str) -> DataFrame:
     return store_bucketed(rows, "key", f"{work_dir}/texts")
 
 
+def _pool_variants(windows: DataFrame, content: Column) -> DataFrame:
+    """Give each segment of a single window the ``copies`` and ``first_id`` of all equal to it.
+
+    Windows are equal if their ``content`` is. After that each one can go to any shard alone, so its
+    own digest becomes its anchor.
+    """
+    windows = store(windows.withColumn("content", content))
+    totals = windows.groupBy("content").agg(
+        F.sum("copies").alias("copies"), F.min("first_id").alias("first_id")
+    )
+    return (
+        windows.select(F.xxhash64("digest").alias("anchor"), "digest", "text", "content")
+        .join(totals.hint("rebalance"), "content")
+        .drop("content")
+    )
+
+
 def _repeated_spans(
     texts: DataFrame,
     cutters: list[Callable[[pa.Array], Spans]],
     locate: Callable[[pa.Table], Spans],
+    content: Column,
     crowded_segments: int,
     work_dir: str,
 ) -> DataFrame:
@@ -305,7 +325,8 @@ def _repeated_spans(
 
     ``texts`` has a unique ``key``, a binary ``text``, its number of ``copies`` and the ``first_id``
     among them. The first of the ``cutters`` makes the segments, and the others serve in turn for
-    those of crowded anchors.
+    those of crowded anchors; the last cuts single windows. ``content`` is what ``locate`` compares
+    of a ``text``.
     """
     spark = texts.sparkSession
     cutter, *finer_cutters = cutters
@@ -382,19 +403,17 @@ def _repeated_spans(
     sized.write.parquet(f"{work_dir}/sized", compression="zstd")
     sized = spark.read.schema(sized.schema).parquet(f"{work_dir}/sized")
     crowded = F.col("count") > crowded_segments
-    refine = bool(finer_cutters) and not sized.where(crowded).isEmpty()
-    matches = (
-        with_text(sized.where(~crowded) if refine else sized)
-        .repartition("anchor")
-        .sortWithinPartitions("anchor")
-        .mapInArrow(match, MATCHES)
-    )
-    if refine:
+    any_crowded = not sized.where(crowded).isEmpty()
+    sent = with_text(sized.where(~crowded))
+    if any_crowded and not finer_cutters:
+        sent = sent.unionByName(_pool_variants(with_text(sized.where(crowded)), content))
+    matches = sent.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(match, MATCHES)
+    if any_crowded and finer_cutters:
         pieces = with_text(sized.where(crowded)).drop("anchor")
         pieces = pieces.withColumnRenamed("digest", "key").repartition("key")
         finer_dir = f"{work_dir}/finer"
         pieces = store_bucketed(pieces, "key", f"{finer_dir}/texts")
-        finer = _repeated_spans(pieces, finer_cutters, locate, crowded_segments, finer_dir)
+        finer = _repeated_spans(pieces, finer_cutters, locate, content, crowded_segments, finer_dir)
         matches = matches.union(finer.select("key", F.inline("spans")))
 
     start, end = F.col("start") + F.col("match_start"), F.col("start") + F.col("match_end")
@@ -434,7 +453,9 @@ def remove_repeated_passages(
     anchors = sorted({window_words // 5 + 1, window_words})
     cutters = [functools.partial(_word_segments, window=window_words, anchor=n) for n in anchors]
     locate = functools.partial(_locate_passages, window=window_words)
-    found = _repeated_spans(texts, cutters, locate, crowded_segments, work_dir)
+    # Read as Latin-1, every byte is one character, so broken UTF-8 is compared exactly too.
+    spaced_once = F.regexp_replace(F.decode("text", "ISO-8859-1"), r"[\x20\x09-\x0D]+", " ")
+    found = _repeated_spans(texts, cutters, locate, spaced_once, crowded_segments, work_dir)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[s] for batch in batches for s in even_slices(batch["text"], SCAN_BYTES)):
@@ -500,7 +521,7 @@ def remove_long_matches(
         anchors = sorted({min(min_bytes // 13 + 1, length), length - length // 20, length})
         cutters = [functools.partial(_byte_segments, window=length, anchor=n) for n in anchors]
         locate = functools.partial(_locate_long_matches, min_bytes=length)
-        return _repeated_spans(searched, cutters, locate, crowded_segments, folder)
+        return _repeated_spans(searched, cutters, locate, F.col("text"), crowded_segments, folder)
 
     found = matches(texts, min_bytes, work_dir)
     if audit_bytes:

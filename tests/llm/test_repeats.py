@@ -75,6 +75,23 @@ def test_long_matches_match_brute_force(spark, length, crowded_segments):
     assert unordered(plain) == unordered(without_matches(rows, length))
 
 
+def test_the_spacings_of_one_passage_do_not_meet_in_one_shard(spark, monkeypatch):
+    locate, most = repeats._locate_passages, repeats.SHARD_SEGMENTS + 10
+
+    def locate_in_small_shard(shard, window):
+        if len(shard) > most:
+            raise ValueError(f"a shard of {len(shard)} segments")
+        return locate(shard, window)
+
+    monkeypatch.setattr(repeats, "_locate_passages", locate_in_small_shard)
+    source, gaps = random.Random(4), [" ", "  ", "\t", "\n", "\r\n", "\x0b", "\x0c"]
+    words = [*prose(6, 8).split(), "là", "non\xa0stop", "x\x85y"]
+    texts = ["".join(word + source.choice(gaps) for word in words) for _ in range(400)]
+    rows = [*zip(source.sample(range(1_000), 399), texts), (None, texts[-1])]
+    found = repeats.remove_repeated_passages(documents(spark, rows), 10, crowded_segments=10)
+    assert unordered(found.drop("spans").collect()) == unordered(without_passages(rows, 10))
+
+
 def test_a_removed_span_names_the_first_document_that_has_it(spark):
     docs = documents(spark, [(7, "a b c"), (8, "é  a\tb c z"), (9, "a b c")])
     found = {row.doc_id: row for row in repeats.remove_repeated_passages(docs, 3).collect()}
