@@ -230,24 +230,24 @@ def matching_statistics(index: RunLengthIndex, offsets: np.ndarray) -> np.ndarra
 
     All texts are streamed backwards through the index at once. The best other match of a suffix
     is the row above or below it. Inside a run the neighbour follows along and the match grows by
-    one; at the end of a run it is replaced by what was stored for that end.
+    one; at the end of a run it is replaced by what was stored for that end. A row's run is found
+    by bisection, so the index stays compressed.
     """
     lengths = np.diff(offsets)
-    run_lengths = np.diff(index.first_rows, append=offsets[-1] + len(lengths))
-    step_back = ranges(index.targets, run_lengths)
-    rows = np.empty((lengths.max(), len(lengths)), np.int64)
-    rows[0] = np.arange(len(lengths))
-    for here, before in itertools.pairwise(rows):
-        step_back.take(here, out=before)
+    last_rows = np.append(index.first_rows[1:], offsets[-1] + len(lengths)) - 1
+    step_back = index.targets - index.first_rows
+    rows, runs = np.empty((2, lengths.max(), len(lengths)), np.int32)
+    here = np.arange(len(lengths))
+    for step in range(len(rows)):
+        run = last_rows.searchsorted(here)
+        rows[step], runs[step] = here, run
+        here += step_back.take(run)
 
     # A match falls behind the number of steps taken only at the end of a run, and never catches up.
     steps, longest = np.arange(1, len(rows) + 1, dtype=np.int32)[:, None], 0
-    last_rows = index.first_rows + run_lengths - 1
     for run_ends, stored in ((index.first_rows, index.match_above), (last_rows, index.match_below)):
-        limits = np.full(len(step_back), len(rows), np.int32)
-        limits[run_ends] = stored
-        behind = np.maximum.accumulate(np.maximum(steps - limits.take(rows), 0))
-        longest = np.maximum(longest, steps - behind)
+        shortfall = np.maximum(steps - stored.take(runs), 0) * (rows == run_ends.take(runs))
+        longest = np.maximum(longest, steps - np.maximum.accumulate(shortfall))
     return longest[::-1].T[(steps <= lengths)[::-1].T]
 
 
