@@ -255,12 +255,17 @@ def _locate_long_matches(shard: pa.Table, min_bytes: int) -> Spans:
     """Index a shard's segments, and mark where a match of at least ``min_bytes`` starts."""
     texts = shard["text"].combine_chunks()
     _, offsets = flat_bytes(texts)
-    statistics = matching_statistics(build_run_length_index(texts), offsets)
-
-    # A segment that occurs several times is indexed once, and matches its copy to the end.
     owners = np.repeat(np.arange(len(texts)), np.diff(offsets))
-    copied = np.flatnonzero(shard["copies"].to_numpy()[owners] > 1)
-    statistics[copied] = offsets[owners[copied] + 1] - copied
+
+    # A segment that occurs several times matches its copy to the end. It is indexed once, and only
+    # if a segment without a copy shares its anchor and so may match it.
+    statistics = offsets[owners + 1] - np.arange(len(owners))
+    anchors, single = shard["anchor"].to_numpy(), shard["copies"].to_numpy() == 1
+    if single.any():
+        needed = np.isin(anchors, anchors[single])
+        indexed = texts.filter(needed)
+        streamed = matching_statistics(build_run_length_index(indexed), flat_bytes(indexed)[1])
+        statistics[single[owners]] = streamed[single[owners[needed[owners]]]]
 
     long_enough = statistics >= min_bytes
     borders = np.append(run_starts(2 * owners + long_enough), len(owners))
