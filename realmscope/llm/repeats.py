@@ -174,34 +174,69 @@ def _locate_passages(shard: pa.Table, window: int) -> Spans:
     return Spans(rows, words.starts[last_words - lengths + 1], words.ends[last_words], first_ids)
 
 
+def _sorted_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative keys in rising order, and the position that each came from."""
+    bits = len(keys).bit_length()
+    # Sorting keys that carry their position is three times as fast as argsort, where it fits.
+    if keys.max() >> 63 - bits:
+        order = np.argsort(keys)
+        return keys.take(order), order
+    carrying = keys << bits
+    carrying |= np.arange(len(keys))
+    carrying.sort()
+    return carrying >> bits, carrying & 2**bits - 1
+
+
+def _rank_suffixes(keys: np.ndarray, width: int, depths: np.ndarray) -> np.ndarray:
+    """Rank suffixes so that those of one rank agree in at least their first ``depths`` symbols.
+
+    They are sorted by ``keys``, which stand for their first ``width`` symbols, then the tied ones
+    by twice as many, and so on.
+    """
+    bits, ranks = len(keys).bit_length(), np.zeros(len(keys), np.int64)
+    rows = tied = np.arange(len(keys))
+    while len(rows):
+        keys, order = _sorted_with_order(keys)
+        tied, opens = tied.take(order), np.ones(len(rows) + 1, bool)
+        opens[1:-1] = keys[1:] != keys[:-1]
+        ranks[tied] = group_rows = np.maximum.accumulate(rows * opens[:-1])
+        undecided = np.flatnonzero(~(opens[:-1] & opens[1:]) & (depths.take(tied) > width))
+        rows, tied = rows.take(undecided), tied.take(undecided)
+        keys, width = group_rows.take(undecided) << bits | ranks.take(tied + width), 2 * width
+    return ranks
+
+
+def _sort_suffixes(symbols: np.ndarray, packed: np.ndarray, bits: int) -> np.ndarray:
+    """The suffix array, by prefix-free parsing (Boucher and others, 2019).
+
+    The commonest symbol cuts the text into phrases, such as words. A suffix is compared by symbol
+    only to the end of its phrase, and from there by whole phrases, so long repeats are followed in
+    the much shorter sequence of those. The last symbol must be unique. ``packed`` has the symbols
+    from each position on, at so many ``bits`` each.
+    """
+    closes = symbols == np.bincount(symbols).argmax()
+    closes[-1] = True
+    ends = np.flatnonzero(closes) + 1
+    lengths = np.diff(ends, prepend=0)
+    width = (63 - len(symbols).bit_length()) // bits
+    to_end = np.repeat(ends, lengths) - np.arange(len(symbols))
+    in_phrase = _rank_suffixes(packed >> bits * (63 // bits - width), width, to_end)
+    by_phrases = _rank_suffixes(in_phrase[ends - lengths], 1, np.arange(len(ends), 0, -1))
+    after_phrase = np.repeat(np.roll(by_phrases, -1), lengths)
+    return _sorted_with_order(in_phrase << len(ends).bit_length() | after_phrase)[1]
+
+
 def build_run_length_index(texts: pa.Array) -> RunLengthIndex:
     """Index texts, each closed by an end mark of its own; row n is the end mark of text n."""
     data, offsets = flat_bytes(texts)
     symbols = np.insert(data.astype(np.int64) + len(texts), offsets[1:], np.arange(len(texts)))
     bits = (len(texts) + 255).bit_length()
-    packed, stride = symbols, 63 // bits
+    packed, stride = symbols.copy(), 63 // bits
     for ahead in range(1, stride):
-        packed = packed << bits | np.roll(symbols, -ahead)
-
-    # Sort the suffixes by their first symbols, then the tied ones by twice as many, and so on.
-    row_bits = len(symbols).bit_length()
-    suffixes, ranks = np.arange(len(symbols)), np.zeros(len(symbols), np.int32)
-    rows, tied, width = suffixes.copy(), suffixes.copy(), (63 - row_bits) // bits
-    keys = packed >> bits * (stride - width)
-    while len(rows):
-        # Sorting keys that carry their position is three times as fast as argsort, where it fits.
-        if 3 * row_bits <= 63:
-            order = np.sort(keys << row_bits | np.arange(len(keys))) & 2**row_bits - 1
-        else:
-            order = np.argsort(keys)
-        suffixes[rows] = tied = tied.take(order)
-        keys, opens = keys.take(order), np.ones(len(rows) + 1, bool)
-        opens[1:-1] = keys[1:] != keys[:-1]
-        ranks[tied] = group_rows = np.maximum.accumulate(rows * opens[:-1])
-        undecided = np.flatnonzero(~(opens[:-1] & opens[1:]))
-        rows, tied = rows.take(undecided), tied.take(undecided)
-        keys, width = group_rows.take(undecided) << row_bits | ranks.take(tied + width), 2 * width
+        packed <<= bits
+        packed[:-ahead] |= symbols[ahead:]
 
+    suffixes = _sort_suffixes(symbols, packed, bits)
     transform = symbols.astype(np.min_scalar_type(2**bits))[suffixes - 1]
     first_rows = run_starts(transform)
     lengths = np.diff(first_rows, append=len(transform))
@@ -253,26 +288,25 @@ def matching_statistics(index: RunLengthIndex, offsets: np.ndarray) -> np.ndarra
 
 def _locate_long_matches(shard: pa.Table, min_bytes: int) -> Spans:
     """Index a shard's segments, and mark where a match of at least ``min_bytes`` starts."""
-    texts = shard["text"].combine_chunks()
-    _, offsets = flat_bytes(texts)
-    owners = np.repeat(np.arange(len(texts)), np.diff(offsets))
+    texts, anchors = shard["text"].combine_chunks(), shard["anchor"].to_numpy()
+    single = shard["copies"].to_numpy() == 1
 
     # A segment that occurs several times matches its copy to the end. It is indexed once, and only
     # if a segment without a copy shares its anchor and so may match it.
-    statistics = offsets[owners + 1] - np.arange(len(owners))
-    anchors, single = shard["anchor"].to_numpy(), shard["copies"].to_numpy() == 1
+    copied = np.flatnonzero(~single)
+    found = [(copied, np.zeros_like(copied), np.diff(flat_bytes(texts)[1])[copied])]
     if single.any():
-        needed = np.isin(anchors, anchors[single])
-        indexed = texts.filter(needed)
-        streamed = matching_statistics(build_run_length_index(indexed), flat_bytes(indexed)[1])
-        statistics[single[owners]] = streamed[single[owners[needed[owners]]]]
-
-    long_enough = statistics >= min_bytes
-    borders = np.append(run_starts(2 * owners + long_enough), len(owners))
-    marked = long_enough[borders[:-1]]
-    starts, ends = borders[:-1][marked], borders[1:][marked] - 1 + min_bytes
-    rows = owners[starts]
-    return Spans(rows, starts - offsets[rows], ends - offsets[rows], np.zeros_like(rows))
+        needed = np.flatnonzero(np.isin(anchors, anchors[single]))
+        indexed = texts.take(needed)
+        _, offsets = flat_bytes(indexed)
+        long_enough = matching_statistics(build_run_length_index(indexed), offsets) >= min_bytes
+        borders = np.union1d(run_starts(long_enough), offsets)
+        owners = np.searchsorted(offsets, borders[:-1], side="right") - 1
+        starts, ends = borders[:-1] - offsets[owners], borders[1:] - offsets[owners] + min_bytes - 1
+        marked = long_enough[borders[:-1]] & single[needed[owners]]
+        found.append((needed[owners[marked]], starts[marked], ends[marked]))
+    rows, starts, ends = map(np.concatenate, zip(*found))
+    return Spans(rows, starts, ends, np.zeros_like(rows))
 
 
 def _excerpts(text: Column, spans: Column) -> Column:

@@ -112,6 +112,24 @@ def test_matching_statistics_are_the_longest_matches_elsewhere(seed):
     assert repeats.matching_statistics(index, flat_bytes(pa.array(texts))[1]).tolist() == expected
 
 
+@pytest.mark.parametrize(
+    "text",
+    [b"", b" " * 300, b"ab " * 100, bytes(range(256)) * 3, (prose(1, 40) * 4).encode()],
+    ids=["empty", "one symbol", "one phrase", "long phrases", "prose"],
+)
+def test_sorting_by_phrases_gives_the_order_of_whole_suffixes(text):
+    symbols = [*(byte + 1 for byte in text), 0]
+    ahead = np.lib.stride_tricks.sliding_window_view(np.array(symbols + [0] * 6), 7)
+    found = repeats._sort_suffixes(np.array(symbols), ahead @ 512 ** np.arange(6, -1, -1), 9)
+    assert found.tolist() == sorted(range(len(symbols)), key=lambda start: symbols[start:])
+
+
+@pytest.mark.parametrize("greatest", [7, 2**61 - 1, 2**61])
+def test_keys_are_sorted_whether_or_not_their_position_fits_beside_them(greatest):
+    keys, order = repeats._sorted_with_order(np.array([5, greatest, 0]))
+    assert (keys.tolist(), order.tolist()) == ([0, 5, greatest], [2, 0, 1])
+
+
 def test_the_index_grows_with_the_novelty_and_not_the_length_of_its_texts():
     once, often = (repeats.build_run_length_index(pa.array([prose(1, 200)] * n)) for n in (1, 50))
     assert len(often.first_rows) < len(once.first_rows) + 50
