@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from realmscope.constants import TICK
+from realmscope.constants import EPOCH, TICK
 from realmscope.operators.timelines import with_running
 
 DIGIT_BITS = 3
@@ -29,27 +29,42 @@ def count_below(corners: DataFrame, points: DataFrame, on: list[str]) -> DataFra
     # In both orders a corner comes before the points that tie with it.
     one = is_point.cast("long")
     numbered = with_running(rows, on, ["x", "_is_point"], {"_number": (F.sum, one)})
-    numbered = numbered.withColumn("_number", number - one).checkpoint()
+    labels = {"_number": number - one, "_corner": F.monotonically_increasing_id()}
+    numbered = numbered.withColumns(labels).checkpoint()
 
     [greatest] = numbered.where(~is_point).agg(F.max(number)).first()
     shifts = range(0, (greatest or 1).bit_length(), DIGIT_BITS)
     places = F.posexplode(F.array(*(F.shiftright(number, shift) for shift in shifts)))
+    # Rows are copied for every place, so a corner's other columns wait for the end. No digit is
+    # lower than the lowest, and the highest is lower than none.
     digits = (
-        numbered.select("*", places.alias("_place", "_leading"))
+        numbered.select(*on, "y", is_point, "_corner", places.alias("_place", "_leading"))
         .withColumn("_digit", (F.col("_leading") % 2**DIGIT_BITS).cast("int"))
         .withColumn("_leading", F.shiftright("_leading", DIGIT_BITS))
-        .drop("_number")
+        .where(F.when(is_point, digit < 2**DIGIT_BITS - 1).otherwise(digit > 0))
     )
     lower = {
         f"_lower_than_{value}": (F.sum, (is_point & (digit < value)).cast("long"))
         for value in range(1, 2**DIGIT_BITS)
     }
-    return (
+    counts = (
         with_running(digits, [*on, "_place", "_leading"], ["y", "_is_point"], lower)
         .where(~is_point)
-        .groupBy(*corners.columns)
+        .groupBy("_corner")
         .agg(F.sum(F.get(F.array(F.lit(0), *lower), digit)).alias("below"))
     )
+    counted = numbered.where(~is_point).join(counts, "_corner", "left")
+    return counted.select(*corners.columns, F.coalesce("below", F.lit(0)).alias("below"))
+
+
+def count_enclosed(asked: DataFrame, spans: DataFrame, on: list[str]) -> DataFrame:
+    """Add to each distinct row how many of its key's ``spans`` are ``enclosed`` by its own.
+
+    Such a span has a later ``start`` and an earlier ``end``.
+    """
+    corner = {"x": -(F.col("start") - EPOCH), "y": F.col("end")}
+    counted = count_below(asked.withColumns(corner), spans.withColumns(corner), on)
+    return counted.select(*asked.columns, F.col("below").alias("enclosed"))
 
 
 def count_double_overlaps(asked: DataFrame, others: DataFrame, on: list[str]) -> DataFrame:

@@ -17,7 +17,7 @@ from realmscope.constants import (
     REPORT_TIME,
     TICK,
 )
-from realmscope.operators.dominance import count_double_overlaps
+from realmscope.operators.dominance import count_double_overlaps, count_enclosed
 from realmscope.operators.graphs import pivot_distances, shortest_paths, trim_to_cycles
 from realmscope.operators.timelines import merge_spans, points_within, with_running
 from realmscope.sources.storage import ensure_checkpoint_dir, job_folder
@@ -235,11 +235,18 @@ def _runs_blocked(spans: DataFrame) -> DataFrame:
     # Two counts tell which waits a hold overlaps. One hash would collide among billions of parties.
     hashes = (F.xxhash64(F.lit(seed), *QUEUE, "bygone", "overlaps") for seed in (1, 2))
     digest = F.array(*(F.sum(hashed.cast("decimal(38, 0)")) for hashed in hashes))
-    parties = reaches.groupBy("run_id", "circle").agg(digest.alias("party")).checkpoint()
-    delegates = parties.groupBy("party", "circle").agg(F.min("run_id").alias("run_id"))
-    delegated = reaches.join(delegates, ["run_id", "circle"], "left_semi")
-    per_party = _waiters_met(delegated.select(*circled_holds.columns), circled_waits)
-    per_party = per_party.join(delegates, ["run_id", "circle"]).drop("run_id")
+    holder, one_hold = ["run_id", "circle"], F.col("holds") == 1
+    parties = reaches.groupBy(*holder).agg(digest.alias("party"), F.count("*").alias("holds"))
+    parties = parties.checkpoint()
+    delegates = parties.groupBy("party", "circle", "holds").agg(F.min("run_id").alias("run_id"))
+    lone = reaches.join(delegates.where(one_hold), holder, "left_semi")
+    several = reaches.join(delegates.where(~one_hold), holder, "left_semi")
+    per_party = (
+        _waiters_met(several.select(*circled_holds.columns), circled_waits)
+        .unionByName(_waiters_of_one_hold(lone, circled_waits))
+        .join(delegates, holder)
+        .drop("run_id")
+    )
 
     waiting_for_themselves = (
         _waits_during(holds, waits, [*QUEUE, "run_id"])
@@ -256,6 +263,24 @@ def _runs_blocked(spans: DataFrame) -> DataFrame:
     )
 
 
+def _waiters_of_one_hold(holds: DataFrame, waits: DataFrame) -> DataFrame:
+    """Per holder and ``circle``, the number of distinct ``waiters`` during its only hold.
+
+    The waits of one run that the hold ``overlaps`` follow one another, and the hold encloses the
+    pauses between them. Taking those off counts the run once, however often it tried again.
+    """
+    place, since = [*QUEUE, "circle"], {"since": (F.max, F.col("end"))}
+    retried, waiters = waits.where(~F.col("once")), F.col("overlaps")
+    if not retried.isEmpty():
+        pauses = (
+            with_running(retried, [*place, "run_id"], ["start"], since, exclusive=True)
+            .dropna(subset=["since"])
+            .select(*place, F.col("since").alias("start"), F.col("start").alias("end"))
+        )
+        holds, waiters = count_enclosed(holds, pauses, place), waiters - F.col("enclosed")
+    return holds.select("run_id", "circle", waiters.alias("waiters"))
+
+
 def _counting_holds(holds: DataFrame, waits: DataFrame) -> DataFrame:
     """Per holder and ``circle``, the one or two holds whose waiters are counted and not listed.
 

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from realmscope.operators import timelines
-from realmscope.operators.dominance import count_below, count_double_overlaps
+from realmscope.operators.dominance import count_below, count_double_overlaps, count_enclosed
 from realmscope.plans import locks
 from realmscope.plans.locks import lock_wait_blame
 from tests.building import at, frame, write_tables
@@ -40,6 +40,15 @@ def test_counts_are_the_same_when_a_hot_key_is_sliced(spark, monkeypatch):
     assert_counts_below(spark, random_points(3, 200), random_points(4, 1_000))
 
 
+def test_a_span_that_shares_an_edge_is_not_enclosed(spark):
+    spans = [(start, end) for start in range(6) for end in range(start + 1, 7)]
+    timed = [(end - start, at(seconds=start), at(seconds=end)) for start, end in spans]
+    rows = frame(spark, "length int, start timestamp_ntz, end timestamp_ntz", timed)
+    expected = [(end - start, sum(start < a and b < end for a, b in spans)) for start, end in spans]
+    result = count_enclosed(rows, rows, []).select("length", "enclosed")
+    assert_same_rows(result.collect(), expected)
+
+
 def test_only_rows_that_overlap_in_both_spans_count(spark):
     draw = random.Random(5)
 
@@ -72,14 +81,34 @@ def random_locks(runs: range, resources: str, held: bool, modes: list[str]) -> l
     return rows
 
 
-def test_no_pair_is_listed_when_holders_meet_different_waiters_twice(spark, tmp_path, monkeypatch):
+@pytest.fixture
+def listed(monkeypatch) -> list[int]:
+    """How many pairs of a hold and a wait each listing made."""
+
     def counting(*arguments):
         pairs = timelines.points_within(*arguments)
-        listed.append(pairs.count())
+        sizes.append(pairs.count())
         return pairs
 
-    listed = []
+    sizes = []
     monkeypatch.setattr(locks, "points_within", counting)
+    return sizes
+
+
+def test_no_pair_is_listed_when_waiters_try_a_hot_resource_again(spark, tmp_path, listed):
+    draw, rows = random.Random(6), random_locks(range(300), "a", True, ["EXCLUSIVE", "SHARED"])
+    for run in range(290, 600):
+        edges = sorted(draw.choices(range(500), k=2 * draw.randint(1, 5)))
+        for start, end in zip(edges[::2], edges[1::2]):
+            times = {"requested_at": at(seconds=start), "released_at": at(seconds=end)}
+            lock = {"run_id": run, "resource": "a", "lock_mode": "EXCLUSIVE"}
+            rows.append({**lock, **times, "acquired_at": None})
+    data = write_tables(tmp_path, lock_requests=rows)
+    assert_matches_sql(lock_wait_blame(spark, data), sql_for(lock_wait_blame), data)
+    assert listed == [0]
+
+
+def test_no_pair_is_listed_when_holders_meet_different_waiters_twice(spark, tmp_path, listed):
     rows = random_locks(range(600), "ab", True, ["EXCLUSIVE"])
     rows += random_locks(range(590, 1_200), "ab", False, ["EXCLUSIVE", "SHARED"])
     data = write_tables(tmp_path, lock_requests=rows)
