@@ -1,14 +1,19 @@
 """A stored inverted index that gives any text its most similar documents, exactly.
 
 Similarity is the cosine of TF-IDF vectors, in which a token weighs its count times
-ln((N + 1) / (df + 1)) + 1. A search reads only the postings of its own tokens, and pairs a query
-with few of those (MaxScore; Turtle and Flood, 1995). Each token's heaviest postings suggest some
-good documents, whose scores are a floor under the answer's. Tokens that together cannot lift any
-document to that floor, which the commonest seldom can, bring no candidates of their own.
+ln((N + 1) / (df + 1)) + 1. A search reads only the postings of its own tokens. Spark deals them
+into shards of whole documents, and sends each token of a query to the shards that have it. A shard
+adds up a query's scores in memory and passes on only its best documents, so the pairs of a query
+and a posting, whose number is quadratic for a common token, are never shuffled or stored.
 
 Documents with the same tokens are indexed once, under the ``first`` of their names.
 """
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +21,11 @@ from realmscope.functions.text import tokens
 from realmscope.operators.joins import look_up, tiled_join
 from realmscope.sources.storage import store
 
-HEAVIEST_POSTINGS = 16
+# A task holds about so many postings and so many tokens of queries at most.
+SHARD_POSTINGS = 1_000_000
+BLOCK_TOKENS = 500_000
+# Scores are searched in so many lanes, whose maxima are a floor under the best ones.
+LANES = 256
 # Scores rank by so many decimals, so a document this far under the floor may still tie with it.
 DECIMALS = 6
 SLACK = 2 * 10**-DECIMALS
@@ -62,39 +71,71 @@ def write_index(documents: DataFrame, path: str) -> None:
         .count()
     )
     idf = F.log((names.count() + 1) / (F.sum("copies") + 1)) + 1
-    rarity = store(counts.groupBy("token").agg(idf.alias("idf"), F.count("*").alias("postings")))
-    weighed = counts.join(rarity, "token").withColumn("weight", _unit_weight("first"))
-    postings = write(weighed.select("token", "first", "weight"), "postings", "token", "first")
-    terms = (
-        _best(postings, "token", [F.desc("weight"), "first"], HEAVIEST_POSTINGS)
-        .groupBy("token")
-        .agg(F.max("weight").alias("max_weight"), F.collect_list("first").alias("heaviest"))
-    )
-    write(terms.join(rarity, "token"), "terms", "token")
-
-
-def _summed(matches: DataFrame, *carried: str) -> DataFrame:
-    """Each query's ``score`` with each document, over the postings that it was matched with."""
-    total = F.sum(F.col("wanted") * F.col("weight")).alias("score")
-    return matches.groupBy("query", "first", *carried).agg(total)
-
-
-def _contenders(vectors: DataFrame, postings: DataFrame) -> DataFrame:
-    """For each query, some documents that include all whose score reaches its ``floor``."""
-    # Tokens that spare the most postings for the least weight are passed over first. The most that
-    # they can add is bounded by their heaviest postings, and by their share of the query's length.
-    wanted, heaviest, floor, reach = map(F.col, ("wanted", "max_weight", "floor", "reach"))
-    of_query = Window.partitionBy("query")
-    so_far = of_query.orderBy(wanted**2 / F.col("postings"), "token")
-    bound = F.least(F.sum(wanted * heaviest).over(so_far), F.sqrt(F.sum(wanted**2).over(so_far)))
-    essential = (
-        vectors.withColumn("reach", bound)
-        .withColumn("rest", F.max(F.when(reach < floor, reach).otherwise(0)).over(of_query))
-        .where(reach >= floor)
-        .select("query", "token", wanted, (floor - F.col("rest")).alias("needed"))
+    terms = write(store(counts.groupBy("token").agg(idf.alias("idf"))), "terms", "token")
+    weighed = counts.join(terms, "token").withColumn("weight", _unit_weight("first"))
+    write(weighed.select("token", "first", "weight"), "postings", "token", "first")
+
+
+def _finalists(vectors: DataFrame, postings: DataFrame, top: int) -> DataFrame:
+    """Each query's ``score`` with some documents, among which are its ``top`` ones."""
+
+    def best_of_shard(asked: pa.Table, held: pa.Table) -> pa.Table:
+        # Documents are numbered in the order of their names, which is the order of ties.
+        names, words = pc.unique(held["first"]).sort(), pc.unique(held["token"])
+        word = pc.index_in(held["token"], words).to_numpy()
+        by_word = np.argsort(word, kind="stable")
+        cuts = np.cumsum(np.bincount(word))[:-1]
+        holders = np.split(pc.index_in(held["first"], names).to_numpy()[by_word], cuts)
+        weights = np.split(held["weight"].to_numpy()[by_word], cuts)
+        size = (len(names) // LANES + 1) * LANES
+        # A common token's weights are added faster as one vector over all documents.
+        common = {
+            number: np.bincount(documents, weights[number], size)
+            for number, documents in enumerate(holders)
+            if len(documents) > size // 8
+        }
+
+        asked = asked.sort_by([("query", "ascending"), ("token", "ascending")])
+        queries, starts = np.unique(asked["query"].to_numpy(), return_index=True)
+        numbers = pc.index_in(asked["token"], words).to_pylist()
+        wanted = asked["wanted"].to_pylist()
+        found, totals = [np.empty(0, np.int64)], [np.empty(0)]
+        for start, end in zip(starts, [*starts[1:], len(asked)]):
+            scores = np.zeros(size)
+            for number, factor in zip(numbers[start:end], wanted[start:end]):
+                if number in common:
+                    scores += factor * common[number]
+                else:
+                    np.add.at(scores, holders[number], factor * weights[number])
+            floor = np.sort(scores.reshape(-1, LANES).max(axis=0))[-top] if top <= LANES else 0
+            near = np.flatnonzero(scores > max(floor - SLACK, 0))
+            near = near[np.argsort(-scores[near], kind="stable")]
+            # Spark does the rounding, so the first names of every score that may tie are kept.
+            ranked, kept = scores[near], np.ones(len(near), bool)
+            if len(near) > top:
+                later = ranked[top:]
+                kept[top:] = (later >= ranked[top - 1] - SLACK) & (later < ranked[:-top])
+            found.append(near[kept])
+            totals.append(ranked[kept])
+        query = np.repeat(queries, [len(documents) for documents in found[1:]])
+        first = names.take(np.concatenate(found))
+        return pa.table({"query": query, "first": first, "score": np.concatenate(totals)})
+
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    shards = max(cores, math.ceil(postings.count() / SHARD_POSTINGS))
+    blocks = max(1, math.ceil(vectors.count() / BLOCK_TOKENS))
+    held = postings.withColumn("shard", F.pmod(F.xxhash64("first"), F.lit(shards)))
+    asked = tiled_join(vectors, store(held.select("token", "shard").distinct()), "token")
+    asked = asked.withColumn("block", F.pmod(F.xxhash64("query"), F.lit(blocks)).cast("int"))
+    held = held.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    # The work is far greater than the rows suggest, so Spark must not coalesce these partitions.
+    asked, held = (
+        side.repartition(2 * shards * blocks, "shard", "block").groupBy("shard", "block")
+        for side in (asked, held)
     )
-    partial = _summed(tiled_join(essential, postings, "token"), "needed")
-    return partial.where(F.col("score") >= F.col("needed"))
+    name_type = postings.schema["first"].dataType.simpleString()
+    schema = f"query bigint, first {name_type}, score double"
+    return asked.cogroup(held).applyInArrow(best_of_shard, schema)
 
 
 def search(queries: DataFrame, column: str, path: str, top: int) -> DataFrame:
@@ -114,22 +155,10 @@ def search(queries: DataFrame, column: str, path: str, top: int) -> DataFrame:
         words.groupBy("query", "token")
         .count()
         .join(terms, "token")
-        .select("query", "token", "postings", "max_weight", _unit_weight("query").alias("wanted"))
-    )
-    score = F.col("score")
-
-    def scored(candidates: DataFrame) -> DataFrame:
-        probes = candidates.select("query", "first").join(vectors, "query")
-        return _summed(probes.join(postings, ["token", "first"]))
-
-    suggested = vectors.join(terms, "token").select("query", F.explode("heaviest").alias("first"))
-    floors = store(
-        _best(scored(suggested.distinct()), "query", [score.desc(), "first"], top)
-        .groupBy("query")
-        .agg(F.when(F.count("*") == top, F.min(score) - SLACK).otherwise(0).alias("floor"))
+        .select("query", "token", _unit_weight("query").alias("wanted"))
     )
-    rounded = F.round(score, DECIMALS).desc()
-    finalists = scored(_contenders(vectors.join(floors, "query"), postings))
+    rounded = F.round("score", DECIMALS).desc()
+    finalists = _finalists(vectors, postings, top)
     winners = store(_best(finalists, "query", [rounded, "first"], top).drop("position"))
 
     names = look_up(spark.read.parquet(f"{path}/names"), winners.select("first"))

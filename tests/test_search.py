@@ -75,3 +75,21 @@ def test_later_errors_are_answered_from_the_index_without_the_cases(spark, tmp_p
     asked = frame(spark, "error_text string", [("missing KEYTAB!",)])
     found = suggest_cases(asked, f"{out_dir}/index").collect()
     assert_same_rows(found, [("missing KEYTAB!", 1, "keytab missing", 1.0)])
+
+
+def test_common_tokens_are_not_paired_with_their_postings(spark, monkeypatch, out_dir):
+    texts = [(f"{number:04}.md", f"login refused own{number}") for number in range(2_000)]
+    search.write_index(frame(spark, "name string, text string", texts), out_dir)
+    pairings, tiled_join = [], search.tiled_join
+
+    def recording(*arguments):
+        pairings.append(tiled_join(*arguments))
+        return pairings[-1]
+
+    monkeypatch.setattr(search, "tiled_join", recording)
+    monkeypatch.setattr(search, "BLOCK_TOKENS", 20)
+    queries = [(f"login refused unheard{number}",) for number in range(20)]
+    found = search.search(frame(spark, "asked string", queries), "asked", out_dir, 3).collect()
+    expected = [(query, at + 1, texts[at][0]) for [query] in queries for at in range(3)]
+    assert_same_rows([row[:3] for row in found], expected)
+    assert pairings[0].count() <= 2 * len(queries) * spark.sparkContext.defaultParallelism
