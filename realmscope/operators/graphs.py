@@ -3,6 +3,9 @@
 Every search runs until nothing improves, so no length limit cuts an answer short. What a pass finds
 is written to the shared checkpoint directory, and a lost executor costs one pass at most. Tables
 are used rather than ``checkpoint()``, whose size estimates would multiply with every join.
+
+Searches join by merging. Stored edges look small enough to broadcast, and Spark would then collect
+them on its driver again in every pass.
 """
 
 import itertools
@@ -69,7 +72,7 @@ def shortest_paths(starts: DataFrame, edges: DataFrame, max_cost: int | None = N
         found = frontier.limit(0) if passes else frontier
         for _ in range(STEPS_PER_PASS):
             frontier = cheapest(
-                frontier.join(steps, "node")
+                frontier.join(steps.hint("merge"), "node")
                 .withColumns({"node": F.col("next"), "cost": F.col("cost") + F.col("step")})
                 .where(allowed)
             )
@@ -79,7 +82,7 @@ def shortest_paths(starts: DataFrame, edges: DataFrame, max_cost: int | None = N
         (
             cheapest(found)
             .alias("new")
-            .join(known.alias("old"), [*same_end, old <= new], "left_anti")
+            .join(known.alias("old").hint("merge"), [*same_end, old <= new], "left_anti")
             .observe(progress, F.count_if("open").alias("open"))
             .write.parquet(passes[-1])
         )
@@ -90,7 +93,7 @@ def shortest_paths(starts: DataFrame, edges: DataFrame, max_cost: int | None = N
         if number >= PASSES_WITHOUT_SHORTCUTS and worth_doubling:
             first, second, found = shortcuts.alias("a"), shortcuts.alias("b"), Observation()
             doubled = (
-                first.join(second, F.col("a.next") == F.col("b.node"))
+                first.join(second.hint("merge"), F.col("a.next") == F.col("b.node"))
                 .select(
                     "a.node",
                     "b.next",
@@ -115,10 +118,11 @@ def spread(starts: DataFrame, edges: DataFrame) -> DataFrame:
     carried = [name for name in ("cost", "via") if name in starts.columns]
     identity = [name for name in starts.columns if name not in carried]
     exited = edges.select(F.col("src").alias("dst")).distinct().hint("rebalance")
-    inner = store(shortest_paths(starts, store(edges.join(exited, "dst", "left_semi"))))
+    onward = store(edges.join(exited.hint("merge"), "dst", "left_semi"))
+    inner = store(shortest_paths(starts, onward))
     steps = edges.select(F.col("src").alias("node"), "dst", F.col("cost").alias("step"))
     return (
-        inner.join(steps, "node")
+        inner.join(steps.hint("merge"), "node")
         .withColumns({"node": F.col("dst"), "cost": F.col("cost") + F.col("step")})
         .select(inner.columns)
         .union(inner)

@@ -113,7 +113,7 @@ def _suspect_runs(runs: DataFrame) -> DataFrame:
         .hint("rebalance")
     )
     outvoted = ~F.equal_null("result_rows", "majority")
-    return results.join(disputed, group).where(outvoted).select("run_id")
+    return results.join(disputed.hint("merge"), group).where(outvoted).select("run_id")
 
 
 def wrong_result_rerun_plan(
@@ -145,9 +145,9 @@ def wrong_result_rerun_plan(
         spread(store(suspects), store(feeds.distinct().toDF("src", "dst", "cost")))
         .select("node", F.col("cost").cast("int"), "via")
         .toDF("run_id", "hops", "origin_run_id")
-        .join(written, "run_id", "left")
+        .join(written.hint("merge"), "run_id", "left")
         .fillna({"tables_written": 0})
-        .join(runs.select(run_id, "principal"), "run_id", "left")
+        .join(runs.select(run_id, "principal").hint("merge"), "run_id", "left")
     )
     reruns = _publish(reruns, f"{out_dir}/reruns")
 
@@ -156,7 +156,7 @@ def wrong_result_rerun_plan(
         writes.groupBy("resource")
         .agg(last_write)
         .select("resource", "last.run_id", F.col("last.released_at").alias("written_at"))
-        .join(reruns.select(run_id, "hops", "origin_run_id"), "run_id")
+        .join(reruns.select(run_id, "hops", "origin_run_id").hint("merge"), "run_id")
     )
     _publish(tainted, f"{out_dir}/tainted_resources")
     return reruns

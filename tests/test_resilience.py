@@ -4,6 +4,8 @@ import itertools
 import random
 from pathlib import Path
 
+from pyspark.sql import DataFrameWriter
+
 from realmscope.operators import dominators
 from realmscope.operators.graphs import spread
 from realmscope.plans.resilience import (
@@ -11,6 +13,7 @@ from realmscope.plans.resilience import (
     trust_loss_impact,
     wrong_result_rerun_plan,
 )
+from realmscope.sources.storage import store
 from tests.building import at, frame, write_tables
 from tests.comparing import assert_same_rows
 
@@ -125,3 +128,17 @@ def test_a_doubtful_result_taints_its_readers_and_a_new_plan_replaces_it(spark,
     assert_same_rows(stored("lineage", "*"), [(8, 1, "a"), (9, 8, "b"), (6, 2, "c")])
     assert_same_rows(stored("tainted_resources", "resource", "run_id"), [("a", 1), ("b", 8)])
     assert plan(4, 4, 4) == stored("tainted_resources", "*") == []
+
+
+def test_no_pass_of_a_search_broadcasts_the_graph(spark, monkeypatch):
+    starts = store(frame(spark, "node int, via int, cost int", [(0, 0, 0)]))
+    edges = store(frame(spark, "src int, dst int, cost int", [(n, n + 1, 1) for n in range(4)]))
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    assert_same_rows(store(spread(starts, edges)).collect(), [(n, n, 0) for n in range(5)])
+    assert len(plans) > 3 and not any("BroadcastExchange" in plan for plan in plans)
