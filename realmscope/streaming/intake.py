@@ -62,6 +62,9 @@ def case_intake_screening(
             return look_up(read_parts(spark, shingles, items.schema, days), wanted.select("id"))
 
         number = F.lit(batch_id).cast("long").alias("batch_id")
+        # A batch may be one file, whose bodies would all be shingled by the task that reads it.
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        batch = batch.repartition(tasks, "revision_id")
         items = batch.withColumn("tokens", tokens(F.coalesce("body", F.lit("")))).select(
             F.col("revision_id").alias("id"),
             F.col("case_path").alias("owner"),

@@ -6,9 +6,11 @@ from importlib import resources
 from pathlib import Path
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from realmscope.operators.similarity import band_entries, earlier_copies
 from realmscope.sources.storage import store
+from realmscope.streaming import intake
 from realmscope.streaming.intake import case_intake_screening
 from tests.building import at, frame, write_file
 from tests.comparing import assert_same_rows, connect
@@ -116,3 +118,18 @@ def test_a_match_behind_older_strangers_in_all_its_buckets_is_found(spark):
     strangers = [(n, n, n, sorted(draw.sample(text, 55))) for n in range(200)]
     found, _ = screen(spark, [*strangers, (200, 0, 200, [*text]), (201, 1, 201, [*text, 100])])
     assert found[201] == (200, 100 / 101) and 200 not in found
+
+
+def test_the_bodies_of_one_file_are_shingled_by_many_tasks(spark, monkeypatch, tmp_path, out_dir):
+    rows = [{"revision_id": n, "case_path": f"{n}.md", "body": f"a b c d {n}"} for n in range(50)]
+    write_file(tmp_path / "inbox" / "1.parquet", "case_revisions", rows)
+    tasks, append_new = [], intake.append_new
+
+    def recording(items, *arguments):
+        tasks.append(items.select(F.spark_partition_id()).distinct().count())
+        return append_new(items, *arguments)
+
+    monkeypatch.setattr(intake, "append_new", recording)
+    verdicts = case_intake_screening(spark, "", out_dir, str(tmp_path / "inbox")).collect()
+    assert [row.verdict for row in verdicts] == ["new"] * 50
+    assert min(tasks) > 1
