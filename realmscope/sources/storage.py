metric_history_load: shuffle readings twice, not six times

Symptom: Loading 7 MB of readings wrote 301 MB of shuffle and read 304 MB.
Evidence: Each batch was shuffled to drop copies that no summary depends on, then for the journal, the join, a rebalance and both levels of the summary.
Fix: The journal keeps copies, and the join's tasks summarise their own series-hours. Spark adds shuffles only to split a hot series or after broadcasting a small batch, and partitions grow with the batch.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 712 -> 456 s, shuffle 3.25 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.68 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 436 -> 302 MB; at 6 GB of input CPU 2792 -> 1457 s, shuffle 19.58 -> 8.66 GB, spill 0.00 -> 0.00 GB, read 5.05 -> 4.01 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 638 -> 470 MB; with hot keys, at 1 GB of input CPU 657 -> 445 s, shuffle 3.21 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.69 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 403 -> 336 MB.

@@ -139,7 +139,12 @@ def _overwrite_folders(rows: DataFrame, table: str, split_by: list[str]) -> None
 
 
 def append_new(
-    rows: DataFrame, table: str, key: list[str], split_by: str, batch_id: int
+    rows: DataFrame,
+    table: str,
+    key: list[str],
+    split_by: str,
+    batch_id: int,
+    keep_copies: bool = False,
 ) -> DataFrame:
     """Store the rows whose non-null ``key`` no earlier batch brought, once each, and return them.
 
@@ -148,6 +153,9 @@ def append_new(
     range of the first key column that ``rows`` span, so the cost does not grow with the table's
     age. Copies of a row must agree in ``split_by``. If there is a column ``may_repeat``, only the
     rows for which it is true are looked for.
+
+    ``keep_copies`` leaves the copies within ``rows`` in. That saves a shuffle where they do not
+    matter to the table's readers.
     """
     spark, part = rows.sparkSession, F.concat(F.lit(f"{split_by}="), F.col(split_by).cast("string"))
     in_doubt = F.col("may_repeat") if "may_repeat" in rows.columns else F.lit(True)
@@ -171,7 +179,8 @@ def append_new(
     if any(number > batch_id for _, number in stored):
         raise ValueError(f"{table} is ahead of batch {batch_id}; was its checkpoint lost?")
     earlier = read((part, n) for part, n in stored if n < batch_id and part in parts_in_doubt)
-    new = rows.distinct().join(earlier.where(F.col(key[0]).between(*bounds)), key, "left_anti")
+    offered = rows if keep_copies else rows.distinct()
+    new = offered.join(earlier.where(F.col(key[0]).between(*bounds)), key, "left_anti")
     _overwrite_folders(new.withColumn("batch", F.lit(batch_id)), table, [split_by, "batch"])
     return read((part, number) for part, number in batches() if number == batch_id)
 

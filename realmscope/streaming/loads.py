@@ -30,6 +30,8 @@ from realmscope.sources.storage import (
 # The library is split by a hash of its paths, so that a small batch reads only a few of its bodies.
 # Tables that exist were written with this number, so it cannot be changed under them.
 LIBRARY_BUCKETS = 32
+# A batch of readings gets at least one shuffle partition for so many of them.
+PARTITION_READINGS = 500_000
 
 LOADED_MESSAGES = f"{AUTH_MESSAGES}, verdict string, event_day date"
 CLASSIFIED_LINES = """
@@ -369,6 +371,8 @@ def hourly_summary(readings: DataFrame) -> DataFrame:
     """
     reading, value = F.nullif("reading", F.lit(math.nan)), F.col("value")
     precedence = F.when(reading.isNotNull(), F.struct("received_at", -reading))
+    # With the maximum of a struct, Spark sums up sorted samples as they pass, without a hash table.
+    latest = F.max(F.when(value.isNotNull(), F.struct("ts", value)))
     return (
         readings.groupBy(*SERIES_HOUR, "ts")
         .agg(
@@ -383,11 +387,29 @@ def hourly_summary(readings: DataFrame) -> DataFrame:
             F.min(value).alias("min_value"),
             F.max(value).alias("max_value"),
             F.avg(value).alias("mean_value"),
-            F.max_by(value, F.when(value.isNotNull(), F.col("ts"))).alias("latest_value"),
+            latest["value"].alias("latest_value"),
         )
     )
 
 
+def _summarise_in_join_tasks(session: SparkSession, partitions: int) -> None:
+    """Set up a stream's own session for a summary that reuses the shuffle of the join before it."""
+    conf = session.conf
+    conf.set("spark.sql.shuffle.partitions", partitions)
+    # A hot series is split over tasks all the same. Only then are partial summaries shuffled.
+    conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", True)
+    # A join that turns into a broadcast after its shuffle cannot be split any more.
+    conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", -1)
+    # Partitions of ordinary size are joined by hashing, so that a task sorts its readings once.
+    ordinary = conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    conf.set("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", ordinary)
+
+
+def _broadcasts(joined: DataFrame) -> bool:
+    """Whether Spark finds a side of the join small enough to plan a broadcast."""
+    return "BroadcastHashJoin" in joined._jdf.queryExecution().sparkPlan().toString()
+
+
 def metric_history_load(
     spark: SparkSession,
     data_dir: str,
@@ -406,16 +428,23 @@ def metric_history_load(
     out_dir = job_folder(spark, "metric_history_load", out_dir)
     readings, history = f"{out_dir}/readings", f"{out_dir}/history"
     day = F.col("hour_start").cast("date")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def merge_readings(batch: DataFrame, batch_id: int) -> None:
+        # Copies change no summary, so they are sought neither in the batch nor in the journal.
         unchecked = batch.withColumn("may_repeat", F.lit(False))
-        added = append_new(unchecked, readings, batch.columns, "hour", batch_id)
-        hours, days = added.agg(F.collect_set("hour"), F.collect_set(day)).first()
+        added = append_new(unchecked, readings, batch.columns, "hour", batch_id, keep_copies=True)
+        extent = added.agg(F.collect_set("hour"), F.collect_set(day), F.count("*"))
+        hours, days, size = extent.first()
+        session = batch.sparkSession
+        _summarise_in_join_tasks(session, max(partitions, math.ceil(size / PARTITION_READINGS)))
         # A rebalanced aggregate is shuffled anew, which lets Spark split the join on a hot series.
         touched = added.select(SERIES_HOUR).distinct().hint("rebalance")
-        affected = read_parts(spark, readings, batch.schema, hours)
-        renewed = hourly_summary(affected.join(touched, SERIES_HOUR, "left_semi").hint("rebalance"))
-        stored = read_parts(spark, history, METRIC_HISTORY, days)
+        affected = read_parts(session, readings, batch.schema, hours)
+        affected = affected.join(touched, SERIES_HOUR, "left_semi")
+        # A small batch is joined without a shuffle, and its tasks must not sort all that they scan.
+        renewed = hourly_summary(affected.hint("rebalance") if _broadcasts(affected) else affected)
+        stored = read_parts(session, history, METRIC_HISTORY, days)
         merged = stored.join(touched, SERIES_HOUR, "left_anti").unionByName(renewed)
         replace_parts(merged.withColumn("day", day), history, "day", batch_id)
 
