auth_trail_load: scan each batch twice, not four times

Symptom: Loading 1.5 million messages read 12.1 million rows in 44 stages.
Evidence: The trail and the quarantine each scanned the whole batch once to find its days and ids, and once more to write. The backfill's three scans and the final read make up the rest.
Fix: One scan finds the days and ids for both tables and sets the rejected rows aside in a scratch table that goes with the batch. Only the trail's write reads the batch again, and nothing is cached.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 590 -> 512 s, shuffle 4.38 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 2.29 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 794 -> 794 MB; at 6 GB of input CPU 2432 -> 2101 s, shuffle 30.80 -> 30.80 GB, spill 0.00 -> 0.00 GB, read 20.81 -> 13.83 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 534 -> 528 s, shuffle 3.97 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 2.29 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 858 -> 858 MB.

@@ -12,10 +12,11 @@ import shutil
 import tempfile
 import time
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -85,6 +86,18 @@ def store(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(table)
 
 
+@contextmanager
+def set_aside(rows: DataFrame, out_dir: str) -> Iterator[DataFrame]:
+    """``rows`` as a scratch table in a new folder of a job, which lasts until the block ends."""
+    spark, table = rows.sparkSession, f"{out_dir}/scratch-{uuid.uuid4().hex}"
+    folder = spark._jvm.org.apache.hadoop.fs.Path(table)
+    rows.write.parquet(table)
+    try:
+        yield spark.read.schema(rows.schema).parquet(table)
+    finally:
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def store_bucketed(rows: DataFrame, key: str, path: str) -> DataFrame:
     """Write an intermediate table so that later joins and groupings on ``key`` do not shuffle it.
 
@@ -138,6 +151,20 @@ def _overwrite_folders(rows: DataFrame, table: str, split_by: list[str]) -> None
     writer.parquet(table, mode="overwrite", partitionBy=split_by)
 
 
+def extent_of(leading: Column, part: Column, in_doubt: Column) -> Column:
+    """An aggregate of what :func:`append_new` must know of its rows before it writes them.
+
+    That is the values of ``part`` in all rows and in those ``in_doubt``, and the range of the first
+    key column, ``leading``, in the latter.
+    """
+    return F.struct(
+        F.collect_set(part).cast("array<string>"),
+        F.collect_set(F.when(in_doubt, part)).cast("array<string>"),
+        F.min(F.when(in_doubt, leading)).cast("string"),
+        F.max(F.when(in_doubt, leading)).cast("string"),
+    )
+
+
 def append_new(
     rows: DataFrame,
     table: str,
@@ -145,6 +172,7 @@ def append_new(
     split_by: str,
     batch_id: int,
     keep_copies: bool = False,
+    extent: Row | None = None,
 ) -> DataFrame:
     """Store the rows whose non-null ``key`` no earlier batch brought, once each, and return them.
 
@@ -155,18 +183,15 @@ def append_new(
     rows for which it is true are looked for.
 
     ``keep_copies`` leaves the copies within ``rows`` in. That saves a shuffle where they do not
-    matter to the table's readers.
+    matter to the table's readers. An ``extent`` from :func:`extent_of` saves a scan of ``rows``.
     """
-    spark, part = rows.sparkSession, F.concat(F.lit(f"{split_by}="), F.col(split_by).cast("string"))
-    in_doubt = F.col("may_repeat") if "may_repeat" in rows.columns else F.lit(True)
-    leading = F.when(in_doubt, F.col(key[0]))
-    parts, parts_in_doubt, *bounds = rows.agg(
-        F.collect_set(part),
-        F.collect_set(F.when(in_doubt, part)),
-        F.min(leading).cast("string"),
-        F.max(leading).cast("string"),
-    ).first()
-    rows = rows.drop("may_repeat")
+    if extent is None:
+        in_doubt = F.col("may_repeat") if "may_repeat" in rows.columns else F.lit(True)
+        [extent] = rows.agg(extent_of(F.col(key[0]), F.col(split_by), in_doubt)).first()
+    values, values_in_doubt, *bounds = extent
+    parts = [f"{split_by}={value}" for value in values]
+    parts_in_doubt = [f"{split_by}={value}" for value in values_in_doubt]
+    spark, rows = rows.sparkSession, rows.drop("may_repeat")
 
     def batches() -> list[tuple[str, int]]:
         names = ((part, name) for part in parts for name in list_folder(spark, f"{table}/{part}"))

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from realmscope.constants import CLOCK_TOLERANCE, KEY_COMMANDS, STEPS
@@ -20,11 +20,13 @@ from realmscope.sources.storage import (
     append_new,
     backfill,
     ensure_checkpoint_dir,
+    extent_of,
     job_folder,
     merge_batch,
     read_merged,
     read_parts,
     replace_parts,
+    set_aside,
 )
 
 # The library is split by a hash of its paths, so that a small batch reads only a few of its bodies.
@@ -83,10 +85,21 @@ def auth_trail_load(
         nothing = spark.createDataFrame([], LOADED_MESSAGES).limit(0)
         nothing.write.mode("ignore").partitionBy("event_day").parquet(table)
 
+    def extent_where(chosen: Column) -> Column:
+        return extent_of(F.col("message_id"), F.when(chosen, F.col("event_day")), chosen)
+
     def load(batch: DataFrame, batch_id: int) -> None:
-        accepted = F.col("verdict") == "accepted"
-        append_new(batch.where(accepted), trail, ["message_id"], "event_day", batch_id)
-        append_new(batch.where(~accepted), quarantine, ["message_id"], "event_day", batch_id)
+        accepted, key, seen = F.col("verdict") == "accepted", ["message_id"], Observation()
+        # One scan finds the days and ids at hand for both tables and picks out the rejected rows.
+        scanned = batch.observe(
+            seen, extent_where(accepted).alias("trail"), extent_where(~accepted).alias("quarantine")
+        )
+        with set_aside(scanned.where(~accepted), out_dir) as rejected:
+            valid, extents = batch.where(accepted), seen.get
+            append_new(valid, trail, key, "event_day", batch_id, extent=extents["trail"])
+            append_new(
+                rejected, quarantine, key, "event_day", batch_id, extent=extents["quarantine"]
+            )
 
     verdict = (
         F.when(~F.col("msg_type").isin(STEPS), "unknown_type")

@@ -2,8 +2,10 @@
 
 import math
 import re
+from pathlib import Path
 
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from realmscope.sources.storage import replace_parts
 from realmscope.streaming import loads
@@ -77,3 +79,39 @@ def test_copies_of_readings_count_once_and_those_without_a_series_or_time_not_at
         write_file(tmp_path / "inbox" / f"{number}.parquet", "metric_samples", batch)
         history = loads.metric_history_load(spark, "", out_dir, str(tmp_path / "inbox"))
         assert_same_rows(history.collect(), expected)
+
+
+def test_a_batch_of_messages_is_scanned_twice(spark, tmp_path, out_dir, monkeypatch):
+    wait, rows_read = StreamingQuery.awaitTermination, []
+
+    def wait_and_count(query) -> None:
+        wait(query)
+        rows_read.extend(progress.numInputRows for progress in query.recentProgress)
+
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", wait_and_count)
+    messages = [{"flow_id": n % 10 or None, "principal": "p"} for n in range(100)]
+    write_file(tmp_path / "inbox" / "0.parquet", "auth_messages", messages)
+    loaded = loads.auth_trail_load(spark, "", out_dir, str(tmp_path / "inbox"))
+    assert dict(loaded.select("verdict", "messages").collect()) == {"accepted": 90, "no_flow": 10}
+    assert sum(rows_read) == 2 * len(messages)
+    folders = {path.name for path in Path(out_dir).iterdir() if path.is_dir()}
+    assert folders == {"checkpoint", "trail", "quarantine"}
+
+
+def test_empty_one_sided_and_repeated_batches_leave_each_message_once(spark, tmp_path, out_dir):
+    good = {"message_id": 9, "flow_id": 1, "principal": "p"}
+    bad = {"message_id": 10, "flow_id": 1, "ts": at(days=-1), "received_at": at()}
+    untyped = good | {"message_id": 11, "msg_type": None}
+    timeless = {"message_id": 12, "ts": None}
+    batches = [[], [bad, bad], [good, good], [good, bad, untyped, timeless, timeless]]
+    for number, batch in enumerate(batches):
+        write_file(tmp_path / "inbox" / f"{number}.parquet", "auth_messages", batch)
+        loaded = loads.auth_trail_load(spark, "", out_dir, str(tmp_path / "inbox"))
+    assert_same_rows(
+        loaded.collect(),
+        [
+            (at().date(), "accepted", 2, 0, at(), at()),
+            (at(days=-1).date(), "no_principal", 1, 1, at(days=-1), at(days=-1)),
+            (None, "no_flow", 1, 0, None, None),
+        ],
+    )
