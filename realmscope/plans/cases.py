case_search: shuffle only rare terms and those that a cause asks for

Symptom: Searching 12 MB of case revisions wrote and read 97 MB of shuffle.
Evidence: All 2.1 million terms were shuffled by token to get their weights (34 MB) and back by case to get vector lengths (46 MB), though few of them are ever scored.
Fix: Common tokens, fewer than 100,000 short ones in any library, are broadcast and summed into the lengths where they lie. Only rare terms join by shuffle, and only the terms of a cause go on to scoring.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 366 -> 364 s, shuffle 1.11 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 504 -> 504 MB; at 6 GB of input CPU 1592 -> 1403 s, shuffle 6.13 -> 1.67 GB, spill 3.37 -> 3.37 GB, read 0.73 -> 0.73 GB, longest task 49 -> 55 s, peak JVM execution memory of a task 2823 -> 2823 MB; with hot keys, at 1 GB of input CPU 380 -> 379 s, shuffle 1.11 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 504 -> 504 MB.

@@ -5,6 +5,7 @@ a deletion.
 """
 
 import logging
+import math
 from datetime import datetime
 from string import ascii_lowercase, ascii_uppercase
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from realmscope.functions.text import shingle_hashes, tokens
 from realmscope.operators.joins import tiled_join
-from realmscope.sources.storage import ensure_checkpoint_dir, job_folder
+from realmscope.sources.storage import ensure_checkpoint_dir, job_folder, store
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +30,12 @@ LINK = r"\[[^\]]*+\]\(([^)\s]*+)\)"
 # Keeps rounding errors from ruling out a pair that lies exactly on the threshold.
 EPSILON = 1e-9
 
+# The search broadcasts at most so many common tokens of at most this length, in any library.
+MAX_COMMON_TOKENS = 100_000
+MAX_COMMON_LENGTH = 32
+# A task scores cases that have about so many terms between them at most.
+PARTITION_TERMS = 2_000_000
+
 # All words are hashed into so many features, which bounds the model that every executor holds.
 WORD_FEATURES = 1 << 16
 # Most features are never seen, so the usual smoothing of 1 would drown the others.
@@ -239,6 +246,9 @@ def case_search(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
 
     Relevance is the cosine of TF-IDF vectors, in which a token weighs its count times
     ln((N + 1) / (df + 1)) + 1. Only cases that share a token with a cause are ever scored.
+
+    Most terms of a case only add to the length of its vector. The common ones are weighed where
+    they lie, so that only rare terms and those that a cause asks for are shuffled.
     """
     ensure_checkpoint_dir(spark)
     revisions = spark.read.parquet(f"{data_dir}/case_revisions.parquet")
@@ -251,33 +261,50 @@ def case_search(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
         .count()
         .checkpoint()
     )
-    cases = case_terms.agg(F.count_distinct("case_path")).first()[0]
+    cases, terms = case_terms.agg(F.count_distinct("case_path"), F.count("*")).first()
     idf = F.log((cases + 1) / (F.count("*") + 1)) + 1
-    rarity = case_terms.groupBy("token").agg(idf.alias("idf")).checkpoint()
+    # Fewer than n tokens can each make up more than one nth of the terms.
+    is_frequent = F.count("*") > terms / MAX_COMMON_TOKENS
+    is_common = (is_frequent & (F.length("token") <= MAX_COMMON_LENGTH)).alias("is_common")
+    rarity = case_terms.groupBy("token").agg(idf.alias("idf"), is_common).checkpoint()
 
-    # Each window holds the distinct tokens of one text, which were one row to begin with.
     weight = F.col("count") * F.col("idf")
-    case_length = F.sqrt(F.sum(weight**2).over(Window.partitionBy("case_path")))
-    cause_length = F.sqrt(F.sum(weight**2).over(Window.partitionBy("cause")))
-    case_vectors = case_terms.join(rarity, "token").select(
-        "case_path", "token", (weight / case_length).alias("case_weight")
+    common = F.broadcast(rarity.where("is_common"))
+    case_lengths = (
+        case_terms.join(common, "token")
+        .unionByName(case_terms.join(common, "token", "left_anti").join(rarity, "token"))
+        .groupBy("case_path")
+        .agg(F.sqrt(F.sum(weight**2)).alias("case_length"))
     )
-    cause_vectors = (
+    # Each window holds distinct tokens of one text, which were one row to begin with.
+    cause_length = F.sqrt(F.sum(weight**2).over(Window.partitionBy("cause")))
+    cause_vectors = store(
         dictionary.select("cause")
         .distinct()
         .select("cause", F.explode(tokens(F.col("cause"))).alias("token"))
         .groupBy("cause", "token")
         .count()
         .join(rarity, "token")
-        .select("cause", "token", (weight / cause_length).alias("cause_weight"))
+        .select("cause", "token", "idf", (weight / cause_length).alias("cause_weight"))
+    )
+
+    # A term is scored once per cause that has it, so Spark must not merge partitions by their size.
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(least, math.ceil(terms / PARTITION_TERMS))
+    # A case's length travels in a row of its own, and the window hands it to the case's terms.
+    asked_terms = (
+        case_terms.join(cause_vectors, "token", "left_semi")
+        .unionByName(case_lengths, allowMissingColumns=True)
+        .repartition(partitions, "case_path")
+        .withColumn("case_length", F.max("case_length").over(Window.partitionBy("case_path")))
     )
 
     # Spark applies the limit before the shuffle too, so a cause with many cases is no burden.
     best_first = Window.partitionBy("cause").orderBy(F.round("score", 6).desc(), "case_path")
     return (
-        case_vectors.join(cause_vectors, "token")
+        asked_terms.join(cause_vectors, "token")
         .groupBy("cause", "case_path")
-        .agg(F.sum(F.col("case_weight") * F.col("cause_weight")).alias("score"))
+        .agg(F.sum(weight / F.col("case_length") * F.col("cause_weight")).alias("score"))
         .withColumn("position", F.row_number().over(best_first))
         .where(F.col("position") <= top)
         .select("cause", "position", "case_path", "score")
